@@ -1,0 +1,263 @@
+"""Load, check, register and report on course registration data."""
+
+import inspect
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook import catalog
+from rollbook.functions.crypto import Cipher
+from rollbook.functions.rules import register_sql_functions
+from rollbook.plans.loading import grade_sheets, insert, passwords, rebuild
+from rollbook.plans.maintenance import grade_postings, seat_status, semester_folders
+from rollbook.plans.registration import ledger, promotion
+from rollbook.plans.registration.allocation import Terms
+from rollbook.plans.reports import standard
+from rollbook.plans.validation.report import validate_dataset
+from rollbook.schema import REQUESTS, STORED
+from rollbook.session import get_session
+from rollbook.sources import housekeeping
+from rollbook.sources.store import Store
+from rollbook.sources.tables import open_tables, read_declared, working_store
+from rollbook.streaming import enrollments, intake, registration, traffic
+from rollbook.streaming.runner import read_feed
+
+Command = Callable[[SparkSession, Namespace], int | None]
+
+_STREAMS = ("registration", "intake", "windows", "sessions", "seats", "gpa", "conversion")
+
+
+def _key_from_file(path: str) -> bytes:
+    return bytes.fromhex(Path(path).read_text())
+
+
+_KEY = {"type": _key_from_file, "help": "file with the key as 32 hexadecimal digits"}
+_ARGUMENTS = {
+    "data": {"help": "folder of raw extracts, or a store"},
+    "store": {"help": "folder of the store to change"},
+    "rows": {"help": "Parquet file or folder"},
+    "sheets": {"help": "folder of comma-separated grade sheets"},
+    "feed": {"help": "folder in which Parquet files arrive"},
+    "table": {"help": "name of a stored table"},
+    "job": {"help": "a name that 'jobs' lists"},
+    "statement": {"help": "a Spark SQL query"},
+    "stream": {"choices": _STREAMS},
+    "--data": {"help": "where to find the tables that the store lacks"},
+    "--output": {"help": "new folder for the result, which is otherwise printed"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "the time to take as now"},
+    "--batch-id": {"required": True, "help": "a batch is applied once per id"},
+    "--key-file": {**_KEY, "dest": "key"},
+    "--old-key-file": {**_KEY, "dest": "old_key", "required": True},
+    "--new-key-file": {**_KEY, "dest": "new_key", "required": True},
+    "--waitlist-feed": {"help": "the second feed of the conversion stream"},
+    "--require-prerequisites": {"action": "store_true"},
+    "--once": {"action": "store_true", "help": "stop after the files that are there now"},
+}
+
+_commands: dict[str, tuple[Command, tuple[str, ...]]] = {}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    parser = ArgumentParser(prog="rollbook", description=__doc__)
+    subparsers = parser.add_subparsers(dest="command", required=True)
+    subparsers.add_parser("jobs", help="List the jobs that 'run' offers.")
+    for name, (command, arguments) in _commands.items():
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        for argument in arguments:
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
+    args = parser.parse_args(argv)
+    if args.command == "jobs":
+        for name, job in catalog.jobs().items():
+            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        return 0
+    if args.command == "run" and args.job not in catalog.jobs():
+        parser.error(f"there is no job {args.job}")
+    if args.command == "stream" and args.stream == "conversion" and not args.waitlist_feed:
+        parser.error("the conversion stream needs --waitlist-feed")
+    return _commands[args.command][0](SparkSession.getActiveSession() or get_session(), args) or 0
+
+
+def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
+    def add(command: Command) -> Command:
+        _commands[name] = (command, arguments)
+        return command
+
+    return add
+
+
+@_command("run", "job", "data", "--output", "--as-of")
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Run a job without changing the data."""
+    job = catalog.jobs()[args.job]
+    options = {"as_of": _now(args)} if "as_of" in inspect.signature(job).parameters else {}
+    _deliver(job(spark, args.data, **options), args.output)
+
+
+@_command("sql", "data", "statement", "--output", "--as-of")
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Query the tables, the five reports and the four rule functions by name."""
+    tables = open_tables(spark, args.data)
+    for name, rows in tables.items():
+        rows.drop("password", "password_text").createOrReplaceTempView(name)
+    standard.create_report_views(spark, tables, _now(args))
+    register_sql_functions(spark)
+    _deliver(spark.sql(args.statement), args.output)
+
+
+@_command("validate", "data", "store")
+def _validate(spark: SparkSession, args: Namespace) -> int:
+    """Store the validation report, and exit with status 1 if any rule is broken."""
+    broken = validate_dataset(spark, args.data, args.store).where("violations > 0")
+    _deliver(broken)
+    return 0 if broken.isEmpty() else 1
+
+
+@_command("rebuild", "data", "store", "--key-file")
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Replace the whole store by the rows of the extracts that keep every rule."""
+    _deliver(rebuild.rebuild_dataset(spark, args.data, args.store, args.key))
+
+
+@_command("insert", "store", "table", "rows", "--key-file", "--as-of")
+def _insert(spark: SparkSession, args: Namespace) -> int:
+    """Insert rows, all or none. A password_text column is encrypted on the way."""
+    rows = spark.read.parquet(args.rows)
+    if args.key:
+        cipher = Cipher(spark, args.key)
+        rows = passwords.encrypt_columns(rows, {"password_text": "password"}, cipher)
+    try:
+        insert.insert_rows(Store(spark, args.store), STORED[args.table], rows, _now(args).date())
+    except insert.InsertRefused as refusal:
+        print(refusal)
+        return 1
+    return 0
+
+
+@_command("import-grades", "store", "sheets")
+def _import_grades(spark: SparkSession, args: Namespace) -> None:
+    """Read grade sheets into a typed table."""
+    imported = grade_sheets.import_sheets(Store(spark, args.store), args.sheets)
+    _deliver(imported.groupBy("conversion_failed").count())
+
+
+@_command("rotate-key", "store", "--old-key-file", "--new-key-file")
+def _rotate_key(spark: SparkSession, args: Namespace) -> int:
+    """Re-encrypt all passwords, and exit with status 1 if neither key opens some."""
+    outcome = passwords.rotate_key(Store(spark, args.store), args.old_key, args.new_key)
+    _deliver(outcome.groupBy("status").count())
+    return 0 if outcome.where("status = 'UNREADABLE'").isEmpty() else 1
+
+
+@_command("publish", "data", "store", "--as-of")
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Export the five reports in place of the last export."""
+    _deliver(standard.publish_reports(spark, args.data, args.store, _now(args)))
+
+
+@_command("register", "store", "rows", "--batch-id", "--data", "--require-prerequisites")
+def _register(spark: SparkSession, args: Namespace) -> None:
+    """Decide a batch of requests and commit the seats and waitlist places that it wins."""
+    terms = Terms(require_prerequisites=args.require_prerequisites)
+    needed = [*ledger.BASE_TABLES, *(["course_prerequisite"] * terms.require_prerequisites)]
+    store = working_store(spark, args.data or args.store, args.store, needed)
+    requests = read_declared(spark, args.rows, REQUESTS)
+    if not ledger.apply_batch(store, requests, args.batch_id, terms):
+        print(f"Batch {args.batch_id} was applied before.")
+    decisions = store[ledger.DECISIONS]
+    _deliver(decisions.where(decisions.batch_id == args.batch_id).groupBy("outcome").count())
+
+
+@_command("promote", "store", "--data", "--as-of")
+def _promote(spark: SparkSession, args: Namespace) -> None:
+    """Move waiting students into free seats."""
+    _deliver(promotion.promote_waitlist(spark, args.data or args.store, args.store, _now(args)))
+
+
+@_command("merge-postings", "store", "rows")
+def _merge_postings(spark: SparkSession, args: Namespace) -> None:
+    """Merge enrollment rows into the table of current grades."""
+    grade_postings.merge_postings(Store(spark, args.store), _enrollment_rows(spark, args))
+
+
+@_command("build-seats", "data", "store", "--as-of")
+def _build_seats(spark: SparkSession, args: Namespace) -> None:
+    """Store the seat report afresh."""
+    tables, store = open_tables(spark, args.data), Store(spark, args.store)
+    seat_status.build_seat_status(store, tables, tables["enrollment"], _now(args))
+
+
+@_command("refresh-seats", "store", "rows", "--batch-id", "--as-of")
+def _refresh_seats(spark: SparkSession, args: Namespace) -> None:
+    """Add new enrollment rows to the stored seat report, and print what changed."""
+    store, rows = Store(spark, args.store), _enrollment_rows(spark, args)
+    _deliver(seat_status.refresh_seats(store, rows, _now(args), args.batch_id))
+
+
+@_command("refresh-folders", "store", "rows", "--data")
+def _refresh_folders(spark: SparkSession, args: Namespace) -> None:
+    """Merge enrollment rows into their semesters' folders, and print the semesters rewritten."""
+    store, courses = Store(spark, args.store), open_tables(spark, args.data or args.store)["course"]
+    print(*semester_folders.merge_into_semesters(store, _enrollment_rows(spark, args), courses))
+
+
+@_command("stream", "stream", "store", "feed", "--waitlist-feed", "--data", "--once", "--as-of")
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a stream, resuming from the progress saved in the store."""
+    of_enrollments = args.stream in ("seats", "gpa", "conversion")
+    feed = read_feed(spark, args.feed, STORED["enrollment"] if of_enrollments else REQUESTS)
+    tables = open_tables(spark, args.data or args.store)
+    sink = (args.store, {"availableNow": True} if args.once else None)
+    match args.stream:
+        case "registration":
+            working_store(spark, tables, args.store, ledger.BASE_TABLES)
+            query = registration.start_registration(feed, *sink)
+        case "intake":
+            query = intake.start_intake(feed, tables, *sink)
+        case "windows":
+            query = traffic.start_windows(feed, tables, *sink)
+        case "sessions":
+            query = traffic.start_sessions(feed, *sink)
+        case "seats":
+            query = enrollments.start_seat_status(feed, tables, *sink, args.as_of)
+        case "gpa":
+            query = enrollments.start_student_gpa(feed, tables, *sink)
+        case _:
+            waitlist = read_feed(spark, args.waitlist_feed, STORED["waitlist"])
+            query = enrollments.start_waitlist_conversion(waitlist, feed, *sink)
+    query.awaitTermination()
+
+
+@_command("compact", "store", "table")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table that many appends have scattered."""
+    store = Store(spark, args.store)
+    if housekeeping.compact(store, args.table):
+        store.commit()
+
+
+@_command("folders", "store")
+def _folders(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of each table, and those that no table uses any more."""
+    store = Store(spark, args.store)
+    for name in store:
+        print(name, *store.paths(name), sep="\n  ")
+    print("unused", *housekeeping.unlisted_folders(store), sep="\n  ")
+
+
+def _now(args: Namespace) -> datetime:
+    return args.as_of or datetime.now()
+
+
+def _enrollment_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_declared(spark, args.rows, STORED["enrollment"])
+
+
+def _deliver(result: DataFrame, folder: str | None = None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(100, truncate=60)

@@ -18,8 +18,8 @@ _CLOCK_TIME = r"\A([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
 
 def weekday(text: ColumnOrName) -> Column:
     """Return the day as in ``Monday``, ignoring case and trailing spaces; null if it is none."""
-    name = F.lower(F.rtrim(text))
-    return F.when(name.isin([day.lower() for day in WEEKDAYS]), F.initcap(name))
+    names = ", ".join(f"'{day.lower()}', '{day}'" for day in WEEKDAYS)
+    return F.expr(f"map({names})")[F.lower(F.rtrim(text))]
 
 
 def is_weekday(text: ColumnOrName) -> Column:
@@ -34,9 +34,11 @@ def is_clock_time(text: ColumnOrName) -> Column:
 
 def parse_time(text: ColumnOrName) -> Column:
     """Return the seconds since midnight, or null if the text is not a clock time."""
-    parts = F.split(text, ":")
-    hours, minutes, seconds = (F.get(parts, index).try_cast("int") for index in range(3))
-    return F.when(is_clock_time(text), hours * 3600 + minutes * 60 + F.coalesce(seconds, F.lit(0)))
+    text, colon = as_column(text), F.instr(text, ":")
+    hours = F.substring_index(text, ":", 1).cast("int")
+    minutes = F.substring(text, colon + 1, 2).cast("int")
+    seconds = F.lpad(F.substring(text, colon + 4, 2), 2, "0").cast("int")
+    return F.when(is_clock_time(text), hours * 3600 + minutes * 60 + seconds)
 
 
 def format_time(seconds: ColumnOrName) -> Column:
@@ -48,6 +50,17 @@ def format_time(seconds: ColumnOrName) -> Column:
     )
 
 
+def to_week_seconds(day: ColumnOrName, seconds: ColumnOrName) -> Column:
+    """Turn a day as in ``Monday`` and a clock time into seconds since Monday 00:00."""
+    starts = ", ".join(f"'{name}', {index * DAY_SECONDS}" for index, name in enumerate(WEEKDAYS))
+    return F.expr(f"map({starts})")[as_column(day)] + as_column(seconds)
+
+
+def day_of(week_seconds: ColumnOrName) -> Column:
+    """Name the day that a result of ``to_week_seconds`` falls on."""
+    return F.lit(list(WEEKDAYS))[F.floor(as_column(week_seconds) / DAY_SECONDS).cast("int")]
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Return ``end - start`` in microseconds, untouched by the session's time zone."""
     elapsed = as_column(end) - as_column(start)

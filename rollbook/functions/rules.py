@@ -21,9 +21,9 @@ _SQL_FUNCTIONS = (
                     WHEN credits = {policy.INTERMEDIATE_CREDITS} THEN 'Intermediate'
                     ELSE 'Basic' END""",
     f"""is_valid_capacity(seats DOUBLE) RETURNS BOOLEAN
-        RETURN coalesce(seats >= {policy.MIN_CAPACITY} AND seats <= {policy.MAX_CAPACITY}, false)""",
+        RETURN (seats >= {policy.MIN_CAPACITY} AND seats <= {policy.MAX_CAPACITY}) IS TRUE""",
     f"""is_valid_grade_point(point DOUBLE) RETURNS BOOLEAN
-        RETURN coalesce(point > {_POINT_ABOVE} AND point < {_POINT_BELOW}, false)""",
+        RETURN (point > {_POINT_ABOVE} AND point < {_POINT_BELOW}) IS TRUE""",
 )
 
 

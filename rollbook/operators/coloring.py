@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators import union_all
+from rollbook.operators.ordered import running_total
 from rollbook.operators.skew import group_limit, lookup
 from rollbook.sources.scratch import materialize, materialize_counted
 
@@ -20,8 +21,9 @@ def greedy_colors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     pair of neighbours once, as ``src`` and ``dst``.
 
     A node waits only for neighbours of higher degree (Jones and Plassmann, 1993), and even a hub
-    has few of those. Each pass cuts a zone's uncoloured nodes into blocks that fit a task, and a
-    block colours every node that does not wait for another block. The result is that of one
+    has few of those. Each pass cuts a zone's uncoloured nodes, in their order, into blocks that fit
+    a task, and a block colours every node that does not wait for another block. The first block
+    always finishes, so a large clique advances by a block per pass. The result is that of one
     sequential sweep, however the blocks fall.
     """
     turns = nodes.selectExpr("node", "zone", "degree", "xxhash64(node) AS tie")
@@ -34,10 +36,11 @@ def greedy_colors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     limit, colored = group_limit(nodes.sparkSession), []
     while remaining or not colored:
-        blocks = pending.groupBy("zone").agg(F.ceil(F.count("*") / limit).alias("blocks"))
+        loads = pending.groupBy(*turns.columns).count()
+        order = [F.desc("degree"), F.desc("tie")]
+        blocks = running_total(loads, ["zone"], order, F.col("count"), "rows", sized_by=nodes)
         fresh = materialize(
-            lookup(pending, blocks, "zone")
-            .withColumn("block", F.pmod(F.xxhash64(F.lit(len(colored)), "node"), "blocks"))
+            lookup(pending, blocks.selectExpr("node", f"rows DIV {limit} AS block"), "node")
             .groupBy("zone", "block")
             .applyInArrow(_block_sweep(), "node bigint, color int")
         )

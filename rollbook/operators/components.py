@@ -1,11 +1,13 @@
 """Components of a graph, given as a DataFrame of ``src`` and ``dst``.
 
-Only joins and aggregations are used, so neither a hub nor a giant component meets in one task.
+No step gathers a node's edges, so neither a hub nor a giant component meets in one task.
 """
 
+from collections.abc import Callable, Iterable
 from functools import partial
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,32 +17,33 @@ from rollbook.operators.skew import lookup
 from rollbook.session import side_by_side
 from rollbook.sources.scratch import materialize, materialize_counted
 
+Batches = Iterable[pa.RecordBatch]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return each ``node`` that is linked to another, with the lowest id of its ``component``.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): each node moves to the neighbour
-    with the lowest hash. The graph shrinks by a constant factor per pass, long chains included.
+    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Each node moves to the lowest
+    hash among the nodes that one batch of edges connects it to, which include its neighbours, and
+    merges with all that move there. The graph shrinks by a constant factor per pass, long chains
+    included, and much faster where related edges lie close together.
     """
-    moves = []
-    for attempt in count():
-        links = edges.where("src <> dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-        options = links.selectExpr("src AS node", "explode(array(src, dst)) AS option")
-        chosen = F.min_by("option", F.xxhash64(F.lit(attempt), "option")).alias("label")
-        move, moved = materialize_counted(options.groupBy("node").agg(chosen))
-        if not moved:
-            break
+    edges, moves, remaining = edges.where("src <> dst"), [], True
+    while remaining:
+        hashes = [f"xxhash64({len(moves)}, {end}) AS {end}_hash" for end in ("src", "dst")]
+        offers = edges.selectExpr("src", "dst", *hashes).mapInArrow(
+            _lowest_in_batch(), "node bigint, label bigint, hash bigint"
+        )
+        move = materialize(offers.groupBy("node").agg(F.expr("min_by(label, hash) AS label")))
         moves.append(move)
         ends = lookup(lookup(edges, move.toDF("src", "a"), "src"), move.toDF("dst", "b"), "dst")
         contracted = ends.where("a <> b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
         edges, remaining = materialize_counted(contracted.distinct())
-        if not remaining:
-            break
-    labels = moves.pop() if moves else move
+    labels = moves.pop()
     for earlier in reversed(moves):
         followed = lookup(earlier, labels.toDF("label", "later"), "label", "left")
         labels = followed.selectExpr("node", "coalesce(later, label) AS label")
-    return _named_by_lowest(materialize(labels))
+    return _named_by_lowest(materialize(labels) if moves else labels)
 
 
 def cyclic_components(edges: DataFrame) -> DataFrame:
@@ -68,6 +71,28 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
     return union_all([loops, *found]).groupBy("node").agg(F.min("component").alias("component"))
 
 
+def _lowest_in_batch() -> Callable[[Batches], Batches]:
+    """Build a union-find per batch. Being local, it travels to executors that lack this package."""
+
+    def offer(batch: pa.RecordBatch) -> pa.RecordBatch:
+        parent: dict[tuple[int, int], tuple[int, int]] = {}
+
+        def root(node: tuple[int, int]) -> tuple[int, int]:
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for src, dst, src_hash, dst_hash in zip(*batch.to_pydict().values()):
+            low, high = sorted([root((src_hash, src)), root((dst_hash, dst))])
+            parent[high] = low
+        hashes, labels = zip(*map(root, parent))
+        nodes = [node for _, node in parent]
+        return pa.record_batch({"node": nodes, "label": labels, "hash": hashes})
+
+    return lambda batches: (offer(batch) for batch in batches if batch.num_rows)
+
+
 def _between_cycles(edges: DataFrame) -> DataFrame:
     reversed_edges = edges.selectExpr("dst AS src", "src AS dst")
     down, up = side_by_side(
@@ -107,5 +132,6 @@ def _lowest_hashes(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _named_by_lowest(labels: DataFrame) -> DataFrame:
-    lowest = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return lookup(labels, lowest, "label").drop("label")
+    """Keep the nodes that share their label with another, and name each group by its lowest id."""
+    groups = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("n"))
+    return lookup(labels, groups.where("n > 1"), "label").select("node", "component")

@@ -32,7 +32,7 @@ class Rule(NamedTuple):
 
     @property
     def status(self) -> str:
-        """Name the fault. Text too long for a checked column fails the check too, which says more."""
+        """Name the fault. Overlong text in a checked column is named after the check."""
         if self.kind == "not_null":
             return "MISSING_VALUE"
         return self.field.check.status if self.field.check else "TOO_LONG"
@@ -78,12 +78,6 @@ def flag_orphans(rows: DataFrame, spec: TableSpec, parents: Tables, name: str) -
     return rows
 
 
-def missing_parents(rows: DataFrame, field: Field, parents: Tables) -> DataFrame:
-    """Return each value of a foreign key that has no parent, with its ``row_count``."""
-    used = rows.dropna(subset=field.name).groupBy(field.name).agg(F.count("*").alias("row_count"))
-    return used.join(parent_keys(field, parents).distinct(), field.name, "anti")
-
-
 def repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Return each key that several rows hold, with its ``row_count``."""
     return rows.groupBy(*spec.key).agg(F.count("*").alias("row_count")).where("row_count > 1")

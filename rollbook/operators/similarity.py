@@ -45,11 +45,10 @@ def one_edit_apart(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         "cut",
         "text_id",
     )
-    met = lookup(
-        variants.toDF("variant", "cut_a", "text_id_a"),
-        variants.toDF("variant", "cut_b", "text_id_b"),
-        "variant",
-    ).where("IF(cut_a = cut_b, text_id_a < text_id_b, cut_a = 0)")
+    # Spark's size estimate overlooks the explode, so a broadcast has to be ruled out.
+    ones, others = (variants.toDF("variant", f"cut_{side}", f"text_id_{side}") for side in "ab")
+    met = ones.join(others.hint("merge"), "variant")
+    met = met.where("IF(cut_a = cut_b, text_id_a < text_id_b, cut_a = 0)")
     pairs = met.select("text_id_a", "text_id_b").distinct()
     for side in "ab":
         named = texts.selectExpr(
@@ -62,7 +61,9 @@ def one_edit_apart(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return confirmed.select("text_id_a", "text_id_b")
 
 
-def _overlaps_by_rare_items(members: DataFrame, min_jaccard: Fraction, min_shared: int) -> DataFrame:
+def _overlaps_by_rare_items(
+    members: DataFrame, min_jaccard: Fraction, min_shared: int
+) -> DataFrame:
     """Compare sets that fit an array, filtering by position (Xiao, Wang, Lin and Yu, 2008).
 
     With items ordered rarest first, two similar sets must have their first common item so early

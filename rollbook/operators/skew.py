@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.sources.scratch import materialize_counted
+from rollbook.sources.scratch import materialize, materialize_counted
 
 GROUP_LIMIT_SETTING = "spark.rollbook.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 500_000
@@ -20,6 +20,11 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def task_count(spark: SparkSession) -> int:
+    """Return into how many tasks the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -39,11 +44,12 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     equals = "<=>" if match_nulls else "="
-    left = rows.selectExpr("*", *(f"least({key}, {key}) AS _left_{key}" for key in keys))
-    right = table.selectExpr("*", *(f"least({key}, {key}) AS _right_{key}" for key in keys))
-    condition = " AND ".join(f"_left_{key} {equals} _right_{key}" for key in keys)
-    joined = left.join(right.drop(*keys), F.expr(condition), how)
-    return joined.drop(*(f"_{side}_{key}" for key in keys for side in ("left", "right")))
+    renamed = {key: f"_other_{key}" for key in keys}
+    condition = " AND ".join(
+        f"least({own}, {own}) {equals} least({other}, {other})" for own, other in renamed.items()
+    )
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined.drop(*renamed.values())
 
 
 def flag_matches(
@@ -54,11 +60,16 @@ def flag_matches(
     return lookup(rows, present, on, "left", match_nulls).withColumn(name, F.isnotnull(name))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are few bytes but much work to all tasks, which Spark then does not merge."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """Return the keys and ``GROUP_ROWS`` of the groups above the limit, or None if there is none."""
+    """Return the keys and ``GROUP_ROWS`` of the groups above the limit; None if there is none."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
-    hot, count = materialize_counted(sizes.where(F.col(GROUP_ROWS) > limit))
-    return hot if count else None
+    hot = sizes.where(f"{GROUP_ROWS} > {limit}")
+    return None if hot.isEmpty() else materialize(hot)
 
 
 def split_groups(

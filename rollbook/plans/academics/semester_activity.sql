@@ -9,7 +9,8 @@ grid AS (
     FROM (SELECT DISTINCT student_id FROM active)
 )
 SELECT *, min(term) FILTER (is_active) OVER (PARTITION BY student_id) AS first_term,
-    arg_min(semester_id, term) FILTER (is_active) OVER (PARTITION BY student_id) AS first_semester_id,
+    arg_min(semester_id, term) FILTER (is_active) OVER (PARTITION BY student_id)
+        AS first_semester_id,
     lag(is_active, 1, false) OVER (PARTITION BY student_id ORDER BY term) AS was_active
 FROM (
     SELECT student_id, semester_id, active.student_id IS NOT NULL AS is_active,

@@ -51,7 +51,7 @@ def late_enrollments(spark: SparkSession, source: Source) -> DataFrame:
     semester_of_day = (
         tables["semester"]
         .where("start_date <= end_date")
-        .selectExpr("semester_id", "explode(sequence(0, datediff(end_date, start_date))) AS day", "start_date")
+        .selectExpr("*", "explode(sequence(0, datediff(end_date, start_date))) AS day")
         .groupBy(F.expr("date_add(start_date, day) AS enrollment_date"))
         .agg(F.min("semester_id").alias("dated_in_semester_id"))
     )

@@ -13,9 +13,10 @@ from rollbook.functions.crypto import Cipher
 from rollbook.operators import constraints
 from rollbook.operators.conform import add_derived_columns, coerce_types
 from rollbook.operators.ordered import assign_ids, first_row, next_id
-from rollbook.operators.skew import GROUP_ROWS, flag_matches, hot_groups, lookup
+from rollbook.operators.skew import flag_matches, lookup
 from rollbook.plans.loading.passwords import encrypt_columns
 from rollbook.schema import EXTRACTS, PEOPLE, STORED, TableSpec
+from rollbook.sources.scratch import materialize_counted
 from rollbook.sources.store import Store
 from rollbook.sources.tables import Tables
 
@@ -46,7 +47,7 @@ def load_extract(
     refused = F.col("status") != LOADED
     record = F.struct(*(column for column in spec.columns if column != "password_text"))
 
-    rows = _judge(raw.select(*spec.columns), spec, parents, cipher)
+    rows = _inspect(raw.select(*spec.columns), spec, parents, cipher)
     rows = add_derived_columns(
         coerce_types(rows.withColumn("record", F.when(refused, record)), stored), stored
     )
@@ -65,7 +66,7 @@ def load_extract(
     return LoadCounts(**counts.get)
 
 
-def _judge(raw: DataFrame, spec: TableSpec, parents: Tables, cipher: Cipher | None) -> DataFrame:
+def _inspect(raw: DataFrame, spec: TableSpec, parents: Tables, cipher: Cipher | None) -> DataFrame:
     rows = raw.withColumn("status", constraints.first_broken(constraints.row_rules(spec)))
     if spec.name in PEOPLE:
         if cipher is None:
@@ -82,14 +83,14 @@ def _drop_copies(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     Only keys are shuffled to find the repeats, and then only the rows that have such a key.
     """
-    repeated = hot_groups(rows, spec.key, limit=1)
-    if repeated is None:
+    repeated, count = materialize_counted(constraints.repeated_keys(rows, spec))
+    if not count:
         return rows.withColumn("copies", F.lit(1))
     marked = lookup(rows, repeated, spec.key, "left", match_nulls=True)
-    single = marked.where(F.isnull(GROUP_ROWS)).select(*rows.columns, F.lit(1).alias("copies"))
+    single = marked.where("row_count IS NULL").select(*rows.columns, F.lit(1).alias("copies"))
     # Copies have different ciphertexts, so their passwords are compared by fingerprint.
     merged = (
-        marked.where(F.isnotnull(GROUP_ROWS))
+        marked.where("row_count > 1")
         .groupBy(*rows.drop("password").columns)
         .agg(
             F.count("*").alias("copies"),

@@ -14,7 +14,11 @@ from rollbook.sources.tables import Folder, Source, open_tables
 
 GRADE_SHEET = TableSpec(
     "grade_sheet",
-    (Field("enrollment_id", "bigint"), Field("enrollment_date", "date"), *STORED["grade"].fields[1:]),
+    (
+        Field("enrollment_id", "bigint"),
+        Field("enrollment_date", "date"),
+        *STORED["grade"].fields[1:],
+    ),
 )
 
 
@@ -33,13 +37,14 @@ def import_sheets(store: Store, sheets_dir: Folder) -> DataFrame:
     """
     text = read_delimited(store.spark, sheets_dir, GRADE_SHEET.columns)
     failed = conversion_failed(text, GRADE_SHEET) | F.isnotnull(MALFORMED)
-    judged = text.withColumn("conversion_failed", failed).withColumn(
+    checked = text.withColumn("conversion_failed", failed).withColumn(
         "record", F.when(F.col("conversion_failed"), F.struct(*text.columns))
     )
-    typed = coerce_types(judged.drop(MALFORMED), GRADE_SHEET)
+    typed = coerce_types(checked.drop(MALFORMED), GRADE_SHEET)
     name = GRADE_SHEET.name
-    store.replace(name, typed.withColumn("valid_grade_point", is_valid_grade_point()))
-    store.replace(quarantine_of(name), store[name].where("conversion_failed").select("record.*"))
-    store.link(name, store[name].drop("record").schema, store.paths(name))
-    store.commit()
+    with store.transaction():
+        store.replace(name, typed.withColumn("valid_grade_point", is_valid_grade_point()))
+        originals = store[name].where("conversion_failed").select("record.*")
+        store.replace(quarantine_of(name), originals)
+        store.hide_column(name, "record")
     return store[name]

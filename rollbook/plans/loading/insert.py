@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators import conform, constraints
-from rollbook.operators.ordered import assign_ids, next_id
+from rollbook.operators.ordered import assign_ids
 from rollbook.operators.skew import flag_matches
 from rollbook.schema import TableSpec
-from rollbook.sources.scratch import materialize, materialize_counted, short_lived_scratch
+from rollbook.sources.scratch import materialize, materialize_counted
 from rollbook.sources.store import Store
 from rollbook.sources.tables import SchemaError
 
@@ -38,16 +38,16 @@ def insert_rows(
     undeclared = set(rows.columns) - {*spec.columns, *order_by}
     if undeclared:
         raise SchemaError(f"Table {spec.name} has no column {', '.join(sorted(undeclared))}")
-    judged = _judge(store, spec, rows, today)
-    with short_lived_scratch(store.spark):
-        judged, bad_rows = materialize_counted(judged, F.isnotnull("fault"))
+    checked = _inspect(store, spec, rows, today)
+    with store.transaction():
+        checked, bad_rows = materialize_counted(checked, F.isnotnull("fault"))
         if bad_rows:
-            faults = judged.dropna(subset="fault").groupBy("fault").count().orderBy("fault")
+            faults = checked.dropna(subset="fault").groupBy("fault").count().orderBy("fault")
             raise InsertRefused(spec.name, dict(faults.collect()))
         if _needs_ids(spec, rows):
-            judged = _with_new_ids(store, spec, judged, [*order_by, *rows.drop(*order_by).columns])
-        _append(store, spec, judged)
-    store.commit()
+            order = [*order_by, *rows.drop(*order_by).columns]
+            checked = _with_new_ids(store, spec, checked, order)
+        _append(store, spec, checked)
 
 
 def insert_groups(
@@ -63,22 +63,21 @@ def insert_groups(
     if not _needs_ids(spec, rows):
         raise SchemaError(f"Rows for {spec.name} must leave out its single key column")
     report, shown = f"{spec.name}_insert_report", [row_id, group_by, "fault", *spec.key]
-    with short_lived_scratch(store.spark):
-        judged = materialize(_judge(store, spec, rows, today))
-        bad = judged.dropna(subset="fault")
-        judged = flag_matches(judged, bad, [group_by], "_refused", match_nulls=True)
-        accepted = _with_new_ids(store, spec, judged.where("NOT _refused"), [group_by, row_id])
+    with store.transaction():
+        checked = materialize(_inspect(store, spec, rows, today))
+        bad = checked.dropna(subset="fault")
+        checked = flag_matches(checked, bad, [group_by], "_refused", match_nulls=True)
+        accepted = _with_new_ids(store, spec, checked.where("NOT _refused"), [group_by, row_id])
         _append(store, spec, accepted)
-        refused = judged.where("_refused").selectExpr(
+        refused = checked.where("_refused").selectExpr(
             *shown, "IF(fault IS NULL, 'INSERT_REFUSED', 'BAD_ROW') AS status"
         )
         inserted = accepted.selectExpr(*shown, "'INSERTED' AS status")
         store.replace(report, inserted.unionByName(refused))
-    store.commit()
     return store[report]
 
 
-def _judge(store: Store, spec: TableSpec, rows: DataFrame, today: date) -> DataFrame:
+def _inspect(store: Store, spec: TableSpec, rows: DataFrame, today: date) -> DataFrame:
     """Complete and convert the rows, and add the first ``fault`` of each, or null."""
     needs_ids = _needs_ids(spec, rows)
     rules = constraints.row_rules(spec)
@@ -108,8 +107,8 @@ def _needs_ids(spec: TableSpec, rows: DataFrame) -> bool:
 
 
 def _with_new_ids(store: Store, spec: TableSpec, rows: DataFrame, order: list[str]) -> DataFrame:
-    start = next_id(store[spec.name], spec.key[0]) if spec.name in store else 1
-    return assign_ids(rows, spec.key[0], order, start)
+    highest = store.highest(spec.name, spec.key[0]) if spec.name in store else None
+    return assign_ids(rows, spec.key[0], order, (highest or 0) + 1)
 
 
 def _append(store: Store, spec: TableSpec, rows: DataFrame) -> None:

@@ -100,7 +100,6 @@ def rotate_key(store: Store, old_key: bytes, new_key: bytes) -> DataFrame:
     old, new = Cipher(store.spark, old_key), Cipher(store.spark, new_key)
 
     def rotate(people: str) -> DataFrame:
-        schema = store.schema(people)
         status = (
             F.when(F.isnull("password"), "NO_PASSWORD")
             .when(F.isnotnull("_plain"), "ROTATED")
@@ -115,9 +114,9 @@ def rotate_key(store: Store, old_key: bytes, new_key: bytes) -> DataFrame:
         )
         store.replace(people, rotated.drop("_plain"))
         outcome = as_person(store[people], people, "status", "password")
-        store.link(people, schema, store.paths(people))
+        store.hide_column(people, "status")
         return outcome
 
-    outcomes = side_by_side(store.spark, [partial(rotate, people) for people in PEOPLE])
-    store.commit()
+    with store.transaction():
+        outcomes = side_by_side(store.spark, [partial(rotate, people) for people in PEOPLE])
     return union_all(outcomes)

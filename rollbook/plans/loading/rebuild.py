@@ -15,7 +15,6 @@ from rollbook.plans.loading.extract import LOADED, load_extract, quarantine_of
 from rollbook.plans.loading.passwords import as_person, cipher_for, flag_recovered
 from rollbook.schema import EXTRACTS, PEOPLE, STORED, id_column
 from rollbook.session import side_by_side
-from rollbook.sources.scratch import short_lived_scratch
 from rollbook.sources.store import Store
 from rollbook.sources.tables import (
     Folder,
@@ -45,17 +44,16 @@ def rebuild_dataset(
     tables, cipher = open_tables(spark, source), cipher_for(spark, key, output_dir)
     require_tables(spark, tables, EXTRACTS)
     store = output_store(spark, output_dir)
-    store.start_over()
 
     def load(name: str) -> tuple:
         return (name, *load_extract(store, name, tables[name], store, cipher), store[name].count())
 
     report = []
-    with short_lived_scratch(spark):
+    with store.transaction():
+        store.start_over()
         for names in _parents_first():
             report += side_by_side(spark, [partial(load, name) for name in names])
-    store.replace(LOAD_REPORT, summary_table(spark, report, _REPORT_COLUMNS))
-    store.commit()
+        store.replace(LOAD_REPORT, summary_table(spark, report, _REPORT_COLUMNS))
     return store[LOAD_REPORT]
 
 
@@ -137,9 +135,8 @@ def _load_some(
     require_tables(spark, tables, names)
     store = output_store(spark, output_dir)
     loads = [partial(load_extract, store, name, tables[name], tables, cipher) for name in names]
-    with short_lived_scratch(spark):
+    with store.transaction():
         side_by_side(spark, loads)
-    store.commit()
     return store
 
 

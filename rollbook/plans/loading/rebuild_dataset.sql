@@ -1,4 +1,4 @@
-WITH cells AS ({{judged_cells}}),
+WITH cells AS ({{checked_cells}}),
 links AS (
     SELECT table_name, row_id, second_id, parent, try_cast(cell AS BIGINT) AS parent_id
     FROM cells WHERE parent IS NOT NULL
@@ -14,7 +14,8 @@ refused AS (
     SELECT table_name, count(*) AS n FROM (SELECT DISTINCT * FROM passed_down) GROUP BY ALL
 ),
 sizes AS (
-    SELECT table_name, count(DISTINCT row_no) AS n_read, count(DISTINCT (row_id, second_id)) AS n_keys
+    SELECT table_name, count(DISTINCT row_no) AS n_read,
+        count(DISTINCT (row_id, second_id)) AS n_keys
     FROM cells GROUP BY ALL
 )
 SELECT table_name, coalesce(n_read, 0) AS rows_read, coalesce(n_read - n_keys, 0) AS copies_dropped,

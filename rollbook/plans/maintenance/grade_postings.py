@@ -28,26 +28,25 @@ def merge_postings(store: Store, delivery: DataFrame) -> bool:
     with short_lived_scratch(store.spark):
         delivery = delivery.select(*STORED["enrollment"].columns)
         fresh, buckets = unseen_rows(store, _POSTED, delivery, "enrollment_id", _BY_STUDENT)
-        if not buckets and CURRENT_GRADES in store:
-            return False
-        complete = F.expr("student_id IS NOT NULL AND course_id IS NOT NULL")
-        postings = fresh.where(complete).selectExpr(
-            *PAIR, "enrollment_id", "grade_id", "enrollment_date AS first_date", "1L AS postings"
-        )
-        side_by_side(
-            store.spark,
-            [
-                partial(
-                    merge_partitions, store, CURRENT_GRADES, postings, _BY_STUDENT, buckets, _combine
-                ),
-                partial(store.append, QUARANTINE, fresh.where(~complete)),
-                partial(store.append, _POSTED, fresh.select("enrollment_id", "student_id"), _BY_STUDENT),
-            ],
-        )
-    store.commit()
+        if buckets or CURRENT_GRADES not in store:
+            with store.transaction():
+                _merge(store, fresh, buckets)
     return bool(buckets)
 
 
+def _merge(store: Store, fresh: DataFrame, buckets: list[str]) -> None:
+    complete = F.expr("student_id IS NOT NULL AND course_id IS NOT NULL")
+    postings = fresh.where(complete).selectExpr(
+        *PAIR, "enrollment_id", "grade_id", "enrollment_date AS first_date", "1L AS postings"
+    )
+    writes = [
+        partial(merge_partitions, store, CURRENT_GRADES, postings, _BY_STUDENT, buckets, _combine),
+        partial(store.append, QUARANTINE, fresh.where(~complete)),
+        partial(store.append, _POSTED, fresh.select("enrollment_id", "student_id"), _BY_STUDENT),
+    ]
+    side_by_side(store.spark, writes)
+
+
 def _combine(postings: DataFrame) -> DataFrame:
     return postings.groupBy(*PAIR).agg(
         F.max("enrollment_id").alias("enrollment_id"),

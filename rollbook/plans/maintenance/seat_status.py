@@ -30,15 +30,15 @@ def build_seat_status(
     )
     if enrollment is not None:
         report = _add_rows(report, enrollment)
-    store.replace(SEAT_STATUS, _with_status(report, as_of), _BY_COURSE)
-    store.commit()
+    with store.transaction():
+        store.replace(SEAT_STATUS, _with_status(report, as_of), _BY_COURSE)
 
 
 def refresh_seats(store: Store, new_rows: DataFrame, as_of: datetime, batch_id: str) -> DataFrame:
     """Add a batch of new rows to the report, once, and list what the latest refresh changed."""
     if not store.is_applied(f"{SEAT_STATUS}/{batch_id}"):
-        stage_refresh(store, new_rows, as_of)
-        store.commit(f"{SEAT_STATUS}/{batch_id}")
+        with store.transaction(f"{SEAT_STATUS}/{batch_id}"):
+            stage_refresh(store, new_rows, as_of)
     return store[SEAT_CHANGES].selectExpr(
         "course_id",
         "old_count",

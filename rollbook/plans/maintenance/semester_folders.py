@@ -10,6 +10,7 @@ from rollbook.sources.store import Layout, Store
 
 BY_SEMESTER = "enrollment_by_semester"
 
+_KEY = "enrollment_id"
 _LAYOUT = Layout("semester", "semester_id")
 
 
@@ -21,29 +22,33 @@ def merge_into_semesters(store: Store, enrollment: DataFrame, course: DataFrame)
     """
     rows = lookup(enrollment, course.select("course_id", "semester_id"), "course_id", "left")
     if BY_SEMESTER not in store:
-        store.replace(BY_SEMESTER, rows, _LAYOUT)
-        store.commit()
+        with store.transaction():
+            store.replace(BY_SEMESTER, rows, _LAYOUT)
         return sorted(store.folders(BY_SEMESTER))
     with short_lived_scratch(store.spark):
-        key = F.col("enrollment_id")
-        rows, ids = materialize_measured(rows, low=F.min(key), high=F.max(key))
+        rows, ids = materialize_measured(rows, low=F.min(_KEY), high=F.max(_KEY))
         # New ids are mostly high, so this range lets the scan skip the files of old semesters.
-        stored = store[BY_SEMESTER].where(key.between(F.lit(ids["low"]), F.lit(ids["high"])))
-        whole = F.struct(*stored.columns)
-        changes = (
-            rows.select(key, whole.alias("new"))
-            .join(stored.select(key, whole.alias("old")), "enrollment_id", "left")
-            .where("NOT new <=> old")
-        )
-        touched = _LAYOUT.partitions_of(changes.selectExpr("inline(array_compact(array(old, new)))"))
+        in_range = F.col(_KEY).between(F.lit(ids["low"]), F.lit(ids["high"]))
+        touched = _changed_semesters(rows, store[BY_SEMESTER].where(in_range))
         if touched:
-            arriving = rows.where(_LAYOUT.value().isin(touched))
-            upsert(store, BY_SEMESTER, arriving, _LAYOUT, touched, ["enrollment_id"])
-            store.commit()
-    return sorted(touched)
+            with store.transaction():
+                arriving = rows.where(_LAYOUT.value().isin(touched))
+                upsert(store, BY_SEMESTER, arriving, _LAYOUT, touched, [_KEY])
+    return touched
 
 
 def folder_summary(store: Store) -> DataFrame:
     """Count the rows and the graded rows in each semester's folder."""
     by_semester = store[BY_SEMESTER].groupBy("semester_id")
-    return by_semester.agg(F.count("*").alias("row_count"), F.count("grade_id").alias("graded_rows"))
+    return by_semester.agg(
+        F.count("*").alias("row_count"), F.count("grade_id").alias("graded_rows")
+    )
+
+
+def _changed_semesters(rows: DataFrame, stored: DataFrame) -> list[str]:
+    whole = F.struct(*stored.columns)
+    both = rows.select(_KEY, whole.alias("new")).join(
+        stored.select(_KEY, whole.alias("old")), _KEY, "left"
+    )
+    changed = both.where("NOT new <=> old").selectExpr("inline(array_compact(array(old, new)))")
+    return sorted(_LAYOUT.partitions_of(changed))

@@ -29,7 +29,7 @@ def student_segments(
         return students.withColumn("segment", F.lit(1))
     scaled = F.array(*(F.col(name) / (measured[name] or 1.0) for name in _FIGURES))
     points = students.withColumn("features", array_to_vector(scaled))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02).fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, solver="row").fit(points)
     by_grade = sorted(enumerate(model.clusterCenters()), key=lambda cluster: tuple(cluster[1]))
     segment = F.array_position(F.lit([index for index, _ in by_grade]), F.col("prediction"))
     return model.transform(points).select(*students.columns, segment.cast("int").alias("segment"))

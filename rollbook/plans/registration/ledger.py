@@ -1,13 +1,14 @@
 """Storing registrations: a batch's decisions, seats and waitlist places are committed together."""
 
+from collections import ChainMap
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.ordered import assign_ids, next_id
-from rollbook.operators.skew import lookup, narrow_to
+from rollbook.operators.ordered import assign_ids
+from rollbook.operators.skew import narrow_to
 from rollbook.plans.registration.allocation import USUAL_TERMS, Terms, allocate, answer_requests
 from rollbook.plans.reports.listings import rows_per_course
 from rollbook.plans.reports.standard import course_registration_status
@@ -15,12 +16,13 @@ from rollbook.policy import REPORT_TIME
 from rollbook.schema import PAIR, REQUESTS
 from rollbook.session import side_by_side
 from rollbook.sources.merge import unseen_rows
-from rollbook.sources.scratch import materialize_counted, short_lived_scratch
+from rollbook.sources.scratch import materialize_counted
 from rollbook.sources.store import Layout, Store
 from rollbook.sources.tables import Folder, Source, Tables, open_tables, working_store
 
 # The tables that a store needs before it can take registrations.
 BASE_TABLES = ("student", "course", "enrollment", "waitlist")
+_LOOKED_UP_BY = {"student_id": ["student"], "course_id": ["course", "enrollment", "waitlist"]}
 
 # One row per decided request. Copies of a request share its day, so one folder holds them all.
 DECISIONS = "registration_decision"
@@ -42,8 +44,8 @@ def apply_batch(
     """
     if store.is_applied(batch_id):
         return False
-    stage_batch(store, requests, batch_id, terms, keep_refusals)
-    store.commit(batch_id)
+    with store.transaction(batch_id):
+        stage_batch(store, requests, batch_id, terms, keep_refusals)
     return True
 
 
@@ -60,36 +62,31 @@ def stage_batch(
     table, without gaps, in the order of deciding. Without ``keep_refusals`` only the decisions
     that added a row are stored.
     """
-    with short_lived_scratch(store.spark):
-        if DECISIONS in store:
-            requests, _ = unseen_rows(store, DECISIONS, requests, "request_id")
-        (allocation, seated), first_enrollment, first_waitlist = side_by_side(
-            store.spark,
-            [
-                lambda: materialize_counted(
-                    allocate(_tables_for(store, requests, terms), requests, terms),
-                    F.expr("outcome = 'ENROLLED'"),
-                ),
-                partial(next_id, store["enrollment"], "enrollment_id"),
-                partial(next_id, store["waitlist"], "waitlist_id"),
-            ],
-        )
-        # One numbering serves both tables, because all ENROLLED rows sort before the WAITLISTED.
-        order = ["outcome", terms.order_by, "request_id"]
-        first_id = f"IF(outcome = 'ENROLLED', {first_enrollment}, {first_waitlist - seated})"
-        accepted = assign_ids(allocation.where(_ACCEPTED), "position", order, start=0).selectExpr(
-            "request_id",
-            *PAIR,
-            "requested_at",
-            "outcome",
-            "priority",
-            f"position + {first_id} AS new_row_id",
-        )
-        decisions = accepted
-        if keep_refusals:
-            refused = answer_requests(requests, allocation).where(f"NOT {_ACCEPTED}")
-            decisions = accepted.unionByName(refused, allowMissingColumns=True)
-        _append(store, accepted, decisions.withColumn("batch_id", F.lit(batch_id)))
+    if DECISIONS in store:
+        requests, _ = unseen_rows(store, DECISIONS, requests, "request_id", _BY_REQUEST_DAY)
+    allocation, seated = materialize_counted(
+        allocate(_tables_for(store, requests, terms), requests, terms),
+        F.expr("outcome = 'ENROLLED'"),
+    )
+    decisions = accepted = _with_row_ids(store, allocation.where(_ACCEPTED), seated, terms)
+    if keep_refusals:
+        refused = answer_requests(requests, allocation).where(f"NOT {_ACCEPTED}")
+        decisions = accepted.unionByName(refused, allowMissingColumns=True)
+    _append(store, accepted, decisions.withColumn("batch_id", F.lit(batch_id)))
+
+
+def arrange_for_small_batches(store: Store) -> None:
+    """Rewrite the base tables by id range, once, so that a batch reads only its own ranges."""
+    # A table linked from raw extracts still has plain passwords, which must not be copied.
+    rewrites = [
+        partial(store.replace, name, store[name].drop("password_text"), Layout.by_id_range(key))
+        for key, names in _LOOKED_UP_BY.items()
+        for name in names
+        if store.layout(name) != Layout.by_id_range(key)
+    ]
+    if rewrites:
+        with store.transaction():
+            side_by_side(store.spark, rewrites)
 
 
 def register_enrollments(
@@ -111,23 +108,43 @@ def seats_and_waitlists(
 ) -> DataFrame:
     """Report each course's seats, waitlist length and status, as is done after a batch."""
     tables = open_tables(spark, source)
+    counts = ["enrolled_count", "waitlist_count", "remaining_seats"]
     return (
         course_registration_status(spark, tables, as_of)
         .join(rows_per_course(tables["waitlist"], "waitlist_count"), "course_id", "left")
         .fillna({"waitlist_count": 0})
-        .select(
-            "course_id", "enrolled_count", "waitlist_count", "remaining_seats", "registration_status"
-        )
+        .select("course_id", *counts, "registration_status")
     )
 
 
 def _tables_for(store: Store, requests: DataFrame, terms: Terms) -> Tables:
-    """Leave out the rows of courses that nobody asks for, so a small batch shuffles few rows."""
+    """Leave out the students and courses that a batch does not name, so that it shuffles little."""
     if terms.require_prerequisites:
         return store
-    requested = narrow_to(requests, "course_id")
-    by_course = {name: requested(store[name]) for name in ("course", "enrollment", "waitlist")}
-    return {"student": store["student"], **by_course}
+
+    def named_by(key: str) -> Tables:
+        layout, keep_named = Layout.by_id_range(key), narrow_to(requests, key)
+        arranged = all(store.layout(name) == layout for name in _LOOKED_UP_BY[key])
+        partitions = layout.partitions_of(requests) if arranged else None
+        return {name: keep_named(store.read(name, partitions)) for name in _LOOKED_UP_BY[key]}
+
+    return ChainMap(*side_by_side(store.spark, [partial(named_by, key) for key in _LOOKED_UP_BY]))
+
+
+def _with_row_ids(store: Store, accepted: DataFrame, seated: int, terms: Terms) -> DataFrame:
+    """Add ``new_row_id``. One numbering serves both tables, as the ``seated`` rows sort first."""
+    order = ["outcome", terms.order_by, "request_id"]
+    numbered, last_enrollment, last_waitlist = side_by_side(
+        store.spark,
+        [
+            partial(assign_ids, accepted, "position", order),
+            partial(store.highest, "enrollment", "enrollment_id"),
+            partial(store.highest, "waitlist", "waitlist_id"),
+        ],
+    )
+    offset = f"IF(outcome = 'ENROLLED', {last_enrollment or 0}, {(last_waitlist or 0) - seated})"
+    decision = ["request_id", *PAIR, "requested_at", "outcome", "priority"]
+    return numbered.selectExpr(*decision, f"position + {offset} AS new_row_id")
 
 
 def _append(store: Store, accepted: DataFrame, decisions: DataFrame) -> None:
@@ -163,5 +180,7 @@ def _added_rows(
     apply_batch(store, tables[REQUESTS.name], batch_id, keep_refusals=False)
     key, *others = store[table].columns
     causes = store[DECISIONS].where((F.col("batch_id") == batch_id) & (F.col("outcome") == outcome))
-    added = store[table].join(causes.selectExpr(f"new_row_id AS {key}", "request_id"), key)
+    first_id = causes.agg(F.min("new_row_id")).first()[0]
+    recent = store[table].where(F.col(key) >= F.lit(first_id))
+    added = recent.join(causes.selectExpr(f"new_row_id AS {key}", "request_id"), key)
     return added.select(key, "request_id", *others)

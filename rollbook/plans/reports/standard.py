@@ -4,7 +4,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollbook.functions.rules import full_name, registration_status
 from rollbook.operators import union_all

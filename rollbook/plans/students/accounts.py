@@ -41,9 +41,8 @@ def near_duplicate_students(spark: SparkSession, source: Source) -> DataFrame:
     matches = one_edit_apart(names, ["major_id"]).unionByName(equal.distinct())
     ones = students.selectExpr("text_id AS text_id_a", "student_id AS one", "email AS one_email")
     others = students.selectExpr("text_id AS text_id_b", "student_id AS other", "email")
-    pairs = many_to_many(
-        lookup(ones, matches, "text_id_a"), others, ["text_id_b"], large_groups(others, ["text_id_b"])
-    )
+    common_names = large_groups(others, ["text_id_b"])
+    pairs = many_to_many(others, lookup(ones, matches, "text_id_a"), ["text_id_b"], common_names)
     return pairs.where("text_id_a <> text_id_b OR one < other").selectExpr(
         "least(one, other) AS student_id_a",
         "greatest(one, other) AS student_id_b",

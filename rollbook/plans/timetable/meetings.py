@@ -7,14 +7,14 @@ times of which the start is the earlier.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.clock import WEEKDAYS, format_time, weekday
+from rollbook.functions.clock import WEEKDAYS, day_of, format_time, to_week_seconds, weekday
 from rollbook.operators.intervals import join_points_to_intervals
 from rollbook.operators.pairs import large_groups
 from rollbook.operators.skew import lookup
 from rollbook.plans.reports.listings import course_meetings
 from rollbook.schema import PAIR
 from rollbook.sources.scratch import materialize
-from rollbook.sources.tables import Source, open_tables
+from rollbook.sources.tables import Source, Tables, open_tables
 
 _HALF_HOUR = 1800
 _CLASH_BIN_SECONDS = 7200
@@ -26,9 +26,17 @@ def valid_meetings(spark: SparkSession, source: Source) -> DataFrame:
     return meetings.dropna(subset=["semester_id", "day_of_week"]).where("start_time < end_time")
 
 
+def week_meetings(tables: Tables) -> DataFrame:
+    """Materialize the valid meetings with ``begins`` and ``ends`` in seconds since Monday 00:00."""
+    meetings = valid_meetings(tables["course"].sparkSession, tables)
+    times = {"begins": "start_time", "ends": "end_time"}
+    in_week = {name: to_week_seconds("day_of_week", time) for name, time in times.items()}
+    return materialize(meetings.withColumns(in_week))
+
+
 def instructor_time_clashes(spark: SparkSession, source: Source) -> DataFrame:
     """List the overlapping meetings of two courses that one instructor has in one semester."""
-    meetings = materialize(valid_meetings(spark, source))
+    meetings = week_meetings(open_tables(spark, source))
     return _overlaps(meetings, "instructor_id", large_groups(meetings, ["instructor_id"]))
 
 
@@ -36,7 +44,7 @@ def student_time_clashes(spark: SparkSession, source: Source) -> DataFrame:
     """List each student's pairs of courses that overlap, with the seconds lost per week."""
     tables = open_tables(spark, source)
     enrolled = tables["enrollment"].select(*PAIR).dropna()
-    attended = lookup(enrolled.distinct(), materialize(valid_meetings(spark, tables)), "course_id")
+    attended = lookup(enrolled.distinct(), week_meetings(tables), "course_id")
     return (
         _overlaps(attended, "student_id", large_groups(enrolled, ["student_id"]))
         .groupBy("student_id", "course_id_a", "course_id_b", "semester_id")
@@ -55,7 +63,9 @@ def instructor_workload(spark: SparkSession, source: Source) -> DataFrame:
     attended = (
         lookup(tables["enrollment"], courses, "course_id")
         .groupBy(*group)
-        .agg(F.count("*").alias("enrollment_rows"), F.expr("count(DISTINCT student_id) AS students"))
+        .agg(
+            F.count("*").alias("enrollment_rows"), F.count_distinct("student_id").alias("students")
+        )
     )
     meetings = valid_meetings(spark, tables).groupBy(*group)
     taught = meetings.agg(F.expr("sum(end_time - start_time) AS weekly_seconds"))
@@ -98,24 +108,22 @@ def _overlaps(meetings: DataFrame, person: str, busy_people: DataFrame | None) -
 
     Two meetings overlap if one starts while the other is running, so starts are matched to spans.
     """
-    keys = [person, "semester_id", "day_of_week"]
-    details = ["course_id", "schedule_id", "start_time", "end_time"]
+    keys, details = [person, "semester_id"], ["course_id", "schedule_id", "begins", "ends"]
     running, starting = (
         meetings.selectExpr(*keys, *(f"{name} AS {name}_{side}" for name in details))
         for side in "xy"
     )
-    span = (F.col("start_time_x"), F.col("end_time_x"))
+    span = (F.col("begins_x"), F.col("ends_x"))
     met = join_points_to_intervals(
-        starting, running, keys, F.col("start_time_y"), span, _CLASH_BIN_SECONDS, busy_people
+        starting, running, keys, F.col("begins_y"), span, _CLASH_BIN_SECONDS, busy_people
     )
     in_order = "course_id_x < course_id_y"
-    return met.where(
-        f"IF(start_time_x = start_time_y, {in_order}, course_id_x <> course_id_y)"
-    ).selectExpr(
-        "least(course_id_x, course_id_y) AS course_id_a",
-        f"IF({in_order}, schedule_id_x, schedule_id_y) AS schedule_id_a",
-        "greatest(course_id_x, course_id_y) AS course_id_b",
-        f"IF({in_order}, schedule_id_y, schedule_id_x) AS schedule_id_b",
+    return met.where(f"IF(begins_x = begins_y, {in_order}, course_id_x <> course_id_y)").select(
+        F.expr("least(course_id_x, course_id_y) AS course_id_a"),
+        F.expr(f"IF({in_order}, schedule_id_x, schedule_id_y) AS schedule_id_a"),
+        F.expr("greatest(course_id_x, course_id_y) AS course_id_b"),
+        F.expr(f"IF({in_order}, schedule_id_y, schedule_id_x) AS schedule_id_b"),
         *keys,
-        "least(end_time_x, end_time_y) - start_time_y AS overlap_seconds",
+        day_of("begins_y").alias("day_of_week"),
+        F.expr("least(ends_x, ends_y) - begins_y AS overlap_seconds"),
     )

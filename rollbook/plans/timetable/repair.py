@@ -1,23 +1,25 @@
 """Repairing the timetable by moving few meetings.
 
-This is a local search in which many meetings move per pass. A time is kept as seconds since Monday
-00:00. The arrays below hold one entry per time slot, so the week bounds them and not the data.
+This is a local search in which many meetings move per pass. Times are seconds since Monday 00:00.
+A "diary" is one instructor's semester, or a single course if it has no instructor. The arrays below
+hold one entry per time slot, so the week bounds them and not the data.
 """
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.clock import DAY_SECONDS, WEEKDAYS
+from rollbook.functions.clock import DAY_SECONDS, day_of
 from rollbook.operators.ordered import assign_ids, first_row, next_id
-from rollbook.operators.skew import lookup
+from rollbook.operators.skew import lookup, spread
 from rollbook.plans.timetable.exams import shared_students
-from rollbook.plans.timetable.meetings import valid_meetings
+from rollbook.plans.timetable.meetings import week_meetings
 from rollbook.sources.scratch import materialize, materialize_counted
 from rollbook.sources.tables import Source, Tables, open_tables
 
 _MEETING = ["course_id", "schedule_id"]
+_SPAN = ["begins", "ends"]
 
 
 def repair_timetable(
@@ -31,49 +33,39 @@ def repair_timetable(
     and then the nearest. A slot that does not exist yet is a last resort for instructor clashes,
     which remain only where an instructor's week has no room.
     """
+    if min_gain < 1:
+        raise ValueError("A move must end at least one clash")
     tables = open_tables(spark, source)
-    meetings = materialize(_week_positions(valid_meetings(spark, tables)))
-    slots = materialize(_slots_by_length(tables, meetings))
-    both_ways = "stack(2, course_id_a, course_id_b, course_id_b, course_id_a) AS (course_id, other_id)"
-    shared = materialize(shared_students(tables).selectExpr(both_ways, "shared_students"))
+    owner = "IF(instructor_id IS NULL, concat('course ', course_id), string(instructor_id))"
+    meetings = week_meetings(tables).selectExpr(
+        "*",
+        "ends - begins AS length",
+        f"xxhash64(semester_id, {owner}) AS diary",
+        "schedule_id AS slot_id",
+        "CAST(NULL AS STRING) AS reason",
+    )
+    slots, shared = materialize(_slots_by_length(tables, meetings)), _shared_both_ways(tables)
     for passes_done in count():
-        worthwhile = min_gain if passes_done < student_passes else None
-        assessed = _assess(meetings, shared)
-        proposals, proposed = materialize_counted(_proposals(assessed, slots, worthwhile))
+        movable = _with_instructor_clashes(meetings).where("reason IS NULL")
+        if passes_done >= student_passes:
+            movable, clashing = materialize_counted(movable.where("instructor_clash"))
+            if not clashing:
+                break
+            concerned = lookup(shared, movable.select("course_id").distinct(), "course_id", "semi")
+        else:
+            concerned = shared
+        assessed = _with_student_clashes(movable, meetings, concerned)
+        troubled = materialize(assessed.where(f"instructor_clash OR student_clashes >= {min_gain}"))
+        proposals, proposed = materialize_counted(_best_moves(troubled, slots, min_gain))
         if not proposed:
             break
         meetings = materialize(_apply(meetings, _compatible(proposals, shared)))
-    return assessed.select(
-        *_MEETING,
-        "semester_id",
-        "instructor_id",
-        "day_of_week",
-        F.col("start_time").alias("start_seconds"),
-        F.col("end_time").alias("end_seconds"),
-        F.isnotnull("reason").alias("moved"),
-        "reason",
-        "new_schedule_id",
-        _days()[F.expr(f"CAST(begins DIV {DAY_SECONDS} AS INT)")].alias("new_day_of_week"),
-        F.expr(f"begins % {DAY_SECONDS} AS new_start_seconds"),
-        F.expr(f"begins % {DAY_SECONDS} + length AS new_end_seconds"),
-        "instructor_clash",
-        "student_clashes",
-    )
+    return _describe(_with_student_clashes(_with_instructor_clashes(meetings), meetings, shared))
 
 
-def _week_positions(meetings: DataFrame) -> DataFrame:
-    """Place meetings in the week. A ``diary`` is an instructor's semester, or a course without one."""
-    day = (F.array_position(_days(), F.col("day_of_week")) - 1).cast("int")
-    owner = "IF(instructor_id IS NULL, concat('course ', course_id), string(instructor_id))"
-    return meetings.withColumns(
-        {
-            "begins": day * DAY_SECONDS + F.col("start_time"),
-            "length": F.expr("end_time - start_time"),
-            "diary": F.xxhash64("semester_id", F.expr(owner)),
-            "new_schedule_id": F.col("schedule_id"),
-            "reason": F.lit(None).cast("string"),
-        }
-    )
+def _shared_both_ways(tables: Tables) -> DataFrame:
+    ways = "stack(2, course_id_a, course_id_b, course_id_b, course_id_a) AS (course_id, other_id)"
+    return materialize(shared_students(tables)).selectExpr(ways, "shared_students")
 
 
 def _slots_by_length(tables: Tables, meetings: DataFrame) -> DataFrame:
@@ -81,87 +73,96 @@ def _slots_by_length(tables: Tables, meetings: DataFrame) -> DataFrame:
     used = meetings.groupBy("length", "begins").agg(F.min("schedule_id").alias("slot_id"))
     each_day = f"sequence(begins % {DAY_SECONDS}, {7 * DAY_SECONDS - 1}, {DAY_SECONDS})"
     copies = used.selectExpr("length", f"explode({each_day}) AS begins")
-    unused = copies.subtract(used.select("length", "begins"))
-    first_id = next_id(tables["schedule" if "schedule" in tables else "course_schedule"], "schedule_id")
-    new = assign_ids(unused, "slot_id", ["length", "begins"], first_id)
-    slot = F.struct((F.col("slot_id") >= first_id).alias("is_new"), "begins", "slot_id")
-    return used.unionByName(new).groupBy("length").agg(F.collect_list(slot).alias("slots"))
-
-
-def _assess(meetings: DataFrame, shared: DataFrame) -> DataFrame:
-    """Add when each meeting's diary is ``booked`` and its students are ``busy``, and its clashes."""
-    span = ["begins", "length"]
-    booked = (
-        meetings.groupBy("diary", *span)
+    all_slots = tables["schedule" if "schedule" in tables else "course_schedule"]
+    first_id = next_id(all_slots, "schedule_id")
+    new = assign_ids(copies.subtract(used.drop("slot_id")), "slot_id", copies.columns, first_id)
+    slot = f"struct(slot_id, begins, begins + length AS ends, slot_id >= {first_id} AS is_new)"
+    return used.unionByName(new).groupBy("length").agg(F.expr(f"collect_list({slot}) AS slots"))
+
+
+def _with_instructor_clashes(meetings: DataFrame) -> DataFrame:
+    """Add when a meeting's diary is ``booked``, and whether another course overlaps it there."""
+    diaries = (
+        meetings.groupBy("diary", *_SPAN)
         .agg(F.expr("IF(min(course_id) = max(course_id), min(course_id), NULL) AS only_course"))
         .groupBy("diary")
-        .agg(F.collect_list(F.struct(*span, "only_course")).alias("booked"))
+        .agg(F.collect_list(F.struct(*_SPAN, "only_course")).alias("booked"))
     )
+    clash = f"exists(booked, b -> {_overlap('b.', '')} AND NOT b.only_course <=> course_id)"
+    return lookup(meetings, diaries, "diary").withColumn("instructor_clash", F.expr(clash))
+
+
+def _with_student_clashes(chosen: DataFrame, meetings: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add when how many of a meeting's students are ``busy`` elsewhere, and how many during it."""
     busy = (
-        lookup(shared, meetings.selectExpr("course_id AS other_id", *span), "other_id")
-        .groupBy("course_id", *span)
+        lookup(shared, meetings.selectExpr("course_id AS other_id", *_SPAN), "other_id")
+        .groupBy("course_id", *_SPAN)
         .agg(F.sum("shared_students").alias("students"))
         .groupBy("course_id")
-        .agg(F.collect_list(F.struct(*span, "students")).alias("busy"))
-    )
-    return lookup(lookup(meetings, booked, "diary"), busy, "course_id", "left").selectExpr(
-        "*",
-        f"exists(booked, b -> {_overlap('b.begins', 'b.length', 'begins', 'length')}"
-        " AND NOT b.only_course <=> course_id) AS instructor_clash",
-        f"{_student_clashes_at('begins')} AS student_clashes",
+        .agg(F.collect_list(F.struct(*_SPAN, "students")).alias("busy"))
     )
+    clashes = f"aggregate(busy, 0L, (sum, b) -> IF({_overlap('b.', '')}, sum + b.students, sum))"
+    known = lookup(chosen, busy, "course_id", "left")
+    return known.withColumn("student_clashes", F.expr(f"coalesce({clashes}, 0)"))
 
 
-def _proposals(assessed: DataFrame, slots: DataFrame, min_gain: int | None) -> DataFrame:
-    """Return the best move of each diary. Without ``min_gain`` only instructor clashes count."""
-    enough = "NULL" if min_gain is None else max(min_gain, 1)
-    troubled = materialize(assessed.where(f"reason IS NULL AND (instructor_clash OR student_clashes >= {enough})"))
-    taken = f"exists(booked, b -> {_overlap('b.begins', 'b.length', 's.begins', 'length')})"
+def _best_moves(troubled: DataFrame, slots: DataFrame, min_gain: int) -> DataFrame:
+    """Try each troubled meeting in each free slot, and keep the best ``target`` of each diary."""
     diaries = troubled.select("diary", "length", "booked").dropDuplicates(["diary", "length"])
-    free = lookup(diaries, slots, "length").selectExpr(
-        "diary", "length", f"filter(slots, s -> NOT {taken}) AS free"
-    )
-    best = f"""array_min(transform(free, s -> struct(
-        s.is_new AS is_new, {_student_clashes_at('s.begins')} AS clashes,
-        abs(s.begins - begins) AS distance, s.begins AS target, s.slot_id AS slot_id)))"""
-    moves = (
-        lookup(troubled, free, ["diary", "length"])
-        .selectExpr("*", f"inline(array({best}))")
-        .withColumn("gain", F.expr("student_clashes - clashes"))
-        .where(f"target IS NOT NULL AND (instructor_clash OR gain >= {enough} AND NOT is_new)")
-        .withColumn("merit", F.struct("instructor_clash", "gain", *_MEETING))
-        .select(*_MEETING, "diary", "begins", "length", "target", "slot_id", "merit")
+    unbooked = f"filter(slots, s -> NOT exists(booked, b -> {_overlap('b.', 's.')})) AS free"
+    free = lookup(spread(diaries, "diary"), slots, "length").selectExpr("diary", "length", unbooked)
+    now = [*_MEETING, *_SPAN, "diary", "instructor_clash", "student_clashes"]
+    gains = (
+        spread(lookup(troubled, free, ["diary", "length"]), *_MEETING)
+        .selectExpr(*now, "busy", "explode(free) AS target")
+        .selectExpr(*now, "target", "explode_outer(busy) AS b")
+        .groupBy(*now, "target")
+        .agg(F.expr(f"sum(IF({_overlap('b.', 'target.')}, b.students, 0)) AS clashes_there"))
+        .withColumn("gain", F.expr("student_clashes - clashes_there"))
+        .where(f"instructor_clash OR gain >= {min_gain} AND NOT target.is_new")
     )
-    return first_row(moves, ["diary"], [F.desc("merit")])
+    nearest = F.expr("abs(target.begins - begins)")
+    order = [F.desc("instructor_clash"), "target.is_new", F.desc("gain"), nearest]
+    return first_row(gains, ["diary"], [*order, *_MEETING, "target.begins"])
 
 
 def _compatible(proposals: DataFrame, shared: DataFrame) -> DataFrame:
-    """Of two moves of courses with common students that collide or cure the same clash, keep one."""
-    rivals = proposals.selectExpr("course_id AS other_id", "struct(*) AS rival")
-    meets = lookup(lookup(shared, proposals, "course_id"), rivals, "other_id")
-    interfere = " OR ".join(
-        _overlap(f"rival.{time}", "rival.length", time, "length") for time in ("begins", "target")
-    )
+    """Of two moves of courses with common students that collide or cure one clash, keep one."""
+    ranked = proposals.withColumn("merit", F.struct("instructor_clash", "gain", *_MEETING))
+    rivals = ranked.selectExpr("course_id AS other_id", "struct(*) AS rival")
+    meets = lookup(lookup(shared, ranked, "course_id"), rivals, "other_id")
+    interfere = f"{_overlap('rival.', '')} OR {_overlap('rival.target.', 'target.')}"
     beaten = meets.where(f"rival.merit > merit AND ({interfere})").select(*_MEETING)
     return proposals.join(beaten.distinct(), _MEETING, "anti")
 
 
 def _apply(meetings: DataFrame, moves: DataFrame) -> DataFrame:
-    why = "IF(merit.instructor_clash, 'INSTRUCTOR_CLASH', 'STUDENT_CLASH') AS why"
-    moved = meetings.join(moves.selectExpr(*_MEETING, "target", "slot_id", why), _MEETING, "left")
-    updates = {"begins": "target", "new_schedule_id": "slot_id", "reason": "why"}
-    updated = moved.withColumns({old: F.coalesce(new, old) for old, new in updates.items()})
-    return updated.select(*meetings.columns)
-
+    why = "IF(instructor_clash, 'INSTRUCTOR_CLASH', 'STUDENT_CLASH') AS why"
+    moved = meetings.join(moves.selectExpr(*_MEETING, "target", why), _MEETING, "left")
+    updates = {name: F.coalesce(f"target.{name}", name) for name in ("slot_id", *_SPAN)}
+    updates["reason"] = F.coalesce("why", "reason")
+    return moved.withColumns(updates).drop("target", "why")
 
-def _student_clashes_at(begins: str) -> str:
-    overlap = _overlap("b.begins", "b.length", begins, "length")
-    return f"coalesce(aggregate(busy, 0L, (sum, b) -> IF({overlap}, sum + b.students, sum)), 0)"
 
-
-def _overlap(begins: str, length: str, other_begins: str, other_length: str) -> str:
-    return f"({begins} < {other_begins} + {other_length} AND {other_begins} < {begins} + {length})"
+def _describe(meetings: DataFrame) -> DataFrame:
+    return meetings.withColumn("new_day_of_week", day_of("begins")).selectExpr(
+        *_MEETING,
+        "semester_id",
+        "instructor_id",
+        "day_of_week",
+        "start_time AS start_seconds",
+        "end_time AS end_seconds",
+        "reason IS NOT NULL AS moved",
+        "reason",
+        "slot_id AS new_schedule_id",
+        "new_day_of_week",
+        f"begins % {DAY_SECONDS} AS new_start_seconds",
+        f"ends % {DAY_SECONDS} AS new_end_seconds",
+        "instructor_clash",
+        "student_clashes",
+    )
 
 
-def _days() -> Column:
-    return F.lit(list(WEEKDAYS))
+def _overlap(one: str, other: str) -> str:
+    """Test two spans, each named by the prefix of its ``begins`` and ``ends``."""
+    return f"({one}begins < {other}ends AND {other}begins < {one}ends)"

@@ -1,5 +1,4 @@
-SELECT m.* REPLACE (day_name AS day_of_week)
+SELECT * REPLACE (upper(day_of_week[1]) || lower(rtrim(day_of_week[2:], ' ')) AS day_of_week)
 FROM ({{course_meetings}}) m
-JOIN (SELECT dayname(DATE '2024-01-01' + n::INTEGER) AS day_name FROM range(7) AS days(n))
-    ON lower(day_name) = lower(rtrim(m.day_of_week, ' '))
-WHERE start_time < end_time AND semester_id IS NOT NULL
+WHERE regexp_full_match(lower(m.day_of_week), '(mon|tues|wednes|thurs|fri|satur|sun)day *')
+    AND start_time < end_time AND semester_id IS NOT NULL

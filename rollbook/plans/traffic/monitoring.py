@@ -78,15 +78,15 @@ def request_bursts(
     suspects = aligned.where(2 * F.col("count") >= min_requests).select("student_id").distinct()
     examined = materialize(lookup(requests, materialize(suspects), "student_id").distinct())
 
-    changes = (
-        examined.selectExpr("student_id", f"stack(2, instant, 1, instant + {span}, -1) AS (t, step)")
-        .groupBy("student_id", "t")
-        .agg(F.sum("step").alias("step"))
-    )
-    loads = running_total(changes, ["student_id"], ["t"], F.col("step"), "load")
-    peaks = first_row(loads.where(F.col("load") >= min_requests), ["student_id"], [F.desc("load"), "t"])
+    rise_and_fall = f"stack(2, instant, 1, instant + {span}, -1) AS (t, step)"
+    steps = examined.selectExpr("student_id", rise_and_fall)
+    changes = steps.groupBy("student_id", "t").agg(F.sum("step").alias("step"))
+    loads = running_total(changes, ["student_id"], ["t"], F.col("step"), "load", sized_by=steps)
+    bursts = loads.where(F.col("load") >= min_requests)
+    peaks = first_row(bursts, ["student_id"], [F.desc("load"), "t"])
     totals = examined.groupBy("student_id").agg(
-        F.count("*").alias("total_requests"), F.count_distinct("course_id").alias("distinct_courses")
+        F.count("*").alias("total_requests"),
+        F.count_distinct("course_id").alias("distinct_courses"),
     )
     return peaks.select(
         "student_id", F.col("load").alias("peak_requests"), from_micros("t").alias("peak_at")

@@ -1 +1 @@
-SELECT DISTINCT table_name, row_id, second_id, column_name FROM ({{judged_cells}}) WHERE is_missing
+SELECT DISTINCT table_name, row_id, second_id, column_name FROM ({{checked_cells}}) WHERE is_missing

@@ -104,22 +104,28 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     children = [spec for spec in specs_of(tables).values() if spec.foreign_keys]
+    links = [(spec.name, field) for spec in children for field in spec.foreign_keys]
+    parents = sorted({field.parent for _, field in links})
 
     def values_in(spec: TableSpec) -> DataFrame:
-        links = [f"'{field.name}', '{field.parent}', {field.name}" for field in spec.foreign_keys]
-        stacked = f"stack({len(links)}, {', '.join(links)}) AS (column_name, parent, missing_id)"
-        return tables[spec.name].selectExpr(f"'{spec.name}' AS table_name", stacked)
+        rows = [
+            f"{links.index((spec.name, field))}, {parents.index(field.parent)}, {field.name}"
+            for field in spec.foreign_keys
+        ]
+        stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (link, parent, missing_id)"
+        return tables[spec.name].selectExpr(stacked)
 
     values = union_all(map(values_in, children)).dropna(subset="missing_id")
     keys = union_all(
-        tables[parent].selectExpr(f"'{parent}' AS parent", f"{id_column(parent)} AS missing_id")
-        for parent in sorted({field.parent for spec in children for field in spec.foreign_keys})
+        tables[parent].selectExpr(f"{number} AS parent", f"{id_column(parent)} AS missing_id")
+        for number, parent in enumerate(parents)
     )
-    return (
-        values.groupBy(*values.columns)
-        .agg(F.count("*").alias("row_count"))
-        .join(keys.distinct(), keys.columns, "anti")
-        .select("table_name", "column_name", "missing_id", "row_count")
+    counted = values.groupBy(*values.columns).agg(F.count("*").alias("row_count"))
+    return counted.join(keys.distinct(), keys.columns, "anti").select(
+        F.lit([table for table, _ in links])[F.col("link")].alias("table_name"),
+        F.lit([field.name for _, field in links])[F.col("link")].alias("column_name"),
+        "missing_id",
+        "row_count",
     )
 
 

@@ -1,5 +1,6 @@
 -- Every value of every table as text, one per row.
-SELECT t AS table_name, n AS row_no, a AS row_id, b::BIGINT AS second_id, c AS column_name, v AS cell
+SELECT t AS table_name, n AS row_no, a AS row_id, b::BIGINT AS second_id,
+    c AS column_name, v AS cell
 FROM (
     FROM (SELECT 'department', row_number() OVER (), department_id AS a,
             NULL AS b, COLUMNS(*)::VARCHAR FROM department) AS r(t, n)

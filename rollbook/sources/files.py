@@ -31,6 +31,10 @@ class SharedPath:
         entries = self._system.listStatus(self._path)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def size(self) -> int:
+        """Count the bytes of all files at and below this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

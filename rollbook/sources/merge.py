@@ -16,17 +16,18 @@ def with_partitions(rows: DataFrame, layout: Layout) -> tuple[DataFrame, list[st
 
 
 def unseen_rows(
-    store: Store, name: str, rows: DataFrame, key: str, layout: Layout | None = None
+    store: Store, name: str, rows: DataFrame, key: str, layout: Layout
 ) -> tuple[DataFrame, list[str]]:
     """Return the distinct rows whose key a table lacks, with the partitions they fall in.
 
     A copy falls in the same partition as its original, so only the batch's partitions are
     searched, and there only the batch's range of keys. That stays exact however late a copy comes,
-    with no state to expire. ``layout`` is needed if the table may not exist yet.
+    with no state to expire.
     """
-    layout, fresh = layout or store.layout(name), rows.distinct()
+    fresh = rows.distinct()
     if name in store:
-        partitions, low, high = rows.agg(F.collect_set(layout.value()), F.min(key), F.max(key)).first()
+        extent = rows.agg(F.collect_set(layout.value()), F.min(key), F.max(key))
+        partitions, low, high = extent.first()
         seen = store.read(name, partitions).where(F.col(key).between(F.lit(low), F.lit(high)))
         fresh = fresh.join(seen.select(key), key, "anti")
     return with_partitions(fresh, layout)

@@ -9,6 +9,8 @@ A store takes one writer at a time.
 
 import json
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from copy import deepcopy
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.sources.files import SharedPath
+from rollbook.sources.scratch import short_lived_scratch
 
 _VERSIONS = "_versions"
 _WHOLE_TABLE = ""
+_WRITERS_PER_PARTITION = 16
 
 Selection = tuple[str, list[str]]
 
@@ -104,9 +108,24 @@ class Store(Mapping[str, DataFrame]):
 
     def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
         """Read a table, or only some of its partitions."""
-        paths, schema = self.paths(name, partitions), self.schema(name)
+        return self.read_folders(name, self.paths(name, partitions))
+
+    def read_folders(self, name: str, paths: list[str]) -> DataFrame:
+        """Read some of a table's folders."""
+        schema = self.schema(name)
         return self.spark.read.schema(schema).parquet(*paths) if paths else self._no_rows(schema)
 
+    def highest(self, name: str, column: str) -> int | None:
+        """Return the greatest id in a column. It is remembered, so only new folders are read."""
+        paths = {self._listed_as(path): path for path in self.paths(name)}
+        value, covered = self._table(name).setdefault("highest", {}).get(column, (None, []))
+        if not set(covered) <= set(paths):
+            value, covered = None, []
+        unread = self.read_folders(name, [paths[key] for key in set(paths) - set(covered)])
+        value = unread.agg(F.greatest(F.max(column), F.lit(value))).first()[0]
+        self._table(name)["highest"][column] = (value, list(paths))
+        return value
+
     def create(self, name: str, schema: StructType, layout: Layout | None = None) -> None:
         """Start a table without rows, in place of any table of that name."""
         self._tables[name] = {"schema": schema.jsonValue(), "layout": layout, "folders": {}}
@@ -123,8 +142,10 @@ class Store(Mapping[str, DataFrame]):
             self.create(name, rows.schema, layout)
         rows, layout = rows.selectExpr(*_casts(self.schema(name))), self.layout(name)
         if layout:
-            # This gathers a small partition into one file and splits a large one over many tasks.
-            rows = rows.withColumn(layout.label, layout.value()).hint("rebalance", layout.label)
+            # A partition is written by a few tasks if it is small and by many if it is large.
+            writer = F.pmod(F.xxhash64(rows.columns[0]), F.lit(_WRITERS_PER_PARTITION))
+            labelled = rows.withColumns({layout.label: layout.value(), "_writer": writer})
+            rows = labelled.hint("rebalance", layout.label, "_writer").drop("_writer")
         self._add(name, self._write(name, rows, layout and layout.label))
 
     def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
@@ -134,20 +155,37 @@ class Store(Mapping[str, DataFrame]):
 
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Put the rows in place of some partitions, leaving the files of the others alone."""
-        for partition in partitions:
-            self._table(name)["folders"].pop(partition, None)
+        self.replace_folders(name, rows, self.paths(name, partitions))
+
+    def replace_folders(self, name: str, rows: DataFrame, paths: Iterable[str]) -> None:
+        """Put the rows in place of those in some of a table's folders."""
+        table, replaced = self._table(name), set(map(self._listed_as, paths))
+        table["folders"] = {
+            partition: kept
+            for partition, listed in table["folders"].items()
+            if (kept := [path for path in listed if path not in replaced])
+        }
         self.append(name, rows)
 
     def replace_apart(
         self, rows: DataFrame, condition: Column, if_true: Selection, if_false: Selection
     ) -> None:
         """Replace two tables in one pass. Each is given as its name and the columns it takes."""
-        parts = [(*if_true, condition), (*if_false, ~condition)]
-        values = [F.when(test, F.col(name)).alias(name) for _, names, test in parts for name in names]
-        target = F.when(condition, if_true[0]).otherwise(if_false[0]).alias("part")
-        written = self._write(if_false[0], rows.select(*values, target), "part")
-        for table, names, _ in parts:
-            self.link(table, rows.select(*names).schema, [written[table]] if table in written else [])
+        (true_table, true_columns), (false_table, false_columns) = if_true, if_false
+        parted = rows.select(
+            *(F.when(condition, F.col(name)).alias(name) for name in true_columns),
+            *(F.when(~condition, F.col(name)).alias(name) for name in false_columns),
+            F.when(condition, true_table).otherwise(false_table).alias("part"),
+        )
+        written = self._write(false_table, parted, "part")
+        for table, columns in (if_true, if_false):
+            paths = [written[table]] if table in written else []
+            self.link(table, rows.select(*columns).schema, paths)
+
+    def hide_column(self, name: str, column: str) -> None:
+        """Take a column out of a table without rewriting the files."""
+        kept = [field for field in self.schema(name) if field.name != column]
+        self._table(name)["schema"] = StructType(kept).jsonValue()
 
     def start_over(self) -> None:
         """Forget every table and every applied batch."""
@@ -165,6 +203,21 @@ class Store(Mapping[str, DataFrame]):
         (self.root / f"{_VERSIONS}/{version:012d}.json").publish_text(listing)
         self.version, self._applied = version, applied
 
+    @contextmanager
+    def transaction(self, batch_id: str | None = None, sequence: int = 0) -> Iterator[None]:
+        """Commit the changes made in the block, or forget them if it fails.
+
+        The block's scratch tables are removed either way.
+        """
+        before = deepcopy((self._tables, self._applied))
+        try:
+            with short_lived_scratch(self.spark):
+                yield
+            self.commit(batch_id, sequence)
+        except BaseException:
+            self._tables, self._applied = before
+            raise
+
     def _table(self, name: str) -> dict:
         if name not in self._tables:
             raise KeyError(f"The store at {self.root} has no table {name}")
@@ -182,8 +235,10 @@ class Store(Mapping[str, DataFrame]):
 
     def _add(self, name: str, written: Mapping[str, str]) -> None:
         for partition, path in written.items():
-            listed = self._table(name)["folders"].setdefault(partition, [])
-            listed.append(path.removeprefix(f"{self.root}/"))
+            self._table(name)["folders"].setdefault(partition, []).append(self._listed_as(path))
+
+    def _listed_as(self, path: str) -> str:
+        return path.removeprefix(f"{self.root}/")
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         return self.spark.range(1).selectExpr(*_casts(schema, "NULL")).limit(0)

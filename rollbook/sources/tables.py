@@ -69,6 +69,15 @@ def scan_table(spark: SparkSession, source: Source, name: str = "enrollment") ->
     return tables[name]
 
 
+def read_declared(spark: SparkSession, path: Folder, spec: TableSpec) -> DataFrame:
+    """Read a delivery of Parquet files under a declared schema, failing if a column is missing."""
+    found = spark.read.parquet(str(path)).columns
+    missing = [column for column in spec.columns if column not in found]
+    if missing:
+        raise SchemaError(f"{path} lacks {', '.join(missing)}")
+    return spark.read.schema(spec.ddl).parquet(str(path))
+
+
 def specs_of(tables: Tables) -> dict[str, TableSpec]:
     """Return the declarations that a data set follows. Only a loaded one has a slot table."""
     return STORED if "schedule" in tables else EXTRACTS
@@ -81,7 +90,8 @@ def require_tables(spark: SparkSession, tables: Tables, names: Iterable[str]) ->
     def problem(name: str) -> str | None:
         if name not in tables:
             return f"table {name} is missing"
-        found = tables.columns_on_file(name) if isinstance(tables, Extracts) else tables[name].columns
+        on_file = isinstance(tables, Extracts)
+        found = tables.columns_on_file(name) if on_file else tables[name].columns
         declared = specs[name].columns if name in specs else []
         missing = [column for column in declared if column not in found]
         return f"table {name} lacks {', '.join(missing)}" if missing else None

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.operators import union_all
 from rollbook.operators.intervals import join_points_to_intervals
 from rollbook.operators.skew import lookup
 from rollbook.plans.academics.grades import counting_rows, grade_average, scored_totals
@@ -110,12 +111,12 @@ def start_waitlist_conversion(
         unmatched = listed.where("enrollment_id IS NULL").join(
             matches.select("waitlist_id").distinct(), "waitlist_id", "anti"
         )
-        current = listed.where("enrollment_id IS NOT NULL").unionByName(unmatched)
+        current = union_all([listed.where("enrollment_id IS NOT NULL"), matches, unmatched])
         side_by_side(
             store.spark,
             [
                 partial(store.append, _ENTRIES, new, _BY_STUDENT),
-                partial(store.replace_partitions, CONVERSIONS, current.unionByName(matches), buckets),
+                partial(store.replace_partitions, CONVERSIONS, current, buckets),
             ],
         )
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.clock import micros_between
-from rollbook.operators.skew import flag_matches
+from rollbook.operators.skew import flag_matches, narrow_to
+from rollbook.schema import id_column
 from rollbook.session import side_by_side
 from rollbook.sources.merge import unseen_rows
 from rollbook.sources.scratch import materialize
@@ -34,7 +35,8 @@ def start_request_stream(
 
     def without_copies(store: Store, batch: DataFrame, _: int) -> None:
         fresh, _ = unseen_rows(store, seen, batch, "request_id", BY_REQUEST_DAY)
-        remember = partial(store.append, seen, fresh.select("request_id", "requested_at"), BY_REQUEST_DAY)
+        ids = fresh.select("request_id", "requested_at")
+        remember = partial(store.append, seen, ids, BY_REQUEST_DAY)
         side_by_side(store.spark, [remember, partial(update, store, fresh)])
 
     return start_stream(requests, store_dir, name, without_copies, trigger)
@@ -69,8 +71,11 @@ def intake_log(store: Store) -> DataFrame:
 
 
 def _route(requests: DataFrame, tables: Tables) -> DataFrame:
-    rows = flag_matches(requests, tables["course"], ["course_id"], "course_known")
-    return flag_matches(rows, tables["student"], ["student_id"], "student_known").selectExpr(
+    rows = requests
+    for name in ("course", "student"):
+        key = id_column(name)
+        rows = flag_matches(rows, narrow_to(requests, key)(tables[name]), [key], f"{name}_known")
+    return rows.selectExpr(
         *requests.columns,
         """CASE WHEN student_id IS NULL OR course_id IS NULL THEN 'MISSING_ID'
                 WHEN NOT course_known THEN 'UNKNOWN_COURSE'

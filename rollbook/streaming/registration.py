@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.plans.registration.allocation import USUAL_TERMS, Terms
-from rollbook.plans.registration.ledger import stage_batch
+from rollbook.plans.registration.ledger import arrange_for_small_batches, stage_batch
 from rollbook.sources.store import Store
 from rollbook.sources.tables import Folder
 from rollbook.streaming.runner import Trigger, start_stream
@@ -20,6 +20,7 @@ def start_registration(
     Decisions and new enrollment and waitlist rows are committed after each micro-batch, and the
     next one starts from them. A late request takes its turn when it arrives and displaces nobody.
     """
+    arrange_for_small_batches(Store(requests.sparkSession, store_dir))
     on_arrival = replace(terms, order_by="received_at")
 
     def update(store: Store, batch: DataFrame, batch_no: int) -> None:

@@ -13,13 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.schema import TableSpec
 from rollbook.sources.files import SharedPath
-from rollbook.sources.scratch import short_lived_scratch
+from rollbook.sources.housekeeping import compact
 from rollbook.sources.store import Store
 from rollbook.sources.tables import Folder
 
 # The arguments of DataStreamWriter.trigger, such as {"availableNow": True}.
 Trigger = Mapping[str, object] | None
 
+MAX_FOLDERS_PER_PARTITION = 32
+
 
 def read_feed(
     spark: SparkSession, folder: Folder, spec: TableSpec, max_files: int | None = None
@@ -49,9 +51,10 @@ def start_stream(
     def apply(batch: DataFrame, batch_no: int) -> None:
         store = Store(batch.sparkSession, store_dir)
         if not store.is_applied(feed_id, batch_no):
-            with short_lived_scratch(batch.sparkSession):
+            with store.transaction(feed_id, batch_no):
                 update(store, batch, batch_no)
-            store.commit(feed_id, batch_no)
+                for table in store:
+                    compact(store, table, MAX_FOLDERS_PER_PARTITION)
 
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", str(progress))
     return (writer.trigger(**trigger) if trigger else writer).start()

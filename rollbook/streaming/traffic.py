@@ -81,9 +81,10 @@ def start_sessions(
 
         days = days_in_reach(_SESSION_COURSES)
         pieces = store.read(_SESSION_COURSES, days).unionByName(pieces)
-        store.replace_partitions(_SESSION_COURSES, _unite(pieces, gap_minutes * MINUTE_MICROS), days)
-        united = store.read(_SESSION_COURSES, days_in_reach(_SESSION_COURSES))
-        store.replace_partitions(SESSIONS, _summarize(united), days_in_reach(SESSIONS))
+        united = _unite(pieces, gap_minutes * MINUTE_MICROS)
+        store.replace_partitions(_SESSION_COURSES, united, days)
+        written = store.read(_SESSION_COURSES, days_in_reach(_SESSION_COURSES))
+        store.replace_partitions(SESSIONS, _summarize(written), days_in_reach(SESSIONS))
 
     return start_request_stream(requests, store_dir, "sessions", update, trigger)
 

@@ -1,6 +1,8 @@
 """Comparing a job's result with that of a DuckDB statement over the same folder."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -40,11 +42,18 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> int:
     return actual.num_rows
 
 
+def plan_of(result: DataFrame) -> str:
+    """Return the physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [
-        (field.name, f"{field.type.value_type}[]" if pa.types.is_list(field.type) else str(field.type))
-        for field in table.schema
-    ]
+    def name_of(kind: pa.DataType) -> str:
+        return f"{kind.value_type}[]" if pa.types.is_list(kind) else str(kind)
+
+    return [(field.name, name_of(field.type)) for field in table.schema]
 
 
 def _in_order(table: pa.Table) -> list[tuple]:
