@@ -17,8 +17,8 @@ from rollbook.sources.scratch import materialize, materialize_counted
 def greedy_colors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each ``node`` the lowest ``color`` from 1 that no neighbour before it has.
 
-    ``nodes`` has ``node``, ``degree`` and a ``zone`` that no edge leaves. ``edges`` names each
-    pair of neighbours once, as ``src`` and ``dst``.
+    ``nodes`` has ``node``, ``degree``, a ``zone`` that no edge leaves, and a ``color`` that is null
+    unless it is settled beforehand. ``edges`` names each two neighbours once, as ``src``, ``dst``.
 
     A node waits only for neighbours of higher degree (Jones and Plassmann, 1993), and even a hub
     has few of those. Each pass cuts a zone's uncoloured nodes, in their order, into blocks that fit
@@ -26,16 +26,17 @@ def greedy_colors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     always finishes, so a large clique advances by a block per pass. The result is that of one
     sequential sweep, however the blocks fall.
     """
-    turns = nodes.selectExpr("node", "zone", "degree", "xxhash64(node) AS tie")
+    unsettled = nodes.where("color IS NULL")
+    turns = unsettled.selectExpr("node", "zone", "degree", "xxhash64(node) AS tie")
     links = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, rival)")
-    rivals = turns.selectExpr("node AS rival", "struct(degree, tie) AS rival_turn")
-    waits = lookup(lookup(links, turns, "node"), rivals, "rival")
-    waits = waits.where("rival_turn > struct(degree, tie)").drop("rival_turn")
-    pending, remaining = materialize_counted(
-        waits.unionByName(turns, True).withColumn("rival_color", F.lit(None).cast("int"))
+    rivals = nodes.selectExpr(
+        "node AS rival", "color AS rival_color", "struct(degree, xxhash64(node) AS tie) AS turn"
     )
-    limit, colored = group_limit(nodes.sparkSession), []
-    while remaining or not colored:
+    waits = lookup(lookup(links, turns, "node"), rivals, "rival")
+    waits = waits.where("rival_color IS NOT NULL OR turn > struct(degree, tie)").drop("turn")
+    pending, remaining = materialize_counted(waits.unionByName(turns, allowMissingColumns=True))
+    limit, colored = group_limit(nodes.sparkSession), [nodes.select("node", "color").dropna()]
+    while remaining:
         loads = pending.groupBy(*turns.columns).count()
         order = [F.desc("degree"), F.desc("tie")]
         blocks = running_total(loads, ["zone"], order, F.col("count"), "rows", sized_by=nodes)

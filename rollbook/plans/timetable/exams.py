@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.coloring import greedy_colors
+from rollbook.operators.ordered import first_row, positions
 from rollbook.operators.pairs import large_groups, occurring_together
-from rollbook.operators.skew import lookup
+from rollbook.operators.skew import GROUP_ROWS, flag_matches, lookup, split_groups
 from rollbook.plans.capacity.seats import course_demand
 from rollbook.schema import PAIR
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import Source, Tables, open_tables
 
+# A student's courses in one semester.
+LOAD = ["student_id", "semester_id"]
+
 
 def semester_enrollments(tables: Tables) -> DataFrame:
     """Return student, course and semester of the enrollment rows that have all three."""
@@ -18,16 +22,23 @@ def semester_enrollments(tables: Tables) -> DataFrame:
     return rows.select(*PAIR, "semester_id").dropna()
 
 
-def shared_students(tables: Tables) -> DataFrame:
-    """Count the students of every two courses of a semester that have one in common.
+def heavy_loads(tables: Tables) -> DataFrame | None:
+    """Find the students with hundreds of courses in one semester, or None if there is none."""
+    suspects = large_groups(tables["enrollment"], ["student_id"])
+    if suspects is None:
+        return None
+    rows = lookup(semester_enrollments(tables), suspects, "student_id", "semi")
+    return large_groups(rows.distinct(), LOAD)
+
+
+def shared_students(rows: DataFrame, heavy: DataFrame | None) -> DataFrame:
+    """Count the common students of every two courses of a semester that have one.
 
     Pairs come from each student's own few courses, so a huge course adds work only in proportion
     to its rows, and every pair formed is part of the result.
     """
-    busy = large_groups(tables["enrollment"], ["student_id"])
-    basket = ["student_id", "semester_id"]
     return (
-        occurring_together(semester_enrollments(tables), basket, "course_id", busy)
+        occurring_together(rows, LOAD, "course_id", heavy)
         .groupBy("course_id_a", "course_id_b", "semester_id")
         .agg(F.count("*").alias("shared_students"))
     )
@@ -36,7 +47,8 @@ def shared_students(tables: Tables) -> DataFrame:
 def course_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """List the pairs of courses that share students, with how alike their rosters are."""
     tables = open_tables(spark, source)
-    pairs, sizes = shared_students(tables), course_demand(tables, "enrollment")
+    pairs = shared_students(semester_enrollments(tables), heavy_loads(tables))
+    sizes = course_demand(tables, "enrollment")
     for side in "ab":
         pairs = lookup(pairs, sizes.toDF(f"course_id_{side}", f"size_{side}"), f"course_id_{side}")
     jaccard = F.expr("shared_students / (size_a + size_b - shared_students)")
@@ -44,19 +56,36 @@ def course_pairs(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def exam_slots(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each course the lowest exam slot of its semester in which its students are all free."""
+    """Give each course the lowest exam slot of its semester in which its students are all free.
+
+    The courses of a semester's heaviest load all conflict, so they are simply numbered, and their
+    pairs are never formed.
+    """
     tables = open_tables(spark, source)
-    conflicts = materialize(
-        shared_students(tables).selectExpr("course_id_a AS src", "course_id_b AS dst")
-    )
-    ends = conflicts.selectExpr("explode(array(src, dst)) AS node")
+    rows, heavy = semester_enrollments(tables), heavy_loads(tables)
+    numbered = rows.limit(0).selectExpr("course_id AS node", "0 AS color", "0L AS mates")
+    if heavy is not None:
+        heaviest = first_row(heavy, ["semester_id"], [F.desc(GROUP_ROWS), "student_id"])
+        rows, taken = split_groups(rows, LOAD, heaviest)
+        placed = positions(taken.distinct(), ["semester_id"], ["course_id"], "n")
+        numbered = materialize(
+            placed.selectExpr("course_id AS node", "int(n) AS color", f"{GROUP_ROWS} - 1 AS mates")
+        )
+
+    pairs = shared_students(rows, heavy).selectExpr("course_id_a AS src", "course_id_b AS dst")
+    for end in ("src", "dst"):
+        pairs = flag_matches(pairs, numbered.withColumnRenamed("node", end), [end], f"{end}_done")
+    conflicts = materialize(pairs.where("NOT (src_done AND dst_done)").select("src", "dst"))
+    degrees = conflicts.selectExpr("explode(array(src, dst)) AS node").groupBy("node").count()
     courses = materialize(
         tables["course"]
         .selectExpr("course_id AS node", "semester_id AS zone")
         .dropna()
-        .join(ends.groupBy("node").agg(F.count("*").alias("degree")), "node", "left")
-        .fillna({"degree": 0})
+        .join(degrees, "node", "left")
+        .join(numbered, "node", "left")
+        .selectExpr("node", "zone", "coalesce(count, 0) + coalesce(mates, 0) AS degree", "color")
     )
-    return courses.join(greedy_colors(courses, conflicts), "node").selectExpr(
-        "node AS course_id", "zone AS semester_id", "degree AS conflicts", "color AS exam_slot"
+    slots = greedy_colors(courses, conflicts).toDF("node", "exam_slot")
+    return courses.join(slots, "node").selectExpr(
+        "node AS course_id", "zone AS semester_id", "degree AS conflicts", "exam_slot"
     )

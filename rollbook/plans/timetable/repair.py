@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.clock import DAY_SECONDS, day_of
 from rollbook.operators.ordered import assign_ids, first_row, next_id
-from rollbook.operators.skew import lookup, spread
-from rollbook.plans.timetable.exams import shared_students
+from rollbook.operators.skew import flag_matches, lookup, split_groups, spread
+from rollbook.plans.timetable.exams import LOAD, heavy_loads, semester_enrollments, shared_students
 from rollbook.plans.timetable.meetings import week_meetings
 from rollbook.sources.scratch import materialize, materialize_counted
 from rollbook.sources.tables import Source, Tables, open_tables
@@ -32,6 +32,9 @@ def repair_timetable(
     ends at least ``min_gain`` student clashes. It takes the slot with the fewest student clashes
     and then the nearest. A slot that does not exist yet is a last resort for instructor clashes,
     which remain only where an instructor's week has no room.
+
+    No timetable can suit an account with hundreds of courses in a semester. Its clashes are counted
+    in the result, but no meeting moves for them.
     """
     if min_gain < 1:
         raise ValueError("A move must end at least one clash")
@@ -44,28 +47,26 @@ def repair_timetable(
         "schedule_id AS slot_id",
         "CAST(NULL AS STRING) AS reason",
     )
-    slots, shared = materialize(_slots_by_length(tables, meetings)), _shared_both_ways(tables)
+    rows, heavy, overloaded = semester_enrollments(tables), heavy_loads(tables), None
+    if heavy is not None:
+        rows, overloaded = split_groups(rows, LOAD, heavy)
+    ways = "stack(2, course_id_a, course_id_b, course_id_b, course_id_a) AS (course_id, other_id)"
+    shared = materialize(shared_students(rows, None)).selectExpr(ways, "shared_students")
+    slots = materialize(_slots_by_length(tables, meetings))
+
     for passes_done in count():
-        movable = _with_instructor_clashes(meetings).where("reason IS NULL")
-        if passes_done >= student_passes:
-            movable, clashing = materialize_counted(movable.where("instructor_clash"))
-            if not clashing:
-                break
-            concerned = lookup(shared, movable.select("course_id").distinct(), "course_id", "semi")
-        else:
-            concerned = shared
-        assessed = _with_student_clashes(movable, meetings, concerned)
-        troubled = materialize(assessed.where(f"instructor_clash OR student_clashes >= {min_gain}"))
-        proposals, proposed = materialize_counted(_best_moves(troubled, slots, min_gain))
-        if not proposed:
+        troubled = _troubled(meetings, shared, min_gain if passes_done < student_passes else None)
+        troubled, found = materialize_counted(troubled)
+        if found:
+            proposals, found = materialize_counted(_best_moves(troubled, meetings, slots, min_gain))
+        if not found:
             break
         meetings = materialize(_apply(meetings, _compatible(proposals, shared)))
-    return _describe(_with_student_clashes(_with_instructor_clashes(meetings), meetings, shared))
-
 
-def _shared_both_ways(tables: Tables) -> DataFrame:
-    ways = "stack(2, course_id_a, course_id_b, course_id_b, course_id_a) AS (course_id, other_id)"
-    return materialize(shared_students(tables)).selectExpr(ways, "shared_students")
+    elsewhere = _students_elsewhere(meetings, shared)
+    if overloaded is not None:
+        elsewhere = elsewhere.unionByName(_overloaded_elsewhere(meetings, overloaded))
+    return _describe(_with_student_clashes(_with_instructor_clashes(meetings), elsewhere))
 
 
 def _slots_by_length(tables: Tables, meetings: DataFrame) -> DataFrame:
@@ -80,41 +81,77 @@ def _slots_by_length(tables: Tables, meetings: DataFrame) -> DataFrame:
     return used.unionByName(new).groupBy("length").agg(F.expr(f"collect_list({slot}) AS slots"))
 
 
-def _with_instructor_clashes(meetings: DataFrame) -> DataFrame:
-    """Add when a meeting's diary is ``booked``, and whether another course overlaps it there."""
-    diaries = (
+def _diaries(meetings: DataFrame) -> DataFrame:
+    """List the spans that each diary has ``booked``, each with its course if it has only one."""
+    return (
         meetings.groupBy("diary", *_SPAN)
-        .agg(F.expr("IF(min(course_id) = max(course_id), min(course_id), NULL) AS only_course"))
+        .agg(F.expr("IF(min(course_id) = max(course_id), min(course_id), NULL) AS course"))
         .groupBy("diary")
-        .agg(F.collect_list(F.struct(*_SPAN, "only_course")).alias("booked"))
+        .agg(F.collect_list(F.struct(*_SPAN, "course")).alias("booked"))
     )
-    clash = f"exists(booked, b -> {_overlap('b.', '')} AND NOT b.only_course <=> course_id)"
-    return lookup(meetings, diaries, "diary").withColumn("instructor_clash", F.expr(clash))
 
 
-def _with_student_clashes(chosen: DataFrame, meetings: DataFrame, shared: DataFrame) -> DataFrame:
-    """Add when how many of a meeting's students are ``busy`` elsewhere, and how many during it."""
+def _with_instructor_clashes(meetings: DataFrame) -> DataFrame:
+    collides = f"exists(booked, b -> {_overlap('a.', 'b.')} AND (a.course = b.course) IS NOT TRUE)"
+    spans = _diaries(meetings).selectExpr("diary", f"inline(filter(booked, a -> {collides}))")
+    return flag_matches(meetings, spans, ["diary", *_SPAN], "instructor_clash")
+
+
+def _students_elsewhere(meetings: DataFrame, shared: DataFrame) -> DataFrame:
+    """List the spans in which how many of a course's ``students`` are in another course."""
+    others = lookup(shared, meetings.selectExpr("course_id AS other_id", *_SPAN), "other_id")
+    return others.selectExpr("course_id", *_SPAN, "shared_students AS students")
+
+
+def _overloaded_elsewhere(meetings: DataFrame, rows: DataFrame) -> DataFrame:
+    """List the same without pairing courses: an account's week, less the course's own part."""
+    rows = rows.select(*LOAD, "course_id").distinct()
+    attended = lookup(rows, meetings.select("course_id", *_SPAN), "course_id")
+    weeks = attended.groupBy(*LOAD, *_SPAN).agg(F.count("*").alias("students"))
+    own = attended.withColumn("students", F.lit(-1))
+    return lookup(rows, weeks, LOAD).unionByName(own).drop(*LOAD)
+
+
+def _with_student_clashes(meetings: DataFrame, elsewhere: DataFrame) -> DataFrame:
+    """Add when a meeting's students are ``busy`` elsewhere, and how many are during it."""
     busy = (
-        lookup(shared, meetings.selectExpr("course_id AS other_id", *_SPAN), "other_id")
-        .groupBy("course_id", *_SPAN)
-        .agg(F.sum("shared_students").alias("students"))
+        elsewhere.groupBy("course_id", *_SPAN)
+        .agg(F.sum("students").alias("students"))
         .groupBy("course_id")
         .agg(F.collect_list(F.struct(*_SPAN, "students")).alias("busy"))
     )
     clashes = f"aggregate(busy, 0L, (sum, b) -> IF({_overlap('b.', '')}, sum + b.students, sum))"
-    known = lookup(chosen, busy, "course_id", "left")
+    known = lookup(meetings, busy, "course_id", "left")
     return known.withColumn("student_clashes", F.expr(f"coalesce({clashes}, 0)"))
 
 
-def _best_moves(troubled: DataFrame, slots: DataFrame, min_gain: int) -> DataFrame:
+def _troubled(meetings: DataFrame, shared: DataFrame, min_gain: int | None) -> DataFrame:
+    """Pick the worst unmoved meeting of each diary and length; the others wait for a later pass.
+
+    Without ``min_gain`` only instructor clashes count.
+    """
+    unmoved = _with_instructor_clashes(meetings).where("reason IS NULL")
+    worth_moving = F.col("instructor_clash")
+    if min_gain is None:
+        unmoved = materialize(unmoved.where(worth_moving))
+        shared = lookup(shared, unmoved.select("course_id").distinct(), "course_id", "semi")
+    else:
+        worth_moving |= F.col("student_clashes") >= min_gain
+    assessed = _with_student_clashes(unmoved, _students_elsewhere(meetings, shared))
+    worst = [F.desc("instructor_clash"), F.desc("student_clashes"), *_MEETING]
+    return first_row(assessed.where(worth_moving), ["diary", "length"], worst)
+
+
+def _best_moves(
+    troubled: DataFrame, meetings: DataFrame, slots: DataFrame, min_gain: int
+) -> DataFrame:
     """Try each troubled meeting in each free slot, and keep the best ``target`` of each diary."""
-    diaries = troubled.select("diary", "length", "booked").dropDuplicates(["diary", "length"])
-    unbooked = f"filter(slots, s -> NOT exists(booked, b -> {_overlap('b.', 's.')})) AS free"
-    free = lookup(spread(diaries, "diary"), slots, "length").selectExpr("diary", "length", unbooked)
+    diaries = _diaries(lookup(meetings, troubled.select("diary").distinct(), "diary", "semi"))
+    free = f"filter(slots, s -> NOT exists(booked, b -> {_overlap('b.', 's.')}))"
     now = [*_MEETING, *_SPAN, "diary", "instructor_clash", "student_clashes"]
     gains = (
-        spread(lookup(troubled, free, ["diary", "length"]), *_MEETING)
-        .selectExpr(*now, "busy", "explode(free) AS target")
+        lookup(spread(lookup(troubled, diaries, "diary"), *_MEETING), slots, "length")
+        .selectExpr(*now, "busy", f"explode({free}) AS target")
         .selectExpr(*now, "target", "explode_outer(busy) AS b")
         .groupBy(*now, "target")
         .agg(F.expr(f"sum(IF({_overlap('b.', 'target.')}, b.students, 0)) AS clashes_there"))

@@ -101,6 +101,7 @@ def test_a_clique_is_coloured_a_block_at_a_time(spark, configure, monkeypatch):
     write = Mock(wraps=coloring.materialize)
     monkeypatch.setattr(coloring, "materialize", write)
     nodes = spark.range(100).selectExpr("id AS node", "1 AS zone", "99 AS degree")
+    nodes = nodes.selectExpr("*", "CAST(NULL AS INT) AS color")
     clique = summary_table(spark, list(combinations(range(100), 2)), "src bigint, dst bigint")
     assert rows_of(coloring.greedy_colors(nodes, clique), "color") == [(n + 1,) for n in range(100)]
     assert write.call_count == 3
