@@ -1,17 +1,15 @@
 """Joining on, and setting apart, keys that hold a large share of all rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.sources.scratch import materialize, materialize_counted
+from rollbook.sources.scratch import known_count, materialize
 
 GROUP_LIMIT_SETTING = "spark.rollbook.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 500_000
 
-MAX_BROADCAST_IDS = 2_000_000
-
 GROUP_ROWS = "_group_rows"
 
 
@@ -67,6 +65,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """Return the keys and ``GROUP_ROWS`` of the groups above the limit; None if there is none."""
+    count = known_count(rows)
+    if count is not None and count <= limit:
+        return None
     sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
     hot = sizes.where(f"{GROUP_ROWS} > {limit}")
     return None if hot.isEmpty() else materialize(hot)
@@ -80,15 +81,3 @@ def split_groups(
         lookup(rows, hot, keys, "anti", match_nulls=True),
         lookup(rows, hot, keys, match_nulls=True),
     )
-
-
-def narrow_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """Return a step that drops, without a shuffle, the rows whose id does not occur in a batch.
-
-    The batch's ids are counted first. If they are too many to broadcast the step keeps all rows,
-    so use it only where the other rows do no harm.
-    """
-    ids, count = materialize_counted(batch.select(key).distinct())
-    if count > MAX_BROADCAST_IDS:
-        return lambda rows: rows
-    return lambda rows: lookup(rows, F.broadcast(ids), key, "semi")

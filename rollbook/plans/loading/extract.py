@@ -34,6 +34,11 @@ def quarantine_of(table: str) -> str:
     return f"{table}_quarantine"
 
 
+def refused_rows(tables: Tables, name: str) -> DataFrame:
+    """Return a table's quarantined rows with their ``status``."""
+    return tables[quarantine_of(name)].select("status", "record.*")
+
+
 def load_extract(
     store: Store, name: str, raw: DataFrame, parents: Tables, cipher: Cipher | None = None
 ) -> LoadCounts:

@@ -1,8 +1,6 @@
 """Loading a store from raw extracts: the whole data set, or people, courses or timetable alone."""
 
-from collections.abc import Iterator
 from functools import partial
-from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +9,9 @@ from rollbook.functions.crypto import Cipher
 from rollbook.operators import union_all
 from rollbook.operators.conform import add_derived_columns, coerce_types
 from rollbook.operators.skew import lookup
-from rollbook.plans.loading.extract import LOADED, load_extract, quarantine_of
+from rollbook.plans.loading.extract import LOADED, load_extract, refused_rows
 from rollbook.plans.loading.passwords import as_person, cipher_for, flag_recovered
-from rollbook.schema import EXTRACTS, PEOPLE, STORED, id_column
+from rollbook.schema import EXTRACTS, PEOPLE, STORED, id_column, parents_first
 from rollbook.session import side_by_side
 from rollbook.sources.store import Store
 from rollbook.sources.tables import (
@@ -41,6 +39,13 @@ def rebuild_dataset(
     Parents are loaded first and children are checked against what was stored, so a refusal passes
     down. The build replaces everything in the store, registrations too, in one commit.
     """
+    return build_store(spark, source, output_dir, key)[LOAD_REPORT]
+
+
+def build_store(
+    spark: SparkSession, source: Source, output_dir: Folder | None = None, key: bytes | None = None
+) -> Store:
+    """Do what ``rebuild_dataset`` does, and return the store."""
     tables, cipher = open_tables(spark, source), cipher_for(spark, key, output_dir)
     require_tables(spark, tables, EXTRACTS)
     store = output_store(spark, output_dir)
@@ -51,10 +56,10 @@ def rebuild_dataset(
     report = []
     with store.transaction():
         store.start_over()
-        for names in _parents_first():
+        for names in parents_first(EXTRACTS):
             report += side_by_side(spark, [partial(load, name) for name in names])
         store.replace(LOAD_REPORT, summary_table(spark, report, _REPORT_COLUMNS))
-    return store[LOAD_REPORT]
+    return store
 
 
 def load_people(
@@ -69,7 +74,7 @@ def load_people(
 
     def outcome(people: str) -> DataFrame:
         loaded = flag_recovered(store[people], tables[people], people, cipher, "password_ok")
-        refused = _refused(store, people).select(id_column(people), "status")
+        refused = refused_rows(store, people).select(id_column(people), "status")
         both = loaded.withColumn("status", F.lit(LOADED)).unionByName(refused, True)
         return as_person(both, people, "status", "full_name", "email", "password_ok")
 
@@ -81,7 +86,7 @@ def load_courses(
 ) -> DataFrame:
     """Load the courses with their level, and return each one's status as read back."""
     store = _load_some(spark, open_tables(spark, source), output_dir, ("course",))
-    refused = add_derived_columns(_refused(store, "course"), STORED["course"])
+    refused = add_derived_columns(refused_rows(store, "course"), STORED["course"])
     both = store["course"].withColumn("status", F.lit(LOADED)).unionByName(refused)
     return both.select("course_id", "status", "course_name", "credits", "capacity", "course_level")
 
@@ -94,7 +99,7 @@ def load_timetable(
     loaded = lookup(store["course_schedule"], store["schedule"], "schedule_id").withColumns(
         {"schedule_id": F.coalesce("source_schedule_id", "schedule_id"), "status": F.lit(LOADED)}
     )
-    refused = coerce_types(_refused(store, "course_schedule"), STORED["schedule"])
+    refused = coerce_types(refused_rows(store, "course_schedule"), STORED["schedule"])
     return refused.unionByName(loaded.drop("source_schedule_id")).selectExpr(
         "course_id",
         "schedule_id",
@@ -138,18 +143,3 @@ def _load_some(
     with store.transaction():
         side_by_side(spark, loads)
     return store
-
-
-def _refused(store: Store, name: str) -> DataFrame:
-    return store[quarantine_of(name)].select("status", "record.*")
-
-
-def _parents_first() -> Iterator[tuple[str, ...]]:
-    order = TopologicalSorter(
-        {name: {field.parent for field in spec.foreign_keys} for name, spec in EXTRACTS.items()}
-    )
-    order.prepare()
-    while order.is_active():
-        names = order.get_ready()
-        yield names
-        order.done(*names)

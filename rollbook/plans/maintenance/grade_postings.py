@@ -1,5 +1,6 @@
 """A table with one current row per student and course, kept up from deliveries of postings."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.schema import PAIR, STORED
 from rollbook.session import side_by_side
-from rollbook.sources.merge import merge_partitions, unseen_rows
+from rollbook.sources.merge import Batch, merge_partitions, unseen_rows
 from rollbook.sources.scratch import short_lived_scratch
 from rollbook.sources.store import Layout, Store
 
@@ -27,28 +28,30 @@ def merge_postings(store: Store, delivery: DataFrame) -> bool:
     """
     with short_lived_scratch(store.spark):
         delivery = delivery.select(*STORED["enrollment"].columns)
-        fresh, buckets = unseen_rows(store, _POSTED, delivery, "enrollment_id", _BY_STUDENT)
-        if buckets or CURRENT_GRADES not in store:
+        fresh = Batch.written(unseen_rows(store, _POSTED, delivery, "enrollment_id"), _BY_STUDENT)
+        if fresh.count or CURRENT_GRADES not in store:
             with store.transaction():
-                _merge(store, fresh, buckets)
-    return bool(buckets)
+                _merge(store, fresh)
+    return fresh.count > 0
 
 
-def _merge(store: Store, fresh: DataFrame, buckets: list[str]) -> None:
+def _merge(store: Store, fresh: Batch) -> None:
     complete = F.expr("student_id IS NOT NULL AND course_id IS NOT NULL")
-    postings = fresh.where(complete).selectExpr(
+    postings = fresh.rows.where(complete).selectExpr(
         *PAIR, "enrollment_id", "grade_id", "enrollment_date AS first_date", "1L AS postings"
     )
+    ids = fresh.rows.select("enrollment_id", "student_id")
     writes = [
-        partial(merge_partitions, store, CURRENT_GRADES, postings, _BY_STUDENT, buckets, _combine),
-        partial(store.append, QUARANTINE, fresh.where(~complete)),
-        partial(store.append, _POSTED, fresh.select("enrollment_id", "student_id"), _BY_STUDENT),
+        partial(merge_partitions, store, CURRENT_GRADES, replace(fresh, rows=postings), _combine),
+        partial(store.append, QUARANTINE, fresh.rows.where(~complete)),
+        partial(store.append, _POSTED, ids, _BY_STUDENT),
     ]
     side_by_side(store.spark, writes)
 
 
-def _combine(postings: DataFrame) -> DataFrame:
-    return postings.groupBy(*PAIR).agg(
+def _combine(stored: DataFrame, postings: DataFrame) -> DataFrame:
+    by_pair = stored.unionByName(postings).groupBy(*PAIR)
+    return by_pair.agg(
         F.max("enrollment_id").alias("enrollment_id"),
         F.max_by("grade_id", "enrollment_id").alias("grade_id"),
         F.min("first_date").alias("first_date"),

@@ -1,13 +1,16 @@
 """A stored seat report that is brought up to date from new enrollment rows alone."""
 
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.rules import registration_status
 from rollbook.operators.skew import lookup
-from rollbook.sources.merge import upsert
+from rollbook.session import side_by_side
+from rollbook.sources.merge import Batch, upsert
 from rollbook.sources.store import Layout, Store
 from rollbook.sources.tables import Tables
 
@@ -55,9 +58,13 @@ def stage_refresh(store: Store, new_rows: DataFrame, as_of: datetime) -> None:
     changed = _with_status(_add_rows(before, new_rows), as_of).where(
         "enrolled_count <> old_count OR registration_status <> old_status"
     )
-    store.replace(SEAT_CHANGES, changed, _BY_COURSE)
-    rows, buckets = store[SEAT_CHANGES].select(*old.columns), list(store.folders(SEAT_CHANGES))
-    upsert(store, SEAT_STATUS, rows, _BY_COURSE, buckets, ["course_id"])
+    changes = Batch.written(changed, _BY_COURSE)
+    updates = replace(changes, rows=changes.rows.select(*old.columns))
+    writes = [
+        partial(store.replace, SEAT_CHANGES, changes.rows),
+        partial(upsert, store, SEAT_STATUS, updates, "course_id"),
+    ]
+    side_by_side(store.spark, writes)
 
 
 def _add_rows(report: DataFrame, enrollment: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import lookup
-from rollbook.sources.merge import upsert
 from rollbook.sources.scratch import materialize_measured, short_lived_scratch
 from rollbook.sources.store import Layout, Store
 
@@ -33,7 +32,8 @@ def merge_into_semesters(store: Store, enrollment: DataFrame, course: DataFrame)
         if touched:
             with store.transaction():
                 arriving = rows.where(_LAYOUT.value().isin(touched))
-                upsert(store, BY_SEMESTER, arriving, _LAYOUT, touched, [_KEY])
+                kept = store.read(BY_SEMESTER, touched).join(arriving.select(_KEY), _KEY, "anti")
+                store.replace_partitions(BY_SEMESTER, kept.unionByName(arriving), touched)
     return touched
 
 
@@ -51,4 +51,4 @@ def _changed_semesters(rows: DataFrame, stored: DataFrame) -> list[str]:
         stored.select(_KEY, whole.alias("old")), _KEY, "left"
     )
     changed = both.where("NOT new <=> old").selectExpr("inline(array_compact(array(old, new)))")
-    return sorted(_LAYOUT.partitions_of(changed))
+    return sorted(row[0] for row in changed.select(_LAYOUT.value()).distinct().collect())

@@ -49,7 +49,8 @@ def register_batch(spark: SparkSession, source: Source, terms: Terms = USUAL_TER
     tables = open_tables(spark, source)
     requests = tables[REQUESTS.name]
     messages = F.create_map(*(F.lit(text) for entry in MESSAGES.items() for text in entry))
-    return answer_requests(requests, allocate(tables, requests, terms)).select(
+    distinct = requests.select("request_id", *PAIR, "requested_at").distinct()
+    return answer_requests(distinct, allocate(tables, requests, terms)).select(
         "request_id",
         *PAIR,
         "requested_at",
@@ -132,11 +133,12 @@ def line_up(screened: DataFrame, order: list[str], requests: DataFrame) -> DataF
 
 
 def answer_requests(requests: DataFrame, allocation: DataFrame) -> DataFrame:
-    """Give every distinct request the ``outcome`` and ``priority`` that follow from its pair's."""
+    """Give distinct requests the ``outcome`` and ``priority`` that follow from their pair's."""
     firsts = allocation.selectExpr(*PAIR, "request_id AS first_id", "outcome", "priority")
-    distinct = requests.select("request_id", *PAIR, "requested_at").distinct()
-    return lookup(distinct, firsts, PAIR, match_nulls=True).selectExpr(
-        *distinct.columns,
+    return lookup(requests, firsts, PAIR, "left", match_nulls=True).selectExpr(
+        "request_id",
+        *PAIR,
+        "requested_at",
         """CASE WHEN request_id = first_id THEN outcome
                 WHEN outcome = 'ENROLLED' THEN 'ALREADY_ENROLLED'
                 WHEN outcome = 'WAITLISTED' THEN 'ALREADY_WAITLISTED'

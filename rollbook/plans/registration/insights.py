@@ -13,7 +13,9 @@ from rollbook.plans.registration.allocation import (
     screen,
 )
 from rollbook.plans.reports.listings import count_by_course
+from rollbook.plans.timetable.meetings import student_time_clashes
 from rollbook.schema import PAIR, REQUESTS
+from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import Source, Tables, open_tables
 
 
@@ -75,6 +77,25 @@ def late_request_impact(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def registration_clashes(spark: SparkSession, source: Source) -> DataFrame:
+    """List the requests that win a seat at a time when the student has another course.
+
+    Registration does not look at the timetable, so these students need a warning. Two new seats
+    that clash with each other are both listed.
+    """
+    tables = open_tables(spark, source)
+    allocation = allocate(tables, tables[REQUESTS.name])
+    won = materialize(allocation.where("outcome = 'ENROLLED'").select("request_id", *PAIR))
+    held = lookup(tables["enrollment"], won.select("student_id").distinct(), "student_id", "semi")
+    afterwards = {**tables, "enrollment": held.select(*PAIR).unionByName(won.select(*PAIR))}
+    clashes = student_time_clashes(spark, afterwards).selectExpr(
+        "student_id",
+        "stack(2, course_id_a, course_id_b, course_id_b, course_id_a) AS (course_id, clashes_with)",
+        "overlap_seconds",
+    )
+    return lookup(clashes, won, PAIR).select("request_id", *clashes.columns)
+
+
 def _distinct_requests(tables: Tables) -> DataFrame:
     return tables[REQUESTS.name].select("request_id", *PAIR).distinct()
 

@@ -1,6 +1,5 @@
 """Storing registrations: a batch's decisions, seats and waitlist places are committed together."""
 
-from collections import ChainMap
 from datetime import datetime
 from functools import partial
 
@@ -8,21 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.ordered import assign_ids
-from rollbook.operators.skew import narrow_to
 from rollbook.plans.registration.allocation import USUAL_TERMS, Terms, allocate, answer_requests
 from rollbook.plans.reports.listings import rows_per_course
 from rollbook.plans.reports.standard import course_registration_status
 from rollbook.policy import REPORT_TIME
 from rollbook.schema import PAIR, REQUESTS
 from rollbook.session import side_by_side
-from rollbook.sources.merge import unseen_rows
+from rollbook.sources.merge import Batch, unseen_rows
 from rollbook.sources.scratch import materialize_counted
 from rollbook.sources.store import Layout, Store
 from rollbook.sources.tables import Folder, Source, Tables, open_tables, working_store
 
-# The tables that a store needs before it can take registrations.
-BASE_TABLES = ("student", "course", "enrollment", "waitlist")
-_LOOKED_UP_BY = {"student_id": ["student"], "course_id": ["course", "enrollment", "waitlist"]}
+# The tables that a store needs to take registrations, with the id by which a batch reads each.
+BASE_TABLES = {
+    "student": "student_id",
+    "course": "course_id",
+    "enrollment": "course_id",
+    "waitlist": "course_id",
+}
 
 # One row per decided request. Copies of a request share its day, so one folder holds them all.
 DECISIONS = "registration_decision"
@@ -62,15 +64,18 @@ def stage_batch(
     table, without gaps, in the order of deciding. Without ``keep_refusals`` only the decisions
     that added a row are stored.
     """
-    if DECISIONS in store:
-        requests, _ = unseen_rows(store, DECISIONS, requests, "request_id", _BY_REQUEST_DAY)
+    layouts = [Layout.by_id_range(key) for key in PAIR]
+    if keep_refusals or DECISIONS in store:
+        batch = Batch.written(unseen_rows(store, DECISIONS, requests, "request_id"), *layouts)
+    else:
+        batch = Batch.scanned(requests, *layouts)
     allocation, seated = materialize_counted(
-        allocate(_tables_for(store, requests, terms), requests, terms),
+        allocate(_tables_for(store, batch, terms), batch.rows, terms),
         F.expr("outcome = 'ENROLLED'"),
     )
     decisions = accepted = _with_row_ids(store, allocation.where(_ACCEPTED), seated, terms)
     if keep_refusals:
-        refused = answer_requests(requests, allocation).where(f"NOT {_ACCEPTED}")
+        refused = answer_requests(batch.rows, allocation).where(f"NOT {_ACCEPTED}")
         decisions = accepted.unionByName(refused, allowMissingColumns=True)
     _append(store, accepted, decisions.withColumn("batch_id", F.lit(batch_id)))
 
@@ -80,8 +85,7 @@ def arrange_for_small_batches(store: Store) -> None:
     # A table linked from raw extracts still has plain passwords, which must not be copied.
     rewrites = [
         partial(store.replace, name, store[name].drop("password_text"), Layout.by_id_range(key))
-        for key, names in _LOOKED_UP_BY.items()
-        for name in names
+        for name, key in BASE_TABLES.items()
         if store.layout(name) != Layout.by_id_range(key)
     ]
     if rewrites:
@@ -117,18 +121,14 @@ def seats_and_waitlists(
     )
 
 
-def _tables_for(store: Store, requests: DataFrame, terms: Terms) -> Tables:
+def _tables_for(store: Store, batch: Batch, terms: Terms) -> Tables:
     """Leave out the students and courses that a batch does not name, so that it shuffles little."""
     if terms.require_prerequisites:
         return store
-
-    def named_by(key: str) -> Tables:
-        layout, keep_named = Layout.by_id_range(key), narrow_to(requests, key)
-        arranged = all(store.layout(name) == layout for name in _LOOKED_UP_BY[key])
-        partitions = layout.partitions_of(requests) if arranged else None
-        return {name: keep_named(store.read(name, partitions)) for name in _LOOKED_UP_BY[key]}
-
-    return ChainMap(*side_by_side(store.spark, [partial(named_by, key) for key in _LOOKED_UP_BY]))
+    return {
+        name: batch.narrow(batch.read_touched(store, name), key)
+        for name, key in BASE_TABLES.items()
+    }
 
 
 def _with_row_ids(store: Store, accepted: DataFrame, seated: int, terms: Terms) -> DataFrame:

@@ -4,8 +4,9 @@
 builds from them, and ``REQUESTS`` the feed of undecided registration requests.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from graphlib import TopologicalSorter
 
 from pyspark.sql import Column
 
@@ -83,6 +84,18 @@ def id_column(table: str) -> str:
     return f"{table}_id"
 
 
+def parents_first(specs: Mapping[str, TableSpec]) -> Iterator[tuple[str, ...]]:
+    """Yield the tables in groups whose foreign keys all lead to earlier groups."""
+    order = TopologicalSorter(
+        {name: [column.parent for column in spec.foreign_keys] for name, spec in specs.items()}
+    )
+    order.prepare()
+    while order.is_active():
+        names = order.get_ready()
+        yield names
+        order.done(*names)
+
+
 def _key(table: str) -> Field:
     return Field(id_column(table), "bigint")
 

@@ -1,65 +1,95 @@
-"""Merging a batch into a partitioned table of a store, touching only the batch's partitions."""
+"""Merging a batch into the tables of a store at a cost that follows the batch, not the tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.sources.scratch import materialize_measured
 from rollbook.sources.store import Layout, Store
 
+MAX_BROADCAST_IDS = 2_000_000
 
-def with_partitions(rows: DataFrame, layout: Layout) -> tuple[DataFrame, list[str]]:
-    """Materialize a batch, and name in the same pass the partitions that it falls in."""
-    rows, measured = materialize_measured(rows, partitions=F.collect_set(layout.value()))
-    return rows, sorted(measured["partitions"])
 
+@dataclass(frozen=True)
+class Batch:
+    """Rows, their number, and the ``partitions`` that they fall in under each of some layouts."""
 
-def unseen_rows(
-    store: Store, name: str, rows: DataFrame, key: str, layout: Layout
-) -> tuple[DataFrame, list[str]]:
-    """Return the distinct rows whose key a table lacks, with the partitions they fall in.
+    rows: DataFrame
+    count: int
+    partitions: Mapping[Layout, list[str]]
 
-    A copy falls in the same partition as its original, so only the batch's partitions are
-    searched, and there only the batch's range of keys. That stays exact however late a copy comes,
-    with no state to expire.
+    @classmethod
+    def scanned(cls, rows: DataFrame, *layouts: Layout) -> "Batch":
+        """Measure rows that are cheap to read again."""
+        measures = [measure.alias(name) for name, measure in _measures(layouts).items()]
+        return cls._from(rows, layouts, rows.agg(*measures).first().asDict())
+
+    @classmethod
+    def written(cls, rows: DataFrame, *layouts: Layout) -> "Batch":
+        """Materialize rows, and measure them in the same pass."""
+        rows, measured = materialize_measured(rows, **_measures(layouts))
+        return cls._from(rows, layouts, measured)
+
+    def narrow(self, table: DataFrame, key: str) -> DataFrame:
+        """Drop, without shuffling the table, its rows whose id does not occur in the batch.
+
+        If the batch is too large to broadcast its ids, all rows stay. So use this only where the
+        other rows do no harm.
+        """
+        if self.count > MAX_BROADCAST_IDS:
+            return table
+        return table.join(F.broadcast(self.rows.select(key).distinct()), key, "semi")
+
+    def read_touched(self, store: Store, name: str) -> DataFrame:
+        """Read the batch's partitions of a table, or all of it if it is laid out in another way."""
+        return store.read(name, self.partitions.get(store.layout(name)))
+
+    @classmethod
+    def _from(cls, rows: DataFrame, layouts: Sequence[Layout], measured: dict[str, Any]) -> "Batch":
+        partitions = {layout: sorted(measured[f"in_{n}"]) for n, layout in enumerate(layouts)}
+        return cls(rows, measured["count"], partitions)
+
+
+def unseen_rows(store: Store, name: str, rows: DataFrame, key: str) -> DataFrame:
+    """Return the distinct rows whose key a partitioned table lacks, or all if it does not exist.
+
+    A copy falls in the same partition as its original, so only the rows' own partitions are
+    searched, and there only their range of keys. That stays exact however late a copy comes, with
+    no state to expire.
     """
-    fresh = rows.distinct()
-    if name in store:
-        extent = rows.agg(F.collect_set(layout.value()), F.min(key), F.max(key))
-        partitions, low, high = extent.first()
-        seen = store.read(name, partitions).where(F.col(key).between(F.lit(low), F.lit(high)))
-        fresh = fresh.join(seen.select(key), key, "anti")
-    return with_partitions(fresh, layout)
+    if name not in store:
+        return rows.distinct()
+    extent = rows.agg(F.collect_set(store.layout(name).value()), F.min(key), F.max(key))
+    partitions, low, high = extent.first()
+    seen = store.read(name, partitions).where(F.col(key).between(F.lit(low), F.lit(high)))
+    return rows.distinct().join(seen.select(key), key, "anti")
 
 
 def merge_partitions(
-    store: Store,
-    name: str,
-    rows: DataFrame,
-    layout: Layout,
-    partitions: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Rewrite some partitions as ``combine`` of their rows and the given ones taken together."""
-    if name in store:
-        both = store.read(name, partitions).unionByName(rows, allowMissingColumns=True)
-        store.replace_partitions(name, combine(both), partitions)
-    else:
-        store.replace(name, combine(rows), layout)
-
-
-def upsert(
-    store: Store,
-    name: str,
-    rows: DataFrame,
-    layout: Layout,
-    partitions: Sequence[str],
-    keys: Sequence[str],
+    store: Store, name: str, batch: Batch, combine: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
-    """Put rows with distinct keys, which fall in ``partitions``, in place of those stored."""
-    if name in store:
-        kept = store.read(name, partitions).join(rows.select(*keys), list(keys), "anti")
-        store.replace_partitions(name, kept.unionByName(rows), partitions)
-    else:
-        store.replace(name, rows, layout)
+    """Rewrite the batch's partitions as ``combine(stored rows, batch's rows)``.
+
+    A missing table is created with the batch's columns and its first layout.
+    """
+    if name not in store:
+        store.create(name, batch.rows.schema, next(iter(batch.partitions)))
+    touched = batch.partitions[store.layout(name)]
+    store.replace_partitions(name, combine(store.read(name, touched), batch.rows), touched)
+
+
+def upsert(store: Store, name: str, batch: Batch, key: str) -> None:
+    """Put a batch with distinct keys in place of the stored rows that have those keys."""
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.join(new.select(key), key, "anti").unionByName(new)
+
+    merge_partitions(store, name, batch, combine)
+
+
+def _measures(layouts: Sequence[Layout]) -> dict[str, Column]:
+    partitions = {f"in_{n}": F.collect_set(layout.value()) for n, layout in enumerate(layouts)}
+    return {"count": F.count("*"), **partitions}

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from rollbook.sources.files import SharedPath, TemporaryFolder
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> SharedPath:
@@ -51,17 +53,7 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, and return them as read back from scratch space."""
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize the rows, taking the named aggregates in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize_measured(rows)[0]
 
 
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
@@ -71,6 +63,23 @@ def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[D
     return table, measured["count"]
 
 
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize the rows, taking the named aggregates in the same pass."""
+    spark, observation = rows.sparkSession, Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    writer = rows.observe(observation, F.expr("count(*) AS _rows"), *named).write
+    path = scratch_path(spark)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    table, measured = spark.read.schema(rows.schema).parquet(path), observation.get
+    _row_counts[table] = measured.pop("_rows")
+    return table, measured
+
+
+def known_count(rows: DataFrame) -> int | None:
+    """Return the number of rows of a materialized table, and None for any other DataFrame."""
+    return _row_counts.get(rows)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:

@@ -50,10 +50,6 @@ class Layout(NamedTuple):
     def value(self) -> Column:
         return F.expr(f"coalesce(CAST({self.expression} AS STRING), 'null')")
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """Name the partitions that the rows fall in."""
-        return [row[0] for row in rows.select(self.value()).distinct().collect()]
-
 
 class Store(Mapping[str, DataFrame]):
     """The latest version of a store, plus the changes made through this object.

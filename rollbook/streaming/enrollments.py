@@ -14,8 +14,7 @@ from rollbook.plans.academics.grades import counting_rows, grade_average, scored
 from rollbook.plans.maintenance.seat_status import SEAT_STATUS, build_seat_status, stage_refresh
 from rollbook.schema import PAIR
 from rollbook.session import side_by_side
-from rollbook.sources.merge import upsert, with_partitions
-from rollbook.sources.scratch import materialize
+from rollbook.sources.merge import Batch, merge_partitions, upsert
 from rollbook.sources.store import Layout, Store
 from rollbook.sources.tables import Folder, Tables
 from rollbook.streaming.runner import Trigger, start_stream
@@ -58,24 +57,21 @@ def start_student_gpa(
     """
 
     def update(store: Store, batch: DataFrame, _: int) -> None:
-        postings, buckets = with_partitions(counting_rows(batch), _BY_STUDENT)
-        rows = postings
+        new = Batch.written(counting_rows(batch), _BY_STUDENT)
+        rows = new.rows
         if _POSTINGS in store:
-            named = postings.select("student_id").distinct()
-            earlier = lookup(store.read(_POSTINGS, buckets), named, "student_id", "semi")
-            rows = counting_rows(earlier.unionByName(postings))
-        totals = scored_totals(
-            tables, lookup(rows, tables["course"], "course_id", "left"), ["student_id"]
-        )
+            named = rows.select("student_id").distinct()
+            earlier = lookup(new.read_touched(store, _POSTINGS), named, "student_id", "semi")
+            rows = counting_rows(earlier.unionByName(rows))
+        rows = lookup(rows, tables["course"], "course_id", "left")
+        totals = scored_totals(tables, rows, ["student_id"])
         gpa = grade_average(F.col("points"), F.col("scored_credits"))
-        averages = materialize(totals.withColumn("gpa", gpa).drop("points"))
-        side_by_side(
-            store.spark,
-            [
-                partial(store.append, _POSTINGS, postings, _BY_STUDENT),
-                partial(upsert, store, STUDENT_GPA, averages, _BY_STUDENT, buckets, ["student_id"]),
-            ],
-        )
+        averages = Batch.written(totals.withColumn("gpa", gpa).drop("points"), _BY_STUDENT)
+        writes = [
+            partial(store.append, _POSTINGS, new.rows, _BY_STUDENT),
+            partial(upsert, store, STUDENT_GPA, averages, "student_id"),
+        ]
+        side_by_side(store.spark, writes)
 
     return start_stream(enrollments, store_dir, STUDENT_GPA, update, trigger)
 
@@ -97,28 +93,20 @@ def start_waitlist_conversion(
     entries = waits.unionByName(seats, allowMissingColumns=True).dropna(subset=[*PAIR, "day"])
 
     def update(store: Store, batch: DataFrame, _: int) -> None:
-        new, buckets = with_partitions(batch, _BY_STUDENT)
-        old = store.read(_ENTRIES, buckets) if _ENTRIES in store else new.limit(0)
-        matches = materialize(
-            _matches(new, old.unionByName(new), within_days).unionByName(
-                _matches(old, new, within_days)
-            )
-        )
-        if CONVERSIONS not in store:
-            store.create(CONVERSIONS, matches.schema, _BY_STUDENT)
-        arrived = new.dropna(subset="waitlist_id").drop("day")
-        listed = store.read(CONVERSIONS, buckets).unionByName(arrived, allowMissingColumns=True)
-        unmatched = listed.where("enrollment_id IS NULL").join(
-            matches.select("waitlist_id").distinct(), "waitlist_id", "anti"
-        )
-        current = union_all([listed.where("enrollment_id IS NOT NULL"), matches, unmatched])
-        side_by_side(
-            store.spark,
-            [
-                partial(store.append, _ENTRIES, new, _BY_STUDENT),
-                partial(store.replace_partitions, CONVERSIONS, current, buckets),
-            ],
-        )
+        new = Batch.written(batch, _BY_STUDENT)
+        old = new.read_touched(store, _ENTRIES) if _ENTRIES in store else new.rows.limit(0)
+        old = new.narrow(old, "student_id")
+        found = [
+            _matches(new.rows, old.unionByName(new.rows), within_days),
+            _matches(old, new.rows, within_days),
+        ]
+        arrived = new.rows.dropna(subset="waitlist_id").drop("day")
+        additions = Batch.written(union_all(found).unionByName(arrived, True), _BY_STUDENT)
+        writes = [
+            partial(store.append, _ENTRIES, new.rows, _BY_STUDENT),
+            partial(merge_partitions, store, CONVERSIONS, additions, _without_stale_placeholders),
+        ]
+        side_by_side(store.spark, writes)
 
     return start_stream(entries, store_dir, CONVERSIONS, update, trigger)
 
@@ -129,3 +117,10 @@ def _matches(waiting: DataFrame, seated: DataFrame, within_days: int) -> DataFra
     period = (F.col("since"), F.col("since") + within_days + 1)
     matched = join_points_to_intervals(seats, waits, PAIR, F.col("day"), period, within_days + 1)
     return matched.selectExpr("waitlist_id", "enrollment_id", *PAIR, "day - since AS days_waited")
+
+
+def _without_stale_placeholders(stored: DataFrame, additions: DataFrame) -> DataFrame:
+    both, is_match = stored.unionByName(additions), F.isnotnull("enrollment_id")
+    matched = additions.where(is_match).select("waitlist_id").distinct()
+    unmatched = both.where(~is_match).join(matched, "waitlist_id", "anti")
+    return both.where(is_match).unionByName(unmatched)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.clock import micros_between
-from rollbook.operators.skew import flag_matches, narrow_to
+from rollbook.operators.skew import flag_matches
 from rollbook.schema import id_column
 from rollbook.session import side_by_side
-from rollbook.sources.merge import unseen_rows
+from rollbook.sources.merge import Batch, unseen_rows
 from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Layout, Store
 from rollbook.sources.tables import Folder, Tables
@@ -27,15 +27,15 @@ def start_request_stream(
     requests: DataFrame,
     store_dir: Folder,
     name: str,
-    update: Callable[[Store, DataFrame], None],
+    update: Callable[[Store, Batch], None],
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Run ``update`` on the requests of each micro-batch that this stream has not had before."""
     seen = f"{name}_seen"
 
     def without_copies(store: Store, batch: DataFrame, _: int) -> None:
-        fresh, _ = unseen_rows(store, seen, batch, "request_id", BY_REQUEST_DAY)
-        ids = fresh.select("request_id", "requested_at")
+        fresh = Batch.written(unseen_rows(store, seen, batch, "request_id"))
+        ids = fresh.rows.select("request_id", "requested_at")
         remember = partial(store.append, seen, ids, BY_REQUEST_DAY)
         side_by_side(store.spark, [remember, partial(update, store, fresh)])
 
@@ -47,7 +47,7 @@ def start_intake(
 ) -> StreamingQuery:
     """Store each request once: under its day if its ids are known, otherwise in the quarantine."""
 
-    def update(store: Store, fresh: DataFrame) -> None:
+    def update(store: Store, fresh: Batch) -> None:
         routed, accepted = materialize(_route(fresh, tables)), F.col("route") == "ACCEPTED"
         side_by_side(
             store.spark,
@@ -70,13 +70,13 @@ def intake_log(store: Store) -> DataFrame:
     )
 
 
-def _route(requests: DataFrame, tables: Tables) -> DataFrame:
-    rows = requests
+def _route(requests: Batch, tables: Tables) -> DataFrame:
+    rows = requests.rows
     for name in ("course", "student"):
         key = id_column(name)
-        rows = flag_matches(rows, narrow_to(requests, key)(tables[name]), [key], f"{name}_known")
+        rows = flag_matches(rows, requests.narrow(tables[name], key), [key], f"{name}_known")
     return rows.selectExpr(
-        *requests.columns,
+        *requests.rows.columns,
         """CASE WHEN student_id IS NULL OR course_id IS NULL THEN 'MISSING_ID'
                 WHEN NOT course_known THEN 'UNKNOWN_COURSE'
                 WHEN NOT student_known THEN 'UNKNOWN_STUDENT'

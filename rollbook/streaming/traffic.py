@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.clock import MINUTE_MICROS, floor_to, micros_between, to_micros
+from rollbook.operators import union_all
 from rollbook.operators.skew import lookup
 from rollbook.schema import PAIR
-from rollbook.sources.merge import merge_partitions, with_partitions
+from rollbook.sources.merge import Batch, merge_partitions
 from rollbook.sources.store import Layout, Store
 from rollbook.sources.tables import Folder, Tables
 from rollbook.streaming.intake import start_request_stream
@@ -36,21 +37,21 @@ def start_windows(
     A late request is added to the windows of the time at which it was made, however old they are.
     """
 
-    def total(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("window_start", "department_id").agg(
+    def total(*counts: DataFrame) -> DataFrame:
+        by_window = union_all(counts).groupBy("window_start", "department_id")
+        return by_window.agg(
             *(F.sum(name).alias(name) for name in ("on_time_requests", "late_requests"))
         )
 
-    def update(store: Store, fresh: DataFrame) -> None:
+    def update(store: Store, fresh: Batch) -> None:
         late = micros_between("requested_at", "received_at") > late_after_minutes * MINUTE_MICROS
-        ones = lookup(fresh, tables["course"], "course_id", "left").select(
+        ones = lookup(fresh.rows, tables["course"], "course_id", "left").select(
             F.window("requested_at", "1 hour", "30 minutes").start.alias("window_start"),
             "department_id",
             (~late).cast("int").alias("on_time_requests"),
             late.cast("int").alias("late_requests"),
         )
-        added, days = with_partitions(total(ones), _BY_WINDOW_DAY)
-        merge_partitions(store, WINDOWS, added, _BY_WINDOW_DAY, days, total)
+        merge_partitions(store, WINDOWS, Batch.written(total(ones), _BY_WINDOW_DAY), total)
 
     return start_request_stream(requests, store_dir, "windows", update, trigger)
 
@@ -64,8 +65,8 @@ def start_sessions(
     end, so those that ended more than a gap before a batch's earliest request are not even read.
     """
 
-    def update(store: Store, fresh: DataFrame) -> None:
-        pieces = fresh.dropna(subset="student_id").selectExpr(
+    def update(store: Store, fresh: Batch) -> None:
+        pieces = fresh.rows.dropna(subset="student_id").selectExpr(
             *PAIR, "requested_at AS session_start", "requested_at AS session_end", "1L AS requests"
         )
         if _SESSION_COURSES not in store:

@@ -54,10 +54,8 @@ def test_an_upsert_leaves_other_partitions_alone(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.replace("a", spark.range(30).selectExpr("id", "'old' AS state"), BY_TEN)
     before = store.folders("a")
-    rows, partitions = merge.with_partitions(
-        spark.range(29, 31).selectExpr("id", "'new' AS state"), BY_TEN
-    )
-    merge.upsert(store, "a", rows, BY_TEN, partitions, ["id"])
+    rows = spark.range(29, 31).selectExpr("id", "'new' AS state")
+    merge.upsert(store, "a", merge.Batch.written(rows, BY_TEN), "id")
     assert ids(store["a"]) == list(range(31)) and ids(store["a"].where("state = 'new'")) == [29, 30]
     assert [part for part in before if store.folders("a")[part] == before[part]] == ["0", "1"]
 
