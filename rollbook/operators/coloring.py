@@ -49,7 +49,8 @@ def greedy_colors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         uncolored = lookup(pending, fresh, "node", "anti")
         informed = lookup(uncolored, fresh.toDF("rival", "color"), "rival", "left")
         pending, remaining = materialize_counted(
-            informed.withColumn("rival_color", F.coalesce("rival_color", "color")).drop("color")
+            informed.withColumn("rival_color", F.coalesce("rival_color", "color")).drop("color"),
+            replacing=pending,
         )
     return union_all(colored)
 

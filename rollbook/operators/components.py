@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         moves.append(move)
         ends = lookup(lookup(edges, move.toDF("src", "a"), "src"), move.toDF("dst", "b"), "dst")
         contracted = ends.where("a <> b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
-        edges, remaining = materialize_counted(contracted.distinct())
+        edges, remaining = materialize_counted(contracted.distinct(), replacing=edges)
     labels = moves.pop()
     for earlier in reversed(moves):
         followed = lookup(earlier, labels.toDF("label", "later"), "label", "left")
@@ -124,6 +124,7 @@ def _lowest_hashes(edges: DataFrame, seed: int) -> DataFrame:
             .groupBy("down", "node")
             .agg(*(F.min(name).alias(name) for name in ("far", "mark", "old_mark"))),
             F.expr("mark < old_mark"),
+            replacing=state,
         )
     return state.groupBy("node").agg(
         F.expr("min(mark) FILTER (WHERE down) AS below"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import text_width
 from rollbook.operators.skew import flag_matches
 from rollbook.schema import Field, TableSpec, id_column
+from rollbook.sources.merge import Batch
 from rollbook.sources.tables import Tables
 
 DUPLICATE_KEY = "DUPLICATE_KEY"
@@ -68,11 +69,18 @@ def parent_keys(field: Field, parents: Tables) -> DataFrame:
     return parents[field.parent].select(F.col(id_column(field.parent)).alias(field.name))
 
 
-def flag_orphans(rows: DataFrame, spec: TableSpec, parents: Tables, name: str) -> DataFrame:
-    """Add a flag for rows in which a non-null foreign key has no parent."""
+def flag_orphans(
+    rows: DataFrame, spec: TableSpec, parents: Tables, name: str, batch: Batch | None = None
+) -> DataFrame:
+    """Add a flag for rows in which a non-null foreign key has no parent.
+
+    Give the rows as ``batch`` too if they may be far fewer than their parents.
+    """
     rows = rows.withColumn(name, F.lit(False))
     for field in spec.foreign_keys:
-        rows = flag_matches(rows, parent_keys(field, parents), [field.name], "_known")
+        keys = parent_keys(field, parents)
+        keys = batch.narrow(keys, field.name) if batch else keys
+        rows = flag_matches(rows, keys, [field.name], "_known")
         orphan = F.expr(f"{name} OR ({field.name} IS NOT NULL AND NOT _known)")
         rows = rows.withColumn(name, orphan).drop("_known")
     return rows

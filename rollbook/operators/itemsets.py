@@ -33,7 +33,8 @@ def frequent_itemsets(members: DataFrame, min_support: int) -> DataFrame:
         # A set of n + 1 items has n + 1 subsets of n items, and all of them must be frequent.
         if count <= len(levels):
             break
-        held = materialize(_grow(lookup(held, frequent, _ITEMSET, "semi"), large, min_support))
+        grown = _grow(lookup(held, frequent, _ITEMSET, "semi"), large, min_support)
+        held = materialize(grown, replacing=held)
     return union_all(levels).selectExpr("zone", "array_append(stem, item) AS items", "support")
 
 

@@ -29,6 +29,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
         paths, at_reach = materialize_counted(
             known.groupBy("src", "dst").agg(F.min("distance").alias("distance")),
             F.col("distance") == reach,
+            replacing=paths,
         )
     return paths
 
@@ -65,6 +66,7 @@ def longest_chains(edges: DataFrame) -> DataFrame:
             .groupBy("src", "dst")
             .agg(F.max("length").alias("length"), F.max("closed").alias("closed")),
             F.col("closed"),
+            replacing=links,
         )
     depth = F.expr("IF(count(dst) = 0, CAST(max(length) AS INT), NULL) AS depth")
     return links.groupBy(F.col("src").alias("node")).agg(depth)

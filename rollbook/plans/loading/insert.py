@@ -14,6 +14,7 @@ from rollbook.operators import conform, constraints
 from rollbook.operators.ordered import assign_ids
 from rollbook.operators.skew import flag_matches
 from rollbook.schema import TableSpec
+from rollbook.sources.merge import Batch
 from rollbook.sources.scratch import materialize, materialize_counted
 from rollbook.sources.store import Store
 from rollbook.sources.tables import SchemaError
@@ -87,7 +88,8 @@ def _inspect(store: Store, spec: TableSpec, rows: DataFrame, today: date) -> Dat
     typed = conform.coerce_types(
         rows.withColumn("_unfit", conform.conversion_failed(rows, spec)), spec
     )
-    flagged = constraints.flag_orphans(typed, spec, store, "_orphan")
+    batch = Batch.scanned(typed)
+    flagged = constraints.flag_orphans(typed, spec, store, "_orphan", batch)
     faults = [
         F.when(F.col("_unfit"), "BAD_TYPE"),
         constraints.first_broken(rules),
@@ -96,7 +98,7 @@ def _inspect(store: Store, spec: TableSpec, rows: DataFrame, today: date) -> Dat
     if not needs_ids:
         taken = constraints.repeated_keys(typed, spec).select(*spec.key)
         if spec.name in store:
-            taken = taken.unionByName(store[spec.name].select(*spec.key))
+            taken = taken.unionByName(batch.narrow(store[spec.name], spec.key[0]).select(*spec.key))
         flagged = flag_matches(flagged, taken, spec.key, "_taken")
         faults.append(F.when(F.col("_taken"), constraints.DUPLICATE_KEY))
     return flagged.select(*rows.columns, F.coalesce(*faults).alias("fault"))

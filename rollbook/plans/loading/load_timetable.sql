@@ -1,7 +1,6 @@
 SELECT DISTINCT course_id, schedule_id,
     CASE WHEN raw.day_of_week || raw.start_time || raw.end_time IS NULL THEN 'MISSING_VALUE'
-         WHEN NOT regexp_full_match(
-            lower(raw.day_of_week), '(mon|tues|wednes|thurs|fri|satur|sun)day *') THEN 'BAD_DAY'
+         WHEN lower(rtrim(raw.day_of_week, ' ')) NOT IN ({{weekday_names}}) THEN 'BAD_DAY'
          WHEN typed.start_time + typed.end_time IS NULL THEN 'BAD_TIME'
          WHEN course_id NOT IN (SELECT course_id FROM course) THEN 'UNKNOWN_COURSE'
          ELSE 'LOADED' END AS status,

@@ -15,7 +15,7 @@ from rollbook.operators import union_all
 from rollbook.schema import PASSWORD_BYTES, PEOPLE, id_column
 from rollbook.session import side_by_side
 from rollbook.sources.store import Store
-from rollbook.sources.tables import Folder, Source, open_tables, output_store
+from rollbook.sources.tables import Folder, Source, Tables, open_tables, output_store
 
 # Dummy keys. They protect nothing, and are accepted only for trials that write to scratch space.
 TRIAL_KEY = b"not-a-real-key-1"
@@ -120,3 +120,16 @@ def rotate_key(store: Store, old_key: bytes, new_key: bytes) -> DataFrame:
     with store.transaction():
         outcomes = side_by_side(store.spark, [partial(rotate, people) for people in PEOPLE])
     return union_all(outcomes)
+
+
+def verify_rotation(outcome: DataFrame, raw: Tables, old_key: bytes, new_key: bytes) -> DataFrame:
+    """Add to a rotation's outcome whether the new key recovers, and the old opens, each value."""
+    old, new = Cipher(outcome.sparkSession, old_key), Cipher(outcome.sparkSession, new_key)
+
+    def proof(people: str) -> DataFrame:
+        own = outcome.where(F.col("person_type") == people)
+        own = own.withColumnRenamed("person_id", id_column(people))
+        checked = flag_recovered(own, raw[people], people, new, "new_key_ok")
+        return as_person(checked, people, "status", "password", "new_key_ok")
+
+    return union_all(map(proof, PEOPLE)).withColumn("old_key_ok", old.opens("password"))

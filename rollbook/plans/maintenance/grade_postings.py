@@ -44,7 +44,7 @@ def _merge(store: Store, fresh: Batch) -> None:
     writes = [
         partial(merge_partitions, store, CURRENT_GRADES, replace(fresh, rows=postings), _combine),
         partial(store.append, QUARANTINE, fresh.rows.where(~complete)),
-        partial(store.append, _POSTED, ids, _BY_STUDENT),
+        partial(fresh.append_to, store, _POSTED, ids, _BY_STUDENT),
     ]
     side_by_side(store.spark, writes)
 

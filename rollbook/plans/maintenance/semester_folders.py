@@ -45,6 +45,19 @@ def folder_summary(store: Store) -> DataFrame:
     )
 
 
+def folder_changes(earlier: Store, later: Store) -> DataFrame:
+    """Add to the later summary how many rows each folder gained and whether it was rewritten."""
+    before, after = earlier.folders(BY_SEMESTER), later.folders(BY_SEMESTER)
+    rewritten = [folder for folder in after if after[folder] != before.get(folder)]
+    had = folder_summary(earlier).selectExpr("semester_id", "row_count AS had")
+    summary = folder_summary(later)
+    return lookup(summary, had, "semester_id", "left", match_nulls=True).select(
+        *summary.columns,
+        F.expr("row_count - coalesce(had, 0) AS added_rows"),
+        _LAYOUT.value().isin(rewritten).alias("rewritten"),
+    )
+
+
 def _changed_semesters(rows: DataFrame, stored: DataFrame) -> list[str]:
     whole = F.struct(*stored.columns)
     both = rows.select(_KEY, whole.alias("new")).join(

@@ -64,7 +64,7 @@ def stage_batch(
     table, without gaps, in the order of deciding. Without ``keep_refusals`` only the decisions
     that added a row are stored.
     """
-    layouts = [Layout.by_id_range(key) for key in PAIR]
+    layouts = [_BY_REQUEST_DAY, *map(Layout.by_id_range, PAIR)]
     if keep_refusals or DECISIONS in store:
         batch = Batch.written(unseen_rows(store, DECISIONS, requests, "request_id"), *layouts)
     else:
@@ -77,22 +77,39 @@ def stage_batch(
     if keep_refusals:
         refused = answer_requests(batch.rows, allocation).where(f"NOT {_ACCEPTED}")
         decisions = accepted.unionByName(refused, allowMissingColumns=True)
-    _append(store, accepted, decisions.withColumn("batch_id", F.lit(batch_id)))
+    _append(store, batch, accepted, decisions.withColumn("batch_id", F.lit(batch_id)))
 
 
 def arrange_for_small_batches(store: Store) -> None:
     """Rewrite the base tables by id range, once, so that a batch reads only its own ranges."""
     # A table linked from raw extracts still has plain passwords, which must not be copied.
     rewrites = [
-        partial(store.replace, name, store[name].drop("password_text"), Layout.by_id_range(key))
+        partial(store.replace, name, store[name], Layout.by_id_range(key))
         for name, key in BASE_TABLES.items()
         if store.layout(name) != Layout.by_id_range(key)
+        and "password_text" not in store.schema(name).names
     ]
     if rewrites:
         with store.transaction():
             side_by_side(store.spark, rewrites)
 
 
+def register_and_report(
+    spark: SparkSession,
+    source: Source,
+    output_dir: Folder | None = None,
+    batch_id: str = "initial",
+    requests: DataFrame | None = None,
+    as_of: datetime = REPORT_TIME,
+) -> DataFrame:
+    """Commit a batch once, by default the source's requests, and report the seats afterwards."""
+    tables = open_tables(spark, source)
+    store = working_store(spark, tables, output_dir, [*BASE_TABLES, "semester"])
+    requests = tables[REQUESTS.name] if requests is None else requests
+    apply_batch(store, requests, batch_id, keep_refusals=False)
+    return seats_and_waitlists(spark, store, as_of)
+
+
 def register_enrollments(
     spark: SparkSession, source: Source, output_dir: Folder | None = None, batch_id: str = "initial"
 ) -> DataFrame:
@@ -147,7 +164,7 @@ def _with_row_ids(store: Store, accepted: DataFrame, seated: int, terms: Terms)
     return numbered.selectExpr(*decision, f"position + {offset} AS new_row_id")
 
 
-def _append(store: Store, accepted: DataFrame, decisions: DataFrame) -> None:
+def _append(store: Store, batch: Batch, accepted: DataFrame, decisions: DataFrame) -> None:
     enrollments = accepted.where("outcome = 'ENROLLED'").selectExpr(
         "new_row_id AS enrollment_id",
         *PAIR,
@@ -162,7 +179,7 @@ def _append(store: Store, accepted: DataFrame, decisions: DataFrame) -> None:
         [
             partial(store.append, "enrollment", enrollments),
             partial(store.append, "waitlist", waiting),
-            partial(store.append, DECISIONS, decisions, _BY_REQUEST_DAY),
+            partial(batch.append_to, store, DECISIONS, decisions, _BY_REQUEST_DAY),
         ],
     )
 

@@ -61,7 +61,7 @@ def repair_timetable(
             proposals, found = materialize_counted(_best_moves(troubled, meetings, slots, min_gain))
         if not found:
             break
-        meetings = materialize(_apply(meetings, _compatible(proposals, shared)))
+        meetings = materialize(_apply(meetings, _compatible(proposals, shared)), replacing=meetings)
 
     elsewhere = _students_elsewhere(meetings, shared)
     if overloaded is not None:

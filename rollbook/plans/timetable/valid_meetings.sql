@@ -1,4 +1,4 @@
 SELECT * REPLACE (upper(day_of_week[1]) || lower(rtrim(day_of_week[2:], ' ')) AS day_of_week)
 FROM ({{course_meetings}}) m
-WHERE regexp_full_match(lower(m.day_of_week), '(mon|tues|wednes|thurs|fri|satur|sun)day *')
+WHERE lower(rtrim(m.day_of_week, ' ')) IN ({{weekday_names}})
     AND start_time < end_time AND semester_id IS NOT NULL

@@ -26,7 +26,7 @@ SELECT d.*,
         WHEN 'grade_point'
             THEN cell IS NULL OR round(try_cast(cell AS DECIMAL(9, 3)), 2) NOT BETWEEN 0 AND 4
         WHEN 'day_of_week'
-            THEN NOT regexp_full_match(lower(cell), '(mon|tues|wednes|thurs|fri|satur|sun)day *')
+            THEN lower(rtrim(cell, ' ')) NOT IN ({{weekday_names}})
     END AS fails_check
 FROM declared d
 LEFT JOIN (SELECT DISTINCT table_name AS known_in, row_id::VARCHAR AS known_id FROM cells)

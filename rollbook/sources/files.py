@@ -62,20 +62,16 @@ class SharedPath:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}")
 
-    def make_temporary_folder(self) -> "TemporaryFolder":
-        """Make a new, uniquely named folder inside this one."""
-        return TemporaryFolder(self._spark, self)
-
 
 class TemporaryFolder(SharedPath):
-    """A folder that this run made itself, and therefore the only kind that can be removed."""
+    """A folder under a new random name. Only this run can have filled it, so it may be removed."""
 
-    def __init__(self, spark: SparkSession, parent: SharedPath) -> None:
-        super().__init__(spark, f"{parent}/rollbook-{uuid4().hex}")
-        self.make_folder()
+    def __init__(self, parent: SharedPath) -> None:
+        super().__init__(parent._spark, f"{parent}/rollbook-{uuid4().hex}")
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        self.make_folder()
         self._system.deleteOnExit(self._path)

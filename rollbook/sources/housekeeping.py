@@ -18,7 +18,8 @@ def compact(store: Store, name: str, max_folders: int = 1) -> int:
                 by_size.pop()
             small += [path for _, path in by_size]
     if small:
-        store.replace_folders(name, store.read_folders(name, small), small)
+        store.unlist(name, small)
+        store.append(name, store.read_folders(name, small))
     return len(small)
 
 

@@ -11,6 +11,7 @@ from rollbook.sources.scratch import materialize_measured
 from rollbook.sources.store import Layout, Store
 
 MAX_BROADCAST_IDS = 2_000_000
+_FEW_PARTITIONS = 32
 
 
 @dataclass(frozen=True)
@@ -41,12 +42,16 @@ class Batch:
         """
         if self.count > MAX_BROADCAST_IDS:
             return table
-        return table.join(F.broadcast(self.rows.select(key).distinct()), key, "semi")
+        return table.join(F.broadcast(self.rows.select(key).dropna().distinct()), key, "semi")
 
     def read_touched(self, store: Store, name: str) -> DataFrame:
         """Read the batch's partitions of a table, or all of it if it is laid out in another way."""
         return store.read(name, self.partitions.get(store.layout(name)))
 
+    def append_to(self, store: Store, name: str, rows: DataFrame, layout: Layout) -> None:
+        """Append rows that were made from the batch, and so fall in its partitions."""
+        store.append(name, rows, layout, gather=len(self.partitions[layout]) > _FEW_PARTITIONS)
+
     @classmethod
     def _from(cls, rows: DataFrame, layouts: Sequence[Layout], measured: dict[str, Any]) -> "Batch":
         partitions = {layout: sorted(measured[f"in_{n}"]) for n, layout in enumerate(layouts)}
@@ -77,8 +82,9 @@ def merge_partitions(
     """
     if name not in store:
         store.create(name, batch.rows.schema, next(iter(batch.partitions)))
-    touched = batch.partitions[store.layout(name)]
-    store.replace_partitions(name, combine(store.read(name, touched), batch.rows), touched)
+    layout, merged = store.layout(name), combine(batch.read_touched(store, name), batch.rows)
+    store.unlist(name, store.paths(name, batch.partitions[layout]))
+    batch.append_to(store, name, merged, layout)
 
 
 def upsert(store: Store, name: str, batch: Batch, key: str) -> None:

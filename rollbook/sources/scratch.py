@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
-from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,7 +18,7 @@ from rollbook.sources.files import SharedPath, TemporaryFolder
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
-_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_written: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, int]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> SharedPath:
@@ -36,13 +35,13 @@ def shared_folder(spark: SparkSession) -> SharedPath:
 
 def scratch_path(spark: SparkSession) -> str:
     """Return an unused path. What is written there is removed when the application ends."""
-    return f"{_block_folder.get() or _application_folder(spark)}/{uuid4().hex}"
+    return str(_new_folder(spark))
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made in the block when it ends, as a long-running job must."""
-    folder = shared_folder(spark).make_temporary_folder()
+    folder = TemporaryFolder(shared_folder(spark))
     outer = _block_folder.set(folder)
     try:
         yield
@@ -51,15 +50,23 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, and return them as read back from scratch space."""
-    return materialize_measured(rows)[0]
+def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    """Compute the rows once, and return them as read back from scratch space.
 
+    A loop passes its previous table as ``replacing``, which is then removed if it was materialized.
+    """
+    return materialize_counted(rows, replacing=replacing)[0]
 
-def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+
+def materialize_counted(
+    rows: DataFrame, where: Column | None = None, replacing: DataFrame | None = None
+) -> tuple[DataFrame, int]:
     """Materialize the rows, and count them all or those that meet a condition."""
-    count = F.count("*") if where is None else F.count_if(where)
+    count = F.expr("count(*)") if where is None else F.count_if(where)
     table, measured = materialize_measured(rows, count=count)
+    if replacing in _written:
+        folder, _ = _written.pop(replacing)
+        folder.remove()
     return table, measured["count"]
 
 
@@ -68,22 +75,27 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     spark, observation = rows.sparkSession, Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     writer = rows.observe(observation, F.expr("count(*) AS _rows"), *named).write
-    path = scratch_path(spark)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    table, measured = spark.read.schema(rows.schema).parquet(path), observation.get
-    _row_counts[table] = measured.pop("_rows")
+    folder = _new_folder(spark)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(folder))
+    table, measured = spark.read.schema(rows.schema).parquet(str(folder)), observation.get
+    _written[table] = (folder, measured.pop("_rows"))
     return table, measured
 
 
 def known_count(rows: DataFrame) -> int | None:
     """Return the number of rows of a materialized table, and None for any other DataFrame."""
-    return _row_counts.get(rows)
+    _, count = _written.get(rows, (None, None))
+    return count
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(_block_folder.get() or _application_folder(spark))
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        folder = shared_folder(spark).make_temporary_folder()
+        folder = TemporaryFolder(shared_folder(spark))
         folder.remove_at_exit()
         _application_folders[application] = folder
     return _application_folders[application]

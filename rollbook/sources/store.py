@@ -4,10 +4,11 @@ Every write goes to a new folder, and a small JSON file per version lists the fo
 each table. Publishing that file is the commit, so readers see all of a change or none of it, and
 whatever a stopped job left behind is never read. Nothing is overwritten or deleted.
 
-A store takes one writer at a time.
+A store takes one writer at a time. Its versions run from 1 without gaps and must all be kept.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
@@ -21,9 +22,10 @@ from pyspark.sql.types import StructType
 from rollbook.sources.files import SharedPath
 from rollbook.sources.scratch import short_lived_scratch
 
-_VERSIONS = "_versions"
 _WHOLE_TABLE = ""
-_WRITERS_PER_PARTITION = 16
+
+# Lets several tasks write a partition that is too small for Spark to split by itself.
+_SALTS = 16
 
 Selection = tuple[str, list[str]]
 
@@ -61,14 +63,12 @@ class Store(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, root: object) -> None:
         self.spark = spark
         self.root = SharedPath(spark, root)
-        self.version = 0
+        self.version = self._latest_version()
         self._tables: dict[str, dict] = {}
         self._applied: dict[str, int] = {}
-        versions = [name for name in (self.root / _VERSIONS).names() if name.endswith(".json")]
-        if versions:
-            latest = json.loads((self.root / f"{_VERSIONS}/{versions[-1]}").read_text())
-            self.version = latest["version"]
-            self._tables, self._applied = latest["tables"], latest["applied"]
+        if self.version:
+            listing = json.loads(self._listing(self.version).read_text())
+            self._tables, self._applied = listing["tables"], listing["applied"]
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
@@ -132,16 +132,22 @@ class Store(Mapping[str, DataFrame]):
         for path in paths:
             self._add(name, {_WHOLE_TABLE: str(SharedPath(self.spark, path))})
 
-    def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Add rows, matching columns by name. A missing table is created with ``layout``."""
+    def append(
+        self, name: str, rows: DataFrame, layout: Layout | None = None, gather: bool = True
+    ) -> None:
+        """Add rows, matching columns by name. A missing table is created with ``layout``.
+
+        Rows are first gathered by partition, so that not every task writes a small file to every
+        folder. Turn ``gather`` off to save that shuffle if they fall in few partitions.
+        """
         if name not in self:
             self.create(name, rows.schema, layout)
         rows, layout = rows.selectExpr(*_casts(self.schema(name))), self.layout(name)
         if layout:
-            # A partition is written by a few tasks if it is small and by many if it is large.
-            writer = F.pmod(F.xxhash64(rows.columns[0]), F.lit(_WRITERS_PER_PARTITION))
-            labelled = rows.withColumns({layout.label: layout.value(), "_writer": writer})
-            rows = labelled.hint("rebalance", layout.label, "_writer").drop("_writer")
+            rows = rows.withColumn(layout.label, layout.value())
+        if layout and gather:
+            salted = rows.selectExpr("*", f"pmod(xxhash64({rows.columns[0]}), {_SALTS}) AS _salt")
+            rows = salted.hint("rebalance", layout.label, "_salt").drop("_salt")
         self._add(name, self._write(name, rows, layout and layout.label))
 
     def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
@@ -151,17 +157,17 @@ class Store(Mapping[str, DataFrame]):
 
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Put the rows in place of some partitions, leaving the files of the others alone."""
-        self.replace_folders(name, rows, self.paths(name, partitions))
+        self.unlist(name, self.paths(name, partitions))
+        self.append(name, rows)
 
-    def replace_folders(self, name: str, rows: DataFrame, paths: Iterable[str]) -> None:
-        """Put the rows in place of those in some of a table's folders."""
-        table, replaced = self._table(name), set(map(self._listed_as, paths))
+    def unlist(self, name: str, paths: Iterable[str]) -> None:
+        """Take some folders out of a table. Their files stay on disk."""
+        table, dropped = self._table(name), set(map(self._listed_as, paths))
         table["folders"] = {
             partition: kept
             for partition, listed in table["folders"].items()
-            if (kept := [path for path in listed if path not in replaced])
+            if (kept := [path for path in listed if path not in dropped])
         }
-        self.append(name, rows)
 
     def replace_apart(
         self, rows: DataFrame, condition: Column, if_true: Selection, if_false: Selection
@@ -194,10 +200,9 @@ class Store(Mapping[str, DataFrame]):
     def commit(self, batch_id: str | None = None, sequence: int = 0) -> None:
         """Publish all changes. Raises ``FileExistsError`` if another writer came first."""
         applied = self._applied if batch_id is None else {**self._applied, batch_id: sequence}
-        version = self.version + 1
-        listing = json.dumps({"version": version, "applied": applied, "tables": self._tables})
-        (self.root / f"{_VERSIONS}/{version:012d}.json").publish_text(listing)
-        self.version, self._applied = version, applied
+        listing = json.dumps({"applied": applied, "tables": self._tables})
+        self._listing(self.version + 1).publish_text(listing)
+        self.version, self._applied = self.version + 1, applied
 
     @contextmanager
     def transaction(self, batch_id: str | None = None, sequence: int = 0) -> Iterator[None]:
@@ -214,6 +219,16 @@ class Store(Mapping[str, DataFrame]):
             self._tables, self._applied = before
             raise
 
+    def _listing(self, version: int) -> SharedPath:
+        return self.root / f"_versions/{version:012d}.json"
+
+    def _latest_version(self) -> int:
+        """Search by halving, because a stream soon leaves too many versions to list."""
+        beyond = 1
+        while self._listing(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda n: not self._listing(n).exists())
+
     def _table(self, name: str) -> dict:
         if name not in self._tables:
             raise KeyError(f"The store at {self.root} has no table {name}")
@@ -241,7 +256,5 @@ class Store(Mapping[str, DataFrame]):
 
 
 def _casts(schema: StructType, value: str | None = None) -> list[str]:
-    return [
-        f"CAST({value or field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-        for field in schema
-    ]
+    types = {f"`{field.name}`": field.dataType.simpleString() for field in schema}
+    return [f"CAST({value or name} AS {kind}) AS {name}" for name, kind in types.items()]

@@ -119,6 +119,7 @@ def working_store(
     """Open the store that a job changes, taking from ``source`` the named tables that it lacks.
 
     Tables that are already on disk are linked, not copied, so their files must stay in place.
+    Others are copied, without plain passwords.
     """
     store, tables = output_store(spark, output_dir), open_tables(spark, source)
     lacking = [name for name in names if name not in store]
@@ -128,7 +129,7 @@ def working_store(
         elif isinstance(tables, Store):
             store.link(name, tables.schema(name), tables.paths(name))
         else:
-            store.replace(name, tables[name])
+            store.replace(name, tables[name].drop("password_text"))
     if lacking:
         store.commit()
     return store

@@ -68,7 +68,7 @@ def start_student_gpa(
         gpa = grade_average(F.col("points"), F.col("scored_credits"))
         averages = Batch.written(totals.withColumn("gpa", gpa).drop("points"), _BY_STUDENT)
         writes = [
-            partial(store.append, _POSTINGS, new.rows, _BY_STUDENT),
+            partial(new.append_to, store, _POSTINGS, new.rows, _BY_STUDENT),
             partial(upsert, store, STUDENT_GPA, averages, "student_id"),
         ]
         side_by_side(store.spark, writes)
@@ -103,7 +103,7 @@ def start_waitlist_conversion(
         arrived = new.rows.dropna(subset="waitlist_id").drop("day")
         additions = Batch.written(union_all(found).unionByName(arrived, True), _BY_STUDENT)
         writes = [
-            partial(store.append, _ENTRIES, new.rows, _BY_STUDENT),
+            partial(new.append_to, store, _ENTRIES, new.rows, _BY_STUDENT),
             partial(merge_partitions, store, CONVERSIONS, additions, _without_stale_placeholders),
         ]
         side_by_side(store.spark, writes)

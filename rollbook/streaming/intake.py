@@ -34,9 +34,9 @@ def start_request_stream(
     seen = f"{name}_seen"
 
     def without_copies(store: Store, batch: DataFrame, _: int) -> None:
-        fresh = Batch.written(unseen_rows(store, seen, batch, "request_id"))
+        fresh = Batch.written(unseen_rows(store, seen, batch, "request_id"), BY_REQUEST_DAY)
         ids = fresh.rows.select("request_id", "requested_at")
-        remember = partial(store.append, seen, ids, BY_REQUEST_DAY)
+        remember = partial(fresh.append_to, store, seen, ids, BY_REQUEST_DAY)
         side_by_side(store.spark, [remember, partial(update, store, fresh)])
 
     return start_stream(requests, store_dir, name, without_copies, trigger)
@@ -52,7 +52,7 @@ def start_intake(
         side_by_side(
             store.spark,
             [
-                partial(store.append, LANDED, routed.where(accepted), BY_REQUEST_DAY),
+                partial(fresh.append_to, store, LANDED, routed.where(accepted), BY_REQUEST_DAY),
                 partial(store.append, QUARANTINE, routed.where(~accepted)),
             ],
         )

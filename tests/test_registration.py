@@ -113,10 +113,10 @@ def test_a_failed_write_shows_nothing_and_can_be_retried(spark, tmp_path, monkey
     requests = frame(spark, "registration_request", [request(n, n, 1) for n in range(1, 8)])
     append = store.append
 
-    def fail_on_waitlist(name, *args):
+    def fail_on_waitlist(name, *args, **options):
         if name == "waitlist":
             raise OSError("disk full")
-        append(name, *args)
+        append(name, *args, **options)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(store, "append", fail_on_waitlist)

@@ -33,6 +33,13 @@ def test_changes_are_seen_together_and_only_after_the_commit(spark, tmp_path):
     assert ids(earlier) == [0, 1]
 
 
+def test_the_latest_of_many_versions_is_opened(spark, tmp_path):
+    for version in range(10):
+        store = Store(spark, tmp_path)
+        assert store.version == version
+        store.commit()
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.commit("mine")
@@ -98,6 +105,16 @@ def test_scratch_lies_in_the_shared_folder_and_a_block_removes_only_its_own(spar
     assert kept.exists() and not removed.exists()
 
 
+def test_a_loop_removes_its_own_last_table_but_never_its_input(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    first = scratch.materialize(given, replacing=given)
+    first_file = Path(urlparse(first.inputFiles()[0]).path)
+    second = scratch.materialize(first, replacing=first)
+    assert ids(given) == ids(second) == [0, 1, 2] and not first_file.exists()
+    assert (scratch.known_count(given), scratch.known_count(second)) == (None, 3)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
