@@ -1,16 +1,30 @@
-"""Finding jobs by name."""
+"""Finding jobs by name, and reading their settings from text."""
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from ast import literal_eval
+from collections.abc import Callable, Iterable
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
 from rollbook import plans
 
+Job = Callable[..., DataFrame]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+# How text becomes a value, for each type of parameter that counts as a setting.
+_READERS: dict[object, Callable[[str], object]] = {
+    int: int,
+    float: float,
+    str: str,
+    date: date.fromisoformat,
+    int | None: literal_eval,
+    tuple[int, int] | None: literal_eval,
+}
+
+
+def jobs() -> dict[str, Job]:
     """Return the functions in ``rollbook.plans`` that turn ``(spark, source)`` into a DataFrame."""
     found = {
         name: function
@@ -20,6 +34,31 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def takes(job: Job, parameter: str) -> bool:
+    """Tell whether a job has a parameter of that name."""
+    return parameter in inspect.signature(job).parameters
+
+
+def settings_of(job: Job) -> dict[str, inspect.Parameter]:
+    """Return the parameters of a job that can be given as text."""
+    parameters = inspect.signature(job).parameters
+    return {name: value for name, value in parameters.items() if value.annotation in _READERS}
+
+
+def read_settings(job: Job, assignments: Iterable[str]) -> dict[str, object]:
+    """Turn texts like ``min_gain=5`` into a job's arguments, or raise ``ValueError``."""
+    known, values = settings_of(job), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in known:
+            raise ValueError(f"{job.__name__} has no setting {name}")
+        try:
+            values[name] = _READERS[known[name].annotation](text)
+        except (ValueError, SyntaxError) as error:
+            raise ValueError(f"{text!r} is no value for {name}") from error
+    return values
+
+
 def _is_job(value: object) -> bool:
     if not inspect.isfunction(value) or value.__name__.startswith("_"):
         return False

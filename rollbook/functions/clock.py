@@ -18,13 +18,12 @@ _CLOCK_TIME = r"\A([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
 
 def weekday(text: ColumnOrName) -> Column:
     """Return the day as in ``Monday``, ignoring case and trailing spaces; null if it is none."""
-    names = ", ".join(f"'{day.lower()}', '{day}'" for day in WEEKDAYS)
-    return F.expr(f"map({names})")[F.lower(F.rtrim(text))]
+    return F.coalesce(*(F.when(_spells(text, day), day) for day in WEEKDAYS))
 
 
 def is_weekday(text: ColumnOrName) -> Column:
     """Tell whether the text is a full English weekday name; null for null."""
-    return F.lower(F.rtrim(text)).isin([day.lower() for day in WEEKDAYS])
+    return _spells(text, *WEEKDAYS)
 
 
 def is_clock_time(text: ColumnOrName) -> Column:
@@ -83,5 +82,9 @@ def floor_to(value: ColumnOrName, step: int) -> Column:
     return value - F.pmod(value, F.lit(step))
 
 
+def _spells(text: ColumnOrName, *words: str) -> Column:
+    return F.rlike(text, F.lit(rf"(?i)\A({'|'.join(words)}) *\z"))
+
+
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -20,6 +20,9 @@ from rollbook.sources.scratch import materialize
 _SLICE = "_slice"
 _CARRIED = "_carried"
 
+# The largest limit per group that Spark applies before a shuffle.
+_EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 # monotonically_increasing_id keeps the partition above this many bits and the row number below.
 _ROW_BITS = 33
 
@@ -111,12 +114,16 @@ def next_id(rows: DataFrame, name: str) -> int:
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, name: str
 ) -> DataFrame:
-    """Keep the first few rows of each group, with their 1-based position.
+    """Keep the first ``count`` rows of each group, with their 1-based position.
 
-    Spark applies so small a limit before the shuffle too, so a hot group is never gathered.
+    Spark applies a small limit before the shuffle too, so a hot group is never gathered. For a
+    limit that is too large for that, hot groups are sliced as in ``positions``.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(name, position).where(F.col(name) <= count)
+    if count <= int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING)):
+        placed = rows.withColumn(name, F.row_number().over(_rows_until(0, keys, order)))
+    else:
+        placed = positions(materialize(rows), keys, order, name)
+    return placed.where(f"{name} <= {count}")
 
 
 def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

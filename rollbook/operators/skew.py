@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.sources.scratch import known_count, materialize
+from rollbook.sources.tables import summary_table
 
 GROUP_LIMIT_SETTING = "spark.rollbook.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 500_000
 
 GROUP_ROWS = "_group_rows"
 
+# Up to this many hot keys are kept in the plan. More are written to a table.
+MAX_INLINE_KEYS = 1000
+
 
 def group_limit(spark: SparkSession) -> int:
     """Return how many rows of one group a single task may be given."""
@@ -70,7 +74,10 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame |
         return None
     sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
     hot = sizes.where(f"{GROUP_ROWS} > {limit}")
-    return None if hot.isEmpty() else materialize(hot)
+    found = hot.take(MAX_INLINE_KEYS + 1)
+    if len(found) > MAX_INLINE_KEYS:
+        return materialize(hot)
+    return summary_table(rows.sparkSession, found, hot.schema.toDDL()) if found else None
 
 
 def split_groups(

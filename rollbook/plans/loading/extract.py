@@ -4,6 +4,7 @@ The quarantine of table ``t`` is ``t_quarantine``. It holds each refused row's `
 ``record``, the row as it arrived but without any password.
 """
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -20,10 +21,14 @@ from rollbook.sources.scratch import materialize_counted
 from rollbook.sources.store import Store
 from rollbook.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 LOADED = "LOADED"
 
 
 class LoadCounts(NamedTuple):
+    """What became of an extract's rows. Those neither dropped nor refused were stored."""
+
     rows_read: int
     copies_dropped: int
     rows_refused: int
@@ -39,23 +44,38 @@ def refused_rows(tables: Tables, name: str) -> DataFrame:
     return tables[quarantine_of(name)].select("status", "record.*")
 
 
-def load_extract(
-    store: Store, name: str, raw: DataFrame, parents: Tables, cipher: Cipher | None = None
-) -> LoadCounts:
-    """Replace a table and its quarantine from an extract, without committing.
+def inspect_extract(name: str, raw: DataFrame, cipher: Cipher | None = None) -> DataFrame:
+    """Do the part of a load that needs no other table. People need a ``cipher``.
+
+    Each distinct row comes once, with its number of ``copies``, its password encrypted, and as
+    ``status`` the first rule that it breaks by itself, or null.
+    """
+    spec = EXTRACTS[name]
+    status = constraints.first_broken(constraints.row_rules(spec))
+    rows = raw.select(*spec.columns, status.alias("status"))
+    if name in PEOPLE:
+        if cipher is None:
+            raise ValueError(f"Loading {name} needs a key for its passwords")
+        rows = rows.withColumn("_fingerprint", cipher.fingerprint("password_text"))
+        rows = encrypt_columns(rows, {"password_text": "password"}, cipher)
+    return _drop_copies(rows, spec)
+
+
+def store_extract(store: Store, name: str, inspected: DataFrame, parents: Tables) -> LoadCounts:
+    """Replace a table and its quarantine from an inspected extract, without committing.
 
-    Copies count once. Foreign keys are looked up in ``parents``. People need a ``cipher``.
+    Foreign keys are looked up in ``parents``.
     """
     spec = EXTRACTS[name]
     stored = STORED["schedule" if name == "course_schedule" else name]
     columns = list(dict.fromkeys([*spec.key, *stored.columns, *stored.derived]))
+    status = F.expr(f"coalesce(status, IF(_orphan, '{spec.orphan_status}', '{LOADED}'))")
     refused = F.col("status") != LOADED
     record = F.struct(*(column for column in spec.columns if column != "password_text"))
 
-    rows = _inspect(raw.select(*spec.columns), spec, parents, cipher)
-    rows = add_derived_columns(
-        coerce_types(rows.withColumn("record", F.when(refused, record)), stored), stored
-    )
+    rows = constraints.flag_orphans(inspected, spec, parents, "_orphan")
+    rows = rows.withColumn("status", status).withColumn("record", F.when(refused, record))
+    rows = add_derived_columns(coerce_types(rows, stored), stored)
     counts = Observation()
     rows = rows.observe(
         counts,
@@ -68,21 +88,10 @@ def load_extract(
     )
     if name == "course_schedule":
         _store_slots_apart(store)
+    log.info("Loaded %s: %s", name, counts.get)
     return LoadCounts(**counts.get)
 
 
-def _inspect(raw: DataFrame, spec: TableSpec, parents: Tables, cipher: Cipher | None) -> DataFrame:
-    rows = raw.withColumn("status", constraints.first_broken(constraints.row_rules(spec)))
-    if spec.name in PEOPLE:
-        if cipher is None:
-            raise ValueError(f"Loading {spec.name} needs a key for its passwords")
-        rows = rows.withColumn("_fingerprint", cipher.fingerprint("password_text"))
-        rows = encrypt_columns(rows, {"password_text": "password"}, cipher)
-    rows = constraints.flag_orphans(_drop_copies(rows, spec), spec, parents, "_orphan")
-    otherwise = F.when(F.col("_orphan"), spec.orphan_status).otherwise(LOADED)
-    return rows.withColumn("status", F.coalesce("status", otherwise))
-
-
 def _drop_copies(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Merge equal rows, counting them in ``copies``, and refuse unequal rows that share a key.
 

@@ -109,8 +109,7 @@ def _needs_ids(spec: TableSpec, rows: DataFrame) -> bool:
 
 
 def _with_new_ids(store: Store, spec: TableSpec, rows: DataFrame, order: list[str]) -> DataFrame:
-    highest = store.highest(spec.name, spec.key[0]) if spec.name in store else None
-    return assign_ids(rows, spec.key[0], order, (highest or 0) + 1)
+    return assign_ids(rows, spec.key[0], order, store.next_id(spec.name, spec.key[0]))
 
 
 def _append(store: Store, spec: TableSpec, rows: DataFrame) -> None:

@@ -5,7 +5,6 @@ password reaches a table, a scratch folder or a shuffle file.
 """
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.crypto import Cipher
 from rollbook.operators import union_all
 from rollbook.schema import PASSWORD_BYTES, PEOPLE, id_column
-from rollbook.session import side_by_side
+from rollbook.session import for_each
 from rollbook.sources.store import Store
 from rollbook.sources.tables import Folder, Source, Tables, open_tables, output_store
 
@@ -67,10 +66,8 @@ def encrypt_passwords(
     """Store all people with encrypted passwords, and prove that only the key reads them back."""
     tables, store = open_tables(spark, source), output_store(spark, output_dir)
     cipher, stranger = cipher_for(spark, key, output_dir), Cipher(spark, wrong_key)
-    side_by_side(
-        spark, [partial(store_encrypted, store, name, tables[name], cipher) for name in PEOPLE]
-    )
-    store.commit()
+    with store.transaction():
+        for_each(spark, PEOPLE, lambda name: store_encrypted(store, name, tables[name], cipher))
 
     def proof(people: str) -> DataFrame:
         checked = flag_recovered(store[people], tables[people], people, cipher, "round_trip_ok")
@@ -118,8 +115,8 @@ def rotate_key(store: Store, old_key: bytes, new_key: bytes) -> DataFrame:
         return outcome
 
     with store.transaction():
-        outcomes = side_by_side(store.spark, [partial(rotate, people) for people in PEOPLE])
-    return union_all(outcomes)
+        outcomes = for_each(store.spark, PEOPLE, rotate)
+    return union_all(outcomes.values())
 
 
 def verify_rotation(outcome: DataFrame, raw: Tables, old_key: bytes, new_key: bytes) -> DataFrame:

@@ -1,6 +1,6 @@
 """Loading a store from raw extracts: the whole data set, or people, courses or timetable alone."""
 
-from functools import partial
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,10 @@ from rollbook.functions.crypto import Cipher
 from rollbook.operators import union_all
 from rollbook.operators.conform import add_derived_columns, coerce_types
 from rollbook.operators.skew import lookup
-from rollbook.plans.loading.extract import LOADED, load_extract, refused_rows
+from rollbook.plans.loading.extract import LOADED, inspect_extract, refused_rows, store_extract
 from rollbook.plans.loading.passwords import as_person, cipher_for, flag_recovered
 from rollbook.schema import EXTRACTS, PEOPLE, STORED, id_column, parents_first
-from rollbook.session import side_by_side
+from rollbook.session import for_each
 from rollbook.sources.store import Store
 from rollbook.sources.tables import (
     Folder,
@@ -49,15 +49,15 @@ def build_store(
     tables, cipher = open_tables(spark, source), cipher_for(spark, key, output_dir)
     require_tables(spark, tables, EXTRACTS)
     store = output_store(spark, output_dir)
-
-    def load(name: str) -> tuple:
-        return (name, *load_extract(store, name, tables[name], store, cipher), store[name].count())
-
-    report = []
     with store.transaction():
         store.start_over()
+        inspected, counts = _inspect_all(spark, tables, EXTRACTS, cipher), {}
         for names in parents_first(EXTRACTS):
-            report += side_by_side(spark, [partial(load, name) for name in names])
+            counts |= for_each(
+                spark, names, lambda name: store_extract(store, name, inspected[name], store)
+            )
+        read_back = for_each(spark, counts, lambda name: store[name].count())
+        report = [(name, *counts[name], read_back[name]) for name in counts]
         store.replace(LOAD_REPORT, summary_table(spark, report, _REPORT_COLUMNS))
     return store
 
@@ -139,7 +139,13 @@ def _load_some(
     """Load and commit some extracts, checking their foreign keys against the raw parents."""
     require_tables(spark, tables, names)
     store = output_store(spark, output_dir)
-    loads = [partial(load_extract, store, name, tables[name], tables, cipher) for name in names]
     with store.transaction():
-        side_by_side(spark, loads)
+        inspected = _inspect_all(spark, tables, names, cipher)
+        for_each(spark, names, lambda name: store_extract(store, name, inspected[name], tables))
     return store
+
+
+def _inspect_all(
+    spark: SparkSession, tables: Tables, names: Iterable[str], cipher: Cipher | None
+) -> Tables:
+    return for_each(spark, names, lambda name: inspect_extract(name, tables[name], cipher))

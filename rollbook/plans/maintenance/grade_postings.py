@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from rollbook.schema import PAIR, STORED
 from rollbook.session import side_by_side
+from rollbook.sources.layout import Layout
 from rollbook.sources.merge import Batch, merge_partitions, unseen_rows
 from rollbook.sources.scratch import short_lived_scratch
-from rollbook.sources.store import Layout, Store
+from rollbook.sources.store import Store
 
 CURRENT_GRADES = "current_grade"
 QUARANTINE = "current_grade_quarantine"
@@ -28,7 +29,7 @@ def merge_postings(store: Store, delivery: DataFrame) -> bool:
     """
     with short_lived_scratch(store.spark):
         delivery = delivery.select(*STORED["enrollment"].columns)
-        fresh = Batch.written(unseen_rows(store, _POSTED, delivery, "enrollment_id"), _BY_STUDENT)
+        fresh = Batch.written(unseen_rows(store, [_POSTED], delivery, "enrollment_id"), _BY_STUDENT)
         if fresh.count or CURRENT_GRADES not in store:
             with store.transaction():
                 _merge(store, fresh)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.rules import registration_status
 from rollbook.operators.skew import lookup
 from rollbook.session import side_by_side
+from rollbook.sources.layout import Layout
 from rollbook.sources.merge import Batch, upsert
-from rollbook.sources.store import Layout, Store
+from rollbook.sources.store import Store
 from rollbook.sources.tables import Tables
 
 SEAT_STATUS = "seat_status"

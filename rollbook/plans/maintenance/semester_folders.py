@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import lookup
+from rollbook.sources.layout import Layout
 from rollbook.sources.scratch import materialize_measured, short_lived_scratch
-from rollbook.sources.store import Layout, Store
+from rollbook.sources.store import Store
 
 BY_SEMESTER = "enrollment_by_semester"
 

@@ -4,6 +4,9 @@ No request frees a seat or touches another course, so no loop is needed. Only th
 a student for a course can win anything. Those first requests queue per course: the head of the
 queue takes the free seats, the next take the free waitlist places, and the rest are turned away.
 A retry then learns what its pair's first request got.
+
+The steps are ``first_requests``, ``screen``, ``serve`` and ``answer_requests``. Only the head of a
+queue is ever sorted in one place, so a course may get any share of the requests.
 """
 
 from dataclasses import dataclass
@@ -11,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.ordered import running_total
+from rollbook.operators.ordered import first_rows
 from rollbook.operators.skew import flag_matches, lookup
 from rollbook.plans.curriculum.prerequisites import direct_prerequisites
 from rollbook.plans.reports.listings import count_by_course
@@ -40,9 +43,21 @@ class Terms:
     waitlist_limit: int = WAITLIST_LIMIT
     require_prerequisites: bool = False
 
+    def __post_init__(self) -> None:
+        if self.waitlist_limit < 0:
+            raise ValueError("A waitlist cannot have fewer than 0 places")
+
+    @property
+    def order(self) -> list[str]:
+        """Name the columns that put requests in turn."""
+        return [self.order_by, "request_id"]
+
 
 USUAL_TERMS = Terms()
 
+# The screened pairs that queue for a course with something left to give.
+MAY_WIN = "refusal IS NULL AND (seats > 0 OR places > 0)"
+
 
 def register_batch(spark: SparkSession, source: Source, terms: Terms = USUAL_TERMS) -> DataFrame:
     """Give each distinct request its outcome, message and waitlist priority, storing nothing."""
@@ -66,21 +81,44 @@ def register_with_prerequisites(spark: SparkSession, source: Source) -> DataFram
     return decided.select("request_id", *PAIR, "outcome")
 
 
+def winning_requests(tables: Tables, requests: DataFrame, terms: Terms = USUAL_TERMS) -> DataFrame:
+    """Return the requests that get a seat or a waitlist place, with ``outcome``, ``priority``."""
+    firsts = first_requests(requests, terms)
+    queued = screen(tables, firsts, terms).where(MAY_WIN)
+    served = serve(queued, ["course_id"], terms.order, most_served(tables, terms))
+    return served.select(*firsts.columns, "outcome", "priority")
+
+
 def allocate(tables: Tables, requests: DataFrame, terms: Terms = USUAL_TERMS) -> DataFrame:
-    """Return each requested pair's first request, with its ``outcome`` and ``priority``.
+    """Return the winning requests, and the first request of each pair that may not queue.
 
-    ``fills_course`` marks the request that took a course's last seat. Copies and retries fall away
-    before the first shuffle, so a student who polls a course counts as one row.
+    The pairs that are left out are those that find both course and waitlist full.
     """
-    first = F.struct(*dict.fromkeys([terms.order_by, "request_id", "requested_at"]))
-    pairs = requests.groupBy(*PAIR).agg(F.min(first).alias("first")).select(*PAIR, "first.*")
-    queued = line_up(screen(tables, pairs, terms), [terms.order_by, "request_id"], requests)
-    return queued.selectExpr(
-        *pairs.columns,
-        "outcome",
-        "CAST(IF(outcome = 'WAITLISTED', waitlist_count + place - seats, NULL) AS INT) AS priority",
-        "outcome = 'ENROLLED' AND place = seats AS fills_course",
-    )
+    firsts = first_requests(requests, terms)
+    # Each refused pair stands in a queue of its own, where it takes nobody's turn and is kept.
+    apart = F.expr("IF(refusal IS NULL, NULL, request_id)")
+    queued = screen(tables, firsts, terms).withColumn("apart", apart)
+    served = serve(queued, ["course_id", "apart"], terms.order, most_served(tables, terms))
+    return served.select(*firsts.columns, "outcome", "priority")
+
+
+def first_requests(requests: DataFrame, terms: Terms) -> DataFrame:
+    """Keep each pair's first request.
+
+    Copies and retries fall away before the shuffle, so a student who polls a course is one row.
+    """
+    first = F.struct(*dict.fromkeys([*terms.order, "requested_at"]))
+    return requests.groupBy(*PAIR).agg(F.min(first).alias("first")).select(*PAIR, "first.*")
+
+
+def largest_capacity(tables: Tables) -> int:
+    """Return the most seats that any course has. Extracts may break the limit on capacities."""
+    return tables["course"].selectExpr("greatest(max(capacity), 1)").first()[0]
+
+
+def most_served(tables: Tables, terms: Terms) -> int:
+    """Return a place in line beyond which nobody can win anything, in any course."""
+    return largest_capacity(tables) + terms.waitlist_limit
 
 
 def screen(tables: Tables, pairs: DataFrame, terms: Terms) -> DataFrame:
@@ -119,16 +157,17 @@ def screen(tables: Tables, pairs: DataFrame, terms: Terms) -> DataFrame:
     )
 
 
-def line_up(screened: DataFrame, order: list[str], requests: DataFrame) -> DataFrame:
-    """Add each screened pair's ``place`` in its course's queue and the resulting ``outcome``."""
-    queues = F.isnull("refusal").cast("int")
-    placed = running_total(screened, ["course_id"], order, queues, "place", sized_by=requests)
-    return placed.selectExpr(
+def serve(screened: DataFrame, queue: list[str], order: list[str], last_place: int) -> DataFrame:
+    """Add ``outcome`` and ``priority`` to screened pairs, leaving out those that come too late.
+
+    Pairs with equal ``queue`` columns stand in one line. ``last_place`` is from ``most_served``.
+    """
+    placed = first_rows(screened, queue, order, last_place, "place")
+    return placed.where("refusal IS NOT NULL OR place <= seats + places").selectExpr(
         "*",
-        """CASE WHEN refusal IS NOT NULL THEN refusal
-                WHEN place <= seats THEN 'ENROLLED'
-                WHEN place <= seats + places THEN 'WAITLISTED'
-                ELSE 'REJECTED_FULL' END AS outcome""",
+        "coalesce(refusal, IF(place <= seats, 'ENROLLED', 'WAITLISTED')) AS outcome",
+        """CASE WHEN refusal IS NULL AND place > seats
+                THEN CAST(waitlist_count + place - seats AS INT) END AS priority""",
     )
 
 
@@ -139,7 +178,8 @@ def answer_requests(requests: DataFrame, allocation: DataFrame) -> DataFrame:
         "request_id",
         *PAIR,
         "requested_at",
-        """CASE WHEN request_id = first_id THEN outcome
+        """CASE WHEN first_id IS NULL THEN 'REJECTED_FULL'
+                WHEN request_id = first_id THEN outcome
                 WHEN outcome = 'ENROLLED' THEN 'ALREADY_ENROLLED'
                 WHEN outcome = 'WAITLISTED' THEN 'ALREADY_WAITLISTED'
                 ELSE outcome END AS outcome""",

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.ordered import first_rows
 from rollbook.operators.skew import flag_matches, lookup
 from rollbook.plans.registration.allocation import (
+    MAY_WIN,
     USUAL_TERMS,
     Terms,
-    allocate,
     held_pairs,
-    line_up,
+    largest_capacity,
+    most_served,
     screen,
+    serve,
+    winning_requests,
 )
 from rollbook.plans.reports.listings import count_by_course
 from rollbook.plans.timetable.meetings import student_time_clashes
@@ -43,38 +47,57 @@ def request_precheck(spark: SparkSession, source: Source) -> DataFrame:
 def registration_demand_report(
     spark: SparkSession, source: Source, terms: Terms = USUAL_TERMS
 ) -> DataFrame:
-    """Sum up a run per course. A student turned away counts once, however often they retried."""
+    """Sum up a run per course: seats and waitlist places won, and students turned away.
+
+    A student counts once, however often they retried. The counts follow from the length of the
+    queue alone. Its order is only needed for ``filled_at``, the time at which the last seat went.
+    """
     tables = open_tables(spark, source)
-    requests = tables[REQUESTS.name]
+    requests, time = tables[REQUESTS.name], terms.order_by
     asked = requests.groupBy("course_id").agg(F.count_distinct("request_id").alias("requests"))
-    served = (
-        allocate(tables, requests, terms)
-        .groupBy("course_id")
-        .agg(
-            F.expr("count_if(outcome = 'ENROLLED') AS newly_enrolled"),
-            F.expr("count_if(outcome = 'WAITLISTED') AS newly_waitlisted"),
-            F.expr("count_if(outcome = 'REJECTED_FULL') AS turned_away"),
-            F.expr("max(requested_at) FILTER (WHERE fills_course) AS filled_at"),
-        )
+    pairs = screen(tables, requests.groupBy(*PAIR).agg(F.min(time).alias(time)), terms)
+    queued = materialize(pairs.where("refusal IS NULL").select(*PAIR, time, "seats", "places"))
+    lengths = queued.groupBy("course_id", "seats", "places").agg(F.count("*").alias("students"))
+    served = lengths.selectExpr(
+        "course_id",
+        "least(students, seats) AS newly_enrolled",
+        "least(greatest(students - seats, 0), places) AS newly_waitlisted",
+        "greatest(students - seats - places, 0) AS turned_away",
     )
-    courses = tables["course"].select("course_id")
-    return courses.join(asked.join(served, "course_id"), "course_id", "left").fillna(0)
+    for_seats, order = queued.where("seats > 0"), [time, "student_id"]
+    heads = first_rows(for_seats, ["course_id"], order, largest_capacity(tables), "place")
+    filled = heads.where("place = seats").selectExpr("course_id", f"{time} AS filled_at")
+    report = tables["course"].select("course_id")
+    for figures in (asked, served, filled):
+        report = report.join(figures, "course_id", "left")
+    return report.fillna(0)
 
 
 def late_request_impact(spark: SparkSession, source: Source) -> DataFrame:
-    """List the pairs that fare differently when requests queue by arrival and not as made."""
+    """List the pairs that fare differently when requests queue by arrival and not as made.
+
+    Each pair is screened once and then stands in two lines for its course, one per clock.
+    """
     tables = open_tables(spark, source)
-    requests = tables[REQUESTS.name]
-    clocks = {"request": "requested_at", "arrival": "received_at"}
-    firsts = [F.min(F.struct(time, "request_id")).alias(by) for by, time in clocks.items()]
-    pairs = screen(tables, requests.groupBy(*PAIR).agg(*firsts), USUAL_TERMS)
-    pairs = pairs.where("refusal IS NULL AND seats + places > 0")
-    for by, time in clocks.items():
-        queued = line_up(pairs, [f"{by}.{time}", f"{by}.request_id"], requests)
-        pairs = queued.drop("place").withColumnRenamed("outcome", f"outcome_by_{by}")
-    return pairs.where("outcome_by_request <> outcome_by_arrival").select(
-        "course_id", "student_id", "outcome_by_request", "outcome_by_arrival"
-    )
+    clocks = {"outcome_by_request": "requested_at", "outcome_by_arrival": "received_at"}
+    turns = [
+        f"min(struct({number} AS clock, {time} AS time, request_id))"
+        for number, time in enumerate(clocks.values())
+    ]
+    pairs = tables[REQUESTS.name].groupBy(*PAIR).agg(F.expr(f"array({', '.join(turns)}) AS turns"))
+    queued = screen(tables, pairs, USUAL_TERMS).where(MAY_WIN).selectExpr("*", "inline(turns)")
+    last_place = most_served(tables, USUAL_TERMS)
+    served = serve(queued, ["course_id", "clock"], ["time", "request_id"], last_place)
+    outcomes = [
+        F.expr(
+            f"""CASE any(outcome = 'ENROLLED') FILTER (WHERE clock = {number})
+                    WHEN true THEN 'ENROLLED' WHEN false THEN 'WAITLISTED' ELSE 'REJECTED_FULL'
+                END AS {name}"""
+        )
+        for number, name in enumerate(clocks)
+    ]
+    both = served.groupBy("course_id", "student_id").agg(*outcomes)
+    return both.where("outcome_by_request <> outcome_by_arrival")
 
 
 def registration_clashes(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,8 +107,8 @@ def registration_clashes(spark: SparkSession, source: Source) -> DataFrame:
     that clash with each other are both listed.
     """
     tables = open_tables(spark, source)
-    allocation = allocate(tables, tables[REQUESTS.name])
-    won = materialize(allocation.where("outcome = 'ENROLLED'").select("request_id", *PAIR))
+    winners = winning_requests(tables, tables[REQUESTS.name])
+    won = materialize(winners.where("outcome = 'ENROLLED'").select("request_id", *PAIR))
     held = lookup(tables["enrollment"], won.select("student_id").distinct(), "student_id", "semi")
     afterwards = {**tables, "enrollment": held.select(*PAIR).unionByName(won.select(*PAIR))}
     clashes = student_time_clashes(spark, afterwards).selectExpr(

@@ -1,23 +1,34 @@
 """Storing registrations: a batch's decisions, seats and waitlist places are committed together."""
 
+import logging
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators import union_all
 from rollbook.operators.ordered import assign_ids
-from rollbook.plans.registration.allocation import USUAL_TERMS, Terms, allocate, answer_requests
+from rollbook.plans.registration.allocation import (
+    USUAL_TERMS,
+    Terms,
+    allocate,
+    answer_requests,
+    winning_requests,
+)
 from rollbook.plans.reports.listings import rows_per_course
 from rollbook.plans.reports.standard import course_registration_status
 from rollbook.policy import REPORT_TIME
-from rollbook.schema import PAIR, REQUESTS
-from rollbook.session import side_by_side
+from rollbook.schema import PAIR, REQUESTS, id_column
+from rollbook.session import for_each, side_by_side
+from rollbook.sources.layout import Layout
 from rollbook.sources.merge import Batch, unseen_rows
-from rollbook.sources.scratch import materialize_counted
-from rollbook.sources.store import Layout, Store
+from rollbook.sources.scratch import materialize_measured
+from rollbook.sources.store import Store
 from rollbook.sources.tables import Folder, Source, Tables, open_tables, working_store
 
+log = logging.getLogger(__name__)
+
 # The tables that a store needs to take registrations, with the id by which a batch reads each.
 BASE_TABLES = {
     "student": "student_id",
@@ -30,7 +41,17 @@ BASE_TABLES = {
 DECISIONS = "registration_decision"
 _BY_REQUEST_DAY = Layout.by_day("requested_at")
 
-_ACCEPTED = "outcome IN ('ENROLLED', 'WAITLISTED')"
+# The outcome that adds a row to each table, and that row's values besides its id and pair.
+ADDED_BY = {"enrollment": "ENROLLED", "waitlist": "WAITLISTED"}
+_NEW_VALUES = {
+    "enrollment": ["NULL AS grade_id", "CAST(requested_at AS DATE) AS enrollment_date"],
+    "waitlist": ["CAST(requested_at AS DATE) AS request_date", "priority"],
+}
+
+
+def tables_needed(terms: Terms) -> list[str]:
+    """Name the tables that a store must have to take registrations on these terms."""
+    return [*BASE_TABLES, "course_prerequisite"] if terms.require_prerequisites else [*BASE_TABLES]
 
 
 def apply_batch(
@@ -66,32 +87,49 @@ def stage_batch(
     """
     layouts = [_BY_REQUEST_DAY, *map(Layout.by_id_range, PAIR)]
     if keep_refusals or DECISIONS in store:
-        batch = Batch.written(unseen_rows(store, DECISIONS, requests, "request_id"), *layouts)
+        batch = Batch.written(unseen_rows(store, [DECISIONS], requests, "request_id"), *layouts)
     else:
         batch = Batch.scanned(requests, *layouts)
-    allocation, seated = materialize_counted(
-        allocate(_tables_for(store, batch, terms), batch.rows, terms),
-        F.expr("outcome = 'ENROLLED'"),
+    decide = allocate if keep_refusals else winning_requests
+    allocation, added = materialize_measured(
+        decide(_tables_for(store, batch, terms), batch.rows, terms),
+        **{table: F.expr(f"count_if(outcome = '{won}')") for table, won in ADDED_BY.items()},
     )
-    decisions = accepted = _with_row_ids(store, allocation.where(_ACCEPTED), seated, terms)
+    log.info("Batch %s: %d requests add the rows %s", batch_id, batch.count, added)
+
+    numberings = [partial(_with_row_ids, store, table, allocation, terms) for table in ADDED_BY]
+    decisions = side_by_side(store.spark, numberings)
+    writes = [
+        partial(batch.append_to, store, table, _as_rows_of(table, accepted))
+        for table, accepted in zip(ADDED_BY, decisions)
+    ]
     if keep_refusals:
-        refused = answer_requests(batch.rows, allocation).where(f"NOT {_ACCEPTED}")
-        decisions = accepted.unionByName(refused, allowMissingColumns=True)
-    _append(store, batch, accepted, decisions.withColumn("batch_id", F.lit(batch_id)))
+        answers = answer_requests(batch.rows, allocation).withColumn("new_row_id", F.lit(None))
+        decisions.append(answers.where(~F.col("outcome").isin(*ADDED_BY.values())))
+    recorded = union_all(decisions).withColumn("batch_id", F.lit(batch_id))
+    writes.append(partial(batch.append_to, store, DECISIONS, recorded, _BY_REQUEST_DAY))
+    side_by_side(store.spark, writes)
 
 
 def arrange_for_small_batches(store: Store) -> None:
-    """Rewrite the base tables by id range, once, so that a batch reads only its own ranges."""
-    # A table linked from raw extracts still has plain passwords, which must not be copied.
-    rewrites = [
-        partial(store.replace, name, store[name], Layout.by_id_range(key))
-        for name, key in BASE_TABLES.items()
-        if store.layout(name) != Layout.by_id_range(key)
-        and "password_text" not in store.schema(name).names
-    ]
-    if rewrites:
-        with store.transaction():
-            side_by_side(store.spark, rewrites)
+    """Rewrite the base tables by id range, once, so that a batch reads only its own ranges.
+
+    A table with most of its rows in one range would gain little, and is left until it has grown.
+    So is a table linked from raw extracts that has plain passwords, which must not be copied.
+    """
+
+    def arrange(name: str) -> bool:
+        layout = Layout.by_id_range(BASE_TABLES[name])
+        if store.layout(name) == layout or "password_text" in store.schema(name).names:
+            return False
+        ranges = store[name].groupBy(F.expr(layout.expression)).count()
+        if not ranges.selectExpr("2 * max(count) <= sum(count)").first()[0]:
+            return False
+        store.replace(name, store[name], layout)
+        return True
+
+    if any(for_each(store.spark, BASE_TABLES, arrange).values()):
+        store.commit()
 
 
 def register_and_report(
@@ -114,14 +152,14 @@ def register_enrollments(
     spark: SparkSession, source: Source, output_dir: Folder | None = None, batch_id: str = "initial"
 ) -> DataFrame:
     """Commit the source's requests as one batch, and return the enrollment rows it added."""
-    return _added_rows(spark, source, output_dir, batch_id, "enrollment", "ENROLLED")
+    return _added_rows(spark, source, output_dir, batch_id, "enrollment")
 
 
 def register_waitlist(
     spark: SparkSession, source: Source, output_dir: Folder | None = None, batch_id: str = "initial"
 ) -> DataFrame:
     """Commit the source's requests as one batch, and return the waitlist rows it added."""
-    return _added_rows(spark, source, output_dir, batch_id, "waitlist", "WAITLISTED")
+    return _added_rows(spark, source, output_dir, batch_id, "waitlist")
 
 
 def seats_and_waitlists(
@@ -142,61 +180,35 @@ def _tables_for(store: Store, batch: Batch, terms: Terms) -> Tables:
     """Leave out the students and courses that a batch does not name, so that it shuffles little."""
     if terms.require_prerequisites:
         return store
-    return {
-        name: batch.narrow(batch.read_touched(store, name), key)
-        for name, key in BASE_TABLES.items()
-    }
-
-
-def _with_row_ids(store: Store, accepted: DataFrame, seated: int, terms: Terms) -> DataFrame:
-    """Add ``new_row_id``. One numbering serves both tables, as the ``seated`` rows sort first."""
-    order = ["outcome", terms.order_by, "request_id"]
-    numbered, last_enrollment, last_waitlist = side_by_side(
-        store.spark,
-        [
-            partial(assign_ids, accepted, "position", order),
-            partial(store.highest, "enrollment", "enrollment_id"),
-            partial(store.highest, "waitlist", "waitlist_id"),
-        ],
-    )
-    offset = f"IF(outcome = 'ENROLLED', {last_enrollment or 0}, {(last_waitlist or 0) - seated})"
-    decision = ["request_id", *PAIR, "requested_at", "outcome", "priority"]
-    return numbered.selectExpr(*decision, f"position + {offset} AS new_row_id")
 
+    def relevant_rows(name: str) -> DataFrame:
+        return batch.narrow(batch.read_touched(store, name), BASE_TABLES[name])
 
-def _append(store: Store, batch: Batch, accepted: DataFrame, decisions: DataFrame) -> None:
-    enrollments = accepted.where("outcome = 'ENROLLED'").selectExpr(
-        "new_row_id AS enrollment_id",
-        *PAIR,
-        "CAST(NULL AS BIGINT) AS grade_id",
-        "CAST(requested_at AS DATE) AS enrollment_date",
-    )
-    waiting = accepted.where("outcome = 'WAITLISTED'").selectExpr(
-        "new_row_id AS waitlist_id", *PAIR, "CAST(requested_at AS DATE) AS request_date", "priority"
-    )
-    side_by_side(
-        store.spark,
-        [
-            partial(store.append, "enrollment", enrollments),
-            partial(store.append, "waitlist", waiting),
-            partial(batch.append_to, store, DECISIONS, decisions, _BY_REQUEST_DAY),
-        ],
-    )
+    return for_each(store.spark, BASE_TABLES, relevant_rows)
+
+
+def _with_row_ids(store: Store, table: str, allocation: DataFrame, terms: Terms) -> DataFrame:
+    """Return the decisions that add a row to a table, with that row's id as ``new_row_id``."""
+    accepted = allocation.where(f"outcome = '{ADDED_BY[table]}'")
+    first_id = store.next_id(table, id_column(table))
+    numbered = assign_ids(accepted, "new_row_id", terms.order, first_id)
+    return numbered.select("request_id", *PAIR, "requested_at", "outcome", "priority", "new_row_id")
+
+
+def _as_rows_of(table: str, accepted: DataFrame) -> DataFrame:
+    return accepted.selectExpr(f"new_row_id AS {id_column(table)}", *PAIR, *_NEW_VALUES[table])
 
 
 def _added_rows(
-    spark: SparkSession,
-    source: Source,
-    output_dir: Folder | None,
-    batch_id: str,
-    table: str,
-    outcome: str,
+    spark: SparkSession, source: Source, output_dir: Folder | None, batch_id: str, table: str
 ) -> DataFrame:
+    """Commit the source's requests, and read back a table's new rows with their requests' ids."""
     tables = open_tables(spark, source)
     store = working_store(spark, tables, output_dir, BASE_TABLES)
     apply_batch(store, tables[REQUESTS.name], batch_id, keep_refusals=False)
     key, *others = store[table].columns
-    causes = store[DECISIONS].where((F.col("batch_id") == batch_id) & (F.col("outcome") == outcome))
+    in_batch = store[DECISIONS].where(F.col("batch_id") == batch_id)
+    causes = in_batch.where(F.col("outcome") == ADDED_BY[table])
     first_id = causes.agg(F.min("new_row_id")).first()[0]
     recent = store[table].where(F.col(key) >= F.lit(first_id))
     added = recent.join(causes.selectExpr(f"new_row_id AS {key}", "request_id"), key)

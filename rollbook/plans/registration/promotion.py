@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.rules import has_closed
-from rollbook.operators.ordered import assign_ids, first_row, next_id, nulls_last, positions
+from rollbook.operators.ordered import assign_ids, first_row, first_rows, nulls_last
 from rollbook.operators.skew import lookup
+from rollbook.plans.registration.allocation import largest_capacity
 from rollbook.plans.registration.ledger import BASE_TABLES
 from rollbook.plans.reports.listings import course_seats
 from rollbook.policy import REPORT_TIME, WAITLIST_ORDER
@@ -29,7 +30,7 @@ def promote_waitlist(
     nobody left to promote.
     """
     store = working_store(spark, source, output_dir, [*BASE_TABLES, "semester"])
-    first_id = next_id(store["enrollment"], "enrollment_id")
+    first_id = store.next_id("enrollment", "enrollment_id")
     chosen = _first_in_line(spark, store, as_of)
     promoted = assign_ids(chosen, "enrollment_id", ["course_id", "place"], first_id).select(
         "waitlist_id", *PAIR, F.lit(as_of.date()).alias("enrollment_date"), "enrollment_id"
@@ -54,7 +55,6 @@ def _first_in_line(spark: SparkSession, tables: Tables, as_of: datetime) -> Data
     waiting = lookup(waiting, tables["student"].select("student_id").distinct(), "student_id")
     waiting = lookup(waiting, tables["enrollment"].select(*PAIR).distinct(), PAIR, "anti")
     order = nulls_last(*WAITLIST_ORDER)
-    queue = positions(
-        first_row(waiting, PAIR, order), ["course_id"], order, "place", sized_by=tables["waitlist"]
-    )
+    candidates = first_row(waiting, PAIR, order)
+    queue = first_rows(candidates, ["course_id"], order, largest_capacity(tables), "place")
     return queue.where("place <= remaining_seats").select("waitlist_id", *PAIR, "place")

@@ -1,7 +1,6 @@
 """The five standard reports, as DataFrames, as SQL views and as an export."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +9,7 @@ from rollbook.operators import union_all
 from rollbook.operators.skew import lookup
 from rollbook.plans.reports import listings
 from rollbook.policy import REPORT_TIME
-from rollbook.session import side_by_side
+from rollbook.session import for_each
 from rollbook.sources.tables import Folder, Source, open_tables, output_store
 
 
@@ -104,8 +103,8 @@ def publish_reports(
     """
     names = create_report_views(spark, source, as_of)
     store = output_store(spark, output_dir)
-    side_by_side(spark, [partial(store.replace, name, spark.table(name)) for name in names])
-    store.commit()
+    with store.transaction():
+        for_each(spark, names, lambda name: store.replace(name, spark.table(name)))
     return union_all(
         store[name].selectExpr(f"'{name}' AS report_name", "count(*) AS row_count")
         for name in names

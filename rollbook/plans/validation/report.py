@@ -1,13 +1,11 @@
 """The validation report: how many rows of each table break each kind of rule."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators import constraints
 from rollbook.schema import TableSpec
-from rollbook.session import side_by_side
+from rollbook.session import for_each
 from rollbook.sources.tables import (
     Folder,
     Source,
@@ -34,12 +32,12 @@ def validate_dataset(
     tables = open_tables(spark, source)
     specs = specs_of(tables)
     require_tables(spark, tables, specs)
-    counts = side_by_side(spark, [partial(_count_broken, tables, spec) for spec in specs.values()])
+    counts = for_each(spark, specs, lambda name: _count_broken(tables, specs[name]))
     report = summary_table(
         spark,
         [
             (name, kind, counted["rows"], counted[kind])
-            for name, counted in zip(specs, counts)
+            for name, counted in counts.items()
             for kind in RULE_KINDS
         ],
         "table_name string, rule string, rows_checked bigint, violations bigint",
@@ -51,6 +49,7 @@ def validate_dataset(
 
 
 def _count_broken(tables: Tables, spec: TableSpec) -> dict[str, int]:
+    """Count a table's ``rows``, and those that break each kind of rule, in one Spark action."""
     rows, rules = tables[spec.name], constraints.row_rules(spec)
     by_kind = {
         kind: constraints.any_of(rule.broken for rule in rules if rule.kind == kind)

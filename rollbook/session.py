@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose smaller side proves to fit this size in every task is hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # Loops and micro-batches repeat more distinct stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -41,3 +44,9 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
         ]
         return [job.result() for job in running]
+
+
+def for_each(spark: SparkSession, names: Iterable[str], job: Callable[[str], T]) -> dict[str, T]:
+    """Run a job for several tables side by side, and return its results by name."""
+    names = list(names)
+    return dict(zip(names, side_by_side(spark, [partial(job, name) for name in names])))

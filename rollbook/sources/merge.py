@@ -7,11 +7,15 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators import union_all
+from rollbook.sources.layout import Layout
 from rollbook.sources.scratch import materialize_measured
-from rollbook.sources.store import Layout, Store
+from rollbook.sources.store import Store
 
 MAX_BROADCAST_IDS = 2_000_000
-_FEW_PARTITIONS = 32
+
+# Filtering a table by a batch's ids pays once the table has this many times the batch's rows.
+_WORTH_NARROWING = 10
 
 
 @dataclass(frozen=True)
@@ -37,10 +41,10 @@ class Batch:
     def narrow(self, table: DataFrame, key: str) -> DataFrame:
         """Drop, without shuffling the table, its rows whose id does not occur in the batch.
 
-        If the batch is too large to broadcast its ids, all rows stay. So use this only where the
-        other rows do no harm.
+        All rows stay if the batch is too large to broadcast its ids, or not much smaller than the
+        table. So use this only where the other rows do no harm.
         """
-        if self.count > MAX_BROADCAST_IDS:
+        if self.count > MAX_BROADCAST_IDS or table.count() < _WORTH_NARROWING * self.count:
             return table
         return table.join(F.broadcast(self.rows.select(key).dropna().distinct()), key, "semi")
 
@@ -48,29 +52,37 @@ class Batch:
         """Read the batch's partitions of a table, or all of it if it is laid out in another way."""
         return store.read(name, self.partitions.get(store.layout(name)))
 
-    def append_to(self, store: Store, name: str, rows: DataFrame, layout: Layout) -> None:
-        """Append rows that were made from the batch, and so fall in its partitions."""
-        store.append(name, rows, layout, gather=len(self.partitions[layout]) > _FEW_PARTITIONS)
+    def append_to(
+        self, store: Store, name: str, rows: DataFrame, layout: Layout | None = None
+    ) -> None:
+        """Append rows that were made from the batch, and so fall in its partitions.
+
+        A missing table is created with ``layout``.
+        """
+        layout = store.layout(name) if name in store else layout
+        store.append(name, rows, layout, self.partitions.get(layout))
 
     @classmethod
     def _from(cls, rows: DataFrame, layouts: Sequence[Layout], measured: dict[str, Any]) -> "Batch":
-        partitions = {layout: sorted(measured[f"in_{n}"]) for n, layout in enumerate(layouts)}
+        partitions = {layout: measured[f"in_{n}"] for n, layout in enumerate(layouts)}
         return cls(rows, measured["count"], partitions)
 
 
-def unseen_rows(store: Store, name: str, rows: DataFrame, key: str) -> DataFrame:
-    """Return the distinct rows whose key a partitioned table lacks, or all if it does not exist.
+def unseen_rows(store: Store, names: Sequence[str], rows: DataFrame, key: str) -> DataFrame:
+    """Return the distinct rows whose key is in none of some partitioned tables, if they exist.
 
     A copy falls in the same partition as its original, so only the rows' own partitions are
     searched, and there only their range of keys. That stays exact however late a copy comes, with
     no state to expire.
     """
-    if name not in store:
+    names = [name for name in names if name in store]
+    if not names:
         return rows.distinct()
-    extent = rows.agg(F.collect_set(store.layout(name).value()), F.min(key), F.max(key))
-    partitions, low, high = extent.first()
-    seen = store.read(name, partitions).where(F.col(key).between(F.lit(low), F.lit(high)))
-    return rows.distinct().join(seen.select(key), key, "anti")
+    touched = [store.layout(name).values() for name in names]
+    low, high, *partitions = rows.agg(F.min(key), F.max(key), *touched).first()
+    seen = union_all(store.read(name, parts).select(key) for name, parts in zip(names, partitions))
+    in_range = F.col(key).between(F.lit(low), F.lit(high))
+    return rows.distinct().join(seen.where(in_range), key, "anti")
 
 
 def merge_partitions(
@@ -82,9 +94,8 @@ def merge_partitions(
     """
     if name not in store:
         store.create(name, batch.rows.schema, next(iter(batch.partitions)))
-    layout, merged = store.layout(name), combine(batch.read_touched(store, name), batch.rows)
-    store.unlist(name, store.paths(name, batch.partitions[layout]))
-    batch.append_to(store, name, merged, layout)
+    merged = combine(batch.read_touched(store, name), batch.rows)
+    store.replace_partitions(name, merged, batch.partitions[store.layout(name)])
 
 
 def upsert(store: Store, name: str, batch: Batch, key: str) -> None:
@@ -97,5 +108,5 @@ def upsert(store: Store, name: str, batch: Batch, key: str) -> None:
 
 
 def _measures(layouts: Sequence[Layout]) -> dict[str, Column]:
-    partitions = {f"in_{n}": F.collect_set(layout.value()) for n, layout in enumerate(layouts)}
+    partitions = {f"in_{n}": layout.values() for n, layout in enumerate(layouts)}
     return {"count": F.count("*"), **partitions}

@@ -4,6 +4,7 @@ A written table survives the loss of any executor and cuts the lineage of a loop
 checkpoint it also has a true size, from which Spark decides whether it may be broadcast.
 """
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,14 @@ from pyspark.sql import functions as F
 
 from rollbook.sources.files import SharedPath, TemporaryFolder
 
+log = logging.getLogger(__name__)
+
+# Without dictionaries a table is written faster, and its size on disk is nearer to that in memory.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _application_folders: dict[str, TemporaryFolder] = {}
 _block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 _written: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, int]] = WeakKeyDictionary()
@@ -76,8 +85,9 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     named = [measure.alias(name) for name, measure in measures.items()]
     writer = rows.observe(observation, F.expr("count(*) AS _rows"), *named).write
     folder = _new_folder(spark)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(folder))
+    writer.options(**_WRITE_OPTIONS).parquet(str(folder))
     table, measured = spark.read.schema(rows.schema).parquet(str(folder)), observation.get
+    log.debug("Wrote %d intermediate rows to %s", measured["_rows"], folder)
     _written[table] = (folder, measured.pop("_rows"))
     return table, measured
 

@@ -8,8 +8,9 @@ A store takes one writer at a time. Its versions run from 1 without gaps and mus
 """
 
 import json
+import logging
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from typing import NamedTuple
@@ -20,39 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.sources.files import SharedPath
+from rollbook.sources.layout import Layout, partition_of
 from rollbook.sources.scratch import short_lived_scratch
 
-_WHOLE_TABLE = ""
+log = logging.getLogger(__name__)
 
-# Lets several tasks write a partition that is too small for Spark to split by itself.
-_SALTS = 16
+_WHOLE_TABLE = ""
 
 Selection = tuple[str, list[str]]
 
 
-class Layout(NamedTuple):
-    """Spreads a table over folders ``label=value`` by a SQL expression with few values."""
-
-    label: str
-    expression: str
-
-    @classmethod
-    def by_day(cls, column: str) -> "Layout":
-        return cls("day", f"CAST({column} AS DATE)")
-
-    @classmethod
-    def by_id_range(cls, column: str, run: int = 1 << 20, buckets: int = 1024) -> "Layout":
-        """Deal runs of neighbouring ids to the buckets in turn.
-
-        Activity gathers on recent ids, so a batch touches few of these buckets, whereas it would
-        touch every hash bucket.
-        """
-        return cls("bucket", f"pmod({column} DIV {run}, {buckets})")
-
-    def value(self) -> Column:
-        return F.expr(f"coalesce(CAST({self.expression} AS STRING), 'null')")
-
-
 class Store(Mapping[str, DataFrame]):
     """The latest version of a store, plus the changes made through this object.
 
@@ -83,9 +61,11 @@ class Store(Mapping[str, DataFrame]):
         return len(self._tables)
 
     def schema(self, name: str) -> StructType:
+        """Return a table's columns without opening its files."""
         return StructType.fromJson(self._table(name)["schema"])
 
     def layout(self, name: str) -> Layout | None:
+        """Return how a table is partitioned, or None if it is not."""
         layout = self._table(name)["layout"]
         return Layout(*layout) if layout else None
 
@@ -122,6 +102,11 @@ class Store(Mapping[str, DataFrame]):
         self._table(name)["highest"][column] = (value, list(paths))
         return value
 
+    def next_id(self, name: str, column: str) -> int:
+        """Return the id that a table's next row gets, which is 1 if there is no row yet."""
+        highest = self.highest(name, column) if name in self else None
+        return (highest or 0) + 1
+
     def create(self, name: str, schema: StructType, layout: Layout | None = None) -> None:
         """Start a table without rows, in place of any table of that name."""
         self._tables[name] = {"schema": schema.jsonValue(), "layout": layout, "folders": {}}
@@ -133,32 +118,37 @@ class Store(Mapping[str, DataFrame]):
             self._add(name, {_WHOLE_TABLE: str(SharedPath(self.spark, path))})
 
     def append(
-        self, name: str, rows: DataFrame, layout: Layout | None = None, gather: bool = True
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: Layout | None = None,
+        partitions: Collection[str] | None = None,
     ) -> None:
         """Add rows, matching columns by name. A missing table is created with ``layout``.
 
-        Rows are first gathered by partition, so that not every task writes a small file to every
-        folder. Turn ``gather`` off to save that shuffle if they fall in few partitions.
+        A caller who knows ``partitions`` that hold all the rows can name them. If they are few
+        that saves a shuffle, and if there is only one, a sort as well.
         """
         if name not in self:
             self.create(name, rows.schema, layout)
         rows, layout = rows.selectExpr(*_casts(self.schema(name))), self.layout(name)
-        if layout:
-            rows = rows.withColumn(layout.label, layout.value())
-        if layout and gather:
-            salted = rows.selectExpr("*", f"pmod(xxhash64({rows.columns[0]}), {_SALTS}) AS _salt")
-            rows = salted.hint("rebalance", layout.label, "_salt").drop("_salt")
-        self._add(name, self._write(name, rows, layout and layout.label))
+        if layout is None:
+            self._add(name, {_WHOLE_TABLE: _write(rows, self._new_folder(name))})
+        elif partitions is not None and len(partitions) == 1:
+            (only,) = partitions
+            self._add(name, {only: _write(rows, f"{self._new_folder(name)}/{layout.label}={only}")})
+        else:
+            self._add(name, self._write_parts(name, layout.arrange(rows, partitions), layout.label))
 
     def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Make the rows the whole table."""
         self.create(name, rows.schema, layout)
         self.append(name, rows)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partitions: Iterable[str]) -> None:
-        """Put the rows in place of some partitions, leaving the files of the others alone."""
+    def replace_partitions(self, name: str, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Replace some partitions by rows that all fall in them, leaving other files alone."""
         self.unlist(name, self.paths(name, partitions))
-        self.append(name, rows)
+        self.append(name, rows, partitions=partitions)
 
     def unlist(self, name: str, paths: Iterable[str]) -> None:
         """Take some folders out of a table. Their files stay on disk."""
@@ -172,16 +162,19 @@ class Store(Mapping[str, DataFrame]):
     def replace_apart(
         self, rows: DataFrame, condition: Column, if_true: Selection, if_false: Selection
     ) -> None:
-        """Replace two tables in one pass. Each is given as its name and the columns it takes."""
-        (true_table, true_columns), (false_table, false_columns) = if_true, if_false
+        """Replace two tables in one pass, parting the rows by a condition that is never null.
+
+        Each table is given as its name and the columns that it takes.
+        """
+        (_, true_columns), (false_table, false_columns) = if_true, if_false
         parted = rows.select(
             *(F.when(condition, F.col(name)).alias(name) for name in true_columns),
             *(F.when(~condition, F.col(name)).alias(name) for name in false_columns),
-            F.when(condition, true_table).otherwise(false_table).alias("part"),
+            condition.alias("part"),
         )
-        written = self._write(false_table, parted, "part")
-        for table, columns in (if_true, if_false):
-            paths = [written[table]] if table in written else []
+        written = self._write_parts(false_table, parted, "part")
+        for part, (table, columns) in {"true": if_true, "false": if_false}.items():
+            paths = [written[part]] if part in written else []
             self.link(table, rows.select(*columns).schema, paths)
 
     def hide_column(self, name: str, column: str) -> None:
@@ -203,6 +196,7 @@ class Store(Mapping[str, DataFrame]):
         listing = json.dumps({"applied": applied, "tables": self._tables})
         self._listing(self.version + 1).publish_text(listing)
         self.version, self._applied = self.version + 1, applied
+        log.info("Committed version %d of %s", self.version, self.root)
 
     @contextmanager
     def transaction(self, batch_id: str | None = None, sequence: int = 0) -> Iterator[None]:
@@ -234,15 +228,15 @@ class Store(Mapping[str, DataFrame]):
             raise KeyError(f"The store at {self.root} has no table {name}")
         return self._tables[name]
 
-    def _write(self, name: str, rows: DataFrame, split_by: str | None) -> dict[str, str]:
+    def _new_folder(self, name: str) -> str:
+        return f"{self.root}/{name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
+
+    def _write_parts(self, name: str, rows: DataFrame, split_by: str) -> dict[str, str]:
         """Write rows to a new folder that no table lists yet. Return the path of each part."""
-        folder = f"{self.root}/{name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
-        if split_by is None:
-            rows.write.parquet(folder)
-            return {_WHOLE_TABLE: folder}
+        folder = self._new_folder(name)
         rows.write.partitionBy(split_by).parquet(folder)
         written = [entry for entry in SharedPath(self.spark, folder).names() if "=" in entry]
-        return {entry.partition("=")[2]: f"{folder}/{entry}" for entry in written}
+        return {partition_of(entry): f"{folder}/{entry}" for entry in written}
 
     def _add(self, name: str, written: Mapping[str, str]) -> None:
         for partition, path in written.items():
@@ -255,6 +249,11 @@ class Store(Mapping[str, DataFrame]):
         return self.spark.range(1).selectExpr(*_casts(schema, "NULL")).limit(0)
 
 
+def _write(rows: DataFrame, folder: str) -> str:
+    rows.write.parquet(folder)
+    return folder
+
+
 def _casts(schema: StructType, value: str | None = None) -> list[str]:
     types = {f"`{field.name}`": field.dataType.simpleString() for field in schema}
     return [f"CAST({value or name} AS {kind}) AS {name}" for name, kind in types.items()]

@@ -1,7 +1,6 @@
 """Opening a data set, whether it is a folder of raw extracts, a store or a dict of DataFrames."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
 from os import PathLike
 
 import pyarrow as pa
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.schema import EXTRACTS, REQUESTS, STORED, TableSpec
-from rollbook.session import side_by_side
+from rollbook.session import for_each
 from rollbook.sources.files import SharedPath
 from rollbook.sources.scratch import scratch_path
 from rollbook.sources.store import Store
@@ -48,9 +47,11 @@ class Extracts(Mapping[str, DataFrame]):
         return sum(1 for _ in self)
 
     def path(self, name: str) -> str:
+        """Return where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def columns_on_file(self, name: str) -> list[str]:
+        """Return the columns that a table's files really have, declared or not."""
         return self.spark.read.parquet(self.path(name)).columns
 
 
@@ -96,7 +97,7 @@ def require_tables(spark: SparkSession, tables: Tables, names: Iterable[str]) ->
         missing = [column for column in declared if column not in found]
         return f"table {name} lacks {', '.join(missing)}" if missing else None
 
-    problems = list(filter(None, side_by_side(spark, [partial(problem, name) for name in names])))
+    problems = [found for found in for_each(spark, names, problem).values() if found]
     if problems:
         raise SchemaError(f"The data set is incomplete: {'; '.join(problems)}")
 
@@ -123,6 +124,8 @@ def working_store(
     """
     store, tables = output_store(spark, output_dir), open_tables(spark, source)
     lacking = [name for name in names if name not in store]
+    if absent := [name for name in lacking if name not in tables]:
+        raise SchemaError(f"Neither the store nor its source has {', '.join(absent)}")
     for name in lacking:
         if isinstance(tables, Extracts):
             store.link(name, StructType.fromDDL(_FILES[name].ddl), [tables.path(name)])

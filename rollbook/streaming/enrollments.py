@@ -14,8 +14,9 @@ from rollbook.plans.academics.grades import counting_rows, grade_average, scored
 from rollbook.plans.maintenance.seat_status import SEAT_STATUS, build_seat_status, stage_refresh
 from rollbook.schema import PAIR
 from rollbook.session import side_by_side
+from rollbook.sources.layout import Layout
 from rollbook.sources.merge import Batch, merge_partitions, upsert
-from rollbook.sources.store import Layout, Store
+from rollbook.sources.store import Store
 from rollbook.sources.tables import Folder, Tables
 from rollbook.streaming.runner import Trigger, start_stream
 

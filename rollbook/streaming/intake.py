@@ -1,6 +1,5 @@
 """Landing the request feed in daily folders, with unusable requests set apart."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,9 +10,9 @@ from rollbook.functions.clock import micros_between
 from rollbook.operators.skew import flag_matches
 from rollbook.schema import id_column
 from rollbook.session import side_by_side
+from rollbook.sources.layout import Layout
 from rollbook.sources.merge import Batch, unseen_rows
-from rollbook.sources.scratch import materialize
-from rollbook.sources.store import Layout, Store
+from rollbook.sources.store import Store
 from rollbook.sources.tables import Folder, Tables
 from rollbook.streaming.runner import Trigger, start_stream
 
@@ -23,41 +22,25 @@ QUARANTINE = "landed_request_quarantine"
 BY_REQUEST_DAY = Layout.by_day("requested_at")
 
 
-def start_request_stream(
-    requests: DataFrame,
-    store_dir: Folder,
-    name: str,
-    update: Callable[[Store, Batch], None],
-    trigger: Trigger = None,
-) -> StreamingQuery:
-    """Run ``update`` on the requests of each micro-batch that this stream has not had before."""
-    seen = f"{name}_seen"
-
-    def without_copies(store: Store, batch: DataFrame, _: int) -> None:
-        fresh = Batch.written(unseen_rows(store, seen, batch, "request_id"), BY_REQUEST_DAY)
-        ids = fresh.rows.select("request_id", "requested_at")
-        remember = partial(fresh.append_to, store, seen, ids, BY_REQUEST_DAY)
-        side_by_side(store.spark, [remember, partial(update, store, fresh)])
-
-    return start_stream(requests, store_dir, name, without_copies, trigger)
-
-
 def start_intake(
     requests: DataFrame, tables: Tables, store_dir: Folder, trigger: Trigger = None
 ) -> StreamingQuery:
-    """Store each request once: under its day if its ids are known, otherwise in the quarantine."""
+    """Store each request once under its day: as landed if its ids are known, else in quarantine.
+
+    Copies are recognised from those two tables, so the stream keeps no other state.
+    """
 
-    def update(store: Store, fresh: Batch) -> None:
-        routed, accepted = materialize(_route(fresh, tables)), F.col("route") == "ACCEPTED"
-        side_by_side(
-            store.spark,
-            [
-                partial(fresh.append_to, store, LANDED, routed.where(accepted), BY_REQUEST_DAY),
-                partial(store.append, QUARANTINE, routed.where(~accepted)),
-            ],
-        )
+    def update(store: Store, batch: DataFrame, _: int) -> None:
+        fresh = unseen_rows(store, [LANDED, QUARANTINE], batch, "request_id")
+        routed = Batch.written(_route(fresh, Batch.scanned(batch), tables), BY_REQUEST_DAY)
+        parts = {LANDED: "route = 'ACCEPTED'", QUARANTINE: "route <> 'ACCEPTED'"}
+        writes = [
+            partial(routed.append_to, store, name, routed.rows.where(belongs), BY_REQUEST_DAY)
+            for name, belongs in parts.items()
+        ]
+        side_by_side(store.spark, writes)
 
-    return start_request_stream(requests, store_dir, "intake", update, trigger)
+    return start_stream(requests, store_dir, "intake", update, trigger)
 
 
 def intake_log(store: Store) -> DataFrame:
@@ -70,13 +53,13 @@ def intake_log(store: Store) -> DataFrame:
     )
 
 
-def _route(requests: Batch, tables: Tables) -> DataFrame:
-    rows = requests.rows
+def _route(requests: DataFrame, batch: Batch, tables: Tables) -> DataFrame:
+    rows = requests
     for name in ("course", "student"):
         key = id_column(name)
-        rows = flag_matches(rows, requests.narrow(tables[name], key), [key], f"{name}_known")
+        rows = flag_matches(rows, batch.narrow(tables[name], key), [key], f"{name}_known")
     return rows.selectExpr(
-        *requests.rows.columns,
+        *requests.columns,
         """CASE WHEN student_id IS NULL OR course_id IS NULL THEN 'MISSING_ID'
                 WHEN NOT course_known THEN 'UNKNOWN_COURSE'
                 WHEN NOT student_known THEN 'UNKNOWN_STUDENT'

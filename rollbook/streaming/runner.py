@@ -5,6 +5,7 @@ state store would keep every key for ever, so these jobs keep their state in par
 where a micro-batch reads and rewrites only the partitions that it touches.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from uuid import uuid4
 
@@ -17,6 +18,8 @@ from rollbook.sources.housekeeping import compact
 from rollbook.sources.store import Store
 from rollbook.sources.tables import Folder
 
+log = logging.getLogger(__name__)
+
 # The arguments of DataStreamWriter.trigger, such as {"availableNow": True}.
 Trigger = Mapping[str, object] | None
 
@@ -50,11 +53,14 @@ def start_stream(
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         store = Store(batch.sparkSession, store_dir)
-        if not store.is_applied(feed_id, batch_no):
-            with store.transaction(feed_id, batch_no):
-                update(store, batch, batch_no)
-                for table in store:
-                    compact(store, table, MAX_FOLDERS_PER_PARTITION)
+        if store.is_applied(feed_id, batch_no):
+            log.info("Stream %s skips micro-batch %d, which was applied before", name, batch_no)
+            return
+        with store.transaction(feed_id, batch_no):
+            update(store, batch, batch_no)
+            for table in store:
+                compact(store, table, MAX_FOLDERS_PER_PARTITION)
+        log.info("Stream %s applied micro-batch %d", name, batch_no)
 
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", str(progress))
     return (writer.trigger(**trigger) if trigger else writer).start()

@@ -1,6 +1,8 @@
 """Live views of registration traffic: sliding windows per department, and students' visits."""
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,11 +12,13 @@ from rollbook.functions.clock import MINUTE_MICROS, floor_to, micros_between, to
 from rollbook.operators import union_all
 from rollbook.operators.skew import lookup
 from rollbook.schema import PAIR
-from rollbook.sources.merge import Batch, merge_partitions
-from rollbook.sources.store import Layout, Store
+from rollbook.session import side_by_side
+from rollbook.sources.layout import Layout
+from rollbook.sources.merge import Batch, merge_partitions, unseen_rows
+from rollbook.sources.store import Store
 from rollbook.sources.tables import Folder, Tables
-from rollbook.streaming.intake import start_request_stream
-from rollbook.streaming.runner import Trigger
+from rollbook.streaming.intake import BY_REQUEST_DAY
+from rollbook.streaming.runner import Trigger, start_stream
 
 WINDOWS = "request_window"
 SESSIONS = "request_session"
@@ -53,7 +57,7 @@ def start_windows(
         )
         merge_partitions(store, WINDOWS, Batch.written(total(ones), _BY_WINDOW_DAY), total)
 
-    return start_request_stream(requests, store_dir, "windows", update, trigger)
+    return _start_without_copies(requests, store_dir, "windows", update, trigger)
 
 
 def start_sessions(
@@ -76,18 +80,33 @@ def start_sessions(
         if earliest is None:
             return
         first_day = (earliest - timedelta(minutes=gap_minutes)).date().isoformat()
-
-        def days_in_reach(table: str) -> list[str]:
-            return [day for day in store.folders(table) if day >= first_day]
-
-        days = days_in_reach(_SESSION_COURSES)
+        in_reach = {day for day in store.folders(_SESSION_COURSES) if day >= first_day}
+        days = in_reach.union(fresh.partitions[BY_REQUEST_DAY])
         pieces = store.read(_SESSION_COURSES, days).unionByName(pieces)
         united = _unite(pieces, gap_minutes * MINUTE_MICROS)
         store.replace_partitions(_SESSION_COURSES, united, days)
-        written = store.read(_SESSION_COURSES, days_in_reach(_SESSION_COURSES))
-        store.replace_partitions(SESSIONS, _summarize(written), days_in_reach(SESSIONS))
+        store.replace_partitions(SESSIONS, _summarize(store.read(_SESSION_COURSES, days)), days)
+
+    return _start_without_copies(requests, store_dir, "sessions", update, trigger)
+
+
+def _start_without_copies(
+    requests: DataFrame,
+    store_dir: Folder,
+    name: str,
+    update: Callable[[Store, Batch], None],
+    trigger: Trigger,
+) -> StreamingQuery:
+    """Run ``update`` on the requests of each micro-batch that this stream has not had before."""
+    seen = f"{name}_seen"
+
+    def without_copies(store: Store, batch: DataFrame, _: int) -> None:
+        fresh = Batch.written(unseen_rows(store, [seen], batch, "request_id"), BY_REQUEST_DAY)
+        ids = fresh.rows.select("request_id", "requested_at")
+        remember = partial(fresh.append_to, store, seen, ids, BY_REQUEST_DAY)
+        side_by_side(store.spark, [remember, partial(update, store, fresh)])
 
-    return start_request_stream(requests, store_dir, "sessions", update, trigger)
+    return start_stream(requests, store_dir, name, without_copies, trigger)
 
 
 def _unite(pieces: DataFrame, gap: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """A term's work from the command line. The keys are made up."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -38,6 +40,8 @@ def test_from_extracts_to_a_published_report(spark, tmp_path, capsys):
     for _ in range(2):
         assert run("register", store, f"{raw}/registration_request.parquet", "--batch-id", "a") == 0
     assert run("stream", "registration", store, tmp_path / "feed", "--once") == 0
+    assert run("audit", store) == 0
+    assert run("audit", store, "--waitlist-limit", 2) == 1
     assert run("compact", store, "waitlist") == 0
     assert run("rotate-key", store, "--old-key-file", key, "--new-key-file", new_key) == 0
     assert run("validate", store, tmp_path / "findings") == 0
@@ -58,3 +62,58 @@ def test_jobs_are_listed_and_unknown_ones_refused(capsys):
     assert "student_transcript: Give each student's" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         run("run", "no_such_job", "anywhere")
+
+
+def test_a_job_takes_settings_and_keeps_its_tables(spark, tmp_path):
+    rows = [(1, 1, 1, None, None), (2, 2, 1, None, None), (3, 3, 2, None, None)]
+    raw = write_dataset(tmp_path / "raw", **tidy_university(enrollment=rows))
+    roster = tmp_path / "roster"
+    assert run("run", "course_roster_lookup", raw, "--set", "course_id=2", "--output", roster) == 0
+    assert pq.read_table(roster)["student_id"].to_pylist() == [3]
+    assert run("run", "load_courses", raw, "--store", tmp_path / "store") == 0
+    assert Store(spark, tmp_path / "store")["course"].count() == 2
+
+
+def test_a_delivery_of_enrollments_updates_the_kept_tables(spark, tmp_path):
+    raw, store = write_dataset(tmp_path / "raw", **tidy_university()), tmp_path / "store"
+    day, delivery = date(2026, 5, 1), tmp_path / "delivery.parquet"
+    pq.write_table(arrow_table("enrollment", [(1, 7, 1, 1, day), (2, 7, 1, 2, day)]), delivery)
+
+    assert run("build-seats", raw, store) == 0
+    assert run("refresh-seats", store, delivery, "--batch-id", "may") == 0
+    assert run("merge-postings", store, delivery) == 0
+    assert run("refresh-folders", store, delivery, "--data", raw) == 0
+    assert run("folders", store) == 0
+
+    tables = Store(spark, store)
+    assert rows_of(tables["seat_status"], "course_id", "enrolled_count") == [(1, 2), (2, 0)]
+    assert rows_of(tables["current_grade"]) == [(7, 1, 2, 2, day, 2)]
+    assert list(tables.folders("enrollment_by_semester")) == ["1"]
+
+
+def test_a_job_is_explained_with_its_settings(capsys):
+    assert run("jobs", "request_bursts") == 0
+    assert "--set min_requests=20" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "line, complaint",
+    [
+        ("run request_bursts data --set speed=1", "no setting speed"),
+        ("run request_bursts data --set seconds=soon", "no value for seconds"),
+        ("run request_bursts data --store kept", "writes no tables"),
+        ("run load_people data --store kept", "needs --key-file"),
+        ("rebuild data store", "needs --key-file"),
+        ("rebuild data store --key-file nowhere", "cannot read nowhere"),
+        ("insert store pupil rows", "invalid choice"),
+    ],
+)
+def test_mistakes_are_named_before_any_work_starts(capsys, line, complaint):
+    with pytest.raises(SystemExit) as stop:
+        run(*line.split())
+    assert stop.value.code == 2 and complaint in capsys.readouterr().err
+
+
+def test_a_missing_table_is_reported_without_a_traceback(spark, tmp_path, capsys):
+    assert run("validate", tmp_path / "nothing", tmp_path / "findings") == 2
+    assert "table course is missing" in capsys.readouterr().err

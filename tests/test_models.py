@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.plans.models.dropout import predict_dropout
 from rollbook.plans.models.forecasts import forecast_course_demand, predict_grades
 from rollbook.plans.models.recommendations import recommend_courses
+from rollbook.plans.models.scorecard import model_scorecard
 from rollbook.plans.models.segments import student_segments
 from rollbook.plans.traffic.scripts import detect_scripted_accounts
 from rollbook.sources.tables import open_tables
@@ -93,6 +94,15 @@ def test_dropout_risks(spark, sample):
     assert dict(rows_of(blind, "student_id", "risk")) == pytest.approx(risks)
 
 
+def test_the_scorecard_shows_every_model_ahead_of_its_baseline(spark, sample):
+    scores = {row.model: row for row in model_scorecard(spark, sample).collect()}
+    assert len(scores) == 4 and all(row.beats_baseline for row in scores.values())
+    grades = predict_grades(spark, sample)
+    ratio = error_ratio(grades, "actual_point", "predicted_point", "baseline_point", 2)
+    listed = scores["predict_grades"]
+    assert listed.score / listed.baseline == pytest.approx(ratio)
+
+
 def test_models_without_anything_to_learn_from(spark):
     tables = frames(spark, **tidy_university(enrollment=[(1, 1, 1, 2, DAY)]))
     assert rows_of(predict_grades(spark, tables)) == [(1, 0.0, None, None)]

@@ -53,6 +53,20 @@ def test_previous_values_cross_slices(rows, either_size):
     assert rows_of(result, "id", "before") == expected
 
 
+@pytest.mark.parametrize("early_limit", [1000, 2])
+def test_first_rows_below_and_above_the_limit_that_spark_applies_early(
+    rows, as_if_huge, configure, early_limit
+):
+    configure({"spark.sql.optimizer.windowGroupLimitThreshold": early_limit})
+    places, expected = Counter(), []
+    for key, _, number in IN_ORDER:
+        places[key] += 1
+        if places[key] <= 20:
+            expected.append((number, places[key]))
+    result = ordered.first_rows(rows, ["key"], ordered.nulls_last(*ORDER), 20, "place")
+    assert rows_of(result, "id", "place") == sorted(expected)
+
+
 def test_ids_have_no_gaps(rows, either_size):
     result = ordered.assign_ids(rows, "new_id", ordered.nulls_last(*ORDER), start=-7)
     assert rows_of(result, "new_id", "id") == list(enumerate([row[2] for row in IN_ORDER], -7))

@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 
 from rollbook.plans.registration import ledger
 from rollbook.plans.registration.allocation import MESSAGES, Terms, register_batch
+from rollbook.plans.registration.audit import registration_audit
+from rollbook.plans.registration.overflow import overflow_seat_offers
 from rollbook.plans.registration.promotion import promote_waitlist
 from rollbook.sources.store import Store
 from rollbook.sources.tables import working_store
@@ -18,6 +20,7 @@ from tests.datasets import (
     messy_university,
     request,
     rows_of,
+    student,
     tidy_university,
 )
 from tests.desk import as_made, as_received, serve_in_turn
@@ -72,6 +75,25 @@ def test_priority_follows_the_row_count_and_not_the_highest_priority(spark):
     assert decided == [("WAITLISTED", 3)]
 
 
+@pytest.mark.parametrize("capacity", [985, 986], ids=["cut early", "too long to cut early"])
+def test_a_course_far_above_the_usual_capacity_is_filled_whole(spark, capacity):
+    numbers = range(capacity + 20)
+    decided = decide(
+        spark,
+        [request(number, number, 1) for number in numbers],
+        course=[course(1, capacity=capacity)],
+        student=[student(number) for number in numbers],
+    )
+    outcomes = ["ENROLLED"] * capacity + ["WAITLISTED"] * 15 + ["REJECTED_FULL"] * 5
+    assert [outcome for outcome, _ in decided] == outcomes
+
+
+def test_refused_requests_take_no_turn_however_many_come_first(spark):
+    strangers = [request(number, -number, 1) for number in range(50)]
+    decided = decide(spark, [*strangers, request(50, 1, 1)])
+    assert [outcome for outcome, _ in decided] == ["STUDENT_NOT_FOUND"] * 50 + ["ENROLLED"]
+
+
 def test_a_seat_won_in_the_batch_satisfies_no_prerequisite(spark):
     decided = decide(
         spark,
@@ -107,6 +129,25 @@ def test_a_run_that_stops_before_a_commit_resumes_exactly(spark, tmp_path, eithe
         assert stored == sorted([row[:3] for row in data[table]] + added)
 
 
+def test_tables_arranged_by_id_range_give_the_same_decisions(spark, tmp_path):
+    ids = [number << 20 for number in range(1, 5)]
+    data = tidy_university(
+        course=[course(number, capacity=2) for number in ids],
+        student=[student(number) for number in ids],
+        enrollment=[(n, number, number, None, DAY) for n, number in enumerate(ids)],
+    )
+    store = working_store(spark, frames(spark, **data), tmp_path, ledger.BASE_TABLES)
+    ledger.arrange_for_small_batches(store)
+    assert sorted(store.folders("enrollment")) == ["1", "2", "3", "4"]
+
+    first = [request(1, ids[1], ids[0])]
+    second = [request(2, ids[2], ids[0]), request(3, ids[1], ids[0]), request(4, ids[0], ids[1])]
+    for name, rows in {"first": first, "second": second}.items():
+        ledger.apply_batch(store, frame(spark, "registration_request", rows), name)
+    assert rows_of(store[ledger.DECISIONS], *DECISION) == serve_in_turn(data, first + second)
+    assert [store.read("enrollment", [part]).count() for part in "1234"] == [2, 2, 1, 1]
+
+
 def test_a_failed_write_shows_nothing_and_can_be_retried(spark, tmp_path, monkeypatch):
     tables = frames(spark, **tidy_university())
     store = working_store(spark, tables, tmp_path, [*ledger.BASE_TABLES, "semester"])
@@ -135,3 +176,46 @@ def test_promotion_moves_pairs_from_one_table_to_the_other_once(spark, tmp_path)
     store = Store(spark, tmp_path)
     assert rows_of(store["enrollment"]) == [*FULL_COURSE[:4], (5, 8, 1, None, today)]
     assert rows_of(store["waitlist"], "waitlist_id") == [(1,), (4,)]
+
+
+def test_the_audit_finds_each_way_in_which_tables_and_decisions_part(spark, tmp_path):
+    store = working_store(spark, frames(spark, **tidy_university()), tmp_path, ledger.BASE_TABLES)
+    requests = frame(spark, "registration_request", [request(n, n, 1) for n in range(1, 9)])
+    ledger.apply_batch(store, requests, "only")
+
+    def violations(terms=Terms(), **changes):
+        found = registration_audit(spark, {**store, **changes}, terms).where("violations > 0")
+        return dict(rows_of(found, "law", "violations"))
+
+    regraded = store["enrollment"].unionByName(frame(spark, "enrollment", [(6, 1, 1, 1, DAY)]))
+    assert violations(enrollment=regraded) == {}
+
+    decisions = store[ledger.DECISIONS]
+    lost_and_doubled = {
+        "enrollment": store["enrollment"].where("student_id <> 1"),
+        "waitlist": store["waitlist"].where("student_id <> 6"),
+        ledger.DECISIONS: decisions.unionByName(decisions.where("request_id = 2")),
+    }
+    assert violations(**lost_and_doubled) == dict.fromkeys(
+        ["decided_once", "granted_once", "seat_stored", "place_stored", "full_when_refused"], 1
+    )
+    shrunk = frame(spark, "course", [course(1, capacity=4)])
+    overfull = violations(Terms(waitlist_limit=2), course=shrunk)
+    assert overfull == {"within_capacity": 1, "within_limit": 1}
+
+
+def test_spare_seats_of_other_sections_are_offered_in_turn(spark, either_size):
+    sections = [course(n, course_name=name) for n, name in enumerate(["Maps", " MAPS", "maps "], 1)]
+    unusable = [
+        course(4, course_name="Maps", semester_id=2),
+        course(5, course_name="Maps", capacity=4),
+    ]
+    data = tidy_university(
+        course=sections + unusable,
+        enrollment=[*FULL_COURSE, (6, 7, 2, None, DAY), (7, None, 2, None, DAY)],
+        waitlist=[(1, 8, 2, DAY, 1)],
+        registration_request=[request(n, n % 30 + 1, 1) for n in range(60)],
+    )
+    offers = overflow_seat_offers(spark, frames(spark, **data), Terms(waitlist_limit=0))
+    expected = [(6, 2), (9, 2), *[(number, 3) for number in range(10, 15)]]
+    assert rows_of(offers) == [(number - 1, number, 1, offered) for number, offered in expected]

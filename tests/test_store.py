@@ -9,8 +9,15 @@ import pytest
 
 from rollbook.sources import housekeeping, merge, scratch
 from rollbook.sources.delimited import MALFORMED, read_delimited, write_delimited
-from rollbook.sources.store import Layout, Store
-from rollbook.sources.tables import SchemaError, open_tables, require_tables, summary_table
+from rollbook.sources.layout import Layout
+from rollbook.sources.store import Store
+from rollbook.sources.tables import (
+    SchemaError,
+    open_tables,
+    require_tables,
+    summary_table,
+    working_store,
+)
 from tests.datasets import rows_of
 
 BY_TEN = Layout.by_id_range("id", run=10)
@@ -67,6 +74,19 @@ def test_an_upsert_leaves_other_partitions_alone(spark, tmp_path):
     assert [part for part in before if store.folders("a")[part] == before[part]] == ["0", "1"]
 
 
+@pytest.mark.parametrize(
+    "values", [[], [None], [3, 4], [None, -15, 4, 25], list(range(0, 400, 10))], ids=len
+)
+def test_a_batch_lands_in_the_partitions_that_it_measured(spark, tmp_path, values):
+    store, rows = Store(spark, tmp_path), summary_table(spark, list(zip(values)), "id bigint")
+    batch = merge.Batch.scanned(rows, BY_TEN)
+    batch.append_to(store, "known", rows, BY_TEN)
+    store.append("unknown", rows, BY_TEN)
+    for name in store:
+        assert sorted(store.folders(name)) == batch.partitions[BY_TEN]
+        assert rows_of(batch.read_touched(store, name)) == rows_of(rows)
+
+
 def test_the_highest_id_follows_appends_and_removals(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.replace("a", spark.range(0), BY_TEN)
@@ -129,6 +149,12 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
         require_tables(spark, open_tables(spark, tmp_path), ["major", "grade"])
 
 
+def test_a_store_is_not_started_from_a_source_that_lacks_a_table(spark, tmp_path):
+    with pytest.raises(SchemaError, match="course, student"):
+        working_store(spark, tmp_path / "mistyped", tmp_path / "store", ["course", "student"])
+    assert Store(spark, tmp_path / "store").version == 0
+
+
 def test_any_text_survives_a_delimited_file(spark, tmp_path):
     texts = [None, "", " ", " a ", "\\N", '"', 'a,"b"', "#"]
     texts += ["a\r\nb", "%0A", "%25", "\\", "\0", "😀"]
