@@ -37,6 +37,13 @@ Command = Callable[[SparkSession, Namespace], int | None]
 
 _STREAMS = ("registration", "intake", "windows", "sessions", "seats", "gpa", "conversion")
 
+# Reader options by file format. Text stays text, which an insert converts to the declared types.
+_FORMATS = {
+    "parquet": {},
+    "csv": {"header": "true", "escape": '"', "mode": "FAILFAST"},
+    "json": {"primitivesAsString": "true", "mode": "FAILFAST"},
+}
+
 
 def _key_from_file(path: str) -> bytes:
     try:
@@ -54,7 +61,7 @@ _KEY = {"type": _key_from_file, "help": "file with the key as 32 hexadecimal dig
 _ARGUMENTS = {
     "data": {"help": "folder of raw extracts, or a store"},
     "store": {"help": "folder of the store to change"},
-    "rows": {"help": "Parquet file or folder"},
+    "rows": {"help": "file or folder, in Parquet unless stated"},
     "sheets": {"help": "folder of comma-separated grade sheets"},
     "feed": {"help": "folder in which Parquet files arrive"},
     "table": {"help": "name of a stored table"},
@@ -72,6 +79,8 @@ _ARGUMENTS = {
         "metavar": "NAME=VALUE",
         "help": "a setting that 'jobs JOB' lists",
     },
+    "--format": {"choices": list(_FORMATS), "default": "parquet"},
+    "--order-by": {"nargs": "+", "default": [], "help": "columns that order the new keys"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the time to take as now"},
     "--batch-id": {"required": True, "help": "a batch is applied once per id"},
     "--key-file": {**_KEY, "dest": "key"},
@@ -195,15 +204,24 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
     _deliver(rebuild.rebuild_dataset(spark, args.data, args.store, args.key))
 
 
-@_command("insert", "store", "declared_table", "rows", "--key-file", "--as-of")
+@_command("init", "store")
+def _init(spark: SparkSession, args: Namespace) -> None:
+    """Create the twelve tables without rows, ready for inserts."""
+    insert.create_tables(Store(spark, args.store))
+
+
+@_command(
+    "insert", "store", "declared_table", "rows", "--format", "--order-by", "--key-file", "--as-of"
+)
 def _insert(spark: SparkSession, args: Namespace) -> int:
     """Insert rows, all or none. A password_text column is encrypted on the way."""
-    spec, rows = STORED[args.declared_table], spark.read.parquet(args.rows)
+    spec = STORED[args.declared_table]
+    rows = spark.read.load(args.rows, args.format, **_FORMATS[args.format])
     if args.key:
         cipher = Cipher(spark, args.key)
         rows = passwords.encrypt_columns(rows, {"password_text": "password"}, cipher)
     try:
-        insert.insert_rows(Store(spark, args.store), spec, rows, _now(args).date())
+        insert.insert_rows(Store(spark, args.store), spec, rows, _now(args).date(), args.order_by)
     except insert.InsertRefused as refusal:
         print(refusal)
         return 1

@@ -16,7 +16,8 @@ from rollbook.sources.tables import Source, Tables, open_tables
 
 def direct_prerequisites(tables: Tables) -> DataFrame:
     """Return each requirement once, leaving out a course's requirement of itself."""
-    return tables["course_prerequisite"].where("course_id <> prerequisite_course_id").distinct()
+    steps = tables["course_prerequisite"].select("course_id", "prerequisite_course_id")
+    return steps.where("course_id <> prerequisite_course_id").distinct()
 
 
 def prerequisite_closure(spark: SparkSession, source: Source) -> DataFrame:

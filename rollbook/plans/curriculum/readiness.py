@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators import union_all
+from rollbook.operators.search import reachable_avoiding
 from rollbook.operators.skew import lookup
 from rollbook.plans.curriculum.prerequisites import direct_prerequisites
 from rollbook.plans.reports.listings import enrollment_grades
 from rollbook.schema import PAIR
-from rollbook.sources.scratch import materialize, materialize_counted
 from rollbook.sources.tables import Source, Tables, open_tables
 
 _ATTEMPT = ["student_id", "prerequisite_course_id"]
-_STEPS_PER_PASS = 3
 
 
 def missing_prerequisites(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,12 +32,12 @@ def remaining_prerequisites(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     waiting = tables["waitlist"].select(*PAIR).dropna().distinct()
-    steps = materialize(direct_prerequisites(tables).withColumnRenamed("course_id", "reached"))
-    passed = enrollment_grades(spark, tables).where("grade_point > 0").select(*PAIR).toDF(*_ATTEMPT)
-    for relevant, key in zip((waiting, steps), _ATTEMPT):
-        passed = lookup(passed, relevant.select(key).distinct(), key, "semi")
-    passed = materialize(passed.distinct())
-    found = _search(waiting, steps, passed)
+    passed = enrollment_grades(spark, tables).where("grade_point > 0").select(*PAIR)
+    found = reachable_avoiding(
+        searches=waiting.toDF("owner", "start"),
+        edges=direct_prerequisites(tables).toDF("src", "dst"),
+        stops=passed.toDF("owner", "dst"),
+    ).toDF(*PAIR, "reached")
     credits = tables["course"].selectExpr("course_id AS reached", "credits")
     return (
         lookup(found, credits, "reached", "left")
@@ -51,30 +49,6 @@ def remaining_prerequisites(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _search(waiting: DataFrame, steps: DataFrame, passed: DataFrame) -> DataFrame:
-    """Return each pair with every course ``reached`` from it, its own included, breadth first.
-
-    A pair whose search has ended is left out of later passes, so these get smaller and smaller.
-    """
-    seen = waiting.selectExpr(*PAIR, "course_id AS reached", "0 AS depth")
-    found, depth = [seen], 0
-    while True:
-        levels = [seen.where(F.col("depth") == depth)]
-        for _ in range(_STEPS_PER_PASS):
-            onward = lookup(lookup(levels[-1], steps, "reached"), passed, _ATTEMPT, "anti")
-            deeper = ["prerequisite_course_id AS reached", "depth + 1 AS depth"]
-            levels.append(onward.selectExpr(*PAIR, *deeper).distinct())
-        at_front = F.col("depth") == depth + _STEPS_PER_PASS
-        visits = union_all([seen, *levels[1:]])
-        shortest = visits.groupBy(*PAIR, "reached").agg(F.min("depth").alias("depth"))
-        seen, unfinished = materialize_counted(shortest, at_front)
-        found.append(seen.where(F.col("depth") > depth))
-        if not unfinished:
-            return union_all(found)
-        seen = lookup(seen, seen.where(at_front).select(*PAIR).distinct(), PAIR, "semi")
-        depth += _STEPS_PER_PASS
-
-
 def _results(spark: SparkSession, tables: Tables) -> DataFrame:
     """Sum up a student's rows in a course as the ``result`` PASSED, FAILED or UNGRADED."""
     return (

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from rollbook.operators import conform, constraints
 from rollbook.operators.ordered import assign_ids
 from rollbook.operators.skew import flag_matches
-from rollbook.schema import TableSpec
+from rollbook.schema import STORED, TableSpec
 from rollbook.sources.merge import Batch
 from rollbook.sources.scratch import materialize, materialize_counted
 from rollbook.sources.store import Store
-from rollbook.sources.tables import SchemaError
+from rollbook.sources.tables import SchemaError, summary_table
 
 
 class InsertRefused(ValueError):
@@ -28,6 +28,15 @@ class InsertRefused(ValueError):
         self.faults = dict(faults)
 
 
+def create_tables(store: Store) -> None:
+    """Create and commit, without rows, each of the twelve tables that the store lacks."""
+    with store.transaction():
+        for name, spec in STORED.items():
+            if name not in store:
+                no_rows = summary_table(store.spark, [], spec.ddl)
+                store.create(name, conform.add_derived_columns(no_rows, spec).schema)
+
+
 def insert_rows(
     store: Store, spec: TableSpec, rows: DataFrame, today: date, order_by: Sequence[str] = ()
 ) -> None:

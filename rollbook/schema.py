@@ -49,6 +49,7 @@ class Field:
 
     @property
     def spark_type(self) -> str:
+        """Name the Spark type in which the column is kept."""
         return _SPARK_TYPES.get(self.type, self.type)
 
 
@@ -64,18 +65,22 @@ class TableSpec:
 
     @property
     def columns(self) -> list[str]:
+        """Name the declared columns, without the derived ones."""
         return [column.name for column in self.fields]
 
     @property
     def key(self) -> list[str]:
+        """Name the columns of the primary key."""
         return self.columns[: self.key_size]
 
     @property
     def foreign_keys(self) -> list[Field]:
+        """Return the columns that must match another table's key."""
         return [column for column in self.fields if column.parent]
 
     @property
     def ddl(self) -> str:
+        """Write the declared columns as a schema for Spark's readers."""
         return ", ".join(f"{column.name} {column.spark_type}" for column in self.fields)
 
 

@@ -22,6 +22,7 @@ class SharedPath:
         return SharedPath(self._spark, f"{self}/{name}")
 
     def exists(self) -> bool:
+        """Tell whether there is a file or folder here."""
         return self._system.exists(self._path)
 
     def names(self) -> list[str]:
@@ -36,9 +37,11 @@ class SharedPath:
         return self._system.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
         self._system.mkdirs(self._path)
 
     def read_text(self) -> str:
+        """Read a small UTF-8 file whole."""
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
@@ -59,6 +62,7 @@ class SharedPath:
         """Give this file or folder a name that is not taken yet."""
         if target.exists():
             raise FileExistsError(f"{target} exists already")
+        self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}")
 
@@ -70,8 +74,10 @@ class TemporaryFolder(SharedPath):
         super().__init__(parent._spark, f"{parent}/rollbook-{uuid4().hex}")
 
     def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
         self._system.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        """Have the folder deleted when the application ends."""
         self.make_folder()
         self._system.deleteOnExit(self._path)

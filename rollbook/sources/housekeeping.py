@@ -3,6 +3,9 @@
 from rollbook.sources.files import SharedPath
 from rollbook.sources.store import Store
 
+# The folders of a store that hold its commits and the progress of its streams.
+_RECORDS = ("_versions", "_streams")
+
 
 def compact(store: Store, name: str, max_folders: int = 1) -> int:
     """Merge the small folders of partitions that have too many, and return how many were merged.
@@ -30,12 +33,10 @@ def unlisted_folders(store: Store) -> list[str]:
     running writer or a store that links to them still needs them.
     """
     listed = {path for name in store for path in store.paths(name)}
-    partly_listed = {path.rpartition("/")[0] for path in listed}
     unlisted = []
-    for table in (store.root / name for name in store.root.names() if not name.startswith("_")):
-        for write in (table / name for name in table.names()):
-            if str(write) in partly_listed:
-                unlisted += [f"{write}/{part}" for part in write.names() if "=" in part]
-            else:
-                unlisted.append(str(write))
-    return [path for path in unlisted if path not in listed]
+    for table in (store.root / name for name in store.root.names() if name not in _RECORDS):
+        for entry in table.names():
+            folder = table / entry
+            writes = [folder / name for name in folder.names()] if "=" in entry else [folder]
+            unlisted += [path for path in map(str, writes) if path not in listed]
+    return unlisted

@@ -69,20 +69,21 @@ class Batch:
 
 
 def unseen_rows(store: Store, names: Sequence[str], rows: DataFrame, key: str) -> DataFrame:
-    """Return the distinct rows whose key is in none of some partitioned tables, if they exist.
+    """Return one row per key that is in none of some partitioned tables, which need not exist.
 
     A copy falls in the same partition as its original, so only the rows' own partitions are
     searched, and there only their range of keys. That stays exact however late a copy comes, with
     no state to expire.
     """
-    names = [name for name in names if name in store]
+    # Grouped by the key alone, the rows are already partitioned as the join below needs them.
+    distinct, names = rows.dropDuplicates([key]), [name for name in names if name in store]
     if not names:
-        return rows.distinct()
+        return distinct
     touched = [store.layout(name).values() for name in names]
     low, high, *partitions = rows.agg(F.min(key), F.max(key), *touched).first()
     seen = union_all(store.read(name, parts).select(key) for name, parts in zip(names, partitions))
     in_range = F.col(key).between(F.lit(low), F.lit(high))
-    return rows.distinct().join(seen.where(in_range), key, "anti")
+    return distinct.join(seen.where(in_range), key, "anti")
 
 
 def merge_partitions(

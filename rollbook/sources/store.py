@@ -2,7 +2,12 @@
 
 Every write goes to a new folder, and a small JSON file per version lists the folders that make up
 each table. Publishing that file is the commit, so readers see all of a change or none of it, and
-whatever a stopped job left behind is never read. Nothing is overwritten or deleted.
+whatever a stopped job left behind is never read. Nothing is overwritten or deleted::
+
+    _versions/000000000002.json
+    enrollment/00000001-<random>/                       a table, written once
+    landed_request/day=2026-06-12/00000001-<random>/    a partition, appended to twice
+    landed_request/day=2026-06-12/00000002-<random>/
 
 A store takes one writer at a time. Its versions run from 1 without gaps and must all be kept.
 """
@@ -10,17 +15,16 @@ A store takes one writer at a time. Its versions run from 1 without gaps and mus
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.sources.files import SharedPath
+from rollbook.sources.files import SharedPath, TemporaryFolder
 from rollbook.sources.layout import Layout, partition_of
 from rollbook.sources.scratch import short_lived_scratch
 
@@ -132,13 +136,17 @@ class Store(Mapping[str, DataFrame]):
         if name not in self:
             self.create(name, rows.schema, layout)
         rows, layout = rows.selectExpr(*_casts(self.schema(name))), self.layout(name)
-        if layout is None:
-            self._add(name, {_WHOLE_TABLE: _write(rows, self._new_folder(name))})
-        elif partitions is not None and len(partitions) == 1:
-            (only,) = partitions
-            self._add(name, {only: _write(rows, f"{self._new_folder(name)}/{layout.label}={only}")})
+
+        def folder_for(partition: str) -> SharedPath:
+            return self._new_folder(f"{name}/{layout.label}={partition}" if layout else name)
+
+        partitions = partitions if layout else [_WHOLE_TABLE]
+        if partitions is not None and len(partitions) == 1:
+            written = {partition: str(folder_for(partition)) for partition in partitions}
+            rows.write.parquet(*written.values())
         else:
-            self._add(name, self._write_parts(name, layout.arrange(rows, partitions), layout.label))
+            written = self._write_parts(layout.arrange(rows, partitions), layout.label, folder_for)
+        self._add(name, written)
 
     def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Make the rows the whole table."""
@@ -166,13 +174,14 @@ class Store(Mapping[str, DataFrame]):
 
         Each table is given as its name and the columns that it takes.
         """
-        (_, true_columns), (false_table, false_columns) = if_true, if_false
+        (true_table, true_columns), (false_table, false_columns) = if_true, if_false
         parted = rows.select(
             *(F.when(condition, F.col(name)).alias(name) for name in true_columns),
             *(F.when(~condition, F.col(name)).alias(name) for name in false_columns),
             condition.alias("part"),
         )
-        written = self._write_parts(false_table, parted, "part")
+        folders = {"true": self._new_folder(true_table), "false": self._new_folder(false_table)}
+        written = self._write_parts(parted, "part", folders.get)
         for part, (table, columns) in {"true": if_true, "false": if_false}.items():
             paths = [written[part]] if part in written else []
             self.link(table, rows.select(*columns).schema, paths)
@@ -228,15 +237,24 @@ class Store(Mapping[str, DataFrame]):
             raise KeyError(f"The store at {self.root} has no table {name}")
         return self._tables[name]
 
-    def _new_folder(self, name: str) -> str:
-        return f"{self.root}/{name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
+    def _new_folder(self, parent: str) -> SharedPath:
+        return self.root / f"{parent}/{self.version + 1:08d}-{uuid4().hex[:12]}"
 
-    def _write_parts(self, name: str, rows: DataFrame, split_by: str) -> dict[str, str]:
-        """Write rows to a new folder that no table lists yet. Return the path of each part."""
-        folder = self._new_folder(name)
-        rows.write.partitionBy(split_by).parquet(folder)
-        written = [entry for entry in SharedPath(self.spark, folder).names() if "=" in entry]
-        return {partition_of(entry): f"{folder}/{entry}" for entry in written}
+    def _write_parts(
+        self, rows: DataFrame, split_by: str, folder_for: Callable[[str], SharedPath]
+    ) -> dict[str, str]:
+        """Write rows in one pass, and move each part to its new folder. Return those folders."""
+        staging, written = TemporaryFolder(self.root / "_staging"), {}
+        try:
+            rows.write.partitionBy(split_by).parquet(str(staging))
+            for entry in staging.names():
+                if entry.startswith(f"{split_by}="):
+                    folder = folder_for(partition_of(entry))
+                    (staging / entry).rename(folder)
+                    written[partition_of(entry)] = str(folder)
+        finally:
+            staging.remove()
+        return written
 
     def _add(self, name: str, written: Mapping[str, str]) -> None:
         for partition, path in written.items():

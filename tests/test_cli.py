@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rollbook.cli import main
+from rollbook.plans.reports.standard import department_course_summary
 from rollbook.sources.store import Store
 from tests.datasets import (
     arrow_table,
@@ -57,6 +58,26 @@ def test_from_extracts_to_a_published_report(spark, tmp_path, capsys):
     assert sorted(pq.read_table(tmp_path / "queue")["student_id"].to_pylist()) == [6, 7, 31]
 
 
+def test_an_empty_store_is_filled_by_inserts_from_text(spark, tmp_path, capsys):
+    def insert(table, kind, text, *options):
+        file = tmp_path / f"{len(text)}.{kind}"
+        file.write_text(text)
+        return run("insert", store, table, file, "--format", kind, *options)
+
+    store = tmp_path / "store"
+    assert run("init", store) == 0
+    departments = 'line,department_name\n1,"Maps, ""old"""\n2,Bells\n'
+    assert insert("department", "csv", departments, "--order-by", "line") == 0
+    assert insert("major", "json", '{"department_id": 2, "major_name": "Tuning"}') == 0
+    assert insert("major", "json", '{"department_id": 3, "major_name": "Lost"}') == 1
+    assert "UNKNOWN_PARENT" in capsys.readouterr().out
+    assert run("init", store) == 0
+
+    assert rows_of(Store(spark, store)["major"]) == [(1, 2, "Tuning")]
+    summary = department_course_summary(spark, store)
+    assert rows_of(summary) == [(1, 'Maps, "old"', 0, None), (2, "Bells", 0, None)]
+
+
 def test_jobs_are_listed_and_unknown_ones_refused(capsys):
     assert run("jobs") == 0
     assert "student_transcript: Give each student's" in capsys.readouterr().out

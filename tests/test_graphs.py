@@ -7,7 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from rollbook.operators import coloring, paths
+from rollbook.operators import coloring, paths, search
 from rollbook.operators.components import connected_components, cyclic_components
 from rollbook.operators.skew import GROUP_LIMIT_SETTING
 from rollbook.plans.curriculum.prerequisites import gateway_course_rank
@@ -96,6 +96,40 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch, operator):
     assert write.call_count <= 10
 
 
+def searched(spark, graph, starts, stops):
+    return search.reachable_avoiding(
+        summary_table(spark, sorted(starts), "owner bigint, start bigint"),
+        summary_table(spark, sorted(set(graph)), "src bigint, dst bigint"),
+        summary_table(spark, sorted(stops), "owner bigint, dst bigint"),
+    )
+
+
+def test_searches_that_leap_never_pass_their_own_stops(spark, monkeypatch):
+    monkeypatch.setattr(search, "WALKING_PASSES", 0)
+    graph = [
+        (src + 1000 * number, dst + 1000 * number)
+        for number, part in enumerate(GRAPHS.values())
+        for src, dst in part
+    ]
+    rng, nodes = random.Random(7), sorted({node for edge in graph for node in edge})
+    starts = {(owner, node) for owner in range(5) for node in rng.sample(nodes, 150)}
+    stops = {(owner, node) for owner in range(5) for node in rng.sample(nodes, 20 * owner)}
+    expected = {(owner, start, start) for owner, start in starts}
+    for owner in range(5):
+        reach = distances([edge for edge in graph if (owner, edge[1]) not in stops])
+        expected |= {(owner, start, node) for start, node in reach if (owner, start) in starts}
+    assert rows_of(searched(spark, graph, starts, stops)) == sorted(expected)
+
+
+def test_a_search_down_a_long_chain_takes_few_passes(spark, monkeypatch):
+    write = Mock(wraps=search.materialize_counted)
+    monkeypatch.setattr(search, "materialize_counted", write)
+    over_a_hub = [(number, below) for number in range(200) for below in (number + 1, -1)]
+    found = searched(spark, over_a_hub, [(1, 0)], [(1, -1), (1, 180)])
+    assert rows_of(found, "node") == [(number,) for number in range(180)]
+    assert write.call_count <= search.WALKING_PASSES + 1
+
+
 def test_a_clique_is_coloured_a_block_at_a_time(spark, configure, monkeypatch):
     configure({GROUP_LIMIT_SETTING: 2_000})
     write = Mock(wraps=coloring.materialize)

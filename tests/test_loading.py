@@ -48,6 +48,8 @@ def test_a_refusal_passes_down_to_children(spark, built):
     for table, refused in [("major", 2), ("student", 3), ("enrollment", 8)]:
         quarantined = rows_of(store[f"{table}_quarantine"], f"record.{table}_id", "status")
         assert quarantined == [(refused, "UNKNOWN_PARENT")]
+        assert pq.read_table(built / f"{table}_quarantine").num_rows == 1
+        assert refused not in pq.read_table(built / table)[f"{table}_id"].to_pylist()
     assert ("student", 4, 1, 1, 2) in rows_of(store["load_report"])
 
 

@@ -87,6 +87,13 @@ def test_a_batch_lands_in_the_partitions_that_it_measured(spark, tmp_path, value
         assert rows_of(batch.read_touched(store, name)) == rows_of(rows)
 
 
+def test_a_write_that_fails_leaves_no_files(spark, tmp_path):
+    failing = spark.range(30).selectExpr("IF(id < 29, id, raise_error('bad sector')) AS id")
+    with pytest.raises(Exception, match="bad sector"):
+        Store(spark, tmp_path).append("a", failing.coalesce(1), BY_TEN, ["0", "1", "2"])
+    assert list(tmp_path.rglob("*.parquet")) == []
+
+
 def test_the_highest_id_follows_appends_and_removals(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.replace("a", spark.range(0), BY_TEN)
@@ -107,7 +114,7 @@ def test_compaction_merges_only_small_folders_and_reports_them_as_unused(spark,
     large = store.paths("a")
     for number in range(40_000, 40_003):
         store.append("a", spark.range(number, number + 1))
-    small = {path.removesuffix("/bucket=2") for path in store.paths("a") if path not in large}
+    small = {path for path in store.paths("a") if path not in large}
     assert housekeeping.unlisted_folders(store) == []
     assert housekeeping.compact(store, "a") == 3
     assert ids(store["a"]) == list(range(40_003)) and store.paths("a")[:-1] == large

@@ -107,6 +107,7 @@ def test_intake_lands_each_request_once(harness, tables):
         (5, "ACCEPTED", 500_000),
     ]
     assert sorted(store.folders(intake.LANDED)) == ["2026-06-12", "2026-06-13"]
+    assert (store.root / intake.LANDED).names() == ["day=2026-06-12", "day=2026-06-13"]
 
 
 def test_a_late_request_corrects_its_windows(harness, tables):
