@@ -1,21 +1,13 @@
-"""Load, check, register and report on course registration data.
+"""The commands. Each is a function whose docstring is its help and whose result is its status."""
 
-The exit status is 0 on success, 1 if a check found faults in the data, and 2 if the command could
-not be run as given.
-"""
-
-import inspect
-import logging
-import sys
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
-from datetime import datetime
-from pathlib import Path
+from argparse import Namespace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import catalog
-from rollbook.functions.crypto import KEY_BYTES, Cipher
+from rollbook.cli.arguments import FORMATS, TERMS, job_options, terms_of, time_of
+from rollbook.functions.crypto import Cipher
 from rollbook.functions.rules import register_sql_functions
 from rollbook.plans.loading import grade_sheets, insert, passwords, rebuild
 from rollbook.plans.maintenance import grade_postings, seat_status, semester_folders
@@ -23,151 +15,23 @@ from rollbook.plans.registration import audit, ledger, promotion
 from rollbook.plans.registration.allocation import Terms
 from rollbook.plans.reports import standard
 from rollbook.plans.validation.report import validate_dataset
-from rollbook.policy import WAITLIST_LIMIT
 from rollbook.schema import REQUESTS, STORED
-from rollbook.session import get_session
 from rollbook.sources import housekeeping
 from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Store
-from rollbook.sources.tables import SchemaError, open_tables, read_declared, working_store
+from rollbook.sources.tables import open_tables, read_declared, working_store
 from rollbook.streaming import enrollments, intake, registration, traffic
 from rollbook.streaming.runner import read_feed
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
-_STREAMS = ("registration", "intake", "windows", "sessions", "seats", "gpa", "conversion")
-
-# Reader options by file format. Text stays text, which an insert converts to the declared types.
-_FORMATS = {
-    "parquet": {},
-    "csv": {"header": "true", "escape": '"', "mode": "FAILFAST"},
-    "json": {"primitivesAsString": "true", "mode": "FAILFAST"},
-}
-
-
-def _key_from_file(path: str) -> bytes:
-    try:
-        key = bytes.fromhex(Path(path).read_text())
-    except OSError as error:
-        raise ArgumentTypeError(f"cannot read {path}: {error.strerror}") from error
-    except ValueError:
-        key = b""
-    if len(key) != KEY_BYTES:
-        raise ArgumentTypeError(f"{path} must hold {2 * KEY_BYTES} hexadecimal digits")
-    return key
-
-
-_KEY = {"type": _key_from_file, "help": "file with the key as 32 hexadecimal digits"}
-_ARGUMENTS = {
-    "data": {"help": "folder of raw extracts, or a store"},
-    "store": {"help": "folder of the store to change"},
-    "rows": {"help": "file or folder, in Parquet unless stated"},
-    "sheets": {"help": "folder of comma-separated grade sheets"},
-    "feed": {"help": "folder in which Parquet files arrive"},
-    "table": {"help": "name of a stored table"},
-    "declared_table": {"choices": sorted(STORED), "metavar": "table", "help": "%(choices)s"},
-    "job": {"help": "a name that 'jobs' lists"},
-    "statement": {"help": "a Spark SQL query"},
-    "stream": {"choices": _STREAMS},
-    "--data": {"help": "where to find the tables that the store lacks"},
-    "--output": {"help": "new folder for the result, which is otherwise printed"},
-    "--store": {"dest": "output_dir", "help": "store in which to keep the tables that are written"},
-    "--set": {
-        "action": "append",
-        "default": [],
-        "dest": "settings",
-        "metavar": "NAME=VALUE",
-        "help": "a setting that 'jobs JOB' lists",
-    },
-    "--format": {"choices": list(_FORMATS), "default": "parquet"},
-    "--order-by": {"nargs": "+", "default": [], "help": "columns that order the new keys"},
-    "--as-of": {"type": datetime.fromisoformat, "help": "the time to take as now"},
-    "--batch-id": {"required": True, "help": "a batch is applied once per id"},
-    "--key-file": {**_KEY, "dest": "key"},
-    "--old-key-file": {**_KEY, "dest": "old_key", "required": True},
-    "--new-key-file": {**_KEY, "dest": "new_key", "required": True},
-    "--waitlist-feed": {"help": "the second feed of the conversion stream"},
-    "--require-prerequisites": {"action": "store_true", "help": "refuse students who lack one"},
-    "--waitlist-limit": {"type": int, "default": WAITLIST_LIMIT, "help": "places per course"},
-    "--once": {"action": "store_true", "help": "stop after the files that are there now"},
-}
-
-_TERMS = ("--require-prerequisites", "--waitlist-limit")
-
-_commands: dict[str, tuple[Command, tuple[str, ...]]] = {}
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
-    parser = _parser()
-    args = parser.parse_args(argv)
-    try:
-        _check(args)
-    except ValueError as mistake:
-        parser.error(str(mistake))
-    if args.command == "jobs":
-        _describe_jobs(args.job)
-        return 0
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("rollbook").setLevel(logging.DEBUG if args.verbose else logging.INFO)
-    command, _ = _commands[args.command]
-    try:
-        return command(SparkSession.getActiveSession() or get_session(), args) or 0
-    except SchemaError as problem:
-        print(f"rollbook: {problem}", file=sys.stderr)
-        return 2
-
-
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="rollbook", description=__doc__)
-    parser.add_argument("--verbose", action="store_true", help="also log each intermediate table")
-    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
-    listing = subparsers.add_parser("jobs", help="List the jobs that 'run' offers, or explain one.")
-    listing.add_argument("job", nargs="?")
-    for name, (command, arguments) in _commands.items():
-        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
-        for argument in arguments:
-            subparser.add_argument(argument, **_ARGUMENTS[argument])
-    return parser
-
-
-def _check(args: Namespace) -> None:
-    """Raise ``ValueError`` for the mistakes that can be found before Spark is started."""
-    if getattr(args, "job", None) and args.job not in catalog.jobs():
-        raise ValueError(f"there is no job {args.job}")
-    if args.command == "run":
-        _job_options(args)
-    if args.command == "rebuild" and not args.key:
-        raise ValueError("rebuild needs --key-file")
-    if args.command == "stream" and args.stream == "conversion" and not args.waitlist_feed:
-        raise ValueError("the conversion stream needs --waitlist-feed")
-
-
-def _job_options(args: Namespace) -> dict[str, object]:
-    job = catalog.jobs()[args.job]
-    if args.output_dir and not catalog.takes(job, "output_dir"):
-        raise ValueError(f"{args.job} writes no tables; --output saves its result")
-    if args.output_dir and catalog.takes(job, "key") and not args.key:
-        raise ValueError(f"{args.job} needs --key-file to store passwords")
-    given = {"as_of": _now(args), "output_dir": args.output_dir, "key": args.key}
-    options = {name: value for name, value in given.items() if catalog.takes(job, name)}
-    return options | catalog.read_settings(job, args.settings)
-
-
-def _describe_jobs(only: str | None) -> None:
-    if only is None:
-        for name, job in catalog.jobs().items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-        return
-    job = catalog.jobs()[only]
-    print(inspect.getdoc(job))
-    for name, setting in catalog.settings_of(job).items():
-        print(f"  --set {name}={setting.default}")
+# Each command by its name, with the names of its arguments.
+COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
 
 def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     def add(command: Command) -> Command:
-        _commands[name] = (command, arguments)
+        COMMANDS[name] = (command, arguments)
         return command
 
     return add
@@ -176,7 +40,7 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
 @_command("run", "job", "data", "--output", "--store", "--set", "--key-file", "--as-of")
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run any job. The tables that it writes are kept only with --store."""
-    _deliver(catalog.jobs()[args.job](spark, args.data, **_job_options(args)), args.output)
+    _deliver(catalog.jobs()[args.job](spark, args.data, **job_options(args)), args.output)
 
 
 @_command("sql", "data", "statement", "--output", "--as-of")
@@ -185,7 +49,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     tables = open_tables(spark, args.data)
     for name, rows in tables.items():
         rows.drop("password", "password_text").createOrReplaceTempView(name)
-    standard.create_report_views(spark, tables, _now(args))
+    standard.create_report_views(spark, tables, time_of(args))
     register_sql_functions(spark)
     _deliver(spark.sql(args.statement), args.output)
 
@@ -215,13 +79,13 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 )
 def _insert(spark: SparkSession, args: Namespace) -> int:
     """Insert rows, all or none. A password_text column is encrypted on the way."""
-    spec = STORED[args.declared_table]
-    rows = spark.read.load(args.rows, args.format, **_FORMATS[args.format])
+    store, spec = Store(spark, args.store), STORED[args.declared_table]
+    rows = spark.read.load(args.rows, args.format, **FORMATS[args.format])
     if args.key:
         cipher = Cipher(spark, args.key)
         rows = passwords.encrypt_columns(rows, {"password_text": "password"}, cipher)
     try:
-        insert.insert_rows(Store(spark, args.store), spec, rows, _now(args).date(), args.order_by)
+        insert.insert_rows(store, spec, rows, time_of(args).date(), args.order_by)
     except insert.InsertRefused as refusal:
         print(refusal)
         return 1
@@ -246,13 +110,13 @@ def _rotate_key(spark: SparkSession, args: Namespace) -> int:
 @_command("publish", "data", "store", "--as-of")
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Export the five reports in place of the last export."""
-    _deliver(standard.publish_reports(spark, args.data, args.store, _now(args)))
+    _deliver(standard.publish_reports(spark, args.data, args.store, time_of(args)))
 
 
-@_command("register", "store", "rows", "--batch-id", "--data", *_TERMS)
+@_command("register", "store", "rows", "--batch-id", "--data", *TERMS)
 def _register(spark: SparkSession, args: Namespace) -> None:
     """Decide a batch of requests and commit the seats and waitlist places that it wins."""
-    terms = _terms(args)
+    terms = terms_of(args)
     store = working_store(spark, args.data or args.store, args.store, ledger.tables_needed(terms))
     requests = read_declared(spark, args.rows, REQUESTS)
     if not ledger.apply_batch(store, requests, args.batch_id, terms):
@@ -273,7 +137,7 @@ def _audit(spark: SparkSession, args: Namespace) -> int:
 @_command("promote", "store", "--data", "--as-of")
 def _promote(spark: SparkSession, args: Namespace) -> None:
     """Move waiting students into free seats."""
-    _deliver(promotion.promote_waitlist(spark, args.data or args.store, args.store, _now(args)))
+    _deliver(promotion.promote_waitlist(spark, args.data or args.store, args.store, time_of(args)))
 
 
 @_command("merge-postings", "store", "rows")
@@ -286,14 +150,14 @@ def _merge_postings(spark: SparkSession, args: Namespace) -> None:
 def _build_seats(spark: SparkSession, args: Namespace) -> None:
     """Store the seat report afresh."""
     tables, store = open_tables(spark, args.data), Store(spark, args.store)
-    seat_status.build_seat_status(store, tables, tables["enrollment"], _now(args))
+    seat_status.build_seat_status(store, tables, tables["enrollment"], time_of(args))
 
 
 @_command("refresh-seats", "store", "rows", "--batch-id", "--as-of")
 def _refresh_seats(spark: SparkSession, args: Namespace) -> None:
     """Add new enrollment rows to the stored seat report, and print what changed."""
     store, rows = Store(spark, args.store), _enrollment_rows(spark, args)
-    _deliver(seat_status.refresh_seats(store, rows, _now(args), args.batch_id))
+    _deliver(seat_status.refresh_seats(store, rows, time_of(args), args.batch_id))
 
 
 @_command("refresh-folders", "store", "rows", "--data")
@@ -304,7 +168,7 @@ def _refresh_folders(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    "stream", "stream", "store", "feed", "--waitlist-feed", "--data", "--once", "--as-of", *_TERMS
+    "stream", "stream", "store", "feed", "--waitlist-feed", "--data", "--once", "--as-of", *TERMS
 )
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream, resuming from the progress saved in the store."""
@@ -314,8 +178,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     sink = (args.store, {"availableNow": True} if args.once else None)
     match args.stream:
         case "registration":
-            working_store(spark, tables, args.store, ledger.tables_needed(_terms(args)))
-            query = registration.start_registration(feed, *sink, _terms(args))
+            working_store(spark, tables, args.store, ledger.tables_needed(terms_of(args)))
+            query = registration.start_registration(feed, *sink, terms_of(args))
         case "intake":
             query = intake.start_intake(feed, tables, *sink)
         case "windows":
@@ -349,16 +213,6 @@ def _folders(spark: SparkSession, args: Namespace) -> None:
     print("unused", *housekeeping.unlisted_folders(store), sep="\n  ")
 
 
-def _terms(args: Namespace) -> Terms:
-    return Terms(
-        waitlist_limit=args.waitlist_limit, require_prerequisites=args.require_prerequisites
-    )
-
-
-def _now(args: Namespace) -> datetime:
-    return args.as_of or datetime.now()
-
-
 def _enrollment_rows(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_declared(spark, args.rows, STORED["enrollment"])
 

@@ -85,11 +85,12 @@ def stage_batch(
     table, without gaps, in the order of deciding. Without ``keep_refusals`` only the decisions
     that added a row are stored.
     """
-    layouts = [_BY_REQUEST_DAY, *map(Layout.by_id_range, PAIR)]
+    id_ranges = set(map(Layout.by_id_range, PAIR)) & set(map(store.layout, BASE_TABLES))
     if keep_refusals or DECISIONS in store:
-        batch = Batch.written(unseen_rows(store, [DECISIONS], requests, "request_id"), *layouts)
+        undecided = unseen_rows(store, [DECISIONS], requests, "request_id")
+        batch = Batch.written(undecided, _BY_REQUEST_DAY, *id_ranges)
     else:
-        batch = Batch.scanned(requests, *layouts)
+        batch = Batch.scanned(requests, *id_ranges)
     decide = allocate if keep_refusals else winning_requests
     allocation, added = materialize_measured(
         decide(_tables_for(store, batch, terms), batch.rows, terms),

@@ -44,9 +44,14 @@ class Batch:
         All rows stay if the batch is too large to broadcast its ids, or not much smaller than the
         table. So use this only where the other rows do no harm.
         """
+        return self.split(table, key)[0]
+
+    def split(self, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """Part a table into the rows that ``narrow`` keeps and those that it drops."""
         if self.count > MAX_BROADCAST_IDS or table.count() < _WORTH_NARROWING * self.count:
-            return table
-        return table.join(F.broadcast(self.rows.select(key).dropna().distinct()), key, "semi")
+            return table, table.limit(0)
+        ids = F.broadcast(self.rows.select(key).dropna().distinct())
+        return table.join(ids, key, "semi"), table.join(ids, key, "anti")
 
     def read_touched(self, store: Store, name: str) -> DataFrame:
         """Read the batch's partitions of a table, or all of it if it is laid out in another way."""

@@ -82,9 +82,9 @@ def start_sessions(
         first_day = (earliest - timedelta(minutes=gap_minutes)).date().isoformat()
         in_reach = {day for day in store.folders(_SESSION_COURSES) if day >= first_day}
         days = in_reach.union(fresh.partitions[BY_REQUEST_DAY])
-        pieces = store.read(_SESSION_COURSES, days).unionByName(pieces)
-        united = _unite(pieces, gap_minutes * MINUTE_MICROS)
-        store.replace_partitions(_SESSION_COURSES, united, days)
+        affected, unchanged = fresh.split(store.read(_SESSION_COURSES, days), "student_id")
+        united = _unite(affected.unionByName(pieces), gap_minutes * MINUTE_MICROS)
+        store.replace_partitions(_SESSION_COURSES, united.unionByName(unchanged), days)
         store.replace_partitions(SESSIONS, _summarize(store.read(_SESSION_COURSES, days)), days)
 
     return _start_without_copies(requests, store_dir, "sessions", update, trigger)

@@ -141,6 +141,14 @@ def test_a_late_request_unites_two_sessions_across_midnight(harness):
     assert sessions(*late) == [old, (1, 57_000, 60_600, 3, 1), (1, 62_400.5, 62_400.5, 1, 1)]
 
 
+def test_a_small_batch_leaves_the_sessions_of_other_students_as_they_are(harness):
+    start = partial(traffic.start_sessions, harness.feed("registration_request"))
+    harness.deliver(start, registration_request=[request(n, n, 1) for n in range(30)])
+    store = harness.deliver(start, registration_request=[request(30, 7, 2, second=60)])
+    sessions = rows_of(store[traffic.SESSIONS], "student_id", "requests")
+    assert sessions == [(n, 2 if n == 7 else 1) for n in range(30)]
+
+
 def test_the_highest_enrollment_id_sets_the_grade_whenever_it_comes(harness, tables):
     def averages(*rows):
         return rows_of(harness.deliver(start, enrollment=list(rows))[enrollments.STUDENT_GPA])
