@@ -126,6 +126,21 @@ def first_rows(
     return placed.where(f"{name} <= {count}")
 
 
+def queue_heads(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], room: Column, most: int
+) -> DataFrame:
+    """Keep as many first rows of each group as it has ``room`` for, with their 1-based ``place``.
+
+    No group has room for more than ``most``. Only the groups whose room exceeds the limit that
+    Spark applies before a shuffle are written out and sorted whole.
+    """
+    early = min(most, int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING)))
+    placed = first_rows(rows.where(room <= early), keys, order, early, "place")
+    if most > early:
+        placed = placed.unionByName(first_rows(rows.where(room > early), keys, order, most, "place"))
+    return placed.where(F.col("place") <= room)
+
+
 def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Keep the first row of each group."""
     return first_rows(rows, keys, order, 1, "_position").drop("_position")
@@ -137,8 +152,9 @@ def _slice_hot_groups(
     hot = hot_groups(rows if sized_by is None else sized_by, keys, group_limit(rows.sparkSession))
     if hot is None:
         return rows, None
-    ordinary, large = split_groups(rows if sized_by is None else materialize(rows), keys, hot)
-    ranges = large.drop(GROUP_ROWS).repartitionByRange(*keys, *order)
+    rows = rows if sized_by is None else materialize(rows)
+    ordinary, large = split_groups(rows, keys, hot.drop(GROUP_ROWS))
+    ranges = large.repartitionByRange(*keys, *order)
     return ordinary, materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.ordered import first_rows
+from rollbook.operators.ordered import queue_heads
 from rollbook.operators.skew import flag_matches, lookup
 from rollbook.plans.curriculum.prerequisites import direct_prerequisites
 from rollbook.plans.reports.listings import count_by_course
@@ -162,8 +162,8 @@ def serve(screened: DataFrame, queue: list[str], order: list[str], last_place: i
 
     Pairs with equal ``queue`` columns stand in one line. ``last_place`` is from ``most_served``.
     """
-    placed = first_rows(screened, queue, order, last_place, "place")
-    return placed.where("refusal IS NOT NULL OR place <= seats + places").selectExpr(
+    room = F.expr("IF(refusal IS NULL, seats + places, 1)")
+    return queue_heads(screened, queue, order, room, last_place).selectExpr(
         "*",
         "coalesce(refusal, IF(place <= seats, 'ENROLLED', 'WAITLISTED')) AS outcome",
         """CASE WHEN refusal IS NULL AND place > seats

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.ordered import first_rows
+from rollbook.operators.ordered import queue_heads
 from rollbook.operators.skew import flag_matches, lookup
 from rollbook.plans.registration.allocation import (
     MAY_WIN,
@@ -65,7 +65,7 @@ def registration_demand_report(
         "greatest(students - seats - places, 0) AS turned_away",
     )
     for_seats, order = queued.where("seats > 0"), [time, "student_id"]
-    heads = first_rows(for_seats, ["course_id"], order, largest_capacity(tables), "place")
+    heads = queue_heads(for_seats, ["course_id"], order, F.col("seats"), largest_capacity(tables))
     filled = heads.where("place = seats").selectExpr("course_id", f"{time} AS filled_at")
     report = tables["course"].select("course_id")
     for figures in (asked, served, filled):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.rules import has_closed
-from rollbook.operators.ordered import assign_ids, first_row, first_rows, nulls_last
+from rollbook.operators.ordered import assign_ids, first_row, nulls_last, queue_heads
 from rollbook.operators.skew import lookup
 from rollbook.plans.registration.allocation import largest_capacity
 from rollbook.plans.registration.ledger import BASE_TABLES
@@ -56,5 +56,6 @@ def _first_in_line(spark: SparkSession, tables: Tables, as_of: datetime) -> Data
     waiting = lookup(waiting, tables["enrollment"].select(*PAIR).distinct(), PAIR, "anti")
     order = nulls_last(*WAITLIST_ORDER)
     candidates = first_row(waiting, PAIR, order)
-    queue = first_rows(candidates, ["course_id"], order, largest_capacity(tables), "place")
-    return queue.where("place <= remaining_seats").select("waitlist_id", *PAIR, "place")
+    room, most = F.col("remaining_seats"), largest_capacity(tables)
+    heads = queue_heads(candidates, ["course_id"], order, room, most)
+    return heads.select("waitlist_id", *PAIR, "place")

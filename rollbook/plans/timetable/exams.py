@@ -59,19 +59,19 @@ def exam_slots(spark: SparkSession, source: Source) -> DataFrame:
     """Give each course the lowest exam slot of its semester in which its students are all free.
 
     The courses of a semester's heaviest load all conflict, so they are simply numbered, and their
-    pairs are never formed.
+    pairs are never formed. The others follow, those with the most conflicts first.
     """
     tables = open_tables(spark, source)
-    rows, heavy = semester_enrollments(tables), heavy_loads(tables)
-    numbered = rows.limit(0).selectExpr("course_id AS node", "0 AS color", "0L AS mates")
-    if heavy is not None:
-        heaviest = first_row(heavy, ["semester_id"], [F.desc(GROUP_ROWS), "student_id"])
-        rows, taken = split_groups(rows, LOAD, heaviest)
-        placed = positions(taken.distinct(), ["semester_id"], ["course_id"], "n")
-        numbered = materialize(
-            placed.selectExpr("course_id AS node", "int(n) AS color", f"{GROUP_ROWS} - 1 AS mates")
-        )
+    rows = materialize(semester_enrollments(tables).distinct())
+    loads = rows.groupBy(*LOAD).agg(F.count("*").alias(GROUP_ROWS))
+    heaviest = first_row(loads, ["semester_id"], [F.desc(GROUP_ROWS), "student_id"])
+    rows, taken = split_groups(rows, LOAD, materialize(heaviest))
+    placed = positions(materialize(taken), ["semester_id"], ["course_id"], "n")
+    numbered = materialize(
+        placed.selectExpr("course_id AS node", "int(n) AS color", f"{GROUP_ROWS} - 1 AS mates")
+    )
 
+    heavy = large_groups(rows, LOAD)
     pairs = shared_students(rows, heavy).selectExpr("course_id_a AS src", "course_id_b AS dst")
     for end in ("src", "dst"):
         pairs = flag_matches(pairs, numbered.withColumnRenamed("node", end), [end], f"{end}_done")

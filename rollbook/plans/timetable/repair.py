@@ -5,7 +5,7 @@ A "diary" is one instructor's semester, or a single course if it has no instruct
 hold one entry per time slot, so the week bounds them and not the data.
 """
 
-from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +22,25 @@ _MEETING = ["course_id", "schedule_id"]
 _SPAN = ["begins", "ends"]
 
 
-def repair_timetable(
-    spark: SparkSession, source: Source, min_gain: int = 10, student_passes: int = 2
-) -> DataFrame:
+class _Attendance(NamedTuple):
+    """Who takes what, in two forms that count alike.
+
+    Ordinary students are summed up as the ``shared_students`` of each ``course_id``, ``other_id``.
+    Accounts with hundreds of courses in a semester would make too many such pairs, and stay rows.
+    """
+
+    shared: DataFrame
+    overloaded: DataFrame | None
+
+
+def repair_timetable(spark: SparkSession, source: Source, min_gain: int = 10) -> DataFrame:
     """Return every valid meeting with its old and new slot, why it moved, and its clashes now.
 
     A meeting moves at most once, keeps its length, and only goes where its instructor is free. It
-    moves if its instructor is double-booked or, during the first ``student_passes`` passes, if that
-    ends at least ``min_gain`` student clashes. It takes the slot with the fewest student clashes
-    and then the nearest. A slot that does not exist yet is a last resort for instructor clashes,
-    which remain only where an instructor's week has no room.
-
-    No timetable can suit an account with hundreds of courses in a semester. Its clashes are counted
-    in the result, but no meeting moves for them.
+    moves if its instructor is double-booked or if that ends at least ``min_gain`` student clashes,
+    and the search goes on until no meeting has such a move. It takes the slot with the fewest
+    student clashes and then the nearest. A slot that does not exist yet is a last resort for
+    instructor clashes, which remain only where an instructor's week has no room.
     """
     if min_gain < 1:
         raise ValueError("A move must end at least one clash")
@@ -47,28 +53,31 @@ def repair_timetable(
         "schedule_id AS slot_id",
         "CAST(NULL AS STRING) AS reason",
     )
-    rows, heavy, overloaded = semester_enrollments(tables), heavy_loads(tables), None
-    if heavy is not None:
-        rows, overloaded = split_groups(rows, LOAD, heavy)
-    ways = "stack(2, course_id_a, course_id_b, course_id_b, course_id_a) AS (course_id, other_id)"
-    shared = materialize(shared_students(rows, None)).selectExpr(ways, "shared_students")
-    slots = materialize(_slots_by_length(tables, meetings))
-
-    for passes_done in count():
-        troubled = _troubled(meetings, shared, min_gain if passes_done < student_passes else None)
-        troubled, found = materialize_counted(troubled)
+    attendance, slots = _attendance(tables), materialize(_slots_by_length(tables, meetings))
+    unsettled = None
+    while True:
+        troubled, found = materialize_counted(_troubled(meetings, attendance, min_gain, unsettled))
         if found:
             proposals, found = materialize_counted(_best_moves(troubled, meetings, slots, min_gain))
         if not found:
             break
-        meetings = materialize(_apply(meetings, _compatible(proposals, shared)), replacing=meetings)
-
-    elsewhere = _students_elsewhere(meetings, shared)
-    if overloaded is not None:
-        elsewhere = elsewhere.unionByName(_overloaded_elsewhere(meetings, overloaded))
+        moves = materialize(_compatible(proposals, attendance))
+        meetings = materialize(_apply(meetings, moves), replacing=meetings)
+        unsettled = materialize(_affected(meetings, proposals, moves, attendance))
+    elsewhere = _students_elsewhere(meetings, attendance)
     return _describe(_with_student_clashes(_with_instructor_clashes(meetings), elsewhere))
 
 
+def _attendance(tables: Tables) -> _Attendance:
+    rows, heavy, overloaded = semester_enrollments(tables), heavy_loads(tables), None
+    if heavy is not None:
+        rows, overloaded = split_groups(rows, LOAD, heavy)
+        overloaded = materialize(overloaded.select(*LOAD, "course_id").distinct())
+    ways = "stack(2, course_id_a, course_id_b, course_id_b, course_id_a) AS (course_id, other_id)"
+    shared = materialize(shared_students(rows, None)).selectExpr(ways, "shared_students")
+    return _Attendance(shared, overloaded)
+
+
 def _slots_by_length(tables: Tables, meetings: DataFrame) -> DataFrame:
     """List per length the slots in use, and as ``is_new`` the same times on the other days."""
     used = meetings.groupBy("length", "begins").agg(F.min("schedule_id").alias("slot_id"))
@@ -97,19 +106,26 @@ def _with_instructor_clashes(meetings: DataFrame) -> DataFrame:
     return flag_matches(meetings, spans, ["diary", *_SPAN], "instructor_clash")
 
 
-def _students_elsewhere(meetings: DataFrame, shared: DataFrame) -> DataFrame:
-    """List the spans in which how many of a course's ``students`` are in another course."""
-    others = lookup(shared, meetings.selectExpr("course_id AS other_id", *_SPAN), "other_id")
-    return others.selectExpr("course_id", *_SPAN, "shared_students AS students")
+def _students_elsewhere(
+    meetings: DataFrame, attendance: _Attendance, courses: DataFrame | None = None
+) -> DataFrame:
+    """List the spans in which how many of a course's ``students`` are in another course.
 
+    For an overloaded account that is its whole week, less the course's own part.
+    """
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if courses is None else lookup(rows, courses, "course_id", "semi")
 
-def _overloaded_elsewhere(meetings: DataFrame, rows: DataFrame) -> DataFrame:
-    """List the same without pairing courses: an account's week, less the course's own part."""
-    rows = rows.select(*LOAD, "course_id").distinct()
-    attended = lookup(rows, meetings.select("course_id", *_SPAN), "course_id")
+    spans, (shared, overloaded) = meetings.select("course_id", *_SPAN), attendance
+    others = lookup(wanted(shared), spans.withColumnRenamed("course_id", "other_id"), "other_id")
+    elsewhere = others.selectExpr("course_id", *_SPAN, "shared_students AS students")
+    if overloaded is None:
+        return elsewhere
+    attended = lookup(overloaded, spans, "course_id")
     weeks = attended.groupBy(*LOAD, *_SPAN).agg(F.count("*").alias("students"))
-    own = attended.withColumn("students", F.lit(-1))
-    return lookup(rows, weeks, LOAD).unionByName(own).drop(*LOAD)
+    own = wanted(attended).withColumn("students", F.lit(-1))
+    return elsewhere.unionByName(lookup(wanted(overloaded), weeks, LOAD).unionByName(own).drop(*LOAD))
 
 
 def _with_student_clashes(meetings: DataFrame, elsewhere: DataFrame) -> DataFrame:
@@ -125,21 +141,17 @@ def _with_student_clashes(meetings: DataFrame, elsewhere: DataFrame) -> DataFram
     return known.withColumn("student_clashes", F.expr(f"coalesce({clashes}, 0)"))
 
 
-def _troubled(meetings: DataFrame, shared: DataFrame, min_gain: int | None) -> DataFrame:
-    """Pick the worst unmoved meeting of each diary and length; the others wait for a later pass.
-
-    Without ``min_gain`` only instructor clashes count.
-    """
-    unmoved = _with_instructor_clashes(meetings).where("reason IS NULL")
-    worth_moving = F.col("instructor_clash")
-    if min_gain is None:
-        unmoved = materialize(unmoved.where(worth_moving))
-        shared = lookup(shared, unmoved.select("course_id").distinct(), "course_id", "semi")
-    else:
-        worth_moving |= F.col("student_clashes") >= min_gain
-    assessed = _with_student_clashes(unmoved, _students_elsewhere(meetings, shared))
-    worst = [F.desc("instructor_clash"), F.desc("student_clashes"), *_MEETING]
-    return first_row(assessed.where(worth_moving), ["diary", "length"], worst)
+def _troubled(
+    meetings: DataFrame, attendance: _Attendance, min_gain: int, diaries: DataFrame | None
+) -> DataFrame:
+    """Return the unmoved meetings, of some diaries or of all, with clashes enough for a move."""
+    own, courses = meetings, None
+    if diaries is not None:
+        own = lookup(meetings, diaries, "diary", "semi")
+        courses = own.select("course_id")
+    unmoved = _with_instructor_clashes(own).where("reason IS NULL")
+    assessed = _with_student_clashes(unmoved, _students_elsewhere(meetings, attendance, courses))
+    return assessed.where(f"instructor_clash OR student_clashes >= {min_gain}")
 
 
 def _best_moves(
@@ -163,16 +175,45 @@ def _best_moves(
     return first_row(gains, ["diary"], [*order, *_MEETING, "target.begins"])
 
 
-def _compatible(proposals: DataFrame, shared: DataFrame) -> DataFrame:
+def _compatible(proposals: DataFrame, attendance: _Attendance) -> DataFrame:
     """Of two moves of courses with common students that collide or cure one clash, keep one."""
     ranked = proposals.withColumn("merit", F.struct("instructor_clash", "gain", *_MEETING))
     rivals = ranked.selectExpr("course_id AS other_id", "struct(*) AS rival")
-    meets = lookup(lookup(shared, ranked, "course_id"), rivals, "other_id")
+    meets = lookup(lookup(attendance.shared, ranked, "course_id"), rivals, "other_id")
     interfere = f"{_overlap('rival.', '')} OR {_overlap('rival.target.', 'target.')}"
     beaten = meets.where(f"rival.merit > merit AND ({interfere})").select(*_MEETING)
+    if attendance.overloaded is not None:
+        beaten = beaten.unionByName(_beaten_within_loads(ranked, attendance.overloaded))
     return proposals.join(beaten.distinct(), _MEETING, "anti")
 
 
+def _beaten_within_loads(ranked: DataFrame, overloaded: DataFrame) -> DataFrame:
+    """Hold each move against the best that leaves, and the best that enters, each span of a load."""
+    both = "stack(2, true, begins, ends, false, target.begins, target.ends) AS (leaves, begins, ends)"
+    spans = lookup(overloaded, ranked, "course_id").selectExpr(*LOAD, *_MEETING, "merit", both)
+    best = (
+        spans.groupBy(*LOAD, "leaves", *_SPAN)
+        .agg(F.max("merit").alias("merit"))
+        .groupBy(*LOAD, "leaves")
+        .agg(F.collect_list(F.struct(*_SPAN, "merit")).alias("best"))
+    )
+    outdone = f"exists(best, b -> b.merit > merit AND {_overlap('b.', '')})"
+    return lookup(spans, best, [*LOAD, "leaves"]).where(outdone).select(*_MEETING)
+
+
+def _affected(
+    meetings: DataFrame, proposals: DataFrame, moves: DataFrame, attendance: _Attendance
+) -> DataFrame:
+    """Name the diaries that may have a move now: those that had one, or whose students' moved."""
+    moved, (shared, overloaded) = moves.select("course_id"), attendance
+    courses = lookup(shared, moved, "course_id").selectExpr("other_id AS course_id")
+    if overloaded is not None:
+        loads = lookup(overloaded, moved, "course_id").select(*LOAD).distinct()
+        courses = courses.unionByName(lookup(overloaded, loads, LOAD).select("course_id"))
+    neighbours = lookup(meetings, courses.distinct(), "course_id", "semi")
+    return neighbours.select("diary").unionByName(proposals.select("diary")).distinct()
+
+
 def _apply(meetings: DataFrame, moves: DataFrame) -> DataFrame:
     why = "IF(instructor_clash, 'INSTRUCTOR_CLASH', 'STUDENT_CLASH') AS why"
     moved = meetings.join(moves.selectExpr(*_MEETING, "target", why), _MEETING, "left")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators import ordered
+from rollbook.operators.skew import GROUP_ROWS
 from rollbook.operators.strings import join_in_id_order
 from rollbook.sources.tables import summary_table
 from tests.datasets import rows_of
@@ -44,6 +45,12 @@ def test_positions_in_descending_order_sized_by_another_table(rows, either_size)
     )
 
 
+def test_positions_keep_every_input_column(rows, as_if_huge):
+    marked = rows.withColumn(GROUP_ROWS, F.lit("mine"))
+    result = ordered.positions(marked, ["key"], ["id"], "n")
+    assert rows_of(result.drop("n")) == rows_of(marked)
+
+
 def test_previous_values_cross_slices(rows, either_size):
     last, expected = {}, []
     for key, _, number in sorted(ROWS, key=lambda row: row[2]):
