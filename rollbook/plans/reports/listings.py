@@ -53,8 +53,8 @@ def course_seats(spark: SparkSession, source: Source) -> DataFrame:
 def course_offerings(spark: SparkSession, source: Source) -> DataFrame:
     """List the courses that have a known semester and instructor, with the names of both."""
     tables = open_tables(spark, source)
-    courses = lookup(tables["course"], tables["semester"], "semester_id")
-    taught = lookup(courses, names_of(tables, "instructor"), "instructor_id")
+    courses = tables["course"].join(tables["semester"], "semester_id")
+    taught = courses.join(names_of(tables, "instructor"), "instructor_id")
     return taught.select("course_id", "course_name", "semester_name", "instructor_name")
 
 
@@ -65,7 +65,7 @@ def typed_meetings(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     if "schedule" in tables:
-        meetings = lookup(tables["course_schedule"], tables["schedule"], "schedule_id")
+        meetings = tables["course_schedule"].join(tables["schedule"], "schedule_id")
     else:
         meetings = coerce_types(tables["course_schedule"], STORED["schedule"]).distinct()
     return meetings.select("course_id", *STORED["schedule"].columns)

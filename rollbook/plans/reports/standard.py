@@ -1,4 +1,8 @@
-"""The five standard reports, as DataFrames, as SQL views and as an export."""
+"""The five standard reports, as DataFrames, as SQL views and as an export.
+
+They join on plain keys, so that Spark carries a reader's filter on a key to both sides. None of
+their joins lies next to an aggregation on its key, so Spark can still split a hot one.
+"""
 
 from datetime import datetime
 
@@ -6,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.rules import full_name, registration_status
 from rollbook.operators import union_all
-from rollbook.operators.skew import lookup
 from rollbook.plans.reports import listings
 from rollbook.policy import REPORT_TIME
 from rollbook.session import for_each
@@ -19,8 +22,8 @@ def student_basic_info(spark: SparkSession, source: Source) -> DataFrame:
     students = tables["student"].select(
         "student_id", "major_id", full_name().alias("full_name"), "email"
     )
-    majors = lookup(tables["major"], tables["department"], "department_id")
-    return lookup(students.distinct(), majors, "major_id").select(
+    majors = tables["major"].join(tables["department"], "department_id")
+    return students.distinct().join(majors, "major_id").select(
         "student_id", "full_name", "email", "major_name", "department_name"
     )
 
@@ -36,7 +39,7 @@ def course_schedule_details(spark: SparkSession, source: Source) -> DataFrame:
     """Report the timetable: one row per course and weekly meeting, valid or not."""
     tables = open_tables(spark, source)
     offerings = listings.course_offerings(spark, tables)
-    meetings = lookup(listings.printed_meetings(spark, tables), offerings, "course_id")
+    meetings = listings.printed_meetings(spark, tables).join(offerings, "course_id")
     return meetings.select(*offerings.columns, "day_of_week", "start_time", "end_time")
 
 
@@ -45,7 +48,7 @@ def course_registration_status(
 ) -> DataFrame:
     """Report each course's seats and whether it is open, full or closed at the given time."""
     tables = open_tables(spark, source)
-    return lookup(listings.course_seats(spark, tables), tables["semester"], "semester_id").select(
+    return listings.course_seats(spark, tables).join(tables["semester"], "semester_id").select(
         "course_id",
         "course_name",
         "semester_name",
@@ -61,8 +64,8 @@ def enrollment_details(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     # The course's three names are wide, so they join last and are not carried through a shuffle.
     rows = listings.enrollment_grades(spark, tables)
-    rows = lookup(rows, listings.names_of(tables, "student"), "student_id")
-    return lookup(rows, listings.course_offerings(spark, tables), "course_id").select(
+    rows = rows.join(listings.names_of(tables, "student"), "student_id")
+    return rows.join(listings.course_offerings(spark, tables), "course_id").select(
         "enrollment_id",
         "student_id",
         "student_name",
