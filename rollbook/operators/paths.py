@@ -6,6 +6,7 @@ Each pass of a loop is written to scratch space, so a lost executor costs at mos
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.pairs import large_groups, many_to_many
 from rollbook.operators.skew import lookup
 from rollbook.sources.scratch import materialize_counted
 
@@ -24,7 +25,8 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     while at_reach:
         heads = paths.where(f"distance = {reach}").selectExpr("src", "dst AS via")
         tails = paths.selectExpr("src AS via", "dst", f"distance + {reach} AS distance")
-        known = paths.unionByName(lookup(heads, tails, "via").drop("via"))
+        longer = many_to_many(heads, tails, ["via"], large_groups(tails, ["via"]))
+        known = paths.unionByName(longer.drop("via"))
         reach *= 2
         paths, at_reach = materialize_counted(
             known.groupBy("src", "dst").agg(F.min("distance").alias("distance")),

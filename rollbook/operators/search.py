@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators import union_all
+from rollbook.operators.components import connected_components
+from rollbook.operators.pairs import large_groups, many_to_many
 from rollbook.operators.paths import transitive_closure
 from rollbook.operators.skew import lookup
 from rollbook.sources.scratch import materialize, materialize_counted
@@ -19,7 +21,7 @@ _STOP = ["owner", "dst"]
 
 STEPS_PER_PASS = 3
 
-# Searches that are still going after this many passes also leap, which needs the graph's closure.
+# Searches that are still going after this many passes also leap, which needs a closure.
 WALKING_PASSES = 6
 
 
@@ -37,12 +39,12 @@ def reachable_avoiding(searches: DataFrame, edges: DataFrame, stops: DataFrame)
     stops = materialize(stops.distinct())
 
     seen = searches.selectExpr(*_SEARCH, "start AS node", "true AS at_front", "true AS is_new")
-    found, closure = [seen], None
+    found, closure, hubs = [seen], None, large_groups(edges, ["src"])
     for passes_done in count():
-        if passes_done == WALKING_PASSES:
-            closure = transitive_closure(edges)
         front = seen.where("at_front").selectExpr(*_SEARCH, "node AS src")
-        onward = _walk(front, edges, stops)
+        if passes_done == WALKING_PASSES:
+            closure = transitive_closure(_around(front, edges))
+        onward = _walk(front, edges, hubs, stops)
         if closure is not None:
             onward = onward.unionByName(_leap(front, edges, closure, stops))
         seen, unfinished = materialize_counted(_merged(seen, onward), F.col("at_front"))
@@ -52,11 +54,24 @@ def reachable_avoiding(searches: DataFrame, edges: DataFrame, stops: DataFrame)
         seen = lookup(seen, seen.where("at_front").select(*_SEARCH).distinct(), _SEARCH, "semi")
 
 
-def _walk(front: DataFrame, edges: DataFrame, stops: DataFrame) -> DataFrame:
+def _around(front: DataFrame, edges: DataFrame) -> DataFrame:
+    """Return the edges of the parts of the graph that hold a front.
+
+    A node without edges out joins no parts, however many chains end in it.
+    """
+    sources = edges.select("src").distinct()
+    parts = connected_components(lookup(edges, sources.toDF("dst"), "dst", "semi"))
+    named = lookup(sources, parts.toDF("src", "part"), "src", "left")
+    named = materialize(named.withColumn("part", F.coalesce("part", "src")))
+    occupied = lookup(named, front.select("src").distinct(), "src").select("part").distinct()
+    return lookup(edges, lookup(named, occupied, "part"), "src", "semi")
+
+
+def _walk(front: DataFrame, edges: DataFrame, hubs: DataFrame | None, stops: DataFrame) -> DataFrame:
     """Go a few steps on, edge by edge. The nodes of the last step are the new front."""
     levels = []
     for step in range(1, STEPS_PER_PASS + 1):
-        entered = lookup(lookup(front, edges, "src"), stops, _STOP, "anti")
+        entered = lookup(many_to_many(front, edges, ["src"], hubs), stops, _STOP, "anti")
         front = entered.selectExpr(*_SEARCH, "dst AS src").distinct()
         at_front = f"{step == STEPS_PER_PASS} AS at_front"
         levels.append(front.selectExpr(*_SEARCH, "src AS node", at_front))
@@ -65,7 +80,8 @@ def _walk(front: DataFrame, edges: DataFrame, stops: DataFrame) -> DataFrame:
 
 def _leap(front: DataFrame, edges: DataFrame, closure: DataFrame, stops: DataFrame) -> DataFrame:
     """Go at once as far as the nearest stop that has edges out, since no nearer path is blocked."""
-    below, origin = lookup(front, closure, "src"), [*_SEARCH, "src"]
+    below = many_to_many(front, closure, ["src"], large_groups(closure, ["src"]))
+    origin = [*_SEARCH, "src"]
     blocking = lookup(stops, edges.selectExpr("src AS dst").distinct(), "dst", "semi")
     blocked = lookup(below, blocking, _STOP, "semi")
     free = blocked.groupBy(*origin).agg(F.min("distance").alias("free_steps"))

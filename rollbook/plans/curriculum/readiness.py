@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.pairs import large_groups, many_to_many
 from rollbook.operators.search import reachable_avoiding
 from rollbook.operators.skew import lookup
 from rollbook.plans.curriculum.prerequisites import direct_prerequisites
@@ -17,10 +18,11 @@ def missing_prerequisites(spark: SparkSession, source: Source) -> DataFrame:
     """List each enrolled student's unpassed direct prerequisites, with the reason."""
     tables = open_tables(spark, source)
     enrolled = tables["enrollment"].select(*PAIR).dropna().distinct()
-    needed = lookup(enrolled, direct_prerequisites(tables), "course_id")
+    required = direct_prerequisites(tables)
+    needed = many_to_many(enrolled, required, ["course_id"], large_groups(required, ["course_id"]))
     return (
         lookup(needed, _results(spark, tables), _ATTEMPT, "left")
-        .selectExpr(*needed.columns, "coalesce(result, 'NEVER_TAKEN') AS reason")
+        .selectExpr(*PAIR, "prerequisite_course_id", "coalesce(result, 'NEVER_TAKEN') AS reason")
         .where("reason <> 'PASSED'")
     )
 
