@@ -31,14 +31,13 @@ _written: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, int]] = WeakKeyDic
 
 
 def shared_folder(spark: SparkSession) -> SharedPath:
-    """Return the cluster's checkpoint folder. Only a single machine may do without one."""
+    """Return the cluster's checkpoint folder, or on a single machine without one, its own."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="rollbook-")
-        context.setCheckpointDir(folder)
+        folder = tempfile.gettempdir()
     return SharedPath(spark, folder)
 
 
