@@ -1,16 +1,6 @@
-"""Exact repeated substrings, from a suffix array that is spread over the cluster.
+"""Exact repeated substrings, from the common-prefix intervals of a distributed suffix array."""
 
-1. Each window of ``min_length`` bytes picks an anchor, and equal windows pick the same one. Only
-   the suffixes at anchors are kept, each cut to its context: the windows that picked it.
-2. A suffix whose seed (its first bytes) occurs once in the corpus is in no repeat and is dropped.
-3. Spark sorts the rest by seed and content, with one entry for all copies of a context. Equal
-   windows always meet in one bucket of this array. Crowded buckets are split by longer seeds.
-4. Tasks scan each bucket's tree of common-prefix intervals for maximal repeats.
-
-Hashes only decide where suffixes meet. Repeats are found by comparing their bytes.
-"""
-
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -19,35 +9,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.anchors import contexts, seed_hashes
-from rollbook.llm.arrays import Batches, group_bounds, portions, ramps, whole_groups, with_columns
+from rollbook.llm.arrays import group_bounds, with_columns
 from rollbook.llm.corpus import (
     KEY,
     KEY_SCHEMA,
     doc_id_of_key,
-    gather_marks,
     keyed_texts,
-    map_batches,
     map_blocks,
-    read_marks,
     read_table,
     write_step,
 )
 from rollbook.llm.cutting import CUT_SCHEMA, cut_out
 from rollbook.llm.interval_tree import Repeat, Suffix, scan_repeats
-from rollbook.llm.texts import BLOCK_BYTES, Texts, blocks
-from rollbook.operators import union_all
-from rollbook.operators.skew import hot_groups, lookup, split_groups, spread
+from rollbook.llm.suffix_array import ENTRY, SuffixArray
+from rollbook.llm.texts import Texts
+from rollbook.operators.skew import lookup
 
 MIN_LENGTH = 100
 BUCKET_SUFFIXES = 2048
 
-# The most windows that a context keeps after the first and after the second split of its bucket.
-_SPLIT_WINDOWS = (8, 1)
-
-# An entry of the suffix array, which stands for all copies of one context.
-_ENTRY = ["bucket", "entry"]
-
 
 def remove_repeats(
     docs: DataFrame, min_length: int = MIN_LENGTH, bucket_suffixes: int = BUCKET_SUFFIXES
@@ -64,23 +44,12 @@ def remove_repeats(
     under one id are ordered by their hashes, and other columns are ignored.
     """
     texts = keyed_texts(docs)
-    occurrences = _occurrences(texts, min_length, bucket_suffixes)
-    scanned = _scan(
-        occurrences,
-        partial(_later_parts, min_length),
-        f"first struct<{KEY_SCHEMA}, start int>, low int, high int",
-    )
-    is_first = F.struct(*KEY, "start") == F.col("first")
-    ranges = lookup(occurrences, write_step(scanned), _ENTRY).select(
-        *KEY,
-        (F.col("start") + F.when(is_first, F.col("low")).otherwise(0)).alias("start"),
-        (F.col("start") + F.when(is_first, F.col("high")).otherwise(F.col("size"))).alias("end"),
-    )
+    array = SuffixArray(texts, min_length, bucket_suffixes)
+    scanned = array.scan(partial(_later_parts, min_length), f"{KEY_SCHEMA}, start int, end int")
+    ranges = write_step(scanned).unionByName(array.later_copies())
     # Ranges that start in the same stretch of min_length bytes overlap, so they merge in any task.
-    merged = (
-        ranges.where("end > start")
-        .groupBy(*KEY, F.expr(f"start DIV {min_length}"))
-        .agg(F.expr("named_struct('start', min(start), 'end', max(end)) AS range"))
+    merged = ranges.groupBy(*KEY, F.expr(f"start DIV {min_length}")).agg(
+        F.expr("named_struct('start', min(start), 'end', max(end)) AS range")
     )
     by_document = write_step(merged.groupBy(*KEY).agg(F.collect_list("range").alias("ranges")))
     cut = map_blocks(lookup(texts, by_document, KEY, "left"), _cut, f"{KEY_SCHEMA}, {CUT_SCHEMA}")
@@ -99,12 +68,12 @@ def repeat_groups(
     before its end. The passage is listed as a repeat of its own. Odd input is treated as in
     ``remove_repeats``.
     """
-    occurrences = _occurrences(keyed_texts(docs), min_length, bucket_suffixes)
-    scanned = _scan(
-        occurrences, partial(_memberships, min_length), "repeat int, low int, length int"
+    array = SuffixArray(keyed_texts(docs), min_length, bucket_suffixes)
+    members = array.scan(
+        partial(_memberships, min_length),
+        "bucket bigint, entry bigint, repeat int, low int, length int",
     )
-    places = occurrences.select(*_ENTRY, *KEY, "start").distinct()
-    pieces = lookup(places, scanned, _ENTRY).selectExpr(
+    pieces = lookup(array.places(), members, ENTRY).selectExpr(
         "bucket", "repeat", "length", *KEY, "start + low AS start"
     )
     return _joined_up(write_step(pieces))
@@ -121,79 +90,6 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _occurrences(texts: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
-    """Return every context that may hold a repeat, in a bucket of bounded size.
-
-    ``start`` and ``size`` place it in its text, and ``lead`` counts its bytes before the anchor.
-    """
-    seeds = map_blocks(texts, partial(_list_seeds, window), f"{KEY_SCHEMA}, place int, seed bigint")
-    counted = seeds.groupBy("seed").agg(
-        F.count("*").alias("n"), *(F.min(name).alias(name) for name in [*KEY, "place"])
-    )
-    unique = write_step(gather_marks(counted.where("n = 1")))
-    pending = map_batches(
-        lookup(texts, unique, KEY, "left"),
-        partial(_list_contexts, window),
-        f"{KEY_SCHEMA}, start int, lead int, bucket bigint, context binary",
-    )
-    settled, pending = [], _written(pending)
-    for windows in _SPLIT_WINDOWS:
-        crowded = hot_groups(pending.select(*_ENTRY).distinct(), ["bucket"], bucket_suffixes)
-        if crowded is None:
-            break
-        ordinary, pending = split_groups(pending, ["bucket"], crowded)
-        settled.append(ordinary)
-        pending = _written(_narrowed(pending, window, windows))
-    return union_all([*settled, pending])
-
-
-def _written(rows: DataFrame) -> DataFrame:
-    more = {"entry": F.xxhash64("lead", "context"), "size": F.length("context")}
-    return write_step(rows.withColumns(more))
-
-
-def _narrowed(rows: DataFrame, window: int, windows: int) -> DataFrame:
-    """Split contexts into parts of a few windows, bucketed by the bytes that all of those hold.
-
-    Part p has the windows that start ``p * windows`` to ``(p + 1) * windows - 1`` bytes before the
-    anchor, so equal windows fall into the same part. With one window a bucket has one entry.
-    """
-    nearest = f"lead - size + {window}"
-    parts = rows.selectExpr(
-        "*", f"explode(sequence(({nearest}) DIV {windows}, lead DIV {windows})) AS part"
-    ).selectExpr(
-        "*",
-        f"int(greatest(lead - (part + 1) * {windows} + 1, 0)) AS first_window",
-        f"int(least(lead - part * {windows}, size - {window})) AS last_window",
-    )
-    core = f"substring(context, int(lead - part * {windows} + 1), {window - windows + 1})"
-    return parts.selectExpr(
-        *KEY,
-        "start + first_window AS start",
-        "lead - first_window AS lead",
-        f"xxhash64(bucket, part, {core}) AS bucket",
-        f"substring(context, first_window + 1, last_window - first_window + {window}) AS context",
-    )
-
-
-def _scan(
-    occurrences: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], columns: str
-) -> DataFrame:
-    """Build the suffix array and hand it to ``work`` in batches of whole buckets."""
-    place = F.struct(*KEY, "start")
-    entries = occurrences.groupBy(*_ENTRY, "lead", "context").agg(
-        F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("has_copies")
-    )
-    suffix_array = spread(entries, "bucket").sortWithinPartitions(
-        "bucket", F.expr("substring(context, lead + 1)"), "entry"
-    )
-    return map_batches(
-        suffix_array,
-        lambda batches: map(work, whole_groups(batches, "bucket")),
-        f"bucket bigint, entry bigint, {columns}",
-    )
-
-
 def _joined_up(pieces: DataFrame) -> DataFrame:
     """Join the overlapping pieces, one per anchor, in which the scans find a long repeat.
 
@@ -227,34 +123,6 @@ def _joined_up(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _list_seeds(window: int, block: pa.RecordBatch) -> pa.RecordBatch:
-    texts = Texts(block["text"])
-    found = contexts(texts, window)
-    return with_columns(
-        block.select(KEY).take(texts.owners(found.starts)),
-        place=ramps(np.diff(texts.bounds(found.starts))).astype(np.int32),
-        seed=seed_hashes(texts, found.anchors, window),
-    )
-
-
-def _list_contexts(window: int, batches: Batches) -> Batches:
-    for block in blocks(batches):
-        texts = Texts(block["text"])
-        found = contexts(texts, window)
-        shared = np.flatnonzero(~read_marks(block["marks"], texts.bounds(found.starts)))
-        for portion in portions((found.ends - found.starts)[shared], 8 * BLOCK_BYTES):
-            starts, ends, anchors = (column[shared[portion]] for column in found)
-            owners = texts.owners(starts)
-            ranges = map(slice, starts.tolist(), ends.tolist())
-            yield with_columns(
-                block.select(KEY).take(owners),
-                start=(starts - texts.starts[owners]).astype(np.int32),
-                lead=(anchors - starts).astype(np.int32),
-                bucket=seed_hashes(texts, anchors, window),
-                context=pa.array([texts.raw[part] for part in ranges], pa.binary()),
-            )
-
-
 def _repeats(window: int, entries: pa.RecordBatch) -> Iterator[tuple[int, Repeat]]:
     """Yield each repeat with its number in its bucket. Members are row numbers of the batch."""
     rows = zip(*(entries[name].to_pylist() for name in ("context", "lead", "has_copies")))
@@ -268,22 +136,21 @@ def _repeats(window: int, entries: pa.RecordBatch) -> Iterator[tuple[int, Repeat
 
 
 def _later_parts(window: int, entries: pa.RecordBatch) -> pa.RecordBatch:
-    """Return the entries in a repeat, with the range that their first copy loses to earlier text.
+    """Return the range that each entry's first copy loses to earlier text, if there is one.
 
     All repeats of an entry contain its anchor, so those in which it is not first form one range.
     """
-    rank = np.argsort(np.lexsort(entries["first"].flatten()[::-1])).tolist()
-    befores, afters, repeated = [0] * len(rank), [0] * len(rank), [False] * len(rank)
+    starts = entries["start"].to_numpy()
+    rank = np.argsort(np.lexsort([starts, *(entries[name] for name in reversed(KEY))])).tolist()
+    befores, afters = [0] * len(rank), [0] * len(rank)
     for _, (before, after, members) in _repeats(window, entries):
-        earliest = min(members, key=rank.__getitem__)
+        members.remove(min(members, key=rank.__getitem__))
         for member in members:
-            repeated[member] = True
-            if member != earliest:
-                befores[member] = max(befores[member], before)
-                afters[member] = max(afters[member], after)
-    leads = entries["lead"].to_numpy()
-    low, high = leads - np.array(befores, np.int32), leads + np.array(afters, np.int32)
-    return with_columns(entries.select([*_ENTRY, "first"]), low=low, high=high).filter(repeated)
+            befores[member] = max(befores[member], before)
+            afters[member] = max(afters[member], after)
+    anchors = starts + entries["lead"].to_numpy()
+    start, end = anchors - np.array(befores, np.int32), anchors + np.array(afters, np.int32)
+    return with_columns(entries.select(KEY), start=start, end=end).filter(end > start)
 
 
 def _memberships(window: int, entries: pa.RecordBatch) -> pa.RecordBatch:
@@ -296,7 +163,7 @@ def _memberships(window: int, entries: pa.RecordBatch) -> pa.RecordBatch:
     member, number, before, after = np.fromiter(rows, (np.int32, 4)).T
     low = entries["lead"].to_numpy()[member] - before
     return with_columns(
-        entries.select(_ENTRY).take(member), repeat=number, low=low, length=before + after
+        entries.select(ENTRY).take(member), repeat=number, low=low, length=before + after
     )
 
 
