@@ -1,9 +1,11 @@
 """Reading corpus tables, telling documents apart, and bringing decisions back to their rows."""
 
+import pickle
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +75,16 @@ def map_blocks(
     return map_batches(rows, lambda batches: map(work, blocks(batches)), schema)
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its code, which executors may lack."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def write_step(rows: DataFrame) -> DataFrame:
     """Materialize a step and have Spark free its shuffle files, which nothing can need again.
 

@@ -18,6 +18,7 @@ from rollbook.llm.corpus import (
     keyed_texts,
     map_blocks,
     read_table,
+    share,
     whole_text,
     without,
     write_step,
@@ -49,7 +50,7 @@ def benchmark_matches(
     texts, found = keyed_texts(docs), []
     schema = f"{KEY_SCHEMA}, item_id bigint, similarity double"
     for items in _item_portions(_weighted_items(benchmark, rule.shingle_words), index_words):
-        index = docs.sparkSession.sparkContext.broadcast(WindowIndex(items, rule))
+        index = share(docs.sparkSession, WindowIndex(items, rule))
         found.append(write_step(map_blocks(texts, partial(_match_block, index), schema)))
         index.unpersist()
     return union_all(found)

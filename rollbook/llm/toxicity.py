@@ -18,6 +18,7 @@ from rollbook.llm.corpus import (
     keyed_texts,
     map_blocks,
     read_table,
+    share,
     without,
     write_step,
 )
@@ -98,7 +99,7 @@ def fit_classifier(docs: DataFrame, known: DataFrame, training: Training = Train
 
 def score_documents(docs: DataFrame, network: ConvNet) -> DataFrame:
     """Return the document key, lang, score and doc_id. The network's size is fixed by its design."""
-    work = partial(_score_block, docs.sparkSession.sparkContext.broadcast(network))
+    work = partial(_score_block, share(docs.sparkSession, network))
     texts = keyed_texts(docs, F.col("lang").cast("string"))
     scores = map_blocks(texts, work, f"{KEY_SCHEMA}, lang string, score double")
     return scores.select("*", doc_id_of_key())
