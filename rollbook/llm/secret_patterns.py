@@ -36,7 +36,7 @@ _MAX_SCRAMBLED_SYLLABLE = 3.3
 
 
 class Candidate(NamedTuple):
-    """A match, in code points with the end exclusive, and the value that it gives away."""
+    """A value that may be secret, and its place in code points with the end exclusive."""
 
     kind: str
     start: int
@@ -71,7 +71,7 @@ def _matches(text: str) -> Iterator[Candidate]:
         for match in pattern.finditer(text):
             value = match[pattern.groups]
             if len(value) >= _MIN_VALUE_LENGTH and (kind != "random" or _is_scrambled(value)):
-                yield Candidate(kind, match.start(), match.end(), value)
+                yield Candidate(kind, *match.span(pattern.groups), value)
 
 
 def _is_scrambled(value: str) -> bool:

@@ -39,7 +39,8 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, folder):
         "decontamination": [21],
         "secrets": [22],
     }
-    assert docs.where("doc_id = 22").select("text", "n_chars").first() == ("my [REDACTED] here", 18)
+    masked = docs.where("doc_id = 22").first()
+    assert (masked.text, masked.n_chars) == ("my password = [REDACTED] here", 29)
     starts = packing(spark, docs, folder).where("start = 0").select("doc_id")
     assert starts.orderBy("doc_id").collect() == docs.select("doc_id").orderBy("doc_id").collect()
 

@@ -18,15 +18,15 @@ PREFIXED = "ghp_" + "r8Kd2LmQ9vXt4BnW7yZc"
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        (f'é😀 Token = "{HEX}"', [("assign", 3, 44), ("hex", 12, 44)]),
-        ("API_KEY':abc+/= apikey=short", [("assign", 0, 15)]),
+        (f'é😀 Token = "{HEX}"', [("assign", 12, 44), ("hex", 12, 44)]),
+        ("API_KEY':abc+/= apikey=short", [("assign", 9, 15)]),
         ("token: token: abcdefgh", []),
         ("ſecret=abcdefgh", []),
         (f"x{ACCESS}9 {ACCESS[:-1]}", [("access", 1, 22)]),
         (f"{HEX[:23]} {HEX[:24]}G", [("hex", 24, 48)]),
         (f"use {PREFIXED}", [("prefixed", 4, 28)]),
-        (f"secret={PREFIXED}", [("assign", 0, 31)]),
-        ("db://ann:pw-of-ann@host", [("login", 2, 19)]),
+        (f"secret={PREFIXED}", [("assign", 7, 31)]),
+        ("db://ann:pw-of-ann@host", [("login", 9, 18)]),
         ("q7Zr2Kx9Lm4Tb8Wn1Vc6Hd3Js5Pf0Gy7Q", [("random", 0, 33)]),
         ("AnExtremelyLongClassNameOfVersion2Point0", []),
     ],
@@ -54,12 +54,13 @@ def test_ownership_tells_examples_from_live_credentials(spark):
     for stricter in (Ownership(example_repositories=6), Ownership(example_owners=6)):
         assert verdicts(stricter)[0] == [("access", "unsure"), ("prefixed", "unsure")]
     texts = [row.text for row in sorted(redact_secrets(docs).collect())]
-    assert texts == [rows[0][1]] * 5 + ["key [REDACTED]"] * 7 + ["[REDACTED]"] * 2
+    assert texts == [rows[0][1]] * 5 + ["key [REDACTED]"] * 7 + ["password=[REDACTED]", "[REDACTED]"]
 
 
 def test_the_sample_report_equals_plain_searches(spark, sample):
+    assign = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     patterns = [
-        ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+        ("assign", assign, 6),
         ("access", r"()(AKIA[A-Z0-9]+)", 20),
         ("hex", r"()([0-9a-f]+)", 24),
     ]
@@ -67,7 +68,7 @@ def test_the_sample_report_equals_plain_searches(spark, sample):
     report = {row.doc_id: row for row in secret_report(spark, sample).collect()}
     for doc_id, text in zip(stored["doc_id"], stored["text"]):
         found = [
-            (kind, *match.span())
+            (kind, *match.span(2))
             for kind, pattern, least in patterns
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[2]) >= least
@@ -85,7 +86,7 @@ def test_odd_rows(spark):
     assert sorted(len(row.secrets) for row in found) == [0] * len(odd_rows()) + [2, 2]
     changed = redact_secrets(docs).exceptAll(docs)
     assert changed.columns == docs.columns
-    assert [row.text for row in changed.collect()] == ['a [REDACTED]" b'] * 2
+    assert [row.text for row in changed.collect()] == ['a token="[REDACTED]" b'] * 2
 
 
 def test_an_empty_table(spark):
