@@ -54,7 +54,7 @@ def seed_hashes(texts: Texts, anchors: np.ndarray, window: int) -> np.ndarray:
 
 
 def _lowest_seeds(wide: np.ndarray, window: int) -> np.ndarray:
-    """Return each window's anchor. Both the hashed bytes and the compared seeds grow by doubling."""
+    """Return each window's anchor. The hashed bytes and the compared seeds grow by doubling."""
     seed = seed_length(window)
     ranks, hashed = wide * GOLDEN, 8
     while hashed < seed:

@@ -56,7 +56,9 @@ def benchmark_matches(
     return union_all(found)
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
+def contamination(
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
+) -> DataFrame:
     """Return doc_id, contaminated, the sorted item_ids and the best similarity, or else 0.
 
     There is one row per input row, whatever its id. Null and empty texts are clean, and so is every

@@ -85,7 +85,8 @@ def _plain_sizes(lines: Sequence[Line]) -> np.ndarray:
     def size(line: Line) -> int:
         if line.block.tag in HEADINGS:
             return max(len(line.text) - line.linked, 1)
-        return len(line.text) - line.linked if line.linked <= _MAX_LINK_SHARE * len(line.text) else 0
+        is_menu_entry = line.linked > _MAX_LINK_SHARE * len(line.text)
+        return 0 if is_menu_entry else len(line.text) - line.linked
 
     sizes = np.array([size(line) for line in lines], np.int64)
     depths = np.array([line.furniture for line in lines], np.int64)

@@ -13,7 +13,8 @@ _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "bool
 
 def nesting(json: Column) -> Column:
     """Return how deeply the objects of a JSON text nest, which bounds how deep a schema looks."""
-    braces = F.regexp_extract_all(F.regexp_replace(json, r'"(?:[^"\\]++|\\.)*+"', ""), F.lit("[{}]"), 0)
+    without_strings = F.regexp_replace(json, r'"(?:[^"\\]++|\\.)*+"', "")
+    braces = F.regexp_extract_all(without_strings, F.lit("[{}]"), 0)
 
     def step(state: Column, brace: Column) -> Column:
         level = state[0] + F.when(brace == "{", 1).otherwise(-1)

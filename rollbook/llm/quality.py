@@ -54,12 +54,15 @@ def judge_quality(docs: DataFrame, rule: OutlierRule = OutlierRule()) -> DataFra
     occur. Null and empty texts have all counts 0 and fail the base rules. A null language or source
     is one of its own. Other columns are ignored.
     """
-    rows = docs.select("doc_id", *(F.col(name).cast("string") for name in _COHORTS[0]), whole_text())
+    rows = docs.select(
+        "doc_id", *(F.col(name).cast("string") for name in _COHORTS[0]), whole_text()
+    )
     counts = ", ".join(f"{name} bigint" for name in STATISTICS)
     counted = map_blocks(rows, _count_block, f"{rows.drop('text').schema.toDDL()}, {counts}")
+    too_short = f"n_words < {max(rule.min_words, 1)}"
     too_repetitive = f"100 * n_repeat_words > {rule.max_repeat_percent} * n_words"
     measured = write_step(
-        counted.withColumn("base_failed", F.expr(f"n_words < {rule.min_words} OR {too_repetitive}"))
+        counted.withColumn("base_failed", F.expr(f"{too_short} OR {too_repetitive}"))
         .withColumn("vector", F.expr(f"IF(base_failed, NULL, array({', '.join(FEATURES)}))"))
         .withColumn("group", _cohort_id(_COHORTS[0]))
     )

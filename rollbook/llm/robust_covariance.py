@@ -75,7 +75,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 200.0
     while high - low > 1e-6:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        is_below = chi_square_cdf(middle, degrees) < probability
+        low, high = (middle, high) if is_below else (low, middle)
     return high
 
 
@@ -102,8 +103,8 @@ def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
 def _refit(rows: DataFrame, floors: Sequence[float], nearest: float, coverage: float) -> DataFrame:
     """Fit to the ``nearest`` share of the rows, which is the share ``coverage`` of normal data."""
     size = len(floors)
-    pairs = combinations_with_replacement(range(size), 2)
-    terms = [*(f"vector[{at}]" for at in range(size)), *(f"vector[{a}] * vector[{b}]" for a, b in pairs)]
+    values = [f"vector[{at}]" for at in range(size)]
+    terms = [*values, *map(" * ".join, combinations_with_replacement(values, 2))]
     moments = F.expr(f"array(double(count(*)), {', '.join(f'sum({term})' for term in terms)})")
     band = F.floor(F.log1p(squared_distance(size)) * _BANDS_PER_E_FOLD).alias("band")
     bands = rows.groupBy(*_FIT, "log_det", band).agg(moments.alias("moments"))
@@ -123,7 +124,7 @@ def _solve(floors: np.ndarray, nearest: float, consistency: float, bands: pa.Tab
     center, products = means[:size], np.zeros((size, size))
     products[np.triu_indices(size)] = products.T[np.triu_indices(size)] = means[size:]
     covariance = consistency * (products - np.outer(center, center)) + np.diag(floors**2)
-    log_det = np.linalg.slogdet(covariance).logabsdet
+    log_det = min(np.linalg.slogdet(covariance).logabsdet, before["log_det"])
     fit = {
         "center": [center],
         "whitening": [np.linalg.inv(np.linalg.cholesky(covariance)).ravel()],

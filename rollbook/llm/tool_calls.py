@@ -47,9 +47,10 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     rows = write_step(rows.distinct())
     is_result = F.col("role").eqNullSafe("tool")
     results = rows.where(is_result).withColumns({"link": _link("call_id"), "order": _order("text")})
-    calls = _placed(_validated(_calls(rows.where(~is_result)), tools), results)
+    said = rows.where(~is_result)
+    calls = _placed(_validated(_calls(said), tools), results)
     return union_all(
-        [_text_messages(rows.where(~is_result)), _call_messages(calls), _result_messages(results, calls)]
+        [_text_messages(said), _call_messages(calls), _result_messages(results, calls)]
     )
 
 
@@ -68,7 +69,9 @@ def _problems(found: dict[str, Column]) -> Column:
 
 
 def _calls(messages: DataFrame) -> DataFrame:
-    listed = messages.select("conv_id", "turn", "role", F.posexplode("calls").alias("place", "call"))
+    listed = messages.select(
+        "conv_id", "turn", "role", F.posexplode("calls").alias("place", "call")
+    )
     calls = listed.selectExpr(
         "* EXCEPT (call)",
         "call.id AS call_id",
@@ -81,7 +84,9 @@ def _calls(messages: DataFrame) -> DataFrame:
 
 def _validated(calls: DataFrame, tools: DataFrame) -> DataFrame:
     """Add the ``problems`` of each call's arguments."""
-    schemas = write_step(tools.groupBy("name").agg(F.expr("coalesce(min(parameters), '{}') AS schema")))
+    schemas = write_step(
+        tools.groupBy("name").agg(F.expr("coalesce(min(parameters), '{}') AS schema"))
+    )
     depth = schemas.agg(F.max(nesting(F.col("schema")))).first()[0] or 0
     parsed = lookup(calls, schemas, "name", "left").withColumns(
         {"value": F.try_parse_json("arguments"), "rules": F.try_parse_json("schema")}
@@ -99,8 +104,9 @@ def _placed(calls: DataFrame, results: DataFrame) -> DataFrame:
     answers = results.groupBy("link").agg(F.min("order").alias("answer"))
     # These tables have one row per id, so no id can crowd a partition of the hash join.
     linked = firsts.join(answers.hint("shuffle_hash"), "link", "left")
-    facts = linked.join(_dependencies(firsts), "link", "left").withColumn("order", F.col("first.order"))
-    rows = lookup(calls, facts, ["link", "order"], "left").withColumn("is_first", F.isnotnull("first"))
+    facts = linked.join(_dependencies(firsts), "link", "left").select("*", "first.order")
+    rows = lookup(calls, facts, ["link", "order"], "left")
+    rows = rows.withColumn("is_first", F.isnotnull("first"))
     problems = {
         "missing id": F.isnull("link"),
         "repeated id": F.isnotnull("link") & ~F.col("is_first"),
@@ -126,7 +132,9 @@ def _dependencies(firsts: DataFrame) -> DataFrame:
     The depth is the longest chain of needed calls, so going by it is a topological order.
     """
     turns = firsts.selectExpr("link AS needed", "first.order.turn AS needed_turn", "true AS known")
-    needs = firsts.selectExpr("link", "first.conv_id", "first.order.turn", "explode(first.after) AS id")
+    needs = firsts.selectExpr(
+        "link", "first.conv_id", "first.order.turn", "explode(first.after) AS id"
+    )
     needs = write_step(lookup(needs.withColumn("needed", _link("id")), turns, "needed", "left"))
     edges = needs.where("known AND turn <=> needed_turn").selectExpr("link AS src", "needed AS dst")
     depths = longest_chains(edges).selectExpr("node AS link", "depth", "depth IS NULL AS cyclic")

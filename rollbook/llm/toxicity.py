@@ -98,7 +98,7 @@ def fit_classifier(docs: DataFrame, known: DataFrame, training: Training = Train
 
 
 def score_documents(docs: DataFrame, network: ConvNet) -> DataFrame:
-    """Return the document key, lang, score and doc_id. The network's size is fixed by its design."""
+    """Return the document key, lang, score and doc_id. A network has a fixed size."""
     work = partial(_score_block, share(docs.sparkSession, network))
     texts = keyed_texts(docs, F.col("lang").cast("string"))
     scores = map_blocks(texts, work, f"{KEY_SCHEMA}, lang string, score double")
@@ -111,7 +111,9 @@ def language_thresholds(labelled: DataFrame, min_rows: int) -> DataFrame:
     Thresholds are whole hundredths. Of equally good ones, the nearest to 0.5 is taken.
     """
     in_bin = F.least(F.floor(F.col("score") * _SCORE_BINS), F.lit(_SCORE_BINS - 1)).alias("bin")
-    bins = labelled.groupBy("lang", in_bin).agg(F.count("*").alias("n"), F.sum("label").alias("hits"))
+    bins = labelled.groupBy("lang", in_bin).agg(
+        F.count("*").alias("n"), F.sum("label").alias("hits")
+    )
     language = Window.partitionBy("lang")
     downward = language.orderBy(F.desc("bin"))
     lowest_alike = (F.lead("bin", default=0).over(downward) + 1) / _SCORE_BINS

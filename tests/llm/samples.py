@@ -35,7 +35,8 @@ def table(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
     """Return the rows as a DataFrame of three partitions."""
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema))).repartition(3)
+    typed = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(typed).repartition(3)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

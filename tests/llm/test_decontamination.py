@@ -49,7 +49,9 @@ def test_copied_and_lightly_edited_items_are_found(spark):
         (5, f"{prose(104, 40)} {items[60][: len(items[60]) // 2]}"),
         (6, prose(105, 500)),
     ]
-    result = sorted(contamination(documents(spark, rows), benchmark(spark, items.items())).collect())
+    result = sorted(
+        contamination(documents(spark, rows), benchmark(spark, items.items())).collect()
+    )
     assert [row.item_ids for row in result] == [[14, 400], [5], [14], [60], [], []]
     assert [row.similarity for row in result] == pytest.approx([1, 1, 1, 51 / 56, 0, 0])
 
@@ -65,18 +67,23 @@ def test_a_shared_template_weighs_little_in_one_pass_or_several(spark):
 
 def test_the_sample_has_exactly_its_verbatim_items_found(spark, data_dir):
     folder = data_dir / "sf0.001"
+    files = folder / "documents.parquet", folder / "benchmark.parquet"
     docs, items = (
         {key: " ".join(text.split()) for key, text, *_ in zip(*stored.to_pydict().values())}
-        for stored in map(pq.read_table, (folder / "documents.parquet", folder / "benchmark.parquet"))
+        for stored in map(pq.read_table, files)
     )
-    expected = {key: [at for at, item in items.items() if item in text] for key, text in docs.items()}
+    expected = {
+        key: [at for at, item in items.items() if item in text] for key, text in docs.items()
+    }
     result = benchmark_contamination(spark, str(folder)).collect()
     assert {row.doc_id: row.item_ids for row in result} == expected and any(expected.values())
 
 
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    rows = [(1, None), (2, ""), (3, "één"), (4, prose(4, 80)), (4, prose(4, 80)), (None, prose(6, 80))]
+    rows = [
+        (1, None), (2, ""), (3, "één"), (4, prose(4, 80)), (4, prose(4, 80)), (None, prose(6, 80))
+    ]
     items = with_clashing_columns(benchmark(spark, rows))
     result = contamination(docs, items).orderBy("doc_id").collect()
     assert len(result) == len(odd_rows())

@@ -9,11 +9,18 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rollbook.llm.html_text import cluster_threshold, extract_main_text, main_text, page_texts, smoothed
+from rollbook.llm.html_text import (
+    cluster_threshold,
+    extract_main_text,
+    main_text,
+    page_texts,
+    smoothed,
+)
 from tests.llm.samples import prose, table, with_clashing_columns
 
 ONE, TWO, NOISE = (" ".join(prose(seed, 60).split()) for seed in range(3))
-STORY, TEXT = f"<h1>Title</h1><p>{ONE}<p>Short.</p><p>{TWO}</p><p>End.", f"Title {ONE} Short. {TWO} End."
+STORY = f"<h1>Title</h1><p>{ONE}<p>Short.</p><p>{TWO}</p><p>End."
+TEXT = f"Title {ONE} Short. {TWO} End."
 LINKS = "".join(f'<li><a href="/{at}">Section {at}</a>' for at in range(8))
 
 
@@ -60,7 +67,9 @@ def test_smoothing_and_clustering_find_a_plateau_with_its_dip_and_its_edges():
 _TAGS = "p div li td tr b a nav script head body article br svg".split()
 
 
-@given(st.lists(st.sampled_from([*map("<{}>".format, _TAGS), *map("</{}>".format, _TAGS), *"x <&"])))
+@given(
+    st.lists(st.sampled_from([*map("<{}>".format, _TAGS), *map("</{}>".format, _TAGS), *"x <&"]))
+)
 def test_broken_markup_gives_tidy_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -75,7 +84,7 @@ def test_the_sample_pages_give_their_articles(spark, sample):
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    rows = [(None, None, None), (1, "u", ""), (2, None, "😀"), (2, None, "😀"), (3, "u", "<p>ab" * 50_000)]
+    rows = [(None, None, None), (1, "u", ""), *[(2, None, "😀")] * 2, (3, "u", "<p>ab" * 50_000)]
     pages = with_clashing_columns(table(spark, rows, "page_id bigint, url string, html string"))
     result = extract_main_text(pages.withColumn("text", pages.url)).orderBy("page_id").collect()
     assert [row.n_chars for row in result] == [0, 0, 1, 1, 149_999] and result[0].text == ""

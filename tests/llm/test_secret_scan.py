@@ -54,7 +54,8 @@ def test_ownership_tells_examples_from_live_credentials(spark):
     for stricter in (Ownership(example_repositories=6), Ownership(example_owners=6)):
         assert verdicts(stricter)[0] == [("access", "unsure"), ("prefixed", "unsure")]
     texts = [row.text for row in sorted(redact_secrets(docs).collect())]
-    assert texts == [rows[0][1]] * 5 + ["key [REDACTED]"] * 7 + ["password=[REDACTED]", "[REDACTED]"]
+    assert texts[:5] == [rows[0][1]] * 5
+    assert texts[5:] == ["key [REDACTED]"] * 7 + ["password=[REDACTED]", "[REDACTED]"]
 
 
 def test_the_sample_report_equals_plain_searches(spark, sample):

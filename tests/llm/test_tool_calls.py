@@ -26,7 +26,8 @@ SCHEMA = {
 
 def linked(spark, rows):
     tools = [("weather", json.dumps(SCHEMA)), ("any", None), ("any", None), (None, "{}")]
-    tables = table(spark, rows, MESSAGES_SCHEMA), table(spark, tools, "name string, parameters string")
+    tools = table(spark, tools, "name string, parameters string")
+    tables = table(spark, rows, MESSAGES_SCHEMA), tools
     return link_tool_calls(*map(with_clashing_columns, tables)).orderBy("conv_id", "turn", "step")
 
 
@@ -57,14 +58,18 @@ def test_schema_rules(spark):
         ],
         "[]": ["$: type"],
     }
-    rows = table(spark, [(text, json.dumps(SCHEMA)) for text in cases], "text string, schema string")
+    rows = table(
+        spark, [(text, json.dumps(SCHEMA)) for text in cases], "text string, schema string"
+    )
     found = violations(F.parse_json("text"), F.parse_json("schema"), F.lit("$"), 4)
     assert dict(rows.select("text", found).collect()) == cases
     assert rows.select(nesting(F.col("schema"))).first()[0] == 4
 
 
 def test_a_conversation_becomes_canonical_messages_in_order(spark):
-    weather = call("a", name="weather", arguments='{ "stops": [{"z": 1.50, "at": "é"}], "city": "Oslo" }')
+    weather = call(
+        "a", name="weather", arguments='{ "stops": [{"z": 1.50, "at": "é"}], "city": "Oslo" }'
+    )
     rows = [
         (1, 0, "user", 'Say "hi"', None, None),
         calling(1, 1, call("b", "a"), weather),
@@ -127,7 +132,8 @@ def test_every_defect_is_named_and_nothing_is_dropped(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(None,) * 6, calling(None, None, ("a", "any", None, None)), result(None, None, "a", None)]
+    bare = calling(None, None, ("a", "any", None, None))
+    rows = [(None,) * 6, bare, result(None, None, "a", None)]
     rows += [*rows, (1, 0, "user", "x" * 500_000, None, [None]), result(2, 0, None)]
     messages = linked(spark, rows).collect()
     assert [(row.step, row.problems) for row in messages] == [

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.convnet import ConvNet, Design, train
 from rollbook.llm.corpus import read_table
-from rollbook.llm.toxicity import classify, drop_toxic, is_held_out, language_thresholds, toxicity_scores
+from rollbook.llm.toxicity import (
+    classify,
+    drop_toxic,
+    is_held_out,
+    language_thresholds,
+    toxicity_scores,
+)
 from tests.llm.samples import documents, odd_rows, prose, table, with_clashing_columns
 
 SMALL = Design(table_bits=8)
@@ -30,13 +36,15 @@ def rude_corpus():
 def test_gradients_equal_finite_differences():
     draw, network = np.random.default_rng(1), ConvNet(SMALL, 0.3)
     network.embeddings = draw.normal(size=network.embeddings.shape)
-    for name in ("filters", "biases", "output", "intercept"):
+    names = ("embeddings", "filters", "biases", "output", "intercept")
+    for name in names:
         setattr(network, name, getattr(network, name).astype(float))
-    texts, labels = [draw.integers(0, 2**64, size, np.uint64) for size in (9, 1, 30)], np.array([1, 0, 1])
+    texts = [draw.integers(0, 2**64, size, np.uint64) for size in (9, 1, 30)]
+    labels = np.array([1, 0, 1])
     slots, by_slot, dense = network.gradients(texts, labels, np.ones(3))
     by_embedding = np.zeros_like(network.embeddings)
     np.add.at(by_embedding, slots, by_slot)
-    weights = [network.embeddings, network.filters, network.biases, network.output, network.intercept]
+    weights = [getattr(network, name) for name in names]
 
     def loss():
         return -np.log(np.abs(1 - labels - scores_of(network, texts))).sum()
