@@ -11,7 +11,7 @@ from rollbook.functions.crypto import Cipher
 from rollbook.functions.rules import register_sql_functions
 from rollbook.plans.loading import grade_sheets, insert, passwords, rebuild
 from rollbook.plans.maintenance import grade_postings, seat_status, semester_folders
-from rollbook.plans.registration import audit, ledger, promotion
+from rollbook.plans.registration import audit, ledger, promotion, receipts
 from rollbook.plans.registration.allocation import Terms
 from rollbook.plans.reports import standard
 from rollbook.plans.validation.report import validate_dataset
@@ -102,15 +102,18 @@ def _import_grades(spark: SparkSession, args: Namespace) -> None:
 @_command("rotate-key", "store", "--old-key-file", "--new-key-file")
 def _rotate_key(spark: SparkSession, args: Namespace) -> int:
     """Re-encrypt all passwords, and exit with status 1 if neither key opens some."""
-    outcome = passwords.rotate_key(Store(spark, args.store), args.old_key, args.new_key)
+    store = Store(spark, args.store)
+    outcome = passwords.rotate_key(store, args.old_key, args.new_key)
     _deliver(outcome.groupBy("status").count())
+    print("still under the old key", *passwords.folders_under_key(store, args.old_key), sep="\n  ")
     return 0 if outcome.where("status = 'UNREADABLE'").isEmpty() else 1
 
 
 @_command("publish", "data", "store", "--as-of")
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Export the five reports in place of the last export."""
+    """Export the five reports in place of the last export, and print their folders."""
     _deliver(standard.publish_reports(spark, args.data, args.store, time_of(args)))
+    _folders(spark, args)
 
 
 @_command("register", "store", "rows", "--batch-id", "--data", *TERMS)
@@ -121,8 +124,15 @@ def _register(spark: SparkSession, args: Namespace) -> None:
     requests = read_declared(spark, args.rows, REQUESTS)
     if not ledger.apply_batch(store, requests, args.batch_id, terms):
         print(f"Batch {args.batch_id} was applied before.")
-    decisions = store[ledger.DECISIONS]
-    _deliver(decisions.where(decisions.batch_id == args.batch_id).groupBy("outcome").count())
+    decisions = receipts.stored_decisions(store)
+    in_batch = decisions.where(decisions.batch_id == args.batch_id)
+    _deliver(in_batch.groupBy("outcome", "message").count())
+
+
+@_command("receipts", "store", "--output")
+def _receipts(spark: SparkSession, args: Namespace) -> None:
+    """Tell from the stored decisions what became of each student's requests for each course."""
+    _deliver(receipts.receipts(Store(spark, args.store)), args.output)
 
 
 @_command("audit", "data", "--waitlist-limit")

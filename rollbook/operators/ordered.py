@@ -90,13 +90,22 @@ def previous_value(
 
 
 def assign_ids(
-    rows: DataFrame, name: str, order: Sequence[ColumnOrName], start: int = 1
+    rows: DataFrame,
+    name: str,
+    order: Sequence[ColumnOrName],
+    start: int = 1,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Number all rows without gaps from ``start``, in one shuffle.
 
     The sorted rows are written before they are counted: range bounds come from a sample, so a
-    second evaluation could cut the slices elsewhere.
+    second evaluation could cut the slices elsewhere. A caller may know that there are ``at_most``
+    so many rows. If those fit one task, that task sorts and numbers them.
     """
+    if at_most is not None and at_most <= group_limit(rows.sparkSession):
+        in_order = rows.coalesce(1).sortWithinPartitions(*order)
+        numbered = in_order.withColumn(name, F.monotonically_increasing_id() + start)
+        return materialize(numbered).coalesce(1)
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
     slice_no = F.shiftright(name, _ROW_BITS).cast("int")
@@ -137,7 +146,8 @@ def queue_heads(
     early = min(most, int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING)))
     placed = first_rows(rows.where(room <= early), keys, order, early, "place")
     if most > early:
-        placed = placed.unionByName(first_rows(rows.where(room > early), keys, order, most, "place"))
+        roomy = first_rows(rows.where(room > early), keys, order, most, "place")
+        placed = placed.unionByName(roomy)
     return placed.where(F.col("place") <= room)
 
 

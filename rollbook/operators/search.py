@@ -67,7 +67,9 @@ def _around(front: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(edges, lookup(named, occupied, "part"), "src", "semi")
 
 
-def _walk(front: DataFrame, edges: DataFrame, hubs: DataFrame | None, stops: DataFrame) -> DataFrame:
+def _walk(
+    front: DataFrame, edges: DataFrame, hubs: DataFrame | None, stops: DataFrame
+) -> DataFrame:
     """Go a few steps on, edge by edge. The nodes of the last step are the new front."""
     levels = []
     for step in range(1, STEPS_PER_PASS + 1):

@@ -10,9 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.crypto import Cipher
 from rollbook.operators import conform, constraints
 from rollbook.operators.ordered import assign_ids
 from rollbook.operators.skew import flag_matches
+from rollbook.plans.loading.passwords import encrypt_columns
 from rollbook.schema import STORED, TableSpec
 from rollbook.sources.merge import Batch
 from rollbook.sources.scratch import materialize, materialize_counted
@@ -87,6 +89,21 @@ def insert_groups(
     return store[report]
 
 
+def insert_people(
+    store: Store, people: str, rows: DataFrame, key: bytes, row_id: str = "source_id"
+) -> DataFrame:
+    """Insert students or instructors, all or none, and return what became of each.
+
+    The rows have ``password_text`` and an id of their own, by which copies count once and new ids
+    are given out. Passwords are encrypted before any row is shuffled or written. The result is that
+    of ``insert_groups``.
+    """
+    encrypted = encrypt_columns(rows, {"password_text": "password"}, Cipher(store.spark, key))
+    offered = encrypted.dropDuplicates([row_id]).withColumn("insert_no", F.lit(1))
+    report = insert_groups(store, STORED[people], offered, date.today(), "insert_no", row_id)
+    return report.drop("insert_no")
+
+
 def _inspect(store: Store, spec: TableSpec, rows: DataFrame, today: date) -> DataFrame:
     """Complete and convert the rows, and add the first ``fault`` of each, or null."""
     needs_ids = _needs_ids(spec, rows)

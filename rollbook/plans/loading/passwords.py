@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.crypto import Cipher
 from rollbook.operators import union_all
-from rollbook.schema import PASSWORD_BYTES, PEOPLE, id_column
+from rollbook.operators.conform import add_derived_columns
+from rollbook.schema import PASSWORD_BYTES, PEOPLE, STORED, id_column
 from rollbook.session import for_each
+from rollbook.sources.housekeeping import unlisted_folders
 from rollbook.sources.store import Store
 from rollbook.sources.tables import Folder, Source, Tables, open_tables, output_store
 
@@ -53,7 +55,8 @@ def as_person(rows: DataFrame, people: str, *columns: str) -> DataFrame:
 def store_encrypted(store: Store, people: str, raw: DataFrame, cipher: Cipher) -> None:
     """Replace a table of people by an extract with encrypted passwords, unchecked, uncommitted."""
     encrypted = encrypt_columns(raw, {"password_text": "password"}, cipher)
-    store.replace(people, encrypted.dropDuplicates([id_column(people)]))
+    distinct = encrypted.dropDuplicates([id_column(people)])
+    store.replace(people, add_derived_columns(distinct, STORED[people]))
 
 
 def encrypt_passwords(
@@ -89,8 +92,8 @@ def rotate_key(store: Store, old_key: bytes, new_key: bytes) -> DataFrame:
 
     A value's authentication tag tells which key it is under, so a rotation that stopped halfway is
     finished by running it again. ``status`` is ROTATED, ALREADY_NEW, NO_PASSWORD, or UNREADABLE for
-    a value that neither key opens, which is left as it is. The replaced files still hold the old
-    ciphertexts until they are cleared away.
+    a value that neither key opens, which is left as it is. Replaced folders are never deleted, so
+    ``folders_under_key`` names those that must be cleared away to retire the old key.
     """
     if old_key == new_key:
         raise ValueError("The new key must differ from the old one")
@@ -119,6 +122,16 @@ def rotate_key(store: Store, old_key: bytes, new_key: bytes) -> DataFrame:
     return union_all(outcomes.values())
 
 
+def folders_under_key(store: Store, key: bytes) -> list[str]:
+    """Name the replaced folders of people that still hold a password which the key opens."""
+    opens, folders = Cipher(store.spark, key).opens("password"), unlisted_folders(store, *PEOPLE)
+
+    def is_exposed(folder: str) -> bool:
+        return not store.spark.read.schema("password binary").parquet(folder).where(opens).isEmpty()
+
+    return [folder for folder, found in for_each(store.spark, folders, is_exposed).items() if found]
+
+
 def verify_rotation(outcome: DataFrame, raw: Tables, old_key: bytes, new_key: bytes) -> DataFrame:
     """Add to a rotation's outcome whether the new key recovers, and the old opens, each value."""
     old, new = Cipher(outcome.sparkSession, old_key), Cipher(outcome.sparkSession, new_key)

@@ -1,6 +1,5 @@
 """A table with one current row per student and course, kept up from deliveries of postings."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.schema import PAIR, STORED
 from rollbook.session import side_by_side
 from rollbook.sources.layout import Layout
-from rollbook.sources.merge import Batch, merge_partitions, unseen_rows
+from rollbook.sources.merge import Batch, unseen_rows
 from rollbook.sources.scratch import short_lived_scratch
 from rollbook.sources.store import Store
 
@@ -41,18 +40,19 @@ def _merge(store: Store, fresh: Batch) -> None:
     postings = fresh.rows.where(complete).selectExpr(
         *PAIR, "enrollment_id", "grade_id", "enrollment_date AS first_date", "1L AS postings"
     )
+    if CURRENT_GRADES in store:
+        postings = postings.unionByName(fresh.read_touched(store, CURRENT_GRADES, *PAIR))
     ids = fresh.rows.select("enrollment_id", "student_id")
     writes = [
-        partial(merge_partitions, store, CURRENT_GRADES, replace(fresh, rows=postings), _combine),
+        partial(fresh.upsert_to, store, CURRENT_GRADES, _combined(postings), PAIR),
         partial(store.append, QUARANTINE, fresh.rows.where(~complete)),
         partial(fresh.append_to, store, _POSTED, ids, _BY_STUDENT),
     ]
     side_by_side(store.spark, writes)
 
 
-def _combine(stored: DataFrame, postings: DataFrame) -> DataFrame:
-    by_pair = stored.unionByName(postings).groupBy(*PAIR)
-    return by_pair.agg(
+def _combined(postings: DataFrame) -> DataFrame:
+    return postings.groupBy(*PAIR).agg(
         F.max("enrollment_id").alias("enrollment_id"),
         F.max_by("grade_id", "enrollment_id").alias("grade_id"),
         F.min("first_date").alias("first_date"),

@@ -1,23 +1,25 @@
 """A stored seat report that is brought up to date from new enrollment rows alone."""
 
-from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.rules import registration_status
+from rollbook.functions.rules import has_closed, registration_status
 from rollbook.operators.skew import lookup
 from rollbook.session import side_by_side
 from rollbook.sources.layout import Layout
-from rollbook.sources.merge import Batch, upsert
+from rollbook.sources.merge import Batch
 from rollbook.sources.store import Store
 from rollbook.sources.tables import Tables
 
 SEAT_STATUS = "seat_status"
 SEAT_CHANGES = "seat_status_change"
 
+# Each semester's last day, and whether the report shows its courses as closed.
+_TERMS = "seat_status_term"
+
 _BY_COURSE = Layout.by_id_range("course_id")
 
 
@@ -33,9 +35,13 @@ def build_seat_status(
         "CAST(NULL AS DATE) AS last_enrollment_date",
     )
     if enrollment is not None:
-        report = _add_rows(report, enrollment)
+        report = _add_rows(report, _per_course(enrollment))
     with store.transaction():
-        store.replace(SEAT_STATUS, _with_status(report, as_of), _BY_COURSE)
+        store.drop(SEAT_STATUS)
+        store.upsert(SEAT_STATUS, _with_status(report, as_of), ["course_id"], _BY_COURSE)
+        store.replace(
+            _TERMS, tables["semester"].select("end_date", has_closed(as_of).alias("closed"))
+        )
 
 
 def refresh_seats(store: Store, new_rows: DataFrame, as_of: datetime, batch_id: str) -> DataFrame:
@@ -54,24 +60,35 @@ def refresh_seats(store: Store, new_rows: DataFrame, as_of: datetime, batch_id:
 
 def stage_refresh(store: Store, new_rows: DataFrame, as_of: datetime) -> None:
     """Upsert the courses that the rows or the passing of time change, without committing."""
-    old = store[SEAT_STATUS]
+    added = Batch.written(_per_course(new_rows), _BY_COURSE)
+    old = added.read_touched(store, SEAT_STATUS, "course_id")
+    turned = store[_TERMS].where(F.col("closed") != has_closed(as_of))
+    if not turned.isEmpty():
+        ending = store.read(
+            SEAT_STATUS, choose=lambda rows: lookup(rows, turned, "end_date", "semi")
+        )
+        old = old.unionByName(ending).distinct()
+        store.replace(_TERMS, store[_TERMS].withColumn("closed", has_closed(as_of)))
     before = old.selectExpr("*", "enrolled_count AS old_count", "registration_status AS old_status")
-    changed = _with_status(_add_rows(before, new_rows), as_of).where(
+    changed = _with_status(_add_rows(before, added.rows), as_of).where(
         "enrolled_count <> old_count OR registration_status <> old_status"
     )
     changes = Batch.written(changed, _BY_COURSE)
-    updates = replace(changes, rows=changes.rows.select(*old.columns))
+    updates = changes.rows.select(*old.columns)
     writes = [
         partial(store.replace, SEAT_CHANGES, changes.rows),
-        partial(upsert, store, SEAT_STATUS, updates, "course_id"),
+        partial(changes.upsert_to, store, SEAT_STATUS, updates, ["course_id"]),
     ]
     side_by_side(store.spark, writes)
 
 
-def _add_rows(report: DataFrame, enrollment: DataFrame) -> DataFrame:
-    added = enrollment.groupBy("course_id").agg(
+def _per_course(enrollment: DataFrame) -> DataFrame:
+    return enrollment.groupBy("course_id").agg(
         F.count("*").alias("added"), F.max("enrollment_date").alias("latest")
     )
+
+
+def _add_rows(report: DataFrame, added: DataFrame) -> DataFrame:
     totals = {
         "enrolled_count": F.expr("enrolled_count + coalesce(added, 0)"),
         "last_enrollment_date": F.greatest("last_enrollment_date", "latest"),

@@ -11,13 +11,12 @@ queue is ever sorted in one place, so a course may get any share of the requests
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.ordered import queue_heads
 from rollbook.operators.skew import flag_matches, lookup
 from rollbook.plans.curriculum.prerequisites import direct_prerequisites
-from rollbook.plans.reports.listings import count_by_course
 from rollbook.policy import WAITLIST_LIMIT
 from rollbook.schema import PAIR, REQUESTS
 from rollbook.sources.tables import Source, Tables, open_tables
@@ -55,6 +54,10 @@ class Terms:
 
 USUAL_TERMS = Terms()
 
+# A caller who has ``course_counts`` or ``known_students`` at hand may pass them among the tables.
+COURSE_COUNTS = "course_count"
+KNOWN_STUDENTS = "known_student"
+
 # The screened pairs that queue for a course with something left to give.
 MAY_WIN = "refusal IS NULL AND (seats > 0 OR places > 0)"
 
@@ -63,18 +66,18 @@ def register_batch(spark: SparkSession, source: Source, terms: Terms = USUAL_TER
     """Give each distinct request its outcome, message and waitlist priority, storing nothing."""
     tables = open_tables(spark, source)
     requests = tables[REQUESTS.name]
-    messages = F.create_map(*(F.lit(text) for entry in MESSAGES.items() for text in entry))
     distinct = requests.select("request_id", *PAIR, "requested_at").distinct()
     return answer_requests(distinct, allocate(tables, requests, terms)).select(
-        "request_id",
-        *PAIR,
-        "requested_at",
-        "outcome",
-        messages[F.col("outcome")].alias("message"),
-        "priority",
+        "request_id", *PAIR, "requested_at", "outcome", message_of().alias("message"), "priority"
     )
 
 
+def message_of(outcome: str = "outcome") -> Column:
+    """Return the message that a student sees for an outcome."""
+    messages = F.create_map(*(F.lit(text) for entry in MESSAGES.items() for text in entry))
+    return messages[F.col(outcome)]
+
+
 def register_with_prerequisites(spark: SparkSession, source: Source) -> DataFrame:
     """Decide the requests, refusing students who never enrolled in a direct prerequisite."""
     decided = register_batch(spark, source, Terms(require_prerequisites=True))
@@ -113,7 +116,9 @@ def first_requests(requests: DataFrame, terms: Terms) -> DataFrame:
 
 def largest_capacity(tables: Tables) -> int:
     """Return the most seats that any course has. Extracts may break the limit on capacities."""
-    return tables["course"].selectExpr("greatest(max(capacity), 1)").first()[0]
+    courses = tables[COURSE_COUNTS if COURSE_COUNTS in tables else "course"]
+    largest = courses.where("capacity > 0").select("capacity").orderBy(F.desc("capacity")).first()
+    return largest.capacity if largest else 1
 
 
 def most_served(tables: Tables, terms: Terms) -> int:
@@ -127,12 +132,9 @@ def screen(tables: Tables, pairs: DataFrame, terms: Terms) -> DataFrame:
     That is a ``refusal`` (null for pairs that may queue) and the course's free ``seats``, free
     waitlist ``places`` and ``waitlist_count``.
     """
-    counts = count_by_course(pairs.sparkSession, tables)
     room = (
-        tables["course"]
+        course_counts(tables)
         .dropna(subset="capacity")
-        .join(counts, "course_id", "left")
-        .fillna({"enrolled_count": 0, "waitlist_count": 0})
         .selectExpr(
             "course_id",
             "greatest(capacity - enrolled_count, 0) AS seats",
@@ -145,14 +147,15 @@ def screen(tables: Tables, pairs: DataFrame, terms: Terms) -> DataFrame:
         rows = flag_matches(rows, _unprepared(tables, pairs.select(*PAIR)), PAIR, "unprepared")
     else:
         rows = rows.withColumn("unprepared", F.lit(False))
-    rows = flag_matches(rows, tables["student"], ["student_id"], "student_known")
+    students = known_students(tables).withColumn("known", F.lit(True))
+    rows = lookup(rows, students, "student_id", "left")
     return lookup(rows, room, "course_id", "left").selectExpr(
         *pairs.columns,
         *room.drop("course_id").columns,
         """CASE WHEN is_enrolled THEN 'ALREADY_ENROLLED'
                 WHEN is_waitlisted THEN 'ALREADY_WAITLISTED'
                 WHEN seats IS NULL THEN 'COURSE_NOT_FOUND'
-                WHEN NOT student_known THEN 'STUDENT_NOT_FOUND'
+                WHEN known IS NULL THEN 'STUDENT_NOT_FOUND'
                 WHEN unprepared THEN 'MISSING_PREREQUISITE' END AS refusal""",
     )
 
@@ -187,6 +190,28 @@ def answer_requests(requests: DataFrame, allocation: DataFrame) -> DataFrame:
     )
 
 
+def course_counts(tables: Tables) -> DataFrame:
+    """Return each course id's capacity, ``enrolled_count`` and ``waitlist_count``."""
+    if COURSE_COUNTS in tables:
+        parts = tables[COURSE_COUNTS]
+    else:
+        parts = (
+            tables["course"]
+            .selectExpr("course_id", "capacity", "0 AS enrolled_count", "0 AS waitlist_count")
+            .union(tables["enrollment"].selectExpr("course_id", "NULL", "1", "0"))
+            .union(tables["waitlist"].selectExpr("course_id", "NULL", "0", "1"))
+        )
+    sums = (F.sum(name).alias(name) for name in ("enrolled_count", "waitlist_count"))
+    return parts.groupBy("course_id").agg(F.max("capacity").alias("capacity"), *sums)
+
+
+def known_students(tables: Tables) -> DataFrame:
+    """Return each student id once."""
+    if KNOWN_STUDENTS in tables:
+        return tables[KNOWN_STUDENTS]
+    return tables["student"].select("student_id").distinct()
+
+
 def held_pairs(tables: Tables) -> DataFrame:
     """Return once each pair that has a row, with ``is_enrolled`` and ``is_waitlisted``."""
     seated = tables["enrollment"].selectExpr(*PAIR, "true AS seated")

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators import union_all
 from rollbook.operators.ordered import assign_ids
+from rollbook.plans.registration import summaries
 from rollbook.plans.registration.allocation import (
     USUAL_TERMS,
     Terms,
@@ -21,9 +21,10 @@ from rollbook.plans.reports.standard import course_registration_status
 from rollbook.policy import REPORT_TIME
 from rollbook.schema import PAIR, REQUESTS, id_column
 from rollbook.session import for_each, side_by_side
+from rollbook.sources.files import SharedPath
 from rollbook.sources.layout import Layout
 from rollbook.sources.merge import Batch, unseen_rows
-from rollbook.sources.scratch import materialize_measured
+from rollbook.sources.scratch import known_count, materialize_measured
 from rollbook.sources.store import Store
 from rollbook.sources.tables import Folder, Source, Tables, open_tables, working_store
 
@@ -37,6 +38,9 @@ BASE_TABLES = {
     "waitlist": "course_id",
 }
 
+# A smaller table is read about as fast whole as by id range.
+ARRANGE_FROM_BYTES = 256 << 20
+
 # One row per decided request. Copies of a request share its day, so one folder holds them all.
 DECISIONS = "registration_decision"
 _BY_REQUEST_DAY = Layout.by_day("requested_at")
@@ -85,7 +89,7 @@ def stage_batch(
     table, without gaps, in the order of deciding. Without ``keep_refusals`` only the decisions
     that added a row are stored.
     """
-    id_ranges = set(map(Layout.by_id_range, PAIR)) & set(map(store.layout, BASE_TABLES))
+    id_ranges = set(map(Layout.by_id_range, PAIR)) & set(map(store.layout, store))
     if keep_refusals or DECISIONS in store:
         undecided = unseen_rows(store, [DECISIONS], requests, "request_id")
         batch = Batch.written(undecided, _BY_REQUEST_DAY, *id_ranges)
@@ -98,30 +102,31 @@ def stage_batch(
     )
     log.info("Batch %s: %d requests add the rows %s", batch_id, batch.count, added)
 
-    numberings = [partial(_with_row_ids, store, table, allocation, terms) for table in ADDED_BY]
-    decisions = side_by_side(store.spark, numberings)
+    decisions = accepted = _with_row_ids(store, allocation, added["enrollment"], terms)
     writes = [
-        partial(batch.append_to, store, table, _as_rows_of(table, accepted))
-        for table, accepted in zip(ADDED_BY, decisions)
+        partial(batch.append_to, store, name, _as_rows_of(name, accepted)) for name in ADDED_BY
     ]
+    if summaries.are_current(store):
+        writes.append(partial(summaries.count_in, store, batch, accepted))
     if keep_refusals:
         answers = answer_requests(batch.rows, allocation).withColumn("new_row_id", F.lit(None))
-        decisions.append(answers.where(~F.col("outcome").isin(*ADDED_BY.values())))
-    recorded = union_all(decisions).withColumn("batch_id", F.lit(batch_id))
+        decisions = accepted.unionByName(answers.where(~F.col("outcome").isin(*ADDED_BY.values())))
+    recorded = decisions.withColumn("batch_id", F.lit(batch_id))
     writes.append(partial(batch.append_to, store, DECISIONS, recorded, _BY_REQUEST_DAY))
     side_by_side(store.spark, writes)
 
 
-def arrange_for_small_batches(store: Store) -> None:
-    """Rewrite the base tables by id range, once, so that a batch reads only its own ranges.
+def arrange_for_small_batches(store: Store, from_bytes: int = ARRANGE_FROM_BYTES) -> None:
+    """Rewrite large enrollment and waitlist tables by course, once, so that a batch reads a part.
 
-    A table with most of its rows in one range would gain little, and is left until it has grown.
-    So is a table linked from raw extracts that has plain passwords, which must not be copied.
+    A table with most of its rows in one range of ids would gain little, and is left as it is.
     """
+    layout = Layout.by_id_range("course_id")
 
     def arrange(name: str) -> bool:
-        layout = Layout.by_id_range(BASE_TABLES[name])
-        if store.layout(name) == layout or "password_text" in store.schema(name).names:
+        if store.layout(name) == layout:
+            return False
+        if sum(SharedPath(store.spark, path).size() for path in store.paths(name)) < from_bytes:
             return False
         ranges = store[name].groupBy(F.expr(layout.expression)).count()
         if not ranges.selectExpr("2 * max(count) <= sum(count)").first()[0]:
@@ -129,7 +134,7 @@ def arrange_for_small_batches(store: Store) -> None:
         store.replace(name, store[name], layout)
         return True
 
-    if any(for_each(store.spark, BASE_TABLES, arrange).values()):
+    if any(for_each(store.spark, ADDED_BY, arrange).values()):
         store.commit()
 
 
@@ -181,23 +186,31 @@ def _tables_for(store: Store, batch: Batch, terms: Terms) -> Tables:
     """Leave out the students and courses that a batch does not name, so that it shuffles little."""
     if terms.require_prerequisites:
         return store
+    if summaries.are_current(store):
+        return summaries.tables_for(store, batch)
+    return {
+        name: batch.narrow(batch.read_touched(store, name), key)
+        for name, key in BASE_TABLES.items()
+    }
 
-    def relevant_rows(name: str) -> DataFrame:
-        return batch.narrow(batch.read_touched(store, name), BASE_TABLES[name])
 
-    return for_each(store.spark, BASE_TABLES, relevant_rows)
+def _with_row_ids(store: Store, allocation: DataFrame, seats: int, terms: Terms) -> DataFrame:
+    """Return the decisions that add a row, with that row's id as ``new_row_id``.
 
-
-def _with_row_ids(store: Store, table: str, allocation: DataFrame, terms: Terms) -> DataFrame:
-    """Return the decisions that add a row to a table, with that row's id as ``new_row_id``."""
-    accepted = allocation.where(f"outcome = '{ADDED_BY[table]}'")
-    first_id = store.next_id(table, id_column(table))
-    numbered = assign_ids(accepted, "new_row_id", terms.order, first_id)
-    return numbered.select("request_id", *PAIR, "requested_at", "outcome", "priority", "new_row_id")
+    All are numbered in one sort, in which the ``seats`` enrollments come before the waitlist rows.
+    """
+    accepted = allocation.where(F.col("outcome").isin(*ADDED_BY.values()))
+    order = ["outcome", *terms.order]
+    numbering = partial(assign_ids, accepted, "n", order, 0, at_most=known_count(allocation))
+    next_ids = [partial(store.next_id, table, id_column(table)) for table in ADDED_BY]
+    numbered, seat_id, place_id = side_by_side(store.spark, [numbering, *next_ids])
+    row_id = f"n + IF(outcome = 'ENROLLED', {seat_id}, {place_id - seats}) AS new_row_id"
+    return numbered.selectExpr("request_id", *PAIR, "requested_at", "outcome", "priority", row_id)
 
 
 def _as_rows_of(table: str, accepted: DataFrame) -> DataFrame:
-    return accepted.selectExpr(f"new_row_id AS {id_column(table)}", *PAIR, *_NEW_VALUES[table])
+    own = accepted.where(F.col("outcome") == ADDED_BY[table])
+    return own.selectExpr(f"new_row_id AS {id_column(table)}", *PAIR, *_NEW_VALUES[table])
 
 
 def _added_rows(

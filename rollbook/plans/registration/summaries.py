@@ -1,0 +1,77 @@
+"""Counters and id lists that let a small batch of requests leave the large tables alone.
+
+They are worked out once and then committed with each batch. If another job changes a table that
+they rest on, they go unused until they are refreshed.
+"""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.plans.registration.allocation import (
+    COURSE_COUNTS,
+    KNOWN_STUDENTS,
+    course_counts,
+    known_students,
+)
+from rollbook.schema import PAIR
+from rollbook.session import for_each
+from rollbook.sources.layout import Layout
+from rollbook.sources.merge import Batch
+from rollbook.sources.store import Store
+from rollbook.sources.tables import Tables
+
+
+class _Summary(NamedTuple):
+    table: str
+    key: str
+    rests_on: tuple[str, ...]
+    work_out: Callable[[Tables], DataFrame]
+
+    def is_current(self, store: Store) -> bool:
+        newest = max(map(store.changed_in, self.rests_on))
+        return self.table in store and store.changed_in(self.table) >= newest
+
+    def rebuild(self, store: Store) -> None:
+        store.replace(self.table, self.work_out(store), Layout.by_id_range(self.key))
+
+
+_SUMMARIES = {
+    COURSE_COUNTS: _Summary(
+        "registration_count", "course_id", ("course", "enrollment", "waitlist"), course_counts
+    ),
+    KNOWN_STUDENTS: _Summary("registration_student", "student_id", ("student",), known_students),
+}
+
+
+def are_current(store: Store) -> bool:
+    """Tell whether the store has the summaries and nothing has changed behind their back."""
+    return all(summary.is_current(store) for summary in _SUMMARIES.values())
+
+
+def refresh(store: Store) -> None:
+    """Work out the summaries that are missing or out of date. The caller commits."""
+    stale = [name for name, summary in _SUMMARIES.items() if not summary.is_current(store)]
+    for_each(store.spark, stale, lambda name: _SUMMARIES[name].rebuild(store))
+
+
+def tables_for(store: Store, batch: Batch) -> Tables:
+    """Return what deciding a batch needs: its courses' counts, its students and its own pairs."""
+    held = {name: batch.read_touched(store, name, *PAIR) for name in ("enrollment", "waitlist")}
+    return held | {
+        name: batch.narrow(batch.read_touched(store, summary.table), summary.key)
+        for name, summary in _SUMMARIES.items()
+    }
+
+
+def count_in(store: Store, batch: Batch, accepted: DataFrame) -> None:
+    """Add the seats and waitlist places that a batch gave out to the counters."""
+    added = accepted.groupBy("course_id").agg(
+        F.expr("count_if(outcome = 'ENROLLED') AS enrolled_count"),
+        F.expr("count_if(outcome = 'WAITLISTED') AS waitlist_count"),
+    )
+    batch.append_to(
+        store, _SUMMARIES[COURSE_COUNTS].table, added.withColumn("capacity", F.lit(None))
+    )

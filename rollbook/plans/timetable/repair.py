@@ -125,7 +125,8 @@ def _students_elsewhere(
     attended = lookup(overloaded, spans, "course_id")
     weeks = attended.groupBy(*LOAD, *_SPAN).agg(F.count("*").alias("students"))
     own = wanted(attended).withColumn("students", F.lit(-1))
-    return elsewhere.unionByName(lookup(wanted(overloaded), weeks, LOAD).unionByName(own).drop(*LOAD))
+    whole_weeks = lookup(wanted(overloaded), weeks, LOAD)
+    return elsewhere.unionByName(whole_weeks.unionByName(own).drop(*LOAD))
 
 
 def _with_student_clashes(meetings: DataFrame, elsewhere: DataFrame) -> DataFrame:
@@ -188,8 +189,9 @@ def _compatible(proposals: DataFrame, attendance: _Attendance) -> DataFrame:
 
 
 def _beaten_within_loads(ranked: DataFrame, overloaded: DataFrame) -> DataFrame:
-    """Hold each move against the best that leaves, and the best that enters, each span of a load."""
-    both = "stack(2, true, begins, ends, false, target.begins, target.ends) AS (leaves, begins, ends)"
+    """Hold each move against the best that leaves or enters each span of its accounts' weeks."""
+    both = """stack(2, true, begins, ends, false, target.begins, target.ends)
+              AS (leaves, begins, ends)"""
     spans = lookup(overloaded, ranked, "course_id").selectExpr(*LOAD, *_MEETING, "merit", both)
     best = (
         spans.groupBy(*LOAD, "leaves", *_SPAN)

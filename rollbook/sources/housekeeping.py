@@ -1,5 +1,6 @@
 """Keeping a long-lived store tidy."""
 
+from rollbook.sources import revisions
 from rollbook.sources.files import SharedPath
 from rollbook.sources.store import Store
 
@@ -22,21 +23,23 @@ def compact(store: Store, name: str, max_folders: int = 1) -> int:
             small += [path for _, path in by_size]
     if small:
         store.unlist(name, small)
-        store.append(name, store.read_folders(name, small))
+        rows, key = store.read_folders(name, small), store.key(name)
+        store.append(name, revisions.latest(rows, key) if key else rows)
     return len(small)
 
 
-def unlisted_folders(store: Store) -> list[str]:
-    """Name the folders that the latest version does not read: replaced and unfinished output.
+def unlisted_folders(store: Store, *tables: str) -> list[str]:
+    """Name the replaced and unfinished folders, of some tables or of all.
 
     The library never deletes them, because it cannot know whether a reader of an older version, a
     running writer or a store that links to them still needs them.
     """
     listed = {path for name in store for path in store.paths(name)}
     unlisted = []
-    for table in (store.root / name for name in store.root.names() if name not in _RECORDS):
-        for entry in table.names():
-            folder = table / entry
-            writes = [folder / name for name in folder.names()] if "=" in entry else [folder]
-            unlisted += [path for path in map(str, writes) if path not in listed]
+    for tree in (store.root / name for name in store.root.names() if name not in _RECORDS):
+        for entry in tree.names():
+            if not tables or entry.partition(".")[0] in tables:
+                folder = tree / entry
+                parts = [folder / name for name in folder.names() if "=" in name] or [folder]
+                unlisted += [path for path in map(str, parts) if path not in listed]
     return unlisted

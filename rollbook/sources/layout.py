@@ -6,8 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many partitions, every task may write a file to each of them.
+from rollbook.sources.scratch import estimated_bytes
+
+# Up to this many partitions or bytes, every task may write a file to each partition.
 _FEW_PARTITIONS = 32
+_FEW_BYTES = 32 << 20
 
 # Lets several tasks write a partition that is too small for Spark to split by itself.
 _SALTS = 16
@@ -52,12 +55,14 @@ class Layout(NamedTuple):
         return F.expr(f"sort_array(concat({named}, {unnamed}))")
 
     def arrange(self, rows: DataFrame, partitions: Collection[str] | None) -> DataFrame:
-        """Add the label, and gather rows by it unless they are known to fall in few partitions.
+        """Add the label, and gather rows by it unless they are few or fall in few partitions.
 
         Gathering costs a shuffle, but keeps every task from writing a small file to every folder.
         """
         rows = rows.withColumn(self.label, F.expr(self.expression))
         if partitions is not None and len(partitions) <= _FEW_PARTITIONS:
             return rows
+        if estimated_bytes(rows) <= _FEW_BYTES:
+            return rows
         salted = rows.selectExpr("*", f"pmod(xxhash64({rows.columns[0]}), {_SALTS}) AS _salt")
         return salted.hint("rebalance", self.label, "_salt").drop("_salt")

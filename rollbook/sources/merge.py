@@ -1,6 +1,6 @@
 """Merging a batch into the tables of a store at a cost that follows the batch, not the tables."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from rollbook.operators import union_all
 from rollbook.sources.layout import Layout
-from rollbook.sources.scratch import materialize_measured
+from rollbook.sources.scratch import estimated_bytes, materialize_measured
 from rollbook.sources.store import Store
 
 MAX_BROADCAST_IDS = 2_000_000
 
-# Filtering a table by a batch's ids pays once the table has this many times the batch's rows.
-_WORTH_NARROWING = 10
+# Filtering a table by a batch's ids pays once it has this many bytes per row of the batch.
+_WORTH_NARROWING = 100
 
 
 @dataclass(frozen=True)
@@ -38,24 +38,34 @@ class Batch:
         rows, measured = materialize_measured(rows, **_measures(layouts))
         return cls._from(rows, layouts, measured)
 
-    def narrow(self, table: DataFrame, key: str) -> DataFrame:
-        """Drop, without shuffling the table, its rows whose id does not occur in the batch.
+    def narrow(self, table: DataFrame, *key: str) -> DataFrame:
+        """Drop, without shuffling the table, its rows whose key does not occur in the batch.
 
-        All rows stay if the batch is too large to broadcast its ids, or not much smaller than the
-        table. So use this only where the other rows do no harm.
+        All rows stay if the batch is too large to broadcast its keys, or if the table's files are
+        not much larger than the batch. So use this only where the other rows do no harm.
         """
-        return self.split(table, key)[0]
+        if self.count > MAX_BROADCAST_IDS or estimated_bytes(table) < _WORTH_NARROWING * self.count:
+            return table
+        return self.matching(table, *key)
 
-    def split(self, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-        """Part a table into the rows that ``narrow`` keeps and those that it drops."""
-        if self.count > MAX_BROADCAST_IDS or table.count() < _WORTH_NARROWING * self.count:
-            return table, table.limit(0)
-        ids = F.broadcast(self.rows.select(key).dropna().distinct())
-        return table.join(ids, key, "semi"), table.join(ids, key, "anti")
+    def matching(self, table: DataFrame, *key: str) -> DataFrame:
+        """Keep exactly the rows of a table whose key occurs in the batch."""
+        keys = self.rows.select(*key)
+        keys = F.broadcast(keys) if self.count <= MAX_BROADCAST_IDS else keys.distinct()
+        return table.join(keys, list(key), "semi").select(*table.columns)
 
-    def read_touched(self, store: Store, name: str) -> DataFrame:
-        """Read the batch's partitions of a table, or all of it if it is laid out in another way."""
-        return store.read(name, self.partitions.get(store.layout(name)))
+    def read_touched(self, store: Store, name: str, *key: str) -> DataFrame:
+        """Read the batch's partitions of a table, or all of it if it is laid out in another way.
+
+        With a ``key``, only the ``matching`` rows are read.
+        """
+        partitions = self.partitions.get(store.layout(name))
+        return store.read(name, partitions, lambda rows: self.matching(rows, *key) if key else rows)
+
+    def upsert_to(self, store: Store, name: str, rows: DataFrame, key: list[str]) -> None:
+        """Upsert rows that fall in the batch's partitions under its only layout."""
+        ((layout, partitions),) = self.partitions.items()
+        store.upsert(name, rows, key, layout, partitions)
 
     def append_to(
         self, store: Store, name: str, rows: DataFrame, layout: Layout | None = None
@@ -91,28 +101,6 @@ def unseen_rows(store: Store, names: Sequence[str], rows: DataFrame, key: str) -
     return distinct.join(seen.where(in_range), key, "anti")
 
 
-def merge_partitions(
-    store: Store, name: str, batch: Batch, combine: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Rewrite the batch's partitions as ``combine(stored rows, batch's rows)``.
-
-    A missing table is created with the batch's columns and its first layout.
-    """
-    if name not in store:
-        store.create(name, batch.rows.schema, next(iter(batch.partitions)))
-    merged = combine(batch.read_touched(store, name), batch.rows)
-    store.replace_partitions(name, merged, batch.partitions[store.layout(name)])
-
-
-def upsert(store: Store, name: str, batch: Batch, key: str) -> None:
-    """Put a batch with distinct keys in place of the stored rows that have those keys."""
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.join(new.select(key), key, "anti").unionByName(new)
-
-    merge_partitions(store, name, batch, combine)
-
-
 def _measures(layouts: Sequence[Layout]) -> dict[str, Column]:
     partitions = {f"in_{n}": layout.values() for n, layout in enumerate(layouts)}
     return {"count": F.count("*"), **partitions}

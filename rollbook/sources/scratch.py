@@ -97,6 +97,11 @@ def known_count(rows: DataFrame) -> int | None:
     return count
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return the planner's estimate, which comes from the sizes of files and reads no row."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _new_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(_block_folder.get() or _application_folder(spark))
 

@@ -1,13 +1,13 @@
 """A folder of Parquet tables that change together.
 
-Every write goes to a new folder, and a small JSON file per version lists the folders that make up
-each table. Publishing that file is the commit, so readers see all of a change or none of it, and
+Each version writes to a tree of its own, and a small JSON file lists the folders that make up each
+table. Publishing that file is the commit, so readers see all of a change or none of it, and
 whatever a stopped job left behind is never read. Nothing is overwritten or deleted::
 
     _versions/000000000002.json
-    enrollment/00000001-<random>/                       a table, written once
-    landed_request/day=2026-06-12/00000001-<random>/    a partition, appended to twice
-    landed_request/day=2026-06-12/00000002-<random>/
+    v00000001-<random>/enrollment/                       a table, written once
+    v00000001-<random>/landed_request/day=2026-06-12/    a partition, appended to twice
+    v00000002-<random>/landed_request/day=2026-06-12/
 
 A store takes one writer at a time. Its versions run from 1 without gaps and must all be kept.
 """
@@ -15,6 +15,7 @@ A store takes one writer at a time. Its versions run from 1 without gaps and mus
 import json
 import logging
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.sources import revisions
 from rollbook.sources.files import SharedPath, TemporaryFolder
 from rollbook.sources.layout import Layout, partition_of
 from rollbook.sources.scratch import short_lived_scratch
@@ -48,6 +50,7 @@ class Store(Mapping[str, DataFrame]):
         self.version = self._latest_version()
         self._tables: dict[str, dict] = {}
         self._applied: dict[str, int] = {}
+        self._start_tree()
         if self.version:
             listing = json.loads(self._listing(self.version).read_text())
             self._tables, self._applied = listing["tables"], listing["applied"]
@@ -86,12 +89,26 @@ class Store(Mapping[str, DataFrame]):
         wanted = folders if partitions is None else set(partitions)
         return [path for partition in sorted(wanted) for path in folders.get(partition, [])]
 
-    def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
-        """Read a table, or only some of its partitions."""
-        return self.read_folders(name, self.paths(name, partitions))
+    def key(self, name: str) -> list[str] | None:
+        """Return the key of a table that takes upserts, and None for any other."""
+        return self._table(name).get("key")
+
+    def changed_in(self, name: str) -> int:
+        """Return the version in which a table was last written to."""
+        return self._table(name).get("changed", 0)
+
+    def read(
+        self,
+        name: str,
+        partitions: Iterable[str] | None = None,
+        choose: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Read a table or some of its partitions, and there the keys that ``choose`` keeps."""
+        rows, key = choose(self.read_folders(name, self.paths(name, partitions))), self.key(name)
+        return revisions.current(rows, key) if key else rows
 
     def read_folders(self, name: str, paths: list[str]) -> DataFrame:
-        """Read some of a table's folders."""
+        """Read some of a table's folders as they were written."""
         schema = self.schema(name)
         return self.spark.read.schema(schema).parquet(*paths) if paths else self._no_rows(schema)
 
@@ -102,7 +119,8 @@ class Store(Mapping[str, DataFrame]):
         if not set(covered) <= set(paths):
             value, covered = None, []
         unread = self.read_folders(name, [paths[key] for key in set(paths) - set(covered)])
-        value = unread.agg(F.greatest(F.max(column), F.lit(value))).first()[0]
+        top = unread.select(F.greatest(column, F.lit(value))).orderBy(F.desc(column)).first()
+        value = top[0] if top else value
         self._table(name)["highest"][column] = (value, list(paths))
         return value
 
@@ -114,6 +132,7 @@ class Store(Mapping[str, DataFrame]):
     def create(self, name: str, schema: StructType, layout: Layout | None = None) -> None:
         """Start a table without rows, in place of any table of that name."""
         self._tables[name] = {"schema": schema.jsonValue(), "layout": layout, "folders": {}}
+        self._add(name, {})
 
     def link(self, name: str, schema: StructType, paths: Iterable[str]) -> None:
         """Make a table of Parquet files that exist already and will not change."""
@@ -136,9 +155,10 @@ class Store(Mapping[str, DataFrame]):
         if name not in self:
             self.create(name, rows.schema, layout)
         rows, layout = rows.selectExpr(*_casts(self.schema(name))), self.layout(name)
+        folder = self._new_folder(name)
 
         def folder_for(partition: str) -> SharedPath:
-            return self._new_folder(f"{name}/{layout.label}={partition}" if layout else name)
+            return folder / f"{layout.label}={partition}" if layout else folder
 
         partitions = partitions if layout else [_WHOLE_TABLE]
         if partitions is not None and len(partitions) == 1:
@@ -148,6 +168,21 @@ class Store(Mapping[str, DataFrame]):
             written = self._write_parts(layout.arrange(rows, partitions), layout.label, folder_for)
         self._add(name, written)
 
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: list[str],
+        layout: Layout,
+        partitions: Collection[str] | None = None,
+    ) -> None:
+        """Put rows in place of those with their keys, writing nothing but these rows.
+
+        The key must decide the partition. A row with ``revisions.REMOVED`` set removes its key.
+        """
+        self.append(name, revisions.stamped(rows, self.version + 1), layout, partitions)
+        self._table(name)["key"] = key
+
     def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Make the rows the whole table."""
         self.create(name, rows.schema, layout)
@@ -191,6 +226,10 @@ class Store(Mapping[str, DataFrame]):
         kept = [field for field in self.schema(name) if field.name != column]
         self._table(name)["schema"] = StructType(kept).jsonValue()
 
+    def drop(self, name: str) -> None:
+        """Forget a table, if there is one of that name. Its files stay on disk."""
+        self._tables.pop(name, None)
+
     def start_over(self) -> None:
         """Forget every table and every applied batch."""
         self._tables, self._applied = {}, {}
@@ -205,6 +244,7 @@ class Store(Mapping[str, DataFrame]):
         listing = json.dumps({"applied": applied, "tables": self._tables})
         self._listing(self.version + 1).publish_text(listing)
         self.version, self._applied = self.version + 1, applied
+        self._start_tree()
         log.info("Committed version %d of %s", self.version, self.root)
 
     @contextmanager
@@ -220,6 +260,7 @@ class Store(Mapping[str, DataFrame]):
             self.commit(batch_id, sequence)
         except BaseException:
             self._tables, self._applied = before
+            self._start_tree()
             raise
 
     def _listing(self, version: int) -> SharedPath:
@@ -237,8 +278,13 @@ class Store(Mapping[str, DataFrame]):
             raise KeyError(f"The store at {self.root} has no table {name}")
         return self._tables[name]
 
-    def _new_folder(self, parent: str) -> SharedPath:
-        return self.root / f"{parent}/{self.version + 1:08d}-{uuid4().hex[:12]}"
+    def _start_tree(self) -> None:
+        self._tree, self._writes = f"v{self.version + 1:08d}-{uuid4().hex[:12]}", Counter()
+
+    def _new_folder(self, name: str) -> SharedPath:
+        """Name a table's folder in the next version. Its second there is ``<name>.2``."""
+        self._writes[name] += 1
+        return self.root / f"{self._tree}/{name}.{self._writes[name]}".removesuffix(".1")
 
     def _write_parts(
         self, rows: DataFrame, split_by: str, folder_for: Callable[[str], SharedPath]
@@ -257,6 +303,7 @@ class Store(Mapping[str, DataFrame]):
         return written
 
     def _add(self, name: str, written: Mapping[str, str]) -> None:
+        self._table(name)["changed"] = self.version + 1
         for partition, path in written.items():
             self._table(name)["folders"].setdefault(partition, []).append(self._listed_as(path))
 
@@ -267,11 +314,6 @@ class Store(Mapping[str, DataFrame]):
         return self.spark.range(1).selectExpr(*_casts(schema, "NULL")).limit(0)
 
 
-def _write(rows: DataFrame, folder: str) -> str:
-    rows.write.parquet(folder)
-    return folder
-
-
 def _casts(schema: StructType, value: str | None = None) -> list[str]:
     types = {f"`{field.name}`": field.dataType.simpleString() for field in schema}
     return [f"CAST({value or name} AS {kind}) AS {name}" for name, kind in types.items()]

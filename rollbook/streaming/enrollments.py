@@ -9,13 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators import union_all
 from rollbook.operators.intervals import join_points_to_intervals
+from rollbook.operators.pairs import large_groups
 from rollbook.operators.skew import lookup
 from rollbook.plans.academics.grades import counting_rows, grade_average, scored_totals
 from rollbook.plans.maintenance.seat_status import SEAT_STATUS, build_seat_status, stage_refresh
 from rollbook.schema import PAIR
 from rollbook.session import side_by_side
 from rollbook.sources.layout import Layout
-from rollbook.sources.merge import Batch, merge_partitions, upsert
+from rollbook.sources.merge import Batch
+from rollbook.sources.revisions import REMOVED
+from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Store
 from rollbook.sources.tables import Folder, Tables
 from rollbook.streaming.runner import Trigger, start_stream
@@ -26,6 +29,7 @@ _POSTINGS = "student_gpa_posting"
 _ENTRIES = "waitlist_conversion_entry"
 
 _BY_STUDENT = Layout.by_id_range("student_id")
+_CONVERSION_KEY = ["waitlist_id", "enrollment_id", "student_id"]
 
 
 def start_seat_status(
@@ -61,16 +65,15 @@ def start_student_gpa(
         new = Batch.written(counting_rows(batch), _BY_STUDENT)
         rows = new.rows
         if _POSTINGS in store:
-            named = rows.select("student_id").distinct()
-            earlier = lookup(new.read_touched(store, _POSTINGS), named, "student_id", "semi")
+            earlier = new.read_touched(store, _POSTINGS, "student_id")
             rows = counting_rows(earlier.unionByName(rows))
         rows = lookup(rows, tables["course"], "course_id", "left")
         totals = scored_totals(tables, rows, ["student_id"])
         gpa = grade_average(F.col("points"), F.col("scored_credits"))
-        averages = Batch.written(totals.withColumn("gpa", gpa).drop("points"), _BY_STUDENT)
+        averages = totals.withColumn("gpa", gpa).drop("points")
         writes = [
             partial(new.append_to, store, _POSTINGS, new.rows, _BY_STUDENT),
-            partial(upsert, store, STUDENT_GPA, averages, "student_id"),
+            partial(new.upsert_to, store, STUDENT_GPA, averages, ["student_id"]),
         ]
         side_by_side(store.spark, writes)
 
@@ -95,33 +98,29 @@ def start_waitlist_conversion(
 
     def update(store: Store, batch: DataFrame, _: int) -> None:
         new = Batch.written(batch, _BY_STUDENT)
-        old = new.read_touched(store, _ENTRIES) if _ENTRIES in store else new.rows.limit(0)
-        old = new.narrow(old, "student_id")
-        found = [
-            _matches(new.rows, old.unionByName(new.rows), within_days),
-            _matches(old, new.rows, within_days),
-        ]
+        old = new.read_touched(store, _ENTRIES, *PAIR) if _ENTRIES in store else new.rows.limit(0)
+        both = old.unionByName(new.rows)
+        match = partial(_matches, within_days=within_days, large=large_groups(both, PAIR))
+        of_new, of_old = materialize(match(new.rows, both)), materialize(match(old, new.rows))
         arrived = new.rows.dropna(subset="waitlist_id").drop("day")
-        additions = Batch.written(union_all(found).unionByName(arrived, True), _BY_STUDENT)
+        unmatched = arrived.join(of_new.select("waitlist_id").distinct(), "waitlist_id", "anti")
+        added = union_all([of_new, of_old]).unionByName(unmatched, True)
+        answered = of_old.selectExpr("waitlist_id", *PAIR, f"true AS {REMOVED}").distinct()
+        changes = added.withColumn(REMOVED, F.lit(False)).unionByName(answered, True)
         writes = [
             partial(new.append_to, store, _ENTRIES, new.rows, _BY_STUDENT),
-            partial(merge_partitions, store, CONVERSIONS, additions, _without_stale_placeholders),
+            partial(new.upsert_to, store, CONVERSIONS, changes, _CONVERSION_KEY),
         ]
         side_by_side(store.spark, writes)
 
     return start_stream(entries, store_dir, CONVERSIONS, update, trigger)
 
 
-def _matches(waiting: DataFrame, seated: DataFrame, within_days: int) -> DataFrame:
+def _matches(
+    waiting: DataFrame, seated: DataFrame, within_days: int, large: DataFrame | None
+) -> DataFrame:
     waits = waiting.selectExpr("waitlist_id", *PAIR, "day AS since").dropna()
-    seats = seated.select("enrollment_id", *PAIR, "day").dropna()
-    period = (F.col("since"), F.col("since") + within_days + 1)
-    matched = join_points_to_intervals(seats, waits, PAIR, F.col("day"), period, within_days + 1)
+    seats, days = seated.select("enrollment_id", *PAIR, "day").dropna(), within_days + 1
+    period = (F.col("since"), F.col("since") + days)
+    matched = join_points_to_intervals(seats, waits, PAIR, F.col("day"), period, days, large)
     return matched.selectExpr("waitlist_id", "enrollment_id", *PAIR, "day - since AS days_waited")
-
-
-def _without_stale_placeholders(stored: DataFrame, additions: DataFrame) -> DataFrame:
-    both, is_match = stored.unionByName(additions), F.isnotnull("enrollment_id")
-    matched = additions.where(is_match).select("waitlist_id").distinct()
-    unmatched = both.where(~is_match).join(matched, "waitlist_id", "anti")
-    return both.where(is_match).unionByName(unmatched)

@@ -2,7 +2,7 @@
 
 No row may be dropped however late it comes, which rules out watermarks. Without them Spark's own
 state store would keep every key for ever, so these jobs keep their state in partitioned tables,
-where a micro-batch reads and rewrites only the partitions that it touches.
+where a micro-batch reads only the partitions that it touches and writes only what it changes.
 """
 
 import logging

@@ -14,7 +14,9 @@ from rollbook.operators.skew import lookup
 from rollbook.schema import PAIR
 from rollbook.session import side_by_side
 from rollbook.sources.layout import Layout
-from rollbook.sources.merge import Batch, merge_partitions, unseen_rows
+from rollbook.sources.merge import Batch, unseen_rows
+from rollbook.sources.revisions import differences
+from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Store
 from rollbook.sources.tables import Folder, Tables
 from rollbook.streaming.intake import BY_REQUEST_DAY
@@ -26,6 +28,7 @@ _SESSION_COURSES = "request_session_course"
 
 _BY_WINDOW_DAY = Layout.by_day("window_start")
 _BY_LAST_DAY = Layout.by_day("session_end")
+_WINDOW = ["window_start", "department_id"]
 _SESSION = ["student_id", "session_start", "session_end"]
 
 
@@ -42,7 +45,7 @@ def start_windows(
     """
 
     def total(*counts: DataFrame) -> DataFrame:
-        by_window = union_all(counts).groupBy("window_start", "department_id")
+        by_window = union_all(counts).groupBy(*_WINDOW)
         return by_window.agg(
             *(F.sum(name).alias(name) for name in ("on_time_requests", "late_requests"))
         )
@@ -55,7 +58,12 @@ def start_windows(
             (~late).cast("int").alias("on_time_requests"),
             late.cast("int").alias("late_requests"),
         )
-        merge_partitions(store, WINDOWS, Batch.written(total(ones), _BY_WINDOW_DAY), total)
+        added = Batch.written(total(ones), _BY_WINDOW_DAY)
+        totals = added.rows
+        if WINDOWS in store:
+            stored = added.read_touched(store, WINDOWS, "window_start")
+            totals = total(totals, lookup(stored, totals, _WINDOW, "semi", match_nulls=True))
+        added.upsert_to(store, WINDOWS, totals, _WINDOW)
 
     return _start_without_copies(requests, store_dir, "windows", update, trigger)
 
@@ -67,25 +75,28 @@ def start_sessions(
 
     A late request joins its visit and may unite two. Visits are stored under the day on which they
     end, so those that ended more than a gap before a batch's earliest request are not even read.
+    Only the visits that change are written.
     """
 
     def update(store: Store, fresh: Batch) -> None:
         pieces = fresh.rows.dropna(subset="student_id").selectExpr(
             *PAIR, "requested_at AS session_start", "requested_at AS session_end", "1L AS requests"
         )
-        if _SESSION_COURSES not in store:
-            store.create(_SESSION_COURSES, pieces.schema, _BY_LAST_DAY)
-            store.create(SESSIONS, _summarize(pieces).schema, _BY_LAST_DAY)
-        earliest = pieces.agg(F.min("session_start")).first()[0]
-        if earliest is None:
-            return
-        first_day = (earliest - timedelta(minutes=gap_minutes)).date().isoformat()
-        in_reach = {day for day in store.folders(_SESSION_COURSES) if day >= first_day}
-        days = in_reach.union(fresh.partitions[BY_REQUEST_DAY])
-        affected, unchanged = fresh.split(store.read(_SESSION_COURSES, days), "student_id")
-        united = _unite(affected.unionByName(pieces), gap_minutes * MINUTE_MICROS)
-        store.replace_partitions(_SESSION_COURSES, united.unionByName(unchanged), days)
-        store.replace_partitions(SESSIONS, _summarize(store.read(_SESSION_COURSES, days)), days)
+        earliest, before, days = pieces.agg(F.min("session_start")).first()[0], pieces.limit(0), []
+        if earliest is not None and _SESSION_COURSES in store:
+            reach = earliest - timedelta(minutes=gap_minutes)
+            days = [day for day in store.folders(_SESSION_COURSES) if day >= str(reach.date())]
+            before = materialize(
+                store.read(_SESSION_COURSES, days, lambda rows: fresh.matching(rows, "student_id"))
+            )
+        after = materialize(_unite(before.unionByName(pieces), gap_minutes * MINUTE_MICROS))
+        days = {*days, *fresh.partitions[BY_REQUEST_DAY]}
+        revise = partial(store.upsert, layout=_BY_LAST_DAY, partitions=days)
+        writes = [
+            partial(revise, _SESSION_COURSES, differences(before, after), [*_SESSION, "course_id"]),
+            partial(revise, SESSIONS, differences(_summarize(before), _summarize(after)), _SESSION),
+        ]
+        side_by_side(store.spark, writes)
 
     return _start_without_copies(requests, store_dir, "sessions", update, trigger)
 

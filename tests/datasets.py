@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.schema import EXTRACTS, REQUESTS
+from rollbook.sources.store import Store
 
 SPECS = {**EXTRACTS, REQUESTS.name: REQUESTS}
 OPENING = datetime(2026, 6, 12, 8)
@@ -58,6 +59,15 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_written_last(store: Store) -> dict[str, int]:
+    """Count by table the rows in the files of a store's latest version."""
+    tree = f"/v{store.version:08d}-"
+    return {
+        name: store.read_folders(name, [path for path in store.paths(name) if tree in path]).count()
+        for name in store
+    }
+
+
 def student(student_id: int, **changes: object) -> tuple:
     row = {
         "major_id": 1,

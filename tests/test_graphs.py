@@ -132,9 +132,10 @@ def test_a_search_down_a_long_chain_takes_few_passes(spark, monkeypatch):
 
 def test_a_deep_search_leaves_other_chains_out_of_its_closure(spark, monkeypatch):
     monkeypatch.setattr(search, "WALKING_PASSES", 1)
-    monkeypatch.setattr(search, "transitive_closure", closure := Mock(wraps=paths.transitive_closure))
-    chains = [(first + n, first + n + 1) for first in (0, 100) for n in range(9)] + [(9, -1), (109, -1)]
-    assert searched(spark, chains, [(1, 0)], []).count() == 11
+    closure = Mock(wraps=paths.transitive_closure)
+    monkeypatch.setattr(search, "transitive_closure", closure)
+    chains = [(first + n, first + n + 1) for first in (0, 100) for n in range(9)]
+    assert searched(spark, [*chains, (9, -1), (109, -1)], [(1, 0)], []).count() == 11
     assert rows_of(closure.call_args.args[0], "src") == [(number,) for number in range(10)]
 
 

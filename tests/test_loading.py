@@ -9,12 +9,14 @@ import pytest
 from rollbook.functions.crypto import Cipher
 from rollbook.plans.loading import passwords
 from rollbook.plans.loading.grade_sheets import export_sheets, import_sheets
-from rollbook.plans.loading.insert import InsertRefused, insert_groups, insert_rows
+from rollbook.plans.loading.insert import InsertRefused, insert_groups, insert_people, insert_rows
 from rollbook.plans.loading.rebuild import load_courses, rebuild_dataset
+from rollbook.plans.loading.rollover import roll_over_catalog
 from rollbook.plans.registration.ledger import DECISIONS, apply_batch
 from rollbook.plans.reports.standard import course_schedule_details, publish_reports
 from rollbook.plans.validation.report import validate_dataset
 from rollbook.schema import STORED
+from rollbook.sources.housekeeping import unlisted_folders
 from rollbook.sources.store import Store
 from rollbook.sources.tables import SchemaError, summary_table, working_store
 from tests.comparison import sql_rows
@@ -43,13 +45,19 @@ def store(spark, built, tmp_path):
     return working_store(spark, built, tmp_path / "store", STORED)
 
 
+def read_plainly(store, name):
+    """Read a table's one current folder as any other program would."""
+    (folder,) = store.paths(name)
+    return store.spark.read.option("recursiveFileLookup", "true").parquet(folder)
+
+
 def test_a_refusal_passes_down_to_children(spark, built):
     store = Store(spark, built)
     for table, refused in [("major", 2), ("student", 3), ("enrollment", 8)]:
         quarantined = rows_of(store[f"{table}_quarantine"], f"record.{table}_id", "status")
         assert quarantined == [(refused, "UNKNOWN_PARENT")]
-        assert pq.read_table(built / f"{table}_quarantine").num_rows == 1
-        assert refused not in pq.read_table(built / table)[f"{table}_id"].to_pylist()
+        assert read_plainly(store, f"{table}_quarantine").count() == 1
+        assert (refused,) not in rows_of(read_plainly(store, table), f"{table}_id")
     assert ("student", 4, 1, 1, 2) in rows_of(store["load_report"])
 
 
@@ -84,7 +92,7 @@ def test_a_second_rebuild_replaces_registrations_too(spark, built, store):
     report = rebuild_dataset(spark, frames(spark, **FLAWED), str(store.root), KEY)
     rebuilt = Store(spark, store.root)
     assert rows_of(report) == rows_of(Store(spark, built)["load_report"])
-    assert rebuilt["enrollment"].count() == 1
+    assert read_plainly(rebuilt, "enrollment").count() == 1
     assert DECISIONS not in rebuilt and not rebuilt.is_applied("first")
 
 
@@ -103,7 +111,8 @@ def test_a_second_export_replaces_the_first(spark, built, tmp_path):
     first = rows_of(publish_reports(spark, built, tmp_path))
     assert rows_of(publish_reports(spark, built, tmp_path)) == first
     for name, count in first:
-        assert Store(spark, tmp_path)[name].count() == spark.sql(f"FROM {name}").count() == count
+        exported = read_plainly(Store(spark, tmp_path), name)
+        assert exported.count() == spark.sql(f"FROM {name}").count() == count
 
 
 def test_an_insert_gets_keys_defaults_and_types(spark, store):
@@ -137,7 +146,7 @@ def test_bad_rows_refuse_the_whole_insert(spark, store):
         insert_rows(store, STORED["enrollment"], summary_table(spark, rows, columns), TODAY)
     faults = {"MISSING_VALUE": 1, "UNKNOWN_PARENT": 1, "BAD_TYPE": 1, "DUPLICATE_KEY": 3}
     assert refusal.value.faults == faults
-    assert store["enrollment"].count() == 1 and not (store.root / "enrollment").exists()
+    assert store["enrollment"].count() == 1 and unlisted_folders(store) == []
 
 
 def test_an_insert_may_not_name_unknown_columns(spark, store):
@@ -160,6 +169,49 @@ def test_grouped_inserts_stand_or_fall_one_by_one(spark, store):
     assert rows_of(stored, "enrollment_id", "student_id") == [(7, 1), (8, 1), (9, 2)]
 
 
+def test_people_are_inserted_with_encrypted_passwords_or_not_at_all(spark, store):
+    def offer(*rows):
+        arriving = frame(spark, "student", rows).withColumnRenamed("student_id", "source_id")
+        return rows_of(insert_people(store, "student", arriving, KEY), "status", "student_id")
+
+    good = [student(20, password_text="é" * 114), student(10), student(10)]
+    refused = [("BAD_ROW", None), *[("INSERT_REFUSED", None)] * 2]
+    assert offer(*good, student(30, password_text="x" * 229)) == refused
+    assert offer(*good) == [("INSERTED", 3), ("INSERTED", 4)]
+    plain = Cipher(spark, KEY).decrypt("password").cast("string")
+    stored = rows_of(Store(spark, store.root)["student"].select("student_id", "full_name", plain))
+    assert stored[2:] == [(3, "Ro Vale10", "made-up-1"), (4, "Ro Vale20", "é" * 114)]
+
+
+def test_a_roll_over_points_references_at_the_copies_and_happens_once(spark, tmp_path):
+    data = tidy_university(
+        course=[course(1), course(2, credits=4), course(3, capacity=4)],
+        course_prerequisite=[(2, 1), (2, 1), (2, 2), (2, 3), (2, 99), (4, 3)],
+    )
+    for _ in range(2):
+        report = roll_over_catalog(spark, frames(spark, **data), tmp_path)
+    assert rows_of(report) == [
+        (1, True, 4, 2, date(2027, 9, 7), [1], []),
+        (2, True, 5, 2, date(2027, 9, 7), [1], [3, 4, 5]),
+        (3, False, None, None, None, None, None),
+    ]
+    levels = rows_of(Store(spark, tmp_path)["course"], "course_id", "course_level")
+    assert levels[3:] == [(4, "Intermediate"), (5, "Advanced")]
+
+
+def test_a_rotation_names_the_replaced_folders_that_the_old_key_still_opens(spark, tmp_path):
+    passwords.encrypt_passwords(spark, frames(spark, **FLAWED), tmp_path, KEY)
+    store = Store(spark, tmp_path)
+    replaced = store.paths("instructor") + store.paths("student")
+    for _ in range(2):
+        passwords.rotate_key(store, KEY, NEW_KEY)
+    opened = read_plainly(store, "student").select(
+        "student_id", Cipher(spark, KEY).opens("password")
+    )
+    assert rows_of(opened) == [(1, False), (2, False), (3, False)]
+    assert passwords.folders_under_key(store, KEY) == replaced
+
+
 def test_exported_sheets_read_back_typed(spark, tmp_path):
     export_sheets(spark, frames(spark, **FLAWED), tmp_path / "sheets")
     assert rows_of(import_sheets(Store(spark, tmp_path / "store"), tmp_path / "sheets")) == [

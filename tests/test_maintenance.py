@@ -7,7 +7,7 @@ from rollbook.plans.reports.standard import course_registration_status
 from rollbook.policy import REPORT_TIME
 from rollbook.sources.store import Store
 from rollbook.sources.tables import open_tables
-from tests.datasets import course, frame, rows_of
+from tests.datasets import course, frame, rows_of, rows_written_last
 
 MAY, JUNE = date(2026, 5, 1), date(2026, 6, 1)
 
@@ -29,6 +29,13 @@ def test_postings_may_overlap_repeat_and_come_out_of_order(spark, tmp_path):
     assert rows_of(store[grade_postings.QUARANTINE]) == [first[1]]
 
 
+def test_one_posting_writes_one_row_however_many_are_stored(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    for rows in ([(n, n % 7, n, 1, MAY) for n in range(500)], [(500, 3, 3, 2, JUNE)]):
+        grade_postings.merge_postings(store, frame(spark, "enrollment", rows))
+    assert rows_written_last(store)[grade_postings.CURRENT_GRADES] == 1
+
+
 def test_a_refreshed_seat_report_equals_a_fresh_one(spark, messy, tmp_path):
     tables, store, then = open_tables(spark, messy), Store(spark, tmp_path), datetime(2026, 6, 1)
     old, new = (tables["enrollment"].where(f"enrollment_id {test}") for test in ("> 900", "<= 900"))
@@ -61,3 +68,5 @@ def test_only_touched_semesters_are_rewritten(spark, tmp_path):
     assert store.paths(semester_folders.BY_SEMESTER, ["3"]) == untouched
     summary = semester_folders.folder_summary(Store(spark, tmp_path))
     assert rows_of(summary) == [(None, 1, 1), (2, 2, 0), (3, 1, 0)]
+    plain = spark.read.parquet(*store.paths(semester_folders.BY_SEMESTER))
+    assert rows_of(plain, "enrollment_id") == [(1,), (2,), (3,), (99,)]

@@ -173,9 +173,13 @@ def test_the_held_out_course_does_not_affect_recommendations(spark):
 
 def test_a_students_oldest_course_changes_the_ranking(spark):
     histories = [[1, 11], [2, 12], [1, 5, 6, 7, 8], [2, 5, 6, 7, 8]]
-    rows = [(9 * s + n, s, c, None, DAY) for s, own in enumerate(histories) for n, c in enumerate(own)]
+    rows = [
+        (9 * s + n, s, c, None, DAY) for s, own in enumerate(histories) for n, c in enumerate(own)
+    ]
     tables = frames(spark, course=[course(number) for number in range(30)], enrollment=rows)
-    best = rows_of(recommend_courses(spark, tables, 1, hold_out_from=None), "student_id", "recommended")
+    best = rows_of(
+        recommend_courses(spark, tables, 1, hold_out_from=None), "student_id", "recommended"
+    )
     assert best[2:] == [(2, [11]), (3, [12])]
 
 

@@ -75,7 +75,7 @@ def test_first_rows_below_and_above_the_limit_that_spark_applies_early(
 
 
 def test_ids_have_no_gaps(rows, either_size):
-    result = ordered.assign_ids(rows, "new_id", ordered.nulls_last(*ORDER), start=-7)
+    result = ordered.assign_ids(rows, "new_id", ordered.nulls_last(*ORDER), -7, at_most=len(ROWS))
     assert rows_of(result, "new_id", "id") == list(enumerate([row[2] for row in IN_ORDER], -7))
 
 

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook.plans.registration import ledger
+from rollbook.plans.registration import ledger, summaries
 from rollbook.plans.registration.allocation import MESSAGES, Terms, register_batch
 from rollbook.plans.registration.audit import registration_audit
 from rollbook.plans.registration.overflow import overflow_seat_offers
@@ -129,7 +129,8 @@ def test_a_run_that_stops_before_a_commit_resumes_exactly(spark, tmp_path, eithe
         assert stored == sorted([row[:3] for row in data[table]] + added)
 
 
-def test_tables_arranged_by_id_range_give_the_same_decisions(spark, tmp_path):
+@pytest.mark.parametrize("summarised", [False, True])
+def test_tables_arranged_by_id_range_give_the_same_decisions(spark, tmp_path, summarised):
     ids = [number << 20 for number in range(1, 5)]
     data = tidy_university(
         course=[course(number, capacity=2) for number in ids],
@@ -137,7 +138,9 @@ def test_tables_arranged_by_id_range_give_the_same_decisions(spark, tmp_path):
         enrollment=[(n, number, number, None, DAY) for n, number in enumerate(ids)],
     )
     store = working_store(spark, frames(spark, **data), tmp_path, ledger.BASE_TABLES)
-    ledger.arrange_for_small_batches(store)
+    ledger.arrange_for_small_batches(store, from_bytes=0)
+    if summarised:
+        summaries.refresh(store)
     assert sorted(store.folders("enrollment")) == ["1", "2", "3", "4"]
 
     first = [request(1, ids[1], ids[0])]

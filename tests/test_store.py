@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from rollbook.sources import housekeeping, merge, scratch
+from rollbook.sources import housekeeping, merge, revisions, scratch
 from rollbook.sources.delimited import MALFORMED, read_delimited, write_delimited
 from rollbook.sources.layout import Layout
 from rollbook.sources.store import Store
@@ -66,18 +66,32 @@ def test_a_store_can_be_copied_elsewhere(spark, tmp_path):
 
 def test_an_upsert_leaves_other_partitions_alone(spark, tmp_path):
     store = Store(spark, tmp_path)
-    store.replace("a", spark.range(30).selectExpr("id", "'old' AS state"), BY_TEN)
+    with store.transaction():
+        store.upsert("a", spark.range(30).selectExpr("id", "'old' AS state"), ["id"], BY_TEN)
     before = store.folders("a")
     rows = spark.range(29, 31).selectExpr("id", "'new' AS state")
-    merge.upsert(store, "a", merge.Batch.written(rows, BY_TEN), "id")
+    merge.Batch.written(rows, BY_TEN).upsert_to(store, "a", rows, ["id"])
     assert ids(store["a"]) == list(range(31)) and ids(store["a"].where("state = 'new'")) == [29, 30]
     assert [part for part in before if store.folders("a")[part] == before[part]] == ["0", "1"]
 
 
+def test_changes_and_removals_survive_compaction(spark, tmp_path):
+    store, before = Store(spark, tmp_path), spark.range(0).selectExpr("id", "id AS value")
+    for first in range(3):
+        after = spark.range(first, 5, 1, 1).selectExpr("id", f"IF(id = 4, {first}, id) AS value")
+        with store.transaction():
+            store.upsert("a", revisions.differences(before, after), ["id"], BY_TEN)
+        before = after
+    assert housekeeping.compact(store, "a") == 3
+    assert rows_of(store["a"]) == [(2, 2), (3, 3), (4, 2)]
+    assert store.read_folders("a", store.paths("a")).count() == 5
+
+
 @pytest.mark.parametrize(
     "values", [[], [None], [3, 4], [None, -15, 4, 25], list(range(0, 400, 10))], ids=len
 )
-def test_a_batch_lands_in_the_partitions_that_it_measured(spark, tmp_path, values):
+def test_a_batch_lands_in_the_partitions_that_it_measured(spark, tmp_path, monkeypatch, values):
+    monkeypatch.setattr("rollbook.sources.layout._FEW_BYTES", 0)
     store, rows = Store(spark, tmp_path), summary_table(spark, list(zip(values)), "id bigint")
     batch = merge.Batch.scanned(rows, BY_TEN)
     batch.append_to(store, "known", rows, BY_TEN)

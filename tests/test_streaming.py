@@ -1,5 +1,6 @@
 """The streams give the same tables however their input is cut, repeated, delayed or replayed."""
 
+from contextlib import contextmanager
 from datetime import date, timedelta
 from functools import partial
 from uuid import uuid4
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from rollbook.plans.maintenance.seat_status import SEAT_STATUS
 from rollbook.plans.registration.ledger import BASE_TABLES, DECISIONS
+from rollbook.plans.registration.receipts import stored_decisions
 from rollbook.policy import REPORT_TIME
 from rollbook.sources.store import Store
 from rollbook.sources.tables import working_store
@@ -60,19 +62,78 @@ def test_registration_serves_in_order_of_arrival(spark, harness):
     assert decided == serve_in_turn(data, arrived)
 
 
-@pytest.mark.parametrize("committed", [False, True], ids=["before commit", "after commit"])
-def test_a_batch_that_fails_is_counted_once(harness, tables, monkeypatch, committed):
-    feed, commit = harness.feed("enrollment"), Store.commit
-    start = partial(enrollments.start_seat_status, feed, tables, as_of=REPORT_TIME)
-    harness.deliver(start, enrollment=[(1, 1, 1, None, DAY), (2, 1, 99, None, DAY)])
+@pytest.fixture(params=[False, True], ids=["before commit", "after commit"])
+def power_cut(request, monkeypatch):
+    """A block in which a stream fails at its commit, so that Spark replays the micro-batch."""
+    commit = Store.commit
 
     def crash(store, *batch):
-        if committed:
+        if request.param:
             commit(store, *batch)
         raise OSError("power cut")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(Store, "commit", crash)
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power"):
+            patch.setattr(Store, "commit", crash)
+            yield
+
+    return block
+
+
+def test_a_replayed_batch_of_requests_adds_nothing(spark, harness, tables, power_cut):
+    arrived = [request(n, n % 25 + 1, 1, second=n) for n in range(30)]
+    working_store(spark, tables, harness.store_dir, BASE_TABLES)
+    start = partial(registration.start_registration, harness.feed("registration_request"))
+    with power_cut():
+        harness.deliver(start, registration_request=arrived[:8])
+    store = harness.deliver(start, registration_request=arrived[8:])
+    decided = rows_of(store[DECISIONS], "request_id", "outcome", "priority", "new_row_id")
+    assert decided == serve_in_turn(tidy_university(), arrived)
+    assert (store["enrollment"].count(), store["waitlist"].count()) == (5, 15)
+
+
+def test_seats_are_counted_again_only_after_another_job_has_taken_some(spark, harness, tables):
+    working_store(spark, tables, harness.store_dir, BASE_TABLES)
+    start = partial(registration.start_registration, harness.feed("registration_request"))
+    harness.deliver(start, registration_request=[request(1, 1, 1)])
+    store = harness.deliver(start, registration_request=[request(2, 2, 1)])
+    written = {name: count for name, count in datasets.rows_written_last(store).items() if count}
+    assert written == {"enrollment": 1, DECISIONS: 1, "registration_count": 1}
+    with store.transaction():
+        taken = [(n, n, 1, None, DAY) for n in (3, 4, 5)]
+        store.append("enrollment", datasets.frame(spark, "enrollment", taken))
+    store = harness.deliver(start, registration_request=[request(6, 6, 1)])
+    last = rows_of(stored_decisions(store), "request_id", "message")[-1]
+    assert last == (6, "Course is full; you have been added to the waitlist.")
+
+
+@pytest.mark.parametrize("stream", ["seats", "gpa", "sessions", "conversion"])
+def test_a_batch_of_one_row_writes_a_few_however_large_the_state(spark, harness, stream):
+    numbers = range(1, 300)
+    tables = frames(spark, **tidy_university(course=[datasets.course(n) for n in numbers]))
+    seats, waits, asks = map(harness.feed, ("enrollment", "waitlist", "registration_request"))
+    start = {
+        "seats": partial(enrollments.start_seat_status, seats, tables, as_of=REPORT_TIME),
+        "gpa": partial(enrollments.start_student_gpa, seats, tables),
+        "sessions": partial(traffic.start_sessions, asks),
+        "conversion": partial(enrollments.start_waitlist_conversion, waits, seats),
+    }[stream]
+    harness.deliver(
+        start,
+        enrollment=[(n, n, n, 1, DAY) for n in numbers],
+        waitlist=[(n, n, 1, DAY, 1) for n in numbers],
+        registration_request=[request(n, n, n) for n in numbers],
+    )
+    one = {"enrollment": [(300, 7, 1, 2, DAY)], "registration_request": [request(300, 7, 1, 60)]}
+    assert 0 < max(datasets.rows_written_last(harness.deliver(start, **one)).values()) <= 3
+
+
+def test_a_batch_that_fails_is_counted_once(harness, tables, power_cut):
+    feed = harness.feed("enrollment")
+    start = partial(enrollments.start_seat_status, feed, tables, as_of=REPORT_TIME)
+    harness.deliver(start, enrollment=[(1, 1, 1, None, DAY), (2, 1, 99, None, DAY)])
+    with power_cut():
         harness.deliver(start, enrollment=[(n, None, 1, None, None) for n in range(3, 8)])
     seats = harness.deliver(start)[SEAT_STATUS].drop("capacity", "end_date")
     assert rows_of(seats) == [(1, 6, DAY, -1, "Full"), (2, 0, None, 5, "Open")]
@@ -107,7 +168,8 @@ def test_intake_lands_each_request_once(harness, tables):
         (5, "ACCEPTED", 500_000),
     ]
     assert sorted(store.folders(intake.LANDED)) == ["2026-06-12", "2026-06-13"]
-    assert (store.root / intake.LANDED).names() == ["day=2026-06-12", "day=2026-06-13"]
+    folders = [path.split("/")[-2:] for path in store.paths(intake.LANDED)]
+    assert folders == [[intake.LANDED, "day=2026-06-12"], [intake.LANDED, "day=2026-06-13"]]
 
 
 def test_a_late_request_corrects_its_windows(harness, tables):
