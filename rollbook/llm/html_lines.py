@@ -21,21 +21,17 @@ _INVISIBLE = frozenset(
 )
 
 # The elements, roles and words of class names and ids by which pages mark what is not the article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert banner complementary contentinfo dialog menu menubar navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
-    toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies copyright discussion foot footer header masthead menu modal nav
+    navbar navigation newsletter notice pagination popup promo related replies reply share side
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
-# Parts of a text, as opposed to containers that may hold a whole one.
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-TEXT_PARTS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
-
 # The open elements that a start tag ends when their end tags are left out.
 _ENDED_BY = {
     "li": {"li"},
@@ -54,25 +50,26 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(eq=False)
 class Block:
-    """A block element, which holds the lines from ``first`` up to ``end``."""
+    """A block element, which holds the lines from ``first`` up to ``end``.
+
+    It is ``furniture`` if the page marks it as something other than the article.
+    """
 
     tag: str
-    first: int
+    classes: str = ""
+    furniture: bool = False
+    parent: "Block | None" = None
+    first: int = 0
     end: int = 0
 
 
 @dataclass
 class Line:
-    """A line's text, the tags since the line before, and the element that holds it.
-
-    ``linked`` counts its characters inside links, and ``furniture`` the elements around it that
-    are marked as not being the article.
-    """
+    """A line's text, the tags since the line before, its characters in links, and its element."""
 
     text: str
     tags: int
     linked: int
-    furniture: int
     block: Block
 
 
@@ -92,7 +89,6 @@ class _Open:
     block: Block
     hidden: bool = False
     linked: bool = False
-    furniture: int = 0
 
 
 class _LineReader(HTMLParser):
@@ -100,10 +96,10 @@ class _LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.blocks: list[Block] = []
-        self._stack = [_Open("", Block("", 0))]
+        self._stack = [_Open("", Block(""))]
         self._open_tags = Counter([""])
         self._parts: list[str] = []
-        self._holder = self._stack[0]
+        self._holder = self._stack[0].block
         self._tags = self._linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -120,15 +116,10 @@ class _LineReader(HTMLParser):
         outer, attributes = self._stack[-1], {name: value or "" for name, value in attrs}
         marked = self._is_furniture(tag, attributes)
         hidden = tag in _INVISIBLE or _is_hidden(attributes) or marked and not is_block
-        self._stack.append(
-            _Open(
-                tag,
-                Block(tag, len(self.lines)) if is_block else outer.block,
-                outer.hidden or hidden,
-                outer.linked or tag == "a" and "href" in attributes,
-                outer.furniture + marked,
-            )
-        )
+        linked, block = tag == "a" and "href" in attributes, outer.block
+        if is_block:
+            block = Block(tag, attributes.get("class", ""), marked, block, len(self.lines))
+        self._stack.append(_Open(tag, block, outer.hidden or hidden, outer.linked or linked))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -141,7 +132,7 @@ class _LineReader(HTMLParser):
         inner = self._stack[-1]
         if not inner.hidden:
             self._parts.append(data)
-            self._holder = inner
+            self._holder = inner.block
             if inner.linked:
                 self._linked += len(" ".join(data.split()))
 
@@ -165,17 +156,16 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            holder = self._holder
-            self.lines.append(Line(text, self._tags, self._linked, holder.furniture, holder.block))
+            self.lines.append(Line(text, self._tags, self._linked, self._holder))
             self._tags = 0
         self._parts, self._linked = [], 0
 
     def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        if tag in ("html", "body", "main") or not attributes and tag not in _FURNITURE_TAGS:
+        if tag in ("html", "body", "main") or not attributes and tag not in FURNITURE_TAGS:
             return False
         names = _STATE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
         marks = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
-        marks |= _FURNITURE_TAGS & {tag} | _FURNITURE_ROLES & {attributes.get("role")}
+        marks |= FURNITURE_TAGS & {tag} | _FURNITURE_ROLES & {attributes.get("role")}
         # The header of an article holds its title.
         return bool(marks - {"header"} if self._open_tags["article"] else marks)
 

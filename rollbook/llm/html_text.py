@@ -1,5 +1,6 @@
 """Extracting the article from a web page by tag ratios (Weninger, Hsu and Han, 2010)."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -7,18 +8,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import with_columns
+from rollbook.llm.arrays import covered, with_columns
 from rollbook.llm.corpus import map_blocks, read_table, whole_text
-from rollbook.llm.html_lines import HEADINGS, TEXT_PARTS, Block, Line, read_lines
+from rollbook.llm.html_lines import FURNITURE_TAGS, Block, Line, read_lines
 
 SIGMA = 1.0
 
 _CLUSTER_PASSES = 20
-# The share of the content lines' text that the element taken for the article must hold.
-_REGION_SHARE = 0.8
 # A line with more of its text in links is a menu entry, unless it is a heading.
 _MAX_LINK_SHARE = 0.8
 
+# Parts of a text, as opposed to containers that may hold a whole one.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TEXT_PARTS = _HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+
 
 def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
     """Return page_id, url, the ``main_text`` of ``html`` as text, and its code points as n_chars.
@@ -46,19 +49,18 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
     """Return the article's lines in page order, joined by one space.
 
     Each line's ratio of text to tags is smoothed with a Gaussian of ``sigma`` lines, and the higher
-    of two clusters of these values is content. The region is then widened to the element around
-    it, so that the article keeps its title and short paragraphs. Link text counts as markup, and so
-    does all text that the page itself marks as a menu, footer, advert, comment or the like.
+    of two clusters of these values is content. The article is the element that has the most
+    content, taken whole so that it keeps its title and short paragraphs. Links count as markup,
+    and so does all text that the page itself marks as a menu, footer, advert, comment or the like.
     """
     lines, blocks = read_lines(html)
-    sizes = _plain_sizes(lines)
+    sizes = _without_furniture(_plain_sizes(lines), lines, blocks)
     if not sizes.any():
         return ""
     ratios = np.sqrt(sizes / np.maximum([line.tags for line in lines], 1))
     smooth = smoothed(ratios, sigma)
     content = sizes * (smooth >= min(cluster_threshold(smooth), smooth[sizes > 0].max()))
-    first, end = _region(blocks, content)
-    first = _with_title(lines, sizes, first)
+    first, end = _extent(_article_element(lines, content), lines, sizes, content)
     return " ".join(line.text for line, size in zip(lines[first:end], sizes[first:end]) if size)
 
 
@@ -80,38 +82,71 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def _plain_sizes(lines: Sequence[Line]) -> np.ndarray:
-    """Count each line's characters outside links; 0 for a line that cannot be in the article."""
+    """Count each line's characters outside links; 0 for a menu entry."""
 
     def size(line: Line) -> int:
-        if line.block.tag in HEADINGS:
+        if line.block.tag in _HEADINGS:
             return max(len(line.text) - line.linked, 1)
         is_menu_entry = line.linked > _MAX_LINK_SHARE * len(line.text)
         return 0 if is_menu_entry else len(line.text) - line.linked
 
-    sizes = np.array([size(line) for line in lines], np.int64)
-    depths = np.array([line.furniture for line in lines], np.int64)
-    # Some sites wrap the whole page in a form or a marked element. Its title then tells how deep.
-    titles = [line.furniture for line in lines if line.block.tag == "h1" and not line.linked]
-    depth = 0 if sizes[depths == 0].any() else min(titles, default=0)
-    return sizes * (depths == depth)
-
-
-def _region(blocks: Sequence[Block], content: np.ndarray) -> tuple[int, int]:
-    """Return the lines of the innermost article, or else container, with most of the content."""
-    before = np.append(0, np.cumsum(content)).tolist()
-    holders = [
-        block
-        for block in blocks
-        if before[block.end] - before[block.first] >= _REGION_SHARE * before[-1]
-    ]
-    articles = [block for block in holders if block.tag == "article"]
-    containers = [b for b in holders if b.tag not in TEXT_PARTS and b.end - b.first > 1]
-    region = (articles or containers or holders)[0]
-    return region.first, region.end
+    return np.array([size(line) for line in lines], np.int64)
+
+
+def _without_furniture(sizes: np.ndarray, lines: Sequence[Line], blocks: list[Block]) -> np.ndarray:
+    """Set the sizes inside marked elements to 0.
+
+    Some sites wrap the whole page in a form, or in a layout named after its sidebar. Such a wrapper
+    is known by having the title and most of the text.
+    """
+    marked = [block for block in blocks if block.furniture]
+    firsts, ends = np.array([(block.first, block.end) for block in marked], int).reshape(-1, 2).T
+    text, titles = (
+        np.cumsum([0, *values]) for values in (sizes, [line.block.tag == "h1" for line in lines])
+    )
+    may_wrap = np.array([b.tag == "form" or b.tag not in FURNITURE_TAGS for b in marked], bool)
+    has_most = 2 * (text[ends] - text[firsts]) > text[-1]
+    wraps = may_wrap & has_most & (titles[ends] > titles[firsts])
+    return sizes * ~covered(firsts[~wraps], ends[~wraps], len(sizes))
+
 
+def _article_element(lines: Sequence[Line], content: np.ndarray) -> Block:
+    """Return the container with the most content of its own, or the article that it is part of.
 
-def _with_title(lines: Sequence[Line], sizes: np.ndarray, first: int) -> int:
-    """Move the start of a region back over the headings right before it."""
-    while first and sizes[first - 1] and lines[first - 1].block.tag in HEADINGS:
+    Reader comments and teasers each lie in a container of their own, so they do not add up.
+    """
+    own = Counter()
+    for at in np.flatnonzero(content):
+        own[_container(lines[at].block)] += content[at]
+    best = around = max(own, key=own.get)
+    while around and around.tag != "article":
+        around = around.parent
+    kind = (best.parent, best.tag, best.classes)
+    sections = sum((block.parent, block.tag, block.classes) == kind for block in own)
+    is_section = sections > 1 and (best.classes or best.tag == "section")
+    return around or (best.parent if is_section else best)
+
+
+def _container(block: Block) -> Block:
+    """Return the nearest element that is an article or holds several lines of a text."""
+    while block.parent and block.tag != "article":
+        if block.tag not in _TEXT_PARTS and block.end - block.first > 1:
+            break
+        block = block.parent
+    return block
+
+
+def _extent(
+    article: Block, lines: Sequence[Line], sizes: np.ndarray, content: np.ndarray
+) -> tuple[int, int]:
+    """Return the article's lines, less stray boxes at its edges and with the headings before it."""
+    usual = lines[article.first + content[article.first : article.end].argmax()].block.tag
+    textual = [
+        at
+        for at in range(article.first, article.end)
+        if article.tag == "article" or (tag := lines[at].block.tag) == usual or tag in _TEXT_PARTS
+    ]
+    first = textual[0]
+    while first and sizes[first - 1] and lines[first - 1].block.tag in _HEADINGS:
         first -= 1
-    return first
+    return first, textual[-1] + 1

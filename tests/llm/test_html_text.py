@@ -37,8 +37,12 @@ LINKS = "".join(f'<li><a href="/{at}">Section {at}</a>' for at in range(8))
         f'<div>{STORY}<script>"</p>"</script><!-- x --><p hidden>x<p style="display: none">x</div>',
         f"<article><header><h1>Title</h1></header><div>{STORY[14:]}</div>{LINKS}</article>",
         f"<div>Site</div><div><h1>Title</h1><div>{STORY[14:]}</div></div>",
+        f"<div>{STORY}</div><div>" + f"<div><div>Ann</div><p>{NOISE}</div>" * 9,
+        f'<p>Skip</p><div class="layout sidebar-left"><div>{STORY}</div><nav>{NOISE}</nav></div>',
+        f"<div>Site</div><div><section>{STORY.replace('<p>Short', '</section><section><p>Short')}",
+        f"<div>We use cookies</div>{STORY}<div>All rights reserved</div>",
     ],
-    ids=range(10),
+    ids=range(14),
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == TEXT
