@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators import union_all
+from rollbook.operators.components import connected_components
 from rollbook.operators.ordered import running_total
 from rollbook.operators.skew import group_limit, lookup
-from rollbook.sources.scratch import materialize, materialize_counted
+from rollbook.sources.scratch import known_count, materialize, materialize_counted
 
 
 def greedy_colors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -25,7 +26,14 @@ def greedy_colors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     a task, and a block colours every node that does not wait for another block. The first block
     always finishes, so a large clique advances by a block per pass. The result is that of one
     sequential sweep, however the blocks fall.
+
+    If the edges are known to exceed one block, each connected component becomes a zone of its own,
+    so that all of them advance in every pass.
     """
+    limit = group_limit(nodes.sparkSession)
+    if (known_count(edges) or 0) > limit:
+        parts = nodes.join(connected_components(edges), "node", "left")
+        nodes = materialize(parts.withColumn("zone", F.coalesce("component", "zone")))
     unsettled = nodes.where("color IS NULL")
     turns = unsettled.selectExpr("node", "zone", "degree", "xxhash64(node) AS tie")
     links = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, rival)")
@@ -35,7 +43,7 @@ def greedy_colors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     waits = lookup(lookup(links, turns, "node"), rivals, "rival")
     waits = waits.where("rival_color IS NOT NULL OR turn > struct(degree, tie)").drop("turn")
     pending, remaining = materialize_counted(waits.unionByName(turns, allowMissingColumns=True))
-    limit, colored = group_limit(nodes.sparkSession), [nodes.select("node", "color").dropna()]
+    colored = [nodes.select("node", "color").dropna()]
     while remaining:
         loads = pending.groupBy(*turns.columns).count()
         order = [F.desc("degree"), F.desc("tie")]

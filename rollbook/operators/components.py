@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 from functools import partial
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,20 +76,16 @@ def _lowest_in_batch() -> Callable[[Batches], Batches]:
     """Build a union-find per batch. Being local, it travels to executors that lack this package."""
 
     def offer(batch: pa.RecordBatch) -> pa.RecordBatch:
-        parent: dict[tuple[int, int], tuple[int, int]] = {}
-
-        def root(node: tuple[int, int]) -> tuple[int, int]:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for src, dst, src_hash, dst_hash in zip(*batch.to_pydict().values()):
-            low, high = sorted([root((src_hash, src)), root((dst_hash, dst))])
-            parent[high] = low
-        hashes, labels = zip(*map(root, parent))
-        nodes = [node for _, node in parent]
-        return pa.record_batch({"node": nodes, "label": labels, "hash": hashes})
+        ends, hashes = (np.concatenate(batch.columns[at : at + 2]) for at in (0, 2))
+        # The hash of a 64-bit id is one to one, so nodes are numbered in the order of their hashes.
+        hashes, firsts, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+        nodes, roots, (one, other) = ends[firsts], np.arange(len(hashes)), numbers.reshape(2, -1)
+        while (apart := roots[one] != roots[other]).any():
+            one, other = roots[one[apart]], roots[other[apart]]
+            np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+            while not np.array_equal(jumped := roots[roots], roots):
+                roots = jumped
+        return pa.record_batch({"node": nodes, "label": nodes[roots], "hash": hashes[roots]})
 
     return lambda batches: (offer(batch) for batch in batches if batch.num_rows)
 

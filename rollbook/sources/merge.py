@@ -51,7 +51,9 @@ class Batch:
     def matching(self, table: DataFrame, *key: str) -> DataFrame:
         """Keep exactly the rows of a table whose key occurs in the batch."""
         keys = self.rows.select(*key)
-        keys = F.broadcast(keys) if self.count <= MAX_BROADCAST_IDS else keys.distinct()
+        # Straight from an aggregation, the keys would keep Spark from splitting a hot one.
+        is_small = self.count <= MAX_BROADCAST_IDS
+        keys = F.broadcast(keys) if is_small else keys.distinct().hint("rebalance")
         return table.join(keys, list(key), "semi").select(*table.columns)
 
     def read_touched(self, store: Store, name: str, *key: str) -> DataFrame:

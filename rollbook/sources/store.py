@@ -178,7 +178,8 @@ class Store(Mapping[str, DataFrame]):
     ) -> None:
         """Put rows in place of those with their keys, writing nothing but these rows.
 
-        The key must decide the partition. A row with ``revisions.REMOVED`` set removes its key.
+        The key must decide the partition, and may be upserted once per version. A row with
+        ``revisions.REMOVED`` set removes its key.
         """
         self.append(name, revisions.stamped(rows, self.version + 1), layout, partitions)
         self._table(name)["key"] = key

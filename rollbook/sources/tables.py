@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollbook.schema import EXTRACTS, REQUESTS, STORED, TableSpec
+from rollbook.schema import EXTRACTS, REQUESTS, REVIEWS, STORED, TableSpec
 from rollbook.session import for_each
 from rollbook.sources.files import SharedPath
 from rollbook.sources.scratch import scratch_path
@@ -17,7 +17,7 @@ Folder = str | PathLike
 Tables = Mapping[str, DataFrame]
 Source = Folder | Tables
 
-_FILES = {**EXTRACTS, REQUESTS.name: REQUESTS}
+_FILES = {**EXTRACTS, REQUESTS.name: REQUESTS, REVIEWS.name: REVIEWS}
 
 
 class SchemaError(ValueError):
