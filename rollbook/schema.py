@@ -1,7 +1,8 @@
 """The declared tables: their columns, keys, widths, defaults, checks and derived columns.
 
 ``EXTRACTS`` describes the raw files as they arrive, ``STORED`` the typed tables that a load
-builds from them, and ``REQUESTS`` the feed of undecided registration requests.
+builds from them, ``REQUESTS`` the feed of undecided registration requests, and ``REVIEWS`` the
+staff's opinions on which accounts are scripts.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -243,4 +244,14 @@ REQUESTS = TableSpec(
     ),
 )
 
+REVIEWS = TableSpec(
+    "account_review",
+    (
+        _key("review"),
+        Field("student_id", "bigint", required=False),
+        Field("review_date", "date", required=False),
+        Field("judged_script", "boolean", required=False),
+    ),
+)
+
 PEOPLE = ("student", "instructor")

@@ -96,7 +96,7 @@ def test_dropout_risks(spark, sample):
 
 def test_the_scorecard_shows_every_model_ahead_of_its_baseline(spark, sample):
     scores = {row.model: row for row in model_scorecard(spark, sample).collect()}
-    assert len(scores) == 4 and all(row.beats_baseline for row in scores.values())
+    assert len(scores) == 5 and all(row.beats_baseline for row in scores.values())
     grades = predict_grades(spark, sample)
     ratio = error_ratio(grades, "actual_point", "predicted_point", "baseline_point", 2)
     listed = scores["predict_grades"]
