@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import Batches
-from rollbook.llm.corpus import map_batches, read_table, whole_text
+from rollbook.llm.corpus import map_batches, read_table, share, whole_text
 from rollbook.llm.sum_of_squares import Packer, Piece, Window
 from rollbook.llm.texts import blocks
 from rollbook.llm.tokens import ID_TYPE, Encoder, load_tokenizer
@@ -52,8 +52,8 @@ def pack(
     null, so a repeated row is packed twice. Other columns are ignored. No rows give no pieces.
     """
     streams = max(ceil(docs.count() / rule.stream_docs), 1)
-    # A vocabulary has a fixed size.
-    definition = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path).to_str())
+    # A vocabulary has a fixed size. A worker keeps its copy, with the words met, for all its tasks.
+    encoder = share(docs.sparkSession, Encoder(load_tokenizer(tokenizer_path).to_str()))
     lot = F.xxhash64("doc_id", "text")
     in_streams = (
         docs.select(F.col("doc_id").cast("bigint"), whole_text())
@@ -62,13 +62,13 @@ def pack(
     )
     return map_batches(
         in_streams,
-        lambda batches: _as_batches(_pack_stream(Encoder(definition.value), batches, rule), rule),
+        lambda batches: _as_batches(_pack_stream(encoder.value, batches, rule), rule),
         ", ".join([*(f"{name} bigint" for name in _NUMBERS), "ids binary"]),
     )
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
-    """Put the pieces from ``pack`` together: sequence_id, ``ids`` padded with 0, and ``offsets``."""
+    """Put the pieces from ``pack`` together: sequence_id, ids padded with 0, and offsets."""
     gathered = pieces.groupBy("sequence_id", "padded_length").agg(
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids"),
         F.expr("sort_array(collect_list(offset)) AS offsets"),

@@ -1,25 +1,33 @@
 """Token ids for many texts at once, with each distinct word tokenized only once."""
 
 import os
+import string
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from rollbook.llm.arrays import group_bounds
 from rollbook.llm.texts import byte_class
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_BYTES = 4 << 20
+_CACHED_BYTES = 40 << 20
+_WORDS_AT_ONCE = 512
+
+
+def _table(members: bytes) -> np.ndarray:
+    return np.frombuffer(byte_class(members), np.bool_)
+
 
 # The bytes with which no white space starts in UTF-8.
-_WORD_STARTS = np.frombuffer(
-    byte_class(bytes(range(0x21, 0x100)).translate(None, b"\xc2\xe1\xe2\xe3")), np.bool_
-)
+_WORD_STARTS = _table(bytes(range(0x21, 0x100)).translate(None, b"\xc2\xe1\xe2\xe3"))
+_LETTERS = _table(string.ascii_letters.encode())
+_PUNCTUATION = byte_class(string.punctuation.encode())
 
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
@@ -31,8 +39,8 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 class Encoder:
     """Gives the ids that a tokenizer gives, adding no special tokens and reading none from texts.
 
-    A byte-level tokenizer never joins tokens across the start of a space that precedes a word. So
-    texts are cut there, and the ids of the parts are remembered. Other tokenizers get whole texts.
+    A byte-level tokenizer never joins tokens across some places, such as the space before a word.
+    Texts are cut there, and the ids of the parts are remembered. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -40,16 +48,23 @@ class Encoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
+        splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
         self._by_word = (
             tokenizer.normalizer is None
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and isinstance(tokenizer.model, BPE)
+            and not tokenizer.model.continuing_subword_prefix
+            and not tokenizer.model.end_of_word_suffix
+            and all(byte in vocabulary for byte in ByteLevel.alphabet())
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._sizes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(int)
+        self._words = self._ids = pa.array([], pa.large_binary())
+
+    def __reduce__(self) -> tuple:
+        return Encoder, (self._tokenizer.to_str(),)
 
     def encode(self, column: pa.Array) -> list[bytes]:
         """Return each text's ids as consecutive ``ID_TYPE`` values."""
@@ -58,34 +73,48 @@ class Encoder:
             return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encoded]
         words, bounds = _cut_into_words(column.cast(pa.large_binary()).to_pylist())
         coded = words.dictionary_encode()
-        ids = self._ids_of(coded.dictionary.to_pylist()).take(coded.indices)
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
         _, offsets, data = ids.buffers()
         edges = np.frombuffer(offsets, np.int64)[bounds].tolist()
         return [data[start:end].to_pybytes() for start, end in pairwise(edges)]
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if self._known_bytes > _CACHED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        if new := [word for word in words if word not in self._known]:
-            encoding = self._tokenizer.encode(
-                [word.decode() for word in new], is_pretokenized=True, add_special_tokens=False
-            )
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            edges = (group_bounds(np.array(encoding.word_ids)) * ID_TYPE.itemsize).tolist()
-            self._known.update(zip(new, (ids[a:b] for a, b in pairwise(edges)), strict=True))
-            self._known_bytes += sum(map(len, new))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > _CACHED_BYTES:
+            # Frequent words were met early, so it is the later half that goes.
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        places = pc.index_in(words, self._words)
+        new, known = words.filter(places.is_null()), len(self._words)
+        portions = (new[at : at + _WORDS_AT_ONCE] for at in range(0, len(new), _WORDS_AT_ONCE))
+        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, portions)])
+        self._words = pa.concat_arrays([self._words, new])
+        added = pa.array(np.arange(known, len(self._words), dtype=np.int32))
+        return self._ids.take(pc.replace_with_mask(places, places.is_null(), added))
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """Encode all words in one call, and share the ids out by the bytes that they stand for."""
+        texts, sizes = words.cast(pa.large_string()).to_pylist(), pc.binary_length(words)
+        (encoding,) = self._tokenizer.encode_batch_fast(
+            [texts], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(encoding.ids, ID_TYPE)
+        ends = np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum(sizes), "right")
+        return _slices(pa.py_buffer(ids), np.append(0, ends) * ID_TYPE.itemsize)
 
 
 def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """Return the parts of all texts, and the bounds of each text's share of them."""
     raw = b"".join(texts)
     data, starts = np.frombuffer(raw, np.uint8), np.cumsum([0, *map(len, texts)])
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut = np.zeros(len(data) + 1, np.bool_)
-    is_cut[spaces] = _WORD_STARTS[data[spaces + 1]]
-    is_cut[starts] = True
+    spaces, breaks = (np.flatnonzero(data[:-1] == ord(blank)) for blank in " \n")
+    spaces, breaks = (found[_WORD_STARTS[data[found + 1]]] for found in (spaces, breaks))
+    signs = np.flatnonzero(np.frombuffer(raw.translate(_PUNCTUATION), np.bool_))
+    for places in (starts, spaces, breaks, breaks + 1, signs[_LETTERS[data[signs - 1]]]):
+        is_cut[places] = True
     cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(raw)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return words, np.searchsorted(cuts, starts)
+    return _slices(pa.py_buffer(raw), cuts), np.searchsorted(cuts, starts)
+
+
+def _slices(data: pa.Buffer, cuts: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])

@@ -35,7 +35,7 @@ def ids_of(tokenizer, text, ending=(1,)):
     return np.array([*ids, *ending], "<u4").tobytes()
 
 
-_TRICKY = st.sampled_from([*" \n\t\x1c\x85\xa0 　'sa1.é漢😀", "  ", "'ll", "<|endoftext|>"])
+_TRICKY = st.sampled_from([*" \n\t\x1c\x85\xa0 　'sa1.,é漢😀", "  ", "'ll", "\n\n", "<|endoftext|>"])
 
 
 @settings(deadline=None)
@@ -68,7 +68,9 @@ def test_each_placement_minimises_the_sum_of_squares():
 def test_the_sample_is_packed_whole_with_little_padding(spark, data_dir, tokenizer):
     folder = data_dir / "sf0.001"
     stored = pq.read_table(folder / "documents.parquet").to_pydict()
-    ids = {doc_id: ids_of(tokenizer, text) for doc_id, text in zip(stored["doc_id"], stored["text"])}
+    ids = {
+        doc_id: ids_of(tokenizer, text) for doc_id, text in zip(stored["doc_id"], stored["text"])
+    }
     pieces, placed, filled = packed_pieces(spark, str(folder)).collect(), Counter(), Counter()
     for row in sorted(pieces):
         assert (row.start, row.doc_tokens) == (placed[row.doc_id], len(ids[row.doc_id]) // 4)
