@@ -45,6 +45,8 @@ _ENDED_BY = {
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{20,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -75,8 +77,11 @@ class Line:
 
 def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     """Return a page's lines, and its block elements that hold any, children before parents."""
+    # A browser drops a tag that never ends. The parser would search for its end again and again.
+    if unfinished := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: unfinished.start()]
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub("&#65533", html))
     reader.close()
     return reader.lines, reader.blocks
 
@@ -136,6 +141,10 @@ class _LineReader(HTMLParser):
             if inner.linked:
                 self._linked += len(" ".join(data.split()))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as a browser does. The parser would raise on an unknown keyword."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         self._close("")

@@ -141,11 +141,11 @@ def _extent(
 ) -> tuple[int, int]:
     """Return the article's lines, less stray boxes at its edges and with the headings before it."""
     usual = lines[article.first + content[article.first : article.end].argmax()].block.tag
-    textual = [
-        at
-        for at in range(article.first, article.end)
-        if article.tag == "article" or (tag := lines[at].block.tag) == usual or tag in _TEXT_PARTS
-    ]
+
+    def is_text(block: Block) -> bool:
+        return article.tag == "article" or block is article or block.tag in {usual, *_TEXT_PARTS}
+
+    textual = [at for at in range(article.first, article.end) if is_text(lines[at].block)]
     first = textual[0]
     while first and sizes[first - 1] and lines[first - 1].block.tag in _HEADINGS:
         first -= 1

@@ -56,8 +56,11 @@ def test_the_article_is_found_in_any_layout(page):
         ("plain < text", "plain < text"),
         (f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", ""),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<![odd]><![ ><p>a<div/>b", "a b"),
+        ("<p>a&#" + "9" * 5000 + ";b", "a\ufffdb"),
+        ("<p>cut off" + "<a " * 50_000, "cut off"),
     ],
-    ids=range(5),
+    ids=range(8),
 )
 def test_small_pages(page, text):
     assert main_text(page) == text
@@ -72,7 +75,9 @@ _TAGS = "p div li td tr b a nav script head body article br svg".split()
 
 
 @given(
-    st.lists(st.sampled_from([*map("<{}>".format, _TAGS), *map("</{}>".format, _TAGS), *"x <&"]))
+    st.lists(
+        st.sampled_from([*map("<{}>".format, _TAGS), *map("</{}>".format, _TAGS), *"x <&", "<!["])
+    )
 )
 def test_broken_markup_gives_tidy_text(parts):
     text = main_text("".join(parts))
