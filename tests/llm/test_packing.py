@@ -44,6 +44,12 @@ def test_word_by_word_encoding_equals_that_of_whole_texts(tokenizer, encoder, te
     assert encoder.encode(pa.array(texts)) == [ids_of(tokenizer, text, ()) for text in texts]
 
 
+def test_a_full_word_cache_changes_no_ids(tokenizer, encoder, monkeypatch):
+    monkeypatch.setattr("rollbook.llm.tokens._CACHED_BYTES", 2000)
+    for text in (prose(seed, 200) for seed in range(5)):
+        assert encoder.encode(pa.array([text, ""])) == [ids_of(tokenizer, text, ()), b""]
+
+
 def test_a_tokenizer_that_rewrites_text_gets_it_whole():
     lowering = load_tokenizer()
     lowering.normalizer = Lowercase()
