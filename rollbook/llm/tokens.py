@@ -107,10 +107,11 @@ def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     raw = b"".join(texts)
     data, starts = np.frombuffer(raw, np.uint8), np.cumsum([0, *map(len, texts)])
     is_cut = np.zeros(len(data) + 1, np.bool_)
-    spaces, breaks = (np.flatnonzero(data[:-1] == ord(blank)) for blank in " \n")
-    spaces, breaks = (found[_WORD_STARTS[data[found + 1]]] for found in (spaces, breaks))
+    is_cut[starts] = True
+    blanks = [np.flatnonzero((data == ord(blank)) & ~is_cut[1:]) for blank in " \n"]
+    spaces, breaks = (found[_WORD_STARTS[data[found + 1]]] for found in blanks)
     signs = np.flatnonzero(np.frombuffer(raw.translate(_PUNCTUATION), np.bool_))
-    for places in (starts, spaces, breaks, breaks + 1, signs[_LETTERS[data[signs - 1]]]):
+    for places in (spaces, breaks, breaks + 1, signs[_LETTERS[data[signs - 1]]]):
         is_cut[places] = True
     cuts = np.flatnonzero(is_cut)
     return _slices(pa.py_buffer(raw), cuts), np.searchsorted(cuts, starts)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers.normalizers import Lowercase
 
@@ -39,6 +39,7 @@ _TRICKY = st.sampled_from([*" \n\t\x1c\x85\xa0 　'sa1.,é漢😀", "  ", "'ll
 
 
 @settings(deadline=None)
+@example(["ends in\n\n", "next"])
 @given(st.lists(st.lists(_TRICKY | st.text(max_size=3)).map("".join), min_size=1))
 def test_word_by_word_encoding_equals_that_of_whole_texts(tokenizer, encoder, texts):
     assert encoder.encode(pa.array(texts)) == [ids_of(tokenizer, text, ()) for text in texts]
