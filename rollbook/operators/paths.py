@@ -6,9 +6,9 @@ Each pass of a loop is written to scratch space, so a lost executor costs at mos
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.pairs import large_groups, many_to_many
-from rollbook.operators.skew import lookup
-from rollbook.sources.scratch import materialize_counted
+from rollbook.operators.pairs import item_limit, large_groups, many_to_many
+from rollbook.operators.skew import group_limit, lookup
+from rollbook.sources.scratch import known_count, materialize_counted
 
 # Lengths double with every pass around a cycle. No real chain comes near this stop.
 _ENDLESS = 1 << 40
@@ -21,11 +21,13 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     followed by a known one. So the number of passes is the logarithm of the longest distance.
     """
     paths, at_reach = materialize_counted(edges.distinct().withColumn("distance", F.lit(1)))
-    reach = 1
+    reach, spark = 1, edges.sparkSession
     while at_reach:
         heads = paths.where(f"distance = {reach}").selectExpr("src", "dst AS via")
         tails = paths.selectExpr("src AS via", "dst", f"distance + {reach} AS distance")
-        longer = many_to_many(heads, tails, ["via"], large_groups(tails, ["via"]))
+        fits_a_task = at_reach * known_count(paths) <= group_limit(spark) * item_limit(paths)
+        hubs = None if fits_a_task else large_groups(tails, ["via"])
+        longer = many_to_many(heads, tails, ["via"], hubs)
         known = paths.unionByName(longer.drop("via"))
         reach *= 2
         paths, at_reach = materialize_counted(

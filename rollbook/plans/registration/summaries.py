@@ -59,11 +59,13 @@ def refresh(store: Store) -> None:
 
 def tables_for(store: Store, batch: Batch) -> Tables:
     """Return what deciding a batch needs: its courses' counts, its students and its own pairs."""
-    held = {name: batch.read_touched(store, name, *PAIR) for name in ("enrollment", "waitlist")}
-    return held | {
-        name: batch.narrow(batch.read_touched(store, summary.table), summary.key)
-        for name, summary in _SUMMARIES.items()
-    }
+
+    def relevant_rows(name: str) -> DataFrame:
+        if summary := _SUMMARIES.get(name):
+            return batch.narrow(batch.read_touched(store, summary.table), summary.key)
+        return batch.read_touched(store, name, *PAIR)
+
+    return for_each(store.spark, [*_SUMMARIES, "enrollment", "waitlist"], relevant_rows)
 
 
 def count_in(store: Store, batch: Batch, accepted: DataFrame) -> None:
