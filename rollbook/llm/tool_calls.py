@@ -1,7 +1,8 @@
 """Putting the tool calls of chat transcripts in order, each followed by its result.
 
 Everything here is a DataFrame operation, so no Python runs on the executors. The result has a row
-per message and not per conversation, and no step gathers a conversation.
+per message and not per conversation, and no step gathers a conversation. Links and order are worked
+out on ids and hashes, so the text of a result is shuffled once, and other texts only if repeated.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from rollbook.operators import union_all
 from rollbook.operators.ordered import nulls_last, positions
 from rollbook.operators.paths import longest_chains
 from rollbook.operators.skew import lookup
+from rollbook.sources.scratch import known_count
 
 MESSAGES_SCHEMA = (
     "conv_id bigint, turn bigint, role string, text string, call_id string, "
@@ -44,24 +46,42 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     rows = messages.selectExpr(
         "conv_id", "turn", "role", "coalesce(text, '') AS text", "call_id", "calls"
     )
-    rows = write_step(rows.distinct())
     is_result = F.col("role").eqNullSafe("tool")
-    results = rows.where(is_result).withColumns({"link": _link("call_id"), "order": _order("text")})
-    said = rows.where(~is_result)
-    calls = _placed(_validated(_calls(said), tools), results)
+    identity = {
+        "digest": F.xxhash64(*rows.columns),
+        "link": F.when(is_result, _link("call_id")),
+        "order": _order(F.col("text")),
+    }
+    rows = rows.withColumns(identity)
+    heads = write_step(rows.groupBy(*identity).count())
+    calls = _placed(_validated(_calls(rows.where(~is_result)), tools), heads.dropna(subset="link"))
+    once = _without_repeats(rows, heads)
     return union_all(
-        [_text_messages(said), _call_messages(calls), _result_messages(results, calls)]
+        [
+            _text_messages(once.where(~is_result)),
+            _call_messages(calls),
+            _result_messages(once.where(is_result), calls),
+        ]
     )
 
 
+def _without_repeats(rows: DataFrame, heads: DataFrame) -> DataFrame:
+    """Return the distinct rows, comparing in full only those whose ``digest`` is counted twice."""
+    repeated = write_step(heads.where("count > 1").select("digest"))
+    if not known_count(repeated):
+        return rows
+    single, alike = (lookup(rows, repeated, "digest", how) for how in ("anti", "semi"))
+    return single.unionByName(write_step(alike.distinct()))
+
+
 def _link(call_id: str) -> Column:
     """Return a call's id together with its conversation; null if it has no id."""
     return F.concat(F.to_json(F.array("conv_id")), call_id)
 
 
-def _order(*ties: str) -> Column:
+def _order(content: Column) -> Column:
     """Return what picks the first of several rows with one id: the turn, then the content."""
-    return F.struct("turn", F.xxhash64(F.to_json(F.struct(*ties))).alias("content"))
+    return F.struct("turn", F.xxhash64(content).alias("content"))
 
 
 def _problems(found: dict[str, Column]) -> Column:
@@ -79,7 +99,8 @@ def _calls(messages: DataFrame) -> DataFrame:
         "coalesce(call.arguments, '{}') AS arguments",
         "array_sort(array_distinct(array_compact(coalesce(call.after, array())))) AS after",
     )
-    return calls.distinct().withColumns({"link": _link("call_id"), "order": _order(*calls.columns)})
+    order = _order(F.to_json(F.struct(*calls.columns)))
+    return calls.distinct().withColumns({"link": _link("call_id"), "order": order})
 
 
 def _validated(calls: DataFrame, tools: DataFrame) -> DataFrame:

@@ -144,5 +144,17 @@ def test_odd_rows(spark):
     assert messages[0].message == '{"content":""}' and len(messages[3].message) > 500_000
 
 
+def test_rows_with_one_hash_are_merged_only_if_they_are_equal(spark):
+    # Hashing skips nulls, so these two rows have the same hash.
+    alike = [(7, None, "user", "hello", None, None), (None, 7, "user", "hello", None, None)]
+    rows = [*alike * 3, calling(1, 0, call("a")), *[result(1, 1, "a")] * 3]
+    assert linked(spark, rows).select("conv_id", "turn", "step", "problems").collect() == [
+        (None, 7, 0, []),
+        (1, 0, 1, []),
+        (1, 0, 2, []),
+        (7, None, 0, []),
+    ]
+
+
 def test_an_empty_table(spark):
     assert linked(spark, []).collect() == []
