@@ -40,9 +40,10 @@ def benchmark_matches(
     """Return the document key, item_id and similarity of each item that a document contains.
 
     Case and punctuation play no part. Every window of every text is fingerprinted at each size
-    that the items have, and candidates are verified on their shingles. A shingle that n different
-    items share weighs 1/n, so the wording of a template counts for little. An item with fewer words
-    than a shingle, null and empty ones included, matches nothing. Repeated items count once.
+    that the items' shortest matches have, and candidates are verified on their shingles. A shingle
+    that n different items share weighs 1/n, so the wording of a template counts for little. An item
+    with fewer words than a shingle, null and empty ones included, matches nothing. Repeated items
+    count once.
 
     The texts are never shuffled. The index is broadcast, so it takes only ``index_words`` words of
     items and the one item that passes that mark. A larger benchmark needs several passes.

@@ -9,6 +9,7 @@ every fingerprint within the radius.
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from rollbook.llm.arrays import portions, ramps, window_hashes
 from rollbook.llm.bit_slices import bits_of, from_bits
 
 _BLOCKS = 4
-_BLOCK_VALUES = np.arange(1 << 16, dtype=np.uint16)
+_BLOCK_VALUES = 1 << 16
 
 # The votes of a window for one bit are counted in a byte.
 _MAX_WINDOW = 255
@@ -37,6 +38,11 @@ class MatchRule:
     shingle_words: int = 5
     min_similarity: float = 0.8
 
+    def shortest_match(self, words: int) -> int:
+        """Return how few consecutive words of an item can match, if its shingles weigh alike."""
+        overlap = self.shingle_words - 1
+        return min(ceil(round(self.min_similarity * (words - overlap), 9)) + overlap, words)
+
 
 class Item(NamedTuple):
     """A benchmark item: the hashes of its words, and its distinct shingles with their weights."""
@@ -48,7 +54,7 @@ class Item(NamedTuple):
 
 
 def window_size(words: int) -> int:
-    """Round an item's length down to a ladder with steps of a quarter, so few sizes serve all."""
+    """Round a length down to a ladder with steps of a quarter, so few sizes serve all."""
     size = 1
     while (larger := max(size + 1, size * 5 // 4)) <= min(words, _MAX_WINDOW):
         size = larger
@@ -69,37 +75,41 @@ class HammingIndex:
     """Finds all stored fingerprints within a radius of each query."""
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self._fingerprints, self._radius, self._tables = fingerprints, radius, []
-        flips = _BLOCK_VALUES[np.bitwise_count(_BLOCK_VALUES) <= radius // _BLOCKS]
-        for values in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T:
-            near = (values[:, None] ^ flips).ravel()
-            sizes = np.bincount(near, minlength=len(_BLOCK_VALUES))
-            members = (np.argsort(near, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((sizes > 0, np.append(0, sizes).cumsum(dtype=np.int32), members))
+        self._fingerprints, self._radius = fingerprints, radius
+        flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
+        near = (_slots(fingerprints)[:, None] ^ flips).ravel()
+        sizes = np.bincount(near, minlength=_BLOCKS * _BLOCK_VALUES)
+        self._occupied, self._bounds = sizes > 0, np.append(0, sizes).cumsum(dtype=np.int32)
+        self._members = (np.argsort(near) // (_BLOCKS * len(flips))).astype(np.int32)
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield pairs of query and stored number in portions. A pair may come more than once."""
-        blocks = queries.view(np.uint16).reshape(-1, _BLOCKS).T
-        for values, (occupied, bounds, members) in zip(blocks, self._tables):
-            asking = np.flatnonzero(occupied.take(values))
-            firsts = bounds[values[asking]]
-            sizes = bounds[1:][values[asking]] - firsts
-            for portion in portions(sizes, _CANDIDATES_AT_ONCE):
-                query = np.repeat(asking[portion], sizes[portion])
-                stored = members[np.repeat(firsts[portion], sizes[portion]) + ramps(sizes[portion])]
-                near = np.bitwise_count(queries[query] ^ self._fingerprints[stored]) <= self._radius
-                if near.any():
-                    yield query[near], stored[near]
+        slots = _slots(queries)
+        asking = np.flatnonzero(self._occupied.take(slots))
+        slots = slots.take(asking)
+        firsts = self._bounds.take(slots)
+        sizes = self._bounds[1:].take(slots) - firsts
+        for portion in portions(sizes, _CANDIDATES_AT_ONCE):
+            query = np.repeat(asking[portion] // _BLOCKS, sizes[portion])
+            entries = np.repeat(firsts[portion], sizes[portion]) + ramps(sizes[portion])
+            stored = self._members.take(entries)
+            distances = np.bitwise_count(queries.take(query) ^ self._fingerprints.take(stored))
+            if (near := distances <= self._radius).any():
+                yield query[near], stored[near]
 
 
 class WindowIndex:
-    """The items of a benchmark, each stored under a few overlapping windows of nearly its size."""
+    """The items of a benchmark, each stored under a few overlapping windows of nearly its size.
+
+    No window is longer than the item's shortest match, and its first and last are always stored.
+    So a match that lacks the item's beginning or end still holds a stored window unchanged.
+    """
 
     def __init__(self, items: Sequence[Item], rule: MatchRule) -> None:
         self._items, self._rule, self._by_size = items, rule, {}
         windows = defaultdict(list)
         for number, item in enumerate(items):
-            size = window_size(len(item.words))
+            size = window_size(rule.shortest_match(len(item.words)))
             prints = window_fingerprints(running_votes(item.words), size)
             offsets = {*range(0, len(prints), max(size // 8, 1)), len(prints) - 1}
             windows[size] += [(prints[offset], number, offset) for offset in offsets]
@@ -139,5 +149,15 @@ class WindowIndex:
         slack = len(item.words) // 8
         stretch = words[max(start - slack, 0) : start + len(item.words) + slack]
         present = set(window_hashes(stretch, self._rule.shingle_words).tolist())
-        found = [shingle in present for shingle in item.shingles.tolist()]
+        if present.isdisjoint(shingles := item.shingles.tolist()):
+            return 0.0
+        found = [shingle in present for shingle in shingles]
         return float(item.weights[found].sum() / item.weights.sum())
+
+
+def _slots(fingerprints: np.ndarray) -> np.ndarray:
+    """Return the row of each block of each fingerprint, with the four tables laid end to end."""
+    slots = fingerprints.view(np.uint16).astype(np.intp)
+    for block in range(1, _BLOCKS):
+        slots[block::_BLOCKS] += block * _BLOCK_VALUES
+    return slots

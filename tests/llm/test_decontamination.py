@@ -56,6 +56,22 @@ def test_copied_and_lightly_edited_items_are_found(spark):
     assert [row.similarity for row in result] == pytest.approx([1, 1, 1, 51 / 56, 0, 0])
 
 
+def test_an_item_cut_at_either_end_is_found_as_long_as_enough_of_it_is_left(spark):
+    items = {size: prose(size, size).split() for size in range(5, 90)}
+    parts = [
+        (size, part)
+        for size, words in items.items()
+        for kept in range(size * 3 // 4, size)
+        for part in (words[:kept], words[-kept:])
+    ]
+    docs = documents(spark, [(at, " ".join(part)) for at, (_, part) in enumerate(parts)])
+    listed = benchmark(spark, [(size, " ".join(words)) for size, words in items.items()])
+    expected = {
+        (at, size) for at, (size, part) in enumerate(parts) if 5 * (len(part) - 4) >= 4 * (size - 4)
+    }
+    assert set(benchmark_matches(docs, listed).select("doc_key", "item_id").collect()) == expected
+
+
 def test_a_shared_template_weighs_little_in_one_pass_or_several(spark):
     template = prose(1, 50)
     items = benchmark(spark, [(at, f"{template} {prose(at, 6)}") for at in range(10, 15)])
