@@ -17,7 +17,7 @@ from rollbook.operators.ordered import assign_ids, first_row, next_id
 from rollbook.operators.skew import flag_matches, lookup
 from rollbook.plans.loading.passwords import encrypt_columns
 from rollbook.schema import EXTRACTS, PEOPLE, STORED, TableSpec
-from rollbook.sources.scratch import materialize_counted
+from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Store
 from rollbook.sources.tables import Tables
 
@@ -95,25 +95,19 @@ def store_extract(store: Store, name: str, inspected: DataFrame, parents: Tables
 def _drop_copies(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Merge equal rows, counting them in ``copies``, and refuse unequal rows that share a key.
 
-    Only keys are shuffled to find the repeats, and then only the rows that have such a key.
+    The keys alone tell whether there is anything to merge. Whole rows are read once either way.
     """
-    repeated, count = materialize_counted(constraints.repeated_keys(rows, spec))
-    if not count:
+    if constraints.repeated_keys(rows, spec).isEmpty():
         return rows.withColumn("copies", F.lit(1))
-    marked = lookup(rows, repeated, spec.key, "left", match_nulls=True)
-    single = marked.where("row_count IS NULL").select(*rows.columns, F.lit(1).alias("copies"))
     # Copies have different ciphertexts, so their passwords are compared by fingerprint.
-    merged = (
-        marked.where("row_count > 1")
-        .groupBy(*rows.drop("password").columns)
-        .agg(
-            F.count("*").alias("copies"),
-            *(F.first(column).alias(column) for column in rows.columns if column == "password"),
-        )
+    merged = rows.groupBy(*rows.drop("password").columns).agg(
+        F.count("*").alias("copies"),
+        *(F.first(column).alias(column) for column in rows.columns if column == "password"),
     )
+    merged = materialize(merged.drop("_fingerprint"))
     merged = flag_matches(merged, constraints.repeated_keys(merged, spec), spec.key, "_clash")
     status = F.coalesce("status", F.when(F.col("_clash"), constraints.DUPLICATE_KEY))
-    return single.unionByName(merged.withColumn("status", status).drop("_clash"))
+    return merged.withColumn("status", status).drop("_clash")
 
 
 def _store_slots_apart(store: Store) -> None:
