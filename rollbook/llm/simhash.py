@@ -20,10 +20,12 @@ from rollbook.llm.corpus import (
     map_batches,
     map_blocks,
     read_table,
+    without,
     write_step,
 )
 from rollbook.operators.components import connected_components
 from rollbook.operators.skew import lookup
+from rollbook.sources.scratch import known_count
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -59,11 +61,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the ``near_duplicate_groups``.
 
-    It is that of the lowest ``doc_id``. If that document is in the table twice, one row stays.
+    It is that of the lowest ``doc_id``. If that document is in the table twice, one row stays. Only
+    such rows are aggregated; all others just pass a join with the keys that go.
     """
     grouped = _grouped(docs, shingle_words, radius, TILE_SIZE)
-    firsts = write_step(grouped.select("first.doc_key", "first.text_hash").distinct())
-    return keyed_rows(docs).dropDuplicates(KEY).join(firsts, KEY).select("row.*")
+    stays = F.expr("doc_key = first.doc_key AND text_hash = first.text_hash AS stays")
+    exceptions = write_step(grouped.groupBy(*KEY, stays).count().where("NOT stays OR count > 1"))
+    single, repeated = without(docs, exceptions), write_step(exceptions.where("stays"))
+    if not known_count(repeated):
+        return single
+    merged = lookup(keyed_rows(docs), repeated, KEY, "semi").dropDuplicates(KEY)
+    return single.union(merged.select("row.*"))
 
 
 def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,5 +78,12 @@ def test_odd_rows(spark):
     assert ids == [None, -9, 1, 4, 5, 5, 7, 8]
 
 
+def test_one_row_of_each_group_stays_whether_or_not_rows_repeat(spark):
+    rows = [(3, prose(1, 50)), (2, prose(1, 50)), (4, prose(2, 50))]
+    for copies in (1, 3):
+        kept = drop_near_duplicates(documents(spark, rows * copies)).collect()
+        assert sorted(row.doc_id for row in kept) == [2, 4]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
