@@ -7,7 +7,7 @@ one summary row per earlier slice.
 In all functions ``order`` must tell apart the rows of a group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -45,19 +45,36 @@ def running_total(
     If ``rows`` is costly to compute, pass as ``sized_by`` a cheap table with at least as many rows
     per key. Group sizes are then taken from it.
     """
+    return running_totals(rows, keys, order, {name: value}, sized_by)
 
-    def so_far(*partition: str) -> Column:
-        return F.sum(value).over(_rows_until(0, partition, order))
+
+def running_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    values: Mapping[str, Column],
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Add the ``running_total`` of several values at once, each under its name."""
+
+    def so_far(*partition: str) -> dict[str, Column]:
+        window = _rows_until(0, partition, order)
+        return {name: F.sum(value).over(window) for name, value in values.items()}
 
     ordinary, sliced = _slice_hot_groups(rows, keys, order, sized_by)
-    result = ordinary.withColumn(name, so_far(*keys))
+    result = ordinary.withColumns(so_far(*keys))
     if sliced is None:
         return result
-    totals = sliced.groupBy(*keys, _SLICE).agg(F.sum(value).alias(_CARRIED))
-    earlier = F.coalesce(F.sum(_CARRIED).over(_rows_until(-1, keys, [_SLICE])), F.lit(0))
-    carried = _carry(sliced, totals.withColumn(_CARRIED, earlier), keys)
-    corrected = carried.withColumn(name, F.col(_CARRIED) + so_far(*keys, _SLICE))
-    return result.unionByName(corrected.drop(_SLICE, _CARRIED))
+    carries = {name: f"{_CARRIED}_{name}" for name in values}
+    totals = sliced.groupBy(*keys, _SLICE).agg(
+        *(F.sum(value).alias(carries[name]) for name, value in values.items())
+    )
+    before = _rows_until(-1, keys, [_SLICE])
+    earlier = {carry: F.coalesce(F.sum(carry).over(before), F.lit(0)) for carry in carries.values()}
+    corrected = _carry(sliced, totals.withColumns(earlier), keys).withColumns(
+        {name: F.col(carries[name]) + total for name, total in so_far(*keys, _SLICE).items()}
+    )
+    return result.unionByName(corrected.drop(_SLICE, *carries.values()))
 
 
 def positions(

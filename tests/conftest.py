@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,10 @@ from rollbook.operators.skew import GROUP_LIMIT_SETTING
 from rollbook.session import get_session
 from tests.datasets import messy_university, write_dataset
 
+# An example's time depends on what the JVM beside it is doing, so it is no test of the code.
+hypothesis.settings.register_profile("beside_spark", deadline=None)
+hypothesis.settings.load_profile("beside_spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
