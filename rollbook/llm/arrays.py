@@ -79,6 +79,18 @@ def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
+def records(batches: Batches) -> Iterator[tuple]:
+    """Yield the rows of batches one by one."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def byte_slices(data: bytes | np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Return, without copying them, the bytes between each two neighbouring 64-bit cuts."""
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+
+
 def with_columns(batch: pa.RecordBatch, **columns: object) -> pa.RecordBatch:
     """Return the batch with further columns."""
     return pa.record_batch({**dict(zip(batch.schema.names, batch.columns)), **columns})

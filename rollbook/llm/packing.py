@@ -1,40 +1,49 @@
 """Packing tokenized documents into training sequences of a fixed length."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, groupby, islice
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import Batches
+from rollbook.llm.arrays import Batches, records
 from rollbook.llm.corpus import map_batches, read_table, share, whole_text
 from rollbook.llm.sum_of_squares import Packer, Piece, Window
 from rollbook.llm.texts import blocks
-from rollbook.llm.tokens import ID_TYPE, Encoder, load_tokenizer
+from rollbook.llm.tokens import BYTES_PER_ENCODING, ID_TYPE, Encoder, load_tokenizer
+from rollbook.operators.skew import task_count
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "padded_length")
 
 _WINDOWS_PER_BATCH = 256
-_BYTES_PER_ENCODING = 4 << 20
+
+# What a document counts for beside its text, so that a stream of empty ones is bounded too.
+_BYTES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
 class PackingRule:
     """The length of sequences, the id that ends a document, and how the work is shared out.
 
-    Documents are dealt by a hash into streams of about ``stream_docs``, each with a packer of its
-    own. At the end of a stream, gaps of more than ``tolerated_gap`` ids are filled by cutting.
+    Documents are dealt by a hash into streams of about ``stream_bytes`` of text, each with a packer
+    of its own, and a task takes streams up to about ``task_bytes``. A packer keeps at most
+    ``max_open`` windows open. At the end of a stream, gaps of more than ``tolerated_gap`` ids are
+    filled by cutting. With ``special_as_text``, the string of a special token in a text is
+    tokenized like other text.
     """
 
     capacity: int = 2048
     end_id: int = 1
-    stream_docs: int = 8192
+    stream_bytes: int = 16 << 20
+    task_bytes: int = 1 << 30
+    max_open: int = 4096
     tolerated_gap: int = 16
+    special_as_text: bool = False
 
 
 def pack(
@@ -51,24 +60,37 @@ def pack(
     A null or empty text is the end id alone. Every input row is packed, with its id even if that is
     null, so a repeated row is packed twice. Other columns are ignored. No rows give no pieces.
     """
-    streams = max(ceil(docs.count() / rule.stream_docs), 1)
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
+    size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 1
+    streams, tasks = streams_and_tasks(size, task_count(docs.sparkSession), rule)
     # A vocabulary has a fixed size. A worker keeps its copy, with the words met, for all its tasks.
-    encoder = share(docs.sparkSession, Encoder(load_tokenizer(tokenizer_path).to_str()))
+    definition = load_tokenizer(tokenizer_path).to_str()
+    encoder = share(docs.sparkSession, Encoder(definition, rule.special_as_text))
     lot = F.xxhash64("doc_id", "text")
     in_streams = (
-        docs.select(F.col("doc_id").cast("bigint"), whole_text())
-        .repartitionById(streams, F.pmod(lot, F.lit(streams)).cast("int"))
-        .sortWithinPartitions(lot, "doc_id")
+        texts.withColumn("stream", F.pmod(lot, F.lit(streams)))
+        .repartitionById(tasks, (F.col("stream") % tasks).cast("int"))
+        .sortWithinPartitions("stream", lot, "doc_id")
     )
     return map_batches(
         in_streams,
-        lambda batches: _as_batches(_pack_stream(encoder.value, batches, rule), rule),
+        lambda batches: _as_batches(_pack_streams(encoder.value, batches, rule), rule),
         ", ".join([*(f"{name} bigint" for name in _NUMBERS), "ids binary"]),
     )
 
 
+def streams_and_tasks(size: int, usual_tasks: int, rule: PackingRule) -> tuple[int, int]:
+    """Return into how many streams and tasks so many bytes of text are dealt."""
+    streams = ceil(size / rule.stream_bytes)
+    return streams, min(streams, max(usual_tasks, ceil(size / rule.task_bytes)))
+
+
 def sequences(pieces: DataFrame) -> DataFrame:
-    """Put the pieces from ``pack`` together: sequence_id, ids padded with 0, and offsets."""
+    """Put the pieces from ``pack`` together: sequence_id, ids padded with 0, and offsets.
+
+    Pieces without a doc_id count like any other, further columns are ignored, and no pieces give no
+    sequences.
+    """
     gathered = pieces.groupBy("sequence_id", "padded_length").agg(
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids"),
         F.expr("sort_array(collect_list(offset)) AS offsets"),
@@ -88,20 +110,26 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return with_checksums(pack(read_table(spark, folder, "documents"))).drop("ids")
 
 
-def _pack_stream(encoder: Encoder, batches: Batches, rule: PackingRule) -> Iterator[Window]:
-    packer, ending = Packer(rule.capacity), np.array([rule.end_id], ID_TYPE).tobytes()
-    for block in blocks(batches, _BYTES_PER_ENCODING):
-        for doc_id, encoded in zip(block["doc_id"].to_pylist(), encoder.encode(block["text"])):
+def _encoded(encoder: Encoder, batches: Batches, end_id: int) -> Iterator[tuple[int, Piece]]:
+    ending = np.array([end_id], ID_TYPE).tobytes()
+    for block in blocks(batches, BYTES_PER_ENCODING):
+        places = records([block.select(["stream", "doc_id"])])
+        for (stream, doc_id), encoded in zip(places, encoder.encode(block["text"])):
             ids = np.frombuffer(encoded + ending, ID_TYPE)
-            yield from packer.add(Piece(doc_id, 0, len(ids), ids))
-            # Lengths that never add up to a window would otherwise stay open without bound.
-            if packer.levels.sum() > rule.capacity:
-                yield from packer.flush(rule.tolerated_gap)
-    yield from packer.flush(rule.tolerated_gap)
+            yield stream, Piece(doc_id, 0, len(ids), ids)
+
+
+def _pack_streams(
+    encoder: Encoder, batches: Batches, rule: PackingRule
+) -> Iterator[tuple[int, Window]]:
+    """Yield the windows of a task's streams, numbered within each stream."""
+    for stream, members in groupby(_encoded(encoder, batches, rule.end_id), itemgetter(0)):
+        packer = Packer(rule.capacity, rule.max_open)
+        filled = (window for _, document in members for window in packer.add(document))
+        yield from enumerate(chain(filled, packer.flush(rule.tolerated_gap)), stream << 32)
 
 
-def _as_batches(windows: Iterable[Window], rule: PackingRule) -> Batches:
-    numbered = enumerate(windows, TaskContext.get().partitionId() << 32)
+def _as_batches(numbered: Iterator[tuple[int, Window]], rule: PackingRule) -> Batches:
     while portion := list(islice(numbered, _WINDOWS_PER_BATCH)):
         rows = [row for number, window in portion for row in _rows(number, window, rule.capacity)]
         *numbers, ids = zip(*rows)

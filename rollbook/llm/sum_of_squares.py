@@ -22,30 +22,40 @@ class Piece(NamedTuple):
 
 Window = list[Piece]
 
+_NO_CHOICE = np.iinfo(np.int32).max // 2
+
 
 class Packer:
     """Puts each piece where the squared counts of open windows per fill level add up to least.
 
     That keeps a few windows open at many levels, so most pieces soon meet one that they fill
     exactly. The choice reads the level array alone, however many windows are open.
+
+    Lengths that never add up to a window would stay open without bound. So with ``max_open``
+    windows open, the rule chooses among those alone. If the piece fits none, it is cut to fill the
+    window whose closing lowers the sum most, and its rest is placed like any other piece.
     """
 
-    def __init__(self, capacity: int) -> None:
+    def __init__(self, capacity: int, max_open: int) -> None:
+        if capacity < 1 or max_open < 1:
+            raise ValueError("A packer needs room for one id in one open window")
         self.capacity = capacity
         # Empty and full windows are not open, so the first and the last count stay 0.
         self.levels = np.zeros(capacity + 1, np.int32)
         self._open: dict[int, list[Window]] = defaultdict(list)
+        self._max_open = max_open
 
     def add(self, document: Piece) -> Iterator[Window]:
-        """Place a document, cut only if it exceeds a window, and yield the windows it fills."""
-        for first in range(0, len(document.ids), self.capacity):
-            piece = document.part(first, first + self.capacity)
-            level, window = self.best_level(len(piece.ids)), []
+        """Place a document, cut only if no window can take it, and yield the windows it fills."""
+        placed = 0
+        while placed < len(document.ids):
+            level, window = self.best_level(min(len(document.ids) - placed, self.capacity)), []
             if level:
                 window = self._open[level].pop()
                 self.levels[level] -= 1
+            piece = document.part(placed, placed + self.capacity - level)
             window.append(piece)
-            level += len(piece.ids)
+            placed, level = placed + len(piece.ids), level + len(piece.ids)
             if level == self.capacity:
                 yield window
             else:
@@ -55,9 +65,12 @@ class Packer:
     def best_level(self, size: int) -> int:
         """Return the level to add to: 0 for a new window, and the fullest of equally good ones."""
         sources = self.levels[: self.capacity - size + 1]
-        leaving = np.where(sources > 0, 1 - 2 * sources, np.iinfo(np.int32).max // 2)
+        may_open = size == self.capacity or self.levels.sum() < self._max_open
+        if not may_open and not sources.any():
+            return self.capacity - int(self.levels[::-1].argmax())
+        leaving = np.where(sources > 0, 1 - 2 * sources, _NO_CHOICE)
         entering = 2 * self.levels[size:] + 1
-        leaving[0] = entering[-1] = 0
+        leaving[0], entering[-1] = 0 if may_open else _NO_CHOICE, 0
         return len(sources) - 1 - int((leaving + entering)[::-1].argmin())
 
     def flush(self, tolerated_gap: int) -> Iterator[Window]:

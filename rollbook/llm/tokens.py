@@ -2,7 +2,8 @@
 
 import os
 import string
-from itertools import pairwise
+from functools import partial
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,15 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
+from rollbook.llm.arrays import byte_slices
 from rollbook.llm.texts import byte_class
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
+# How much text to give an ``Encoder`` at a time.
+BYTES_PER_ENCODING = 4 << 20
+
 _CACHED_BYTES = 40 << 20
 _WORDS_AT_ONCE = 512
 
@@ -37,15 +42,17 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 
 
 class Encoder:
-    """Gives the ids that a tokenizer gives, adding no special tokens and reading none from texts.
+    """Gives the ids that a tokenizer gives when it adds no special tokens.
+
+    A special token's string in a text gives that token's id, unless ``special_as_text`` is set.
 
     A byte-level tokenizer never joins tokens across some places, such as the space before a word.
     Texts are cut there, and the ids of the parts are remembered. Other tokenizers get whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, special_as_text: bool = False) -> None:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = special_as_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
         splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
@@ -58,20 +65,33 @@ class Encoder:
             and not tokenizer.model.continuing_subword_prefix
             and not tokenizer.model.end_of_word_suffix
             and all(byte in vocabulary for byte in ByteLevel.alphabet())
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
+        added = tokenizer.get_added_tokens_decoder().values()
+        read = [token for token in added if not (token.special and special_as_text)]
+        self._added = [token.content.encode() for token in read]
         self._sizes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(int)
         self._words = self._ids = pa.array([], pa.large_binary())
 
     def __reduce__(self) -> tuple:
-        return Encoder, (self._tokenizer.to_str(),)
+        return Encoder, (self._tokenizer.to_str(), self._tokenizer.encode_special_tokens)
 
     def encode(self, column: pa.Array) -> list[bytes]:
         """Return each text's ids as consecutive ``ID_TYPE`` values."""
+        texts = column.cast(pa.large_binary()).to_pylist()
         if not self._by_word:
-            encoded = self._tokenizer.encode_batch(column.to_pylist(), add_special_tokens=False)
-            return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encoded]
-        words, bounds = _cut_into_words(column.cast(pa.large_binary()).to_pylist())
+            return self._encode_whole(texts)
+        # An added token may lie across the places where words are cut.
+        is_whole = [any(token in text for token in self._added) for text in texts]
+        whole = iter(self._encode_whole(list(compress(texts, is_whole))))
+        cut = self._encode_by_word([b"" if apart else text for text, apart in zip(texts, is_whole)])
+        return [next(whole) if apart else ids for ids, apart in zip(cut, is_whole)]
+
+    def _encode_whole(self, texts: list[bytes]) -> list[bytes]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [np.array(encode([text.decode()])[0].ids, ID_TYPE).tobytes() for text in texts]
+
+    def _encode_by_word(self, texts: list[bytes]) -> list[bytes]:
+        words, bounds = _cut_into_words(texts)
         coded = words.dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
         _, offsets, data = ids.buffers()
@@ -99,7 +119,7 @@ class Encoder:
         )
         ids = np.array(encoding.ids, ID_TYPE)
         ends = np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum(sizes), "right")
-        return _slices(pa.py_buffer(ids), np.append(0, ends) * ID_TYPE.itemsize)
+        return byte_slices(ids, np.append(0, ends) * ID_TYPE.itemsize)
 
 
 def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
@@ -114,8 +134,4 @@ def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     for places in (spaces, breaks, breaks + 1, signs[_LETTERS[data[signs - 1]]]):
         is_cut[places] = True
     cuts = np.flatnonzero(is_cut)
-    return _slices(pa.py_buffer(raw), cuts), np.searchsorted(cuts, starts)
-
-
-def _slices(data: pa.Buffer, cuts: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
+    return byte_slices(raw, cuts), np.searchsorted(cuts, starts)

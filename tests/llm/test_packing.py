@@ -12,7 +12,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers.normalizers import Lowercase
 
-from rollbook.llm.packing import PackingRule, pack, packed_pieces, sequences
+from rollbook.llm.packing import PackingRule, pack, packed_pieces, sequences, streams_and_tasks
 from rollbook.llm.sum_of_squares import Packer, Piece
 from rollbook.llm.tokens import Encoder, load_tokenizer
 from tests.llm.samples import documents, odd_rows, prose, with_clashing_columns
@@ -20,9 +20,7 @@ from tests.llm.samples import documents, odd_rows, prose, with_clashing_columns
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    loaded = load_tokenizer()
-    loaded.encode_special_tokens = True
-    return loaded
+    return load_tokenizer()
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +43,13 @@ def test_word_by_word_encoding_equals_that_of_whole_texts(tokenizer, encoder, te
     assert encoder.encode(pa.array(texts)) == [ids_of(tokenizer, text, ()) for text in texts]
 
 
+def test_the_string_of_a_special_token_is_that_token_unless_it_is_to_be_text(tokenizer, encoder):
+    texts, as_text = pa.array(["a <|endoftext|> b"]), load_tokenizer()
+    as_text.encode_special_tokens = True
+    assert np.frombuffer(*encoder.encode(texts), "<u4").tolist() == [64, 220, 50256, 275]
+    assert Encoder(tokenizer.to_str(), True).encode(texts) == [ids_of(as_text, str(texts[0]), ())]
+
+
 def test_a_full_word_cache_changes_no_ids(tokenizer, encoder, monkeypatch):
     monkeypatch.setattr("rollbook.llm.tokens._CACHED_BYTES", 2000)
     for text in (prose(seed, 200) for seed in range(5)):
@@ -57,8 +62,9 @@ def test_a_tokenizer_that_rewrites_text_gets_it_whole():
     assert Encoder(lowering.to_str()).encode(pa.array(["A B"])) == [ids_of(lowering, "a b", ())]
 
 
-def test_each_placement_minimises_the_sum_of_squares():
-    draw, packer = random.Random(1), Packer(20)
+@pytest.mark.parametrize("max_open", [1000, 3])
+def test_each_placement_minimises_the_sum_of_squares(max_open):
+    draw, packer = random.Random(1), Packer(20, max_open)
 
     def cost(level, size):
         counts = Counter(dict(enumerate(packer.levels.tolist())))
@@ -67,11 +73,29 @@ def test_each_placement_minimises_the_sum_of_squares():
 
     for doc_id in range(500):
         size = draw.randint(1, 20)
-        options = [level for level in range(21 - size) if not level or packer.levels[level]]
+        used = np.flatnonzero(packer.levels).tolist()
+        new = [0] * (size == 20 or int(packer.levels.sum()) < max_open)
+        options = new + [level for level in used if level + size <= 20] or used
         assert packer.best_level(size) == min(options, key=lambda at: (cost(at, size), -at))
         list(packer.add(Piece(doc_id, 0, size, np.zeros(size))))
 
 
+def test_lengths_that_never_add_up_keep_few_windows_open_and_leave_only_full_ones():
+    packer, placed = Packer(100, 5), Counter()
+    for doc_id in range(300):
+        for window in packer.add(Piece(doc_id, 0, 51, np.arange(51))):
+            assert sum(len(piece.ids) for piece in window) == 100
+            placed.update((piece.doc_id, at) for piece in window for at in piece.ids)
+        assert packer.levels.sum() <= 5
+    placed.update((piece.doc_id, at) for own in packer.flush(0) for piece in own for at in piece.ids)
+    assert placed == Counter((doc_id, at) for doc_id in range(300) for at in range(51))
+
+
+def test_tasks_follow_the_bytes_of_a_corpus():
+    assert streams_and_tasks(1000, 200, PackingRule()) == (1, 1)
+    assert streams_and_tasks(100 << 40, 200, PackingRule()) == (100 << 16, 100 << 10)
+
+
 def test_the_sample_is_packed_whole_with_little_padding(spark, data_dir, tokenizer):
     folder = data_dir / "sf0.001"
     stored = pq.read_table(folder / "documents.parquet").to_pydict()
@@ -90,10 +114,11 @@ def test_the_sample_is_packed_whole_with_little_padding(spark, data_dir, tokeniz
     assert max(filled.values()) == 2048 and len(filled) <= placed.total() // 2048 + 2
 
 
-def test_sequences_hold_their_pieces_whatever_the_input_order(spark):
+def test_sequences_hold_their_pieces_whatever_the_input_order_and_the_tasks(spark, configure):
     rows = [(doc_id, prose(doc_id, doc_id % 30)) for doc_id in range(90)]
-    rule = PackingRule(capacity=64, stream_docs=30)
+    rule = PackingRule(capacity=64, stream_bytes=3000)
     pieces = pack(documents(spark, rows), rule=rule)
+    configure({"spark.sql.shuffle.partitions": 2})
     again = pack(documents(spark, rows[::-1]).repartition(5), rule=rule).collect()
     whole = {row.sequence_id: row for row in sequences(pieces).collect()}
     for row in again:
@@ -104,11 +129,16 @@ def test_sequences_hold_their_pieces_whatever_the_input_order(spark):
 
 def test_odd_rows(spark, tokenizer):
     found, expected = defaultdict(int), defaultdict(int)
-    for row in pack(with_clashing_columns(documents(spark, odd_rows()))).collect():
+    pieces = pack(with_clashing_columns(documents(spark, odd_rows())))
+    for row in pieces.collect():
         found[row.doc_id] += len(row.ids)
     for doc_id, text, *_ in odd_rows():
         expected[doc_id] += len(ids_of(tokenizer, text))
     assert found == expected
+    whole = sequences(with_clashing_columns(pieces)).collect()
+    assert sum(np.count_nonzero(np.frombuffer(row.ids, "<u4")) for row in whole) * 4 == sum(
+        expected.values()
+    )
 
 
 def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
@@ -117,4 +147,5 @@ def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
 
 
 def test_an_empty_table(spark):
-    assert pack(documents(spark, [])).collect() == []
+    pieces = pack(documents(spark, []))
+    assert pieces.collect() == sequences(pieces).collect() == []
