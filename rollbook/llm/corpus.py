@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import Batches
-from rollbook.llm.texts import blocks
+from rollbook.llm.texts import BLOCK_BYTES, blocks
 from rollbook.operators.skew import lookup
 from rollbook.sources.scratch import materialize
 
@@ -18,7 +18,8 @@ from rollbook.sources.scratch import materialize
 KEY = ["doc_key", "text_hash"]
 KEY_SCHEMA = "doc_key bigint, text_hash bigint"
 
-_LAST_KEY = 2**63 - 1
+# The key of a null id.
+LAST_KEY = 2**63 - 1
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -36,13 +37,13 @@ def whole_text(name: str = "text") -> Column:
 
 def key_columns() -> list[Column]:
     """Return the ``KEY`` of a table that has ``doc_id`` and ``text``."""
-    doc_key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_KEY))
+    doc_key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_KEY))
     return [doc_key.alias("doc_key"), F.xxhash64(whole_text()).alias("text_hash")]
 
 
 def doc_id_of_key() -> Column:
     """Turn ``doc_key`` back into ``doc_id``."""
-    return F.nullif("doc_key", F.lit(_LAST_KEY)).alias("doc_id")
+    return F.nullif("doc_key", F.lit(LAST_KEY)).alias("doc_id")
 
 
 def keyed_texts(docs: DataFrame, *more: str | Column) -> DataFrame:
@@ -69,10 +70,13 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
 
 
 def map_blocks(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Turn each small block of rows that have a ``text`` into a batch of results."""
-    return map_batches(rows, lambda batches: map(work, blocks(batches)), schema)
+    return map_batches(rows, lambda batches: map(work, blocks(batches, block_bytes)), schema)
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:

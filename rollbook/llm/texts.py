@@ -53,9 +53,13 @@ class Texts:
         """Count the bytes of a ``byte_class`` in each text."""
         return np.add.reduceat(self.where(table), self.starts, dtype=np.int64)[:-1]
 
+    def runs_of(self, table: bytes) -> Ranges:
+        """Return the runs of the bytes of a ``byte_class``."""
+        return runs(self.where(table))
+
     def words(self) -> Ranges:
         """Return the runs of anything but ASCII white space."""
-        return runs(self.where(WORD_BYTES))
+        return self.runs_of(WORD_BYTES)
 
     def terms(self) -> Ranges:
         """Return the words without their punctuation, which also parts them."""
