@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.ordered import assign_ids
-from rollbook.plans.registration import summaries
+from rollbook.plans.registration import keyed_state
 from rollbook.plans.registration.allocation import (
     USUAL_TERMS,
     Terms,
@@ -20,8 +20,7 @@ from rollbook.plans.reports.listings import rows_per_course
 from rollbook.plans.reports.standard import course_registration_status
 from rollbook.policy import REPORT_TIME
 from rollbook.schema import PAIR, REQUESTS, id_column
-from rollbook.session import for_each, side_by_side
-from rollbook.sources.files import SharedPath
+from rollbook.session import side_by_side
 from rollbook.sources.layout import Layout
 from rollbook.sources.merge import Batch, unseen_rows
 from rollbook.sources.scratch import known_count, materialize_measured
@@ -38,12 +37,9 @@ BASE_TABLES = {
     "waitlist": "course_id",
 }
 
-# A smaller table is read about as fast whole as by id range.
-ARRANGE_FROM_BYTES = 256 << 20
-
 # One row per decided request. Copies of a request share its day, so one folder holds them all.
 DECISIONS = "registration_decision"
-_BY_REQUEST_DAY = Layout.by_day("requested_at")
+_BY_REQUEST_DAY = Layout.by_day("requested_at", "request_id")
 
 # The outcome that adds a row to each table, and that row's values besides its id and pair.
 ADDED_BY = {"enrollment": "ENROLLED", "waitlist": "WAITLISTED"}
@@ -89,7 +85,7 @@ def stage_batch(
     table, without gaps, in the order of deciding. Without ``keep_refusals`` only the decisions
     that added a row are stored.
     """
-    id_ranges = set(map(Layout.by_id_range, PAIR)) & set(map(store.layout, store))
+    id_ranges = set(keyed_state.LAYOUTS.values()) & set(map(store.layout, store))
     if keep_refusals or DECISIONS in store:
         undecided = unseen_rows(store, [DECISIONS], requests, "request_id")
         batch = Batch.written(undecided, _BY_REQUEST_DAY, *id_ranges)
@@ -103,11 +99,9 @@ def stage_batch(
     log.info("Batch %s: %d requests add the rows %s", batch_id, batch.count, added)
 
     decisions = accepted = _with_row_ids(store, allocation, added["enrollment"], terms)
-    writes = [
-        partial(batch.append_to, store, name, _as_rows_of(name, accepted)) for name in ADDED_BY
-    ]
-    if summaries.are_current(store):
-        writes.append(partial(summaries.count_in, store, batch, accepted))
+    writes = [partial(_add_rows, store, batch, table, accepted) for table in ADDED_BY]
+    if keyed_state.is_current(store):
+        writes.append(partial(keyed_state.count_in, store, batch, accepted))
     if keep_refusals:
         answers = answer_requests(batch.rows, allocation).withColumn("new_row_id", F.lit(None))
         decisions = accepted.unionByName(answers.where(~F.col("outcome").isin(*ADDED_BY.values())))
@@ -116,28 +110,6 @@ def stage_batch(
     side_by_side(store.spark, writes)
 
 
-def arrange_for_small_batches(store: Store, from_bytes: int = ARRANGE_FROM_BYTES) -> None:
-    """Rewrite large enrollment and waitlist tables by course, once, so that a batch reads a part.
-
-    A table with most of its rows in one range of ids would gain little, and is left as it is.
-    """
-    layout = Layout.by_id_range("course_id")
-
-    def arrange(name: str) -> bool:
-        if store.layout(name) == layout:
-            return False
-        if sum(SharedPath(store.spark, path).size() for path in store.paths(name)) < from_bytes:
-            return False
-        ranges = store[name].groupBy(F.expr(layout.expression)).count()
-        if not ranges.selectExpr("2 * max(count) <= sum(count)").first()[0]:
-            return False
-        store.replace(name, store[name], layout)
-        return True
-
-    if any(for_each(store.spark, ADDED_BY, arrange).values()):
-        store.commit()
-
-
 def register_and_report(
     spark: SparkSession,
     source: Source,
@@ -184,10 +156,10 @@ def seats_and_waitlists(
 
 def _tables_for(store: Store, batch: Batch, terms: Terms) -> Tables:
     """Leave out the students and courses that a batch does not name, so that it shuffles little."""
+    if keyed_state.is_current(store):
+        return keyed_state.tables_for(store, batch, terms)
     if terms.require_prerequisites:
         return store
-    if summaries.are_current(store):
-        return summaries.tables_for(store, batch)
     return {
         name: batch.narrow(batch.read_touched(store, name), key)
         for name, key in BASE_TABLES.items()
@@ -208,9 +180,12 @@ def _with_row_ids(store: Store, allocation: DataFrame, seats: int, terms: Terms)
     return numbered.selectExpr("request_id", *PAIR, "requested_at", "outcome", "priority", row_id)
 
 
-def _as_rows_of(table: str, accepted: DataFrame) -> DataFrame:
-    own = accepted.where(F.col("outcome") == ADDED_BY[table])
-    return own.selectExpr(f"new_row_id AS {id_column(table)}", *PAIR, *_NEW_VALUES[table])
+def _add_rows(store: Store, batch: Batch, table: str, accepted: DataFrame) -> None:
+    """Append a table's new rows, and note their highest id so that no later batch reads them."""
+    own, key = accepted.where(F.col("outcome") == ADDED_BY[table]), id_column(table)
+    rows = own.selectExpr(f"new_row_id AS {key}", *PAIR, *_NEW_VALUES[table])
+    batch.append_to(store, table, rows)
+    store.highest(table, key)
 
 
 def _added_rows(

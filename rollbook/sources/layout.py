@@ -1,4 +1,4 @@
-"""How a stored table is spread over partition folders."""
+"""How a stored table is spread over partition folders, and sorted within them."""
 
 from collections.abc import Collection
 from typing import NamedTuple
@@ -15,6 +15,9 @@ _FEW_BYTES = 32 << 20
 # Lets several tasks write a partition that is too small for Spark to split by itself.
 _SALTS = 16
 
+# A reader skips a sorted file by row groups and pages, so one key costs it a page of this size.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1024", "parquet.block.size": str(32 << 20)}
+
 # What Spark calls the folder of null values.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -25,24 +28,33 @@ def partition_of(folder_name: str) -> str:
 
 
 class Layout(NamedTuple):
-    """Spreads a table over folders ``label=value`` by a SQL expression with few values."""
+    """Spreads a table over folders ``label=value`` by a SQL expression with few values.
+
+    Each file is sorted by the columns ``order``, so that a filter on them reads little of it.
+    """
 
     label: str
     expression: str
+    order: tuple[str, ...] = ()
 
     @classmethod
-    def by_day(cls, column: str) -> "Layout":
+    def by_day(cls, column: str, *order: str) -> "Layout":
         """Give each calendar day of a date or timestamp its own folder."""
-        return cls("day", f"CAST({column} AS DATE)")
+        return cls("day", f"CAST({column} AS DATE)", order)
 
     @classmethod
-    def by_id_range(cls, column: str, run: int = 1 << 20, buckets: int = 1024) -> "Layout":
-        """Deal runs of neighbouring ids to the buckets in turn.
+    def by_id_range(cls, *order: str, run: int = 1 << 20, buckets: int = 1024) -> "Layout":
+        """Sort by some ids, and deal runs of neighbouring values of the first to buckets in turn.
 
         Activity gathers on recent ids, so a batch touches few of these buckets, whereas it would
         touch every hash bucket.
         """
-        return cls("bucket", f"pmod({column} DIV {run}, {buckets})")
+        return cls("bucket", f"pmod({order[0]} DIV {run}, {buckets})", order)
+
+    @property
+    def write_options(self) -> dict[str, str]:
+        """Return the options of the Parquet writer."""
+        return _SMALL_PAGES if self.order else {}
 
     def value(self) -> Column:
         """Name a row's partition."""
@@ -54,14 +66,22 @@ class Layout(NamedTuple):
         unnamed = f"IF(count({self.expression}) < count(*), array('null'), array())"
         return F.expr(f"sort_array(concat({named}, {unnamed}))")
 
+    def sort(self, rows: DataFrame, *first: str) -> DataFrame:
+        """Put each task's rows in the order of the files."""
+        return rows.sortWithinPartitions(*first, *self.order) if self.order else rows
+
     def arrange(self, rows: DataFrame, partitions: Collection[str] | None) -> DataFrame:
-        """Add the label, and gather rows by it unless they are few or fall in few partitions.
+        """Add the label, and gather rows by it unless they are known to fall in few partitions.
 
         Gathering costs a shuffle, but keeps every task from writing a small file to every folder.
+        Sorted rows are gathered by ranges, so that a key lies in one file unless it fills several.
         """
         rows = rows.withColumn(self.label, F.expr(self.expression))
         if partitions is not None and len(partitions) <= _FEW_PARTITIONS:
-            return rows
+            return self.sort(rows, self.label)
+        if self.order:
+            ranges = rows.repartitionByRange(self.label, *self.order, F.xxhash64(*rows.columns))
+            return self.sort(ranges, self.label)
         if estimated_bytes(rows) <= _FEW_BYTES:
             return rows
         salted = rows.selectExpr("*", f"pmod(xxhash64({rows.columns[0]}), {_SALTS}) AS _salt")

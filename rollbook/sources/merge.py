@@ -1,13 +1,18 @@
-"""Merging a batch into the tables of a store at a cost that follows the batch, not the tables."""
+"""Merging a batch into the tables of a store at a cost that follows the batch, not the tables.
+
+A batch finds its rows in three steps. It opens only the folders that it touches, has the Parquet
+reader skip the pages outside its ranges of ids, and joins what is left with its keys.
+"""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators import union_all
+from rollbook.sources.key_ranges import covering_ranges, in_ranges
 from rollbook.sources.layout import Layout
 from rollbook.sources.scratch import estimated_bytes, materialize_measured
 from rollbook.sources.store import Store
@@ -17,6 +22,9 @@ MAX_BROADCAST_IDS = 2_000_000
 # Filtering a table by a batch's ids pays once it has this many bytes per row of the batch.
 _WORTH_NARROWING = 100
 
+# One task sorts and writes a batch of this size. A larger one is shuffled into ranges of keys.
+_ROWS_FOR_ONE_WRITER = 250_000
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -25,6 +33,7 @@ class Batch:
     rows: DataFrame
     count: int
     partitions: Mapping[Layout, list[str]]
+    _filters: dict[str, Column] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def scanned(cls, rows: DataFrame, *layouts: Layout) -> "Batch":
@@ -44,9 +53,18 @@ class Batch:
         All rows stay if the batch is too large to broadcast its keys, or if the table's files are
         not much larger than the batch. So use this only where the other rows do no harm.
         """
-        if self.count > MAX_BROADCAST_IDS or estimated_bytes(table) < _WORTH_NARROWING * self.count:
-            return table
-        return self.matching(table, *key)
+        return self.matching(table, *key) if self._is_small_beside(table) else table
+
+    def near(self, table: DataFrame, *key: str) -> DataFrame:
+        """Keep the rows whose ids lie in ranges around the batch's, by filters that reach the scan.
+
+        No row whose key occurs in the batch is lost. As in ``narrow``, all rows may stay.
+        """
+        if self._is_small_beside(table):
+            for column, kind in self.rows.select(*key).dtypes:
+                if kind == "bigint":
+                    table = table.where(self._filter_on(column))
+        return table
 
     def matching(self, table: DataFrame, *key: str) -> DataFrame:
         """Keep exactly the rows of a table whose key occurs in the batch."""
@@ -54,7 +72,7 @@ class Batch:
         # Straight from an aggregation, the keys would keep Spark from splitting a hot one.
         is_small = self.count <= MAX_BROADCAST_IDS
         keys = F.broadcast(keys) if is_small else keys.distinct().hint("rebalance")
-        return table.join(keys, list(key), "semi").select(*table.columns)
+        return self.near(table, *key).join(keys, list(key), "semi").select(*table.columns)
 
     def read_touched(self, store: Store, name: str, *key: str) -> DataFrame:
         """Read the batch's partitions of a table, or all of it if it is laid out in another way.
@@ -66,7 +84,8 @@ class Batch:
 
     def upsert_to(self, store: Store, name: str, rows: DataFrame, key: list[str]) -> None:
         """Upsert rows that fall in the batch's partitions under its only layout."""
-        ((layout, partitions),) = self.partitions.items()
+        (layout,) = self.partitions
+        rows, partitions = self._for_writing(rows, layout)
         store.upsert(name, rows, key, layout, partitions)
 
     def append_to(
@@ -77,7 +96,29 @@ class Batch:
         A missing table is created with ``layout``.
         """
         layout = store.layout(name) if name in store else layout
-        store.append(name, rows, layout, self.partitions.get(layout))
+        rows, partitions = self._for_writing(rows, layout)
+        store.append(name, rows, layout, partitions)
+
+    def _for_writing(
+        self, rows: DataFrame, layout: Layout | None
+    ) -> tuple[DataFrame, list[str] | None]:
+        """Keep sorted files from overlapping, as a key would then cost a page in each of them."""
+        if not (layout and layout.order):
+            return rows, self.partitions.get(layout)
+        if self.count <= _ROWS_FOR_ONE_WRITER:
+            return rows.coalesce(1), self.partitions.get(layout)
+        return rows, None
+
+    def _is_small_beside(self, table: DataFrame) -> bool:
+        fits = self.count <= MAX_BROADCAST_IDS
+        return fits and estimated_bytes(table) >= _WORTH_NARROWING * self.count
+
+    def _filter_on(self, column: str) -> Column:
+        """Work out a column's ranges from its values, which are no more than a broadcast holds."""
+        if column not in self._filters:
+            ids = self.rows.select(column).dropna().toArrow()[column].to_numpy()
+            self._filters[column] = in_ranges(column, covering_ranges(ids))
+        return self._filters[column]
 
     @classmethod
     def _from(cls, rows: DataFrame, layouts: Sequence[Layout], measured: dict[str, Any]) -> "Batch":
@@ -89,7 +130,7 @@ def unseen_rows(store: Store, names: Sequence[str], rows: DataFrame, key: str) -
     """Return one row per key that is in none of some partitioned tables, which need not exist.
 
     A copy falls in the same partition as its original, so only the rows' own partitions are
-    searched, and there only their range of keys. That stays exact however late a copy comes, with
+    searched, and there only their ranges of keys. That stays exact however late a copy comes, with
     no state to expire.
     """
     # Grouped by the key alone, the rows are already partitioned as the join below needs them.
@@ -97,10 +138,10 @@ def unseen_rows(store: Store, names: Sequence[str], rows: DataFrame, key: str) -
     if not names:
         return distinct
     touched = [store.layout(name).values() for name in names]
-    low, high, *partitions = rows.agg(F.min(key), F.max(key), *touched).first()
+    count, low, high, *partitions = rows.agg(F.count("*"), F.min(key), F.max(key), *touched).first()
     seen = union_all(store.read(name, parts).select(key) for name, parts in zip(names, partitions))
     in_range = F.col(key).between(F.lit(low), F.lit(high))
-    return distinct.join(seen.where(in_range), key, "anti")
+    return distinct.join(Batch(rows, count, {}).near(seen, key).where(in_range), key, "anti")
 
 
 def _measures(layouts: Sequence[Layout]) -> dict[str, Column]:

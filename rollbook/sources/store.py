@@ -21,7 +21,7 @@ from contextlib import contextmanager
 from copy import deepcopy
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,7 +74,7 @@ class Store(Mapping[str, DataFrame]):
     def layout(self, name: str) -> Layout | None:
         """Return how a table is partitioned, or None if it is not."""
         layout = self._table(name)["layout"]
-        return Layout(*layout) if layout else None
+        return Layout(*layout[:2], *map(tuple, layout[2:])) if layout else None
 
     def folders(self, name: str) -> dict[str, list[str]]:
         """Return the folders that hold a table now, by partition."""
@@ -150,7 +150,7 @@ class Store(Mapping[str, DataFrame]):
         """Add rows, matching columns by name. A missing table is created with ``layout``.
 
         A caller who knows ``partitions`` that hold all the rows can name them. If they are few
-        that saves a shuffle, and if there is only one, a sort as well.
+        that saves a shuffle.
         """
         if name not in self:
             self.create(name, rows.schema, layout)
@@ -158,14 +158,17 @@ class Store(Mapping[str, DataFrame]):
         folder = self._new_folder(name)
 
         def folder_for(partition: str) -> SharedPath:
-            return folder / f"{layout.label}={partition}" if layout else folder
+            return folder / f"{layout.label}={partition}"
 
-        partitions = partitions if layout else [_WHOLE_TABLE]
-        if partitions is not None and len(partitions) == 1:
+        if layout is None:
+            written = {_WHOLE_TABLE: str(folder)}
+            rows.write.parquet(str(folder))
+        elif partitions is not None and len(partitions) == 1:
             written = {partition: str(folder_for(partition)) for partition in partitions}
-            rows.write.parquet(*written.values())
+            layout.sort(rows).write.options(**layout.write_options).parquet(*written.values())
         else:
-            written = self._write_parts(layout.arrange(rows, partitions), layout.label, folder_for)
+            writer = layout.arrange(rows, partitions).write.options(**layout.write_options)
+            written = self._write_parts(writer, layout.label, folder_for)
         self._add(name, written)
 
     def upsert(
@@ -217,7 +220,7 @@ class Store(Mapping[str, DataFrame]):
             condition.alias("part"),
         )
         folders = {"true": self._new_folder(true_table), "false": self._new_folder(false_table)}
-        written = self._write_parts(parted, "part", folders.get)
+        written = self._write_parts(parted.write, "part", folders.get)
         for part, (table, columns) in {"true": if_true, "false": if_false}.items():
             paths = [written[part]] if part in written else []
             self.link(table, rows.select(*columns).schema, paths)
@@ -288,12 +291,12 @@ class Store(Mapping[str, DataFrame]):
         return self.root / f"{self._tree}/{name}.{self._writes[name]}".removesuffix(".1")
 
     def _write_parts(
-        self, rows: DataFrame, split_by: str, folder_for: Callable[[str], SharedPath]
+        self, writer: DataFrameWriter, split_by: str, folder_for: Callable[[str], SharedPath]
     ) -> dict[str, str]:
         """Write rows in one pass, and move each part to its new folder. Return those folders."""
         staging, written = TemporaryFolder(self.root / "_staging"), {}
         try:
-            rows.write.partitionBy(split_by).parquet(str(staging))
+            writer.partitionBy(split_by).parquet(str(staging))
             for entry in staging.names():
                 if entry.startswith(f"{split_by}="):
                     folder = folder_for(partition_of(entry))

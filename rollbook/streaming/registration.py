@@ -5,9 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.plans.registration import summaries
+from rollbook.plans.registration import keyed_state
 from rollbook.plans.registration.allocation import USUAL_TERMS, Terms
-from rollbook.plans.registration.ledger import arrange_for_small_batches, stage_batch
+from rollbook.plans.registration.ledger import stage_batch
 from rollbook.sources.store import Store
 from rollbook.sources.tables import Folder
 from rollbook.streaming.runner import Trigger, start_stream
@@ -20,13 +20,14 @@ def start_registration(
 
     Decisions and new enrollment and waitlist rows are committed after each micro-batch, and the
     next one starts from them. A late request takes its turn when it arrives and displaces nobody.
-    Seats are counted once, and again only if another job has changed the tables.
+
+    The first micro-batch sorts the tables by course and counts the seats. The others read only the
+    rows around their own courses and students, until another job changes the tables.
     """
-    arrange_for_small_batches(Store(requests.sparkSession, store_dir))
     on_arrival = replace(terms, order_by="received_at")
 
     def update(store: Store, batch: DataFrame, batch_no: int) -> None:
-        summaries.refresh(store)
+        keyed_state.prepare(store, terms)
         stage_batch(store, batch, f"stream-{batch_no}", on_arrival)
 
     return start_stream(requests, store_dir, "registration", update, trigger)

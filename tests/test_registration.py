@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook.plans.registration import ledger, summaries
+from rollbook.plans.registration import keyed_state, ledger
 from rollbook.plans.registration.allocation import MESSAGES, Terms, register_batch
 from rollbook.plans.registration.audit import registration_audit
 from rollbook.plans.registration.overflow import overflow_seat_offers
@@ -138,9 +138,9 @@ def test_tables_arranged_by_id_range_give_the_same_decisions(spark, tmp_path, su
         enrollment=[(n, number, number, None, DAY) for n, number in enumerate(ids)],
     )
     store = working_store(spark, frames(spark, **data), tmp_path, ledger.BASE_TABLES)
-    ledger.arrange_for_small_batches(store, from_bytes=0)
+    keyed_state.sort_by_course(store)
     if summarised:
-        summaries.refresh(store)
+        keyed_state.prepare(store)
     assert sorted(store.folders("enrollment")) == ["1", "2", "3", "4"]
 
     first = [request(1, ids[1], ids[0])]

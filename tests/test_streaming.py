@@ -3,9 +3,7 @@
 from contextlib import contextmanager
 from datetime import date, timedelta
 from functools import partial
-from uuid import uuid4
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -19,28 +17,11 @@ from rollbook.streaming import enrollments, intake, registration, runner, traffi
 from tests import datasets
 from tests.datasets import OPENING, frames, messy_university, request, rows_of, tidy_university
 from tests.desk import as_received, serve_in_turn
+from tests.feeds import Harness
 
 DAY = date(2026, 5, 1)
 
 
-class Harness:
-    """Delivers files to feeds, and runs a stream anew from its saved progress after each."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.folder, self.store_dir = spark, folder, str(folder / "store")
-
-    def feed(self, name):
-        (self.folder / name).mkdir(exist_ok=True)
-        return runner.read_feed(self.spark, self.folder / name, datasets.SPECS[name])
-
-    def deliver(self, start, **rows):
-        for name, delivery in rows.items():
-            file = self.folder / name / f"{uuid4().hex}.parquet"
-            pq.write_table(datasets.arrow_table(name, delivery), file)
-        start(self.store_dir, {"availableNow": True}).awaitTermination()
-        return Store(self.spark, self.store_dir)
-
-
 @pytest.fixture
 def harness(spark, tmp_path):
     return Harness(spark, tmp_path)
