@@ -1,7 +1,15 @@
-"""Finding the documents that contain a benchmark item, as it is or lightly edited."""
+"""Finding the documents that contain a benchmark item, as it is or lightly edited.
 
-from collections.abc import Iterator
-from functools import partial
+1. Executors fingerprint the items' windows, and write a table of their Hamming-block keys.
+2. One scan fingerprints the corpus. The keys that pass a Bloom filter are joined with that table,
+   and fingerprints within the radius make their document a candidate for the item.
+3. The candidates' texts meet their items' weighted shingles, which decide.
+
+The benchmark stays in tables, so it may have any size. Only the filter is broadcast.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -10,12 +18,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import window_hashes, with_columns
+from rollbook.llm.arrays import Batches, ramps, window_hashes, with_columns
+from rollbook.llm.bloom_filter import FILTER_BYTES, BloomFilter
 from rollbook.llm.corpus import (
     KEY,
     KEY_SCHEMA,
     key_columns,
     keyed_texts,
+    map_batches,
     map_blocks,
     read_table,
     share,
@@ -23,38 +33,51 @@ from rollbook.llm.corpus import (
     without,
     write_step,
 )
-from rollbook.llm.texts import term_hashes
-from rollbook.llm.window_index import Item, MatchRule, WindowIndex
-from rollbook.operators import union_all
+from rollbook.llm.texts import blocks, term_hashes
+from rollbook.llm.window_index import (
+    ROUNDING,
+    MatchRule,
+    Words,
+    block_keys,
+    item_stretches,
+    weighted_share,
+    window_size,
+)
 from rollbook.operators.skew import lookup
+from rollbook.sources.scratch import known_count, materialize_measured
 
-INDEX_WORDS = 1_000_000
+_WINDOW = ["wording", "span", "opening", "fingerprint", "key"]
 
 
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: MatchRule = MatchRule(),
-    index_words: int = INDEX_WORDS,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """Return the document key, item_id and similarity of each item that a document contains.
 
-    Case and punctuation play no part. Every window of every text is fingerprinted at each size
-    that the items' shortest matches have, and candidates are verified on their shingles. A shingle
-    that n different items share weighs 1/n, so the wording of a template counts for little. An item
-    with fewer words than a shingle, null and empty ones included, matches nothing. Repeated items
-    count once.
+    Case and punctuation play no part, and in scripts without spaces each character is a word. The
+    similarity is the share, by weight, of the item's distinct shingles that occur in the document.
+    A shingle that n differently worded items have weighs 1/n, so a template counts for little. An
+    item shorter than a shingle is one shingle, and so matches only whole. One without any word,
+    null and empty ones included, matches nothing. Repeated items count once.
 
-    The texts are never shuffled. The index is broadcast, so it takes only ``index_words`` words of
-    items and the one item that passes that mark. A larger benchmark needs several passes.
+    A match that lies in the document in one or two unbroken parts is always found. One with more
+    edits is found if one of its windows keeps its opening and stays within the radius.
+    ``filter_bytes`` bounds the broadcast and does not change the result.
     """
-    texts, found = keyed_texts(docs), []
-    schema = f"{KEY_SCHEMA}, item_id bigint, similarity double"
-    for items in _item_portions(_weighted_items(benchmark, rule.shingle_words), index_words):
-        index = share(docs.sparkSession, WindowIndex(items, rule))
-        found.append(write_step(map_blocks(texts, partial(_match_block, index), schema)))
-        index.unpersist()
-    return union_all(found)
+    hashed = map_blocks(
+        benchmark.select(F.col("item_id").cast("bigint"), whole_text()),
+        partial(_hash_items, rule.shingle_words),
+        "item_id bigint, words array<bigint>, shingles array<bigint>",
+    )
+    listed = write_step(hashed.where("size(words) > 0").withColumn("wording", F.xxhash64("words")))
+    items, texts = write_step(_weighted(listed, rule)), keyed_texts(docs)
+    candidates = write_step(_candidates(texts, items, rule, filter_bytes))
+    ids = listed.select("wording", "item_id").distinct()
+    matches = lookup(_verified(texts, items, candidates, rule), ids, "wording")
+    return write_step(matches.select(*KEY, "item_id", "similarity"))
 
 
 def contamination(
@@ -63,8 +86,8 @@ def contamination(
     """Return doc_id, contaminated, the sorted item_ids and the best similarity, or else 0.
 
     There is one row per input row, whatever its id. Null and empty texts are clean, and so is every
-    text if the benchmark is empty. An item without an id contaminates but is not listed. Other
-    columns are ignored.
+    text if the benchmark is empty. No documents give no rows. An item without an id contaminates
+    but is not listed. Other columns are ignored.
     """
     matches = benchmark_matches(docs, benchmark, rule).groupBy(*KEY)
     summary = matches.agg(F.collect_set("item_id").alias("ids"), F.max("similarity").alias("best"))
@@ -89,47 +112,123 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return contamination(docs, benchmark)
 
 
-def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Return item_id, words, shingles, and how many items have those that are ``shared``."""
-    hashed = map_blocks(
-        benchmark.select(F.col("item_id").cast("bigint"), whole_text()),
-        partial(_hash_items, shingle_words),
-        "item_id bigint, words array<bigint>, shingles array<bigint>",
+def _weighted(listed: DataFrame, rule: MatchRule) -> DataFrame:
+    """Return each wording once, with its words, shingles, their weights and their ``width``."""
+    items = listed.dropDuplicates(["wording"])
+    uses = listed.select("wording", F.explode("shingles").alias("shingle")).distinct()
+    weighted = lookup(uses, uses.groupBy("shingle").count(), "shingle").groupBy("wording")
+    own = weighted.agg(F.expr("sort_array(collect_list(struct(shingle, 1 / count AS weight))) own"))
+    return items.join(own, "wording").selectExpr(
+        "wording",
+        "words",
+        "own.shingle AS shingles",
+        "own.weight AS weights",
+        f"least(size(words), {rule.shingle_words}) AS width",
     )
-    usable = hashed.where("size(shingles) > 0").distinct()
-    items = write_step(usable.withColumn("wording", F.xxhash64("words")))
-    uses = items.select("wording", F.explode("shingles").alias("shingle")).distinct()
-    common = lookup(uses, uses.groupBy("shingle").count().where("count > 1"), "shingle")
-    shared = F.expr("map_from_entries(collect_list(struct(shingle, count))) AS shared")
-    return lookup(items, common.groupBy("wording").agg(shared), "wording", "left")
-
-
-def _item_portions(items: DataFrame, index_words: int) -> Iterator[list[Item]]:
-    portion, words = [], 0
-    for row in items.toLocalIterator():
-        if words >= index_words:
-            yield portion
-            portion, words = [], 0
-        weights = 1 / np.array([(row.shared or {}).get(shingle, 1) for shingle in row.shingles])
-        hashes = (np.array(values).view(np.uint64) for values in (row.words, row.shingles))
-        portion.append(Item(row.item_id, *hashes, weights))
-        words += len(row.words)
-    yield portion
+
+
+def _candidates(texts: DataFrame, items: DataFrame, rule: MatchRule, filter_bytes: int) -> DataFrame:
+    """Return the document key and wording of the pairs that have windows within the radius."""
+    schema = ", ".join(f"{name} bigint" for name in _WINDOW)
+    windows = map_batches(items, partial(_index_items, rule), schema)
+    # Spans grow by half or more from one to the next, so there are a few dozen at most.
+    index, measured = materialize_measured(windows, spans=F.collect_set("span"))
+    keys = index.select(F.explode(F.array("key", "opening")))
+    known = share(texts.sparkSession, BloomFilter(keys, known_count(index), filter_bytes))
+    scan = partial(_list_hits, rule, sorted(measured["spans"] or []), known)
+    hits = map_batches(texts, scan, f"{KEY_SCHEMA}, found bigint, key bigint")
+    near = lookup(hits, index, "key").where(f"bit_count(found ^ fingerprint) <= {rule.radius}")
+    return near.select(*KEY, "wording").distinct()
+
+
+def _verified(texts: DataFrame, items: DataFrame, pairs: DataFrame, rule: MatchRule) -> DataFrame:
+    """Keep the pairs that match. A text is sent once, and its items stream past it."""
+    suspects = lookup(texts, pairs.select(*KEY).distinct(), KEY, "semi").dropDuplicates(KEY)
+    sought = lookup(pairs, items.drop("words"), "wording").withColumn("text", F.lit(""))
+    rows = suspects.unionByName(sought, allowMissingColumns=True).repartition(*KEY)
+    in_order = rows.sortWithinPartitions(*KEY, F.asc_nulls_first("wording"))
+    measured = map_batches(in_order, _measure, f"{KEY_SCHEMA}, wording bigint, similarity double")
+    return measured.where(F.col("similarity") >= rule.min_similarity - ROUNDING)
+
+
+def _shingles(words: np.ndarray, width: int) -> np.ndarray:
+    return window_hashes(words, width).view(np.int64)
+
+
+def _sorted_shingles(words: np.ndarray, width: int) -> np.ndarray:
+    return np.sort(_shingles(words, width))
 
 
 def _hash_items(shingle_words: int, block: pa.RecordBatch) -> pa.RecordBatch:
     hashes, bounds = term_hashes(block["text"])
     words = [hashes[first:end] for first, end in pairwise(bounds)]
-    shingles = [np.unique(window_hashes(own, shingle_words)) for own in words]
-    words, shingles = ([own.view(np.int64) for own in column] for column in (words, shingles))
-    return with_columns(block.select(["item_id"]), words=words, shingles=shingles)
-
-
-def _match_block(index: Broadcast, block: pa.RecordBatch) -> pa.RecordBatch:
-    matches = index.value.matches(*term_hashes(block["text"]))
-    texts, item_ids, similarities = zip(*matches) if matches else ((), (), ())
     return with_columns(
-        block.select(KEY).take(pa.array(texts, pa.int64())),
-        item_id=pa.array(item_ids, pa.int64()),
-        similarity=pa.array(similarities, pa.float64()),
+        block.select(["item_id"]),
+        words=[own.view(np.int64) for own in words],
+        shingles=[_shingles(own, min(len(own), shingle_words)) for own in words],
     )
+
+
+def _index_items(rule: MatchRule, batches: Batches) -> Batches:
+    for batch in batches:
+        lists = (_arrays(batch[name]) for name in ("words", "shingles", "weights"))
+        windows = [
+            (np.full(len(openings), wording), np.full(len(openings), span), openings, fingerprints)
+            for wording, *item in zip(batch["wording"].to_pylist(), *lists)
+            for span, openings, fingerprints in _item_windows(rule, *item)
+        ]
+        if windows:
+            columns = list(map(np.concatenate, zip(*windows)))
+            keys = block_keys(*columns[2:], rule.radius).ravel()
+            rows = [*(np.repeat(column, rule.radius + 1) for column in columns), keys]
+            yield pa.record_batch([column.view(np.int64) for column in rows], _WINDOW)
+
+
+def _item_windows(
+    rule: MatchRule, hashes: np.ndarray, shingles: np.ndarray, weights: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    words, width = Words(hashes.view(np.uint64)), min(len(hashes), rule.shingle_words)
+    in_order = weights[np.searchsorted(shingles, _shingles(words.hashes, width))] / weights.sum()
+    for span, wanted in item_stretches(in_order, width, rule.min_similarity):
+        starts, openings = words.windows(span, wanted)
+        yield span, openings, words.fingerprints(starts, window_size(span))
+
+
+def _list_hits(rule: MatchRule, spans: Sequence[int], known: Broadcast, batches: Batches) -> Batches:
+    """Yield the keys, with their fingerprints, that the texts' windows may share with an item's."""
+    for block in blocks(batches):
+        hashes, bounds = term_hashes(block["text"])
+        words, sizes = Words(hashes), np.diff(bounds)
+        words_left = np.repeat(sizes, sizes) - ramps(sizes)
+        for span in spans:
+            starts, openings = words.windows(span, words_left >= span)
+            lined_up = known.value.passing(openings)
+            starts, openings = starts[lined_up], openings[lined_up]
+            fingerprints = words.fingerprints(starts, window_size(span))
+            keys = block_keys(openings, fingerprints, rule.radius).ravel()
+            if len(hits := known.value.passing(keys)):
+                windows = hits // (rule.radius + 1)
+                yield with_columns(
+                    block.select(KEY).take(np.searchsorted(bounds, starts[windows], "right") - 1),
+                    found=fingerprints[windows].view(np.int64),
+                    key=keys[hits].view(np.int64),
+                )
+
+
+def _measure(batches: Batches) -> Batches:
+    """Give each item's row its similarity to the last text before it."""
+    for block in blocks(batches):
+        hashes, bounds = term_hashes(block["text"])
+        similarities = np.zeros(block.num_rows)
+        items = zip(_arrays(block["shingles"]), _arrays(block["weights"]))
+        for at, (width, item) in enumerate(zip(block["width"].to_pylist(), items)):
+            if width is None:
+                present = cache(partial(_sorted_shingles, hashes[bounds[at] : bounds[at + 1]]))
+            else:
+                similarities[at] = weighted_share(*item, present(width))
+        yield with_columns(block.select([*KEY, "wording"]), similarity=similarities)
+
+
+def _arrays(lists: pa.ListArray) -> list[np.ndarray]:
+    values = lists.values.to_numpy()
+    return [values[first:end] for first, end in pairwise(lists.offsets.to_pylist())]

@@ -23,6 +23,15 @@ def byte_class(members: bytes) -> bytes:
 WORD_BYTES = byte_class(bytes(range(256)).translate(None, string.whitespace.encode()))
 _TERM_BYTES = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 
+# The code points of punctuation that takes three bytes: general, ideographic and full-width.
+_SIGNS = [
+    (0x2000, 0x206F), (0x3000, 0x303F), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40),
+    (0xFF5B, 0xFF65),
+]
+
+# The code points of scripts without spaces: Thai, Lao, Tibetan, Myanmar, Khmer, kana, ideographs.
+_UNSPACED = [(0x0E00, 0x109F), (0x1780, 0x17FF), (0x3040, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F)]
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -62,14 +71,23 @@ class Texts:
         return self.runs_of(WORD_BYTES)
 
     def terms(self) -> Ranges:
-        """Return the words without their punctuation, which also parts them."""
-        inside = self.where(_TERM_BYTES).copy()
-        # Latin-1 signs start with C2, general punctuation with E2 80, ideographic with E3 80.
-        latin = np.flatnonzero(self.bytes == 0xC2)
-        wider = np.flatnonzero(self.bytes | 1 == 0xE3)
-        wider = wider[self.bytes[wider + 1] == 0x80]
-        inside[np.concatenate([latin, latin + 1, wider, wider + 1, wider + 2])] = False
-        return runs(inside)
+        """Return the words without their punctuation, which also parts them.
+
+        Each character of a script without spaces, and each of four bytes, is a term of its own.
+        """
+        inside, leads = self.where(_TERM_BYTES).copy(), np.flatnonzero(self.bytes >= 0xE0)
+        first, second, third = (self.bytes[leads + at].astype(np.int32) for at in range(3))
+        codes, is_wide = (first & 0xF) << 12 | (second & 0x3F) << 6 | third & 0x3F, first >= 0xF0
+        is_alone = is_wide | _within(codes, _UNSPACED)
+        parting = leads[is_alone | _within(codes, _SIGNS)]
+        latin_signs = np.flatnonzero(self.bytes == 0xC2)
+        for places in (latin_signs, latin_signs + 1, parting, parting + 1, parting + 2):
+            inside[places] = False
+        inside[leads[is_wide] + 3] = False
+        starts, ends = runs(inside)
+        at = np.searchsorted(starts, leads[is_alone])
+        own_ends = (leads + 3 + is_wide)[is_alone]
+        return np.insert(starts, at, leads[is_alone]), np.insert(ends, at, own_ends)
 
     def owners(self, positions: np.ndarray) -> np.ndarray:
         """Return the number of the text in which each position lies."""
@@ -95,6 +113,10 @@ class Texts:
         return mix(content + remaining.astype(np.uint64) * GOLDEN)
 
 
+def _within(codes: np.ndarray, ranges: list[tuple[int, int]]) -> np.ndarray:
+    return np.searchsorted(np.add(ranges, [0, 1]).ravel(), codes, "right") % 2 == 1
+
+
 def term_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the hashes of all lower-cased terms, and the bounds of each text's share of them."""
     texts = Texts(pc.utf8_lower(column))

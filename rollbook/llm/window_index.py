@@ -1,163 +1,143 @@
-"""An index that finds benchmark items in running text by the SimHash of item-sized windows.
+"""SimHash fingerprints of item-sized windows of words, and the keys under which near ones meet.
 
-Fingerprints are looked up by multi-index hashing (Norouzi, Punjani and Fleet, 2012). Two that are
-at most r bits apart differ in at most ``r // 4`` bits in one of their four 16-bit blocks. Each
-block has a table that lists an item's fingerprint under all values that near, so four lookups find
-every fingerprint within the radius.
+Two fingerprints that are at most r bits apart agree in one of r + 1 blocks (Manku, Jain and Das
+Sarma, 2007), so each block gives a key. Windows are compared only where they line up: they have
+one size and open with the same words, which go into every key. That costs little, as a match keeps
+most of an item's shingles and so most openings. In return a key is rarely met by chance, however
+large the benchmark is.
+
+A stretch of words has its window at the lowest-hashing opening in its first quarter (Schleimer,
+Wilkerson and Aiken, 2003). Equal stretches thus have equal windows, and neighbours share theirs.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
-from typing import NamedTuple
 
 import numpy as np
 
-from rollbook.llm.arrays import portions, ramps, window_hashes
+from rollbook.llm.arrays import GOLDEN, covered, group_bounds, mix, window_hashes
 from rollbook.llm.bit_slices import bits_of, from_bits
 
-_BLOCKS = 4
-_BLOCK_VALUES = 1 << 16
+OPENING_WORDS = 3
+
+# Sums of weights that should be equal may differ by rounding.
+ROUNDING = 1e-9
+
+# In a longer window the common words of a language would outvote the rest, so word pairs vote.
+_MAX_WORD_VOTES = 64
 
-# The votes of a window for one bit are counted in a byte.
-_MAX_WINDOW = 255
-_WINDOWS_AT_ONCE = 1 << 13
-_CANDIDATES_AT_ONCE = 1 << 18
+_WORDS_AT_ONCE = 1 << 14
+_POSITION = np.uint64((1 << 32) - 1)
 
 
 @dataclass(frozen=True)
 class MatchRule:
-    """When a stretch of a document is a benchmark item.
+    """When a document contains a benchmark item.
 
-    It is a candidate if a fingerprint of its words is within ``radius`` bits of one of the item's.
-    It is a match if it holds shingles that make up ``min_similarity`` of the item's weight.
+    It is a candidate if one of its windows is within ``radius`` bits of one of the item's. It is a
+    match if it holds shingles that make up ``min_similarity`` of the item's weight.
     """
 
     radius: int = 7
     shingle_words: int = 5
     min_similarity: float = 0.8
 
-    def shortest_match(self, words: int) -> int:
-        """Return how few consecutive words of an item can match, if its shingles weigh alike."""
-        overlap = self.shingle_words - 1
-        return min(ceil(round(self.min_similarity * (words - overlap), 9)) + overlap, words)
+    def __post_init__(self) -> None:
+        if not (0 <= self.radius < 64 and self.shingle_words > 0 and 0 < self.min_similarity <= 1):
+            raise ValueError(f"No document could be judged by {self}")
 
 
-class Item(NamedTuple):
-    """A benchmark item: the hashes of its words, and its distinct shingles with their weights."""
+class Words:
+    """The word hashes of some texts, laid end to end, in which windows are chosen."""
 
-    item_id: int | None
-    words: np.ndarray
-    shingles: np.ndarray
-    weights: np.ndarray
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.hashes = hashes
+        self._ranks: dict[int, np.ndarray] = {}
 
+    def windows(self, span: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return start and opening key of the windows of the ``wanted`` stretches of so many words.
 
-def window_size(words: int) -> int:
-    """Round a length down to a ladder with steps of a quarter, so few sizes serve all."""
-    size = 1
-    while (larger := max(size + 1, size * 5 // 4)) <= min(words, _MAX_WINDOW):
-        size = larger
-    return size
+        ``wanted`` tells for each word whether a stretch starts there.
+        """
+        size = window_size(span)
+        ranks, compared = self._ranked(min(size, OPENING_WORDS)), 1
+        while compared <= span - size:
+            step = min(compared, span - size + 1 - compared)
+            ranks, compared = np.minimum(ranks[:-step], ranks[step:]), compared + step
+        chosen = ranks[: len(wanted)][wanted[: len(ranks)]]
+        chosen = chosen[np.diff(chosen, prepend=~chosen[:1]) != 0]
+        return (chosen & _POSITION).astype(np.int64), mix(chosen & ~_POSITION | np.uint64(span))
 
+    def fingerprints(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """Return the SimHash of the windows of one size at some ascending starts."""
+        found = np.empty(len(starts), np.uint64)
+        if len(starts):
+            for first, end in pairwise(group_bounds(starts // _WORDS_AT_ONCE)):
+                words = self.hashes[starts[first] : starts[end - 1] + size]
+                found[first:end] = _majorities(words, starts[first:end] - starts[first], size)
+        return found
 
-def running_votes(words: np.ndarray) -> np.ndarray:
-    """Add up the words' bits, each in a byte. What overflows cancels out in a difference."""
-    return bits_of(np.append(np.uint64(0), words)).view(np.uint64).cumsum(axis=0)
+    def _ranked(self, width: int) -> np.ndarray:
+        """Return the hash of each opening, with its position in the low bits."""
+        if width not in self._ranks:
+            openings = mix(window_hashes(self.hashes, width))
+            self._ranks[width] = openings & ~_POSITION | np.arange(len(openings), dtype=np.uint64)
+        return self._ranks[width]
 
 
-def window_fingerprints(votes: np.ndarray, size: int) -> np.ndarray:
-    """Return the SimHash of every ``size`` consecutive words, from their ``running_votes``."""
-    return from_bits((votes[size:] - votes[:-size]).view(np.uint8) > size // 2)
+def window_size(span: int) -> int:
+    """Return the words of a window that fits a stretch wherever in its first quarter it starts."""
+    return span - max(span // 4 - 1, 0)
 
 
-class HammingIndex:
-    """Finds all stored fingerprints within a radius of each query."""
+def block_keys(openings: np.ndarray, fingerprints: np.ndarray, radius: int) -> np.ndarray:
+    """Return a row of keys per window. Windows that line up within the radius share one."""
+    edges = [64 * block // (radius + 1) for block in range(radius + 2)]
+    masks = np.array([(1 << end) - (1 << first) for first, end in pairwise(edges)], np.uint64)
+    return mix(mix(fingerprints[:, None] & masks) + openings[:, None] + masks * GOLDEN)
 
-    def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self._fingerprints, self._radius = fingerprints, radius
-        flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
-        near = (_slots(fingerprints)[:, None] ^ flips).ravel()
-        sizes = np.bincount(near, minlength=_BLOCKS * _BLOCK_VALUES)
-        self._occupied, self._bounds = sizes > 0, np.append(0, sizes).cumsum(dtype=np.int32)
-        self._members = (np.argsort(near) // (_BLOCKS * len(flips))).astype(np.int32)
 
-    def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield pairs of query and stored number in portions. A pair may come more than once."""
-        slots = _slots(queries)
-        asking = np.flatnonzero(self._occupied.take(slots))
-        slots = slots.take(asking)
-        firsts = self._bounds.take(slots)
-        sizes = self._bounds[1:].take(slots) - firsts
-        for portion in portions(sizes, _CANDIDATES_AT_ONCE):
-            query = np.repeat(asking[portion] // _BLOCKS, sizes[portion])
-            entries = np.repeat(firsts[portion], sizes[portion]) + ramps(sizes[portion])
-            stored = self._members.take(entries)
-            distances = np.bitwise_count(queries.take(query) ^ self._fingerprints.take(stored))
-            if (near := distances <= self._radius).any():
-                yield query[near], stored[near]
+def item_stretches(weights: np.ndarray, width: int, share: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Yield the spans at which an item is indexed, each with the stretches that get a window.
 
-
-class WindowIndex:
-    """The items of a benchmark, each stored under a few overlapping windows of nearly its size.
-
-    No window is longer than the item's shortest match, and its first and last are always stored.
-    So a match that lacks the item's beginning or end still holds a stored window unchanged.
+    ``weights`` has the share of the item's weight that each of its shingles of ``width`` words has,
+    in text order. The first span is nearly the shortest part that weighs ``share``, and the second
+    the shortest that weighs half as much. So a match in one or two unbroken parts holds a whole
+    stretch. Stretches too light to be the heaviest of such a part, as in a template, are left out.
     """
-
-    def __init__(self, items: Sequence[Item], rule: MatchRule) -> None:
-        self._items, self._rule, self._by_size = items, rule, {}
-        windows = defaultdict(list)
-        for number, item in enumerate(items):
-            size = window_size(rule.shortest_match(len(item.words)))
-            prints = window_fingerprints(running_votes(item.words), size)
-            offsets = {*range(0, len(prints), max(size // 8, 1)), len(prints) - 1}
-            windows[size] += [(prints[offset], number, offset) for offset in offsets]
-        for size, stored in windows.items():
-            prints, numbers, offsets = map(np.array, zip(*stored))
-            self._by_size[size] = HammingIndex(prints, rule.radius), numbers, offsets
-
-    def matches(self, words: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int | None, float]]:
-        """Return text number, item id and best similarity for the texts between the bounds."""
-        best: dict[tuple[int, int], float] = defaultdict(float)
-        for text, number, start in self._candidates(words, bounds):
-            if best[text, number] < 1:
-                own = words[bounds[text] : bounds[text + 1]]
-                similarity = self._similarity(self._items[number], own, start - bounds[text])
-                best[text, number] = max(best[text, number], similarity)
-        return [
-            (text, self._items[number].item_id, similarity)
-            for (text, number), similarity in best.items()
-            if similarity >= self._rule.min_similarity
-        ]
-
-    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Yield text number, item number and the word at which the item would start."""
-        for first in range(0, len(words), _WINDOWS_AT_ONCE):
-            votes, found = running_votes(words[first:][: _WINDOWS_AT_ONCE + _MAX_WINDOW]), set()
-            for size, (index, numbers, offsets) in self._by_size.items():
-                prints = window_fingerprints(votes[: _WINDOWS_AT_ONCE + size], size)
-                for window, stored in index.search(prints):
-                    start = first + window
-                    text = np.searchsorted(bounds, start, "right") - 1
-                    rows = np.column_stack([text, numbers[stored], start - offsets[stored]])
-                    found.update(map(tuple, rows[start + size <= bounds[text + 1]].tolist()))
-            yield from found
-
-    def _similarity(self, item: Item, words: np.ndarray, start: int) -> float:
-        """Return the share of the item's weight that is there, allowing for inserted words."""
-        slack = len(item.words) // 8
-        stretch = words[max(start - slack, 0) : start + len(item.words) + slack]
-        present = set(window_hashes(stretch, self._rule.shingle_words).tolist())
-        if present.isdisjoint(shingles := item.shingles.tolist()):
-            return 0.0
-        found = [shingle in present for shingle in shingles]
-        return float(item.weights[found].sum() / item.weights.sum())
-
-
-def _slots(fingerprints: np.ndarray) -> np.ndarray:
-    """Return the row of each block of each fingerprint, with the four tables laid end to end."""
-    slots = fingerprints.view(np.uint16).astype(np.intp)
-    for block in range(1, _BLOCKS):
-        slots[block::_BLOCKS] += block * _BLOCK_VALUES
-    return slots
+    before = np.append(0, np.cumsum(weights))
+    for needed in (share - ROUNDING, share / 2 - ROUNDING):
+        ends = np.searchsorted(before, before[:-1] + needed)
+        is_least = np.diff(ends, append=len(before)) > 0
+        lengths = (ends - np.arange(len(ends)))[is_least]
+        span = max(_rounded_down(int(lengths.min()) + width - 1), width)
+        shingles = span - width + 1
+        least_heaviest = needed / ceil(lengths.max() / shingles)
+        yield span, before[shingles:] - before[:-shingles] >= least_heaviest
+
+
+def weighted_share(shingles: np.ndarray, weights: np.ndarray, present: np.ndarray) -> float:
+    """Return the share of the weight that lies on shingles among the sorted ``present`` ones."""
+    if not len(present):
+        return 0.0
+    found = present.take(np.searchsorted(present, shingles), mode="clip") == shingles
+    return float(weights[found].sum() / weights.sum())
+
+
+def _rounded_down(words: int) -> int:
+    """Keep the two highest bits of a length, so that few spans serve all items."""
+    dropped = max(words.bit_length() - 2, 0)
+    return words >> dropped << dropped
+
+
+def _majorities(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Take each window's votes as a difference of running sums, in which overflows cancel out."""
+    if size > _MAX_WORD_VOTES:
+        words, size = mix(window_hashes(words, 2)), size - 1
+    voting = np.flatnonzero(covered(starts, starts + size, len(words)))
+    counter, firsts = np.min_scalar_type(size), np.searchsorted(voting, starts)
+    bits = bits_of(np.append(np.uint64(0), words[voting])).astype(counter, copy=False)
+    votes = bits.view(np.uint64).cumsum(axis=0)
+    return from_bits((votes[firsts + size] - votes[firsts]).view(counter) > size // 2)

@@ -1,6 +1,11 @@
-"""Finding planted benchmark items, and the index against a comparison of all fingerprints."""
+"""Finding planted benchmark items, against a comparison of all texts with all items."""
+
+import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,7 +15,8 @@ from rollbook.llm.decontamination import (
     contamination,
     drop_contaminated,
 )
-from rollbook.llm.window_index import HammingIndex, MatchRule, running_votes, window_fingerprints
+from rollbook.llm.texts import Texts
+from rollbook.llm.window_index import MatchRule, Words, block_keys
 from tests.llm.samples import documents, odd_rows, prose, table, with_clashing_columns
 
 
@@ -24,15 +30,18 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     stored = draw.integers(0, 2**64, 50, np.uint64)
     noise = np.packbits(draw.random((4000, 64)) < 0.08 * draw.random((4000, 1)) * 3).view(np.uint64)
     queries = draw.choice(stored, 4000) ^ noise
-    found = {pair for part in HammingIndex(stored, radius).search(queries) for pair in zip(*part)}
-    assert found == set(zip(*np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)))
+    ours, theirs = (block_keys(np.ones_like(own), own, radius) for own in (queries, stored))
+    meet = (ours[:, None] == theirs).any(axis=2)
+    assert meet[np.bitwise_count(queries[:, None] ^ stored) <= radius].all() and meet.mean() < 0.15
 
 
-@pytest.mark.parametrize("size", [1, 6, 255])
-def test_sliding_fingerprints_equal_a_vote_per_window(size):
+@pytest.mark.parametrize("size", [1, 6, 255, 256, 700])
+def test_sliding_fingerprints_equal_a_vote_per_window(size, monkeypatch):
+    monkeypatch.setattr("rollbook.llm.window_index._MAX_WORD_VOTES", size)
     words = np.random.default_rng(1).integers(0, 2**64, 900, np.uint64)
-    found = window_fingerprints(running_votes(words), size)
-    for start in (0, 1, 600, 900 - size):
+    starts = [0, 1, 150, 900 - size]
+    found = dict(zip(starts, Words(words).fingerprints(np.array(starts), size)))
+    for start in starts:
         votes = [int((words[start : start + size] >> bit & 1).sum()) for bit in range(64)]
         assert found[start] == sum(1 << bit for bit in range(64) if 2 * votes[bit] > size)
 
@@ -72,15 +81,81 @@ def test_an_item_cut_at_either_end_is_found_as_long_as_enough_of_it_is_left(spar
     assert set(benchmark_matches(docs, listed).select("doc_key", "item_id").collect()) == expected
 
 
-def test_a_shared_template_weighs_little_in_one_pass_or_several(spark):
+def test_a_shared_template_weighs_little_however_small_the_filter(spark):
     template = prose(1, 50)
     items = benchmark(spark, [(at, f"{template} {prose(at, 6)}") for at in range(10, 15)])
     docs = documents(spark, [(1, f"{template} {prose(99, 6)}"), (2, f"{template} {prose(12, 6)}")])
-    for index_words in (150, 10_000):
-        found = benchmark_matches(docs, items, MatchRule(radius=15), index_words).collect()
+    for filter_bytes in (1, 10_000):
+        found = benchmark_matches(docs, items, MatchRule(), filter_bytes).collect()
         assert [(row.doc_key, row.item_id) for row in found] == [(2, 12)]
 
 
+def test_scripts_without_spaces_are_cut_into_characters():
+    texts = Texts(pa.array(["ab漢字c，d？é ไทย😀x", "한국어 の"]))
+    terms = [texts.raw[start:end].decode() for start, end in zip(*texts.terms())]
+    assert terms == "ab 漢 字 c d é ไ ท ย 😀 x 한국어 の".split()
+
+
+def test_short_unspaced_and_long_items_are_found(spark):
+    items = {1: "Who wrote Finnegans Wake?", 2: "下列哪一项是光合作用的产物？", 3: prose(3, 1000)}
+    rows = [(at, item) for at, item in items.items()]
+    rows += [(10 + at, f"{prose(at, 20)} 问{item}答") for at, item in items.items()]
+    rows += [(20, "Who wrote Finnegans"), (21, "下列哪一项是呼吸作用的产物？")]
+    found = benchmark_matches(documents(spark, rows), benchmark(spark, items.items()))
+    expected = [(first + at, at, 1.0) for first in (0, 10) for at in items]
+    assert sorted(found.drop("text_hash").collect()) == expected
+
+
+def exhaustive_matches(rows, items):
+    """Return the weighted similarity of every text and item that reach 0.8."""
+
+    def shingles(text):
+        words = re.findall(r"\w+", text.lower())
+        return set(zip(*(words[at:] for at in range(5))))
+
+    sought = {item_id: shingles(text) for item_id, text in items}
+    uses = Counter(shingle for own in sought.values() for shingle in own)
+    totals = {item_id: sum(1 / uses[one] for one in own) for item_id, own in sought.items()}
+    similarities = {
+        (doc_id, item_id): sum(1 / uses[one] for one in own & present) / totals[item_id]
+        for doc_id, present in ((doc_id, shingles(text)) for doc_id, text in rows)
+        for item_id, own in sought.items()
+    }
+    return {pair: value for pair, value in similarities.items() if value >= 0.8 - 1e-9}
+
+
+def test_nearly_all_matches_of_an_exhaustive_comparison_are_found(spark):
+    draw, template = random.Random(1), prose(0, 60).split()
+
+    def scattered(words):
+        edited = draw.sample(range(len(words)), max((len(words) - 4) // 25, 1))
+        return words, ["other" if at in edited else word for at, word in enumerate(words)]
+
+    def parted(words):
+        cut = draw.randrange(len(words))
+        return words, words[:cut] + ["so"] * draw.randrange(40) + words[cut + len(words) // 12 :]
+
+    kinds = [
+        scattered,
+        parted,
+        lambda words: (template + words[:25], words[:25]),
+        lambda words: (words[:40] + template + words[40:], words),
+    ]
+    items, rows = [], []
+    for at in range(400):
+        item, planted = kinds[at % 4](prose(at + 1, draw.choice([30, 60, 90, 150, 400])).split())
+        items.append((at, " ".join(item)))
+        rows.append((at, f"{prose(1000 + at, 30)} {' '.join(planted)} {prose(2000 + at, 9)}"))
+    expected = exhaustive_matches(rows, items)
+    matches = benchmark_matches(documents(spark, rows), benchmark(spark, items)).collect()
+    found = {(row.doc_key, row.item_id): row.similarity for row in matches}
+    assert found == pytest.approx({pair: expected[pair] for pair in found})
+    planted, caught = (Counter(doc_id % 4 for doc_id, _ in own) for own in (expected, found))
+    print("RECALL", planted, caught)
+    assert min(planted.values()) > 50 and caught[0] >= 0.9 * planted[0]
+    assert [caught[kind] for kind in (1, 2, 3)] == [planted[kind] for kind in (1, 2, 3)]
+
+
 def test_the_sample_has_exactly_its_verbatim_items_found(spark, data_dir):
     folder = data_dir / "sf0.001"
     files = folder / "documents.parquet", folder / "benchmark.parquet"
@@ -104,9 +179,9 @@ def test_odd_rows(spark):
     result = contamination(docs, items).orderBy("doc_id").collect()
     assert len(result) == len(odd_rows())
     found = [(row.doc_id, row.item_ids) for row in result if row.contaminated]
-    assert found == [(None, []), (4, [4]), (4, [4])]
+    assert found == [(None, []), (-9, [3]), (4, [4]), (4, [4])]
     kept = drop_contaminated(docs, items)
-    assert kept.columns == docs.columns and kept.count() == len(odd_rows()) - 3
+    assert kept.columns == docs.columns and kept.count() == len(odd_rows()) - 4
 
 
 def test_empty_tables(spark):
