@@ -9,11 +9,17 @@ from typing import NamedTuple
 # The kinds that are reported wherever they occur.
 BASE_KINDS = ("assign", "access", "hex")
 
-# The pattern of each kind. Its last group, or else the whole match, is the value.
+_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *"""
+
+# All of an assigned value, whatever signs it has: up to the closing quote, or else to white space.
+_WHOLE_VALUE = r""""((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["']?([^\s"']*[^\s"',:;.)])"""
+
+# The pattern of each kind. The group that matched, or else the whole match, is the value.
 _PATTERNS = {
-    "assign": r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+    "assign": rf"""{_ASSIGNMENT}["']?([\w+/.=-]+)""",
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
+    "whole_value": f"{_ASSIGNMENT}(?:{_WHOLE_VALUE})",
     "prefixed": r"\b(?:gh[oprsu]_|glpat-|xox[abprs]-|[rs]k_live_|sk-|npm_|hf_|AIza)[\w-]{20,}",
     "web_token": r"\beyJ[\w-]{8,1000}\.[\w-]{8,}\.[\w-]{8,}",
     "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s+((?:[A-Za-z0-9+/=]{16,}\s*)+)",
@@ -30,6 +36,11 @@ _MIN_VALUE_LENGTH = 6
 
 # What authors write where the reader's own credential is to go.
 _PLACEHOLDER = re.compile(r"example|sample|dummy|placeholder|changeme|your|xxxx|0000|1234", re.I)
+
+# The words by which the text before a string of hex digits shows it to be a credential.
+_CREDENTIAL_WORD = re.compile(r"auth(?!or\b)|bearer|cred|key|pass|pwd|secret|session|token", re.I)
+_CONTEXT_LENGTH = 40
+
 _MIN_LIVE_BITS = 32
 _SYLLABLE = re.compile(r"[A-Z]*[a-z]+|[A-Z]+|[0-9]+")
 _MAX_SCRAMBLED_SYLLABLE = 3.3
@@ -66,12 +77,19 @@ def looks_live(value: str) -> bool:
     return bits >= _MIN_LIVE_BITS and 6 * stock < len(value)
 
 
+def is_plausible(text: str, candidate: Candidate) -> bool:
+    """Tell a credential from a checksum or a long number, which hex digits alone do not."""
+    before = max(candidate.start - _CONTEXT_LENGTH, 0)
+    return candidate.kind != "hex" or bool(_CREDENTIAL_WORD.search(text, before, candidate.start))
+
+
 def _matches(text: str) -> Iterator[Candidate]:
     for kind, pattern in _COMPILED.items():
         for match in pattern.finditer(text):
-            value = match[pattern.groups]
+            group = match.lastindex or 0
+            value = match[group]
             if len(value) >= _MIN_VALUE_LENGTH and (kind != "random" or _is_scrambled(value)):
-                yield Candidate(kind, *match.span(pattern.groups), value)
+                yield Candidate(kind, *match.span(group), value)
 
 
 def _is_scrambled(value: str) -> bool:

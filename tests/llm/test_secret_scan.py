@@ -1,13 +1,21 @@
 """Finding, judging and masking secrets. Every credential here is made up for the test."""
 
+import random
 import re
+from collections import defaultdict
 from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
 
 from rollbook.llm.secret_patterns import candidates
-from rollbook.llm.secret_scan import Ownership, redact_secrets, secret_report, secrets_by_document
+from rollbook.llm.secret_scan import (
+    Ownership,
+    find_secrets,
+    redact_secrets,
+    secret_report,
+    secrets_by_document,
+)
 from tests.llm.samples import documents, odd_rows, with_clashing_columns
 
 HEX = "9f86d081884c7d659a2feaa0c55ad015"
@@ -21,6 +29,7 @@ PREFIXED = "ghp_" + "r8Kd2LmQ9vXt4BnW7yZc"
         (f'é😀 Token = "{HEX}"', [("assign", 12, 44), ("hex", 12, 44)]),
         ("API_KEY':abc+/= apikey=short", [("assign", 9, 15)]),
         ("token: token: abcdefgh", []),
+        ("passwd='abcdef! g' x", [("assign", 8, 14), ("whole_value", 8, 17)]),
         ("ſecret=abcdefgh", []),
         (f"x{ACCESS}9 {ACCESS[:-1]}", [("access", 1, 22)]),
         (f"{HEX[:23]} {HEX[:24]}G", [("hex", 24, 48)]),
@@ -58,6 +67,39 @@ def test_ownership_tells_examples_from_live_credentials(spark):
     assert texts[5:] == ["key [REDACTED]"] * 7 + ["password=[REDACTED]", "[REDACTED]"]
 
 
+def test_ownership_counts_equal_those_of_plain_sets(spark, either_size):
+    draw, holders, rows = random.Random(1), defaultdict(set), []
+    values = [sha256(bytes([at])).hexdigest() for at in range(60)]
+    for doc_id in range(300):
+        held = [values[min(int(draw.paretovariate(0.6)), 59)] for _ in range(draw.randrange(3))]
+        repository, owner = draw.choice(["a", "b", None]), draw.choice([*"pqrs", None])
+        rows.append((doc_id, " ".join(f"key {value}" for value in held), repository, owner))
+        for value in held:
+            holders[sha256(value.encode()).hexdigest()].add((owner, repository))
+
+    def judged(held):
+        owners = len({owner for owner, _ in held})
+        is_example = len(held) >= 5 and owners >= 3
+        return len(held), owners, "example" if is_example else "unsure" if owners > 1 else "live"
+
+    found = find_secrets(documents(spark, rows), Ownership(repository="lang"))
+    counted = set(found.select("digest", "repositories", "owners", "verdict").collect())
+    assert counted == {(digest, *judged(held)) for digest, held in holders.items()}
+    assert {row.verdict for row in counted} == {"example", "live", "unsure"}
+
+
+def test_a_password_is_masked_whole_and_a_mere_number_not_at_all(spark):
+    masked = {
+        'password = "k9Qz7Lm2!Xv4T#pp81" or': 'password = "[REDACTED]" or',
+        r'{"secret": "a! \"b\" c", "n": 1}': '{"secret": "[REDACTED]", "n": 1}',
+        "use passwd=ab$c%de9, then": "use passwd=[REDACTED], then",
+        f"Authorization: Bearer {HEX}": "Authorization: Bearer [REDACTED]",
+    }
+    harmless = [f"commit {HEX[::-1]}", "pi is 3.14159265358979323846264338327950288"]
+    result = sorted(redact_secrets(documents(spark, enumerate([*masked, *harmless]))).collect())
+    assert [row.text for row in result] == [*masked.values(), *harmless]
+
+
 def test_the_sample_report_equals_plain_searches(spark, sample):
     assign = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     patterns = [
