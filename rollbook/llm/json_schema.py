@@ -1,88 +1,289 @@
 """Checking JSON values against JSON Schemas with column expressions alone.
 
-The keywords checked are type, enum, minimum, maximum, minLength, maxLength, minItems, maxItems,
-items, properties, required and additionalProperties. Others are ignored, as the standard asks.
+A check of one value against one schema leads to further checks: of the value's members, and of the
+value itself against the schemas that are combined or referred to. These are unfolded level by
+level within the row, and their results are folded back up. So the expression has a fixed size, and
+follows recursive schemas to any depth.
+
+A keyword that is neither checked nor a mere annotation is reported as unchecked.
 """
 
-from pyspark.sql import Column
+import json
+from collections.abc import Callable, Sequence
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.canonical_json import JSON_STRING
+
+CHECKED = """type enum const minimum maximum exclusiveMinimum exclusiveMaximum minLength maxLength
+    pattern minItems maxItems uniqueItems items prefixItems minProperties maxProperties properties
+    required additionalProperties allOf anyOf oneOf not $ref""".split()
+
+# The keywords of the standard that put no demand on a value.
+ANNOTATIONS = """$comment $defs $id $schema contentEncoding contentMediaType default definitions
+    deprecated description examples format readOnly title writeOnly""".split()
+
 # The type of a JSON text, by its first character. Anything else is a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
+_OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
 
-def nesting(json: Column) -> Column:
-    """Return how deeply the objects of a JSON text nest, which bounds how deep a schema looks."""
-    without_strings = F.regexp_replace(json, r'"(?:[^"\\]++|\\.)*+"', "")
-    braces = F.regexp_extract_all(without_strings, F.lit("[{}]"), 0)
-
-    def step(state: Column, brace: Column) -> Column:
-        level = state[0] + F.when(brace == "{", 1).otherwise(-1)
-        return F.array(level, F.greatest(level, state[1]))
+# Spark reads no JSON that nests deeper.
+_MAX_NESTING = 1000
 
-    return F.aggregate(braces, F.array(F.lit(0), F.lit(0)), step)[1]
+# ``parent`` is a check's place in the level above, and ``role`` the combinator that it serves there.
+_FAILURE = "parent: int, role: string, problems: array<string>"
+_OUTCOME = f"{_FAILURE}, unchecked: array<string>, path: string, anyOf: int, oneOf: int, `not`: int"
+_REQUIRED_ROLE = "allOf"
 
 
-def violations(value: Column, schema: Column, path: Column, depth: int) -> Column:
+def violations(value: Column, schema: Column, bad_patterns: Sequence[str] = ()) -> Column:
     """Return ``<path>: <keyword>`` for each rule of a schema that a value breaks.
 
-    Both are variants. Members of objects and arrays are followed ``depth`` levels down.
+    Both are variants. Then follows ``<path>: unchecked <keyword>`` for each keyword that applies
+    but is not ``CHECKED``, each ``$ref`` that leads out of the schema or in a circle, and each
+    pattern among the ``bad_patterns``.
     """
-    members = F.try_variant_get(value, "$", "map<string, variant>")
-    elements = F.try_variant_get(value, "$", "array<variant>")
-    kind = _type_of(value)
-    number = F.when(kind == "number", F.try_variant_get(value, "$", "double"))
-    length = F.when(kind == "string", F.length(F.try_variant_get(value, "$", "string")))
-
-    def rule(keyword: str, spark_type: str = "double") -> Column:
-        return F.try_variant_get(schema, f"$.{keyword}", spark_type)
-
-    types = F.coalesce(rule("type", "array<string>"), F.array(rule("type", "string")))
-    own_types = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
-    allowed = F.transform(rule("enum", "array<variant>"), lambda option: F.to_json(option))
-    broken = {
-        "not allowed": ~F.try_variant_get(schema, "$", "boolean"),
-        "type": ~F.arrays_overlap(types, own_types),
-        "enum": ~F.array_contains(allowed, F.to_json(value)),
-        "minimum": rule("minimum") > number,
-        "maximum": rule("maximum") < number,
-        "minLength": rule("minLength") > length,
-        "maxLength": rule("maxLength") < length,
-        "minItems": rule("minItems") > F.array_size(elements),
-        "maxItems": rule("maxItems") < F.array_size(elements),
+
+    def unfold(state: Column, _: Column) -> Column:
+        checks = state["checks"]
+        level = F.transform(checks, lambda check: _outcome(check, schema, bad_patterns))
+        further = F.transform(checks, lambda check, at: _further_checks(check, at, schema))
+        deeper = _state(F.concat(F.array(level), state["levels"]), F.flatten(further))
+        return F.when(F.array_size(checks) > 0, deeper).otherwise(state)
+
+    def fold(state: Column) -> Column:
+        failed = F.aggregate(state["levels"], _none(f"struct<{_FAILURE}>"), _failures)
+        unreached = F.transform(state["checks"], lambda check: _at(check, "unchecked $ref"))
+        unchecked = F.flatten(F.flatten(state["levels"])["unchecked"])
+        return F.array_distinct(F.concat(F.flatten(failed["problems"]), unchecked, unreached))
+
+    whole = _prepared(_check(value, schema, F.lit("$")), F.lit(0))
+    start = _state(_none(f"array<struct<{_OUTCOME}>>"), F.array(whole))
+    return F.aggregate(F.sequence(F.lit(1), _most_levels(value, schema)), start, unfold, fold)
+
+
+def invalid_patterns(schemas: DataFrame, schema: Column) -> list[str]:
+    """Return the patterns in some schemas that are no regular expressions, and would fail a task."""
+    quoted = F.regexp_extract_all(F.to_json(schema), F.lit(f'"pattern":({JSON_STRING})'))
+    compile_pattern, invalid = schemas.sparkSession._jvm.java.util.regex.Pattern.compile, []
+    for (text,) in schemas.select(F.explode(quoted)).distinct().coalesce(1).toLocalIterator():
+        try:
+            compile_pattern(json.loads(text))
+        except (IllegalArgumentException, Py4JJavaError):
+            invalid.append(json.loads(text))
+    return invalid
+
+
+def _most_levels(value: Column, schema: Column) -> Column:
+    """Bound the levels: a path meets each part of a schema once, or once per level of the value."""
+    text = F.to_json(schema)
+    nesting = F.least(F.regexp_count(F.to_json(value), F.lit(r"[\[{]")), F.lit(_MAX_NESTING))
+    visits = F.when(text.contains('"$ref"'), nesting + 2).otherwise(1)
+    return visits * (F.regexp_count(text, F.lit(r"\{")) + 1)
+
+
+def _check(
+    value: Column, schema: Column, path: Column, role: str = _REQUIRED_ROLE, refs: Column | None = None
+) -> Column:
+    """Name a check. ``refs`` are the references that were followed since the value was reached."""
+    refs = _none("string") if refs is None else refs
+    return _named(value=value, schema=schema, path=path, role=F.lit(role), refs=refs)
+
+
+def _prepared(check: Column, parent: Column) -> Column:
+    """Take a check's value and schema apart once, for all the keywords that look at them."""
+    return _named(
+        **{name: check[name] for name in ("value", "schema", "path", "role", "refs")},
+        parent=parent,
+        text=F.to_json(check["value"]),
+        members=_as(check["value"], _OBJECT),
+        elements=_as(check["value"], _ARRAY),
+        rules=_as(check["schema"], _OBJECT),
+    )
+
+
+def _outcome(check: Column, root: Column, bad_patterns: Sequence[str]) -> Column:
+    """Apply the keywords that need no further check."""
+    keywords = F.coalesce(F.map_keys(check["rules"]), _none("string"))
+    is_bad_pattern = _rule(check, "pattern", "string").isin(*bad_patterns)
+    unusable = {
+        "pattern": is_bad_pattern,
+        "$ref": F.isnull(_referred(check, root)),
+        "items": F.isnotnull(_rule(check, "items", _ARRAY)),
     }
-    own = [F.when(test, F.concat(path, F.lit(f": {keyword}"))) for keyword, test in broken.items()]
-    lacking = F.array_except(rule("required", "array<string>"), F.map_keys(members))
-    found = [
-        F.array_compact(F.array(*own)),
-        F.transform(lacking, lambda name: F.concat(path, F.lit("."), name, F.lit(": required"))),
-    ]
-    if depth:
-        properties = rule("properties", "map<string, variant>")
-
-        def member(entry: Column) -> Column:
-            declared = F.try_element_at(properties, entry["key"])
-            inner = F.coalesce(declared, rule("additionalProperties", "variant"))
-            return _child(entry["value"], inner, F.concat(path, F.lit("."), entry["key"]))
-
-        def element(item: Column, index: Column) -> Column:
-            return _child(item, rule("items", "variant"), F.format_string("%s[%d]", path, index))
-
-        def check(child: Column) -> Column:
-            inner = violations(child["value"], child["schema"], child["path"], depth - 1)
-            return F.when(child["schema"].isNotNull(), inner)
-
-        children = F.coalesce(
-            F.transform(F.map_entries(members), member), F.transform(elements, element)
+
+    def is_unchecked(keyword: Column) -> Column:
+        return ~keyword.isin(*CHECKED, *ANNOTATIONS) | _choose(keyword, unusable)
+
+    broken = F.filter(keywords, lambda keyword: _choose(keyword, _breaches(check, is_bad_pattern)))
+    lacking = F.array_except(_rule(check, "required", "array<string>"), F.map_keys(check["members"]))
+    is_false = F.isnull(check["rules"]) & (F.to_json(check["schema"]) == "false")
+    problems = _joined(
+        F.when(is_false, F.array(_at(check, "not allowed"))),
+        F.transform(broken, lambda keyword: _at(check, keyword)),
+        F.transform(lacking, lambda name: F.format_string("%s.%s: required", check["path"], name)),
+    )
+    unchecked = F.filter(keywords, is_unchecked)
+    return _named(
+        parent=check["parent"],
+        role=check["role"],
+        problems=problems,
+        unchecked=F.transform(unchecked, lambda own: _at(check, F.concat(F.lit("unchecked "), own))),
+        path=check["path"],
+        **{role: F.array_size(_options(check, role)) for role in ("anyOf", "oneOf", "not")},
+    )
+
+
+def _breaches(check: Column, is_bad_pattern: Column) -> dict[str, Column]:
+    """Tell for each keyword whether the value breaks it; null if it is for another type."""
+    value, text = check["value"], check["text"]
+    kind = _choose(F.left(text, F.lit(1)), _TYPES).otherwise("number")
+    number = F.when(kind == "number", _as(value, "double"))
+    string = F.when(kind == "string", _as(value, "string"))
+    types = F.coalesce(_rule(check, "type", "array<string>"), F.array(_rule(check, "type", "string")))
+    items = _printed(check["elements"])
+    breaches = {
+        "type": ~F.exists(
+            types, lambda own: (own == kind) | (own == "integer") & (number % 1).eqNullSafe(0)
+        ),
+        "enum": ~F.array_contains(_printed(_rule(check, "enum", _ARRAY)), text),
+        "const": F.to_json(_rule(check, "const")) != text,
+        "minimum": number < _rule(check, "minimum", "double"),
+        "maximum": number > _rule(check, "maximum", "double"),
+        "exclusiveMinimum": number <= _exclusive_bound(check, "minimum"),
+        "exclusiveMaximum": number >= _exclusive_bound(check, "maximum"),
+        "pattern": F.when(~is_bad_pattern, ~F.regexp_like(string, _rule(check, "pattern", "string"))),
+        "uniqueItems": _rule(check, "uniqueItems", "boolean") & (F.array_distinct(items) != items),
+    }
+    sizes = {
+        "Length": F.length(string),
+        "Items": F.array_size(check["elements"]),
+        "Properties": F.array_size(F.map_keys(check["members"])),
+    }
+    for name, size in sizes.items():
+        breaches[f"min{name}"] = size < _rule(check, f"min{name}", "double")
+        breaches[f"max{name}"] = size > _rule(check, f"max{name}", "double")
+    return breaches
+
+
+def _exclusive_bound(check: Column, side: str) -> Column:
+    """Older schemas give ``true`` here, and the bound itself as the minimum or maximum."""
+    given = F.to_json(_rule(check, f"exclusive{side.title()}"))
+    return F.when(given == "true", _rule(check, side, "double")).otherwise(given.try_cast("double"))
+
+
+def _further_checks(check: Column, at: Column, root: Column) -> Column:
+    path = check["path"]
+
+    def of_member(entry: Column) -> Column:
+        declared = F.try_element_at(_rule(check, "properties", _OBJECT), entry["key"])
+        is_plain = F.isnull(_rule(check, "patternProperties"))
+        schema = F.coalesce(declared, F.when(is_plain, _rule(check, "additionalProperties")))
+        return _check(entry["value"], schema, F.concat(path, F.lit("."), entry["key"]))
+
+    def of_element(item: Column, index: Column) -> Column:
+        schema = F.coalesce(F.get(_rule(check, "prefixItems", _ARRAY), index), _rule(check, "items"))
+        return _check(item, schema, F.concat(path, F.lit("["), index.cast("string"), F.lit("]")))
+
+    def combined(role: str) -> Column:
+        return F.transform(
+            _options(check, role), lambda own: _check(check["value"], own, path, role, check["refs"])
         )
-        found.append(F.flatten(F.array_compact(F.transform(children, check))))
-    return F.flatten(F.array_compact(F.array(*found)))
+
+    refs = F.array_append(check["refs"], _rule(check, "$ref", "string"))
+    found = _joined(
+        F.array(_check(check["value"], _referred(check, root), path, refs=refs)),
+        *map(combined, (_REQUIRED_ROLE, "anyOf", "oneOf", "not")),
+        F.transform(F.map_entries(check["members"]), of_member),
+        F.transform(check["elements"], of_element),
+    )
+    with_schema = F.filter(found, lambda own: own["schema"].isNotNull())
+    return F.transform(with_schema, lambda own: _prepared(own, at))
+
+
+def _failures(below: Column, level: Column) -> Column:
+    """Return the failed checks of a level, given those of the level below."""
+
+    def judged(outcome: Column, at: Column) -> Column:
+        def failed(role: str) -> Column:
+            return F.filter(below, lambda own: (own["parent"] == at) & (own["role"] == role))
+
+        def breach(role: str, is_wrong: Callable[[Column], Column]) -> Column:
+            passed = outcome[role] - F.array_size(failed(role))
+            return F.when(is_wrong(passed), F.array(_at(outcome, role)))
+
+        problems = _joined(
+            outcome["problems"],
+            breach("anyOf", lambda passed: passed == 0),
+            breach("oneOf", lambda passed: passed != 1),
+            breach("not", lambda passed: passed == 1),
+            F.flatten(failed(_REQUIRED_ROLE)["problems"]),
+        )
+        return _named(parent=outcome["parent"], role=outcome["role"], problems=problems)
+
+    return F.filter(F.transform(level, judged), lambda own: F.array_size(own["problems"]) > 0)
+
+
+def _referred(check: Column, root: Column) -> Column:
+    """Return the part of the schema that ``$ref`` points to, unless it was followed already."""
+
+    def descend(part: Column, step: Column) -> Column:
+        name = F.replace(F.replace(step, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        element = F.get(_as(part, _ARRAY), step.try_cast("int"))
+        return F.coalesce(F.try_element_at(_as(part, _OBJECT), name), element)
+
+    ref = _rule(check, "$ref", "string")
+    steps = F.regexp_extract_all(F.try_url_decode(ref), F.lit("/([^/]*)"))
+    is_new = ref.rlike("^#(/|$)") & ~F.array_contains(check["refs"], ref)
+    return F.when(is_new, F.aggregate(steps, root, descend))
+
+
+def _options(check: Column, role: str) -> Column:
+    if role == "not":
+        return F.when(F.isnotnull(_rule(check, role)), F.array(_rule(check, role)))
+    return _rule(check, role, _ARRAY)
+
+
+def _rule(check: Column, keyword: str, spark_type: str | None = None) -> Column:
+    rule = F.try_element_at(check["rules"], F.lit(keyword))
+    return _as(rule, spark_type) if spark_type else rule
+
+
+def _as(variant: Column, spark_type: str) -> Column:
+    return F.try_variant_get(variant, "$", spark_type)
+
+
+def _printed(variants: Column) -> Column:
+    return F.transform(variants, lambda variant: F.to_json(variant))
+
+
+def _choose(key: Column, cases: dict[str, object]) -> Column:
+    (first, value), *others = cases.items()
+    chosen = F.when(key == first, value)
+    for name, value in others:
+        chosen = chosen.when(key == name, value)
+    return chosen
+
+
+def _at(check: Column, problem: Column | str) -> Column:
+    return F.concat(check["path"], F.lit(": "), F.lit(problem))
+
+
+def _joined(*arrays: Column) -> Column:
+    return F.flatten(F.array_compact(F.array(*arrays)))
+
+
+def _named(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _type_of(value: Column) -> Column:
-    names = F.create_map(*(F.lit(text) for pair in _TYPES.items() for text in pair))
-    return F.coalesce(F.try_element_at(names, F.substring(F.to_json(value), 1, 1)), F.lit("number"))
+def _state(levels: Column, checks: Column) -> Column:
+    return _named(levels=levels, checks=checks)
 
 
-def _child(value: Column, schema: Column, path: Column) -> Column:
-    return F.struct(value.alias("value"), schema.alias("schema"), path.alias("path"))
+def _none(element_type: str) -> Column:
+    return F.array().cast(f"array<{element_type}>")

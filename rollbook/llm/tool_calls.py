@@ -8,8 +8,9 @@ out on ids and hashes, so the text of a result is shuffled once, and other texts
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.canonical_json import is_json, parse_canonical
 from rollbook.llm.corpus import write_step
-from rollbook.llm.json_schema import nesting, violations
+from rollbook.llm.json_schema import invalid_patterns, violations
 from rollbook.operators import union_all
 from rollbook.operators.ordered import nulls_last, positions
 from rollbook.operators.paths import longest_chains
@@ -29,15 +30,18 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     ``call_id``. Any other may make ``calls``, each ``after`` the calls whose results it needs.
     ``tools`` has each tool's ``name`` and the JSON Schema of its ``parameters``.
 
-    Returns conv_id, turn, step, role, call_id, problems and message. In order of turn and step, a
-    turn's text comes first, then its calls with no call before one that it needs, each followed by
-    its result. ``message`` has sorted keys, no spaces and no null fields. Nothing is dropped for
-    having ``problems``, which are:
+    Returns conv_id, turn, step, tie, role, call_id, problems and message. The first four put all
+    distinct messages in one order. At step 0 a turn has its texts and then the results that answer
+    no call, each kind in the order of its hashes. Its calls follow, with no call before one that it
+    needs, each followed by its result. ``message`` has sorted keys, one form per number, no spaces
+    and no null fields. Nothing is dropped for having ``problems``, which are:
 
     - ``missing id``, and ``repeated id`` for all but the first call and result with one id;
     - ``no result`` for a call, and ``no call`` for a result, which then stays in its own turn;
     - ``unknown dependency``, ``later dependency`` and ``cyclic dependency``, whose calls come last;
-    - ``unknown tool``, ``invalid JSON``, and ``<path>: <keyword>`` for each broken schema rule.
+    - ``unknown tool`` and ``invalid schema``;
+    - ``invalid JSON`` and ``number out of range``, whose arguments are kept as a JSON string;
+    - what ``json_schema.violations`` finds: broken rules, and keywords that were not checked.
 
     Repeated rows count once. A null text is empty, null arguments are ``{}``, and a null conv_id
     or turn is one of its own. A tool listed twice has the lesser schema text. Other columns are
@@ -104,18 +108,27 @@ def _calls(messages: DataFrame) -> DataFrame:
 
 
 def _validated(calls: DataFrame, tools: DataFrame) -> DataFrame:
-    """Add the ``problems`` of each call's arguments."""
-    schemas = write_step(
-        tools.groupBy("name").agg(F.expr("coalesce(min(parameters), '{}') AS schema"))
-    )
-    depth = schemas.agg(F.max(nesting(F.col("schema")))).first()[0] or 0
+    """Add the ``problems`` of each call's arguments, and make those canonical JSON."""
+    listed = tools.groupBy("name").agg(F.expr("coalesce(min(parameters), '{}') AS given"))
+    canonical = F.to_json(parse_canonical(F.col("given"))).alias("schema")
+    schemas = write_step(listed.select("name", canonical, F.lit(True).alias("known")))
     parsed = lookup(calls, schemas, "name", "left").withColumns(
-        {"value": F.try_parse_json("arguments"), "rules": F.try_parse_json("schema")}
+        {"value": parse_canonical(F.col("arguments")), "rules": F.parse_json("schema")}
     )
-    basics = _problems({"unknown tool": F.isnull("schema"), "invalid JSON": F.isnull("value")})
-    broken = violations(F.col("value"), F.col("rules"), F.lit("$"), depth)
-    problems = F.when(F.array_size(basics) > 0, basics).otherwise(broken)
-    return write_step(parsed.withColumn("problems", problems).drop("schema", "value", "rules"))
+    is_unread = F.isnull("value")
+    basics = {
+        "unknown tool": F.isnull("known"),
+        "invalid schema": F.col("known") & F.isnull("schema"),
+        "invalid JSON": is_unread & ~is_json(F.col("arguments")),
+        "number out of range": is_unread & is_json(F.col("arguments")),
+    }
+    bad_patterns = invalid_patterns(schemas, F.parse_json("schema"))
+    broken = violations(F.col("value"), F.col("rules"), bad_patterns)
+    judged = {
+        "problems": F.when(is_unread | F.isnull("rules"), _problems(basics)).otherwise(broken),
+        "arguments": F.to_json(F.coalesce("value", F.col("arguments").cast("variant"))),
+    }
+    return write_step(parsed.withColumns(judged).drop("known", "schema", "value", "rules"))
 
 
 def _placed(calls: DataFrame, results: DataFrame) -> DataFrame:
@@ -174,9 +187,8 @@ def _text_messages(messages: DataFrame) -> DataFrame:
 
 
 def _call_messages(calls: DataFrame) -> DataFrame:
-    # A variant keeps its keys sorted at every level. Text that is no JSON becomes a JSON string.
-    arguments = F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant"))
-    call = F.struct("after", arguments.alias("arguments"), F.col("call_id").alias("id"), "name")
+    arguments = F.parse_json("arguments").alias("arguments")
+    call = F.struct("after", arguments, F.col("call_id").alias("id"), "name")
     return _serialised(calls, tool_call=call)
 
 
@@ -197,4 +209,7 @@ def _serialised(rows: DataFrame, **fields: Column) -> DataFrame:
     named = sorted({"role": F.col("role"), **fields}.items())
     body = F.struct(*(value.alias(name) for name, value in named))
     message = F.to_json(body, {"ignoreNullFields": "true"}).alias("message")
-    return rows.select("conv_id", "turn", "step", "role", "call_id", "problems", message)
+    tie = f"shiftrightunsigned(xxhash64(message), 2) + IF(role = 'tool', {2**62}, 0) AS tie"
+    return rows.select("*", message).selectExpr(
+        "conv_id", "turn", "step", tie, "role", "call_id", "problems", "message"
+    )

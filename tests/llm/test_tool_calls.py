@@ -2,33 +2,21 @@
 
 import json
 import random
+from functools import cache
 
-from pyspark.sql import functions as F
-
-from rollbook.llm.json_schema import nesting, violations
 from rollbook.llm.tool_calls import MESSAGES_SCHEMA, link_tool_calls
 from tests.comparison import plan_of
+from tests.llm.plain_json import SCHEMA, canonical, plain_violations, random_value
 from tests.llm.samples import table, with_clashing_columns
 
-SCHEMA = {
-    "type": "object",
-    "description": "braces in strings }} do not count",
-    "properties": {
-        "city": {"type": "string", "minLength": 1, "maxLength": 5},
-        "days": {"type": ["integer", "null"], "minimum": 1, "maximum": 9},
-        "unit": {"enum": ["C", 1]},
-        "stops": {"type": "array", "maxItems": 2, "items": {"type": "object", "required": ["at"]}},
-    },
-    "required": ["city"],
-    "additionalProperties": False,
-}
+ORDER = ["conv_id", "turn", "step", "tie"]
 
 
 def linked(spark, rows):
-    tools = [("weather", json.dumps(SCHEMA)), ("any", None), ("any", None), (None, "{}")]
+    tools = [("weather", json.dumps(SCHEMA)), *[("any", None)] * 2, (None, "{}"), ("torn", "{")]
     tools = table(spark, tools, "name string, parameters string")
     tables = table(spark, rows, MESSAGES_SCHEMA), tools
-    return link_tool_calls(*map(with_clashing_columns, tables)).orderBy("conv_id", "turn", "step")
+    return link_tool_calls(*map(with_clashing_columns, tables)).orderBy(*ORDER)
 
 
 def calling(conv_id, turn, *calls):
@@ -43,29 +31,6 @@ def result(conv_id, turn, call_id, text="ok"):
     return conv_id, turn, "tool", text, call_id, None
 
 
-def test_schema_rules(spark):
-    cases = {
-        '{"city": "Oslo", "days": 2.0, "unit": 1, "stops": [{"at": null}]}': [],
-        '{"city": "Oslo", "days": null}': [],
-        '{"days": 1.5, "more": 1}': ["$.city: required", "$.days: type", "$.more: not allowed"],
-        '{"city": "", "days": 0}': ["$.city: minLength", "$.days: minimum"],
-        '{"city": "Bergen", "days": 10}': ["$.city: maxLength", "$.days: maximum"],
-        '{"city": 5, "days": "5", "unit": "1"}': ["$.city: type", "$.days: type", "$.unit: enum"],
-        '{"city": "a", "stops": [{}, 1, {"at": 1}]}': [
-            "$.stops: maxItems",
-            "$.stops[0].at: required",
-            "$.stops[1]: type",
-        ],
-        "[]": ["$: type"],
-    }
-    rows = table(
-        spark, [(text, json.dumps(SCHEMA)) for text in cases], "text string, schema string"
-    )
-    found = violations(F.parse_json("text"), F.parse_json("schema"), F.lit("$"), 4)
-    assert dict(rows.select("text", found).collect()) == cases
-    assert rows.select(nesting(F.col("schema"))).first()[0] == 4
-
-
 def test_a_conversation_becomes_canonical_messages_in_order(spark):
     weather = call(
         "a", name="weather", arguments='{ "stops": [{"z": 1.50, "at": "é"}], "city": "Oslo" }'
@@ -131,6 +96,74 @@ def test_every_defect_is_named_and_nothing_is_dropped(spark):
     ]
 
 
+def plain_transcript(conv_id, rows):
+    """Link one conversation whose ids are unique and whose calls need only earlier ones."""
+    answers = {row[4]: row for row in rows if row[2] == "tool"}
+    asked = {own[0] for row in rows for own in row[5] or []}
+
+    def line(turn, step, problems, **fields):
+        return conv_id, turn, step, sorted(problems), canonical(fields)
+
+    for _, turn, role, text, call_id, calls in rows:
+        needs = {own[0]: own[3] for own in calls or []}
+
+        @cache
+        def depth(own):
+            return max((depth(other) + 1 for other in needs[own] if other in needs), default=0)
+
+        if role != "tool" and (text or not calls):
+            yield line(turn, 0, [], role=role, content=text or "")
+        if role == "tool" and call_id not in asked:
+            yield line(turn, 0, ["no call"], role=role, content=text, tool_call_id=call_id)
+        for at, made in enumerate(sorted(calls or [], key=lambda made: depth(made[0]))):
+            own, name, arguments, after = made
+            body = {"id": own, "name": name, "arguments": json.loads(arguments), "after": after}
+            problems = [*plain_violations(body["arguments"], SCHEMA)]
+            problems += ["no result"] * (own not in answers)
+            yield line(turn, 2 * at + 1, problems, role=role, tool_call=body)
+            if own in answers:
+                said = answers[own][3]
+                yield line(turn, 2 * at + 2, [], role="tool", content=said, tool_call_id=own)
+
+
+def test_random_conversations_equal_a_plain_version(spark):
+    draw, rows, expected = random.Random(2), [], []
+    for conv_id in range(60):
+        own, ids = [], []
+        for turn in range(draw.randint(1, 4)):
+            calls = []
+            for _ in range(draw.randrange(5)):
+                after = sorted(draw.sample(ids, min(len(ids), draw.randrange(3))))
+                value = {key: random_value(draw) for key in draw.sample([*SCHEMA["properties"]], 2)}
+                ids.append(f"id{len(ids)}")
+                calls.append(call(ids[-1], *after, name="weather", arguments=json.dumps(value)))
+            draw.shuffle(calls)
+            own.append((conv_id, turn, "assistant", draw.choice([None, 'é "so"\n']), None, calls))
+        answered = [call_id for call_id in [*ids, "stray", "lost"] if draw.random() < 0.8]
+        own += [result(conv_id, draw.randrange(5), call_id, call_id * 2) for call_id in answered]
+        rows += own
+        expected += plain_transcript(conv_id, own)
+    found = linked(spark, draw.sample(rows, len(rows))).collect()
+    assert sorted((*row[:3], sorted(row.problems), row.message) for row in found) == sorted(expected)
+    assert len({row[:3] for row in found}) < len({row[:4] for row in found}) == len(found)
+    in_order = [(*row[:3], row.role == "tool") for row in found]
+    assert in_order == sorted(in_order)
+
+
+def test_arguments_that_cannot_be_checked_are_named_and_kept(spark):
+    cases = [("any", "[1e999]"), ("any", '{"a": 1}}'), ("torn", "1e2")]
+    calls = [call(None, name=name, arguments=text) for name, text in cases]
+    found = [
+        (row.problems[1:], json.loads(row.message)["tool_call"]["arguments"])
+        for row in linked(spark, [calling(1, 0, *calls)]).collect()
+    ]
+    assert found == [
+        (["number out of range"], "[1e999]"),
+        (["invalid JSON"], '{"a": 1}}'),
+        (["invalid schema"], 100),
+    ]
+
+
 def test_odd_rows(spark):
     bare = calling(None, None, ("a", "any", None, None))
     rows = [(None,) * 6, bare, result(None, None, "a", None)]
