@@ -65,16 +65,20 @@ class ConvNet:
             np.maximum(known, found, out=known)
         return self._head(peaks.T)[1]
 
-    def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:
-        """Train on word hashes and labels of both kinds, in batches that are half of each."""
-        self._seed_with_word_evidence(texts, labels)
+    def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray, worth: np.ndarray) -> None:
+        """Train on word hashes and labels of both kinds, in batches that are half of each.
+
+        A text counts, and is drawn, in proportion to its ``worth``.
+        """
+        self._seed_with_word_evidence(texts, labels, worth)
         half = self.design.batch_size // 2
-        classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-        weights = np.repeat([len(members) / len(labels) / half for members in classes], half)
+        classes = [worth * (labels == label) for label in (0, 1)]
+        weights = np.repeat([own.sum() / worth.sum() / half for own in classes], half)
+        chances = [own / own.sum() for own in classes]
         dense = [self.filters, self.biases, self.output, self.intercept]
         moments = [np.zeros((2, *values.shape), np.float32) for values in dense]
         for step in range(1, self.design.steps + 1):
-            batch = np.concatenate([self._random.choice(members, half) for members in classes])
+            batch = np.concatenate([self._random.choice(len(own), half, p=own) for own in chances])
             slots, by_slot, gradients = self.gradients(
                 [texts[at] for at in batch], labels[batch], weights
             )
@@ -107,15 +111,17 @@ class ConvNet:
         touched = slots[best[:, :, None] + np.arange(self._reach)].ravel()
         return touched, by_slot, [by_filter, by_peak.sum(0), by_logit @ pooled, by_logit.sum()]
 
-    def _seed_with_word_evidence(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:
+    def _seed_with_word_evidence(
+        self, texts: Sequence[np.ndarray], labels: np.ndarray, worth: np.ndarray
+    ) -> None:
         """Start one dimension from how clearly each slot goes with label 1.
 
         Max pooling passes a gradient to one window per text, so from a random start it would take
         very long to hit the few telling words of long texts (compare Li and others, 2017).
         """
-        counts = np.zeros((2, len(self.embeddings)), np.int32)
-        for words, label in zip(texts, labels):
-            counts[label, self._slots(words)] += 1
+        counts = np.zeros((2, len(self.embeddings)), np.float32)
+        for words, label, amount in zip(texts, labels, worth):
+            counts[label, self._slots(words)] += amount
         seen = np.flatnonzero(counts[1])
         (negative, positive), usual = counts[:, seen], counts[1].sum() / max(counts.sum(), 1)
         usual = np.clip(usual, 1e-6, 1 - 1e-6)
@@ -152,12 +158,18 @@ class ConvNet:
         return pooled, _sigmoid(pooled @ self.output + self.intercept)
 
 
-def train(texts: Sequence[np.ndarray], labels: np.ndarray, design: Design = Design()) -> ConvNet:
+def train(
+    texts: Sequence[np.ndarray],
+    labels: np.ndarray,
+    design: Design = Design(),
+    worth: np.ndarray | None = None,
+) -> ConvNet:
     """Return a trained network. Unless both labels occur, it scores every text close to 0."""
     if len(np.unique(labels)) < 2:
         return ConvNet(design, 0.01)
-    network = ConvNet(design, labels.mean())
-    network.fit(texts, labels)
+    worth = np.ones(len(labels)) if worth is None else worth
+    network = ConvNet(design, np.average(labels, weights=worth))
+    network.fit(texts, labels, worth)
     return network
 
 

@@ -2,16 +2,14 @@
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import mix, window_hashes, with_columns
-from rollbook.llm.convnet import ConvNet, Design, train
+from rollbook.llm.arrays import with_columns
+from rollbook.llm.convnet import ConvNet, Design
 from rollbook.llm.corpus import (
     KEY_SCHEMA,
     doc_id_of_key,
@@ -22,7 +20,8 @@ from rollbook.llm.corpus import (
     without,
     write_step,
 )
-from rollbook.llm.texts import blocks, term_hashes
+from rollbook.llm.examples import Examples
+from rollbook.llm.texts import term_hashes
 from rollbook.operators.skew import lookup
 from rollbook.sources.tables import summary_table
 
@@ -35,14 +34,16 @@ _SCORE_BINS = 100
 class Training:
     """How the classifier is fitted and calibrated.
 
-    It learns from a sample of at most ``sample_rows`` distinct texts and ``sample_bytes`` bytes,
-    none of them above ``text_bytes``. A language gets its own threshold once it has
-    ``min_calibration_rows`` labelled rows of each kind.
+    It learns from all of a sample of at most ``sample_rows`` distinct texts and ``sample_bytes``
+    bytes, none of them above ``text_bytes``. Thresholds rest on all labelled rows, each scored by a
+    network that has not seen it: for that the sample is cut into ``folds``. A language gets its own
+    threshold once it has ``min_calibration_rows`` labelled rows of each kind, and 0.5 until then.
     """
 
     sample_rows: int = 10_000
     sample_bytes: int = 48 << 20
     text_bytes: int = 256 << 10
+    folds: int = 4
     min_calibration_rows: int = 20
     design: Design = Design()
 
@@ -58,12 +59,16 @@ def classify(docs: DataFrame, labels: DataFrame, training: Training = Training()
     Returns the document key, doc_id, lang, score, threshold and rejected for each input row,
     whatever its id. The score depends on the text alone. A null text scores as an empty one, and a
     null language is a language of its own. Null labels are ignored, and a document labelled both
-    ways is toxic. Without labels of both kinds nothing is rejected. Other columns are ignored.
+    ways is toxic. Without labels of both kinds nothing is rejected, and no documents give no rows.
+    Other columns are ignored.
     """
     usable = labels.where(~is_held_out() & F.isnotnull("toxic"))
     known = usable.groupBy("doc_id").agg(F.expr("int(max(int(toxic)) > 0) AS label"))
-    scores = write_step(score_documents(docs, fit_classifier(docs, known, training)))
-    thresholds = language_thresholds(lookup(scores, known, "doc_id"), training.min_calibration_rows)
+    network, out_of_fold = fit_classifier(docs, known, training)
+    scores = write_step(score_documents(docs, network))
+    labelled = lookup(scores, known, "doc_id").join(F.broadcast(out_of_fold), "text_hash", "left")
+    unseen = labelled.withColumn("score", F.coalesce("unseen_score", "score"))
+    thresholds = language_thresholds(unseen, training.min_calibration_rows)
     judged = lookup(scores, write_step(thresholds), "lang", "left", match_nulls=True)
     judged = judged.withColumn("threshold", F.coalesce("threshold", F.lit(NEUTRAL_THRESHOLD)))
     return judged.withColumn("rejected", F.col("score") >= F.col("threshold"))
@@ -83,18 +88,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def fit_classifier(docs: DataFrame, known: DataFrame, training: Training = Training()) -> ConvNet:
-    """Train on a bounded sample of the documents that ``known`` gives a ``label`` of 0 or 1."""
-    examples = {}
-    for block in blocks(_sample(docs, known, training).to_batches()):
-        words, bounds = term_hashes(block["text"])
-        for label, (first, end) in zip(block["label"].to_pylist(), pairwise(bounds)):
-            # Near copies mostly share their lowest pair hash. Learning from all of them would make
-            # every rare word of a much-copied toxic text look toxic.
-            signature = mix(window_hashes(words[first:end], 2)).min(initial=2**64 - 1)
-            examples.setdefault((signature, label), words[first:end])
-    labels = np.array([label for _, label in examples])
-    return train(list(examples.values()), labels, training.design)
+def fit_classifier(
+    docs: DataFrame, known: DataFrame, training: Training = Training()
+) -> tuple[ConvNet, DataFrame]:
+    """Train on a bounded sample of the documents that ``known`` gives a ``label`` of 0 or 1.
+
+    Returns the network, and each sampled text_hash with the ``unseen_score`` from the other folds.
+    """
+    sample = _sample(docs, known, training)
+    network, scores = Examples(sample).cross_fit(training.design, training.folds)
+    rows = list(zip(sample["text_hash"].to_pylist(), scores.tolist()))
+    return network, summary_table(docs.sparkSession, rows, "text_hash bigint, unseen_score double")
 
 
 def score_documents(docs: DataFrame, network: ConvNet) -> DataFrame:

@@ -151,7 +151,6 @@ def test_nearly_all_matches_of_an_exhaustive_comparison_are_found(spark):
     found = {(row.doc_key, row.item_id): row.similarity for row in matches}
     assert found == pytest.approx({pair: expected[pair] for pair in found})
     planted, caught = (Counter(doc_id % 4 for doc_id, _ in own) for own in (expected, found))
-    print("RECALL", planted, caught)
     assert min(planted.values()) > 50 and caught[0] >= 0.9 * planted[0]
     assert [caught[kind] for kind in (1, 2, 3)] == [planted[kind] for kind in (1, 2, 3)]
 

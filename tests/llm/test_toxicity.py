@@ -1,9 +1,11 @@
 """The toxicity classifier: its gradients, its accuracy on held-out rows and its thresholds."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.llm import examples
 from rollbook.llm.convnet import ConvNet, Design, train
 from rollbook.llm.corpus import read_table
 from rollbook.llm.toxicity import (
@@ -56,6 +58,67 @@ def test_gradients_equal_finite_differences():
         values -= 1e-4 * gradient
 
 
+def test_scores_equal_a_convolution_in_plain_loops():
+    draw, network = np.random.default_rng(3), ConvNet(SMALL, 0.3)
+    network.embeddings[1:] = draw.normal(size=network.embeddings[1:].shape)
+    texts = [draw.integers(0, 2**64, size, np.uint64) for size in (0, 1, 2, 9000, 40)]
+
+    def embedded(word):
+        rows = [max(half >> 24, 1) for half in (int(word) % 2**32, int(word) >> 32)]
+        return np.append(network.embeddings[rows[0]], network.embeddings[256 + rows[1]])
+
+    def score(text):
+        vectors = [np.zeros(6)] * 2 + list(map(embedded, text)) + [np.zeros(6)] * 3
+        logit = network.intercept[0]
+        for at, width in enumerate(np.repeat(SMALL.widths, SMALL.filters)):
+            taps = network.filters[at].reshape(-1, 6)[:width]
+            peak = max(
+                sum(tap @ vector for tap, vector in zip(taps, vectors[start : start + width]))
+                for start in range(len(text) + 3)
+            )
+            logit += network.output[at] * max(peak + network.biases[at], 0)
+        return 1 / (1 + np.exp(-logit))
+
+    assert scores_of(network, texts) == pytest.approx(list(map(score, texts)), abs=1e-5)
+
+
+def test_near_copies_share_a_fold_and_the_worth_of_one_text():
+    texts = [*(f"{prose(1, 400)} {at}" for at in range(4)), *(f"so it is {at}" for at in range(3))]
+    sample = examples.Examples(pa.table({"text": texts, "label": [0] * 7}))
+    assert sample.families.tolist() == [0, 0, 0, 0, 1, 2, 3]
+    assert sample.worth.tolist() == [0.25] * 4 + [1] * 3
+
+
+def test_every_sampled_text_is_learned_from_and_calibrated_on_unseen(spark, monkeypatch):
+    fits, calibrated = [], []
+
+    class Memory:
+        """Scores 1 for the texts that it was trained on, and 0 for all others."""
+
+        def __init__(self, texts):
+            self.seen = {text.tobytes() for text in texts}
+
+        def scores(self, words, bounds):
+            texts = np.split(words, bounds[1:-1])
+            return np.array([text.tobytes() in self.seen for text in texts], float)
+
+    def remember(texts, *_):
+        fits.append(len(texts))
+        return Memory(texts)
+
+    def calibrate(labelled, min_rows):
+        calibrated.extend(row.score for row in labelled.collect())
+        return language_thresholds(labelled, min_rows)
+
+    monkeypatch.setattr(examples, "train", remember)
+    monkeypatch.setattr("rollbook.llm.toxicity.language_thresholds", calibrate)
+    rows, labels = rude_corpus()
+    docs = documents(spark, [(at, f"{prose(1, 30)} {text}") for at, text in rows])
+    result, usable = classify(docs, labels_of(spark, labels)), docs.where(~is_held_out()).count()
+    assert max(fits) == usable == result.where("score = 1").count() and sum(fits) == 4 * usable
+    assert calibrated == [0] * usable
+
+
 def test_wider_filters_learn_word_order_anywhere_in_a_text():
     draw = np.random.default_rng(2)
     words = draw.integers(0, 2**64, 12, np.uint64)
