@@ -20,17 +20,7 @@ _INVISIBLE = frozenset(
     video""".split()
 )
 
-# The elements, roles and words of class names and ids by which pages mark what is not the article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert banner complementary contentinfo dialog menu menubar navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies copyright discussion foot footer header masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply share side
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # The open elements that a start tag ends when their end tags are left out.
 _ENDED_BY = {
@@ -43,8 +33,6 @@ _ENDED_BY = {
     "body": {"head"},
 }
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _TAG_START = re.compile(r"<[A-Za-z/!?]")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{20,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -52,14 +40,13 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(eq=False)
 class Block:
-    """A block element, which holds the lines from ``first`` up to ``end``.
-
-    It is ``furniture`` if the page marks it as something other than the article.
-    """
+    """A block element, which holds the lines from ``first`` up to ``end``."""
 
     tag: str
     classes: str = ""
-    furniture: bool = False
+    id: str = ""
+    role: str = ""
+    in_article: bool = False
     parent: "Block | None" = None
     first: int = 0
     end: int = 0
@@ -67,10 +54,11 @@ class Block:
 
 @dataclass
 class Line:
-    """A line's text, the tags since the line before, its characters in links, and its element."""
+    """A line's text, the tags since the line before, its links with their characters, its block."""
 
     text: str
     tags: int
+    links: int
     linked: int
     block: Block
 
@@ -105,7 +93,7 @@ class _LineReader(HTMLParser):
         self._open_tags = Counter([""])
         self._parts: list[str] = []
         self._holder = self._stack[0].block
-        self._tags = self._linked = 0
+        self._tags = self._links = self._linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag not in _INLINE and tag not in _INVISIBLE
@@ -119,11 +107,13 @@ class _LineReader(HTMLParser):
         if tag in _VOID:
             return
         outer, attributes = self._stack[-1], {name: value or "" for name, value in attrs}
-        marked = self._is_furniture(tag, attributes)
-        hidden = tag in _INVISIBLE or _is_hidden(attributes) or marked and not is_block
+        hidden = tag in _INVISIBLE or _is_hidden(attributes)
         linked, block = tag == "a" and "href" in attributes, outer.block
         if is_block:
-            block = Block(tag, attributes.get("class", ""), marked, block, len(self.lines))
+            # Within a listing, names tell how code is coloured and not what a box is for.
+            named = {} if self._open_tags["pre"] else attributes
+            names = (named.get(name, "") for name in ("class", "id", "role"))
+            block = Block(tag, *names, self._open_tags["article"] > 0, block, len(self.lines))
         self._stack.append(_Open(tag, block, outer.hidden or hidden, outer.linked or linked))
         self._open_tags[tag] += 1
 
@@ -138,7 +128,8 @@ class _LineReader(HTMLParser):
         if not inner.hidden:
             self._parts.append(data)
             self._holder = inner.block
-            if inner.linked:
+            if inner.linked and not data.isspace():
+                self._links += 1
                 self._linked += len(" ".join(data.split()))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -165,18 +156,9 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._tags, self._linked, self._holder))
+            self.lines.append(Line(text, self._tags, self._links, self._linked, self._holder))
             self._tags = 0
-        self._parts, self._linked = [], 0
-
-    def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        if tag in ("html", "body", "main") or not attributes and tag not in FURNITURE_TAGS:
-            return False
-        names = _STATE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        marks = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
-        marks |= FURNITURE_TAGS & {tag} | _FURNITURE_ROLES & {attributes.get("role")}
-        # The header of an article holds its title.
-        return bool(marks - {"header"} if self._open_tags["article"] else marks)
+        self._parts, self._links, self._linked = [], 0, 0
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

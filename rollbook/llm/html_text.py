@@ -1,34 +1,42 @@
 """Extracting the article from a web page by tag ratios (Weninger, Hsu and Han, 2010)."""
 
-from collections import Counter
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import covered, with_columns
+from rollbook.llm.arrays import runs, with_columns
 from rollbook.llm.corpus import map_blocks, read_table, whole_text
-from rollbook.llm.html_lines import FURNITURE_TAGS, Block, Line, read_lines
+from rollbook.llm.html_lines import HEADINGS, Block, Line, read_lines
+from rollbook.llm.html_priors import line_weights
 
 SIGMA = 1.0
 
 _CLUSTER_PASSES = 20
-# A line with more of its text in links is a menu entry, unless it is a heading.
-_MAX_LINK_SHARE = 0.8
+
+# Text without markup is no surer for being longer than this.
+_MAX_CHARACTERS_PER_TAG = 200
+
+# A line carries its region if its own ratio is this share of the regions' typical one.
+_CORE_SHARE = 0.75
 
 # Parts of a text, as opposed to containers that may hold a whole one.
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_TEXT_PARTS = _HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+_TEXT_PARTS = HEADINGS | frozenset(
+    """blockquote caption dd details dl dt figcaption figure li ol p pre table tbody tfoot thead tr
+    ul""".split()
+)
+_PAGE_TAGS = ("", "html", "body")
 
 
 def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
     """Return page_id, url, the ``main_text`` of ``html`` as text, and its code points as n_chars.
 
     Each row gives one row, repeated ones and those with a null id or url included. Null or empty
-    html gives an empty text, and broken or very long html is read to its end. Other columns are
-    ignored. Nothing is shuffled.
+    html gives an empty text, and broken or very long html is read to its end. No rows give none.
+    Other columns are ignored. Nothing is shuffled.
     """
 
     def extract(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -48,20 +56,30 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def main_text(html: str, sigma: float = SIGMA) -> str:
     """Return the article's lines in page order, joined by one space.
 
-    Each line's ratio of text to tags is smoothed with a Gaussian of ``sigma`` lines, and the higher
-    of two clusters of these values is content. The article is the element that has the most
-    content, taken whole so that it keeps its title and short paragraphs. Links count as markup,
-    and so does all text that the page itself marks as a menu, footer, advert, comment or the like.
+    Each line's ratio of text to tags is weighted by ``html_priors`` and smoothed with a Gaussian of
+    ``sigma`` lines. Links count as markup. The runs of lines in the higher of two clusters are
+    the content regions, and all of them are kept, so no tie has to be broken. Smoothing blurs their
+    edges, which are then moved to those of the elements that hold the text.
     """
     lines, blocks = read_lines(html)
-    sizes = _without_furniture(_plain_sizes(lines), lines, blocks)
-    if not sizes.any():
+    if not lines:
         return ""
-    ratios = np.sqrt(sizes / np.maximum([line.tags for line in lines], 1))
-    smooth = smoothed(ratios, sigma)
-    content = sizes * (smooth >= min(cluster_threshold(smooth), smooth[sizes > 0].max()))
-    first, end = _extent(_article_element(lines, content), lines, sizes, content)
-    return " ".join(line.text for line, size in zip(lines[first:end], sizes[first:end]) if size)
+    sizes = np.array([max(len(line.text) - line.linked, 0) for line in lines])
+    per_tag = sizes / np.maximum([line.tags for line in lines], 1)
+    weights = line_weights(lines, blocks, sizes)
+    ratios = np.sqrt(np.minimum(per_tag, _MAX_CHARACTERS_PER_TAG)) * weights
+    if not ratios.any():
+        return ""
+    smooth = smoothed(ratios, sigma) * (weights > 0)
+    threshold = cluster_threshold(smooth)
+    regions = _cores(smooth >= threshold, ratios, sizes)
+    cores, chosen = np.concatenate(regions), np.zeros(len(lines), np.bool_)
+    is_usual = weights >= weights[cores].max()
+    for first, end in [*((own[0], own[-1] + 1) for own in regions), *_flows(cores, lines, blocks)]:
+        chosen[first:end] = True
+    chosen[_title(int(chosen.argmax()), lines, is_usual) : cores[0]] = True
+    kept = chosen & (is_usual | _outweighs_hints(weights, ratios >= threshold))
+    return " ".join(line.text for line, keep in zip(lines, kept) if keep)
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -81,72 +99,64 @@ def cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _plain_sizes(lines: Sequence[Line]) -> np.ndarray:
-    """Count each line's characters outside links; 0 for a menu entry."""
-
-    def size(line: Line) -> int:
-        if line.block.tag in _HEADINGS:
-            return max(len(line.text) - line.linked, 1)
-        is_menu_entry = line.linked > _MAX_LINK_SHARE * len(line.text)
-        return 0 if is_menu_entry else len(line.text) - line.linked
-
-    return np.array([size(line) for line in lines], np.int64)
-
-
-def _without_furniture(sizes: np.ndarray, lines: Sequence[Line], blocks: list[Block]) -> np.ndarray:
-    """Set the sizes inside marked elements to 0.
+def _cores(is_content: np.ndarray, ratios: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Return for each region the lines that are in it by their own ratio, not by their neighbours'.
 
-    Some sites wrap the whole page in a form, or in a layout named after its sidebar. Such a wrapper
-    is known by having the title and most of the text.
+    A single such line away from all others is a notice, unless the page has nothing longer.
     """
-    marked = [block for block in blocks if block.furniture]
-    firsts, ends = np.array([(block.first, block.end) for block in marked], int).reshape(-1, 2).T
-    text, titles = (
-        np.cumsum([0, *values]) for values in (sizes, [line.block.tag == "h1" for line in lines])
-    )
-    may_wrap = np.array([b.tag == "form" or b.tag not in FURNITURE_TAGS for b in marked], bool)
-    has_most = 2 * (text[ends] - text[firsts]) > text[-1]
-    wraps = may_wrap & has_most & (titles[ends] > titles[firsts])
-    return sizes * ~covered(firsts[~wraps], ends[~wraps], len(sizes))
-
-
-def _article_element(lines: Sequence[Line], content: np.ndarray) -> Block:
-    """Return the container with the most content of its own, or the article that it is part of.
-
-    Reader comments and teasers each lie in a container of their own, so they do not add up.
-    """
-    own = Counter()
-    for at in np.flatnonzero(content):
-        own[_container(lines[at].block)] += content[at]
-    best = around = max(own, key=own.get)
-    while around and around.tag != "article":
-        around = around.parent
-    kind = (best.parent, best.tag, best.classes)
-    sections = sum((block.parent, block.tag, block.classes) == kind for block in own)
-    is_section = sections > 1 and (best.classes or best.tag == "section")
-    return around or (best.parent if is_section else best)
+    is_core = ratios >= _CORE_SHARE * 2 * cluster_threshold(ratios[is_content])
+    regions = [first + np.flatnonzero(is_core[first:end]) for first, end in zip(*runs(is_content))]
+    longest = max(sizes[own].sum() for own in regions)
+    return [own for own in regions if len(own) > 1 or len(own) and sizes[own].sum() == longest]
+
+
+def _flows(
+    cores: np.ndarray, lines: Sequence[Line], blocks: Sequence[Block]
+) -> Iterator[tuple[int, int]]:
+    """Yield the lines of each container of core lines, less the stray boxes at its edges."""
+    usual_tags, children = defaultdict(set), defaultdict(list)
+    for at in cores:
+        usual_tags[_container(lines[at].block)].add(lines[at].block.tag)
+    for block in blocks:
+        children[block.parent].append(block)
+        if block.tag == "article" and np.diff(np.searchsorted(cores, [block.first, block.end])):
+            yield block.first, block.end
+    for container, tags in usual_tags.items():
+        tags = set() if container.tag in _PAGE_TAGS else tags
+        boxes = [own for own in children[container] if not (_is_text_part(own) or own.tag in tags)]
+        first, end = container.first, container.end
+        for box in boxes:
+            first = box.end if box.first == first else first
+        for box in reversed(boxes):
+            end = box.first if box.end == end else end
+        yield first, end
 
 
 def _container(block: Block) -> Block:
     """Return the nearest element that is an article or holds several lines of a text."""
     while block.parent and block.tag != "article":
-        if block.tag not in _TEXT_PARTS and block.end - block.first > 1:
+        if not _is_text_part(block) and block.end - block.first > 1:
             break
         block = block.parent
     return block
 
 
-def _extent(
-    article: Block, lines: Sequence[Line], sizes: np.ndarray, content: np.ndarray
-) -> tuple[int, int]:
-    """Return the article's lines, less stray boxes at its edges and with the headings before it."""
-    usual = lines[article.first + content[article.first : article.end].argmax()].block.tag
+def _is_text_part(block: Block) -> bool:
+    return block.tag in _TEXT_PARTS or block.tag == "section" and block.parent.tag not in _PAGE_TAGS
+
+
+def _title(first: int, lines: Sequence[Line], is_usual: np.ndarray) -> int:
+    """Return the line of the highest heading that leads to a line, with no menu or box between."""
+    best, rank = first, lines[first].block.tag
+    for at in range(first - 1, -1, -1):
+        if not is_usual[at]:
+            break
+        if (tag := lines[at].block.tag) in HEADINGS and (rank not in HEADINGS or tag < rank):
+            best, rank = at, tag
+    return best
 
-    def is_text(block: Block) -> bool:
-        return article.tag == "article" or block is article or block.tag in {usual, *_TEXT_PARTS}
 
-    textual = [at for at in range(article.first, article.end) if is_text(lines[at].block)]
-    first = textual[0]
-    while first and sizes[first - 1] and lines[first - 1].block.tag in _HEADINGS:
-        first -= 1
-    return first, textual[-1] + 1
+def _outweighs_hints(weights: np.ndarray, is_high: np.ndarray) -> np.ndarray:
+    """Tell the runs of lines of one weight in which some line's weighted ratio is still high."""
+    run = np.cumsum(np.diff(weights, prepend=weights[0]) != 0)
+    return np.bincount(run, is_high & (weights > 0))[run] > 0

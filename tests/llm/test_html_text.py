@@ -1,6 +1,7 @@
 """Extracting articles from made-up pages."""
 
 import html
+import random
 import re
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from rollbook.llm import html_text
 from rollbook.llm.html_text import (
     cluster_threshold,
     extract_main_text,
@@ -66,6 +68,80 @@ def test_small_pages(page, text):
     assert main_text(page) == text
 
 
+BODY = f"<p>{ONE}</p><p>{TWO}</p>"
+CITATION = "A. Writer, On the reading of pages, Journal of Examples 12, 1999"
+
+
+@pytest.mark.parametrize(
+    "article",
+    [
+        f'<article class="post comments-open"><h2>Title</h2>{BODY}</article>',
+        f'<div class="comments-open"><h2>Title</h2>{BODY}</div>',
+        f'<article>{BODY}<section id="discussion"><h2>Discussion</h2><p>So.</p></section></article>',
+        f'<div>{BODY}<section id="related-work"><h2>Related work</h2><p>None.</p></section></div>',
+        f'<article>{BODY}<section class="related-work"><h2>Earlier</h2><p>{ONE}</section></article>',
+        f'<div>{BODY}<h2 id="side-effects">Side effects</h2>{BODY}</div>',
+        f'<div>{BODY}<pre><code>x = 1 <span class="comment"># one</span></code></pre></div>',
+        f'<div class="lead"><h1>Title</h1><p>A lead.</p></div><div class="rest">{BODY}</div>',
+        f'<div class="lead"><h2>Title</h2><p>{ONE}</p></div><div class="rest"><p>{TWO}</p></div>',
+        f"<div>{BODY}<table>{'<tr><td>a</td><td>1</td></tr>' * 9}</table></div>",
+        f'<div>{BODY}<p><a href="/x">{CITATION}</a></p></div>',
+    ],
+    ids=range(11),
+)
+def test_no_name_link_or_wrapper_costs_an_article_its_text(article):
+    page = f"<ul>{LINKS}</ul>{article}<div>All rights reserved</div>"
+    assert main_text(page) == " ".join(re.sub("<[^>]*>", " ", article).split())
+
+
+@pytest.mark.parametrize(
+    "box", [f'<div class="ad">{NOISE}</div>', '<p class="share">Share this</p>', f"<ul>{LINKS}</ul>"]
+)
+def test_a_box_between_paragraphs_is_left_out(box):
+    assert main_text(f"<div><p>{ONE}</p>{box}<p>{TWO}</p></div>") == f"{ONE} {TWO}"
+
+
+def bare_page(seed):
+    """Return a page made of nothing but unnamed divs, and the text of its article."""
+    draw = random.Random(seed)
+
+    def said(least, most):
+        return " ".join(prose(draw.random(), draw.randint(least, most)).split())
+
+    def furniture():
+        return [f"<b>{said(1, 2)}</b> <i>{said(1, 3)}</i>" for _ in range(draw.randint(3, 8))]
+
+    article = [said(30, 90)]
+    for _ in range(draw.randint(2, 6)):
+        article += [said(1, 2), said(30, 90), said(30, 90)]
+    lines = [*furniture(), *article, *furniture(), said(8, 40), *furniture()]
+    return "".join(f"<div>{line}</div>" for line in lines), " ".join(article)
+
+
+@pytest.mark.parametrize(
+    ("switched_off", "share_right"),
+    [
+        ({}, 1),
+        ({"smoothed": lambda values, _: values}, 0),
+        ({"cluster_threshold": lambda _: 0.0}, 0),
+    ],
+)
+def test_bare_pages_need_both_smoothing_and_clustering(monkeypatch, switched_off, share_right):
+    for name, stand_in in switched_off.items():
+        monkeypatch.setattr(html_text, name, stand_in)
+    right = [main_text(page) == text for page, text in map(bare_page, range(100))]
+    assert np.mean(right) == pytest.approx(share_right, abs=0.03)
+
+
+def test_smoothing_and_clustering_equal_plain_loops():
+    values = np.random.default_rng(1).exponential(5, 40)
+    bell = {step: np.exp(-(step**2) / 8) for step in range(-6, 7)}
+    sums = [sum(bell.get(at - on, 0) * values[on] for on in range(40)) for at in range(40)]
+    assert smoothed(values, 2.0) == pytest.approx(np.divide(sums, sum(bell.values())))
+    higher = [value for value in values if value >= cluster_threshold(values)]
+    assert higher == [value for value in values if abs(value - np.mean(higher)) <= value]
+
+
 def test_smoothing_and_clustering_find_a_plateau_with_its_dip_and_its_edges():
     smooth = smoothed(np.array([0, 1, 0, 0, 20, 2, 20, 20, 0, 0, 1.0]), 1.0)
     assert np.flatnonzero(smooth >= cluster_threshold(smooth)).tolist() == [3, 4, 5, 6, 7, 8]
