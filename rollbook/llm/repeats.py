@@ -21,6 +21,7 @@ from rollbook.llm.corpus import (
 )
 from rollbook.llm.cutting import CUT_SCHEMA, cut_out
 from rollbook.llm.interval_tree import Repeat, Suffix, scan_repeats
+from rollbook.llm.repeat_extension import maximal_groups
 from rollbook.llm.suffix_array import ENTRY, SuffixArray
 from rollbook.llm.texts import Texts
 from rollbook.operators.skew import lookup
@@ -41,7 +42,7 @@ def remove_repeats(
     Returns doc_id, n_bytes, n_removed, the removed ``spans`` and ``kept``, which is binary because
     a cut can fall inside a character. Null, empty and short texts lose nothing. Rows with the same
     id and text are one document and get the same result, a null id comes last, different texts
-    under one id are ordered by their hashes, and other columns are ignored.
+    under one id are ordered by their hashes, and other columns are ignored. No rows give none.
     """
     texts = keyed_texts(docs)
     array = SuffixArray(texts, min_length, bucket_suffixes)
@@ -59,16 +60,17 @@ def remove_repeats(
 def repeat_groups(
     docs: DataFrame, min_length: int = MIN_LENGTH, bucket_suffixes: int = BUCKET_SUFFIXES
 ) -> DataFrame:
-    """List the repeats of at least ``min_length`` bytes, each with all of its occurrences.
+    """List maximal repeats of at least ``min_length`` bytes, each with all of its occurrences.
 
     Returns one row per occurrence: repeat_id, length, n_occurrences, doc_id, start (in bytes) and
-    is_first. A repeat reaches as far as its occurrences agree, with one exception that keeps the
-    output from growing with the square of a text: where it contains a long passage that occurs in
-    further places too, it ends within ``2 * min_length`` bytes of the passage's start and resumes
-    before its end. The passage is listed as a repeat of its own. Odd input is treated as in
-    ``remove_repeats``.
+    is_first. Each repeat reaches as far, both ways, as all its occurrences agree. Every string of
+    ``min_length`` bytes that occurs twice lies in a listed repeat with just its occurrences, so a
+    passage that is also found elsewhere is listed beside the longer repeat around it. A repeat of
+    which each such string also occurs elsewhere may be left out: a run of one letter has so many
+    that the output would grow with its square. Odd input is treated as in ``remove_repeats``.
     """
-    array = SuffixArray(keyed_texts(docs), min_length, bucket_suffixes)
+    texts = keyed_texts(docs)
+    array = SuffixArray(texts, min_length, bucket_suffixes)
     members = array.scan(
         partial(_memberships, min_length),
         "bucket bigint, entry bigint, repeat int, low int, length int",
@@ -76,7 +78,12 @@ def repeat_groups(
     pieces = lookup(array.places(), members, ENTRY).selectExpr(
         "bucket", "repeat", "length", *KEY, "start + low AS start"
     )
-    return _joined_up(write_step(pieces))
+    return maximal_groups(write_step(_joined_up(write_step(pieces))), texts)
+
+
+def maximal_repeat_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """List the documents' maximal repeats of 100 bytes or more, with every occurrence of each."""
+    return repeat_groups(read_table(spark, folder, "documents"))
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,10 +121,12 @@ def _joined_up(pieces: DataFrame) -> DataFrame:
     end = F.max("high").over(Window.partitionBy("pattern", "chain"))
     heads = chains.withColumn("length", end - F.col("low")).where("opens")
     return lookup(pieces.drop("length"), heads, piece).select(
-        F.xxhash64("pattern", "low").alias("repeat_id"),
+        F.xxhash64("pattern", "low").alias("part"),
+        "pattern",
+        "low",
         "length",
         "n_occurrences",
-        doc_id_of_key(),
+        *KEY,
         "start",
         (F.struct(*KEY, "start") == F.col("first")).alias("is_first"),
     )

@@ -77,10 +77,33 @@ def test_a_passage_is_one_group_with_all_its_occurrences(spark):
     ]
 
 
-def test_groups_are_complete_and_cover_what_is_removed(spark):
+def test_a_repeat_reaches_across_a_passage_that_occurs_elsewhere_too(spark):
+    first, middle, last = (prose(seed, words) for seed, words in enumerate((150, 900, 150)))
+    rows = [(1, f"{first}<{middle}>{last}"), (2, f"{first}<{middle}>{last}"), (3, middle)]
+    sizes = [len(text.encode()) for text in (middle, rows[0][1])]
+    found = repeat_groups(documents(spark, rows)).select("length", "doc_id").collect()
+    assert sorted(found) == [(sizes[0], n) for n in (1, 2, 3)] + [(sizes[1], n) for n in (1, 2)]
+
+
+def grown(texts, places, length):
+    """Extend some occurrences byte by byte for as long as they all agree."""
+
+    def agree(offset):
+        found = {texts[own][at + offset :][:1] if at + offset >= 0 else b"" for own, at in places}
+        return len(found) == 1 and b"" not in found
+
+    before = 0
+    while agree(-before - 1):
+        before += 1
+    while agree(length):
+        length += 1
+    return before + length, *((own, at - before) for own, at in places)
+
+
+def test_groups_are_maximal_and_complete_and_cover_what_is_removed(spark):
     rows = patchwork(5, 14)
     texts = {doc_id: text.encode() for doc_id, text in rows}
-    groups, removed = defaultdict(list), defaultdict(set)
+    groups, removed, listed = defaultdict(list), defaultdict(set), []
     for row in repeat_groups(documents(spark, rows), 40, bucket_suffixes=8).collect():
         groups[row.repeat_id].append(row)
         if not row.is_first:
@@ -95,6 +118,14 @@ def test_groups_are_complete_and_cover_what_is_removed(spark):
             if text.startswith(string, start)
         ]
         assert sorted((row.doc_id, row.start) for row in [one, *others]) == everywhere
+        assert grown(texts, everywhere, one.length) == (one.length, *everywhere)
+        listed.append((one.length, *everywhere))
+    windows = defaultdict(list)
+    for doc_id, text in texts.items():
+        for start in range(len(text) - 39):
+            windows[text[start : start + 40]].append((doc_id, start))
+    expected = {grown(texts, places, 40) for places in windows.values() if len(places) > 1}
+    assert expected <= set(listed) and len(set(listed)) == len(listed)
     for doc_id, (spans, _) in brute_force(rows, 40).items():
         assert removed[doc_id] == {at for start, end in spans for at in range(start, end)}
 
@@ -129,6 +160,18 @@ def test_odd_rows(spark):
     assert [row[1:] for row in result if row.doc_id == 1] == [(0, 0, [], b"")]
 
 
+def test_groups_in_odd_rows(spark):
+    rows = [*odd_rows(), (None, prose(4, 80))]
+    found = repeat_groups(with_clashing_columns(documents(spark, rows)))
+    size = len(prose(4, 80).encode())
+    assert set(found.groupBy("length", "doc_id", "is_first").count().collect()) == {
+        (size, 4, True, 1),
+        (size, None, False, 1),
+        (100, 8, True, 1),
+        (100, 8, False, 299_900),
+    }
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
     assert repeat_groups(documents(spark, [])).collect() == []
