@@ -62,6 +62,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     Returns doc_id, text (what is left), n_bytes, n_removed and the removed ``spans``, in bytes.
     A null or empty text, or one too short for a span, loses nothing. Rows with the same id and text
     are one document and get the same result, a null id comes last, and other columns are ignored.
+    No rows give none.
 
     Only first occurrences are sent back to their documents, which take all their other spans for
     repeats. So a span that most documents share costs one row per task and is never a join key.

@@ -50,7 +50,7 @@ def near_duplicate_groups(
 
     Returns doc_id, fingerprint and component_id, the group's lowest id, for each input row,
     repeated ones included. A null id names a group only if it has no other. Other columns are
-    ignored.
+    ignored, and no rows give none.
     """
     grouped = _grouped(docs, shingle_words, radius, tile_size)
     return grouped.selectExpr("doc_id", "fingerprint", "first.doc_id AS component_id")
@@ -61,8 +61,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the ``near_duplicate_groups``.
 
-    It is that of the lowest ``doc_id``. If that document is in the table twice, one row stays. Only
-    such rows are aggregated; all others just pass a join with the keys that go.
+    It is that of the lowest ``doc_id``. If that document is in the table twice, the row with the
+    lower hash stays. Only such rows are aggregated; the others pass a join with the keys that go.
     """
     grouped = _grouped(docs, shingle_words, radius, TILE_SIZE)
     stays = F.expr("doc_key = first.doc_key AND text_hash = first.text_hash AS stays")
@@ -70,7 +70,8 @@ def drop_near_duplicates(
     single, repeated = without(docs, exceptions), write_step(exceptions.where("stays"))
     if not known_count(repeated):
         return single
-    merged = lookup(keyed_rows(docs), repeated, KEY, "semi").dropDuplicates(KEY)
+    alike = lookup(keyed_rows(docs), repeated, KEY, "semi").groupBy(*KEY)
+    merged = alike.agg(F.expr("min_by(row, xxhash64(to_json(row))) AS row"))
     return single.union(merged.select("row.*"))
 
 

@@ -1,9 +1,17 @@
 """The stages of the corpus pipeline, one after the other."""
 
+import re
+from collections import defaultdict
+
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from rollbook.llm.corpus import write_step
+from rollbook.llm.tokens import load_tokenizer
+from rollbook.llm.toxicity import toxicity_scores
 from tests.llm.samples import documents, odd_rows, prose, table, with_clashing_columns
 
 
@@ -45,5 +53,35 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, folder):
     assert starts.orderBy("doc_id").collect() == docs.select("doc_id").orderBy("doc_id").collect()
 
 
+def plain_fingerprint(text):
+    words = text.encode().lower().split()
+    shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
+    hashes = np.array([xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
+    return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
+
+
+def test_a_run_over_the_sample_equals_plain_stages(spark, sample):
+    stored = pq.read_table(f"{sample}/documents.parquet").to_pydict()
+    toxic = {row.doc_id for row in toxicity_scores(spark, sample).where("rejected").collect()}
+    texts = {at: text for at, text in zip(stored["doc_id"], stored["text"]) if at not in toxic}
+    prints, groups = {at: plain_fingerprint(text) for at, text in texts.items()}, []
+    for at, own in prints.items():
+        near = [group for group in groups if any((own ^ prints[n]).bit_count() < 3 for n in group)]
+        groups = [group for group in groups if group not in near] + [{at}.union(*near)]
+    items = pq.read_table(f"{sample}/benchmark.parquet")["text"].to_pylist()
+    leak = re.compile("|".join(re.escape(" ".join(item.split())) for item in items))
+    clean = [at for at in map(min, groups) if not leak.search(" ".join(texts[at].split()))]
+    secret = re.compile(r"""((?i:password|token|api_?key) *[:=] *"?)[\w+/.=-]{6,}|AKIA\w{16}""")
+    masked = {at: secret.sub(r"\1[REDACTED]", texts[at]) for at in clean}
+    assert toxic and len(texts) > len(groups) > len(clean) and masked.items() - texts.items()
+
+    packed, tokenizer = defaultdict(list), load_tokenizer()
+    for piece in sorted(corpus_pipeline.run(spark, sample).collect()):
+        packed[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert packed.keys() == masked.keys()
+    for at, text in masked.items():
+        assert packed[at] == [*tokenizer.encode(text, add_special_tokens=False).ids, 1], at
+
+
 def test_an_empty_corpus(spark, folder):
     assert corpus_pipeline.run(spark, folder).collect() == []
