@@ -1,7 +1,8 @@
 """Repairing the timetable by moving few meetings.
 
-This is a local search in which many meetings move per pass. Times are seconds since Monday 00:00.
-A "diary" is one instructor's semester, or a single course if it has no instructor. The arrays below
+This is a local search. Each pass makes all moves that do not bear on a better one, and writes only
+moves: the timetable is the planned one with those applied. Times are seconds since Monday 00:00. A
+"diary" is one instructor's semester, or a single course if it has no instructor. The arrays below
 hold one entry per time slot, so the week bounds them and not the data.
 """
 
@@ -46,15 +47,16 @@ def repair_timetable(spark: SparkSession, source: Source, min_gain: int = 10) ->
         raise ValueError("A move must end at least one clash")
     tables = open_tables(spark, source)
     owner = "IF(instructor_id IS NULL, concat('course ', course_id), string(instructor_id))"
-    meetings = week_meetings(tables).selectExpr(
+    planned = week_meetings(tables).selectExpr(
         "*",
         "ends - begins AS length",
         f"xxhash64(semester_id, {owner}) AS diary",
         "schedule_id AS slot_id",
         "CAST(NULL AS STRING) AS reason",
     )
+    meetings = planned = materialize(planned)
     attendance, slots = _attendance(tables), materialize(_slots_by_length(tables, meetings))
-    unsettled = None
+    unsettled = made = None
     while True:
         troubled, found = materialize_counted(_troubled(meetings, attendance, min_gain, unsettled))
         if found:
@@ -62,7 +64,8 @@ def repair_timetable(spark: SparkSession, source: Source, min_gain: int = 10) ->
         if not found:
             break
         moves = materialize(_compatible(proposals, attendance))
-        meetings = materialize(_apply(meetings, moves), replacing=meetings)
+        made = moves if made is None else materialize(made.union(moves), replacing=made)
+        meetings = _apply(planned, made)
         unsettled = materialize(_affected(meetings, proposals, moves, attendance))
     elsewhere = _students_elsewhere(meetings, attendance)
     return _describe(_with_student_clashes(_with_instructor_clashes(meetings), elsewhere))
@@ -158,7 +161,7 @@ def _troubled(
 def _best_moves(
     troubled: DataFrame, meetings: DataFrame, slots: DataFrame, min_gain: int
 ) -> DataFrame:
-    """Try each troubled meeting in each free slot, and keep the best ``target`` of each diary."""
+    """Try each troubled meeting in each free slot, and keep its best ``target``."""
     diaries = _diaries(lookup(meetings, troubled.select("diary").distinct(), "diary", "semi"))
     free = f"filter(slots, s -> NOT exists(booked, b -> {_overlap('b.', 's.')}))"
     now = [*_MEETING, *_SPAN, "diary", "instructor_clash", "student_clashes"]
@@ -172,35 +175,37 @@ def _best_moves(
         .where(f"instructor_clash OR gain >= {min_gain} AND NOT target.is_new")
     )
     nearest = F.expr("abs(target.begins - begins)")
-    order = [F.desc("instructor_clash"), "target.is_new", F.desc("gain"), nearest]
-    return first_row(gains, ["diary"], [*order, *_MEETING, "target.begins"])
+    return first_row(gains, _MEETING, ["target.is_new", F.desc("gain"), nearest, "target.begins"])
 
 
 def _compatible(proposals: DataFrame, attendance: _Attendance) -> DataFrame:
-    """Of two moves of courses with common students that collide or cure one clash, keep one."""
-    ranked = proposals.withColumn("merit", F.struct("instructor_clash", "gain", *_MEETING))
+    """Of two moves with a common instructor or student that collide or cure one clash, keep one."""
+    merit = F.struct("instructor_clash", ~F.col("target.is_new"), "gain", *_MEETING)
+    ranked = proposals.withColumn("merit", merit)
     rivals = ranked.selectExpr("course_id AS other_id", "struct(*) AS rival")
     meets = lookup(lookup(attendance.shared, ranked, "course_id"), rivals, "other_id")
     interfere = f"{_overlap('rival.', '')} OR {_overlap('rival.target.', 'target.')}"
     beaten = meets.where(f"rival.merit > merit AND ({interfere})").select(*_MEETING)
+    beaten = beaten.unionByName(_beaten_within(ranked, ["diary"]))
     if attendance.overloaded is not None:
-        beaten = beaten.unionByName(_beaten_within_loads(ranked, attendance.overloaded))
+        in_loads = lookup(attendance.overloaded, ranked, "course_id")
+        beaten = beaten.unionByName(_beaten_within(in_loads, LOAD))
     return proposals.join(beaten.distinct(), _MEETING, "anti")
 
 
-def _beaten_within_loads(ranked: DataFrame, overloaded: DataFrame) -> DataFrame:
-    """Hold each move against the best that leaves or enters each span of its accounts' weeks."""
+def _beaten_within(ranked: DataFrame, week: list[str]) -> DataFrame:
+    """Hold each move against the best that leaves or enters each span of one person's ``week``."""
     both = """stack(2, true, begins, ends, false, target.begins, target.ends)
               AS (leaves, begins, ends)"""
-    spans = lookup(overloaded, ranked, "course_id").selectExpr(*LOAD, *_MEETING, "merit", both)
+    spans = ranked.selectExpr(*week, *_MEETING, "merit", both)
     best = (
-        spans.groupBy(*LOAD, "leaves", *_SPAN)
+        spans.groupBy(*week, "leaves", *_SPAN)
         .agg(F.max("merit").alias("merit"))
-        .groupBy(*LOAD, "leaves")
+        .groupBy(*week, "leaves")
         .agg(F.collect_list(F.struct(*_SPAN, "merit")).alias("best"))
     )
     outdone = f"exists(best, b -> b.merit > merit AND {_overlap('b.', '')})"
-    return lookup(spans, best, [*LOAD, "leaves"]).where(outdone).select(*_MEETING)
+    return lookup(spans, best, [*week, "leaves"]).where(outdone).select(*_MEETING)
 
 
 def _affected(
