@@ -1,9 +1,11 @@
-"""AES-128-GCM column encryption.
+"""AES-128-GCM column encryption, and keyed hashes.
 
-This protects a column at rest and can be undone by whoever holds the key. It is not a way to
+Encryption protects a column at rest and can be undone by whoever holds the key. It is not a way to
 store login credentials, which call for a slow salted hash.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +16,34 @@ KEY_BYTES = 16
 # A stored value is a 12-byte nonce, the ciphertext and a 16-byte tag.
 OVERHEAD_BYTES = 28
 
+# The block size of SHA-256, and the bytes of the inner and outer pad of an HMAC (RFC 2104).
+_BLOCK_BYTES = 64
+_PADS = 0x36, 0x5C
+
+
+def hmac_sha256(spark: SparkSession, key: bytes, message: ColumnOrName) -> Column:
+    """Return the HMAC-SHA-256 of bytes, or of a text's UTF-8 bytes, in lower-case hex digits."""
+    block = (sha256(key).digest() if len(key) > _BLOCK_BYTES else key).ljust(_BLOCK_BYTES, b"\0")
+    inner, outer = (_secret(spark, bytes(byte ^ pad for byte in block)) for pad in _PADS)
+    digest = F.unhex(F.sha2(F.concat(inner, as_column(message).cast("binary")), 256))
+    return F.sha2(F.concat(outer, digest), 256)
 
-class Cipher:
-    """Encrypts and decrypts columns under one key.
 
-    The key enters a query as a one-row subquery. As a literal it would be printed in every plan,
-    and so in the event log.
+def _secret(spark: SparkSession, value: bytes) -> Column:
+    """Bring a key into a query as a one-row subquery.
+
+    As a literal it would be printed in every plan, and so in the event log.
     """
+    return spark.sql("SELECT k FROM VALUES (:k) AS secret(k)", args={"k": value}).scalar()
+
+
+class Cipher:
+    """Encrypts and decrypts columns under one key, which no plan shows."""
 
     def __init__(self, spark: SparkSession, key: bytes) -> None:
         if len(key) != KEY_BYTES:
             raise ValueError(f"An AES-128 key has {KEY_BYTES} bytes, not {len(key)}")
-        self._key = spark.sql("SELECT k FROM VALUES (:k) AS secret(k)", args={"k": key}).scalar()
+        self._key = _secret(spark, key)
 
     def encrypt(self, plain: ColumnOrName) -> Column:
         """Encrypt bytes, or all UTF-8 bytes of a text, with a new random nonce for each row."""

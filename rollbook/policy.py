@@ -21,5 +21,11 @@ WAITLIST_ORDER = ("priority", "request_date", "waitlist_id")
 # Library calls never read the clock, so a rerun gives the same result. The command line does.
 REPORT_TIME = datetime(2026, 6, 26, 12, 0)
 
+# Students who were last active before this day go to the archive.
+ARCHIVE_BEFORE = date(2025, 6, 26)
+
+# The fewest students who may share their traits in an export for research.
+LEAST_RESEARCH_GROUP = 5
+
 # Models learn from the semesters that start before this day, and are judged on the others.
 TRAINING_CUTOFF = date(2026, 1, 1)

@@ -126,7 +126,6 @@ def test_a_micro_batch_of_requests_reads_as_much_from_tenfold_tables(
         return read
 
     small, large = map(read_by_a_micro_batch, SIZES)
-    print("READ", small, large)
     assert large < 1.3 * small and large < SIZES[1]
 
 
@@ -152,7 +151,6 @@ def test_a_delivery_of_grades_reads_as_much_from_tenfold_state(spark, tmp_path,
         return rows_read(spark, harness.folder / "log", partial(deliver, regrades))
 
     small, large = map(read_by_a_delivery, SIZES)
-    print("READ", small, large)
     assert large < 1.3 * small
 
 
