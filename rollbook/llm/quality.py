@@ -1,27 +1,29 @@
 """Rejecting documents whose statistics lie far from those of their language and source."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import with_columns
-from rollbook.llm.corpus import map_blocks, read_table, whole_text, write_step
-from rollbook.llm.robust_covariance import chi_square_quantile, fit_cohorts, squared_distance
+from rollbook.llm.arrays import Batches, with_columns
+from rollbook.llm.corpus import map_batches, map_blocks, read_table, whole_text, write_step
+from rollbook.llm.robust_covariance import fit_cohorts, shrunk, squared_distance
 from rollbook.llm.text_statistics import STATISTICS, text_statistics
 from rollbook.operators.skew import lookup
 
-# The transformed statistics, each with its least standard deviation. A share is mostly near 0, so
-# its logarithm is taken after adding the amount below which it says nothing about quality.
+# The transformed statistics, each with its least standard deviation. A share's logarithm is taken
+# after adding the amount below which it says nothing about quality. The first three vary in any
+# prose, far above their floors. The others are often 0 in most of a cohort, and then have no spread.
 FEATURES = {
-    "ln(word_chars / n_words)": 0.07,
-    "ln(n_symbols / word_chars + 0.01)": 0.25,
-    "ln(n_capitals / word_chars + 0.03)": 0.25,
-    "ln(n_digits / word_chars + 0.08)": 0.25,
-    "ln(n_punctuation / word_chars + 0.02)": 0.25,
-    "ln(n_repeat_words / n_words + 0.12)": 0.25,
-    "ln(n_dup_line_words / n_words + 0.1)": 0.25,
+    "ln(word_chars / n_words)": 0.005,
+    "ln(n_capitals / word_chars + 0.03)": 0.02,
+    "ln(n_punctuation / word_chars + 0.02)": 0.02,
+    "ln(n_symbols / word_chars + 0.01)": 0.15,
+    "ln(n_digits / word_chars + 0.08)": 0.15,
+    "ln(n_repeat_words / n_words + 0.12)": 0.15,
+    "ln(n_dup_line_words / n_words + 0.1)": 0.15,
 }
 
 # From the narrowest cohort to the widest.
@@ -32,27 +34,29 @@ _COHORTS = (("lang", "source"), ("lang",), ())
 class OutlierRule:
     """The base rules, and how the documents that pass them are judged.
 
-    A fit rests on the share ``support`` of a cohort and needs ``min_cohort`` documents. A document
-    is an outlier if normal data would lie that far out with a chance below ``tail``.
+    A fit rests on the share ``support`` of a cohort. With ``half_trust`` documents it counts as much
+    as that of the next wider cohort. A document beyond ``max_distance`` is an outlier. Normal data
+    would hardly pass 5.5, but the statistics of short texts have heavier tails.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     support: float = 0.75
-    min_cohort: int = 50
-    tail: float = 1e-4
+    half_trust: int = 20
+    max_distance: float = 9.0
 
 
 def judge_quality(docs: DataFrame, rule: OutlierRule = OutlierRule()) -> DataFrame:
     """Return doc_id, the text statistics, base_failed, the Mahalanobis ``distance`` and kept.
 
     A document that passes the base rules is measured against the robust fit of its language and
-    source. If those have too few such documents, the fit is that of its language, and then that of
-    the corpus. If even that has too few, the document is kept and its distance is null.
+    source. That fit is shrunk toward the language's, that toward the corpus's, and that toward a
+    wide spread, each the more the fewer documents it rests on. So there is one rule at every size.
 
     There is one row per input row, whatever its id, and repeated rows weigh in as often as they
     occur. Null and empty texts have all counts 0 and fail the base rules. A null language or source
-    is one of its own. Other columns are ignored.
+    is one of its own. Equal documents lie at distance 0 from their own fit, and no rows give none.
+    Other columns are ignored.
     """
     rows = docs.select(
         "doc_id", *(F.col(name).cast("string") for name in _COHORTS[0]), whole_text()
@@ -67,15 +71,13 @@ def judge_quality(docs: DataFrame, rule: OutlierRule = OutlierRule()) -> DataFra
         .withColumn("group", _cohort_id(_COHORTS[0]))
     )
     passed = measured.where("NOT base_failed")
-    memberships = _memberships(passed, rule.min_cohort)
-    points = write_step(lookup(passed, memberships, "group").select("cohort", "vector"))
-    fits = fit_cohorts(points, list(FEATURES.values()), rule.support)
-    by_group = write_step(lookup(memberships.where("judges"), fits, "cohort"))
-    limit = chi_square_quantile(1 - rule.tail, len(FEATURES)) ** 0.5
+    cohorts = F.posexplode(F.array(*map(_cohort_id, _COHORTS))).alias("width", "cohort")
+    points = write_step(passed.select("group", "vector", cohorts))
+    by_group = write_step(_group_fits(points, rule))
     return (
         lookup(measured, by_group, "group", "left")
         .withColumn("distance", F.sqrt(squared_distance(len(FEATURES))))
-        .withColumn("kept", F.expr(f"NOT base_failed AND coalesce(distance <= {limit}, true)"))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= rule.max_distance))
         .select("doc_id", *STATISTICS, "base_failed", "distance", "kept")
     )
 
@@ -90,17 +92,24 @@ def _cohort_id(columns: tuple[str, ...]) -> Column:
     return F.xxhash64(F.to_json(F.struct(F.lit(len(columns)).alias("columns"), *columns)))
 
 
-def _memberships(passed: DataFrame, min_cohort: int) -> DataFrame:
-    """Return each ``group`` with the fitted cohorts that it is in, of which one ``judges`` it."""
-    groups = passed.groupBy("group", *_COHORTS[0]).count()
-    cohorts = F.posexplode(F.array(*map(_cohort_id, _COHORTS))).alias("width", "cohort")
-    members = write_step(groups.select("group", "count", cohorts))
-    large = members.groupBy("cohort").agg(F.sum("count").alias("n")).where(f"n >= {min_cohort}")
-    narrowest = F.min_by("cohort", "width").alias("judge")
-    judges = lookup(members, large, "cohort").groupBy("group").agg(narrowest)
-    fitted = lookup(members, judges.selectExpr("judge AS cohort").distinct(), "cohort")
-    flagged = lookup(fitted, judges, "group").withColumn("judges", F.expr("cohort = judge"))
-    return write_step(flagged.select("group", "cohort", "judges"))
+def _group_fits(points: DataFrame, rule: OutlierRule) -> DataFrame:
+    """Return each ``group`` with the blend of the fits of its three cohorts."""
+    fits = fit_cohorts(points.select("cohort", "vector"), list(FEATURES.values()), rule.support)
+    members = points.groupBy("group", "width", "cohort").count()
+    sizes = members.groupBy("cohort").agg(F.sum("count").alias("count"))
+    widest_first = "sort_array(collect_list(struct(width, count, center, whitening)), false) AS fits"
+    chains = lookup(members.drop("count"), fits.join(sizes, "cohort"), "cohort").groupBy("group")
+    return map_batches(
+        chains.agg(F.expr(widest_first)),
+        partial(_blend, rule.half_trust),
+        "group bigint, center array<double>, whitening array<double>",
+    )
+
+
+def _blend(half_trust: int, batches: Batches) -> Batches:
+    for batch in batches:
+        centers, whitenings = zip(*(shrunk(fits, half_trust) for fits in batch["fits"].to_pylist()))
+        yield with_columns(batch.select(["group"]), center=centers, whitening=whitenings)
 
 
 def _count_block(block: pa.RecordBatch) -> pa.RecordBatch:

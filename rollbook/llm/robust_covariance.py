@@ -21,6 +21,9 @@ from rollbook.sources.scratch import materialize, materialize_counted
 # The last step takes back all rows within this quantile of the distances of normal data.
 _REWEIGHTING_QUANTILE = 0.975
 
+# The quartiles of a normal distribution lie this many standard deviations apart.
+_QUARTILE_RANGE = 1.349
+
 _BANDS_PER_E_FOLD = 16
 _SETTLED_CHANGE = 0.01
 
@@ -34,10 +37,11 @@ _FIT_SCHEMA = (
 def fit_cohorts(points: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
     """Return ``center`` and ``whitening`` for each ``cohort`` of rows with a ``vector``.
 
-    The fit rests on the share ``support`` of a cohort's rows. ``floors`` are the least standard
-    deviations. Their squares are added to the diagonal, as a statistic that is constant in most
-    rows would otherwise make the covariance singular. Steps run from two starts, the classical fit
-    and a ball around the medians, until no determinant falls by 1%. The lower one is reweighted.
+    The fit rests on the share ``support`` of a cohort's rows. A statistic that is constant in most
+    of them would make the covariance singular, so a direction that varies less than the ``floors``
+    allow is widened to those. All other directions are left as the data have them. Steps run from
+    two starts, means with deviations and medians with quartiles, until no determinant falls by 1%.
+    The lower one is reweighted.
     """
     fits, unsettled = materialize_counted(_starts(points, floors))
     while unsettled:
@@ -64,6 +68,27 @@ def squared_distance(dimensions: int) -> Column:
     return F.expr(" + ".join(f"pow({whitened(row)}, 2)" for row in range(dimensions)))
 
 
+def whitening_of(covariance: np.ndarray) -> np.ndarray:
+    """Return, row by row, the triangular matrix that takes a covariance to the identity."""
+    return np.linalg.inv(np.linalg.cholesky(covariance)).ravel()
+
+
+def shrunk(fits: Sequence[dict], half_trust: int) -> tuple[np.ndarray, np.ndarray]:
+    """Blend the fits of ever narrower cohorts of ``count`` rows into one centre and whitening.
+
+    Each is mixed with the blend before it, and the widest with a spread of 1 in all directions. Its
+    share is a half at ``half_trust`` rows, and its odds grow with the fourth power of its rows.
+    """
+    center = np.array(fits[0]["center"])
+    covariance = np.eye(len(center))
+    for fit in fits:
+        trust = 1 / (1 + (half_trust / fit["count"]) ** 4)
+        shift, whitening = fit["center"] - center, np.reshape(fit["whitening"], covariance.shape)
+        own = np.linalg.inv(whitening.T @ whitening) + (1 - trust) * np.outer(shift, shift)
+        center, covariance = center + trust * shift, (1 - trust) * covariance + trust * own
+    return center, whitening_of(covariance)
+
+
 def chi_square_cdf(value: float, degrees: int) -> float:
     """Return the chi-square distribution function, from the series of the incomplete gamma."""
     shape, half = degrees / 2, value / 2
@@ -81,12 +106,12 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
 
 def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """Return two diagonal fits per cohort: means with deviations, and medians with the floors."""
+    """Return two diagonal fits per cohort: a classical one, and one from quartiles."""
 
-    def fit(attempt: int, center: str, variance: str) -> str:
+    def fit(attempt: int, center: str, deviation: str) -> str:
         values = [f"vector[{at}]" for at in range(len(floors))]
         whitening = (
-            f"1 / sqrt({variance.format(value)} + {floor**2})" if value == other else "0D"
+            f"1 / greatest({deviation.format(value)}, {floor})" if value == other else "0D"
             for value, floor in zip(values, floors)
             for other in values
         )
@@ -95,7 +120,9 @@ def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
             'center', array({", ".join(map(center.format, values))}),
             'whitening', array({", ".join(whitening)}))"""
 
-    both = fit(0, "avg({})", "var_pop({})"), fit(1, "percentile_approx({}, 0.5, 1000)", "0")
+    quartiles = "percentile_approx({0}, array(0.25, 0.5, 0.75), 1000)"
+    spread = f"({quartiles}[2] - {quartiles}[0]) / {_QUARTILE_RANGE}"
+    both = fit(0, "avg({})", "stddev_pop({})"), fit(1, f"{quartiles}[1]", spread)
     starts = points.groupBy("cohort").agg(F.expr(f"array({', '.join(both)}) AS fits"))
     return starts.selectExpr("cohort", "inline(fits)", "double('inf') AS log_det")
 
@@ -123,11 +150,13 @@ def _solve(floors: np.ndarray, nearest: float, consistency: float, bands: pa.Tab
     means = shares @ moments[:, 1:] / (shares @ counts)
     center, products = means[:size], np.zeros((size, size))
     products[np.triu_indices(size)] = products.T[np.triu_indices(size)] = means[size:]
-    covariance = consistency * (products - np.outer(center, center)) + np.diag(floors**2)
+    scales = np.outer(floors, floors)
+    variances, axes = np.linalg.eigh(consistency * (products - np.outer(center, center)) / scales)
+    covariance = (axes * np.maximum(variances, 1)) @ axes.T * scales
     log_det = min(np.linalg.slogdet(covariance).logabsdet, before["log_det"])
     fit = {
         "center": [center],
-        "whitening": [np.linalg.inv(np.linalg.cholesky(covariance)).ravel()],
+        "whitening": [whitening_of(covariance)],
         "log_det": [log_det],
         "change": [log_det - before["log_det"]],
     }

@@ -1,5 +1,6 @@
 """Text statistics against plain loops, and the robust fit against planted outliers."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -9,8 +10,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rollbook.llm.corpus import read_table
-from rollbook.llm.quality import judge_quality, quality_outliers
-from rollbook.llm.robust_covariance import chi_square_quantile, fit_cohorts
+from rollbook.llm.quality import FEATURES, judge_quality, quality_outliers
+from rollbook.llm.robust_covariance import chi_square_cdf, chi_square_quantile, fit_cohorts
 from rollbook.llm.text_statistics import text_statistics
 from tests.llm.samples import documents, odd_rows, prose, table, with_clashing_columns
 
@@ -66,6 +67,72 @@ def test_a_document_is_judged_by_its_own_source(spark):
     assert sorted(row.doc_id for row in result if not row.kept) == [-3, -2, -1]
 
 
+def styled(seed, capitals, stops):
+    """Return 300 invented words, of which the given shares have a capital and a full stop."""
+    words = prose(seed, 300).replace(",", "").replace(".", "").split()
+    words = [word.title() if at < 300 * capitals else word for at, word in enumerate(words)]
+    return " ".join(word + "." * (at < 300 * stops) for at, word in enumerate(words))
+
+
+def vectors_of(texts):
+    n = {name: np.array(column) for name, column in text_statistics(pa.array(texts)).items()}
+    of_characters = {"n_capitals": 0.03, "n_punctuation": 0.02, "n_symbols": 0.01, "n_digits": 0.08}
+    shares = [n[name] / n["word_chars"] + least for name, least in of_characters.items()]
+    repeats = [n["n_repeat_words"] / n["n_words"] + 0.12, n["n_dup_line_words"] / n["n_words"] + 0.1]
+    return np.log([n["word_chars"] / n["n_words"], *shares, *repeats]).T
+
+
+def plain_distances(vectors):
+    """Run concentration steps on sorted rows from random starts, and reweight the best fit."""
+    scales = np.outer(*[list(FEATURES.values())] * 2)
+
+    def fit(rows, coverage):
+        factor = coverage / chi_square_cdf(chi_square_quantile(coverage, 7), 9)
+        values, axes = np.linalg.eigh(factor * np.cov(rows.T, bias=True) / scales)
+        covariance = axes @ np.diag(np.maximum(values, 1)) @ axes.T * scales
+        offsets = vectors - rows.mean(axis=0)
+        squares = (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
+        return np.linalg.det(covariance), squares
+
+    def concentrated(seed):
+        found = fit(np.random.default_rng(seed).choice(vectors, 20), 0.75)
+        for _ in range(15):
+            found = fit(vectors[np.argsort(found[1])[: len(vectors) * 3 // 4]], 0.75)
+        return found
+
+    _, squares = min(map(concentrated, range(5)), key=lambda found: found[0])
+    return fit(vectors[squares <= chi_square_quantile(0.975, 7)], 0.975)[1] ** 0.5
+
+
+def test_verdicts_equal_a_plain_fit_and_see_a_broken_correlation(spark):
+    shares = [random.Random(seed).uniform(0.05, 0.6) for seed in range(396)]
+    texts = [styled(1000, 0.1, 0.5), styled(1001, 0.5, 0.1)]
+    texts += [styled(seed, 0.3, 0.3).replace("a", "#") for seed in (1002, 1003)]
+    texts += [styled(seed, share, share) for seed, share in enumerate(shares)]
+    vectors = vectors_of(texts)
+    assert ((vectors[4:].min(axis=0) <= vectors[:2]) & (vectors[:2] <= vectors[4:].max(0))).all()
+    result = sorted(judge_quality(documents(spark, enumerate(texts))).collect())
+    expected = plain_distances(vectors)
+    assert [row.distance for row in result] == pytest.approx(expected, rel=0.05)
+    assert [row.kept for row in result] == list(expected <= 9) == [False] * 4 + [True] * 396
+
+
+def test_one_more_document_changes_a_distance_but_little(spark):
+    def judged_among(count):
+        rows = [(0, prose(0, 80).replace(" ", " <*> "))]
+        rows += [(at, prose(at, 80)) for at in range(1, count)]
+        return judge_quality(documents(spark, rows)).where("NOT kept").collect()
+
+    (fewer,), (more,) = judged_among(49), judged_among(50)
+    assert fewer.doc_id == more.doc_id == 0
+    assert fewer.distance == pytest.approx(more.distance, rel=0.1)
+
+
+def test_a_cohort_of_equal_documents_is_kept(spark):
+    result = judge_quality(documents(spark, [(at, prose(1, 80)) for at in range(70)])).collect()
+    assert len(result) == 70 and all(row.kept and row.distance < 1e-6 for row in result)
+
+
 def test_the_sample_loses_its_junk_and_keeps_its_prose(spark, sample):
     judged = quality_outliers(spark, sample).join(read_table(spark, sample, "labels"), "doc_id")
     outcomes = Counter((row.quality, row.kept) for row in judged.where("NOT base_failed").collect())
