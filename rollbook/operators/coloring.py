@@ -1,80 +1,76 @@
-"""Greedy graph colouring, best-connected node first, in blocks of bounded size."""
+"""Colouring a graph with joins, so that no node could take a lower colour.
 
-from collections.abc import Callable
-from itertools import groupby
-from operator import itemgetter
+In each pass every node that has no colour, or could lower it, bids for one that no neighbour has.
+Of neighbours with the same bid the best-connected wins, so the winners of a colour are an
+independent set and all take it at once. Colours only fall, and the first bidder always wins, so the
+passes end, and then every node has the lowest colour that its neighbours leave.
+
+At first a node leaves one free colour for each neighbour ahead of it, which settles a clique of any
+size in one pass. Later it draws among that many (compare Johansson, 1999).
+"""
+
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators import union_all
-from rollbook.operators.components import connected_components
-from rollbook.operators.ordered import running_total
-from rollbook.operators.skew import group_limit, lookup
-from rollbook.sources.scratch import known_count, materialize, materialize_counted
+from rollbook.operators.skew import lookup
+from rollbook.sources.scratch import materialize, materialize_counted
 
 
 def greedy_colors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each ``node`` the lowest ``color`` from 1 that no neighbour before it has.
-
-    ``nodes`` has ``node``, ``degree``, a ``zone`` that no edge leaves, and a ``color`` that is null
-    unless it is settled beforehand. ``edges`` names each two neighbours once, as ``src``, ``dst``.
+    """Give each ``node`` the lowest ``color`` from 1 that none of its neighbours has.
 
-    A node waits only for neighbours of higher degree (Jones and Plassmann, 1993), and even a hub
-    has few of those. Each pass cuts a zone's uncoloured nodes, in their order, into blocks that fit
-    a task, and a block colours every node that does not wait for another block. The first block
-    always finishes, so a large clique advances by a block per pass. The result is that of one
-    sequential sweep, however the blocks fall.
-
-    If the edges are known to exceed one block, each connected component becomes a zone of its own,
-    so that all of them advance in every pass.
+    ``nodes`` has ``node``, ``degree`` and a ``color`` that is null unless it is fixed beforehand.
+    ``edges`` names each two neighbours once, as ``src``, ``dst``. The draws are hashes, so the
+    result does not depend on how rows are partitioned. A hub's neighbours are never gathered, only
+    the set of their colours.
     """
-    limit = group_limit(nodes.sparkSession)
-    if (known_count(edges) or 0) > limit:
-        parts = nodes.join(connected_components(edges), "node", "left")
-        nodes = materialize(parts.withColumn("zone", F.coalesce("component", "zone")))
-    unsettled = nodes.where("color IS NULL")
-    turns = unsettled.selectExpr("node", "zone", "degree", "xxhash64(node) AS tie")
     links = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, rival)")
-    rivals = nodes.selectExpr(
-        "node AS rival", "color AS rival_color", "struct(degree, xxhash64(node) AS tie) AS turn"
-    )
-    waits = lookup(lookup(links, turns, "node"), rivals, "rival")
-    waits = waits.where("rival_color IS NOT NULL OR turn > struct(degree, tie)").drop("turn")
-    pending, remaining = materialize_counted(waits.unionByName(turns, allowMissingColumns=True))
-    colored = [nodes.select("node", "color").dropna()]
-    while remaining:
-        loads = pending.groupBy(*turns.columns).count()
-        order = [F.desc("degree"), F.desc("tie")]
-        blocks = running_total(loads, ["zone"], order, F.col("count"), "rows", sized_by=nodes)
-        fresh = materialize(
-            lookup(pending, blocks.selectExpr("node", f"rows DIV {limit} AS block"), "node")
-            .groupBy("zone", "block")
-            .applyInArrow(_block_sweep(), "node bigint, color int")
+    state = materialize(
+        nodes.selectExpr(
+            "node",
+            "struct(degree, xxhash64(node) AS tie) AS turn",
+            "int(color) AS color",
+            "color IS NOT NULL AS is_fixed",
+            "color IS NULL AS has_bid",
         )
-        colored.append(fresh)
-        uncolored = lookup(pending, fresh, "node", "anti")
-        informed = lookup(uncolored, fresh.toDF("rival", "color"), "rival", "left")
-        pending, remaining = materialize_counted(
-            informed.withColumn("rival_color", F.coalesce("rival_color", "color")).drop("color"),
-            replacing=pending,
-        )
-    return union_all(colored)
+    )
+    bids = None
+    for draw in count():
+        bids, bidders = materialize_counted(_bids(state, links, draw), replacing=bids)
+        if not bidders:
+            return state.select("node", "color")
+        state = materialize(_awarded(state, links, bids), replacing=state)
 
 
-def _block_sweep() -> Callable[[pa.Table], pa.Table]:
-    """Build the task function. Being local, it travels to executors that lack this package."""
+def _bids(state: DataFrame, links: DataFrame, draw: int) -> DataFrame:
+    """Return the nodes that have a free colour below their own, each with one such ``bid``."""
+    movable = state.where("NOT (is_fixed OR color <=> 1)").select("node", "turn", "color")
+    rivals = state.selectExpr("node AS rival", "struct(turn, color, has_bid) AS other")
+    seen = (
+        lookup(lookup(links, movable, "node"), rivals, "rival")
+        .unionByName(movable, allowMissingColumns=True)
+        .groupBy(*movable.columns)
+        .agg(
+            F.collect_set("other.color").alias("taken"),
+            F.expr("int(count_if(other.has_bid AND other.turn > turn)) AS ahead"),
+        )
+    )
+    free = "slice(array_except(sequence(1, size(taken) + ahead + 1), taken), 1, ahead + 1)"
+    options = seen.selectExpr("*", f"filter({free}, own -> color IS NULL OR own < color) AS free")
+    choice = f"hash(node, {draw})" if draw else "ahead"
+    bid = f"free[pmod({choice}, size(free))] AS bid"
+    return options.where("size(free) > 0").selectExpr("node", "turn", bid)
 
-    def sweep(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("degree", "descending"), ("tie", "descending")])
-        waits = zip(*(block[name].to_pylist() for name in ("node", "rival", "rival_color")))
-        colors: dict[int, int] = {}
-        for node, rows in groupby(waits, key=itemgetter(0)):
-            taken = {known or colors.get(rival) for _, rival, known in rows if rival is not None}
-            if None not in taken:
-                colors[node] = min(set(range(1, len(taken) + 2)) - taken)
-        schema = pa.schema([("node", pa.int64()), ("color", pa.int32())])
-        return pa.table([list(colors), list(colors.values())], schema=schema)
 
-    return sweep
+def _awarded(state: DataFrame, links: DataFrame, bids: DataFrame) -> DataFrame:
+    rivals = bids.selectExpr("node AS rival", "bid", "turn AS rival_turn")
+    contested = lookup(lookup(links, bids, "node"), rivals, ["rival", "bid"])
+    beaten = contested.where("rival_turn > turn").selectExpr("node", "bid", "false AS wins")
+    results = bids.selectExpr("node", "bid", "true AS wins").union(beaten).groupBy("node", "bid")
+    return (
+        state.join(results.agg(F.every("wins").alias("wins")), "node", "left")
+        .withColumns({"color": F.expr("IF(wins, bid, color)"), "has_bid": F.isnotnull("bid")})
+        .drop("bid", "wins")
+    )

@@ -59,7 +59,7 @@ def exam_slots(spark: SparkSession, source: Source) -> DataFrame:
     """Give each course the lowest exam slot of its semester in which its students are all free.
 
     The courses of a semester's heaviest load all conflict, so they are simply numbered, and their
-    pairs are never formed. The others follow, those with the most conflicts first.
+    pairs are never formed. The others bid for slots, and those with more conflicts win.
     """
     tables = open_tables(spark, source)
     rows = materialize(semester_enrollments(tables).distinct())
@@ -79,13 +79,13 @@ def exam_slots(spark: SparkSession, source: Source) -> DataFrame:
     degrees = conflicts.selectExpr("explode(array(src, dst)) AS node").groupBy("node").count()
     courses = materialize(
         tables["course"]
-        .selectExpr("course_id AS node", "semester_id AS zone")
+        .selectExpr("course_id AS node", "semester_id")
         .dropna()
         .join(degrees, "node", "left")
         .join(numbered, "node", "left")
-        .selectExpr("node", "zone", "coalesce(count, 0) + coalesce(mates, 0) AS degree", "color")
+        .withColumn("degree", F.expr("coalesce(count, 0) + coalesce(mates, 0)"))
     )
     slots = greedy_colors(courses, conflicts).toDF("node", "exam_slot")
     return courses.join(slots, "node").selectExpr(
-        "node AS course_id", "zone AS semester_id", "degree AS conflicts", "exam_slot"
+        "node AS course_id", "semester_id", "degree AS conflicts", "exam_slot"
     )

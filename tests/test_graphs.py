@@ -9,7 +9,6 @@ import pytest
 
 from rollbook.operators import coloring, paths, search
 from rollbook.operators.components import connected_components, cyclic_components
-from rollbook.operators.skew import GROUP_LIMIT_SETTING
 from rollbook.plans.curriculum.prerequisites import gateway_course_rank
 from rollbook.sources.tables import summary_table
 from tests.comparison import sql_rows
@@ -139,15 +138,28 @@ def test_a_deep_search_leaves_other_chains_out_of_its_closure(spark, monkeypatch
     assert rows_of(closure.call_args.args[0], "src") == [(number,) for number in range(10)]
 
 
-def test_a_clique_is_coloured_a_block_at_a_time(spark, configure, monkeypatch):
-    configure({GROUP_LIMIT_SETTING: 2_000})
+def test_a_clique_is_coloured_in_one_pass(spark, monkeypatch):
     write = Mock(wraps=coloring.materialize)
     monkeypatch.setattr(coloring, "materialize", write)
-    nodes = spark.range(100).selectExpr("id AS node", "1 AS zone", "99 AS degree")
+    nodes = spark.range(100).selectExpr("id AS node", "99 AS degree")
     nodes = nodes.selectExpr("*", "CAST(NULL AS INT) AS color")
     clique = summary_table(spark, list(combinations(range(100), 2)), "src bigint, dst bigint")
     assert rows_of(coloring.greedy_colors(nodes, clique), "color") == [(n + 1,) for n in range(100)]
-    assert write.call_count == 3
+    assert write.call_count == 2
+
+
+def test_a_dense_graph_is_coloured_in_fewer_passes_than_it_has_colours(spark, monkeypatch):
+    write = Mock(wraps=coloring.materialize_counted)
+    monkeypatch.setattr(coloring, "materialize_counted", write)
+    edges = random.Random(1).sample(list(combinations(range(150), 2)), 10_000)
+    around = neighbours([*edges, *((dst, src) for src, dst in edges)])
+    degrees = [(node, len(around[node]), None) for node in range(150)]
+    nodes = summary_table(spark, degrees, "node bigint, degree bigint, color int")
+    found = coloring.greedy_colors(nodes, summary_table(spark, edges, "src bigint, dst bigint"))
+    colors = dict(found.collect())
+    for node, color in colors.items():
+        assert color == min(set(range(1, 151)) - {colors[other] for other in around[node]})
+    assert 2 * write.call_count < max(colors.values())
 
 
 @pytest.mark.parametrize("dataset", ["sample", "messy"])
