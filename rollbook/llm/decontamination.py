@@ -8,7 +8,7 @@
 The benchmark stays in tables, so it may have any size. Only the filter is broadcast.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cache, partial
 from itertools import pairwise
 
@@ -127,14 +127,14 @@ def _weighted(listed: DataFrame, rule: MatchRule) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, items: DataFrame, rule: MatchRule, filter_bytes: int) -> DataFrame:
+def _candidates(texts: DataFrame, items: DataFrame, rule: MatchRule, max_bytes: int) -> DataFrame:
     """Return the document key and wording of the pairs that have windows within the radius."""
     schema = ", ".join(f"{name} bigint" for name in _WINDOW)
     windows = map_batches(items, partial(_index_items, rule), schema)
     # Spans grow by half or more from one to the next, so there are a few dozen at most.
     index, measured = materialize_measured(windows, spans=F.collect_set("span"))
     keys = index.select(F.explode(F.array("key", "opening")))
-    known = share(texts.sparkSession, BloomFilter(keys, known_count(index), filter_bytes))
+    known = share(texts.sparkSession, BloomFilter(keys, known_count(index), max_bytes))
     scan = partial(_list_hits, rule, sorted(measured["spans"] or []), known)
     hits = map_batches(texts, scan, f"{KEY_SCHEMA}, found bigint, key bigint")
     near = lookup(hits, index, "key").where(f"bit_count(found ^ fingerprint) <= {rule.radius}")
@@ -194,7 +194,7 @@ def _item_windows(
         yield span, openings, words.fingerprints(starts, window_size(span))
 
 
-def _list_hits(rule: MatchRule, spans: Sequence[int], known: Broadcast, batches: Batches) -> Batches:
+def _list_hits(rule: MatchRule, spans: list[int], known: Broadcast, batches: Batches) -> Batches:
     """Yield the keys, with their fingerprints, that the texts' windows may share with an item's."""
     for block in blocks(batches):
         hashes, bounds = term_hashes(block["text"])

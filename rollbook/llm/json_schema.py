@@ -34,7 +34,7 @@ _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
 # Spark reads no JSON that nests deeper.
 _MAX_NESTING = 1000
 
-# ``parent`` is a check's place in the level above, and ``role`` the combinator that it serves there.
+# ``parent`` is a check's place in the level above, and ``role`` the combinator that it serves.
 _FAILURE = "parent: int, role: string, problems: array<string>"
 _OUTCOME = f"{_FAILURE}, unchecked: array<string>, path: string, anyOf: int, oneOf: int, `not`: int"
 _REQUIRED_ROLE = "allOf"
@@ -67,7 +67,7 @@ def violations(value: Column, schema: Column, bad_patterns: Sequence[str] = ())
 
 
 def invalid_patterns(schemas: DataFrame, schema: Column) -> list[str]:
-    """Return the patterns in some schemas that are no regular expressions, and would fail a task."""
+    """Return the patterns in some schemas that are no regular expressions and would fail a job."""
     quoted = F.regexp_extract_all(F.to_json(schema), F.lit(f'"pattern":({JSON_STRING})'))
     compile_pattern, invalid = schemas.sparkSession._jvm.java.util.regex.Pattern.compile, []
     for (text,) in schemas.select(F.explode(quoted)).distinct().coalesce(1).toLocalIterator():
@@ -87,7 +87,11 @@ def _most_levels(value: Column, schema: Column) -> Column:
 
 
 def _check(
-    value: Column, schema: Column, path: Column, role: str = _REQUIRED_ROLE, refs: Column | None = None
+    value: Column,
+    schema: Column,
+    path: Column,
+    role: str = _REQUIRED_ROLE,
+    refs: Column | None = None,
 ) -> Column:
     """Name a check. ``refs`` are the references that were followed since the value was reached."""
     refs = _none("string") if refs is None else refs
@@ -120,19 +124,20 @@ def _outcome(check: Column, root: Column, bad_patterns: Sequence[str]) -> Column
         return ~keyword.isin(*CHECKED, *ANNOTATIONS) | _choose(keyword, unusable)
 
     broken = F.filter(keywords, lambda keyword: _choose(keyword, _breaches(check, is_bad_pattern)))
-    lacking = F.array_except(_rule(check, "required", "array<string>"), F.map_keys(check["members"]))
+    required = _rule(check, "required", "array<string>")
+    lacking = F.array_except(required, F.map_keys(check["members"]))
     is_false = F.isnull(check["rules"]) & (F.to_json(check["schema"]) == "false")
     problems = _joined(
         F.when(is_false, F.array(_at(check, "not allowed"))),
         F.transform(broken, lambda keyword: _at(check, keyword)),
         F.transform(lacking, lambda name: F.format_string("%s.%s: required", check["path"], name)),
     )
-    unchecked = F.filter(keywords, is_unchecked)
+    unchecked, label = F.filter(keywords, is_unchecked), _at(check, "unchecked ")
     return _named(
         parent=check["parent"],
         role=check["role"],
         problems=problems,
-        unchecked=F.transform(unchecked, lambda own: _at(check, F.concat(F.lit("unchecked "), own))),
+        unchecked=F.transform(unchecked, lambda keyword: F.concat(label, keyword)),
         path=check["path"],
         **{role: F.array_size(_options(check, role)) for role in ("anyOf", "oneOf", "not")},
     )
@@ -144,7 +149,8 @@ def _breaches(check: Column, is_bad_pattern: Column) -> dict[str, Column]:
     kind = _choose(F.left(text, F.lit(1)), _TYPES).otherwise("number")
     number = F.when(kind == "number", _as(value, "double"))
     string = F.when(kind == "string", _as(value, "string"))
-    types = F.coalesce(_rule(check, "type", "array<string>"), F.array(_rule(check, "type", "string")))
+    one_type, pattern = (_rule(check, keyword, "string") for keyword in ("type", "pattern"))
+    types = F.coalesce(_rule(check, "type", "array<string>"), F.array(one_type))
     items = _printed(check["elements"])
     breaches = {
         "type": ~F.exists(
@@ -156,7 +162,7 @@ def _breaches(check: Column, is_bad_pattern: Column) -> dict[str, Column]:
         "maximum": number > _rule(check, "maximum", "double"),
         "exclusiveMinimum": number <= _exclusive_bound(check, "minimum"),
         "exclusiveMaximum": number >= _exclusive_bound(check, "maximum"),
-        "pattern": F.when(~is_bad_pattern, ~F.regexp_like(string, _rule(check, "pattern", "string"))),
+        "pattern": F.when(~is_bad_pattern, ~F.regexp_like(string, pattern)),
         "uniqueItems": _rule(check, "uniqueItems", "boolean") & (F.array_distinct(items) != items),
     }
     sizes = {
@@ -177,7 +183,7 @@ def _exclusive_bound(check: Column, side: str) -> Column:
 
 
 def _further_checks(check: Column, at: Column, root: Column) -> Column:
-    path = check["path"]
+    value, path, refs = check["value"], check["path"], check["refs"]
 
     def of_member(entry: Column) -> Column:
         declared = F.try_element_at(_rule(check, "properties", _OBJECT), entry["key"])
@@ -186,17 +192,16 @@ def _further_checks(check: Column, at: Column, root: Column) -> Column:
         return _check(entry["value"], schema, F.concat(path, F.lit("."), entry["key"]))
 
     def of_element(item: Column, index: Column) -> Column:
-        schema = F.coalesce(F.get(_rule(check, "prefixItems", _ARRAY), index), _rule(check, "items"))
+        declared = F.get(_rule(check, "prefixItems", _ARRAY), index)
+        schema = F.coalesce(declared, _rule(check, "items"))
         return _check(item, schema, F.concat(path, F.lit("["), index.cast("string"), F.lit("]")))
 
     def combined(role: str) -> Column:
-        return F.transform(
-            _options(check, role), lambda own: _check(check["value"], own, path, role, check["refs"])
-        )
+        return F.transform(_options(check, role), lambda own: _check(value, own, path, role, refs))
 
-    refs = F.array_append(check["refs"], _rule(check, "$ref", "string"))
+    followed = F.array_append(refs, _rule(check, "$ref", "string"))
     found = _joined(
-        F.array(_check(check["value"], _referred(check, root), path, refs=refs)),
+        F.array(_check(value, _referred(check, root), path, refs=followed)),
         *map(combined, (_REQUIRED_ROLE, "anyOf", "oneOf", "not")),
         F.transform(F.map_entries(check["members"]), of_member),
         F.transform(check["elements"], of_element),

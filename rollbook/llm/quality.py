@@ -15,7 +15,7 @@ from rollbook.operators.skew import lookup
 
 # The transformed statistics, each with its least standard deviation. A share's logarithm is taken
 # after adding the amount below which it says nothing about quality. The first three vary in any
-# prose, far above their floors. The others are often 0 in most of a cohort, and then have no spread.
+# prose, far above their floors. The others are often 0 in most of a cohort, and so lack a spread.
 FEATURES = {
     "ln(word_chars / n_words)": 0.005,
     "ln(n_capitals / word_chars + 0.03)": 0.02,
@@ -34,9 +34,9 @@ _COHORTS = (("lang", "source"), ("lang",), ())
 class OutlierRule:
     """The base rules, and how the documents that pass them are judged.
 
-    A fit rests on the share ``support`` of a cohort. With ``half_trust`` documents it counts as much
-    as that of the next wider cohort. A document beyond ``max_distance`` is an outlier. Normal data
-    would hardly pass 5.5, but the statistics of short texts have heavier tails.
+    A fit rests on the share ``support`` of a cohort. With ``half_trust`` documents it counts as
+    much as that of the next wider cohort. A document beyond ``max_distance`` is an outlier. Normal
+    data would hardly pass 5.5, but the statistics of short texts have heavier tails.
     """
 
     min_words: int = 50
@@ -97,10 +97,10 @@ def _group_fits(points: DataFrame, rule: OutlierRule) -> DataFrame:
     fits = fit_cohorts(points.select("cohort", "vector"), list(FEATURES.values()), rule.support)
     members = points.groupBy("group", "width", "cohort").count()
     sizes = members.groupBy("cohort").agg(F.sum("count").alias("count"))
-    widest_first = "sort_array(collect_list(struct(width, count, center, whitening)), false) AS fits"
+    widest_first = "sort_array(collect_list(struct(width, count, center, whitening)), false)"
     chains = lookup(members.drop("count"), fits.join(sizes, "cohort"), "cohort").groupBy("group")
     return map_batches(
-        chains.agg(F.expr(widest_first)),
+        chains.agg(F.expr(widest_first).alias("fits")),
         partial(_blend, rule.half_trust),
         "group bigint, center array<double>, whitening array<double>",
     )

@@ -30,7 +30,9 @@ _SIGNS = [
 ]
 
 # The code points of scripts without spaces: Thai, Lao, Tibetan, Myanmar, Khmer, kana, ideographs.
-_UNSPACED = [(0x0E00, 0x109F), (0x1780, 0x17FF), (0x3040, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F)]
+_UNSPACED = [
+    (0x0E00, 0x109F), (0x1780, 0x17FF), (0x3040, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F),
+]
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 

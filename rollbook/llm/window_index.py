@@ -99,7 +99,9 @@ def block_keys(openings: np.ndarray, fingerprints: np.ndarray, radius: int) -> n
     return mix(mix(fingerprints[:, None] & masks) + openings[:, None] + masks * GOLDEN)
 
 
-def item_stretches(weights: np.ndarray, width: int, share: float) -> Iterator[tuple[int, np.ndarray]]:
+def item_stretches(
+    weights: np.ndarray, width: int, share: float
+) -> Iterator[tuple[int, np.ndarray]]:
     """Yield the spans at which an item is indexed, each with the stretches that get a window.
 
     ``weights`` has the share of the item's weight that each of its shingles of ``width`` words has,

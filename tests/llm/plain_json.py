@@ -73,7 +73,8 @@ def plain_violations(value, schema, path="$", root=None):
     broken = [word for word, rule in schema.items() if word in holds and not holds[word](rule)]
     for word, (wanted, compare) in _BOUNDS.items():
         if word in schema and kind == wanted:
-            broken += [word] * (not compare(value if kind == "number" else len(value), schema[word]))
+            size = value if kind == "number" else len(value)
+            broken += [word] * (not compare(size, schema[word]))
     found = {f"{path}: {word}" for word in broken}
     further = [(value, option, path) for option in schema.get("allOf", [])]
     if "$ref" in schema:

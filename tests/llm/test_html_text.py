@@ -77,9 +77,9 @@ CITATION = "A. Writer, On the reading of pages, Journal of Examples 12, 1999"
     [
         f'<article class="post comments-open"><h2>Title</h2>{BODY}</article>',
         f'<div class="comments-open"><h2>Title</h2>{BODY}</div>',
-        f'<article>{BODY}<section id="discussion"><h2>Discussion</h2><p>So.</p></section></article>',
+        f'<article>{BODY}<section id="discussion"><h2>Discussion</h2><p>So.</section></article>',
         f'<div>{BODY}<section id="related-work"><h2>Related work</h2><p>None.</p></section></div>',
-        f'<article>{BODY}<section class="related-work"><h2>Earlier</h2><p>{ONE}</section></article>',
+        f'<article>{BODY}<section class="related-work"><h2>Past</h2><p>{ONE}</section></article>',
         f'<div>{BODY}<h2 id="side-effects">Side effects</h2>{BODY}</div>',
         f'<div>{BODY}<pre><code>x = 1 <span class="comment"># one</span></code></pre></div>',
         f'<div class="lead"><h1>Title</h1><p>A lead.</p></div><div class="rest">{BODY}</div>',
@@ -95,7 +95,8 @@ def test_no_name_link_or_wrapper_costs_an_article_its_text(article):
 
 
 @pytest.mark.parametrize(
-    "box", [f'<div class="ad">{NOISE}</div>', '<p class="share">Share this</p>', f"<ul>{LINKS}</ul>"]
+    "box",
+    [f'<div class="ad">{NOISE}</div>', '<p class="share">Share this</p>', f"<ul>{LINKS}</ul>"],
 )
 def test_a_box_between_paragraphs_is_left_out(box):
     assert main_text(f"<div><p>{ONE}</p>{box}<p>{TWO}</p></div>") == f"{ONE} {TWO}"

@@ -87,7 +87,8 @@ def test_lengths_that_never_add_up_keep_few_windows_open_and_leave_only_full_one
             assert sum(len(piece.ids) for piece in window) == 100
             placed.update((piece.doc_id, at) for piece in window for at in piece.ids)
         assert packer.levels.sum() <= 5
-    placed.update((piece.doc_id, at) for own in packer.flush(0) for piece in own for at in piece.ids)
+    for window in packer.flush(0):
+        placed.update((piece.doc_id, at) for piece in window for at in piece.ids)
     assert placed == Counter((doc_id, at) for doc_id in range(300) for at in range(51))
 
 

@@ -31,7 +31,8 @@ def chats(seed, count):
 def plain_trie(rows, turnless=()):
     def in_turn(row):
         role, text = row[2] or "", row[3] or ""
-        return row[1] is not None, row[1] or 0, sha256(f"{len(role)}:{role}{text}".encode()).digest()
+        digest = sha256(f"{len(role)}:{role}{text}".encode()).digest()
+        return row[1] is not None, row[1] or 0, digest
 
     said, members = defaultdict(tuple, dict.fromkeys(turnless, ())), defaultdict(list)
     for conv_id, _, role, text in sorted(rows, key=in_turn):
@@ -76,7 +77,8 @@ def test_an_estimate_of_one_is_never_wrong_and_seldom_withheld(spark, max_bytes,
 def test_the_trie_is_exact_however_often_the_sketch_errs(spark, sketch_bytes):
     rows, listed = chats(1, 120), [-9000, 5, -70_000, 5]
     ids = table(spark, zip(listed), "conv_id bigint")
-    assert nodes_of(prefix_trie(turns_of(spark, rows), ids, sketch_bytes)) == plain_trie(rows, listed)
+    trie = prefix_trie(turns_of(spark, rows), ids, sketch_bytes)
+    assert nodes_of(trie) == plain_trie(rows, listed)
 
 
 def test_conversations_that_are_too_long_for_one_task(spark, as_if_huge):
@@ -114,4 +116,5 @@ def test_odd_rows(spark):
 def test_tables_without_turns(spark):
     nothing = turns_of(spark, [])
     assert not nodes_of(prefix_trie(nothing))
-    assert nodes_of(prefix_trie(nothing, table(spark, [(3,)], "conv_id int"))) == plain_trie([], [3])
+    ids = table(spark, [(3,)], "conv_id int")
+    assert nodes_of(prefix_trie(nothing, ids)) == plain_trie([], [3])

@@ -78,7 +78,8 @@ def vectors_of(texts):
     n = {name: np.array(column) for name, column in text_statistics(pa.array(texts)).items()}
     of_characters = {"n_capitals": 0.03, "n_punctuation": 0.02, "n_symbols": 0.01, "n_digits": 0.08}
     shares = [n[name] / n["word_chars"] + least for name, least in of_characters.items()]
-    repeats = [n["n_repeat_words"] / n["n_words"] + 0.12, n["n_dup_line_words"] / n["n_words"] + 0.1]
+    of_words = {"n_repeat_words": 0.12, "n_dup_line_words": 0.1}
+    repeats = [n[name] / n["n_words"] + least for name, least in of_words.items()]
     return np.log([n["word_chars"] / n["n_words"], *shares, *repeats]).T
 
 

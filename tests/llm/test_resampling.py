@@ -82,7 +82,7 @@ def test_checksums_equal_those_of_zlib(strings, skipped):
 
 
 def test_checksums_of_strings_that_are_folded_many_times():
-    strings = [random.Random(at).randbytes(size) for at, size in enumerate([64, 65, 128, 10**6] * 2)]
+    strings = list(map(random.Random(1).randbytes, [64, 65, 128, 10**6] * 2))
     assert crc32s(pa.array(strings)).tolist() == list(map(zlib.crc32, strings))
 
 

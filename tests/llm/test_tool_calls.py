@@ -144,7 +144,8 @@ def test_random_conversations_equal_a_plain_version(spark):
         rows += own
         expected += plain_transcript(conv_id, own)
     found = linked(spark, draw.sample(rows, len(rows))).collect()
-    assert sorted((*row[:3], sorted(row.problems), row.message) for row in found) == sorted(expected)
+    lines = [(*row[:3], sorted(row.problems), row.message) for row in found]
+    assert sorted(lines) == sorted(expected)
     assert len({row[:3] for row in found}) < len({row[:4] for row in found}) == len(found)
     in_order = [(*row[:3], row.role == "tool") for row in found]
     assert in_order == sorted(in_order)
