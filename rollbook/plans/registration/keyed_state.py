@@ -58,11 +58,6 @@ def is_current(store: Store) -> bool:
     return not any(_is_stale(store, name) for name in _SUMMARIES)
 
 
-def sort_by_course(store: Store, terms: Terms = USUAL_TERMS) -> None:
-    """Rewrite the tables that are read by course, unless they are sorted. The caller commits."""
-    _rewrite(store, {name: store[name] for name in _unsorted(store, terms)})
-
-
 def prepare(store: Store, terms: Terms = USUAL_TERMS) -> None:
     """Sort the tables and work out the summaries, as far as that is needed. The caller commits."""
     unsorted = {name: store[name] for name in _unsorted(store, terms)}

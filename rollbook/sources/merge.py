@@ -22,7 +22,7 @@ MAX_BROADCAST_IDS = 2_000_000
 # Filtering a table by a batch's ids pays once it has this many bytes per row of the batch.
 _WORTH_NARROWING = 100
 
-# One task sorts and writes a batch of this size. A larger one is shuffled into ranges of keys.
+# A batch of this size has one writer per partition. A larger one is shuffled into ranges of keys.
 _ROWS_FOR_ONE_WRITER = 250_000
 
 
@@ -103,11 +103,14 @@ class Batch:
         self, rows: DataFrame, layout: Layout | None
     ) -> tuple[DataFrame, list[str] | None]:
         """Keep sorted files from overlapping, as a key would then cost a page in each of them."""
-        if not (layout and layout.order):
-            return rows, self.partitions.get(layout)
-        if self.count <= _ROWS_FOR_ONE_WRITER:
-            return rows.coalesce(1), self.partitions.get(layout)
-        return rows, None
+        partitions = self.partitions.get(layout)
+        if partitions is None or not layout.order:
+            return rows, partitions
+        if self.count > _ROWS_FOR_ONE_WRITER:
+            return rows, None
+        if len(partitions) > 1:
+            return rows.repartition(F.expr(layout.expression)), partitions
+        return rows.coalesce(1), partitions
 
     def _is_small_beside(self, table: DataFrame) -> bool:
         fits = self.count <= MAX_BROADCAST_IDS

@@ -138,9 +138,9 @@ def test_tables_arranged_by_id_range_give_the_same_decisions(spark, tmp_path, su
         enrollment=[(n, number, number, None, DAY) for n, number in enumerate(ids)],
     )
     store = working_store(spark, frames(spark, **data), tmp_path, ledger.BASE_TABLES)
-    keyed_state.sort_by_course(store)
-    if summarised:
-        keyed_state.prepare(store)
+    keyed_state.prepare(store)
+    if not summarised:
+        store.drop(keyed_state.COUNTERS)
     assert sorted(store.folders("enrollment")) == ["1", "2", "3", "4"]
 
     first = [request(1, ids[1], ids[0])]
