@@ -1,8 +1,8 @@
 """Reading a feed of files, and applying each micro-batch to a store exactly once.
 
 No row may be dropped however late it comes, which rules out watermarks. Without them Spark's own
-state store would keep every key for ever, so these jobs keep their state in partitioned tables,
-where a micro-batch reads only the partitions that it touches and writes only what it changes.
+state store would keep every key for ever, so these jobs keep their state in sorted tables, where a
+micro-batch reads only the pages around its own keys and writes only what it changes.
 """
 
 import logging
