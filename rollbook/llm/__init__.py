@@ -1,4 +1,4 @@
-"""Preparing text for language-model training: extraction, filtering, deduplication and packing.
+"""Preparing text for language-model training: extraction, selection, deduplication and tokens.
 
 Unless an operator says otherwise, it treats odd input like this:
 
