@@ -106,25 +106,29 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
 
 def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """Return two diagonal fits per cohort: a classical one, and one from quartiles."""
-
-    def fit(attempt: int, center: str, deviation: str) -> str:
-        values = [f"vector[{at}]" for at in range(len(floors))]
-        whitening = (
-            f"1 / greatest({deviation.format(value)}, {floor})" if value == other else "0D"
-            for value, floor in zip(values, floors)
-            for other in values
-        )
-        return f"""named_struct(
-            'attempt', {attempt},
-            'center', array({", ".join(map(center.format, values))}),
-            'whitening', array({", ".join(whitening)}))"""
-
-    quartiles = "percentile_approx({0}, array(0.25, 0.5, 0.75), 1000)"
-    spread = f"({quartiles}[2] - {quartiles}[0]) / {_QUARTILE_RANGE}"
-    both = fit(0, "avg({})", "stddev_pop({})"), fit(1, f"{quartiles}[1]", spread)
-    starts = points.groupBy("cohort").agg(F.expr(f"array({', '.join(both)}) AS fits"))
-    return starts.selectExpr("cohort", "inline(fits)", "double('inf') AS log_det")
+    """Return two diagonal fits per cohort: a classical one, and one from quartiles.
+
+    Both come from a histogram of each statistic, whose bins spread a large cohort over many tasks.
+    """
+    values = points.select("cohort", F.posexplode("vector").alias("at", "value"))
+    floor = F.array(*map(F.lit, floors))[F.col("at")]
+    rounded = (F.round(F.col("value") / floor) * floor).alias("value")
+    bins = values.groupBy("cohort", "at", floor.alias("floor"), rounded).count()
+    statistics = bins.groupBy("cohort", "at", "floor").agg(
+        F.expr("sum(value * count) / sum(count) AS mean"),
+        F.expr("sum(value * value * count) / sum(count) AS square"),
+        F.expr("percentile(value, array(0.25, 0.5, 0.75), count) AS quartiles"),
+    )
+    both = f"""stack(2,
+        0, mean, sqrt(greatest(square - mean * mean, 0)),
+        1, quartiles[1], (quartiles[2] - quartiles[0]) / {_QUARTILE_RANGE}
+    ) AS (attempt, center, spread)"""
+    axes = "sort_array(collect_list(struct(at, center, greatest(spread, floor) AS spread))) AS axes"
+    fits = statistics.selectExpr("cohort", "at", "floor", both).groupBy(*_FIT).agg(F.expr(axes))
+    diagonal = "transform(axes, x -> transform(axes, y -> IF(x.at = y.at, 1 / x.spread, 0)))"
+    return fits.selectExpr(
+        *_FIT, "axes.center", f"flatten({diagonal}) AS whitening", "double('inf') AS log_det"
+    )
 
 
 def _refit(rows: DataFrame, floors: Sequence[float], nearest: float, coverage: float) -> DataFrame:
