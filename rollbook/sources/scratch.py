@@ -72,9 +72,7 @@ def materialize_counted(
     """Materialize the rows, and count them all or those that meet a condition."""
     count = F.expr("count(*)") if where is None else F.count_if(where)
     table, measured = materialize_measured(rows, count=count)
-    if replacing in _written:
-        folder, _ = _written.pop(replacing)
-        folder.remove()
+    discard(replacing)
     return table, measured["count"]
 
 
@@ -91,6 +89,14 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return table, measured
 
 
+def discard(*tables: DataFrame | None) -> None:
+    """Remove materialized tables that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if table in _written:
+            folder, _ = _written.pop(table)
+            folder.remove()
+
+
 def known_count(rows: DataFrame) -> int | None:
     """Return the number of rows of a materialized table, and None for any other DataFrame."""
     _, count = _written.get(rows, (None, None))
