@@ -29,28 +29,54 @@ class Repeat(NamedTuple):
 
 def scan_repeats(suffixes: Sequence[Suffix], min_length: int) -> Iterator[Repeat]:
     """Yield each maximal repeat of the sorted suffixes once, with all suffixes that have it."""
+    for before, after, members, _ in _extended_intervals(suffixes, min_length):
+        # Members that all go on with the same byte are reported by a deeper interval.
+        following = suffixes[min(members)].right[after : after + 1]
+        if not following or following != suffixes[max(members)].right[after : after + 1]:
+            yield Repeat(before, after, members)
+
+
+def scan_window_repeats(suffixes: Sequence[Suffix], window: int) -> Iterator[Repeat]:
+    """Yield those of ``scan_repeats`` that hold ``window`` bytes which only their members have."""
+    seen = set()
+    for before, _, members, shortest in _extended_intervals(suffixes, window):
+        if shortest <= window:
+            first = min(members)
+            after = common_prefix(suffixes[first].right, suffixes[max(members)].right)
+            if (before, after, first) not in seen:
+                seen.add((before, after, first))
+                yield Repeat(before, after, members)
+
+
+def diverse_sides(suffixes: Sequence[Suffix], repeat: Repeat) -> tuple[bool, bool]:
+    """Tell whether two members are seen to have different bytes before, and after, the repeat."""
+    before, after, members = repeat
+    preceding = {suffixes[at].left[before : before + 1] for at in members} - {b""}
+    following = {suffixes[at].right[after : after + 1] for at in members} - {b""}
+    return len(preceding) > 1, len(following) > 1
+
+
+def _extended_intervals(
+    suffixes: Sequence[Suffix], min_length: int
+) -> Iterator[tuple[int, int, list[int], int]]:
+    """Yield before, after, members, and the fewest bytes that tell those from other suffixes."""
     rights, lefts, copies = zip(*suffixes)
-    for after, first, end in prefix_intervals(rights, copies):
+    for after, outer_after, first, end in prefix_intervals(rights, copies):
         members = [at for at in range(first, end) if len(lefts[at]) + after >= min_length]
         members.sort(key=lefts.__getitem__)
         extensions = prefix_intervals([lefts[at] for at in members], [copies[at] for at in members])
-        for before, low, high in extensions:
-            if before + after < min_length:
-                continue
-            sharing = members[low:high]
-            # Members that all go on with the same byte are reported by a deeper interval.
-            following = rights[min(sharing)][after : after + 1]
-            if not following or following != rights[max(sharing)][after : after + 1]:
-                yield Repeat(before, after, sharing)
+        for before, outer_before, low, high in extensions:
+            if before + after >= min_length:
+                yield before, after, members[low:high], outer_before + outer_after + 2
 
 
 def prefix_intervals(
     strings: Sequence[bytes], copies: Sequence[int]
-) -> Iterator[tuple[int, int, int]]:
-    """Yield ``(length, first, end)`` for each widest range whose common prefix has that length.
+) -> Iterator[tuple[int, int, int, int]]:
+    """Yield ``(length, outer, first, end)`` for each widest range with a prefix of that length.
 
-    The strings must be sorted. One with several copies counts as that many equal strings.
-    Children come before their parents.
+    ``outer`` is the length of the range's parent, or -1. The strings must be sorted. One with
+    several copies counts as that many equal strings. Children come before their parents.
     """
     shared = [*(common_prefix(one, other) for one, other in pairwise(strings)), -1]
     stack = [(-1, 0)]
@@ -60,7 +86,7 @@ def prefix_intervals(
         first = at
         while stack[-1][0] > shared[at]:
             length, first = stack.pop()
-            yield length, first, at + 1
+            yield length, max(stack[-1][0], shared[at]), first, at + 1
         if stack[-1][0] < shared[at]:
             stack.append((shared[at], first))
 

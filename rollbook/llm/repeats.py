@@ -20,15 +20,21 @@ from rollbook.llm.corpus import (
     write_step,
 )
 from rollbook.llm.cutting import CUT_SCHEMA, cut_out
-from rollbook.llm.interval_tree import Repeat, Suffix, scan_repeats
+from rollbook.llm.interval_tree import Suffix, diverse_sides, scan_repeats, scan_window_repeats
+from rollbook.llm.layout_hashes import LAYOUT, layout_of, united_layout
 from rollbook.llm.repeat_extension import maximal_groups
 from rollbook.llm.suffix_array import ENTRY, SuffixArray
 from rollbook.llm.texts import Texts
 from rollbook.operators.skew import lookup
+from rollbook.sources.scratch import discard
 
 MIN_LENGTH = 100
 BUCKET_SUFFIXES = 2048
 
+# A piece of a repeat, named by its first occurrence: a hash of that text's key, start and length.
+_PIECE = ["owner", "low", "length"]
+_DIVERSE = ["left_diverse", "right_diverse"]
+
 
 def remove_repeats(
     docs: DataFrame, min_length: int = MIN_LENGTH, bucket_suffixes: int = BUCKET_SUFFIXES
@@ -60,25 +66,35 @@ def remove_repeats(
 def repeat_groups(
     docs: DataFrame, min_length: int = MIN_LENGTH, bucket_suffixes: int = BUCKET_SUFFIXES
 ) -> DataFrame:
-    """List maximal repeats of at least ``min_length`` bytes, each with all of its occurrences.
+    """List the maximal repeat around each string of ``min_length`` bytes that occurs twice or more.
+
+    That repeat has just the string's occurrences and reaches as far, both ways, as they all agree.
+    So a passage that is also found elsewhere is listed beside the longer repeat around it. Mere
+    overlaps of listed repeats, which hold no such string of their own, are not listed: a run of one
+    letter has so many that the output would grow with its square.
 
     Returns one row per occurrence: repeat_id, length, n_occurrences, doc_id, start (in bytes) and
-    is_first. Each repeat reaches as far, both ways, as all its occurrences agree. Every string of
-    ``min_length`` bytes that occurs twice lies in a listed repeat with just its occurrences, so a
-    passage that is also found elsewhere is listed beside the longer repeat around it. A repeat of
-    which each such string also occurs elsewhere may be left out: a run of one letter has so many
-    that the output would grow with its square. Odd input is treated as in ``remove_repeats``.
+    is_first. ``bucket_suffixes`` and odd input are treated as in ``remove_repeats``.
     """
     texts = keyed_texts(docs)
     array = SuffixArray(texts, min_length, bucket_suffixes)
-    members = array.scan(
+    scanned = array.scan(
         partial(_memberships, min_length),
-        "bucket bigint, entry bigint, repeat int, low int, length int",
+        f"{KEY_SCHEMA}, low int, length int, left_diverse boolean, right_diverse boolean, "
+        "bucket bigint, entry bigint, offset int",
     )
-    pieces = lookup(array.places(), members, ENTRY).selectExpr(
-        "bucket", "repeat", "length", *KEY, "start + low AS start"
+    members = write_step(scanned.withColumn("owner", F.xxhash64(*KEY)).drop(*KEY))
+    places = array.places()
+    parts = write_step(_joined_up(members, places))
+    heads = members.select(F.xxhash64(*_PIECE).alias("part"), *ENTRY, "offset")
+    occurrences = write_step(
+        lookup(places, lookup(heads, parts, "part"), ENTRY).selectExpr(
+            "part", "length", *_DIVERSE, *KEY, "start + offset AS start"
+        )
     )
-    return maximal_groups(write_step(_joined_up(write_step(pieces))), texts)
+    array.discard()
+    discard(members)
+    return maximal_groups(parts, occurrences, texts)
 
 
 def maximal_repeat_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,51 +113,46 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _joined_up(pieces: DataFrame) -> DataFrame:
+def _joined_up(members: DataFrame, places: DataFrame) -> DataFrame:
     """Join the overlapping pieces, one per anchor, in which the scans find a long repeat.
 
-    Two pieces belong together if they have the same occurrences, all shifted by the same amount.
+    Two pieces belong together if their occurrences lie alike around the first. That is told from
+    hashes of their entries' places, so no piece is listed copy by copy. Each ``part`` that results
+    is named after its leftmost piece.
     """
-    piece = ["bucket", "repeat"]
-    firsts = pieces.groupBy(*piece).agg(F.min(F.struct(*KEY, "start")).alias("first"))
-    patterns = (
-        lookup(pieces, firsts, piece)
-        .groupBy(*piece, "first", "length")
-        .agg(
-            F.expr("bit_xor(xxhash64(doc_key, text_hash, start - first.start)) AS pattern"),
-            F.count("*").alias("n_occurrences"),
-        )
-        .selectExpr("*", "first.start AS low", "first.start + length AS high")
+    entries = places.groupBy(*ENTRY).agg(*layout_of("start"))
+    pieces = (
+        lookup(members, entries, ENTRY)
+        .groupBy(*_PIECE, *_DIVERSE)
+        .agg(*united_layout(F.expr("offset - low")))
+        .withColumn("high", F.expr("low + length"))
     )
-    # All pieces of a pattern have their first occurrence in one text, which bounds these windows.
-    along = Window.partitionBy("pattern").orderBy("low", "high")
+    # One text's length bounds these windows.
+    along = Window.partitionBy("owner", *LAYOUT).orderBy("low", "high")
     reach = F.max("high").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    opened = patterns.withColumn("opens", F.coalesce(F.col("low") > reach, F.lit(True)))
+    opened = pieces.withColumn("opens", F.col("low") > reach)
     chains = opened.withColumn("chain", F.count_if("opens").over(along))
-    end = F.max("high").over(Window.partitionBy("pattern", "chain"))
-    heads = chains.withColumn("length", end - F.col("low")).where("opens")
-    return lookup(pieces.drop("length"), heads, piece).select(
-        F.xxhash64("pattern", "low").alias("part"),
-        "pattern",
-        "low",
-        "length",
-        "n_occurrences",
-        *KEY,
-        "start",
-        (F.struct(*KEY, "start") == F.col("first")).alias("is_first"),
+    joined = chains.groupBy("owner", *LAYOUT, "chain").agg(
+        F.min_by(F.xxhash64(*_PIECE), "low").alias("part"),
+        F.min("low").alias("low"),
+        F.expr("max(high) - min(low) AS length"),
+        *(F.some(side).alias(side) for side in _DIVERSE),
     )
+    return joined.selectExpr("part", *_PIECE, *_DIVERSE, "n_places AS n_occurrences")
 
 
-def _repeats(window: int, entries: pa.RecordBatch) -> Iterator[tuple[int, Repeat]]:
-    """Yield each repeat with its number in its bucket. Members are row numbers of the batch."""
+def _buckets(entries: pa.RecordBatch) -> Iterator[tuple[int, list[Suffix]]]:
+    """Yield the first row number and the suffixes of each bucket that can hold a repeat."""
     rows = zip(*(entries[name].to_pylist() for name in ("context", "lead", "has_copies")))
     suffixes = [Suffix(text[lead:], text[:lead][::-1], 1 + more) for text, lead, more in rows]
     for first, end in pairwise(group_bounds(entries["bucket"].to_numpy()).tolist()):
-        if end - first == 1 and suffixes[first].copies == 1:
-            continue
-        found = scan_repeats(suffixes[first:end], window)
-        for number, (before, after, members) in enumerate(found):
-            yield number, Repeat(before, after, [first + member for member in members])
+        if end - first > 1 or suffixes[first].copies > 1:
+            yield first, suffixes[first:end]
+
+
+def _ranks(entries: pa.RecordBatch) -> list[int]:
+    """Number the entries in the corpus order of their first copies."""
+    return np.argsort(np.lexsort([entries[name] for name in ("start", *reversed(KEY))])).tolist()
 
 
 def _later_parts(window: int, entries: pa.RecordBatch) -> pa.RecordBatch:
@@ -149,30 +160,40 @@ def _later_parts(window: int, entries: pa.RecordBatch) -> pa.RecordBatch:
 
     All repeats of an entry contain its anchor, so those in which it is not first form one range.
     """
-    starts = entries["start"].to_numpy()
-    rank = np.argsort(np.lexsort([starts, *(entries[name] for name in reversed(KEY))])).tolist()
+    rank = _ranks(entries)
     befores, afters = [0] * len(rank), [0] * len(rank)
-    for _, (before, after, members) in _repeats(window, entries):
-        members.remove(min(members, key=rank.__getitem__))
-        for member in members:
-            befores[member] = max(befores[member], before)
-            afters[member] = max(afters[member], after)
-    anchors = starts + entries["lead"].to_numpy()
+    for first, suffixes in _buckets(entries):
+        for before, after, members in scan_repeats(suffixes, window):
+            rows = [first + member for member in members]
+            rows.remove(min(rows, key=rank.__getitem__))
+            for row in rows:
+                befores[row] = max(befores[row], before)
+                afters[row] = max(afters[row], after)
+    anchors = entries["start"].to_numpy() + entries["lead"].to_numpy()
     start, end = anchors - np.array(befores, np.int32), anchors + np.array(afters, np.int32)
     return with_columns(entries.select(KEY), start=start, end=end).filter(end > start)
 
 
 def _memberships(window: int, entries: pa.RecordBatch) -> pa.RecordBatch:
-    """Return a row for each entry of each repeat, with the repeat's range in its context."""
-    rows = (
-        (member, number, before, after)
-        for number, (before, after, members) in _repeats(window, entries)
-        for member in members
-    )
-    member, number, before, after = np.fromiter(rows, (np.int32, 4)).T
-    low = entries["lead"].to_numpy()[member] - before
+    """Return each piece's first occurrence with each entry that holds it, from ``offset`` on."""
+    rank, pieces, held_by = _ranks(entries), [], []
+    for first, suffixes in _buckets(entries):
+        for repeat in scan_window_repeats(suffixes, window):
+            rows = [first + member for member in repeat.members]
+            earliest, sides = min(rows, key=rank.__getitem__), diverse_sides(suffixes, repeat)
+            pieces.append((len(rows), earliest, repeat.before, repeat.after, *sides))
+            held_by += rows
+    sizes, *columns = np.array(pieces, np.int32).reshape(-1, 6).T
+    earliest, before, after, left, right = (np.repeat(column, sizes) for column in columns)
+    member, leads = np.array(held_by, np.int32), entries["lead"].to_numpy()
     return with_columns(
-        entries.select(ENTRY).take(member), repeat=number, low=low, length=before + after
+        entries.select(KEY).take(earliest),
+        low=(entries["start"].to_numpy() + leads)[earliest] - before,
+        length=before + after,
+        left_diverse=left > 0,
+        right_diverse=right > 0,
+        **{name: entries[name].take(member) for name in ENTRY},
+        offset=leads[member] - before,
     )
 
 

@@ -31,6 +31,7 @@ from rollbook.llm.corpus import (
 from rollbook.llm.texts import Texts
 from rollbook.operators import union_all
 from rollbook.operators.skew import hot_groups, lookup, split_groups, spread
+from rollbook.sources.scratch import discard
 
 ENTRY = ["bucket", "entry"]
 
@@ -48,16 +49,18 @@ class SuffixArray:
     """
 
     def __init__(self, texts: DataFrame, window: int, bucket_suffixes: int) -> None:
-        self._contexts = _shared_contexts(texts, window)
-        self._firsts = write_step(_first_copies(self._contexts, "size", "lead"))
-        pending, settled = write_step(_with_bytes(self._firsts, texts)), []
+        self._texts, self._tables = texts, []
+        shared = self._write(_shared_contexts(texts, window))
+        self._contexts = shared.withColumn("has_copies", F.lit(False))
+        self._firsts = self._write(_first_copies(self._contexts, "size", "lead"))
+        pending, settled = self._write(_with_bytes(self._firsts, texts)), []
         for windows in _SPLIT_WINDOWS:
             crowded = hot_groups(pending.select(*ENTRY).distinct(), ["bucket"], bucket_suffixes)
             if crowded is None:
                 break
             ordinary, pending = split_groups(pending, ["bucket"], crowded)
             settled.append(ordinary)
-            pending = write_step(_narrowed(pending, window, windows))
+            pending = self._write(_narrowed(pending, window, windows))
         # Whole contexts all differ, but different ones may have equal parts.
         self._whole, *self._parts = *settled, pending
 
@@ -82,13 +85,27 @@ class SuffixArray:
         )
 
     def places(self) -> DataFrame:
-        """Return every ``ENTRY`` with the key and start of each of its copies."""
-        entries = union_all([self._whole, *self._parts]).selectExpr(
+        """Return every ``ENTRY``, split ones too, with the key and start of each of its copies."""
+        copies = self._contexts.select(*ENTRY, *_PLACE)
+        repeated_rows = hot_groups(self._texts, KEY, 1)
+        if repeated_rows is not None:
+            once, again = split_groups(copies, KEY, repeated_rows)
+            copies = once.union(again.select(copies.columns).distinct())
+        if not self._parts:
+            return copies
+        parts = union_all(self._parts).selectExpr(
             *ENTRY, "origin.seed", "origin.content", "start - origin.start AS shift"
         )
-        copies = self._contexts.selectExpr("bucket AS seed", "entry AS content", *_PLACE).distinct()
-        found = lookup(copies, entries, ["seed", "content"])
-        return found.selectExpr(*ENTRY, *KEY, "start + shift AS start")
+        found = lookup(copies.toDF("seed", "content", *_PLACE), parts, ["seed", "content"])
+        return copies.union(found.selectExpr(*ENTRY, *KEY, "start + shift AS start"))
+
+    def discard(self) -> None:
+        """Free the array's disk space. Nothing that was derived from it lazily can be read then."""
+        discard(*self._tables)
+
+    def _write(self, rows: DataFrame) -> DataFrame:
+        self._tables.append(write_step(rows))
+        return self._tables[-1]
 
 
 def _shared_contexts(texts: DataFrame, window: int) -> DataFrame:
@@ -101,12 +118,11 @@ def _shared_contexts(texts: DataFrame, window: int) -> DataFrame:
         F.count("*").alias("n"), *(F.min(name).alias(name) for name in [*KEY, "place"])
     )
     unique = write_step(gather_marks(counted.where("n = 1")))
-    shared = map_blocks(
+    return map_blocks(
         lookup(texts, unique, KEY, "left"),
         partial(_list_shared, window),
         f"{KEY_SCHEMA}, start int, size int, lead int, bucket bigint, entry bigint",
     )
-    return write_step(shared).withColumn("has_copies", F.lit(False))
 
 
 def _first_copies(rows: DataFrame, *columns: str) -> DataFrame:

@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from rollbook.llm.interval_tree import Suffix, common_prefix, scan_repeats
+from rollbook.llm.interval_tree import Suffix, common_prefix, scan_repeats, scan_window_repeats
+from rollbook.llm.layout_hashes import layout_of, united_layout
 from rollbook.llm.repeats import remove_repeats, repeat_groups, suffix_array_dedup
 from tests.llm.samples import documents, odd_rows, prose, with_clashing_columns
 
@@ -100,11 +102,24 @@ def grown(texts, places, length):
     return before + length, *((own, at - before) for own, at in places)
 
 
-def test_groups_are_maximal_and_complete_and_cover_what_is_removed(spark):
-    rows = patchwork(5, 14)
+def edited_copies(count):
+    """Return copies of one text with up to two words changed, and a text full of symmetries."""
+    draw, rows = random.Random(count), []
+    for doc_id in range(count):
+        words = prose(3, 60).split()
+        for at in draw.sample(range(len(words)), draw.randrange(3)):
+            words[at] = draw.choice(["other", "else"])
+        rows.append((doc_id, " ".join(words)))
+    return [*rows, (count, "".join("ab"[at.bit_count() % 2] for at in range(512)))]
+
+
+@pytest.mark.parametrize(
+    ("rows", "bucket_suffixes"), [(patchwork(5, 14), 8), (edited_copies(30), 2048)]
+)
+def test_groups_equal_brute_force_and_cover_what_is_removed(spark, rows, bucket_suffixes):
     texts = {doc_id: text.encode() for doc_id, text in rows}
     groups, removed, listed = defaultdict(list), defaultdict(set), []
-    for row in repeat_groups(documents(spark, rows), 40, bucket_suffixes=8).collect():
+    for row in repeat_groups(documents(spark, rows), 40, bucket_suffixes).collect():
         groups[row.repeat_id].append(row)
         if not row.is_first:
             removed[row.doc_id].update(range(row.start, row.start + row.length))
@@ -119,13 +134,14 @@ def test_groups_are_maximal_and_complete_and_cover_what_is_removed(spark):
         ]
         assert sorted((row.doc_id, row.start) for row in [one, *others]) == everywhere
         assert grown(texts, everywhere, one.length) == (one.length, *everywhere)
+        assert one.n_occurrences == len(everywhere)
         listed.append((one.length, *everywhere))
     windows = defaultdict(list)
     for doc_id, text in texts.items():
         for start in range(len(text) - 39):
             windows[text[start : start + 40]].append((doc_id, start))
     expected = {grown(texts, places, 40) for places in windows.values() if len(places) > 1}
-    assert expected <= set(listed) and len(set(listed)) == len(listed)
+    assert sorted(listed) == sorted(expected)
     for doc_id, (spans, _) in brute_force(rows, 40).items():
         assert removed[doc_id] == {at for start, end in spans for at in range(start, end)}
 
@@ -152,6 +168,27 @@ def test_the_scan_finds_each_maximal_repeat_once(contexts, min_length):
     assert sorted(found) == sorted(expected)
 
 
+@given(st.dictionaries(st.tuples(_SHORT, _SHORT), st.integers(1, 2), min_size=1), st.integers(1, 5))
+def test_the_window_scan_finds_the_repeat_around_each_repeated_window(contexts, window):
+    suffixes = sorted(Suffix(*context, copies) for context, copies in contexts.items())
+    holders = defaultdict(set)
+    for at, (right, left, _) in enumerate(suffixes):
+        for before in range(max(window - len(right), 0), min(len(left), window) + 1):
+            holders[left[:before], right[: window - before]].add(at)
+    maximal = scan_repeats(suffixes, window)
+    expected = [(b, a, sorted(own)) for b, a, own in maximal if set(own) in holders.values()]
+    found = [(b, a, sorted(own)) for b, a, own in scan_window_repeats(suffixes, window)]
+    assert sorted(found) == sorted(expected)
+
+
+def test_shifted_layouts_unite_to_the_layout_of_the_shifted_places(spark):
+    rows = [(1, 0, 5, -5), (2, 0, 70_000, -5), (1, 0, 9, 300), (3, 0, 2_000_000_000, -17_000_000)]
+    places = spark.createDataFrame(rows, "doc_key bigint, text_hash bigint, start int, shift int")
+    united = places.groupBy("shift").agg(*layout_of("start")).agg(*united_layout(F.col("shift")))
+    shifted = places.withColumn("moved", F.expr("start + shift")).agg(*layout_of("moved"))
+    assert united.first() == shifted.first() != places.agg(*layout_of("start")).first()
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (None, prose(4, 80))]
     result = remove_repeats(with_clashing_columns(documents(spark, rows))).collect()
