@@ -3,9 +3,13 @@
 A join reads all of a table to find a few keys. Given a filter, the reader skips every row group and
 page whose lowest and highest value rule it out, which in sorted files is nearly all of them. The
 filter is made of ranges, because the reader holds a long ``IN`` list only against its two ends.
+More keys than one filter can name are shared out among several scans.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from math import ceil
+from operator import and_
 
 import numpy as np
 from pyspark.sql import Column
@@ -18,6 +22,24 @@ MAX_RANGES = 128
 Range = tuple[int, int]
 
 
+def scan_filters(columns: Sequence[str], keys: np.ndarray, most: int) -> list[Column]:
+    """Return 1 to ``most`` filters, so that each of the keys passes one and no row passes two.
+
+    ``keys`` has a row of ids per key. Each filter takes a run of them in the order of the files, so
+    many keys with the same first id, as of one huge course, are shared out too.
+    """
+    keys = keys[np.lexsort(keys.T[::-1])]
+    keys = keys[np.diff(keys, axis=0, prepend=~keys[:1]).any(axis=1)]
+    runs = np.array_split(keys, max(min(ceil(len(keys) / MAX_RANGES), most), 1))
+    filters = [reduce(and_, map(in_ranges, columns, map(covering_ranges, run.T))) for run in runs]
+    for at, run in enumerate(runs[1:], 1):
+        first = ", ".join(f"{value}L AS {column}" for column, value in zip(columns, run[0]))
+        onward = F.struct(*columns) >= F.expr(f"struct({first})")
+        filters[at - 1] &= ~onward
+        filters[at] &= onward
+    return filters
+
+
 def covering_ranges(ids: np.ndarray, most: int = MAX_RANGES) -> list[Range]:
     """Cover the ids by at most so many ascending ranges, leaving out the widest gaps."""
     ids = np.unique(ids.astype(np.int64))

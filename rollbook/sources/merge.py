@@ -8,11 +8,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators import union_all
-from rollbook.sources.key_ranges import covering_ranges, in_ranges
+from rollbook.sources.key_ranges import scan_filters
 from rollbook.sources.layout import Layout
 from rollbook.sources.scratch import estimated_bytes, materialize_measured
 from rollbook.sources.store import Store
@@ -22,6 +23,10 @@ MAX_BROADCAST_IDS = 2_000_000
 # Filtering a table by a batch's ids pays once it has this many bytes per row of the batch.
 _WORTH_NARROWING = 100
 
+# A further scan, for further keys, pays if the table has this many bytes for it to skip.
+_BYTES_PER_SCAN = 4 << 20
+MAX_SCANS = 16
+
 # A batch of this size has one writer per partition. A larger one is shuffled into ranges of keys.
 _ROWS_FOR_ONE_WRITER = 250_000
 
@@ -33,7 +38,7 @@ class Batch:
     rows: DataFrame
     count: int
     partitions: Mapping[Layout, list[str]]
-    _filters: dict[str, Column] = field(default_factory=dict, init=False, repr=False)
+    _keys: dict[tuple[str, ...], np.ndarray] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def scanned(cls, rows: DataFrame, *layouts: Layout) -> "Batch":
@@ -60,11 +65,11 @@ class Batch:
 
         No row whose key occurs in the batch is lost. As in ``narrow``, all rows may stay.
         """
-        if self._is_small_beside(table):
-            for column, kind in self.rows.select(*key).dtypes:
-                if kind == "bigint":
-                    table = table.where(self._filter_on(column))
-        return table
+        ids = tuple(column for column, kind in self.rows.select(*key).dtypes if kind == "bigint")
+        if not ids or not self._is_small_beside(table):
+            return table
+        scans = min(estimated_bytes(table) // _BYTES_PER_SCAN, MAX_SCANS)
+        return union_all(map(table.where, scan_filters(ids, self._keys_of(ids), scans)))
 
     def matching(self, table: DataFrame, *key: str) -> DataFrame:
         """Keep exactly the rows of a table whose key occurs in the batch."""
@@ -116,12 +121,12 @@ class Batch:
         fits = self.count <= MAX_BROADCAST_IDS
         return fits and estimated_bytes(table) >= _WORTH_NARROWING * self.count
 
-    def _filter_on(self, column: str) -> Column:
-        """Work out a column's ranges from its values, which are no more than a broadcast holds."""
-        if column not in self._filters:
-            ids = self.rows.select(column).dropna().toArrow()[column].to_numpy()
-            self._filters[column] = in_ranges(column, covering_ranges(ids))
-        return self._filters[column]
+    def _keys_of(self, columns: tuple[str, ...]) -> np.ndarray:
+        """Fetch the batch's ids, which are no more than a broadcast holds."""
+        if columns not in self._keys:
+            fetched = self.rows.select(*columns).dropna().toArrow()
+            self._keys[columns] = np.column_stack([ids.to_numpy() for ids in fetched.columns])
+        return self._keys[columns]
 
     @classmethod
     def _from(cls, rows: DataFrame, layouts: Sequence[Layout], measured: dict[str, Any]) -> "Batch":

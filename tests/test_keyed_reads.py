@@ -13,8 +13,9 @@ from rollbook.plans.maintenance.grade_postings import merge_postings
 from rollbook.plans.registration import keyed_state, ledger
 from rollbook.plans.registration.allocation import Terms, register_batch
 from rollbook.plans.registration.promotion import promote_waitlist
+from rollbook.sources import merge
 from rollbook.sources.housekeeping import compact
-from rollbook.sources.key_ranges import MAX_RANGES, covering_ranges, in_ranges
+from rollbook.sources.key_ranges import MAX_RANGES, covering_ranges, in_ranges, scan_filters
 from rollbook.sources.layout import Layout
 from rollbook.sources.merge import Batch
 from rollbook.sources.store import Store
@@ -51,6 +52,18 @@ def test_the_filter_keeps_exactly_the_ranges(spark, ranges):
     assert rows_of(spark.range(-20, 30).where(in_ranges("id", ranges))) == expected
 
 
+@pytest.mark.parametrize("count, most, scans", [(0, 4, 1), (400, 0, 1), (400, 2, 2), (400, 9, 4)])
+def test_each_key_passes_one_scan_and_no_row_passes_two(spark, count, most, scans):
+    grid = spark.range(4000).selectExpr("id DIV 1000 - 2 AS a", "id % 1000 - 500 AS b")
+    drawn = np.random.default_rng(1).choice(4000, count, replace=False).repeat(2)
+    keys = np.column_stack([drawn // 1000 - 2, drawn % 1000 - 500])
+    filters = scan_filters(grid.columns, keys, most)
+    tested = grid.select("*", *(test.alias(f"scan_{n}") for n, test in enumerate(filters)))
+    passes = {(a, b): sum(passed) for a, b, *passed in tested.collect()}
+    assert len(filters) == scans and max(passes.values()) == min(count, 1)
+    assert all(passes[a, b] == 1 for a, b in keys.tolist())
+
+
 @pytest.fixture(scope="module")
 def pairs(spark, tmp_path_factory):
     """A million pairs in no order, appended in three parts and compacted. A third have course 0."""
@@ -86,6 +99,17 @@ def test_more_ids_than_ranges_are_read_by_their_clusters(pairs, tmp_path, config
     assert look_up(pairs, wanted, tmp_path) < 25_000
 
 
+def test_a_thousand_scattered_pairs_cost_about_a_page_each(spark, tmp_path, monkeypatch):
+    size, store = 9_000_000, Store(spark, tmp_path / "store")
+    pair = (f"IF(id < {size // 3}, 0L, id DIV 20) AS course_id", "id AS student_id")
+    layout = Layout.by_id_range("course_id", "student_id")
+    store.append("pairs", spark.range(size).selectExpr(*pair), layout, partitions=["0"])
+    wanted = spark.range(0, size, size // 1000).selectExpr(*pair)
+    assert look_up(store, wanted, tmp_path) <= 1050 * PAGE
+    monkeypatch.setattr(merge, "MAX_SCANS", 1)
+    assert look_up(store, wanted, tmp_path / "store") > size / 2
+
+
 def seats(courses):
     """Six enrollments per student, in order of student. Course 1 holds a third of them."""
     taken = (
