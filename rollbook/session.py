@@ -1,9 +1,11 @@
 """Starting a Spark session, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +29,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For each session and setting that is switched on: the blocks that need it, and its own value.
+_switched: dict[tuple[SparkSession, str], tuple[int, str]] = {}
+_switching = Lock()
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,6 +42,25 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Set a setting to true in a block. Of blocks that run side by side, the last restores it."""
+    key = (spark, setting)
+    with _switching:
+        blocks, before = _switched.get(key) or (0, spark.conf.get(setting))
+        spark.conf.set(setting, "true")
+        _switched[key] = (blocks + 1, before)
+    try:
+        yield
+    finally:
+        with _switching:
+            blocks, before = _switched.pop(key)
+            if blocks > 1:
+                _switched[key] = (blocks - 1, before)
+            else:
+                spark.conf.set(setting, before)
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that small ones do not leave the cluster idle.
 

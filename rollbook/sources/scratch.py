@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -89,6 +90,24 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return table, measured
 
 
+def materialize_by_key(rows: DataFrame, *key: str) -> DataFrame:
+    """Materialize one row per key, in buckets, so that no later join on the key shuffles them.
+
+    Spark takes the buckets from its catalog, where the table is listed only until it is opened.
+    """
+    spark, name = rows.sparkSession, f"rollbook_scratch_{uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets, folder = min(int(spark.conf.get(limit)) for limit in limits), _new_folder(spark)
+    writer = rows.dropDuplicates(list(key)).write.bucketBy(buckets, *key)
+    writer.saveAsTable(name, "parquet", path=str(folder), **_WRITE_OPTIONS)
+    try:
+        table = spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+    _written[table] = (folder, table.count())
+    return table
+
+
 def discard(*tables: DataFrame | None) -> None:
     """Remove materialized tables that nothing will read again. Other DataFrames are left alone."""
     for table in tables:

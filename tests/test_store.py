@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from rollbook.session import switched_on
 from rollbook.sources import housekeeping, merge, revisions, scratch
 from rollbook.sources.delimited import MALFORMED, read_delimited, write_delimited
 from rollbook.sources.layout import Layout
@@ -18,6 +19,7 @@ from rollbook.sources.tables import (
     summary_table,
     working_store,
 )
+from tests.comparison import plan_of
 from tests.datasets import rows_of
 
 BY_TEN = Layout.by_id_range("id", run=10)
@@ -156,6 +158,28 @@ def test_a_loop_removes_its_own_last_table_but_never_its_input(spark, tmp_path):
     assert (scratch.known_count(given), scratch.known_count(second)) == (None, 3)
 
 
+def test_a_table_by_key_is_not_shuffled_again_and_leaves_nothing_in_the_catalog(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    table = scratch.materialize_by_key(spark.range(100).selectExpr("id % 50 AS id"), "id")
+    joined = table.join(spark.range(45, 60), "id")
+    assert plan_of(joined).count("hashpartitioning") == 1 and ids(joined) == list(range(45, 50))
+    assert scratch.known_count(table) == 50
+    assert not spark.catalog.listTables(pattern="rollbook_scratch_*")
+    file = Path(urlparse(table.inputFiles()[0]).path)
+    scratch.discard(table, joined)
+    assert not file.exists()
+
+
+def test_a_setting_stays_on_until_the_last_of_overlapping_blocks_ends(spark):
+    setting = "spark.sql.parquet.mergeSchema"
+    first, second = switched_on(spark, setting), switched_on(spark, setting)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == "false"
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
