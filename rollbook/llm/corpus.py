@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from rollbook.llm.arrays import Batches
 from rollbook.llm.texts import BLOCK_BYTES, blocks
 from rollbook.operators.skew import lookup
-from rollbook.sources.scratch import materialize
+from rollbook.session import switched_on
+from rollbook.sources.scratch import materialize, materialize_by_key
 
 # What tells documents apart and puts them in order. Neither column is ever null.
 KEY = ["doc_key", "text_hash"]
@@ -94,13 +95,14 @@ def write_step(rows: DataFrame) -> DataFrame:
 
     The disk then holds the largest step of a job instead of the sum of all its steps.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with switched_on(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def write_texts(docs: DataFrame) -> DataFrame:
+    """Write the distinct ``keyed_texts`` so that a join on ``KEY`` moves only its other side."""
+    with switched_on(docs.sparkSession, _SHUFFLE_CLEANUP_SETTING):
+        return materialize_by_key(keyed_texts(docs), *KEY)
 
 
 def gather_marks(places: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from rollbook.llm.corpus import (
     map_blocks,
     read_table,
     write_step,
+    write_texts,
 )
 from rollbook.llm.cutting import CUT_SCHEMA, cut_out
 from rollbook.llm.interval_tree import Suffix, diverse_sides, scan_repeats, scan_window_repeats
@@ -26,7 +27,7 @@ from rollbook.llm.repeat_extension import maximal_groups
 from rollbook.llm.suffix_array import ENTRY, SuffixArray
 from rollbook.llm.texts import Texts
 from rollbook.operators.skew import lookup
-from rollbook.sources.scratch import discard
+from rollbook.sources.scratch import discard, known_count
 
 MIN_LENGTH = 100
 BUCKET_SUFFIXES = 2048
@@ -50,7 +51,7 @@ def remove_repeats(
     id and text are one document and get the same result, a null id comes last, different texts
     under one id are ordered by their hashes, and other columns are ignored. No rows give none.
     """
-    texts = keyed_texts(docs)
+    texts = write_texts(docs)
     array = SuffixArray(texts, min_length, bucket_suffixes)
     scanned = array.scan(partial(_later_parts, min_length), f"{KEY_SCHEMA}, start int, end int")
     ranges = write_step(scanned).unionByName(array.later_copies())
@@ -59,7 +60,13 @@ def remove_repeats(
         F.expr("named_struct('start', min(start), 'end', max(end)) AS range")
     )
     by_document = write_step(merged.groupBy(*KEY).agg(F.collect_list("range").alias("ranges")))
-    cut = map_blocks(lookup(texts, by_document, KEY, "left"), _cut, f"{KEY_SCHEMA}, {CUT_SCHEMA}")
+    array.discard()
+    has_repeated_rows = known_count(texts) < docs.count()
+    if has_repeated_rows:
+        marked = lookup(keyed_texts(docs), by_document, KEY, "left")
+    else:
+        marked = texts.join(by_document, KEY, "left")
+    cut = map_blocks(marked, _cut, f"{KEY_SCHEMA}, {CUT_SCHEMA}")
     return cut.select(doc_id_of_key(), "n_bytes", "n_removed", "spans", "kept")
 
 
@@ -76,7 +83,7 @@ def repeat_groups(
     Returns one row per occurrence: repeat_id, length, n_occurrences, doc_id, start (in bytes) and
     is_first. ``bucket_suffixes`` and odd input are treated as in ``remove_repeats``.
     """
-    texts = keyed_texts(docs)
+    texts = write_texts(docs)
     array = SuffixArray(texts, min_length, bucket_suffixes)
     scanned = array.scan(
         partial(_memberships, min_length),
@@ -84,6 +91,7 @@ def repeat_groups(
         "bucket bigint, entry bigint, offset int",
     )
     members = write_step(scanned.withColumn("owner", F.xxhash64(*KEY)).drop(*KEY))
+    array.discard_entries()
     places = array.places()
     parts = write_step(_joined_up(members, places))
     heads = members.select(F.xxhash64(*_PIECE).alias("part"), *ENTRY, "offset")
@@ -94,7 +102,9 @@ def repeat_groups(
     )
     array.discard()
     discard(members)
-    return maximal_groups(parts, occurrences, texts)
+    groups = maximal_groups(parts, occurrences, texts)
+    discard(texts)
+    return groups
 
 
 def maximal_repeat_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,24 +43,26 @@ _SPLIT_WINDOWS = (8, 1)
 
 
 class SuffixArray:
-    """The array for the repeats of at least ``window`` bytes in rows of document key and text.
+    """The array for the repeats of at least ``window`` bytes in the result of ``write_texts``.
 
-    No bucket has more than ``bucket_suffixes`` entries.
+    The texts stay where they are. No bucket has more than ``bucket_suffixes`` entries.
     """
 
     def __init__(self, texts: DataFrame, window: int, bucket_suffixes: int) -> None:
-        self._texts, self._tables = texts, []
-        shared = self._write(_shared_contexts(texts, window))
+        shared = write_step(_shared_contexts(texts, window))
         self._contexts = shared.withColumn("has_copies", F.lit(False))
-        self._firsts = self._write(_first_copies(self._contexts, "size", "lead"))
-        pending, settled = self._write(_with_bytes(self._firsts, texts)), []
+        self._firsts = write_step(_first_copies(self._contexts, "size", "lead"))
+        pending, settled = write_step(_with_bytes(self._firsts, texts)), []
+        self._entry_tables, self._place_tables = [self._firsts, pending], [shared]
         for windows in _SPLIT_WINDOWS:
-            crowded = hot_groups(pending.select(*ENTRY).distinct(), ["bucket"], bucket_suffixes)
+            entries = pending.select(*ENTRY).distinct() if settled else pending
+            crowded = hot_groups(entries, ["bucket"], bucket_suffixes)
             if crowded is None:
                 break
             ordinary, pending = split_groups(pending, ["bucket"], crowded)
             settled.append(ordinary)
-            pending = self._write(_narrowed(pending, window, windows))
+            pending = write_step(_narrowed(pending, window, windows))
+            self._place_tables.append(pending)
         # Whole contexts all differ, but different ones may have equal parts.
         self._whole, *self._parts = *settled, pending
 
@@ -87,10 +89,6 @@ class SuffixArray:
     def places(self) -> DataFrame:
         """Return every ``ENTRY``, split ones too, with the key and start of each of its copies."""
         copies = self._contexts.select(*ENTRY, *_PLACE)
-        repeated_rows = hot_groups(self._texts, KEY, 1)
-        if repeated_rows is not None:
-            once, again = split_groups(copies, KEY, repeated_rows)
-            copies = once.union(again.select(copies.columns).distinct())
         if not self._parts:
             return copies
         parts = union_all(self._parts).selectExpr(
@@ -99,13 +97,13 @@ class SuffixArray:
         found = lookup(copies.toDF("seed", "content", *_PLACE), parts, ["seed", "content"])
         return copies.union(found.selectExpr(*ENTRY, *KEY, "start + shift AS start"))
 
-    def discard(self) -> None:
-        """Free the array's disk space. Nothing that was derived from it lazily can be read then."""
-        discard(*self._tables)
+    def discard_entries(self) -> None:
+        """Free the disk space of all but the ``places``."""
+        discard(*self._entry_tables)
 
-    def _write(self, rows: DataFrame) -> DataFrame:
-        self._tables.append(write_step(rows))
-        return self._tables[-1]
+    def discard(self) -> None:
+        """Free all of the array's disk space."""
+        discard(*self._entry_tables, *self._place_tables)
 
 
 def _shared_contexts(texts: DataFrame, window: int) -> DataFrame:
@@ -119,7 +117,7 @@ def _shared_contexts(texts: DataFrame, window: int) -> DataFrame:
     )
     unique = write_step(gather_marks(counted.where("n = 1")))
     return map_blocks(
-        lookup(texts, unique, KEY, "left"),
+        texts.join(unique, KEY, "left"),
         partial(_list_shared, window),
         f"{KEY_SCHEMA}, start int, size int, lead int, bucket bigint, entry bigint",
     )
@@ -127,9 +125,9 @@ def _shared_contexts(texts: DataFrame, window: int) -> DataFrame:
 
 def _first_copies(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep the first place of each entry, with the columns in which all its rows agree."""
-    first, last = F.min(F.struct(*_PLACE)), F.max(F.struct(*_PLACE))
     entries = rows.groupBy(*ENTRY, *columns).agg(
-        first.alias("first"), (F.max("has_copies") | (first != last)).alias("has_copies")
+        F.min(F.struct(*_PLACE)).alias("first"),
+        F.expr("max(has_copies) OR count(*) > 1 AS has_copies"),
     )
     return entries.select("*", "first.*").drop("first")
 
@@ -137,7 +135,7 @@ def _first_copies(rows: DataFrame, *columns: str) -> DataFrame:
 def _with_bytes(firsts: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each ``context``, and as ``origin`` what its parts need to find its copies."""
     wanted = F.collect_list(F.struct("start", "size", "lead", *ENTRY, "has_copies")).alias("wanted")
-    data = texts.dropDuplicates(KEY).withColumn("text", F.col("text").cast("binary"))
+    data = texts.withColumn("text", F.col("text").cast("binary"))
     cut = "transform(wanted, own -> struct(own, substring(text, own.start + 1, own.size)))"
     rows = data.join(firsts.groupBy(*KEY).agg(wanted), KEY)
     return rows.selectExpr(*KEY, f"inline({cut}) AS (own, context)").selectExpr(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.interval_tree import Suffix, common_prefix, scan_repeats, scan_window_repeats
 from rollbook.llm.layout_hashes import layout_of, united_layout
 from rollbook.llm.repeats import remove_repeats, repeat_groups, suffix_array_dedup
+from tests.comparison import plan_of
 from tests.llm.samples import documents, odd_rows, prose, with_clashing_columns
 
 
@@ -53,11 +54,14 @@ def test_removal_equals_brute_force_however_buckets_are_split(spark, length, buc
     assert found == brute_force(rows, length)
 
 
-def test_the_digest_of_the_sample_equals_brute_force(spark, data_dir):
+def test_the_digest_of_the_sample_equals_brute_force(spark, data_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     folder = data_dir / "sf0.001"
     stored = pq.read_table(folder / "documents.parquet").to_pydict()
     expected = brute_force(zip(stored["doc_id"], stored["text"]), 100)
-    result = suffix_array_dedup(spark, str(folder)).collect()
+    digests = suffix_array_dedup(spark, str(folder))
+    assert plan_of(digests).count("hashpartitioning") == 1, "Only the ranges may be shuffled"
+    result = digests.collect()
     assert len(result) == len(expected) and any(row.n_spans for row in result)
     for row in result:
         spans, kept = expected[row.doc_id]
