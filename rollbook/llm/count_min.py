@@ -2,21 +2,34 @@
 
 Each digest adds one to a counter in each of a few rows, and its estimate is the least of those
 counters. An estimate is never too low, so an estimate of one proves that a counted digest occurs
-once. Counters stop at two, which leaves one bit of each to broadcast.
+once.
+
+``CountMin`` stops its counters at two, which leaves one bit of each to broadcast. A sketch that is
+too large for that stays in the tasks that count it, and ``proven_single`` returns its findings.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rollbook.llm.arrays import GOLDEN, Batches, group_bounds, mix, with_columns
 from rollbook.llm.bitmaps import are_set, cells_hit
+from rollbook.llm.corpus import map_batches
 
 SKETCH_BYTES = 64 << 20
 
-_ROWS = 4
-
 # With this many counters per row and digest, one single digest in 400 is not proven single.
-_COUNTERS_PER_DIGEST = 4
+COUNTERS_PER_DIGEST = 4
+
+# The distinct digests that a task counts at a time, in about 32 MB.
+PART_DIGESTS = 1 << 16
+
+_ROWS = 4
 
 
 class CountMin:
@@ -26,19 +39,89 @@ class CountMin:
     single, but never a wrong one.
     """
 
-    def __init__(self, digests: DataFrame, count: int, max_bytes: int = SKETCH_BYTES) -> None:
-        self.width = width = max(min(count * _COUNTERS_PER_DIGEST, max_bytes * 8 // _ROWS), 1)
+    def __init__(
+        self,
+        digests: DataFrame,
+        count: int,
+        max_bytes: int = SKETCH_BYTES,
+        counters_per_digest: float = COUNTERS_PER_DIGEST,
+    ) -> None:
+        self.width = width = min(_width(count, counters_per_digest), max(max_bytes * 8 // _ROWS, 1))
         self._above_one = cells_hit(
-            digests, lambda batch: _counters(batch.column(0), width), _ROWS * width, times=2
+            digests, lambda batch: _counters(_keys(batch.column(0)), width), _ROWS * width, times=2
         )
 
     def estimates(self, digests: pa.Array) -> np.ndarray:
         """Return 1 for each counted digest that surely occurs once, and 2 for the others."""
-        return 1 + are_set(self._above_one, _counters(digests, self.width)).min(axis=0)
+        return 1 + are_set(self._above_one, _counters(_keys(digests), self.width)).min(axis=0)
+
+
+def bytes_needed(count: int, counters_per_digest: float = COUNTERS_PER_DIGEST) -> int:
+    """Return the size to which a ``CountMin`` of so many digests would grow."""
+    return ceil(_ROWS * _width(count, counters_per_digest) / 8)
+
+
+def proven_single(
+    rows: DataFrame,
+    count: int,
+    counters_per_digest: float = COUNTERS_PER_DIGEST,
+    part_digests: int = PART_DIGESTS,
+) -> DataFrame:
+    """Return the labels of those of ``count`` rows whose digest has the estimate one.
+
+    The digest is the first column, and the others are its label: ``bigint`` and never null. The
+    sketch has as many parts as the count needs, and all counters of a digest lie in one part. Each
+    counter remembers the label that hit it last, so one that stands at one names its row. Nothing
+    reaches the driver, and a digest is shuffled once per batch however often it occurs there.
+    """
+    labels, parts = rows.schema[1:], max(ceil(count / part_digests), 1)
+    schema = f"{labels.toDDL()}, key bigint, part bigint, hits bigint"
+    probes = map_batches(rows, partial(map, partial(_probes, parts)), schema)
+    in_order = probes.repartition("part").sortWithinPartitions("part")
+    work = partial(_single_labels, _width(count / parts, counters_per_digest), labels.names)
+    return map_batches(in_order, work, labels.toDDL())
+
+
+def _probes(parts: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    keys, firsts, hits = np.unique(_keys(rows.column(0)), return_index=True, return_counts=True)
+    return with_columns(
+        rows.remove_column(0).take(firsts),
+        key=keys.view(np.int64),
+        part=(keys % parts).view(np.int64),
+        hits=hits,
+    )
+
+
+def _single_labels(width: int, names: list[str], batches: Batches) -> Batches:
+    for _, slices in groupby(_cut_at_parts(batches), lambda probes: probes["part"][0].as_py()):
+        counts = np.zeros(_ROWS * width, np.int64)
+        last_hit = {name: np.zeros_like(counts) for name in ("key", *names)}
+        for probes in slices:
+            for row in _counters(probes["key"].to_numpy().view(np.uint64), width):
+                np.add.at(counts, row, probes["hits"].to_numpy())
+                for name, values in last_hit.items():
+                    values[row] = probes[name].to_numpy()
+        at_one = np.flatnonzero(counts == 1)
+        distinct = at_one[np.unique(last_hit["key"][at_one], return_index=True)[1]]
+        yield pa.record_batch({name: last_hit[name][distinct] for name in names})
+
+
+def _cut_at_parts(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        for first, end in pairwise(group_bounds(batch["part"].to_numpy()).tolist()):
+            yield batch[first:end]
+
+
+def _width(digests: float, counters_per_digest: float) -> int:
+    return max(ceil(digests * counters_per_digest), 1)
+
+
+def _keys(digests: pa.Array) -> np.ndarray:
+    """Return the first half of each digest. Digests that share it only raise their estimates."""
+    return np.frombuffer(b"".join(digests.to_pylist()), "<u8")[::2]
 
 
-def _counters(digests: pa.Array, width: int) -> np.ndarray:
-    """Return each digest's counter in each row, by double hashing with its two halves."""
-    first, step = np.frombuffer(b"".join(digests.to_pylist()), "<u8").reshape(-1, 2).T
+def _counters(keys: np.ndarray, width: int) -> np.ndarray:
+    """Return each key's counter in each row."""
     rows = np.arange(_ROWS, dtype=np.uint64)[:, None]
-    return (rows * width + (first + rows * step) % width).astype(np.int64)
+    return (rows * width + mix(keys + rows * GOLDEN) % width).astype(np.int64)

@@ -2,7 +2,8 @@
 
 Most prefixes belong to one conversation. A count-min sketch of the prefixes' digests proves that,
 and their nodes are then made where the rows lie. Only prefixes that may be shared are shuffled and
-grouped exactly. Texts are reduced to digests in the task that reads them.
+grouped exactly. Texts are reduced to digests in the task that reads them. A sketch that is too
+large to broadcast tells each conversation, through one join, from which turn on it is single.
 
 A conversation may have any number of turns and a prefix any number of members: sums along a
 conversation are running totals, and sums over members are combined before each shuffle.
@@ -22,7 +23,13 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import Batches, records, with_columns
 from rollbook.llm.corpus import LAST_KEY, map_batches, share, whole_text, write_step
-from rollbook.llm.count_min import SKETCH_BYTES, CountMin
+from rollbook.llm.count_min import (
+    COUNTERS_PER_DIGEST,
+    SKETCH_BYTES,
+    CountMin,
+    bytes_needed,
+    proven_single,
+)
 from rollbook.operators import union_all
 from rollbook.operators.ordered import positions, running_totals
 from rollbook.operators.skew import lookup
@@ -60,12 +67,16 @@ class Trie(NamedTuple):
 
 
 def prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, sketch_bytes: int = SKETCH_BYTES
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    sketch_bytes: int = SKETCH_BYTES,
+    counters_per_turn: float = COUNTERS_PER_DIGEST,
 ) -> Trie:
     """Build the trie of rows with conv_id, turn, role and text.
 
     ``conversations`` may list ids, so that those without turns become members of the root.
-    ``sketch_bytes`` bounds the broadcast sketch and does not change the result.
+    The sketch has ``counters_per_turn`` in each row, and is broadcast if it fits ``sketch_bytes``.
+    Neither changes the nodes.
 
     Turns go by ``turn``, with null first, and ties by the SHA-256 of ``<length of role>:<role>``
     followed by the text. A repeated row is a repeated turn, and a null role or text is empty. The
@@ -73,10 +84,10 @@ def prefix_trie(
     ignored. Without any conversation there is no node, not even a root.
     """
     prefixes = write_step(_prefixes(turns))
-    sketch = CountMin(prefixes.select("node"), known_count(prefixes), sketch_bytes)
-    screen = partial(map, partial(_screen, share(turns.sparkSession, sketch)))
-    flagged = f"{prefixes.schema.toDDL()}, maybe_shared boolean, branches_off boolean"
-    prefixes = write_step(map_batches(prefixes, screen, flagged))
+    if bytes_needed(known_count(prefixes), counters_per_turn) <= sketch_bytes:
+        prefixes = write_step(_screened_in_place(prefixes, sketch_bytes, counters_per_turn))
+    else:
+        prefixes = write_step(_screened_by_join(prefixes, counters_per_turn))
 
     maybe_shared, branches = prefixes.where("maybe_shared"), prefixes.where("branches_off")
     grouped = write_step(_grouped_nodes(maybe_shared, branches))
@@ -151,6 +162,25 @@ def _prefixes(turns: DataFrame) -> DataFrame:
     ).withColumn("parent", F.when(F.col("depth") > 1, F.col("parent")).otherwise(F.lit(_ROOT)))
 
 
+def _screened_in_place(prefixes: DataFrame, sketch_bytes: int, counters: float) -> DataFrame:
+    sketch = CountMin(prefixes.select("node"), known_count(prefixes), sketch_bytes, counters)
+    screen = partial(map, partial(_screen, share(prefixes.sparkSession, sketch)))
+    flagged = f"{prefixes.schema.toDDL()}, maybe_shared boolean, branches_off boolean"
+    return map_batches(prefixes, screen, flagged)
+
+
+def _screened_by_join(prefixes: DataFrame, counters: float) -> DataFrame:
+    """Set the flags of ``_screen`` from each conversation's first prefix that is proven single."""
+    labelled = prefixes.selectExpr("node", "conv_key", "bigint(depth) AS depth")
+    single = proven_single(labelled, known_count(prefixes), counters)
+    tails = write_step(single.groupBy("conv_key").agg(F.min("depth").alias("tail_depth")))
+    return lookup(prefixes, tails, "conv_key", "left").selectExpr(
+        *prefixes.columns,
+        "tail_depth IS NULL OR depth < tail_depth AS maybe_shared",
+        "depth <=> tail_depth AND depth > 1 AS branches_off",
+    )
+
+
 def _screen(sketch: Broadcast, prefixes: pa.RecordBatch) -> pa.RecordBatch:
     """Flag what may be shared, and the single prefixes whose parent may be, unless it is the root.
 

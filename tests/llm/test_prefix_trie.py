@@ -7,7 +7,7 @@ from hashlib import md5, sha256
 import pyarrow as pa
 import pytest
 
-from rollbook.llm.count_min import CountMin
+from rollbook.llm.count_min import CountMin, proven_single
 from rollbook.llm.prefix_trie import prefix_trie, with_ending_digests
 from tests.comparison import plan_of
 from tests.llm.samples import table, with_clashing_columns
@@ -73,11 +73,23 @@ def test_an_estimate_of_one_is_never_wrong_and_seldom_withheld(spark, max_bytes,
     assert sketch.width * 4 <= max_bytes * 8
 
 
-@pytest.mark.parametrize("sketch_bytes", [1 << 20, 150, 1])
-def test_the_trie_is_exact_however_often_the_sketch_errs(spark, sketch_bytes):
+@pytest.mark.parametrize("count", [3000, 300_000])
+def test_a_sketch_in_parts_proves_as_much_at_any_size(spark, count):
+    # A third of the rows have one digest, and each of 200 others is in two far-apart rows.
+    value = f"CASE WHEN id % 3 = 0 THEN -1 WHEN id < 300 THEN id + {count} - 300 ELSE id END"
+    rows = spark.range(count, numPartitions=5).selectExpr(f"unhex(md5(string({value})))", "id")
+    single = {own for own in range(300, count - 300) if own % 3}
+    proven = [own for (own,) in proven_single(rows, count, part_digests=1000).collect()]
+    assert set(proven) <= single and len(set(proven)) == len(proven) >= 0.99 * len(single)
+    assert proven_single(rows.limit(0), 0).isEmpty()
+
+
+@pytest.mark.parametrize("sketch_bytes", [1 << 20, 0])
+@pytest.mark.parametrize("counters_per_turn", [4, 0.6, 0.004])
+def test_the_trie_is_exact_however_often_the_sketch_errs(spark, sketch_bytes, counters_per_turn):
     rows, listed = chats(1, 120), [-9000, 5, -70_000, 5]
     ids = table(spark, zip(listed), "conv_id bigint")
-    trie = prefix_trie(turns_of(spark, rows), ids, sketch_bytes)
+    trie = prefix_trie(turns_of(spark, rows), ids, sketch_bytes, counters_per_turn)
     assert nodes_of(trie) == plain_trie(rows, listed)
 
 
@@ -97,7 +109,15 @@ def test_single_tails_are_neither_grouped_nor_joined(spark, configure):
     assert ends.where("depth = 6 AND n_children = 0").count() == 200
 
 
-def test_odd_rows(spark):
+def test_tails_stay_ungrouped_when_the_sketch_is_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.delattr("rollbook.llm.prefix_trie.share")
+    rows = [(own, turn, "u", f"{turn} {own * turn}") for own in range(200) for turn in range(6)]
+    trie = prefix_trie(turns_of(spark, rows), sketch_bytes=100)
+    assert trie.endings.count() == 200 and trie.endings.where("maybe_shared").isEmpty()
+
+
+@pytest.mark.parametrize("sketch_bytes", [1 << 20, 0])
+def test_odd_rows(spark, sketch_bytes):
     rows = [
         *[(own, None, None, None) for own in (1, None)],
         (2, 7, "", ""),
@@ -110,7 +130,7 @@ def test_odd_rows(spark):
         (7, 1, "u", "one"),
     ]
     turns = with_clashing_columns(turns_of(spark, rows)).selectExpr("*", "0 AS depth", "0 AS node")
-    assert nodes_of(prefix_trie(turns, turns)) == plain_trie(rows)
+    assert nodes_of(prefix_trie(turns, turns, sketch_bytes)) == plain_trie(rows)
 
 
 def test_tables_without_turns(spark):
