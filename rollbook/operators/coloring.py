@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import lookup
-from rollbook.sources.scratch import materialize, materialize_counted
+from rollbook.sources.scratch import discard, materialize, materialize_counted
 
 
 def greedy_colors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -24,13 +24,12 @@ def greedy_colors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has ``node``, ``degree`` and a ``color`` that is null unless it is fixed beforehand.
     ``edges`` names each two neighbours once, as ``src``, ``dst``. The draws are hashes, so the
     result does not depend on how rows are partitioned. A hub's neighbours are never gathered, only
-    the set of their colours.
+    a bitmap of their colours.
     """
-    links = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, rival)")
+    links = materialize(_ranked_links(nodes, edges))
     state = materialize(
         nodes.selectExpr(
             "node",
-            "struct(degree, xxhash64(node) AS tie) AS turn",
             "int(color) AS color",
             "color IS NOT NULL AS is_fixed",
             "color IS NULL AS has_bid",
@@ -40,34 +39,57 @@ def greedy_colors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     for draw in count():
         bids, bidders = materialize_counted(_bids(state, links, draw), replacing=bids)
         if not bidders:
+            discard(links, bids)
             return state.select("node", "color")
         state = materialize(_awarded(state, links, bids), replacing=state)
 
 
-def _bids(state: DataFrame, links: DataFrame, draw: int) -> DataFrame:
-    """Return the nodes that have a free colour below their own, each with one such ``bid``."""
-    movable = state.where("NOT (is_fixed OR color <=> 1)").select("node", "turn", "color")
-    rivals = state.selectExpr("node AS rival", "struct(turn, color, has_bid) AS other")
-    seen = (
-        lookup(lookup(links, movable, "node"), rivals, "rival")
-        .unionByName(movable, allowMissingColumns=True)
-        .groupBy(*movable.columns)
+def _ranked_links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Link each node whose colour is open to each ``rival``, and tell if the rival ``is_ahead``.
+
+    The order of two neighbours never changes, so no pass has to look it up again.
+    """
+    turn = "struct(degree, xxhash64(node) AS tie)"
+    links = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, rival)")
+    own = nodes.where("color IS NULL").selectExpr("node", f"{turn} AS turn")
+    rivals = nodes.selectExpr("node AS rival", f"{turn} AS rival_turn")
+    both = lookup(lookup(links, own, "node"), rivals, "rival")
+    return both.selectExpr("node", "rival", "rival_turn > turn AS is_ahead")
+
+
+def _surroundings(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Return for each node the colours ``taken`` around it, and how many bidders are ``ahead``."""
+    rivals = state.selectExpr("node AS rival", "coalesce(color, 0) AS color", "has_bid")
+    words = (
+        lookup(links, rivals, "rival")
+        .groupBy("node", F.expr("shiftright(color, 6) AS word"))
         .agg(
-            F.collect_set("other.color").alias("taken"),
-            F.expr("int(count_if(other.has_bid AND other.turn > turn)) AS ahead"),
+            F.expr("bit_or(shiftleft(1L, color)) AS bits"),
+            F.expr("count_if(has_bid AND is_ahead) AS ahead"),
         )
+        .union(state.selectExpr("node", "0", "0L", "0L"))
+    )
+    colors = "filter(sequence(64 * word, 64 * word + 63), own -> getbit(bits, own % 64) = 1)"
+    return words.groupBy("node").agg(
+        F.expr(f"flatten(collect_list(IF(bits = 0, NULL, {colors}))) AS taken"),
+        F.expr("int(sum(ahead)) AS ahead"),
     )
+
+
+def _bids(state: DataFrame, links: DataFrame, draw: int) -> DataFrame:
+    """Return the nodes that have a free colour below their own, each with one such ``bid``."""
+    seen = state.where("NOT (is_fixed OR color <=> 1)").join(_surroundings(state, links), "node")
     free = "slice(array_except(sequence(1, size(taken) + ahead + 1), taken), 1, ahead + 1)"
     options = seen.selectExpr("*", f"filter({free}, own -> color IS NULL OR own < color) AS free")
     choice = f"hash(node, {draw})" if draw else "ahead"
     bid = f"free[pmod({choice}, size(free))] AS bid"
-    return options.where("size(free) > 0").selectExpr("node", "turn", bid)
+    return options.where("size(free) > 0").selectExpr("node", bid)
 
 
 def _awarded(state: DataFrame, links: DataFrame, bids: DataFrame) -> DataFrame:
-    rivals = bids.selectExpr("node AS rival", "bid", "turn AS rival_turn")
-    contested = lookup(lookup(links, bids, "node"), rivals, ["rival", "bid"])
-    beaten = contested.where("rival_turn > turn").selectExpr("node", "bid", "false AS wins")
+    behind = lookup(links.where("is_ahead"), bids, "node")
+    contested = lookup(behind, bids.toDF("rival", "bid"), ["rival", "bid"], "semi")
+    beaten = contested.selectExpr("node", "bid", "false AS wins")
     results = bids.selectExpr("node", "bid", "true AS wins").union(beaten).groupBy("node", "bid")
     return (
         state.join(results.agg(F.every("wins").alias("wins")), "node", "left")

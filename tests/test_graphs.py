@@ -139,13 +139,26 @@ def test_a_deep_search_leaves_other_chains_out_of_its_closure(spark, monkeypatch
 
 
 def test_a_clique_is_coloured_in_one_pass(spark, monkeypatch):
-    write = Mock(wraps=coloring.materialize)
-    monkeypatch.setattr(coloring, "materialize", write)
+    award = Mock(wraps=coloring._awarded)
+    monkeypatch.setattr(coloring, "_awarded", award)
     nodes = spark.range(100).selectExpr("id AS node", "99 AS degree")
     nodes = nodes.selectExpr("*", "CAST(NULL AS INT) AS color")
     clique = summary_table(spark, list(combinations(range(100), 2)), "src bigint, dst bigint")
     assert rows_of(coloring.greedy_colors(nodes, clique), "color") == [(n + 1,) for n in range(100)]
-    assert write.call_count == 2
+    assert award.call_count == 1
+
+
+def test_fixed_colours_stay_and_leave_their_gaps_to_the_others(spark, either_size):
+    fixed = {color: color for color in range(1, 201) if color not in (64, 128)}
+    nodes = [(node, 0, fixed.get(node)) for node in (*fixed, 300, 301, 302)]
+    edges = [(300, 301), *((hub, node) for hub in (300, 301) for node in fixed)]
+    found = coloring.greedy_colors(
+        summary_table(spark, nodes, "node bigint, degree bigint, color int"),
+        summary_table(spark, edges, "src bigint, dst bigint"),
+    )
+    colors = dict(found.collect())
+    assert {colors.pop(300), colors.pop(301)} == {64, 128}
+    assert colors == {**fixed, 302: 1}
 
 
 def test_a_dense_graph_is_coloured_in_fewer_passes_than_it_has_colours(spark, monkeypatch):
