@@ -47,12 +47,16 @@ _MAX_SCRAMBLED_SYLLABLE = 3.3
 
 
 class Candidate(NamedTuple):
-    """A value that may be secret, and its place in code points with the end exclusive."""
+    """A value that may be secret, and its place in code points with the end exclusive.
+
+    The match may start before the value, as an assignment does with its name.
+    """
 
     kind: str
     start: int
     end: int
     value: str
+    match_start: int
 
 
 def candidates(text: str) -> list[Candidate]:
@@ -63,7 +67,7 @@ def candidates(text: str) -> list[Candidate]:
     """
     found, uncovered = [], bytearray(b"\1") * len(text)
     for candidate in _matches(text):
-        kind, start, end, _ = candidate
+        kind, start, end, *_ = candidate
         if kind in BASE_KINDS or uncovered.find(1, start, end) >= 0:
             found.append(candidate)
             uncovered[start:end] = bytes(end - start)
@@ -89,7 +93,7 @@ def _matches(text: str) -> Iterator[Candidate]:
             group = match.lastindex or 0
             value = match[group]
             if len(value) >= _MIN_VALUE_LENGTH and (kind != "random" or _is_scrambled(value)):
-                yield Candidate(kind, *match.span(group), value)
+                yield Candidate(kind, *match.span(group), value, match.start())
 
 
 def _is_scrambled(value: str) -> bool:

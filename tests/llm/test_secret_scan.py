@@ -111,7 +111,7 @@ def test_the_sample_report_equals_plain_searches(spark, sample):
     report = {row.doc_id: row for row in secret_report(spark, sample).collect()}
     for doc_id, text in zip(stored["doc_id"], stored["text"]):
         found = [
-            (kind, *match.span(2))
+            (kind, *match.span())
             for kind, pattern, least in patterns
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[2]) >= least
@@ -122,6 +122,23 @@ def test_the_sample_report_equals_plain_searches(spark, sample):
     assert any(row.n_live for row in report.values())
 
 
+def test_the_report_spans_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    expected = {
+        f'é😀 Token = "{HEX}"': "assign:3:44,hex:12:44",
+        f"{HEX}api_key':{ACCESS}": "hex:0:33,assign:32:61,access:41:61",
+        f"{ACCESS}TOKEN=abcdef passwd=short": "access:0:25,assign:20:32",
+        "\0secret=abcdef\r\nsecret=abcdef": "assign:1:14,assign:16:29",
+        "token: token: abcdefgh": "",
+        None: "",
+    }
+    documents(spark, enumerate(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    report = sorted(secret_report(spark, str(tmp_path)).collect())
+    for row, spans in zip(report, expected.values(), strict=True):
+        counts = [spans.count(kind) for kind in ("assign", "access", "hex")]
+        assert row[1:5] == (*counts, sha256(spans.encode()).hexdigest())
+        assert row.spans == spans
+
+
 def test_odd_rows(spark):
     leak = (None, f'a token="{HEX}" b', None, None)
     docs = with_clashing_columns(documents(spark, [*odd_rows(), leak, leak]))
