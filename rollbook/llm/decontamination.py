@@ -3,7 +3,9 @@
 1. Executors fingerprint the items' windows, and write a table of their Hamming-block keys.
 2. One scan fingerprints the corpus. The keys that pass a Bloom filter are joined with that table,
    and fingerprints within the radius make their document a candidate for the item.
-3. The candidates' texts meet their items' weighted shingles, which decide.
+3. Edits can spoil every window of a match. So the same table and scan also hold the items' heaviest
+   shingles, of which every match has a known part. That part makes a candidate too.
+4. The candidates' texts meet their items' weighted shingles, which decide.
 
 The benchmark stays in tables, so it may have any size. Only the filter is broadcast.
 """
@@ -18,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import Batches, ramps, window_hashes, with_columns
+from rollbook.llm.arrays import Batches, mix, ramps, window_hashes, with_columns
 from rollbook.llm.bloom_filter import FILTER_BYTES, BloomFilter
 from rollbook.llm.corpus import (
     KEY,
@@ -40,6 +42,7 @@ from rollbook.llm.window_index import (
     Words,
     block_keys,
     item_stretches,
+    telltale_shingles,
     weighted_share,
     window_size,
 )
@@ -63,8 +66,7 @@ def benchmark_matches(
     item shorter than a shingle is one shingle, and so matches only whole. One without any word,
     null and empty ones included, matches nothing. Repeated items count once.
 
-    A match that lies in the document in one or two unbroken parts is always found. One with more
-    edits is found if one of its windows keeps its opening and stays within the radius.
+    Every pair that reaches ``min_similarity`` is found, however the item was edited or scattered.
     ``filter_bytes`` bounds the broadcast and does not change the result.
     """
     hashed = map_blocks(
@@ -128,17 +130,27 @@ def _weighted(listed: DataFrame, rule: MatchRule) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, items: DataFrame, rule: MatchRule, max_bytes: int) -> DataFrame:
-    """Return the document key and wording of the pairs that have windows within the radius."""
+    """Return the document key and wording of the pairs with a near window or enough telltales."""
     schema = ", ".join(f"{name} bigint" for name in _WINDOW)
     windows = map_batches(items, partial(_index_items, rule), schema)
+    # An item of one shingle matches only whole, which its window always finds.
+    telltales = map_batches(
+        items.where("size(words) > width").select("wording", "shingles", "weights"),
+        partial(_index_telltales, rule),
+        "wording bigint, key bigint, evidence double",
+    )
+    entries = windows.withColumn("evidence", F.lit(1.0)).unionByName(
+        telltales.selectExpr("*", "NULL AS span", "key AS opening", "0L AS fingerprint")
+    )
     # Spans grow by half or more from one to the next, so there are a few dozen at most.
-    index, measured = materialize_measured(windows, spans=F.collect_set("span"))
+    index, measured = materialize_measured(entries, spans=F.collect_set("span"))
     keys = index.select(F.explode(F.array("key", "opening")))
     known = share(texts.sparkSession, BloomFilter(keys, known_count(index), max_bytes))
     scan = partial(_list_hits, rule, sorted(measured["spans"] or []), known)
     hits = map_batches(texts, scan, f"{KEY_SCHEMA}, found bigint, key bigint")
     near = lookup(hits, index, "key").where(f"bit_count(found ^ fingerprint) <= {rule.radius}")
-    return near.select(*KEY, "wording").distinct()
+    pairs = near.groupBy(*KEY, "wording").agg(F.sum("evidence").alias("evidence"))
+    return pairs.where("evidence >= 1").drop("evidence")
 
 
 def _verified(texts: DataFrame, items: DataFrame, pairs: DataFrame, rule: MatchRule) -> DataFrame:
@@ -194,8 +206,20 @@ def _item_windows(
         yield span, openings, words.fingerprints(starts, window_size(span))
 
 
+def _index_telltales(rule: MatchRule, batches: Batches) -> Batches:
+    for batch in batches:
+        lists, rows = (_arrays(batch[name]) for name in ("shingles", "weights")), []
+        for wording, shingles, weights in zip(batch["wording"].to_pylist(), *lists):
+            chosen, evidence = telltale_shingles(weights, rule.min_similarity)
+            keys = mix(shingles[chosen].view(np.uint64)).view(np.int64)
+            rows.append((np.full(len(keys), wording), keys, evidence))
+        if rows:
+            columns = list(map(np.concatenate, zip(*rows)))
+            yield pa.record_batch(columns, ["wording", "key", "evidence"])
+
+
 def _list_hits(rule: MatchRule, spans: list[int], known: Broadcast, batches: Batches) -> Batches:
-    """Yield the keys, with their fingerprints, that the texts' windows may share with an item's."""
+    """Yield the keys that the texts may share with an item, with a window's fingerprint or 0."""
     for block in blocks(batches):
         hashes, bounds = term_hashes(block["text"])
         words, sizes = Words(hashes), np.diff(bounds)
@@ -213,6 +237,12 @@ def _list_hits(rule: MatchRule, spans: list[int], known: Broadcast, batches: Bat
                     found=fingerprints[windows].view(np.int64),
                     key=keys[hits].view(np.int64),
                 )
+        keys = mix(window_hashes(hashes, rule.shingle_words))
+        hits = known.value.passing(keys)
+        if len(hits := hits[words_left[hits] >= rule.shingle_words]):
+            owners = np.searchsorted(bounds, hits, "right") - 1
+            owners, keys = np.unique([owners, keys[hits].view(np.int64)], axis=1)
+            yield with_columns(block.select(KEY).take(owners), found=np.zeros_like(keys), key=keys)
 
 
 def _measure(batches: Batches) -> Batches:

@@ -36,8 +36,9 @@ _POSITION = np.uint64((1 << 32) - 1)
 class MatchRule:
     """When a document contains a benchmark item.
 
-    It is a candidate if one of its windows is within ``radius`` bits of one of the item's. It is a
-    match if it holds shingles that make up ``min_similarity`` of the item's weight.
+    It is a candidate if one of its windows is within ``radius`` bits of one of the item's, or if it
+    has enough ``telltale_shingles``. It is a match if it holds shingles that make up
+    ``min_similarity`` of the item's weight.
     """
 
     radius: int = 7
@@ -120,6 +121,19 @@ def item_stretches(
         yield span, before[shingles:] - before[:-shingles] >= least_heaviest
 
 
+def telltale_shingles(weights: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Return the places of an item's heaviest shingles, and the evidence that each of them gives.
+
+    A match lacks at most ``1 - share`` of the weight, so it holds all that these weigh beyond that
+    (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). That much is an evidence of 1. They are
+    chosen to make it a quarter of a match's weight, which a stock phrase or two do not reach.
+    """
+    order = np.argsort(-weights, kind="stable")
+    shares, spare = weights[order] / weights.sum(), 1 - share + 2 * ROUNDING
+    count = np.searchsorted(np.cumsum(shares), spare + share / 4) + 1
+    return order[:count], shares[:count] / max(shares[:count].sum() - spare, ROUNDING)
+
+
 def weighted_share(shingles: np.ndarray, weights: np.ndarray, present: np.ndarray) -> float:
     """Return the share of the weight that lies on shingles among the sorted ``present`` ones."""
     if not len(present):

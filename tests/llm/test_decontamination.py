@@ -155,6 +155,25 @@ def test_nearly_all_matches_of_an_exhaustive_comparison_are_found(spark):
     assert [caught[kind] for kind in (1, 2, 3)] == [planted[kind] for kind in (1, 2, 3)]
 
 
+def test_matches_whose_windows_are_all_spoilt_are_found(spark):
+    draw, template, items, rows = random.Random(2), prose(0, 30).split(), [], []
+    for at in range(120):
+        words = template * (at % 2) + prose(at + 1, draw.choice([6, 12, 40, 150])).split()
+        step = draw.choice([1, 2, 4])
+        pieces = [" ".join(words[n : n + step + 4]) for n in range(0, len(words) - 4, step)]
+        kept = draw.sample(pieces, round(len(pieces) * draw.choice([0.75, 0.8, 0.85, 1])))
+        items.append((at, " ".join(words)))
+        rows.append((at, f" {prose(1000 + at, 12)} ".join(kept)))
+    expected = exhaustive_matches(rows, items)
+    matches = benchmark_matches(documents(spark, rows), benchmark(spark, items)).collect()
+    found = {(row.doc_key, row.item_id): row.similarity for row in matches}
+    assert found == pytest.approx(expected) and 60 < len(expected) < 120
+
+
+def test_an_empty_benchmark_leaves_long_texts_clean(spark):
+    assert drop_contaminated(documents(spark, [(1, prose(1, 90))]), benchmark(spark, [])).count()
+
+
 def test_the_sample_has_exactly_its_verbatim_items_found(spark, data_dir):
     folder = data_dir / "sf0.001"
     files = folder / "documents.parquet", folder / "benchmark.parquet"
