@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from rollbook.operators.skew import GROUP_LIMIT_SETTING
 from rollbook.session import get_session
-from tests.datasets import messy_university, write_dataset
+from tests.datasets import crowded_university, messy_university, write_dataset
 
 # An example's time depends on what the JVM beside it is doing, so it is no test of the code.
 hypothesis.settings.register_profile("beside_spark", deadline=None)
@@ -91,6 +91,11 @@ def messy(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dataset(tmp_path_factory.mktemp("messy"), **messy_university(seed=1))
 
 
+@pytest.fixture(scope="session")
+def crowded(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("crowded"), **crowded_university())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))

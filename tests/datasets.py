@@ -111,6 +111,18 @@ def tidy_university(**changes: list[tuple]) -> dict[str, list[tuple]]:
     }
 
 
+def crowded_university() -> dict[str, list[tuple]]:
+    """Return 24,000 enrollments and 12,000 requests of 3,000 students, of whom 0 is unknown."""
+    draw = random.Random(1).randrange
+    requests = [request(n, draw(3000), draw(100), draw(10**9) / 1e6) for n in range(12_000)]
+    return tidy_university(
+        student=[student(number) for number in range(1, 3000)],
+        course=[course(number, capacity=30) for number in range(1000)],
+        enrollment=[(n, n // 8, draw(1000), 1 + n % 2, date(2026, 5, 1)) for n in range(24_000)],
+        registration_request=[*requests, *requests[::100]],
+    )
+
+
 def messy_university(seed: int) -> dict[str, list[tuple]]:
     """Return a crowded data set full of nulls, copies, ties, unknown ids and extreme values."""
     rng = random.Random(seed)

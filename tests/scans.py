@@ -1,4 +1,4 @@
-"""Counting the rows that Spark's tasks read from files, by way of an event log."""
+"""Measuring what Spark's tasks read, shuffle and write, by way of an event log."""
 
 import json
 from collections.abc import Callable
@@ -9,6 +9,17 @@ from pyspark.sql import SparkSession
 
 def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
     """Run an action, logging to a new folder, and return the rows that all its scans gave."""
+    return sum(per_task(task_metrics(spark, folder, action), "Records Read"))
+
+
+def per_task(tasks: list[dict], name: str) -> list[int]:
+    """Return one input, output or shuffle figure of each task."""
+    groups = (group for task in tasks for group in task.values() if isinstance(group, dict))
+    return [group[name] for group in groups if name in group]
+
+
+def task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
+    """Run an action, logging to a new folder, and return the metrics of each of its tasks."""
     folder.mkdir()
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -29,5 +40,4 @@ def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "events").read_text(encoding="utf-8").splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
