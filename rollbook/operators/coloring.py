@@ -7,6 +7,10 @@ passes end, and then every node has the lowest colour that its neighbours leave.
 
 At first a node leaves one free colour for each neighbour ahead of it, which settles a clique of any
 size in one pass. Later it draws among that many (compare Johansson, 1999).
+
+A broadcast passes through the driver, and would do so in every pass. So the links of a large graph
+lie in buckets, to which the nodes are shuffled. Once few nodes bid, a pass joins only the links of
+those that still can.
 """
 
 from itertools import count
@@ -14,8 +18,17 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.portions import portion_count
 from rollbook.operators.skew import lookup
-from rollbook.sources.scratch import discard, materialize, materialize_counted
+from rollbook.sources.scratch import (
+    discard,
+    known_count,
+    materialize,
+    materialize_counted,
+    materialize_in_buckets,
+)
+
+MAX_BROADCAST_NODES = 100_000
 
 
 def greedy_colors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -23,10 +36,9 @@ def greedy_colors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has ``node``, ``degree`` and a ``color`` that is null unless it is fixed beforehand.
     ``edges`` names each two neighbours once, as ``src``, ``dst``. The draws are hashes, so the
-    result does not depend on how rows are partitioned. A hub's neighbours are never gathered, only
-    a bitmap of their colours.
+    result does not depend on how rows are partitioned. No task holds a hub's neighbours, only a
+    bitmap of their colours.
     """
-    links = materialize(_ranked_links(nodes, edges))
     state = materialize(
         nodes.selectExpr(
             "node",
@@ -35,15 +47,47 @@ def greedy_colors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             "color IS NULL AS has_bid",
         )
     )
+    links = _written_links(nodes, edges, state)
     bids = None
     for draw in count():
-        bids, bidders = materialize_counted(_bids(state, links, draw), replacing=bids)
+        in_play = _in_play(state, links, bids)
+        bids, bidders = materialize_counted(_bids(state, links, in_play, draw), replacing=bids)
+        discard(in_play)
         if not bidders:
             discard(links, bids)
             return state.select("node", "color")
         state = materialize(_awarded(state, links, bids), replacing=state)
 
 
+def _are_few(nodes: DataFrame | None) -> bool:
+    return nodes is not None and known_count(nodes) <= MAX_BROADCAST_NODES
+
+
+def _for_join(rows: DataFrame, sized_by: DataFrame) -> DataFrame:
+    """Rule out a broadcast if the materialized table ``sized_by`` has many nodes."""
+    return rows if _are_few(sized_by) else rows.hint("shuffle_hash")
+
+
+def _in_play(state: DataFrame, links: DataFrame, bids: DataFrame | None) -> DataFrame | None:
+    """Return the nodes that can bid after these bids, or None if it does not pay to find them.
+
+    A node that made no bid can make one only when a neighbour has given up a colour.
+    """
+    if _are_few(state) or not _are_few(bids):
+        return None
+    leaving = bids.where("has_color").selectExpr("node AS rival")
+    stirred = lookup(links, leaving, "rival", "semi")
+    return materialize(stirred.select("node").union(bids.select("node")).distinct())
+
+
+def _written_links(nodes: DataFrame, edges: DataFrame, state: DataFrame) -> DataFrame:
+    links = _ranked_links(_for_join(nodes, state), edges)
+    if _are_few(state):
+        return materialize(links)
+    buckets = portion_count(links.sparkSession, 2 * edges.count())
+    return materialize_in_buckets(links.repartition(buckets, "rival"), buckets, "rival")
+
+
 def _ranked_links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Link each node whose colour is open to each ``rival``, and tell if the rival ``is_ahead``.
 
@@ -57,17 +101,17 @@ def _ranked_links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return both.selectExpr("node", "rival", "rival_turn > turn AS is_ahead")
 
 
-def _surroundings(state: DataFrame, links: DataFrame) -> DataFrame:
+def _surroundings(nodes: DataFrame, state: DataFrame, links: DataFrame) -> DataFrame:
     """Return for each node the colours ``taken`` around it, and how many bidders are ``ahead``."""
     rivals = state.selectExpr("node AS rival", "coalesce(color, 0) AS color", "has_bid")
     words = (
-        lookup(links, rivals, "rival")
+        links.join(_for_join(rivals, state), "rival")
         .groupBy("node", F.expr("shiftright(color, 6) AS word"))
         .agg(
             F.expr("bit_or(shiftleft(1L, color)) AS bits"),
             F.expr("count_if(has_bid AND is_ahead) AS ahead"),
         )
-        .union(state.selectExpr("node", "0", "0L", "0L"))
+        .union(nodes.selectExpr("node", "0", "0L", "0L"))
     )
     colors = "filter(sequence(64 * word, 64 * word + 63), own -> getbit(bits, own % 64) = 1)"
     return words.groupBy("node").agg(
@@ -76,23 +120,27 @@ def _surroundings(state: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _bids(state: DataFrame, links: DataFrame, draw: int) -> DataFrame:
+def _bids(state: DataFrame, links: DataFrame, in_play: DataFrame | None, draw: int) -> DataFrame:
     """Return the nodes that have a free colour below their own, each with one such ``bid``."""
-    seen = state.where("NOT (is_fixed OR color <=> 1)").join(_surroundings(state, links), "node")
+    nodes = state.where("NOT (is_fixed OR color <=> 1)")
+    if _are_few(in_play):
+        nodes, links = (lookup(rows, in_play, "node", "semi") for rows in (nodes, links))
+    seen = _for_join(nodes, state).join(_surroundings(nodes, state, links), "node")
     free = "slice(array_except(sequence(1, size(taken) + ahead + 1), taken), 1, ahead + 1)"
     options = seen.selectExpr("*", f"filter({free}, own -> color IS NULL OR own < color) AS free")
     choice = f"hash(node, {draw})" if draw else "ahead"
     bid = f"free[pmod({choice}, size(free))] AS bid"
-    return options.where("size(free) > 0").selectExpr("node", bid)
+    return options.where("size(free) > 0").selectExpr("node", bid, "isnotnull(color) AS has_color")
 
 
 def _awarded(state: DataFrame, links: DataFrame, bids: DataFrame) -> DataFrame:
-    behind = lookup(links.where("is_ahead"), bids, "node")
-    contested = lookup(behind, bids.toDF("rival", "bid"), ["rival", "bid"], "semi")
+    offers = _for_join(bids.select("node", "bid"), bids)
+    behind = links.where("is_ahead").join(offers.toDF("rival", "bid"), "rival")
+    contested = lookup(behind, offers, ["node", "bid"], "semi")
     beaten = contested.selectExpr("node", "bid", "false AS wins")
     results = bids.selectExpr("node", "bid", "true AS wins").union(beaten).groupBy("node", "bid")
     return (
-        state.join(results.agg(F.every("wins").alias("wins")), "node", "left")
+        state.join(_for_join(results.agg(F.every("wins").alias("wins")), bids), "node", "left")
         .withColumns({"color": F.expr("IF(wins, bid, color)"), "has_bid": F.isnotnull("bid")})
         .drop("bid", "wins")
     )

@@ -13,6 +13,7 @@ from rollbook.plans.curriculum.prerequisites import gateway_course_rank
 from rollbook.sources.tables import summary_table
 from tests.comparison import sql_rows
 from tests.datasets import rows_of
+from tests.scans import task_metrics
 
 _rng = random.Random(5)
 _scrambled = _rng.sample(range(-500, 500), 150)
@@ -175,6 +176,21 @@ def test_a_dense_graph_is_coloured_in_fewer_passes_than_it_has_colours(spark, mo
     assert 2 * write.call_count < max(colors.values())
 
 
+def test_a_large_graph_gets_the_same_colours_without_large_broadcasts(spark, monkeypatch, tmp_path):
+    ring, found = spark.range(0, 12_000, 1, 1), []
+    nodes = ring.selectExpr("id AS node", "4 AS degree", "CAST(NULL AS INT) AS color")
+    edges = ring.selectExpr("id AS src", "stack(2, (id + 1) % 12000, (id + 7) % 12000) AS dst")
+
+    def color():
+        found.append(coloring.greedy_colors(nodes, edges))
+
+    color()
+    monkeypatch.setattr(coloring, "MAX_BROADCAST_NODES", 1000)
+    tasks = task_metrics(spark, tmp_path / "log", color)
+    assert max(task["Result Size"] for task in tasks) < 40_000
+    assert rows_of(found[0]) == rows_of(found[1])
+
+
 @pytest.mark.parametrize("dataset", ["sample", "messy"])
 def test_gateway_rank_equals_plain_iteration(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
