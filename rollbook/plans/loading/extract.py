@@ -14,6 +14,7 @@ from rollbook.functions.crypto import Cipher
 from rollbook.operators import constraints
 from rollbook.operators.conform import add_derived_columns, coerce_types
 from rollbook.operators.ordered import assign_ids, first_row, next_id
+from rollbook.operators.portions import in_portions
 from rollbook.operators.skew import flag_matches, lookup
 from rollbook.plans.loading.passwords import encrypt_columns
 from rollbook.schema import EXTRACTS, PEOPLE, STORED, TableSpec
@@ -74,6 +75,8 @@ def store_extract(store: Store, name: str, inspected: DataFrame, parents: Tables
     record = F.struct(*(column for column in spec.columns if column != "password_text"))
 
     rows = constraints.flag_orphans(inspected, spec, parents, "_orphan")
+    # The writer sorts its rows to part them. Dealt by all their values, they have no hot key.
+    rows = in_portions(rows, inspected.count(), *inspected.drop("password").columns)
     rows = rows.withColumn("status", status).withColumn("record", F.when(refused, record))
     rows = add_derived_columns(coerce_types(rows, stored), stored)
     counts = Observation()
