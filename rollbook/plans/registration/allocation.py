@@ -58,6 +58,9 @@ USUAL_TERMS = Terms()
 COURSE_COUNTS = "course_count"
 KNOWN_STUDENTS = "known_student"
 
+# In place of the known students, a caller may pass once each requesting id that is not among them.
+UNKNOWN_STUDENTS = "unknown_student"
+
 # The screened pairs that queue for a course with something left to give.
 MAY_WIN = "refusal IS NULL AND (seats > 0 OR places > 0)"
 
@@ -147,15 +150,13 @@ def screen(tables: Tables, pairs: DataFrame, terms: Terms) -> DataFrame:
         rows = flag_matches(rows, _unprepared(tables, pairs.select(*PAIR)), PAIR, "unprepared")
     else:
         rows = rows.withColumn("unprepared", F.lit(False))
-    students = known_students(tables).withColumn("known", F.lit(True))
-    rows = lookup(rows, students, "student_id", "left")
-    return lookup(rows, room, "course_id", "left").selectExpr(
+    return lookup(_flag_unknown(tables, rows), room, "course_id", "left").selectExpr(
         *pairs.columns,
         *room.drop("course_id").columns,
         """CASE WHEN is_enrolled THEN 'ALREADY_ENROLLED'
                 WHEN is_waitlisted THEN 'ALREADY_WAITLISTED'
                 WHEN seats IS NULL THEN 'COURSE_NOT_FOUND'
-                WHEN known IS NULL THEN 'STUDENT_NOT_FOUND'
+                WHEN is_unknown THEN 'STUDENT_NOT_FOUND'
                 WHEN unprepared THEN 'MISSING_PREREQUISITE' END AS refusal""",
     )
 
@@ -223,6 +224,14 @@ def held_pairs(tables: Tables) -> DataFrame:
     )
 
 
+def _flag_unknown(tables: Tables, rows: DataFrame) -> DataFrame:
+    if UNKNOWN_STUDENTS in tables:
+        unknown = tables[UNKNOWN_STUDENTS]
+        return flag_matches(rows, unknown, ["student_id"], "is_unknown", match_nulls=True)
+    students = known_students(tables).withColumn("known", F.lit(True))
+    return lookup(rows, students, "student_id", "left").withColumn("is_unknown", F.isnull("known"))
+
+
 def _unprepared(tables: Tables, pairs: DataFrame) -> DataFrame:
     """Return the pairs whose student has no enrollment row in some prerequisite of the course.
 

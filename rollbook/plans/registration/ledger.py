@@ -8,22 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.ordered import assign_ids
+from rollbook.operators.portions import rows_per_task
+from rollbook.operators.skew import lookup
 from rollbook.plans.registration import keyed_state
 from rollbook.plans.registration.allocation import (
+    COURSE_COUNTS,
+    UNKNOWN_STUDENTS,
     USUAL_TERMS,
     Terms,
     allocate,
     answer_requests,
+    course_counts,
     winning_requests,
 )
 from rollbook.plans.reports.listings import rows_per_course
 from rollbook.plans.reports.standard import course_registration_status
 from rollbook.policy import REPORT_TIME
 from rollbook.schema import PAIR, REQUESTS, id_column
-from rollbook.session import side_by_side
+from rollbook.session import for_each, side_by_side
 from rollbook.sources.layout import Layout
 from rollbook.sources.merge import Batch, unseen_rows
-from rollbook.sources.scratch import known_count, materialize_measured
+from rollbook.sources.scratch import (
+    compressed_scratch,
+    known_count,
+    materialize,
+    materialize_measured,
+)
 from rollbook.sources.store import Store
 from rollbook.sources.tables import Folder, Source, Tables, open_tables, working_store
 
@@ -72,6 +82,7 @@ def apply_batch(
     return True
 
 
+@compressed_scratch()
 def stage_batch(
     store: Store,
     requests: DataFrame,
@@ -156,6 +167,8 @@ def seats_and_waitlists(
 
 def _tables_for(store: Store, batch: Batch, terms: Terms) -> Tables:
     """Leave out the students and courses that a batch does not name, so that it shuffles little."""
+    if batch.count > rows_per_task(store.spark) and not terms.require_prerequisites:
+        return _tables_for_many(store, batch)
     if keyed_state.is_current(store):
         return keyed_state.tables_for(store, batch, terms)
     if terms.require_prerequisites:
@@ -166,6 +179,28 @@ def _tables_for(store: Store, batch: Batch, terms: Terms) -> Tables:
     }
 
 
+def _tables_for_many(store: Store, batch: Batch) -> Tables:
+    """Bring the tables to a large batch's distinct ids, instead of its requests to the tables.
+
+    That leaves the counts of its courses and its unknown students. Both are written, so that Spark
+    knows their sizes, and joins them without a shuffle where they are small.
+    """
+    courses = materialize(batch.rows.select("course_id").distinct())
+
+    def requested(name: str) -> DataFrame:
+        return lookup(batch.read_touched(store, name), courses, "course_id", "semi")
+
+    held = {name: requested(name) for name in ADDED_BY}
+    if keyed_state.is_current(store):
+        counted, known = {COURSE_COUNTS: requested(keyed_state.COUNTERS)}, keyed_state.STUDENT_IDS
+    else:
+        counted, known = {**held, "course": requested("course")}, "student"
+    asking = batch.rows.select("student_id").distinct()
+    unknown = asking.join(batch.read_touched(store, known), "student_id", "anti")
+    summaries = {COURSE_COUNTS: course_counts(counted), UNKNOWN_STUDENTS: unknown}
+    return held | for_each(store.spark, summaries, lambda name: materialize(summaries[name]))
+
+
 def _with_row_ids(store: Store, allocation: DataFrame, seats: int, terms: Terms) -> DataFrame:
     """Return the decisions that add a row, with that row's id as ``new_row_id``.
 

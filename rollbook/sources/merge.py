@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators import union_all
+from rollbook.operators.portions import rows_per_task
+from rollbook.operators.skew import lookup
 from rollbook.sources.key_ranges import scan_filters
 from rollbook.sources.layout import Layout
-from rollbook.sources.scratch import estimated_bytes, materialize_measured
+from rollbook.sources.scratch import estimated_bytes, materialize, materialize_measured
 from rollbook.sources.store import Store
 
 MAX_BROADCAST_IDS = 2_000_000
@@ -141,15 +143,29 @@ def unseen_rows(store: Store, names: Sequence[str], rows: DataFrame, key: str) -
     searched, and there only their ranges of keys. That stays exact however late a copy comes, with
     no state to expire.
     """
-    # Grouped by the key alone, the rows are already partitioned as the join below needs them.
-    distinct, names = rows.dropDuplicates([key]), [name for name in names if name in store]
-    if not names:
-        return distinct
+    names, seen = [name for name in names if name in store], rows.select(key).limit(0)
     touched = [store.layout(name).values() for name in names]
     count, low, high, *partitions = rows.agg(F.count("*"), F.min(key), F.max(key), *touched).first()
-    seen = union_all(store.read(name, parts).select(key) for name, parts in zip(names, partitions))
-    in_range = F.col(key).between(F.lit(low), F.lit(high))
-    return distinct.join(Batch(rows, count, {}).near(seen, key).where(in_range), key, "anti")
+    if names:
+        seen = union_all(store.read(name, own).select(key) for name, own in zip(names, partitions))
+        in_range = F.col(key).between(F.lit(low), F.lit(high))
+        seen = Batch(rows, count, {}).near(seen, key).where(in_range)
+    if count > rows_per_task(store.spark):
+        return _unseen_of_many(rows, seen, key)
+    # Grouped by the key alone, the rows are already partitioned as the join needs them.
+    return rows.dropDuplicates([key]).join(seen, key, "anti")
+
+
+def _unseen_of_many(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """Shuffle the keys alone, and whole rows only where a new key comes more than once."""
+    keys = rows.selectExpr(key, "true AS is_new").union(seen.selectExpr(key, "false"))
+    counted = keys.groupBy(key).agg(
+        F.count_if("is_new").alias("copies"), F.every("is_new").alias("is_new")
+    )
+    repeats = materialize(counted.where("copies > IF(is_new, 1, 0)").drop("copies"))
+    single = lookup(rows, repeats.select(key), key, "anti", match_nulls=True)
+    copied = lookup(rows, repeats.where("is_new").select(key), key, "semi", match_nulls=True)
+    return single.unionByName(copied.dropDuplicates([key]))
 
 
 def _measures(layouts: Sequence[Layout]) -> dict[str, Column]:
