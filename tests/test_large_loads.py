@@ -2,6 +2,7 @@
 
 from rollbook.operators.portions import ROWS_PER_TASK_SETTING
 from rollbook.plans.loading.rebuild import rebuild_dataset
+from rollbook.plans.loading.triage import refusal_root_causes
 from tests.datasets import rows_of
 from tests.scans import per_task, task_metrics
 
@@ -17,3 +18,8 @@ def rows_of_small_tasks(job, spark, folder, configure, log):
 def test_no_task_of_a_rebuild_sorts_much_more_than_a_portion(spark, crowded, configure, tmp_path):
     report = rows_of_small_tasks(rebuild_dataset, spark, crowded, configure, tmp_path / "log")
     assert ("enrollment", 24_000, 0, 8, 23_992) in report
+
+
+def test_root_causes_are_traced_from_a_trial_in_portions(spark, crowded, configure, tmp_path):
+    causes = rows_of_small_tasks(refusal_root_causes, spark, crowded, configure, tmp_path / "log")
+    assert causes == [("student", 0, "ABSENT", "enrollment", 8)]
