@@ -32,3 +32,11 @@ def test_a_large_micro_batch_shuffles_less(spark, crowded, configure, tmp_path):
 
 def test_large_micro_batches_take_copies_nulls_and_repeats(spark, messy, configure, tmp_path):
     shuffled_share(spark, messy, configure, tmp_path, keyed_state.prepare, "course_id < 9", "true")
+
+
+def test_a_large_batch_on_unsorted_tables_shuffles_less(spark, crowded, configure, tmp_path):
+    assert shuffled_share(spark, crowded, configure, tmp_path, lambda store: None, "true") < 0.8
+
+
+def test_large_batches_on_unsorted_tables_take_odd_rows(spark, messy, configure, tmp_path):
+    shuffled_share(spark, messy, configure, tmp_path, lambda store: None, "course_id < 9", "true")
