@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.ordered import nulls_last, positions
+from rollbook.operators.portions import Portions
 from rollbook.operators.skew import flag_matches, lookup
 from rollbook.plans.reports.listings import course_seats, rows_per_course
 from rollbook.policy import WAITLIST_LIMIT, WAITLIST_ORDER
@@ -18,10 +19,13 @@ def repeated_pairs_audit(spark: SparkSession, source: Source) -> DataFrame:
         *PAIR, "grade_id", "enrollment_date AS entered", "true AS seated"
     )
     waiting = tables["waitlist"].selectExpr(*PAIR, "request_date AS entered", "false AS seated")
+    rows = seated.unionByName(waiting, allowMissingColumns=True).dropna(subset=PAIR)
+    return Portions.of(rows, "student_id").apply(rows, _repeated_pairs)
+
+
+def _repeated_pairs(rows: DataFrame) -> DataFrame:
     return (
-        seated.unionByName(waiting, allowMissingColumns=True)
-        .dropna(subset=PAIR)
-        .groupBy(*PAIR)
+        rows.groupBy(*PAIR)
         .agg(
             F.expr("count_if(seated) AS enrollment_rows"),
             F.expr("count_if(NOT seated) AS waitlist_rows"),
