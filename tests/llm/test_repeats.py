@@ -16,6 +16,7 @@ from rollbook.llm.layout_hashes import layout_of, united_layout
 from rollbook.llm.repeats import remove_repeats, repeat_groups, suffix_array_dedup
 from tests.comparison import plan_of
 from tests.llm.samples import documents, odd_rows, prose, with_clashing_columns
+from tests.scans import per_task, task_metrics
 
 
 def brute_force(rows, length):
@@ -216,3 +217,13 @@ def test_groups_in_odd_rows(spark):
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
     assert repeat_groups(documents(spark, [])).collect() == []
+
+
+def test_repeat_groups_write_compressed_scratch_tables(spark, tmp_path):
+    docs = documents(spark, [(at, f"{prose(at, 3000)} {prose(0, 40)}") for at in range(1, 80)])
+
+    def written(job, name):
+        tasks = task_metrics(spark, tmp_path / name, lambda: job(docs))
+        return sum(per_task(tasks, "Bytes Written"))
+
+    assert written(repeat_groups, "small") < 0.85 * written(repeat_groups.__wrapped__, "usual")
