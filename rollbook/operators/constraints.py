@@ -8,13 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import text_width
+from rollbook.operators.portions import in_portions, rows_per_task
 from rollbook.operators.skew import flag_matches
 from rollbook.schema import Field, TableSpec, id_column
-from rollbook.sources.merge import Batch
+from rollbook.session import for_each
+from rollbook.sources.merge import Batch, written_ids
 from rollbook.sources.tables import Tables
 
 DUPLICATE_KEY = "DUPLICATE_KEY"
 
+# A key with enough rows to fill a task is drawn about this often in the search for hot keys.
+_DRAWS_PER_TASK = 100
+
 
 class Rule(NamedTuple):
     """One kind of rule on one column: ``not_null``, ``length``, or the kind of its check."""
@@ -86,6 +91,41 @@ def flag_orphans(
     return rows
 
 
+def flag_orphans_of_many(rows: DataFrame, spec: TableSpec, parents: Tables, name: str) -> DataFrame:
+    """Do what ``flag_orphans`` does, for very many rows that are cheap to read again.
+
+    Only their distinct ids are shuffled to the parents. The rows then meet the ids that are
+    missing, and are not sorted for that unless those are too many to broadcast.
+    """
+    fields = {field.name: field for field in spec.foreign_keys}
+
+    def missing(key: str) -> DataFrame:
+        used = rows.selectExpr(key, "true AS _missing").dropna()
+        ids = used.union(parent_keys(fields[key], parents).selectExpr(key, "false"))
+        grouped = ids.groupBy(key).agg(F.every("_missing").alias("_missing"))
+        return written_ids(grouped.where("_missing").select(key))
+
+    flagged = rows.withColumn(name, F.lit(False))
+    for key, ids in for_each(rows.sparkSession, fields, missing).items():
+        flagged = flag_matches(flagged, ids, [key], "_missing")
+        flagged = flagged.withColumn(name, F.expr(f"{name} OR _missing")).drop("_missing")
+    return flagged
+
+
+def has_repeated_keys(rows: DataFrame, spec: TableSpec, count: int) -> bool:
+    """Tell exactly whether any two of ``count`` rows share a key, in tasks sized by their rows.
+
+    A hot key already repeats among a few drawn rows, so it is never gathered. If none does, all
+    keys are compared.
+    """
+    keys, portion = rows.select(*spec.key), rows_per_task(rows.sparkSession)
+    if count > portion:
+        drawn = keys.sample(min(_DRAWS_PER_TASK / portion, 1.0), seed=0)
+        if not repeated_keys(drawn, spec).isEmpty():
+            return True
+    return not repeated_keys(in_portions(keys, count, *spec.key), spec).isEmpty()
+
+
 def repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Return each key that several rows hold, with its ``row_count``."""
     return rows.groupBy(*spec.key).agg(F.count("*").alias("row_count")).where("row_count > 1")

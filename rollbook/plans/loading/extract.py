@@ -14,11 +14,11 @@ from rollbook.functions.crypto import Cipher
 from rollbook.operators import constraints
 from rollbook.operators.conform import add_derived_columns, coerce_types
 from rollbook.operators.ordered import assign_ids, first_row, next_id
-from rollbook.operators.portions import in_portions
+from rollbook.operators.portions import in_portions, rows_per_task
 from rollbook.operators.skew import flag_matches, lookup
 from rollbook.plans.loading.passwords import encrypt_columns
 from rollbook.schema import EXTRACTS, PEOPLE, STORED, TableSpec
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize_counted
 from rollbook.sources.store import Store
 from rollbook.sources.tables import Tables
 
@@ -74,9 +74,12 @@ def store_extract(store: Store, name: str, inspected: DataFrame, parents: Tables
     refused = F.col("status") != LOADED
     record = F.struct(*(column for column in spec.columns if column != "password_text"))
 
-    rows = constraints.flag_orphans(inspected, spec, parents, "_orphan")
+    count = inspected.count()
+    is_large = count > rows_per_task(store.spark)
+    flag_orphans = constraints.flag_orphans_of_many if is_large else constraints.flag_orphans
+    rows = flag_orphans(inspected, spec, parents, "_orphan")
     # The writer sorts its rows to part them. Dealt by all their values, they have no hot key.
-    rows = in_portions(rows, inspected.count(), *inspected.drop("password").columns)
+    rows = in_portions(rows, count, *inspected.drop("password").columns)
     rows = rows.withColumn("status", status).withColumn("record", F.when(refused, record))
     rows = add_derived_columns(coerce_types(rows, stored), stored)
     counts = Observation()
@@ -100,14 +103,16 @@ def _drop_copies(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     The keys alone tell whether there is anything to merge. Whole rows are read once either way.
     """
-    if constraints.repeated_keys(rows, spec).isEmpty():
+    if not constraints.has_repeated_keys(rows, spec, rows.count()):
         return rows.withColumn("copies", F.lit(1))
     # Copies have different ciphertexts, so their passwords are compared by fingerprint.
     merged = rows.groupBy(*rows.drop("password").columns).agg(
         F.count("*").alias("copies"),
         *(F.first(column).alias(column) for column in rows.columns if column == "password"),
     )
-    merged = materialize(merged.drop("_fingerprint"))
+    merged, count = materialize_counted(merged.drop("_fingerprint"))
+    if not constraints.has_repeated_keys(merged, spec, count):
+        return merged
     merged = flag_matches(merged, constraints.repeated_keys(merged, spec), spec.key, "_clash")
     status = F.coalesce("status", F.when(F.col("_clash"), constraints.DUPLICATE_KEY))
     return merged.withColumn("status", status).drop("_clash")

@@ -17,7 +17,7 @@ from rollbook.operators.portions import rows_per_task
 from rollbook.operators.skew import lookup
 from rollbook.sources.key_ranges import scan_filters
 from rollbook.sources.layout import Layout
-from rollbook.sources.scratch import estimated_bytes, materialize, materialize_measured
+from rollbook.sources.scratch import estimated_bytes, known_count, materialize, materialize_measured
 from rollbook.sources.store import Store
 
 MAX_BROADCAST_IDS = 2_000_000
@@ -136,6 +136,12 @@ class Batch:
         return cls(rows, measured["count"], partitions)
 
 
+def written_ids(ids: DataFrame) -> DataFrame:
+    """Materialize distinct ids. If a broadcast holds them, a join with them shuffles no rows."""
+    written = materialize(ids)
+    return F.broadcast(written) if known_count(written) <= MAX_BROADCAST_IDS else written
+
+
 def unseen_rows(store: Store, names: Sequence[str], rows: DataFrame, key: str) -> DataFrame:
     """Return one row per key that is in none of some partitioned tables, which need not exist.
 

@@ -1,8 +1,14 @@
 """A large extract is stored by many small tasks."""
 
+import pytest
+
+from rollbook.operators import constraints
 from rollbook.operators.portions import ROWS_PER_TASK_SETTING
 from rollbook.plans.loading.rebuild import rebuild_dataset
 from rollbook.plans.loading.triage import refusal_root_causes
+from rollbook.schema import EXTRACTS
+from rollbook.sources import merge
+from rollbook.sources.tables import open_tables
 from tests.datasets import rows_of
 from tests.scans import per_task, task_metrics
 
@@ -23,3 +29,38 @@ def test_no_task_of_a_rebuild_sorts_much_more_than_a_portion(spark, crowded, con
 def test_root_causes_are_traced_from_a_trial_in_portions(spark, crowded, configure, tmp_path):
     causes = rows_of_small_tasks(refusal_root_causes, spark, crowded, configure, tmp_path / "log")
     assert causes == [("student", 0, "ABSENT", "enrollment", 8)]
+
+
+def test_keys_and_parents_are_checked_in_small_tasks(spark, crowded, configure, tmp_path):
+    configure({ROWS_PER_TASK_SETTING: 4000, "spark.sql.shuffle.partitions": 2})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    causes = []
+    tasks = task_metrics(
+        spark, tmp_path / "log", lambda: causes.extend(rows_of(refusal_root_causes(spark, crowded)))
+    )
+    assert causes == [("student", 0, "ABSENT", "enrollment", 8)]
+    assert max(per_task(tasks, "Total Records Read")) < 8000
+
+
+@pytest.mark.parametrize("key, repeats", [("id", 0), ("id % 23999", 1), ("least(id, 9000)", 1)])
+def test_one_repeated_key_is_found_and_a_hot_one_not_gathered(
+    spark, configure, tmp_path, key, repeats
+):
+    configure({ROWS_PER_TASK_SETTING: 4000})
+    rows, found = spark.range(24_000).selectExpr(f"{key} AS enrollment_id"), []
+
+    def check():
+        found.append(constraints.has_repeated_keys(rows, EXTRACTS["enrollment"], 24_000))
+
+    assert max(per_task(task_metrics(spark, tmp_path / "log", check), "Total Records Read")) < 5000
+    assert found == [bool(repeats)]
+
+
+@pytest.mark.parametrize("most_ids", [0, merge.MAX_BROADCAST_IDS])
+def test_missing_ids_flag_the_same_orphans(spark, messy, as_if_huge, monkeypatch, most_ids):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_IDS", most_ids)
+    tables = open_tables(spark, messy)
+    given = (tables["enrollment"], EXTRACTS["enrollment"], tables, "orphan")
+    flagged = rows_of(constraints.flag_orphans_of_many(*given))
+    assert flagged == rows_of(constraints.flag_orphans(*given))
+    assert {row[-1] for row in flagged} == {True, False}
