@@ -6,12 +6,13 @@ queue takes the free seats, the next take the free waitlist places, and the rest
 A retry then learns what its pair's first request got.
 
 The steps are ``first_requests``, ``screen``, ``serve`` and ``answer_requests``. Only the head of a
-queue is ever sorted in one place, so a course may get any share of the requests.
+queue is ever sorted in one place, so a course may get any share of the requests. Courses that fit a
+task can take all the steps in one shuffle, by ``answer_by_course``.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.ordered import queue_heads
@@ -64,6 +65,12 @@ UNKNOWN_STUDENTS = "unknown_student"
 # The screened pairs that queue for a course with something left to give.
 MAY_WIN = "refusal IS NULL AND (seats > 0 OR places > 0)"
 
+_REFUSAL = """CASE WHEN is_enrolled THEN 'ALREADY_ENROLLED'
+                   WHEN is_waitlisted THEN 'ALREADY_WAITLISTED'
+                   WHEN seats IS NULL THEN 'COURSE_NOT_FOUND'
+                   WHEN is_unknown THEN 'STUDENT_NOT_FOUND'
+                   WHEN unprepared THEN 'MISSING_PREREQUISITE' END AS refusal"""
+
 
 def register_batch(spark: SparkSession, source: Source, terms: Terms = USUAL_TERMS) -> DataFrame:
     """Give each distinct request its outcome, message and waitlist priority, storing nothing."""
@@ -135,29 +142,14 @@ def screen(tables: Tables, pairs: DataFrame, terms: Terms) -> DataFrame:
     That is a ``refusal`` (null for pairs that may queue) and the course's free ``seats``, free
     waitlist ``places`` and ``waitlist_count``.
     """
-    room = (
-        course_counts(tables)
-        .dropna(subset="capacity")
-        .selectExpr(
-            "course_id",
-            "greatest(capacity - enrolled_count, 0) AS seats",
-            f"greatest({terms.waitlist_limit} - waitlist_count, 0) AS places",
-            "waitlist_count",
-        )
-    )
+    room = _room(tables, terms)
     rows = pairs.join(held_pairs(tables), PAIR, "left")
     if terms.require_prerequisites:
         rows = flag_matches(rows, _unprepared(tables, pairs.select(*PAIR)), PAIR, "unprepared")
     else:
         rows = rows.withColumn("unprepared", F.lit(False))
     return lookup(_flag_unknown(tables, rows), room, "course_id", "left").selectExpr(
-        *pairs.columns,
-        *room.drop("course_id").columns,
-        """CASE WHEN is_enrolled THEN 'ALREADY_ENROLLED'
-                WHEN is_waitlisted THEN 'ALREADY_WAITLISTED'
-                WHEN seats IS NULL THEN 'COURSE_NOT_FOUND'
-                WHEN is_unknown THEN 'STUDENT_NOT_FOUND'
-                WHEN unprepared THEN 'MISSING_PREREQUISITE' END AS refusal""",
+        *pairs.columns, *room.drop("course_id").columns, _REFUSAL
     )
 
 
@@ -191,6 +183,43 @@ def answer_requests(requests: DataFrame, allocation: DataFrame) -> DataFrame:
     )
 
 
+def answer_by_course(tables: Tables, requests: DataFrame, terms: Terms, tasks: int) -> DataFrame:
+    """Give distinct requests their ``outcome`` and ``priority``, shuffling them only once.
+
+    A course's requests and stored rows meet in one of so many ``tasks``, so no course may be hot.
+    No other course is seen there, so the terms may not require prerequisites.
+    """
+    if terms.require_prerequisites:
+        raise ValueError("Prerequisites cannot be checked course by course")
+    columns = list(dict.fromkeys(["request_id", *PAIR, "requested_at", terms.order_by]))
+    asked = _flag_unknown(tables, requests.select(*columns))
+    rows = asked.unionByName(_held_rows(tables).dropna(), allowMissingColumns=True)
+    # A pair is led by its seat, else by its waitlist place, else by its first request.
+    pair = Window.partitionBy("course_id", "student_id").rowsBetween(Window.unboundedPreceding, 0)
+    pair = pair.orderBy(F.desc_nulls_last("seated"), *terms.order)
+    leading = {"is_enrolled": "seated", "first_at": terms.order_by, "first_id": "request_id"}
+    room = _room(tables, terms).repartition(tasks, "course_id").hint("merge")
+    screened = (
+        rows.repartition(tasks, "course_id")
+        .withColumns({name: F.first(column).over(pair) for name, column in leading.items()})
+        .where("seated IS NULL")
+        .withColumns({"is_waitlisted": ~F.col("is_enrolled"), "unprepared": F.lit(False)})
+        .join(room, "course_id", "left")
+        .selectExpr(*columns, "first_at", "first_id", "seats", "places", "waitlist_count", _REFUSAL)
+    )
+    # A retry shares the place of its pair's first request.
+    queue = Window.partitionBy("course_id", "refusal").orderBy("first_at", "first_id")
+    answered = screened.withColumn("place", F.dense_rank().over(queue)).selectExpr(
+        "*",
+        """CASE WHEN refusal IS NOT NULL THEN refusal
+                WHEN place > seats + places THEN 'REJECTED_FULL'
+                WHEN request_id <=> first_id THEN IF(place <= seats, 'ENROLLED', 'WAITLISTED')
+                ELSE IF(place <= seats, 'ALREADY_ENROLLED', 'ALREADY_WAITLISTED') END AS outcome""",
+    )
+    priority = "IF(outcome = 'WAITLISTED', CAST(waitlist_count + place - seats AS INT), NULL)"
+    return answered.selectExpr(*columns, "outcome", f"{priority} AS priority")
+
+
 def course_counts(tables: Tables) -> DataFrame:
     """Return each course id's capacity, ``enrolled_count`` and ``waitlist_count``."""
     if COURSE_COUNTS in tables:
@@ -215,15 +244,31 @@ def known_students(tables: Tables) -> DataFrame:
 
 def held_pairs(tables: Tables) -> DataFrame:
     """Return once each pair that has a row, with ``is_enrolled`` and ``is_waitlisted``."""
-    seated = tables["enrollment"].selectExpr(*PAIR, "true AS seated")
-    waiting = tables["waitlist"].selectExpr(*PAIR, "false AS seated")
     return (
-        seated.unionByName(waiting)
+        _held_rows(tables)
         .groupBy(*PAIR)
         .agg(F.expr("any(seated) AS is_enrolled"), F.expr("any(NOT seated) AS is_waitlisted"))
     )
 
 
+def _held_rows(tables: Tables) -> DataFrame:
+    seated = tables["enrollment"].selectExpr(*PAIR, "true AS seated")
+    return seated.unionByName(tables["waitlist"].selectExpr(*PAIR, "false AS seated"))
+
+
+def _room(tables: Tables, terms: Terms) -> DataFrame:
+    return (
+        course_counts(tables)
+        .dropna(subset="capacity")
+        .selectExpr(
+            "course_id",
+            "greatest(capacity - enrolled_count, 0) AS seats",
+            f"greatest({terms.waitlist_limit} - waitlist_count, 0) AS places",
+            "waitlist_count",
+        )
+    )
+
+
 def _flag_unknown(tables: Tables, rows: DataFrame) -> DataFrame:
     if UNKNOWN_STUDENTS in tables:
         unknown = tables[UNKNOWN_STUDENTS]

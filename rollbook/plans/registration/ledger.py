@@ -1,15 +1,17 @@
 """Storing registrations: a batch's decisions, seats and waitlist places are committed together."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.ordered import assign_ids
-from rollbook.operators.portions import rows_per_task
-from rollbook.operators.skew import lookup
+from rollbook.operators.portions import portion_count, rows_per_task
+from rollbook.operators.skew import group_limit, lookup, split_groups
 from rollbook.plans.registration import keyed_state
 from rollbook.plans.registration.allocation import (
     COURSE_COUNTS,
@@ -17,6 +19,7 @@ from rollbook.plans.registration.allocation import (
     USUAL_TERMS,
     Terms,
     allocate,
+    answer_by_course,
     answer_requests,
     course_counts,
     winning_requests,
@@ -25,9 +28,9 @@ from rollbook.plans.reports.listings import rows_per_course
 from rollbook.plans.reports.standard import course_registration_status
 from rollbook.policy import REPORT_TIME
 from rollbook.schema import PAIR, REQUESTS, id_column
-from rollbook.session import for_each, side_by_side
+from rollbook.session import side_by_side
 from rollbook.sources.layout import Layout
-from rollbook.sources.merge import Batch, unseen_rows
+from rollbook.sources.merge import MAX_BROADCAST_IDS, Batch, unseen_rows, written_ids
 from rollbook.sources.scratch import (
     compressed_scratch,
     known_count,
@@ -51,6 +54,12 @@ BASE_TABLES = {
 DECISIONS = "registration_decision"
 _BY_REQUEST_DAY = Layout.by_day("requested_at", "request_id")
 
+# How a large batch's decisions are written. Their ids and times repeat too seldom for a dictionary.
+_PACKED = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+
+# Among the tables of a large batch: each of its courses, with its ``count`` of requests.
+_REQUEST_COUNTS = "request_count"
+
 # The outcome that adds a row to each table, and that row's values besides its id and pair.
 ADDED_BY = {"enrollment": "ENROLLED", "waitlist": "WAITLISTED"}
 _NEW_VALUES = {
@@ -59,6 +68,14 @@ _NEW_VALUES = {
 }
 
 
+class _Decided(NamedTuple):
+    """A batch's decisions, those of them that add a row, and the rows ``added`` to each table."""
+
+    decisions: DataFrame
+    accepted: DataFrame
+    added: dict[str, int]
+
+
 def tables_needed(terms: Terms) -> list[str]:
     """Name the tables that a store must have to take registrations on these terms."""
     return [*BASE_TABLES, "course_prerequisite"] if terms.require_prerequisites else [*BASE_TABLES]
@@ -102,22 +119,19 @@ def stage_batch(
         batch = Batch.written(undecided, _BY_REQUEST_DAY, *id_ranges)
     else:
         batch = Batch.scanned(requests, *id_ranges)
-    decide = allocate if keep_refusals else winning_requests
-    allocation, added = materialize_measured(
-        decide(_tables_for(store, batch, terms), batch.rows, terms),
-        **{table: F.expr(f"count_if(outcome = '{won}')") for table, won in ADDED_BY.items()},
-    )
+    tables = _tables_for(store, batch, terms)
+    if keep_refusals and _REQUEST_COUNTS in tables:
+        decisions, accepted, added = _decide_many(store, tables, batch, terms)
+        record = partial(_record_many, store, batch)
+    else:
+        decisions, accepted, added = _decide(store, tables, batch, terms, keep_refusals)
+        record = partial(batch.append_to, store, DECISIONS, layout=_BY_REQUEST_DAY)
     log.info("Batch %s: %d requests add the rows %s", batch_id, batch.count, added)
 
-    decisions = accepted = _with_row_ids(store, allocation, added["enrollment"], terms)
     writes = [partial(_add_rows, store, batch, table, accepted) for table in ADDED_BY]
     if keyed_state.is_current(store):
         writes.append(partial(keyed_state.count_in, store, batch, accepted))
-    if keep_refusals:
-        answers = answer_requests(batch.rows, allocation).withColumn("new_row_id", F.lit(None))
-        decisions = accepted.unionByName(answers.where(~F.col("outcome").isin(*ADDED_BY.values())))
-    recorded = decisions.withColumn("batch_id", F.lit(batch_id))
-    writes.append(partial(batch.append_to, store, DECISIONS, recorded, _BY_REQUEST_DAY))
+    writes.append(partial(record, decisions.withColumn("batch_id", F.lit(batch_id))))
     side_by_side(store.spark, writes)
 
 
@@ -185,10 +199,14 @@ def _tables_for_many(store: Store, batch: Batch) -> Tables:
     That leaves the counts of its courses and its unknown students. Both are written, so that Spark
     knows their sizes, and joins them without a shuffle where they are small.
     """
-    courses = materialize(batch.rows.select("course_id").distinct())
+    courses = materialize(batch.rows.groupBy("course_id").count())
 
     def requested(name: str) -> DataFrame:
-        return lookup(batch.read_touched(store, name), courses, "course_id", "semi")
+        rows = batch.read_touched(store, name)
+        # Other courses' rows do no harm, and are not worth a shuffle to drop.
+        if known_count(courses) > MAX_BROADCAST_IDS:
+            return rows
+        return lookup(rows, F.broadcast(courses.select("course_id")), "course_id", "semi")
 
     held = {name: requested(name) for name in ADDED_BY}
     if keyed_state.is_current(store):
@@ -197,21 +215,87 @@ def _tables_for_many(store: Store, batch: Batch) -> Tables:
         counted, known = {**held, "course": requested("course")}, "student"
     asking = batch.rows.select("student_id").distinct()
     unknown = asking.join(batch.read_touched(store, known), "student_id", "anti")
-    summaries = {COURSE_COUNTS: course_counts(counted), UNKNOWN_STUDENTS: unknown}
-    return held | for_each(store.spark, summaries, lambda name: materialize(summaries[name]))
+    summaries = [partial(materialize, course_counts(counted)), partial(written_ids, unknown)]
+    counts, unknown = side_by_side(store.spark, summaries)
+    return held | {COURSE_COUNTS: counts, UNKNOWN_STUDENTS: unknown, _REQUEST_COUNTS: courses}
+
+
+def _decide(
+    store: Store, tables: Tables, batch: Batch, terms: Terms, keep_refusals: bool
+) -> _Decided:
+    """Find and number a batch's winners, and then answer its other requests if they are kept."""
+    decide = allocate if keep_refusals else winning_requests
+    allocation, added = materialize_measured(decide(tables, batch.rows, terms), **_added_counts())
+    winners, order = allocation.where(_adds_row()), ["outcome", *terms.order]
+    numbering = partial(assign_ids, winners, "n", order, 0, at_most=known_count(allocation))
+    numbered, *next_ids = side_by_side(store.spark, [numbering, *_next_ids(store)])
+    decisions = accepted = _with_row_ids(numbered, added["enrollment"], *next_ids)
+    if keep_refusals:
+        refused = answer_requests(batch.rows, allocation).where(~_adds_row())
+        decisions = accepted.unionByName(refused, allowMissingColumns=True)
+    return _Decided(decisions, accepted, added)
+
+
+def _decide_many(store: Store, tables: Tables, batch: Batch, terms: Terms) -> _Decided:
+    """Answer all of a large batch. One sort numbers its winners and gathers its days' decisions."""
+    order = [F.when(_adds_row(), F.col("outcome")).asc_nulls_last(), *terms.order]
+    numbering = partial(assign_ids, _answer_many(tables, batch, terms), "n", order, 0)
+    numbered, *next_ids = side_by_side(store.spark, [numbering, *_next_ids(store)])
+    counts = _added_counts()
+    added = dict(zip(counts, numbered.agg(*counts.values()).first()))
+    decisions = _with_row_ids(numbered, added["enrollment"], *next_ids)
+    return _Decided(decisions, decisions.where(_adds_row()), added)
+
+
+def _answer_many(tables: Tables, batch: Batch, terms: Terms) -> DataFrame:
+    """Answer requests course by course, and step by step where a course is too large for a task."""
+    spark, asked = batch.rows.sparkSession, tables[_REQUEST_COUNTS]
+    held = tables[COURSE_COUNTS].selectExpr("course_id", "enrolled_count + waitlist_count")
+    sizes, is_hot = asked.union(held), F.col("count") > group_limit(spark)
+    count, any_hot = sizes.agg(F.sum("count"), F.bool_or(is_hot)).first()
+    tasks = min(portion_count(spark, count), known_count(asked))
+    if not any_hot:
+        return answer_by_course(tables, batch.rows, terms, tasks)
+
+    hot = written_ids(sizes.where(is_hot).select("course_id").distinct())
+    ordinary, large = dict(tables), dict(tables)
+    for name in (*ADDED_BY, COURSE_COUNTS):
+        ordinary[name], large[name] = split_groups(tables[name], ["course_id"], hot)
+    requests, crowd = split_groups(batch.rows, ["course_id"], hot)
+    allocation = materialize(allocate(large, crowd, terms))
+    refused = answer_requests(crowd, allocation).where(~_adds_row())
+    return (
+        answer_by_course(ordinary, requests, terms, tasks)
+        .unionByName(allocation.where(_adds_row()))
+        .unionByName(refused, allowMissingColumns=True)
+    )
+
+
+def _record_many(store: Store, batch: Batch, decisions: DataFrame) -> None:
+    """Append decisions from where they lie. Each task has a stretch of time, so files are few."""
+    layout = store.layout(DECISIONS) if DECISIONS in store else _BY_REQUEST_DAY
+    store.append(DECISIONS, decisions, layout, batch.partitions.get(layout), _PACKED)
+
+
+def _adds_row() -> Column:
+    return F.col("outcome").isin(*ADDED_BY.values())
+
+
+def _added_counts() -> dict[str, Column]:
+    return {table: F.expr(f"count_if(outcome = '{won}')") for table, won in ADDED_BY.items()}
+
+
+def _next_ids(store: Store) -> list[Callable[[], int]]:
+    return [partial(store.next_id, table, id_column(table)) for table in ADDED_BY]
 
 
-def _with_row_ids(store: Store, allocation: DataFrame, seats: int, terms: Terms) -> DataFrame:
-    """Return the decisions that add a row, with that row's id as ``new_row_id``.
+def _with_row_ids(numbered: DataFrame, seats: int, seat_id: int, place_id: int) -> DataFrame:
+    """Give the decisions that add a row that row's id, as ``new_row_id``.
 
     All are numbered in one sort, in which the ``seats`` enrollments come before the waitlist rows.
     """
-    accepted = allocation.where(F.col("outcome").isin(*ADDED_BY.values()))
-    order = ["outcome", *terms.order]
-    numbering = partial(assign_ids, accepted, "n", order, 0, at_most=known_count(allocation))
-    next_ids = [partial(store.next_id, table, id_column(table)) for table in ADDED_BY]
-    numbered, seat_id, place_id = side_by_side(store.spark, [numbering, *next_ids])
-    row_id = f"n + IF(outcome = 'ENROLLED', {seat_id}, {place_id - seats}) AS new_row_id"
+    row_id = f"""CASE outcome WHEN 'ENROLLED' THEN n + {seat_id}
+                              WHEN 'WAITLISTED' THEN n + {place_id - seats} END AS new_row_id"""
     return numbered.selectExpr("request_id", *PAIR, "requested_at", "outcome", "priority", row_id)
 
 

@@ -168,7 +168,7 @@ def _unseen_of_many(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
     counted = keys.groupBy(key).agg(
         F.count_if("is_new").alias("copies"), F.every("is_new").alias("is_new")
     )
-    repeats = materialize(counted.where("copies > IF(is_new, 1, 0)").drop("copies"))
+    repeats = written_ids(counted.where("copies > IF(is_new, 1, 0)").drop("copies"))
     single = lookup(rows, repeats.select(key), key, "anti", match_nulls=True)
     copied = lookup(rows, repeats.where("is_new").select(key), key, "semi", match_nulls=True)
     return single.unionByName(copied.dropDuplicates([key]))

@@ -146,28 +146,30 @@ class Store(Mapping[str, DataFrame]):
         rows: DataFrame,
         layout: Layout | None = None,
         partitions: Collection[str] | None = None,
+        options: Mapping[str, str] | None = None,
     ) -> None:
         """Add rows, matching columns by name. A missing table is created with ``layout``.
 
         A caller who knows ``partitions`` that hold all the rows can name them. If they are few
-        that saves a shuffle.
+        that saves a shuffle. ``options`` go to the Parquet writer.
         """
         if name not in self:
             self.create(name, rows.schema, layout)
         rows, layout = rows.selectExpr(*_casts(self.schema(name))), self.layout(name)
         folder = self._new_folder(name)
+        options = {**(layout.write_options if layout else {}), **(options or {})}
 
         def folder_for(partition: str) -> SharedPath:
             return folder / f"{layout.label}={partition}"
 
         if layout is None:
             written = {_WHOLE_TABLE: str(folder)}
-            rows.write.parquet(str(folder))
+            rows.write.options(**options).parquet(str(folder))
         elif partitions is not None and len(partitions) == 1:
             written = {partition: str(folder_for(partition)) for partition in partitions}
-            layout.sort(rows).write.options(**layout.write_options).parquet(*written.values())
+            layout.sort(rows).write.options(**options).parquet(*written.values())
         else:
-            writer = layout.arrange(rows, partitions).write.options(**layout.write_options)
+            writer = layout.arrange(rows, partitions).write.options(**options)
             written = self._write_parts(writer, layout.label, folder_for)
         self._add(name, written)
 

@@ -2,8 +2,12 @@
 
 from functools import partial
 
+import pytest
+
 from rollbook.operators.portions import ROWS_PER_TASK_SETTING
+from rollbook.operators.skew import GROUP_LIMIT_SETTING
 from rollbook.plans.registration import keyed_state, ledger
+from rollbook.plans.registration.allocation import Terms
 from rollbook.sources.tables import open_tables, working_store
 from tests.datasets import rows_of
 from tests.scans import per_task, task_metrics
@@ -40,3 +44,31 @@ def test_a_large_batch_on_unsorted_tables_shuffles_less(spark, crowded, configur
 
 def test_large_batches_on_unsorted_tables_take_odd_rows(spark, messy, configure, tmp_path):
     shuffled_share(spark, messy, configure, tmp_path, lambda store: None, "course_id < 9", "true")
+
+
+def test_a_large_batch_moves_its_ids_once_and_its_rows_twice(spark, crowded, configure, tmp_path):
+    configure({ROWS_PER_TASK_SETTING: 4000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    requests = open_tables(spark, crowded)["registration_request"]
+    store = working_store(spark, crowded, None, ledger.BASE_TABLES)
+    tasks = task_metrics(spark, tmp_path / "log", lambda: ledger.apply_batch(store, requests, "1"))
+    assert store[ledger.DECISIONS].count() == 12_000
+    # The students and the rosters of the requested courses make up less than a fourth move.
+    assert sum(per_task(tasks, "Shuffle Records Written")) < 4 * 12_000
+
+
+@pytest.mark.parametrize(
+    "terms, most_ids", [(Terms(), ledger.MAX_BROADCAST_IDS), (Terms("received_at", 2), 0)]
+)
+def test_hot_and_ordinary_courses_of_a_large_batch_are_decided_alike(
+    spark, messy, configure, monkeypatch, terms, most_ids
+):
+    monkeypatch.setattr(ledger, "MAX_BROADCAST_IDS", most_ids)
+    requests, stored = open_tables(spark, messy)["registration_request"], []
+    sizes = [size for _, size in requests.groupBy("course_id").count().collect()]
+    assert min(sizes) < 50 < max(sizes) / 2
+    for settings in ({}, {ROWS_PER_TASK_SETTING: 100, GROUP_LIMIT_SETTING: 50}):
+        configure(settings)
+        store = working_store(spark, messy, None, ledger.BASE_TABLES)
+        ledger.apply_batch(store, requests, "all", terms)
+        stored.append([rows_of(store[name]) for name in (ledger.DECISIONS, *ledger.ADDED_BY)])
+    assert stored[0] == stored[1] and stored[0][0]
