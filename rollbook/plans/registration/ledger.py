register_resume: read each batch's requests once

Symptom: Every large batch scanned the request table four times to drop copies: for its size, its ids, its single rows and its repeated rows.
Evidence: With 4 million requests, those scans were 65 million of the 141 million rows read.
Fix: Write a batch once, numbered and measured in that pass. Keep each id's first row by one join, and do not write a large batch a second time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2936 -> 1936 s, shuffle 3.41 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 13.32 -> 8.97 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 11629 -> 9184 s, shuffle 26.71 -> 22.82 GB, spill 5.02 -> 0.84 GB, read 82.91 -> 53.95 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 1174 -> 772 MB; with hot keys, at 1 GB of input CPU 2074 -> 2384 s, shuffle 3.18 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 13.10 -> 8.72 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 369 -> 470 MB.

@@ -30,7 +30,7 @@ from rollbook.policy import REPORT_TIME
 from rollbook.schema import PAIR, REQUESTS, id_column
 from rollbook.session import side_by_side
 from rollbook.sources.layout import Layout
-from rollbook.sources.merge import MAX_BROADCAST_IDS, Batch, unseen_rows, written_ids
+from rollbook.sources.merge import MAX_BROADCAST_IDS, Batch, Delivery, unseen_rows, written_ids
 from rollbook.sources.scratch import (
     compressed_scratch,
     known_count,
@@ -115,13 +115,16 @@ def stage_batch(
     """
     id_ranges = set(keyed_state.LAYOUTS.values()) & set(map(store.layout, store))
     if keep_refusals or DECISIONS in store:
-        undecided = unseen_rows(store, [DECISIONS], requests, "request_id")
-        batch = Batch.written(undecided, _BY_REQUEST_DAY, *id_ranges)
+        batch = Delivery.of(requests, "request_id", _decision_layout(store), *id_ranges)
+        requests = unseen_rows(store, [DECISIONS], batch, "request_id")
+        # Answered course by course, the requests are read once, so they are not written again.
+        if not (keep_refusals and _is_many(batch, terms)):
+            batch = Batch.written(requests, _BY_REQUEST_DAY, *id_ranges)
     else:
         batch = Batch.scanned(requests, *id_ranges)
     tables = _tables_for(store, batch, terms)
     if keep_refusals and _REQUEST_COUNTS in tables:
-        decisions, accepted, added = _decide_many(store, tables, batch, terms)
+        decisions, accepted, added = _decide_many(store, tables, requests, terms)
         record = partial(_record_many, store, batch)
     else:
         decisions, accepted, added = _decide(store, tables, batch, terms, keep_refusals)
@@ -179,9 +182,17 @@ def seats_and_waitlists(
     )
 
 
+def _is_many(batch: Batch, terms: Terms) -> bool:
+    return batch.count > rows_per_task(batch.rows.sparkSession) and not terms.require_prerequisites
+
+
+def _decision_layout(store: Store) -> Layout:
+    return store.layout(DECISIONS) if DECISIONS in store else _BY_REQUEST_DAY
+
+
 def _tables_for(store: Store, batch: Batch, terms: Terms) -> Tables:
     """Leave out the students and courses that a batch does not name, so that it shuffles little."""
-    if batch.count > rows_per_task(store.spark) and not terms.require_prerequisites:
+    if _is_many(batch, terms):
         return _tables_for_many(store, batch)
     if keyed_state.is_current(store):
         return keyed_state.tables_for(store, batch, terms)
@@ -236,10 +247,10 @@ def _decide(
     return _Decided(decisions, accepted, added)
 
 
-def _decide_many(store: Store, tables: Tables, batch: Batch, terms: Terms) -> _Decided:
+def _decide_many(store: Store, tables: Tables, requests: DataFrame, terms: Terms) -> _Decided:
     """Answer all of a large batch. One sort numbers its winners and gathers its days' decisions."""
     order = [F.when(_adds_row(), F.col("outcome")).asc_nulls_last(), *terms.order]
-    numbering = partial(assign_ids, _answer_many(tables, batch, terms), "n", order, 0)
+    numbering = partial(assign_ids, _answer_many(tables, requests, terms), "n", order, 0)
     numbered, *next_ids = side_by_side(store.spark, [numbering, *_next_ids(store)])
     counts = _added_counts()
     added = dict(zip(counts, numbered.agg(*counts.values()).first()))
@@ -247,21 +258,21 @@ def _decide_many(store: Store, tables: Tables, batch: Batch, terms: Terms) -> _D
     return _Decided(decisions, decisions.where(_adds_row()), added)
 
 
-def _answer_many(tables: Tables, batch: Batch, terms: Terms) -> DataFrame:
+def _answer_many(tables: Tables, requests: DataFrame, terms: Terms) -> DataFrame:
     """Answer requests course by course, and step by step where a course is too large for a task."""
-    spark, asked = batch.rows.sparkSession, tables[_REQUEST_COUNTS]
+    spark, asked = requests.sparkSession, tables[_REQUEST_COUNTS]
     held = tables[COURSE_COUNTS].selectExpr("course_id", "enrolled_count + waitlist_count")
     sizes, is_hot = asked.union(held), F.col("count") > group_limit(spark)
     count, any_hot = sizes.agg(F.sum("count"), F.bool_or(is_hot)).first()
     tasks = min(portion_count(spark, count), known_count(asked))
     if not any_hot:
-        return answer_by_course(tables, batch.rows, terms, tasks)
+        return answer_by_course(tables, requests, terms, tasks)
 
     hot = written_ids(sizes.where(is_hot).select("course_id").distinct())
     ordinary, large = dict(tables), dict(tables)
     for name in (*ADDED_BY, COURSE_COUNTS):
         ordinary[name], large[name] = split_groups(tables[name], ["course_id"], hot)
-    requests, crowd = split_groups(batch.rows, ["course_id"], hot)
+    requests, crowd = split_groups(materialize(requests), ["course_id"], hot)
     allocation = materialize(allocate(large, crowd, terms))
     refused = answer_requests(crowd, allocation).where(~_adds_row())
     return (
@@ -273,7 +284,7 @@ def _answer_many(tables: Tables, batch: Batch, terms: Terms) -> DataFrame:
 
 def _record_many(store: Store, batch: Batch, decisions: DataFrame) -> None:
     """Append decisions from where they lie. Each task has a stretch of time, so files are few."""
-    layout = store.layout(DECISIONS) if DECISIONS in store else _BY_REQUEST_DAY
+    layout = _decision_layout(store)
     store.append(DECISIONS, decisions, layout, batch.partitions.get(layout), _PACKED)
 
 

@@ -32,6 +32,8 @@ MAX_SCANS = 16
 # A batch of this size has one writer per partition. A larger one is shuffled into ranges of keys.
 _ROWS_FOR_ONE_WRITER = 250_000
 
+_ROW_NO = "_row_no"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -136,30 +138,67 @@ class Batch:
         return cls(rows, measured["count"], partitions)
 
 
+@dataclass(frozen=True)
+class Delivery(Batch):
+    """A batch as it came in, with a row number that tells the copies of a key apart.
+
+    ``measured`` holds its ``low`` and ``high`` key, and any other aggregates that were asked for.
+    """
+
+    measured: Mapping[str, Any]
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, *layouts: Layout, **more: Column) -> "Delivery":
+        """Materialize and measure rows in one pass, so that their source is not read again."""
+        numbered = rows.withColumn(_ROW_NO, F.monotonically_increasing_id())
+        rows, measured = materialize_measured(
+            numbered, low=F.min(key), high=F.max(key), **_measures(layouts), **more
+        )
+        batch = Batch._from(rows, layouts, measured)
+        return cls(rows, batch.count, batch.partitions, measured)
+
+
 def written_ids(ids: DataFrame) -> DataFrame:
     """Materialize distinct ids. If a broadcast holds them, a join with them shuffles no rows."""
     written = materialize(ids)
     return F.broadcast(written) if known_count(written) <= MAX_BROADCAST_IDS else written
 
 
-def unseen_rows(store: Store, names: Sequence[str], rows: DataFrame, key: str) -> DataFrame:
+def unseen_rows(
+    store: Store, names: Sequence[str], rows: DataFrame | Delivery, key: str
+) -> DataFrame:
     """Return one row per key that is in none of some partitioned tables, which need not exist.
 
     A copy falls in the same partition as its original, so only the rows' own partitions are
     searched, and there only their ranges of keys. That stays exact however late a copy comes, with
-    no state to expire.
+    no state to expire. A ``Delivery`` measured under the tables' layouts takes fewer scans.
     """
-    names, seen = [name for name in names if name in store], rows.select(key).limit(0)
-    touched = [store.layout(name).values() for name in names]
-    count, low, high, *partitions = rows.agg(F.count("*"), F.min(key), F.max(key), *touched).first()
+    names = [name for name in names if name in store]
+    if isinstance(rows, Delivery):
+        batch, low, high = rows, rows.measured["low"], rows.measured["high"]
+    else:
+        layouts = [store.layout(name) for name in names]
+        measures = F.count("*"), F.min(key), F.max(key), *(layout.values() for layout in layouts)
+        count, low, high, *partitions = rows.agg(*measures).first()
+        batch = Batch(rows, count, dict(zip(layouts, partitions)))
+    seen = batch.rows.select(key).limit(0)
     if names:
-        seen = union_all(store.read(name, own).select(key) for name, own in zip(names, partitions))
-        in_range = F.col(key).between(F.lit(low), F.lit(high))
-        seen = Batch(rows, count, {}).near(seen, key).where(in_range)
-    if count > rows_per_task(store.spark):
-        return _unseen_of_many(rows, seen, key)
+        seen = union_all(batch.read_touched(store, name).select(key) for name in names)
+        seen = batch.near(seen, key).where(F.col(key).between(F.lit(low), F.lit(high)))
+    if batch.count > rows_per_task(store.spark):
+        unseen = _unseen_of_numbered if isinstance(batch, Delivery) else _unseen_of_many
+        return unseen(batch.rows, seen, key)
     # Grouped by the key alone, the rows are already partitioned as the join needs them.
-    return rows.dropDuplicates([key]).join(seen, key, "anti")
+    return batch.rows.drop(_ROW_NO).dropDuplicates([key]).join(seen, key, "anti")
+
+
+def _unseen_of_numbered(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """Shuffle the keys alone, and keep each key's first row. A stored key comes before them all."""
+    keys = rows.select(key, _ROW_NO).union(seen.select(key, F.lit(-1)))
+    counted = keys.groupBy(key).agg(F.min(_ROW_NO).alias("_first"), F.count("*").alias("copies"))
+    repeats = written_ids(counted.where("copies > 1").drop("copies"))
+    flagged = lookup(rows, repeats, key, "left", match_nulls=True)
+    return flagged.where(f"_first IS NULL OR _first = {_ROW_NO}").drop("_first", _ROW_NO)
 
 
 def _unseen_of_many(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.operators.portions import ROWS_PER_TASK_SETTING
 from rollbook.operators.skew import GROUP_LIMIT_SETTING
 from rollbook.plans.registration import keyed_state, ledger
 from rollbook.plans.registration.allocation import Terms
 from rollbook.sources.tables import open_tables, working_store
-from tests.datasets import rows_of
+from tests.datasets import frame, frames, request, rows_of, tidy_university
 from tests.scans import per_task, task_metrics
 
 
@@ -72,3 +73,33 @@ def test_hot_and_ordinary_courses_of_a_large_batch_are_decided_alike(
         ledger.apply_batch(store, requests, "all", terms)
         stored.append([rows_of(store[name]) for name in (ledger.DECISIONS, *ledger.ADDED_BY)])
     assert stored[0] == stored[1] and stored[0][0]
+
+
+@pytest.mark.parametrize("rows_per_task", [2, 1000], ids=["large", "small"])
+def test_a_batch_reads_its_source_once(spark, configure, rows_per_task):
+    configure({ROWS_PER_TASK_SETTING: rows_per_task})
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: reads.add(1) is None, "boolean").asNondeterministic()
+    requests = frame(spark, "registration_request", [request(n, n, 1) for n in (1, 2, 3, 3)])
+    store = working_store(spark, frames(spark, **tidy_university()), None, ledger.BASE_TABLES)
+    ledger.apply_batch(store, requests.where(counted("request_id")), "only")
+    assert rows_of(store[ledger.DECISIONS], "request_id", "new_row_id") == [(1, 1), (2, 2), (3, 3)]
+    assert reads.value == 4
+
+
+def test_a_large_batch_decides_each_id_once_whatever_its_rows_hold(spark, configure):
+    def decided(batch_id, rows):
+        ledger.apply_batch(store, frame(spark, "registration_request", rows), batch_id)
+        own = store[ledger.DECISIONS].where(F.col("batch_id") == batch_id).fillna(0, "request_id")
+        return rows_of(own, "request_id", "outcome", "new_row_id")
+
+    configure({ROWS_PER_TASK_SETTING: 2})
+    store = working_store(spark, frames(spark, **tidy_university()), None, ledger.BASE_TABLES)
+    repeated = [request(1, 1, 1), request(1, 2, 2), *[request(2, None, None)] * 2]
+    assert decided("first", repeated + [request(None, None, 1)] * 2) == [
+        (0, "STUDENT_NOT_FOUND", None),
+        (1, "ENROLLED", 1),
+        (2, "COURSE_NOT_FOUND", None),
+    ]
+    assert decided("again", repeated) == decided("empty", []) == []
+    assert decided("last", [*repeated, request(3, 3, 1)]) == [(3, "ENROLLED", 2)]
