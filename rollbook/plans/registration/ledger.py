@@ -131,7 +131,7 @@ def stage_batch(
         record = partial(batch.append_to, store, DECISIONS, layout=_BY_REQUEST_DAY)
     log.info("Batch %s: %d requests add the rows %s", batch_id, batch.count, added)
 
-    writes = [partial(_add_rows, store, batch, table, accepted) for table in ADDED_BY]
+    writes = [partial(_add_rows, store, batch, table, accepted, added[table]) for table in ADDED_BY]
     if keyed_state.is_current(store):
         writes.append(partial(keyed_state.count_in, store, batch, accepted))
     writes.append(partial(record, decisions.withColumn("batch_id", F.lit(batch_id))))
@@ -237,10 +237,8 @@ def _decide(
     """Find and number a batch's winners, and then answer its other requests if they are kept."""
     decide = allocate if keep_refusals else winning_requests
     allocation, added = materialize_measured(decide(tables, batch.rows, terms), **_added_counts())
-    winners, order = allocation.where(_adds_row()), ["outcome", *terms.order]
-    numbering = partial(assign_ids, winners, "n", order, 0, at_most=known_count(allocation))
-    numbered, *next_ids = side_by_side(store.spark, [numbering, *_next_ids(store)])
-    decisions = accepted = _with_row_ids(numbered, added["enrollment"], *next_ids)
+    winners = allocation.where(_adds_row())
+    decisions = accepted = _number(store, winners, added, terms, known_count(allocation))
     if keep_refusals:
         refused = answer_requests(batch.rows, allocation).where(~_adds_row())
         decisions = accepted.unionByName(refused, allowMissingColumns=True)
@@ -248,14 +246,27 @@ def _decide(
 
 
 def _decide_many(store: Store, tables: Tables, requests: DataFrame, terms: Terms) -> _Decided:
-    """Answer all of a large batch. One sort numbers its winners and gathers its days' decisions."""
-    order = [F.when(_adds_row(), F.col("outcome")).asc_nulls_last(), *terms.order]
-    numbering = partial(assign_ids, _answer_many(tables, requests, terms), "n", order, 0)
+    """Answer all of a large batch, and sort only its winners to number them.
+
+    A sort evaluates its input twice, first for a sample. So the answers are written before it, and
+    the winners are set apart unless they are most of the answers.
+    """
+    answers, added = materialize_measured(_answer_many(tables, requests, terms), **_added_counts())
+    winners = answers.where(_adds_row())
+    if 2 * sum(added.values()) < known_count(answers):
+        winners = materialize(winners)
+    accepted = _number(store, winners, added, terms, at_most=None)
+    refused = answers.where(~_adds_row()).withColumn("new_row_id", F.lit(None))
+    return _Decided(accepted.unionByName(refused.select(*accepted.columns)), accepted, added)
+
+
+def _number(
+    store: Store, winners: DataFrame, added: dict[str, int], terms: Terms, at_most: int | None
+) -> DataFrame:
+    """Give the winners the ids of their new rows. ``at_most`` is as in ``assign_ids``."""
+    numbering = partial(assign_ids, winners, "n", ["outcome", *terms.order], 0, at_most=at_most)
     numbered, *next_ids = side_by_side(store.spark, [numbering, *_next_ids(store)])
-    counts = _added_counts()
-    added = dict(zip(counts, numbered.agg(*counts.values()).first()))
-    decisions = _with_row_ids(numbered, added["enrollment"], *next_ids)
-    return _Decided(decisions, decisions.where(_adds_row()), added)
+    return _with_row_ids(numbered, added["enrollment"], *next_ids)
 
 
 def _answer_many(tables: Tables, requests: DataFrame, terms: Terms) -> DataFrame:
@@ -283,7 +294,7 @@ def _answer_many(tables: Tables, requests: DataFrame, terms: Terms) -> DataFrame
 
 
 def _record_many(store: Store, batch: Batch, decisions: DataFrame) -> None:
-    """Append decisions from where they lie. Each task has a stretch of time, so files are few."""
+    """Append decisions from where they lie, unless they span too many days for that."""
     layout = _decision_layout(store)
     store.append(DECISIONS, decisions, layout, batch.partitions.get(layout), _PACKED)
 
@@ -310,12 +321,13 @@ def _with_row_ids(numbered: DataFrame, seats: int, seat_id: int, place_id: int)
     return numbered.selectExpr("request_id", *PAIR, "requested_at", "outcome", "priority", row_id)
 
 
-def _add_rows(store: Store, batch: Batch, table: str, accepted: DataFrame) -> None:
+def _add_rows(store: Store, batch: Batch, table: str, accepted: DataFrame, count: int) -> None:
     """Append a table's new rows, and note their highest id so that no later batch reads them."""
     own, key = accepted.where(F.col("outcome") == ADDED_BY[table]), id_column(table)
     rows = own.selectExpr(f"new_row_id AS {key}", *PAIR, *_NEW_VALUES[table])
+    highest = store.highest(table, key)
     batch.append_to(store, table, rows)
-    store.highest(table, key)
+    store.note_highest(table, key, (highest or 0) + count if count else highest)
 
 
 def _added_rows(

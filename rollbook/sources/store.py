@@ -124,6 +124,11 @@ class Store(Mapping[str, DataFrame]):
         self._table(name)["highest"][column] = (value, list(paths))
         return value
 
+    def note_highest(self, name: str, column: str, value: int | None) -> None:
+        """Remember a column's greatest id, which spares ``highest`` the folders stored so far."""
+        covered = [self._listed_as(path) for path in self.paths(name)]
+        self._table(name).setdefault("highest", {})[column] = (value, covered)
+
     def next_id(self, name: str, column: str) -> int:
         """Return the id that a table's next row gets, which is 1 if there is no row yet."""
         highest = self.highest(name, column) if name in self else None

@@ -11,6 +11,7 @@ from rollbook.plans.registration import keyed_state, ledger
 from rollbook.plans.registration.allocation import Terms
 from rollbook.sources.tables import open_tables, working_store
 from tests.datasets import frame, frames, request, rows_of, tidy_university
+from tests.desk import serve_in_turn
 from tests.scans import per_task, task_metrics
 
 
@@ -103,3 +104,31 @@ def test_a_large_batch_decides_each_id_once_whatever_its_rows_hold(spark, config
     ]
     assert decided("again", repeated) == decided("empty", []) == []
     assert decided("last", [*repeated, request(3, 3, 1)]) == [(3, "ENROLLED", 2)]
+
+
+def test_a_large_micro_batch_is_answered_once(spark, crowded, configure, monkeypatch):
+    configure({ROWS_PER_TASK_SETTING: 4000})
+    answers, answer = spark.sparkContext.accumulator(0), ledger.answer_by_course
+    counted = F.udf(lambda _: answers.add(1) is None, "boolean").asNondeterministic()("outcome")
+    monkeypatch.setattr(ledger, "answer_by_course", lambda *given: answer(*given).where(counted))
+    store = working_store(spark, crowded, None, ledger.BASE_TABLES)
+    keyed_state.prepare(store)
+    requests = open_tables(spark, crowded)["registration_request"]
+    ledger.apply_batch(store, requests, "only", Terms("received_at"))
+    assert answers.value == store[ledger.DECISIONS].count() == 12_000
+
+
+def test_ids_run_on_whether_all_none_or_few_of_a_large_batch_win(spark, configure):
+    configure({ROWS_PER_TASK_SETTING: 2})
+    data = tidy_university(enrollment=[(-3, None, 2, None, None)])
+    store = working_store(spark, frames(spark, **data), None, ledger.BASE_TABLES)
+    batches = [
+        [request(n, n, 1) for n in (1, 2, 3)],
+        [request(4, None, 1), request(5, 1, None), request(6, 1, 1)],
+        [request(n, n % 7 + 1, 1) for n in range(7, 21)],
+    ]
+    for number, rows in enumerate(batches):
+        ledger.apply_batch(store, frame(spark, "registration_request", rows), str(number))
+    decided = rows_of(store[ledger.DECISIONS], "request_id", "outcome", "priority", "new_row_id")
+    assert decided == serve_in_turn(data, [row for rows in batches for row in rows])
+    assert [store.next_id(name, f"{name}_id") for name in ledger.ADDED_BY] == [3, 3]
