stream_request_sessions: stop rereading requests and settled visits

Symptom: Each micro-batch was scanned up to nine times, and one late request made every student's recent visits be worked out again.
Evidence: With 4 million requests, dropping copies read 16 million rows, and 1.1 million stored rows of visits were each read four more times, though only 76,000 could change.
Fix: Read the feed once, and take only the visits that their own student's new requests reach back to. The window stream shares the single read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1348 -> 1181 s, shuffle 5.30 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 8.55 -> 6.36 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 377 -> 369 MB; at 6 GB of input CPU 5757 -> 4522 s, shuffle 32.91 -> 25.76 GB, spill 2.20 -> 0.15 GB, read 51.71 -> 38.22 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1174 -> 839 MB; with hot keys, at 1 GB of input CPU 1375 -> 1158 s, shuffle 4.85 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 8.17 -> 6.14 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 411 -> 369 MB.

@@ -75,13 +75,22 @@ class Batch:
         scans = min(estimated_bytes(table) // _BYTES_PER_SCAN, MAX_SCANS)
         return union_all(map(table.where, scan_filters(ids, self._keys_of(ids), scans)))
 
-    def matching(self, table: DataFrame, *key: str) -> DataFrame:
-        """Keep exactly the rows of a table whose key occurs in the batch."""
-        keys = self.rows.select(*key)
+    def matching(
+        self, table: DataFrame, *key: str, where: Column | None = None, is_sorted: bool = True
+    ) -> DataFrame:
+        """Keep exactly the rows of a table whose key occurs in the batch.
+
+        ``where`` is a further condition on the two rows. The batch's other columns then go along
+        with its keys, so a broadcast holds fewer of them. A table that is not sorted by the key has
+        no pages to skip, and is read in one scan.
+        """
+        rows = self.near(table, *key) if is_sorted else table
+        keys = self.rows.select(*key) if where is None else self.rows
         # Straight from an aggregation, the keys would keep Spark from splitting a hot one.
-        is_small = self.count <= MAX_BROADCAST_IDS
+        is_small = self.count * len(keys.columns) <= MAX_BROADCAST_IDS * len(key)
         keys = F.broadcast(keys) if is_small else keys.distinct().hint("rebalance")
-        return self.near(table, *key).join(keys, list(key), "semi").select(*table.columns)
+        on = list(key) if where is None else [*(rows[name] == keys[name] for name in key), where]
+        return rows.join(keys, on, "semi").select(*table.columns)
 
     def read_touched(self, store: Store, name: str, *key: str) -> DataFrame:
         """Read the batch's partitions of a table, or all of it if it is laid out in another way.
@@ -140,22 +149,28 @@ class Batch:
 
 @dataclass(frozen=True)
 class Delivery(Batch):
-    """A batch as it came in, with a row number that tells the copies of a key apart.
-
-    ``measured`` holds its ``low`` and ``high`` key, and any other aggregates that were asked for.
-    """
+    """A batch as it came in, with its range of keys and a row number that tells copies apart."""
 
-    measured: Mapping[str, Any]
+    low: Any
+    high: Any
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, *layouts: Layout, **more: Column) -> "Delivery":
-        """Materialize and measure rows in one pass, so that their source is not read again."""
-        numbered = rows.withColumn(_ROW_NO, F.monotonically_increasing_id())
+    def of(cls, rows: DataFrame, key: str, *layouts: Layout) -> "Delivery":
+        """Materialize and measure rows in one pass, so that their source is not read again.
+
+        Rows without a key count as copies of the first of them, and only that one is shown.
+        """
         rows, measured = materialize_measured(
-            numbered, low=F.min(key), high=F.max(key), **_measures(layouts), **more
+            rows.withColumn(_ROW_NO, F.monotonically_increasing_id()),
+            low=F.min(key),
+            high=F.max(key),
+            first_null=F.min(F.when(F.isnull(key), F.col(_ROW_NO))),
+            **_measures(layouts),
         )
+        if measured["first_null"] is not None:
+            rows = rows.where(F.isnotnull(key) | (F.col(_ROW_NO) == measured["first_null"]))
         batch = Batch._from(rows, layouts, measured)
-        return cls(rows, batch.count, batch.partitions, measured)
+        return cls(rows, batch.count, batch.partitions, measured["low"], measured["high"])
 
 
 def written_ids(ids: DataFrame) -> DataFrame:
@@ -175,7 +190,7 @@ def unseen_rows(
     """
     names = [name for name in names if name in store]
     if isinstance(rows, Delivery):
-        batch, low, high = rows, rows.measured["low"], rows.measured["high"]
+        batch, low, high = rows, rows.low, rows.high
     else:
         layouts = [store.layout(name) for name in names]
         measures = F.count("*"), F.min(key), F.max(key), *(layout.values() for layout in layouts)
@@ -197,8 +212,10 @@ def _unseen_of_numbered(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame
     keys = rows.select(key, _ROW_NO).union(seen.select(key, F.lit(-1)))
     counted = keys.groupBy(key).agg(F.min(_ROW_NO).alias("_first"), F.count("*").alias("copies"))
     repeats = written_ids(counted.where("copies > 1").drop("copies"))
-    flagged = lookup(rows, repeats, key, "left", match_nulls=True)
-    return flagged.where(f"_first IS NULL OR _first = {_ROW_NO}").drop("_first", _ROW_NO)
+    flagged = lookup(rows, repeats, key, "left")
+    unseen = flagged.where(f"_first IS NULL OR _first = {_ROW_NO}").drop("_first", _ROW_NO)
+    # With too many repeats to broadcast, each reader would shuffle the rows again.
+    return materialize(unseen) if (known_count(repeats) or 0) > MAX_BROADCAST_IDS else unseen
 
 
 def _unseen_of_many(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.clock import MINUTE_MICROS, floor_to, micros_between, to_micros
 from rollbook.operators import union_all
+from rollbook.operators.portions import rows_per_task
 from rollbook.operators.skew import lookup
 from rollbook.schema import PAIR
 from rollbook.session import side_by_side
 from rollbook.sources.layout import Layout
-from rollbook.sources.merge import Batch, unseen_rows
+from rollbook.sources.merge import Batch, Delivery, unseen_rows
 from rollbook.sources.revisions import differences
 from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Store
@@ -28,6 +29,7 @@ _SESSION_COURSES = "request_session_course"
 
 _BY_WINDOW_DAY = Layout.by_day("window_start")
 _BY_LAST_DAY = Layout.by_day("session_end")
+_BY_REACH_DAY = Layout.by_day("reach")
 _WINDOW = ["window_start", "department_id"]
 _SESSION = ["student_id", "session_start", "session_end"]
 
@@ -75,20 +77,17 @@ def start_sessions(
 
     A late request joins its visit and may unite two. Visits are stored under the day on which they
     end, so those that ended more than a gap before a batch's earliest request are not even read.
-    Only the visits that change are written.
+    Of the others, only those that their own student's requests reach back to are worked out again,
+    and only the visits that change are written.
     """
 
     def update(store: Store, fresh: Batch) -> None:
         pieces = fresh.rows.dropna(subset="student_id").selectExpr(
             *PAIR, "requested_at AS session_start", "requested_at AS session_end", "1L AS requests"
         )
-        earliest, before, days = pieces.agg(F.min("session_start")).first()[0], pieces.limit(0), []
-        if earliest is not None and _SESSION_COURSES in store:
-            reach = earliest - timedelta(minutes=gap_minutes)
-            days = [day for day in store.folders(_SESSION_COURSES) if day >= str(reach.date())]
-            before = materialize(
-                store.read(_SESSION_COURSES, days, lambda rows: fresh.matching(rows, "student_id"))
-            )
+        before, days = pieces.limit(0), []
+        if fresh.count and _SESSION_COURSES in store:
+            before, days = _within_reach(store, pieces, timedelta(minutes=gap_minutes))
         after = materialize(_unite(before.unionByName(pieces), gap_minutes * MINUTE_MICROS))
         days = {*days, *fresh.partitions[BY_REQUEST_DAY]}
         revise = partial(store.upsert, layout=_BY_LAST_DAY, partitions=days)
@@ -112,7 +111,13 @@ def _start_without_copies(
     seen = f"{name}_seen"
 
     def without_copies(store: Store, batch: DataFrame, _: int) -> None:
-        fresh = Batch.written(unseen_rows(store, [seen], batch, "request_id"), BY_REQUEST_DAY)
+        delivery = Delivery.of(batch, "request_id", BY_REQUEST_DAY)
+        unseen = unseen_rows(store, [seen], delivery, "request_id")
+        # A large delivery loses its copies without a shuffle of its rows, so one write is enough.
+        if delivery.count > rows_per_task(store.spark):
+            fresh = Batch(unseen, delivery.count, delivery.partitions)
+        else:
+            fresh = Batch.written(unseen, BY_REQUEST_DAY)
         ids = fresh.rows.select("request_id", "requested_at")
         remember = partial(fresh.append_to, store, seen, ids, BY_REQUEST_DAY)
         side_by_side(store.spark, [remember, partial(update, store, fresh)])
@@ -120,6 +125,23 @@ def _start_without_copies(
     return start_stream(requests, store_dir, name, without_copies, trigger)
 
 
+def _within_reach(store: Store, pieces: DataFrame, gap: timedelta) -> tuple[DataFrame, list[str]]:
+    """Return the stored visits that new pieces may join, and the days that were searched for them.
+
+    A visit that ended more than the gap before its student's first new piece cannot change.
+    """
+    reaches = pieces.groupBy("student_id").agg((F.min("session_start") - F.lit(gap)).alias("reach"))
+    students = Batch.written(reaches, _BY_REACH_DAY)
+    first_day = min(students.partitions[_BY_REACH_DAY], default=None)
+    days = [day for day in store.folders(_SESSION_COURSES) if first_day and day >= first_day]
+
+    def reached(visits: DataFrame) -> DataFrame:
+        in_reach = F.expr("session_end >= reach")
+        return students.matching(visits, "student_id", where=in_reach, is_sorted=False)
+
+    return materialize(store.read(_SESSION_COURSES, days, reached)), days
+
+
 def _unite(pieces: DataFrame, gap: int) -> DataFrame:
     """Merge pieces of visits that lie within the gap of each other, keeping a row per course.
 

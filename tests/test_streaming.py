@@ -7,10 +7,12 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollbook.operators.portions import ROWS_PER_TASK_SETTING
 from rollbook.plans.maintenance.seat_status import SEAT_STATUS
 from rollbook.plans.registration.ledger import BASE_TABLES, DECISIONS
 from rollbook.plans.registration.receipts import stored_decisions
 from rollbook.policy import REPORT_TIME
+from rollbook.sources import merge
 from rollbook.sources.store import Store
 from rollbook.sources.tables import working_store
 from rollbook.streaming import enrollments, intake, registration, runner, traffic
@@ -18,6 +20,7 @@ from tests import datasets
 from tests.datasets import OPENING, frames, messy_university, request, rows_of, tidy_university
 from tests.desk import as_received, serve_in_turn
 from tests.feeds import Harness
+from tests.scans import rows_read
 
 DAY = date(2026, 5, 1)
 
@@ -192,6 +195,36 @@ def test_a_small_batch_leaves_the_sessions_of_other_students_as_they_are(harness
     assert sessions == [(n, 2 if n == 7 else 1) for n in range(30)]
 
 
+def test_a_late_request_does_not_rework_the_visits_of_other_students(spark, harness, configure):
+    configure({ROWS_PER_TASK_SETTING: 5})
+    start = partial(traffic.start_sessions, harness.feed("registration_request"))
+    history = [request(n, n % 10, n) for n in range(2000)]
+    harness.deliver(start, registration_request=history)
+    later = [request(2000 + n, n, 1, second=7200) for n in range(10)] + [request(3000, 10, 1)]
+    deliver = partial(harness.deliver, start, registration_request=later)
+    assert rows_read(spark, harness.folder / "log", deliver) < 2 * len(history)
+    sessions = rows_of(Store(spark, harness.store_dir)[traffic.SESSIONS], "requests")
+    assert sessions == [(1,)] * 11 + [(200,)] * 10
+
+
+@pytest.mark.parametrize(
+    "rows_per_task, most_ids", [(1000, 1000), (2, 1000), (2, 0)], ids=["small", "large", "shuffled"]
+)
+def test_sessions_take_copies_nulls_and_a_pause_of_exactly_the_gap(
+    harness, configure, monkeypatch, rows_per_task, most_ids
+):
+    configure({ROWS_PER_TASK_SETTING: rows_per_task})
+    monkeypatch.setattr(merge, "MAX_BROADCAST_IDS", most_ids)
+    start = partial(traffic.start_sessions, harness.feed("registration_request"))
+    first = [request(1, 1, 1), request(1, 1, 2), request(2, 2, None), request(3, None, 1)]
+    untimed = [(4, 1, 1, None, None), (5, 3, 1, None, None)]
+    later = [request(6, 1, 3, 1800), request(7, 2, 1, 1800.5), *[request(None, 4, 1)] * 2]
+    for delivery in (first, [], first, first + untimed + later):
+        store = harness.deliver(start, registration_request=delivery)
+    sessions = rows_of(store[traffic.SESSIONS], "student_id", "requests", "distinct_courses")
+    assert sessions == [(1, 2, 2), (2, 1, 0), (2, 1, 1), (4, 1, 1)]
+
+
 def test_the_highest_enrollment_id_sets_the_grade_whenever_it_comes(harness, tables):
     def averages(*rows):
         return rows_of(harness.deliver(start, enrollment=list(rows))[enrollments.STUDENT_GPA])
